@@ -1,0 +1,33 @@
+"""Electrode names and the signal type they stand for."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from signalframe.functions import ColumnOrName, column
+from signalframe.functions.text import trim_blanks
+from signalframe.schemas import ECG, EKG, INTRACRANIAL_EEG, SURFACE_EEG
+
+# Electrodes that lie on the skin even in an invasive recording.
+SURFACE_ELECTRODES = tuple("A AF C CP EMG EOG F FC FP FT I N O P PHO PO T TP".split())
+
+
+def parse_electrodes(elec_names: ColumnOrName) -> Column:
+    """`['A', B]` as the array (A, B). Empty and repeated names keep their places."""
+    pieces = F.split(F.btrim(column(elec_names), F.lit("[]")), ",")
+    return F.transform(pieces, lambda piece: F.replace(trim_blanks(piece), F.lit("'")))
+
+
+def signal_type(
+    electrode: ColumnOrName, dataset: ColumnOrName, surface_electrodes: Sequence[str] = SURFACE_ELECTRODES
+) -> Column:
+    """The `data_type` code of an electrode, by exact name; null outside the datasets inv and surf."""
+    electrode, dataset = column(electrode), column(dataset)
+    code = (
+        F.when(electrode == "ECG", ECG)
+        .when(electrode == "EKG", EKG)
+        .when((dataset == "surf") | electrode.isin(*surface_electrodes), SURFACE_EEG)
+        .otherwise(INTRACRANIAL_EEG)
+    )
+    return F.when(dataset.isin("inv", "surf"), code).cast("smallint")

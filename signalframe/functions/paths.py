@@ -1,0 +1,35 @@
+"""Keys taken from the paths of a raw tree.
+
+    ROOT/pat_N/seizure_list
+    ROOT/pat_N/adm_*/rec_*/NAME.head    beside NAME.data
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from signalframe.functions import ColumnOrName, column
+
+_PATIENT_FOLDER = r"^[^/]+/pat_([0-9]{1,18})"
+HEADER_PATH = _PATIENT_FOLDER + r"/adm_[^/]*/rec_[^/]*/[^/]*\.head\z"
+SEIZURE_LIST_PATH = _PATIENT_FOLDER + r"/seizure_list\z"
+
+
+def patient_folder(path: ColumnOrName) -> Column:
+    """The first two segments, `ROOT/pat_N`."""
+    return F.substring_index(path, "/", 2)
+
+
+def patient_id_from_path(path: ColumnOrName) -> Column:
+    """The N of `ROOT/pat_N`, or null if it is not a number."""
+    return F.regexp_extract(path, _PATIENT_FOLDER + r"(?:/|\z)", 1).try_cast("bigint")
+
+
+def dataset_from_path(path: ColumnOrName) -> Column:
+    """`inv` under a root that ends in inv, `surf` under one that ends in surf30, otherwise null."""
+    root = F.substring_index(path, "/", 1)
+    return F.when(root.endswith("inv"), "inv").when(root.endswith("surf30"), "surf")
+
+
+def data_path_from_header(path: ColumnOrName) -> Column:
+    """The binary file that lies beside a header."""
+    return F.regexp_replace(column(path), r"\.head\z", ".data")

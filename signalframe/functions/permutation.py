@@ -1,0 +1,22 @@
+"""A seeded shuffle that each row computes for itself."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from signalframe.functions import ColumnOrName, column
+
+
+def shuffled_position(index: ColumnOrName, size: ColumnOrName, seed: Column) -> Column:
+    """Where `index` lands in a pseudo-random permutation of 0 to `size` - 1.
+
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012): each step pairs the positions up and
+    tosses one coin per pair. It needs no sort and no join, however many positions there are.
+    """
+    size = column(size)
+
+    def swap_or_not(position: Column, step: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(seed, step), size) - position, size)
+        return F.when(F.xxhash64(seed, step, F.greatest(position, partner)) < 0, partner).otherwise(position)
+
+    steps = F.sequence(F.lit(1), F.length(F.bin(size)) * 2 + 6)
+    return F.aggregate(steps, column(index).cast("bigint"), swap_or_not)

@@ -1,0 +1,41 @@
+"""Strict conversions of raw text.
+
+Spark's casts are lenient (`2008` is a timestamp, `1d` a double), so each conversion checks the shape first.
+Text that does not fit becomes null.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from signalframe.functions import ColumnOrName, column
+
+BLANKS = " \t\r"
+
+_INTEGER = r"[+-]?[0-9]+"
+_DECIMAL = r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+
+
+def _cast_if_shaped(text: ColumnOrName, shape: str, kind: str) -> Column:
+    return F.regexp_extract(text, rf"^{shape}\z", 0).try_cast(kind)
+
+
+def trim_blanks(text: ColumnOrName) -> Column:
+    """Strip spaces, tabs and carriage returns from both ends."""
+    return F.btrim(column(text), F.lit(BLANKS))
+
+
+def parse_integer(text: ColumnOrName, kind: str = "int") -> Column:
+    """An optionally signed ASCII integer that fits `kind`."""
+    return _cast_if_shaped(text, _INTEGER, kind)
+
+
+def parse_decimal(text: ColumnOrName) -> Column:
+    """A finite number with optional sign, point and exponent."""
+    number = _cast_if_shaped(text, _DECIMAL, "double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def parse_timestamp(text: ColumnOrName) -> Column:
+    """A real `YYYY-MM-DD HH:MM:SS` with up to six fraction digits, without a time zone."""
+    return _cast_if_shaped(text, _TIMESTAMP, "timestamp_ntz")

@@ -1,0 +1,26 @@
+"""One pass over the examples: tasks compute partial vectors, and Spark adds them up."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Partials = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+
+# Up to this many numbers are fetched as they are; beyond it, a shuffle adds them up first.
+MAX_FETCHED_NUMBERS = 1 << 21
+
+
+def add_up(rows: DataFrame, n_tasks: int, partials: Partials, width: int) -> np.ndarray:
+    """The sum of the vectors that `partials` makes from each of the `n_tasks` partitions of `rows`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"partial": [sum(partials(batches), np.zeros(width))]})
+
+    per_task = rows.mapInArrow(run, "partial array<double>")
+    if n_tasks * width > MAX_FETCHED_NUMBERS:
+        sums = per_task.selectExpr("posexplode(partial)").groupBy("pos").agg(F.sum("col"))
+        return np.array([total for _, total in sorted(sums.collect())])
+    return sum((np.array(row.partial) for row in per_task.collect()), np.zeros(width))
