@@ -15,7 +15,13 @@ from signalframe.operators.catalog import compare_with_catalog
 from signalframe.operators.discovery import discover_patients
 from signalframe.operators.headers import accepted_headers, parse_headers, rejected_headers
 from signalframe.operators.ordering import assign_ids
-from signalframe.operators.seizure_lists import accepted_seizures, parse_seizure_lines, placed_lists, rejected_lines
+from signalframe.operators.seizure_lists import (
+    SEIZURE_COLUMNS,
+    accepted_seizures,
+    parse_seizure_lines,
+    placed_lists,
+    rejected_lines,
+)
 from signalframe.operators.selection import fetch_one
 from signalframe.session import in_parallel, local_rows, materialize
 from signalframe.sources.snapshot import Tables
@@ -86,15 +92,28 @@ def add_seizures(store: Store, change: Change, seizures: DataFrame) -> int:
     return last_id
 
 
+def _replace_seizures(store: Store, change: Change, listed: DataFrame, seizures: DataFrame) -> None:
+    """Make `seizures` those of the `listed` patients. A list that says nothing new leaves their ids alone."""
+    if store.has_files("seizures"):
+        columns = ["pat_id", *SEIZURE_COLUMNS]
+        stored = store.read("seizures").join(listed.selectExpr("patient_id AS pat_id"), "pat_id", "semi")
+        balance = stored.selectExpr(*columns, "-1 AS copies").union(seizures.selectExpr(*columns, "1"))
+        differences = balance.groupBy(*columns).agg(F.expr("sum(copies) AS copies")).where("copies != 0")
+        revised = materialize(differences.select("pat_id").distinct())
+        change.delete("seizures", revised)
+        seizures = seizures.join(revised, "pat_id", "semi")
+    add_seizures(store, change, seizures)
+
+
 def load_catalog(store: Store, delivery: Tables) -> DataFrame:
     """Merge a delivery into the catalog, be it empty or not.
 
     New patients are added. A header corrects the stored recordings of its file or adds one. A patient's
-    list replaces their stored seizures. Loading the same delivery again therefore adds nothing twice.
+    list replaces their stored seizures. Loading the same delivery again therefore changes nothing.
 
     Returns the loaded patients: `patient_id`, `action` (`new` or `known`), `n_updated` and `n_inserted`.
     """
-    lists = placed_lists(delivery.read("seizure_lists"))
+    lists = placed_lists(delivery.read("seizure_lists")).where("content IS NOT NULL")
     folders, headers, lines = in_parallel(
         store.spark,
         lambda: _judge_folders(store, delivery),
@@ -114,10 +133,8 @@ def load_catalog(store: Store, delivery: Tables) -> DataFrame:
             store.spark,
             lambda: _register(store, change, folders),
             lambda: _merge_samples(store, change, in_loaded_folder(accepted_headers(headers))),
-            lambda: add_seizures(store, change, in_loaded_folder(accepted_seizures(lines))),
+            lambda: _replace_seizures(store, change, in_loaded_folder(lists), in_loaded_folder(accepted_seizures(lines))),
         )
-        revised = in_loaded_folder(lists.where("content IS NOT NULL"))
-        change.delete("seizures", revised.selectExpr("patient_id AS pat_id"))
         quarantine(change, rejected_folders, rejected_headers(headers), rejected_lines(lines))
     return loaded.select("patient_id", "action").join(counts, "patient_id", "left").fillna(0)
 

@@ -1,6 +1,6 @@
 """Loading binary recordings into the chunk table, and the whole set-up from a raw delivery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.functions import exprs
 from signalframe.jobs.catalog import load_catalog
@@ -53,12 +53,20 @@ def verify_keys(store: Store) -> None:
         raise ValueError(f"the store at {store.location} has broken keys, such as {examples}")
 
 
-def build_store(store: Store, delivery: Tables, settings: SignalSettings = SignalSettings()) -> DataFrame:
+def build_store(
+    spark: SparkSession,
+    delivery: Tables,
+    location: str,
+    settings: SignalSettings = SignalSettings(),
+    reset: bool = False,
+) -> DataFrame:
     """Load a delivery's catalog and then its signals, verify the result and summarize it.
 
-    Both stages can be repeated, so a restart after a stop between them ends in the same store. Returns, per
-    patient, signal type and state, `n_chunks`, `n_samples` and the `mean_value` of the payloads.
+    An earlier store's tables are dropped only with `reset`. Both stages can be repeated, so a restart after
+    a stop between them ends in the same store. Returns, per patient, signal type and state, `n_chunks`,
+    `n_samples` and the `mean_value` of the payloads.
     """
+    store = Store.create(spark, location, reset=reset)
     load_catalog(store, delivery)
     load_signals(store, delivery, settings)
     verify_keys(store)

@@ -14,6 +14,7 @@ from signalframe.functions.times import SECOND_US
 from signalframe.operators.ordering import Ordered
 
 CELL_US = 3600 * SECOND_US
+_LONG_SPAN_CELLS = 1000
 
 
 def cell_of(micros: str) -> str:
@@ -31,13 +32,25 @@ def in_cells(spans: DataFrame) -> DataFrame:
     return spans.where("start_us < stop_us").selectExpr("*", cells).withColumns(clipped)
 
 
-def flatten(spans: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def _clipped_if_long(spans: DataFrame, wanted: DataFrame) -> DataFrame:
+    if spans.where(f"stop_us - start_us > {_LONG_SPAN_CELLS * CELL_US}").isEmpty():
+        return spans
+    extents = wanted.groupBy("patient_id").agg(*exprs("min(start_us) AS earliest_us", "max(stop_us) AS latest_us"))
+    clipped = {"start_us": F.expr("greatest(start_us, earliest_us)"), "stop_us": F.expr("least(stop_us, latest_us)")}
+    return spans.join(extents.dropna(), "patient_id").withColumns(clipped)
+
+
+def flatten(spans: DataFrame, kinds: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
     """Turn overlapping spans, each with an `id` and one of `kinds`, into segments that do not overlap.
 
     A segment has `segment_patient`, `segment_cell`, `from_us` and `until_us`, one column per kind with the
     number of such spans over it, and `first`, the least (`opened_us`, `id`) among the spans over it.
+
+    A mistyped year makes a span of millions of cells. If there is a very long one, all are first cut to the
+    period in which their patient has `wanted` spans.
     """
-    edges = in_cells(spans.selectExpr("*", "start_us AS opened_us")).selectExpr(
+    spans = spans.selectExpr("*", "start_us AS opened_us")
+    edges = in_cells(spans if wanted is None else _clipped_if_long(spans, wanted)).selectExpr(
         "patient_id AS segment_patient",
         "cell AS segment_cell",
         "kind",

@@ -33,15 +33,20 @@ def _straddles(moment: str, window_sec: int) -> Rule:
     return f"{moment} - {window_sec * SECOND_US - 1}", f"{moment} - 1"
 
 
-def _timeline(seizures: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    timed = seizures.select("id", "pat_id", to_micros("onset_ts").alias("onset_us"), to_micros("offset_ts").alias("offset_us"))
+def _timeline(seizures: DataFrame, rules: Mapping[str, Rule], wanted: DataFrame) -> DataFrame:
+    """The segments that the rules mark, at least wherever there are `wanted` spans."""
+    timed = seizures.withColumns({"onset_us": to_micros("onset_ts"), "offset_us": to_micros("offset_ts")})
     stacked = ", ".join(f"'{kind}', {first}, {last} + 1" for kind, (first, last) in rules.items())
     spans = timed.selectExpr("id", "pat_id AS patient_id", f"stack({len(rules)}, {stacked}) AS (kind, start_us, stop_us)")
-    return flatten(spans, list(rules))
+    # Only a span that ends at the offset has a length that the data decides.
+    unbounded = any(last == "offset_us" for _, last in rules.values())
+    return flatten(spans, list(rules), wanted if unbounded else None)
 
 
 def _on_timeline(chunks: DataFrame, seizures: DataFrame, rules: Mapping[str, Rule], how: str) -> DataFrame:
-    return locate(chunks.withColumn("at_us", to_micros("chunk_start_ts")), _timeline(seizures, rules), how)
+    points = chunks.withColumn("at_us", to_micros("chunk_start_ts"))
+    wanted = points.selectExpr("patient_id", "at_us AS start_us", "at_us + 1 AS stop_us")
+    return locate(points, _timeline(seizures, rules, wanted), how)
 
 
 def _state_rules(window_sec: int, horizon_sec: int) -> dict[str, Rule]:
@@ -115,7 +120,7 @@ def state_runs(
         "origin_us AS start_us",
         f"origin_us + (n_windows - 1L) * {window_us} + 1 AS stop_us",
     )
-    runs = intersect(starts, _timeline(seizures, _state_rules(window_sec, horizon_sec))).selectExpr(
+    runs = intersect(starts, _timeline(seizures, _state_rules(window_sec, horizon_sec), starts)).selectExpr(
         "sample_id",
         f"{_STATE} AS state",
         f"(start_us - origin_us + {window_us - 1}) div {window_us} AS first_window",

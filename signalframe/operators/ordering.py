@@ -102,11 +102,11 @@ def number_by_id(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add `position`, from 0 in the order of the unique `id` within the non-null `keys`, and `n_rows`.
 
     A range of ids holds no more rows than it is wide. Only the ranges' counts are sorted and checkpointed,
-    so wide rows are shuffled just once.
+    so wide rows are shuffled just once, by `keys` and the added `id_range`, which begins at `range_start`.
     """
-    group = [*keys, "_id_range"]
-    ranged = rows.selectExpr("*", f"shiftright(id, {_ID_RANGE_BITS}) AS _id_range")
-    counts = Ordered.of(ranged.groupBy(*group).count(), keys, ["_id_range"])
-    offsets = counts.running(sum_before={"_earlier": "count"}, sum_all={"n_rows": "count"}).rows
-    position = f"_earlier + row_number() {_over(group, ['id'])} - 1 AS position"
-    return ranged.join(offsets.hint("shuffle_hash"), group).selectExpr(*rows.columns, position, "n_rows")
+    group = [*keys, "id_range"]
+    ranged = rows.selectExpr("*", f"shiftright(id, {_ID_RANGE_BITS}) AS id_range")
+    counts = Ordered.of(ranged.groupBy(*group).count(), keys, ["id_range"])
+    offsets = counts.running(sum_before={"range_start": "count"}, sum_all={"n_rows": "count"}).rows
+    position = f"range_start + row_number() {_over(group, ['id'])} - 1 AS position"
+    return ranged.join(offsets.hint("shuffle_hash"), group).selectExpr("*", position)

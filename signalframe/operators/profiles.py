@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
@@ -10,6 +10,10 @@ from signalframe.functions.payloads import decode_payload, value_statistics
 from signalframe.schemas import SIGNAL_TYPES, STATES
 
 _VALID_CODES = f"seizure_state IN {STATES} AND data_type IN {SIGNAL_TYPES}"
+_CLASS = ["seizure_state", "data_type"]
+_MERGE_FAN_IN = 256
+_QUANTILE_SKETCH_SIZE = 4096
+_DISTINCT_SKETCH_BITS = 14
 
 
 def with_statistics(rows: DataFrame, values: str = "data") -> DataFrame:
@@ -42,27 +46,32 @@ def partition_profile(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def value_quantiles(chunks: DataFrame, percents: Sequence[int], rank_error: float = 0.001) -> DataFrame:
-    """Quantiles of all finite values per signal type and state, each within `rank_error` of its rank."""
-    values = chunks.where(_VALID_CODES).select(
-        "data_type", "seizure_state", F.explode_outer(decode_payload("data")).alias("value")
+def _by_class(rows: DataFrame) -> GroupedData:
+    """Group by state and type, salted by task so that no reducer merges the sketches of all tasks."""
+    return rows.selectExpr("*", f"spark_partition_id() % {_MERGE_FAN_IN} AS salt").groupBy(*_CLASS, "salt")
+
+
+def value_quantiles(chunks: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Quantiles of all finite values per signal type and state, within about 0.1 percent of rank."""
+    values = chunks.where(_VALID_CODES).select(*_CLASS, F.explode_outer(decode_payload("data")).alias("value"))
+    partial = _by_class(values.where("abs(value) < double('inf')")).agg(
+        F.expr(f"kll_sketch_agg_double(value, {_QUANTILE_SKETCH_SIZE}) AS sketch")
     )
-    quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], round(1 / rank_error))
-    groups = values.where("abs(value) < double('inf')").groupBy("data_type", "seizure_state")
-    sketched = groups.agg(F.expr("count(*) AS n_values"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
-    rows = sketched.selectExpr("*", "explode(quantiles) AS (pct, value)")
-    return rows.select("data_type", "seizure_state", "pct", "n_values", "value")
+    merged = partial.groupBy(*_CLASS).agg(F.expr(f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch"))
+    stacked = ", ".join(f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}D)" for percent in percents)
+    quantiles = merged.selectExpr("*", f"stack({len(percents)}, {stacked}) AS (pct, value)")
+    return quantiles.selectExpr("data_type", "seizure_state", "pct", "kll_sketch_get_n_double(sketch) AS n_values", "value")
 
 
-def distinct_estimates(chunks: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def distinct_estimates(chunks: DataFrame) -> DataFrame:
     """Estimated distinct patients, recordings and windows per state and type, and per state over all types.
 
-    The sketches depend only on the set of values, so channels and reruns do not move an estimate.
+    A theta sketch keeps the smallest hashes of a set, so channels, reruns and the order of rows do not move
+    an estimate. Small counts are exact; large ones have a standard error of 0.8 percent.
     """
     window = "if(patient_id IS NULL OR chunk_start_ts IS NULL, NULL, xxhash64(patient_id, chunk_start_ts))"
     counted = {"est_patients": "patient_id", "est_samples": "sample_id", "est_windows": window}
-    levels = [["seizure_state", "data_type"], ["seizure_state"]]
-    return chunks.where(_VALID_CODES).groupingSets(levels, *levels[0]).agg(
-        F.expr("count(*) AS n_chunks"),
-        *(F.approx_count_distinct(F.expr(value), relative_error).alias(name) for name, value in counted.items()),
-    )
+    sketches = (f"theta_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}) AS {name}" for name, value in counted.items())
+    partial = _by_class(chunks.where(_VALID_CODES)).agg(*exprs("count(*) AS n_chunks", *sketches))
+    estimates = (f"theta_sketch_estimate(theta_union_agg({n}, {_DISTINCT_SKETCH_BITS})) AS {n}" for n in counted)
+    return partial.groupingSets([_CLASS, _CLASS[:1]], *_CLASS).agg(*exprs("sum(n_chunks) AS n_chunks", *estimates))

@@ -97,5 +97,4 @@ def replace_patient_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
     """Build a whole store from the raw delivery alone, and summarize it."""
-    snapshot = Snapshot(spark, folder)
-    return build_store(working_store(snapshot), snapshot)
+    return build_store(spark, Snapshot(spark, folder), scratch_folder(spark, "store"), reset=True)

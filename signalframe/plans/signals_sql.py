@@ -81,9 +81,9 @@ LEFT JOIN (FROM samples QUALIFY id = min(id) OVER (PARTITION BY data_file)) ON d
 
 _READINGS = """readings AS (
     SELECT id AS sample_id, i // num_channels AS frame_index, (i % num_channels)::INT AS channel_index,
-           ('0x' || hex(content[2 * i + 2:2 * i + 2] || content[2 * i + 1:2 * i + 1]))::INT AS reading,
-           start_ts, sample_freq, conversion_factor
-    FROM (SELECT *, unnest(range(octet_length(content) // 2)) AS i
+           ('0x' || word[3:4] || word[1:2])::INT AS reading, start_ts, sample_freq, conversion_factor
+    FROM (SELECT *, unnest(range(octet_length(content) // 2)) AS i,
+                 unnest(regexp_extract_all(hex(content), '....')) AS word
           FROM samples JOIN signal_files ON path = data_file
           WHERE sample_bytes = 2 AND num_channels >= 1 AND octet_length(content) % (2 * num_channels::BIGINT) = 0))"""
 

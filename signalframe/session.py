@@ -20,6 +20,19 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+RUNTIME_SETTINGS = {
+    # Split a hot patient's join partition even when an aggregation follows the join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# A local disk renames atomically and has checksums of its own, so stream checkpoints can take the short way.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _tuned: "weakref.WeakSet[SparkSession]" = weakref.WeakSet()
 
 
@@ -32,19 +45,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the jobs rely on, keeping any that the session already has."""
     if spark not in _tuned:
-        defaults = {
-            # Split a hot patient's join partition even when an aggregation follows the join.
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            # List partition folders in one wave of tasks, not in one task per folder.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
-        }
-        for key, value in defaults.items():
+        # Partition folders are listed in one wave of tasks, not in one task per folder.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+        for key, value in {**RUNTIME_SETTINGS, **listing, **(LOCAL_SETTINGS if _is_local(spark) else {})}.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         _tuned.add(spark)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -55,7 +68,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="signalframe-"))
     return context.getCheckpointDir()

@@ -66,16 +66,18 @@ def collect_seizures(seizure_lists: DataFrame, store: Store) -> DataStreamWriter
 def pair_files(header_files: DataFrame, signal_files: DataFrame, store: Store) -> DataStreamWriter:
     """Append a recording to `ready_recordings` once its header and its binary file have both arrived.
 
-    Files wait for their partner in the join's checkpointed state, by name, time and size alone.
+    Files wait for their partner in checkpointed state, one small row per recording. A path arrives once, so
+    the update that completes a row is its last.
     """
     stem = "left(path, length(path) - 5) AS stem"
     headers = header_files.where("endswith(path, '.head')").selectExpr(stem, "modified_ts AS header_ts")
     signals = with_size(signal_files.where("endswith(path, '.data')"))
-    ready = headers.join(signals.selectExpr(stem, "modified_ts AS signal_ts", "n_bytes"), "stem").select(
-        *exprs("stem", "greatest(header_ts, signal_ts) AS ready_ts", "n_bytes AS data_bytes"),
-        micros_between("header_ts", "signal_ts").alias("wait_us"),
-    )
-    return into_store(ready, store, "pairs", lambda pairs, change: change.append("ready_recordings", pairs))
+    files = headers.unionByName(signals.selectExpr(stem, "modified_ts AS signal_ts", "n_bytes"), allowMissingColumns=True)
+    seen = exprs("max(header_ts) AS header_ts", "max(signal_ts) AS signal_ts", "max(n_bytes) AS data_bytes")
+    times = {"ready_ts": F.greatest("header_ts", "signal_ts"), "wait_us": micros_between("header_ts", "signal_ts")}
+    ready = files.groupBy("stem").agg(*seen).withColumns(times).where("wait_us IS NOT NULL")
+    writer = into_store(ready, store, "pairs", lambda pairs, change: change.append("ready_recordings", pairs))
+    return writer.outputMode("update")
 
 
 def track_sessions(samples: DataFrame, store: Store, gap_sec: int = SESSION_GAP_SEC) -> DataStreamWriter:
