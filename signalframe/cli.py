@@ -21,7 +21,7 @@ from signalframe.sources.snapshot import Snapshot, Tables
 from signalframe.sources.store import Store
 from signalframe.streaming.catalog import catalog_headers, collect_seizures, pair_files, track_sessions
 from signalframe.streaming.chunks import count_chunks, ingest_arrivals, label_arrivals
-from signalframe.streaming.inbox import read_inbox
+from signalframe.streaming.inbox import read_inbox, watch_tree
 from signalframe.training import baselines, classifier, per_patient, sequence
 from signalframe.training.features import Task
 from signalframe.training.model import LinearModel
@@ -294,12 +294,14 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     STORE,
     argument("name", "which job", choices=STREAMS),
     argument("inbox", "folder under which each table's Parquet files land"),
+    argument("--tree", "the inbox holds raw dataset roots instead", action="store_true"),
     argument("--once", "stop when all that has arrived is done", action="store_true"),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job, going on from where it last stopped."""
     job, *tables = STREAMS[args.name]
-    writer = job(*(read_inbox(spark, args.inbox, table) for table in tables), Store.create(spark, args.store))
+    read = watch_tree if args.tree else read_inbox
+    writer = job(*(read(spark, args.inbox, table) for table in tables), Store.create(spark, args.store))
     (writer.trigger(availableNow=True) if args.once else writer).start().awaitTermination()
 
 

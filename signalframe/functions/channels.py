@@ -6,17 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from signalframe.functions import ColumnOrName, column
-from signalframe.functions.text import trim_blanks
+from signalframe.functions.text import BLANKS, trim_blanks
 from signalframe.schemas import ECG, EKG, INTRACRANIAL_EEG, SURFACE_EEG
 
 # Electrodes that lie on the skin even in an invasive recording.
 SURFACE_ELECTRODES = tuple("A AF C CP EMG EOG F FC FP FT I N O P PHO PO T TP".split())
 
 
+def tidy_electrodes(elec_names: ColumnOrName) -> Column:
+    """`['A', B]` as `A,B`: without outer brackets, blanks around names, or quotes."""
+    inner = trim_blanks(F.btrim(column(elec_names), F.lit("[]")))
+    # Both branches begin with a blank, which lets the search pass quickly over ordinary names.
+    beside_comma = f"[{BLANKS}](?:(?<=,[{BLANKS}])[{BLANKS}]*+|[{BLANKS}]*+(?=,))"
+    return F.replace(F.regexp_replace(inner, beside_comma, ""), F.lit("'"))
+
+
 def parse_electrodes(elec_names: ColumnOrName) -> Column:
-    """`['A', B]` as the array (A, B). Empty and repeated names keep their places."""
-    pieces = F.split(F.btrim(column(elec_names), F.lit("[]")), ",")
-    return F.transform(pieces, lambda piece: F.replace(trim_blanks(piece), F.lit("'")))
+    """The tidied names as an array. Empty and repeated names keep their places."""
+    return F.split(tidy_electrodes(elec_names), ",")
 
 
 def signal_type(

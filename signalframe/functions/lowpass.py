@@ -1,9 +1,12 @@
 """Zero-phase anti-aliasing filter for one block of frames.
 
 The filter is recursive, and a Python loop per frame would be far too slow. Split into partial fractions,
-its state is one complex number per pair of poles, and a run of frames becomes three matrix products.
+its state is one complex number per pair of poles. Given the states that enter a short run of frames from
+the left and from the right, the run's output is a matrix product, and only the kept frames are computed.
 """
 
+import math
+
 import numpy as np
 
 # Chebyshev type I low-pass: order, passband ripple in dB, passband edge as a share of the new Nyquist
@@ -16,57 +19,71 @@ PAD_FRAMES = 27
 _RUN = 64
 
 
+def _design(factor: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """The impulse response as `gain` at step 0 and the real part of `sum(residues * poles**n)` after it."""
+    spread = np.arcsinh(1 / np.sqrt(10 ** (RIPPLE_DB / 10) - 1)) / ORDER
+    angles = np.pi * np.arange(1 - ORDER, ORDER, 2) / (2 * ORDER)
+    analog = -np.sinh(spread + 1j * angles) * np.tan(np.pi * PASSBAND / (2 * factor))
+    poles = (1 + analog) / (1 - analog)
+    gain = 10 ** (-RIPPLE_DB / 20) * np.prod((1 - poles) / 2).real
+    residues = gain * (1 + 1 / poles) ** ORDER / np.prod(1 - poles / poles[:, None] + np.eye(ORDER), axis=1)
+    # One pole of each conjugate pair stands for both.
+    return gain, poles[: ORDER // 2], 2 * residues[: ORDER // 2]
+
+
 def _pairs(values: np.ndarray) -> np.ndarray:
     """Complex numbers as adjacent real and imaginary parts."""
     return np.ascontiguousarray(values).view(np.float64)
 
 
 class Decimator:
-    """Keeps every `factor`-th frame after filtering forward and backward."""
+    """Keeps every `factor`-th frame after filtering forward and backward, each from a steady state."""
 
     def __init__(self, factor: int):
         self.factor = factor
-        spread = np.arcsinh(1 / np.sqrt(10 ** (RIPPLE_DB / 10) - 1)) / ORDER
-        angles = np.pi * np.arange(1 - ORDER, ORDER, 2) / (2 * ORDER)
-        analog = -np.sinh(spread + 1j * angles) * np.tan(np.pi * PASSBAND / (2 * factor))
-        poles = (1 + analog) / (1 - analog)
-        gain = 10 ** (-RIPPLE_DB / 20) * np.prod((1 - poles) / 2).real
-        others = np.prod(1 - poles / poles[:, None] + np.eye(ORDER), axis=1)
-        residues = gain * (1 + 1 / poles) ** ORDER / others
-
-        # One pole of each conjugate pair stands for both.
-        poles, residues = poles[: ORDER // 2], 2 * residues[: ORDER // 2]
+        gain, self._poles, residues = _design(factor)
         steps = np.arange(_RUN)
-        response = residues * poles ** steps[:, None]
+        response = residues * self._poles ** steps[:, None]
         impulse = np.concatenate([[gain], response[1:].sum(axis=1).real])
-        self._input_to_output = np.triu(impulse[steps - steps[:, None]])
-        self._input_to_state = _pairs(poles ** (_RUN - steps[:, None]))
-        self._state_to_output = _pairs(response.conj()).T.copy()
-        self._decay = poles**_RUN
-        self._steady_state = poles / (1 - poles)
-
-    def _filter(self, signal: np.ndarray) -> np.ndarray:
-        """One pass along the last axis, starting in the steady state of the first input."""
-        n_channels, n_frames = signal.shape
-        n_runs = -(-n_frames // _RUN)
-        runs = np.zeros((n_channels, n_runs * _RUN))
-        runs[:, :n_frames] = signal
-        runs = runs.reshape(-1, _RUN)
-
-        inflow = (runs @ self._input_to_state).view(complex).reshape(n_channels, n_runs, -1)
-        states = np.concatenate([signal[:, :1, None] * self._steady_state, inflow[:, :-1]], axis=1)
-        reach, decay = 1, self._decay
-        while reach < n_runs and decay.any():
-            states[:, reach:] += decay * states[:, :-reach]
-            reach, decay = 2 * reach, decay * decay
+        # One pass over a run, and the same for the pass that goes backward over its output.
+        input_to_output, state_to_output = np.triu(impulse[steps - steps[:, None]]), _pairs(response.conj()).T
+        forward = np.vstack([input_to_output, state_to_output])
+        self._to_forward_state = _pairs(self._poles ** (_RUN - steps[:, None]))
+        self._to_last_output = forward[:, -1]
+        self._to_backward_state = forward @ self._to_forward_state[::-1]
+        self._to_output = np.vstack([forward @ input_to_output.T, state_to_output[:, ::-1]])
 
-        output = runs @ self._input_to_output
-        output += _pairs(states).reshape(-1, ORDER) @ self._state_to_output
-        return output.reshape(n_channels, -1)[:, :n_frames]
+    def _entering_states(self, first_input: np.ndarray, inflow: np.ndarray) -> np.ndarray:
+        """The state at the start of each run, from what each run adds to it, by a doubling scan."""
+        steady = first_input[None, :, None] * self._poles / (1 - self._poles)
+        states = np.concatenate([steady, inflow.view(complex)[:-1]]).reshape(len(inflow), -1)
+        reach, decay = 1, np.tile(self._poles**_RUN, len(first_input))
+        while reach < len(states) and np.abs(decay).max() > 1e-200:
+            states[reach:] += decay * states[:-reach]
+            reach, decay = 2 * reach, decay * decay
+        return _pairs(states).reshape(inflow.shape)
 
     def __call__(self, signal: np.ndarray) -> np.ndarray:
         """Decimate a channels-by-frames matrix of more than `PAD_FRAMES` frames."""
-        head = 2.0 * signal[:, :1] - signal[:, PAD_FRAMES:0:-1]
-        tail = 2.0 * signal[:, -1:] - signal[:, -2 : -PAD_FRAMES - 2 : -1]
-        forward = self._filter(np.concatenate([head, signal, tail], axis=1))
-        return self._filter(forward[:, ::-1])[:, ::-1][:, PAD_FRAMES : -PAD_FRAMES : self.factor]
+        n_channels, n_frames = signal.shape
+        frames = signal.T.astype(np.result_type(signal, np.int32))
+        head, tail = 2 * frames[0] - frames[PAD_FRAMES:0:-1], 2 * frames[-1] - frames[-2 : -PAD_FRAMES - 2 : -1]
+        # More copies of the first input leave its steady state as it is, and make the last run whole.
+        filler = np.repeat(head[:1], -(n_frames + 2 * PAD_FRAMES) % _RUN, axis=0)
+        extended = np.concatenate([filler, head, frames, tail]).reshape(-1, _RUN, n_channels)
+
+        # For each run and channel: its inputs, the state from the left, and the state from the right.
+        runs = np.empty((len(extended), n_channels, _RUN + 2 * ORDER))
+
+        def product(matrix: np.ndarray) -> np.ndarray:
+            return (runs.reshape(-1, runs.shape[2])[:, : len(matrix)] @ matrix).reshape(len(runs), n_channels, -1)
+
+        runs[..., :_RUN] = extended.swapaxes(1, 2)
+        runs[..., _RUN:-ORDER] = self._entering_states(head[0], product(self._to_forward_state))
+        last_output = runs[-1, :, :-ORDER] @ self._to_last_output
+        runs[::-1, :, -ORDER:] = self._entering_states(last_output, product(self._to_backward_state)[::-1])
+
+        stride = math.gcd(self.factor, _RUN)
+        first, phase = divmod(len(filler) + PAD_FRAMES, stride)
+        output = product(self._to_output[:, phase::stride].copy()).swapaxes(0, 1).reshape(n_channels, -1)
+        return output[:, first :: self.factor // stride][:, : -(-n_frames // self.factor)]

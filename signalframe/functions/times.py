@@ -16,7 +16,7 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """`end` minus `start` in microseconds."""
-    return ((column(end) - column(start)).cast("decimal(18, 6)") * SECOND_US).cast("bigint")
+    return F.call_function("div", column(end) - column(start), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def to_micros(moment: ColumnOrName) -> Column:

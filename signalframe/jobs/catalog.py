@@ -4,7 +4,7 @@ Whatever cannot be loaded goes to the store's `rejected_files` table with a reas
 """
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from signalframe.functions import exprs
 from signalframe.functions.paths import patient_folder
 from signalframe.operators.catalog import compare_with_catalog
-from signalframe.operators.discovery import discover_patients
+from signalframe.operators.discovery import discover_patients, misplaced_files
 from signalframe.operators.headers import accepted_headers, parse_headers, rejected_headers
 from signalframe.operators.ordering import assign_ids
+from signalframe.operators.rejects import as_rejects
 from signalframe.operators.seizure_lists import (
     SEIZURE_COLUMNS,
     accepted_seizures,
@@ -30,11 +31,6 @@ from signalframe.sources.store import Change, Store
 _LOADABLE = "action IN ('new', 'known')"
 
 
-def quarantine(change: Change, *rejects: DataFrame) -> None:
-    """Record rejects (`path`, `line_no`, `reason`, `detail`), once each however often they are delivered."""
-    change.upsert("rejected_files", reduce(DataFrame.union, rejects), ["path", "line_no"])
-
-
 def register_datasets(store: Store, change: Change, names: Iterable[str]) -> dict[str, int]:
     """Add the names that the store lacks, alphabetically. Returns the lowest id of every given name."""
     names = sorted(set(names))
@@ -57,6 +53,10 @@ def _judge_folders(store: Store, delivery: Tables) -> DataFrame:
     return materialize(compare_with_catalog(folders, store.read("patients"), store.read("datasets")))
 
 
+def _by_folder(files: DataFrame, folders: DataFrame, how: str) -> DataFrame:
+    return files.join(folders.select("folder"), patient_folder("path") == F.col("folder"), how)
+
+
 def _register(store: Store, change: Change, folders: DataFrame) -> DataFrame:
     """Add the new patients and their datasets. Returns the folders with `dataset_id` filled in for them."""
     names = folders.where("action = 'new'").agg(F.collect_set("dataset")).first()[0]
@@ -105,6 +105,21 @@ def _replace_seizures(store: Store, change: Change, listed: DataFrame, seizures:
     add_seizures(store, change, seizures)
 
 
+def _quarantine(change: Change, delivery: Tables, folders: DataFrame, headers: DataFrame, lines: DataFrame) -> None:
+    """Record the delivery's rejects in place of whatever was recorded about the same paths before."""
+    files = delivery.read("header_files"), delivery.read("seizure_lists")
+    paths = [folders.selectExpr("folder AS path"), *(table.select("path") for table in files)]
+    rejected_folders = folders.where(f"NOT {_LOADABLE}")
+    rejects = [
+        as_rejects(rejected_folders, "action", path="folder"),
+        as_rejects(_by_folder(misplaced_files(*files), rejected_folders, "anti"), "'misplaced'"),
+        rejected_headers(headers),
+        rejected_lines(lines),
+    ]
+    change.delete("rejected_files", reduce(DataFrame.union, paths))
+    change.append("rejected_files", reduce(DataFrame.union, rejects).hint("rebalance"))
+
+
 def load_catalog(store: Store, delivery: Tables) -> DataFrame:
     """Merge a delivery into the catalog, be it empty or not.
 
@@ -121,21 +136,15 @@ def load_catalog(store: Store, delivery: Tables) -> DataFrame:
         lambda: materialize(parse_seizure_lines(lists)),
     )
     loaded = folders.where(_LOADABLE)
-    rejected_folders = folders.where(f"NOT {_LOADABLE}").selectExpr(
-        "folder AS path", "CAST(NULL AS int) AS line_no", "action AS reason", "'the whole folder' AS detail"
-    )
-
-    def in_loaded_folder(files: DataFrame) -> DataFrame:
-        return files.join(loaded.select("folder"), patient_folder("path") == F.col("folder"), "semi")
-
+    loadable = partial(_by_folder, folders=loaded, how="semi")
     with store.change() as change:
-        _, counts, _ = in_parallel(
+        counts, *_ = in_parallel(
             store.spark,
+            lambda: _merge_samples(store, change, loadable(accepted_headers(headers))),
+            lambda: _replace_seizures(store, change, loadable(lists), loadable(accepted_seizures(lines))),
             lambda: _register(store, change, folders),
-            lambda: _merge_samples(store, change, in_loaded_folder(accepted_headers(headers))),
-            lambda: _replace_seizures(store, change, in_loaded_folder(lists), in_loaded_folder(accepted_seizures(lines))),
+            lambda: _quarantine(change, delivery, folders, headers, lines),
         )
-        quarantine(change, rejected_folders, rejected_headers(headers), rejected_lines(lines))
     return loaded.select("patient_id", "action").join(counts, "patient_id", "left").fillna(0)
 
 
@@ -163,5 +172,5 @@ def append_seizures(
     lines = materialize(parse_seizure_lines(lists).join(catalogued, "patient_id", "left").withColumn("status", status))
     with store.change() as change:
         last_id = add_seizures(store, change, accepted_seizures(lines))
-        quarantine(change, rejected_lines(lines))
+        change.upsert("rejected_files", rejected_lines(lines), ["path"])
     return last_id

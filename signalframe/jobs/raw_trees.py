@@ -12,8 +12,9 @@ from signalframe.operators.discovery import route_annotations
 from signalframe.operators.headers import parse_headers, rejected_headers
 from signalframe.operators.ordering import Ordered
 from signalframe.operators.recordings import READING_BYTES, file_sizes
+from signalframe.operators.rejects import as_rejects
 from signalframe.operators.seizure_lists import parse_seizure_lines, placed_lists, rejected_lines
-from signalframe.session import in_parallel, materialize
+from signalframe.session import held_in_memory, in_parallel, materialize
 from signalframe.sources.delivery import RawTree
 from signalframe.sources.filesystem import write_table
 from signalframe.sources.snapshot import Tables
@@ -117,7 +118,7 @@ def validate_tree(tree: Tables) -> tuple[DataFrame, DataFrame]:
     sized = headers.join(file_sizes(signal_files), "data_file", "left")
     misfits = sized.where("NOT n_bytes <=> try_multiply(bigint(num_samples) * num_channels, sample_bytes)")
     faults = rejected_headers(headers).union(rejected_lines(lines))
-    examples = faults.union(misfits.selectExpr("data_file", "NULL", "'size'", "string(n_bytes)")).take(5)
+    examples = faults.union(as_rejects(misfits, "'wrong_size'", path="data_file", detail="n_bytes")).take(5)
     if examples:
         raise ValueError(f"the tree has faulty files, such as {examples}")
     return headers, lines
@@ -129,6 +130,6 @@ def read_converted(spark: SparkSession, location: str) -> DataFrame:
     headers, lines = validate_tree(tree)
     signals = read_files(tree.read("signal_files")).selectExpr("path AS data_file", "content AS data")
     described = headers.join(lines.groupBy("patient_id").count(), "patient_id", "left")
-    return signals.join(described.hint("shuffle_hash"), "data_file").selectExpr(
+    return signals.join(held_in_memory(described), "data_file").selectExpr(
         "patient_id", "start_ts", "num_samples", "duration_in_sec", "coalesce(count, 0) AS n_seizures", "data"
     )

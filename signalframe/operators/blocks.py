@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from signalframe.operators.recordings import READING_BYTES
 from signalframe.schemas import Columns, ddl
-from signalframe.session import task_slots
+from signalframe.session import held_in_memory, task_slots
 from signalframe.sources.delivery import with_size
 from signalframe.sources.tree import Mounts
 
@@ -35,8 +35,7 @@ N_FRAMES = f"n_bytes div ({READING_BYTES}L * greatest(num_channels, 1))"
 def with_files(recordings: DataFrame, signal_files: DataFrame) -> DataFrame:
     """Join recordings to their files, which adds `n_bytes` and either `content` or `location`."""
     files = with_size(signal_files).withColumnRenamed("path", "data_file")
-    # Signal compresses too well for a size estimate, so the files must never be the side held in memory.
-    return files.join(recordings.drop("n_bytes").hint("shuffle_hash"), "data_file")
+    return files.join(held_in_memory(recordings.drop("n_bytes")), "data_file")
 
 
 def cut_blocks(recordings: DataFrame, keep: Sequence[str], unit: str = "1", margin: str = "0") -> DataFrame:

@@ -54,4 +54,5 @@ def compare_with_catalog(folders: DataFrame, patients: DataFrame, datasets: Data
                      WHEN stored IS NULL THEN 'new'
                      WHEN stored_dataset = dataset THEN 'known'
                      ELSE 'conflict' END AS action"""
-    return folders.join(stored, "patient_id", "left").selectExpr("patient_id", "folder", "dataset", action, "dataset_id")
+    compared = folders.join(stored, "patient_id", "left")
+    return compared.selectExpr("patient_id", "folder", "dataset", action, "dataset_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from signalframe.functions import exprs
 from signalframe.functions.paths import (
     HEADER_PATH,
+    SEIZURE_LIST_PATH,
     data_path_from_header,
     dataset_from_path,
     patient_folder,
@@ -52,6 +53,13 @@ def discover_recordings(header_files: DataFrame, signal_files: DataFrame) -> Dat
     )
 
 
+def misplaced_files(header_files: DataFrame, seizure_lists: DataFrame) -> DataFrame:
+    """The `path` of every header and list that no load reads, because of its name or depth."""
+    headers = header_files.where(~F.col("path").rlike(HEADER_PATH))
+    lists = seizure_lists.where(~F.col("path").rlike(SEIZURE_LIST_PATH))
+    return headers.select("path").union(lists.select("path"))
+
+
 def route_annotations(fetched_lists: DataFrame, header_files: DataFrame) -> DataFrame:
     """Give lists fetched as `PACKAGE/SITE_CASE/seizure_list` their `target_path` in the tree.
 
@@ -76,4 +84,5 @@ def route_annotations(fetched_lists: DataFrame, header_files: DataFrame) -> Data
                      WHEN target_path IS NULL THEN 'no_patient'
                      WHEN path != latest_path THEN 'superseded'
                      ELSE 'routed' END AS status"""
-    return lists.join(targets.join(latest, "stem"), "stem", "left").selectExpr(*fetched_lists.columns, status, "target_path")
+    matched = lists.join(targets.join(latest, "stem"), "stem", "left")
+    return matched.selectExpr(*fetched_lists.columns, status, "target_path")

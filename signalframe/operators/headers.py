@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions.channels import parse_electrodes
+from signalframe.functions.channels import tidy_electrodes
 from signalframe.functions.paths import HEADER_PATH, data_path_from_header, patient_id_from_path
 from signalframe.functions.text import BLANKS, parse_decimal, parse_integer, parse_timestamp
+from signalframe.operators.rejects import as_rejects
 from signalframe.schemas import CATALOG_TABLES
 
 _INTEGERS = ("num_samples", "sample_freq", "num_channels", "adm_id", "rec_id", "duration_in_sec")
@@ -25,7 +26,7 @@ def _last_value(key: str) -> str:
 def _typed_fields() -> dict[str, Column]:
     return {
         "start_ts": parse_timestamp("raw_start_ts"),
-        "elec_names": F.array_join(parse_electrodes("raw_elec_names"), ","),
+        "elec_names": tidy_electrodes("raw_elec_names"),
         **{key: parse_integer(f"raw_{key}", CATALOG_TABLES["samples"][key]) for key in _INTEGERS},
         "conversion_factor": parse_decimal("raw_conversion_factor"),
         "sample_bytes": F.coalesce(parse_integer("raw_sample_bytes"), F.lit(DEFAULT_SAMPLE_BYTES)),
@@ -35,9 +36,9 @@ def _typed_fields() -> dict[str, Column]:
 def _problem(key: str) -> str:
     faulty = f"{key} IS NULL THEN 'mistyped'"
     if key == "elec_names":
-        faulty = "size(split(raw_elec_names, ',')) < num_channels THEN 'too_few'"
+        faulty = "octet_length(elec_names) - octet_length(replace(elec_names, ',')) + 1 < num_channels THEN 'too_few'"
     problem = f"CASE WHEN raw_{key} IS NULL THEN 'missing' WHEN {faulty} END"
-    return f"struct('{key}' AS field, {problem} AS problem, raw_{key} AS raw_value)"
+    return f"nvl2({problem}, array(struct('{key}' AS field, {problem} AS problem, raw_{key} AS raw_value)), array())"
 
 
 def parse_headers(header_files: DataFrame) -> DataFrame:
@@ -47,14 +48,17 @@ def parse_headers(header_files: DataFrame) -> DataFrame:
     the required fields that are `missing` or `mistyped`, or name `too_few` electrodes.
     """
     fields = _typed_fields()
+    keys = {"patient_id": patient_id_from_path("path"), "data_file": data_path_from_header("path")}
     lines = F.regexp_replace(F.concat(F.lit("\n"), "content"), f"\n[{BLANKS}]*+(\\w++)[{BLANKS}]*+=", "\n$1=")
     typed = (
         header_files.where(F.col("path").rlike(HEADER_PATH))
+        # Headers compress so well that a scan makes too few tasks for the work of parsing them.
+        .hint("rebalance", "path")
         .withColumn("lines", lines)
         .selectExpr("path", *map(_last_value, fields))
-        .withColumns({**fields, "patient_id": patient_id_from_path("path"), "data_file": data_path_from_header("path")})
+        .withColumns({**fields, **keys})
     )
-    problems = f"filter(array({', '.join(map(_problem, REQUIRED_FIELDS))}), p -> p.problem IS NOT NULL) AS problems"
+    problems = f"concat({', '.join(map(_problem, REQUIRED_FIELDS))}) AS problems"
     # A filter on a generator's output is not pushed below it, where it would repeat the parsing per field.
     return typed.selectExpr(f"inline(array(struct(path, patient_id, {', '.join(HEADER_COLUMNS)}, {problems})))")
 
@@ -71,6 +75,4 @@ def header_problems(parsed: DataFrame) -> DataFrame:
 
 def rejected_headers(parsed: DataFrame) -> DataFrame:
     """Quarantine rows for the parsed headers with problems."""
-    return parsed.where("size(problems) > 0").selectExpr(
-        "path", "CAST(NULL AS int) AS line_no", "'bad_header' AS reason", "to_json(problems) AS detail"
-    )
+    return as_rejects(parsed.where("size(problems) > 0"), "'bad_header'", detail="to_json(problems)")

@@ -85,7 +85,7 @@ def reconcile_chunks(samples: DataFrame, chunks: DataFrame, settings: SignalSett
     """Compare each recording's stored chunks with the windows and channels that its header promises."""
     rate, factor = settings.rate_hz, f"(sample_freq div {settings.rate_hz})"
     loadable = f"sample_freq >= {rate} AND ({settings.allow_rate_drift} OR sample_freq % {rate} = 0)"
-    windows = f"(num_samples + {factor} - 1) div {factor} div {rate * settings.window_sec}"
+    windows = f"(num_samples + {factor} - 1) div {factor} div {settings.window_frames}"
     promised = samples.selectExpr(
         "id AS sample_id",
         "num_channels",

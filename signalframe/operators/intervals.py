@@ -75,8 +75,8 @@ def flatten(spans: DataFrame, kinds: Sequence[str], wanted: DataFrame | None = N
 
 def locate(points: DataFrame, segments: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows with `patient_id` and `at_us` to the one segment that holds them."""
-    holds = f"patient_id = segment_patient AND {cell_of('at_us')} = segment_cell AND at_us >= from_us AND at_us < until_us"
-    return points.join(segments, F.expr(holds), how)
+    same_cell = f"patient_id = segment_patient AND {cell_of('at_us')} = segment_cell"
+    return points.join(segments, F.expr(f"{same_cell} AND at_us >= from_us AND at_us < until_us"), how)
 
 
 def intersect(spans: DataFrame, segments: DataFrame) -> DataFrame:

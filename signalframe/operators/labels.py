@@ -37,7 +37,9 @@ def _timeline(seizures: DataFrame, rules: Mapping[str, Rule], wanted: DataFrame)
     """The segments that the rules mark, at least wherever there are `wanted` spans."""
     timed = seizures.withColumns({"onset_us": to_micros("onset_ts"), "offset_us": to_micros("offset_ts")})
     stacked = ", ".join(f"'{kind}', {first}, {last} + 1" for kind, (first, last) in rules.items())
-    spans = timed.selectExpr("id", "pat_id AS patient_id", f"stack({len(rules)}, {stacked}) AS (kind, start_us, stop_us)")
+    spans = timed.selectExpr(
+        "id", "pat_id AS patient_id", f"stack({len(rules)}, {stacked}) AS (kind, start_us, stop_us)"
+    )
     # Only a span that ends at the offset has a length that the data decides.
     unbounded = any(last == "offset_us" for _, last in rules.values())
     return flatten(spans, list(rules), wanted if unbounded else None)
@@ -85,23 +87,30 @@ def mixed_windows(
     chunks: DataFrame, seizures: DataFrame, horizon_sec: int = HORIZON_SEC, window_sec: int = 1
 ) -> DataFrame:
     """Chunks with an onset, an offset or the start of a run-up strictly inside, whose label is ambiguous."""
-    moments = {"has_onset": "onset_us", "has_offset": "offset_us", "has_horizon": f"onset_us - {horizon_sec * SECOND_US}"}
+    moments = {
+        "has_onset": "onset_us", "has_offset": "offset_us", "has_horizon": f"onset_us - {horizon_sec * SECOND_US}"
+    }
     rules = {flag: _straddles(moment, window_sec) for flag, moment in moments.items()}
     located = _on_timeline(chunks, seizures, rules, "inner")
     return located.selectExpr("id", "patient_id", "seizure_state", *(f"{flag} > 0 AS {flag}" for flag in rules))
 
 
-def horizon_sweep(chunks: DataFrame, seizures: DataFrame, horizons_sec: Sequence[int], window_sec: int = 1) -> DataFrame:
+def horizon_sweep(
+    chunks: DataFrame, seizures: DataFrame, horizons_sec: Sequence[int], window_sec: int = 1
+) -> DataFrame:
     """Each patient's class sizes under every horizon, from one pass over the chunks."""
     horizons = sorted(set(horizons_sec))
     rules = {"ictal": _touches(window_sec), **{f"within_{h}": _precedes(window_sec, h) for h in horizons}}
-    counts = _on_timeline(chunks.where(TIMED), seizures, rules, "left").groupBy("patient_id").agg(
+    located = _on_timeline(chunks.where(TIMED), seizures, rules, "left")
+    counts = located.groupBy("patient_id").agg(
         *exprs("count(*) AS n_chunks", "count_if(ictal > 0) AS n_ictal"),
         *exprs(*(f"count_if(ictal = 0 AND within_{h} > 0) AS within_{h}" for h in horizons)),
     )
     stacked = ", ".join(f"{h}, within_{h}" for h in horizons)
     swept = counts.selectExpr("*", f"stack({len(horizons)}, {stacked}) AS (horizon_sec, n_preictal)")
-    return swept.selectExpr("patient_id", "horizon_sec", "n_chunks - n_ictal - n_preictal AS n_none", "n_ictal", "n_preictal")
+    return swept.selectExpr(
+        "patient_id", "horizon_sec", "n_chunks - n_ictal - n_preictal AS n_none", "n_ictal", "n_preictal"
+    )
 
 
 def state_runs(
@@ -134,7 +143,10 @@ def count_window_states(
 ) -> DataFrame:
     """How many windows of each state every catalogued recording will yield, going by its header."""
     recordings = samples.selectExpr(
-        "id AS sample_id", "pat_id AS patient_id", "start_ts", f"greatest(duration_in_sec, 0) div {window_sec} AS n_windows"
+        "id AS sample_id",
+        "pat_id AS patient_id",
+        "start_ts",
+        f"greatest(duration_in_sec, 0) div {window_sec} AS n_windows",
     )
     marked = state_runs(recordings, seizures, horizon_sec, window_sec).groupBy("sample_id").agg(
         F.expr(f"sum(stop_window - first_window) FILTER (WHERE state = {ICTAL}) AS ictal"),

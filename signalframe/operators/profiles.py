@@ -41,9 +41,8 @@ def payload_profile(chunks: DataFrame) -> DataFrame:
 
 def partition_profile(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows, id range and payload bytes of each partition."""
-    return chunks.groupBy(*keys).agg(
-        *exprs("count(*) AS n_chunks", "min(id) AS min_id", "max(id) AS max_id", "coalesce(sum(length(data)), 0) AS n_bytes")
-    )
+    extent = exprs("count(*) AS n_chunks", "min(id) AS min_id", "max(id) AS max_id")
+    return chunks.groupBy(*keys).agg(*extent, F.expr("coalesce(sum(length(data)), 0) AS n_bytes"))
 
 
 def _by_class(rows: DataFrame) -> GroupedData:
@@ -60,7 +59,9 @@ def value_quantiles(chunks: DataFrame, percents: Sequence[int]) -> DataFrame:
     merged = partial.groupBy(*_CLASS).agg(F.expr(f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch"))
     stacked = ", ".join(f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}D)" for percent in percents)
     quantiles = merged.selectExpr("*", f"stack({len(percents)}, {stacked}) AS (pct, value)")
-    return quantiles.selectExpr("data_type", "seizure_state", "pct", "kll_sketch_get_n_double(sketch) AS n_values", "value")
+    return quantiles.selectExpr(
+        "data_type", "seizure_state", "pct", "kll_sketch_get_n_double(sketch) AS n_values", "value"
+    )
 
 
 def distinct_estimates(chunks: DataFrame) -> DataFrame:

@@ -35,6 +35,10 @@ class SignalSettings:
         if min(self.rate_hz, self.window_sec) < 1 or min(self.horizon_sec, self.max_faults) < 0:
             raise ValueError(f"rate and window must be positive, horizon and faults not negative: {self}")
 
+    @property
+    def window_frames(self) -> int:
+        return self.rate_hz * self.window_sec
+
 
 # Faults by name, each as SQL over a recording and the `n_bytes` of its file. The first that holds applies.
 DECODING_FAULTS = {
@@ -76,7 +80,9 @@ def file_sizes(signal_files: DataFrame) -> DataFrame:
     return with_size(signal_files).selectExpr("path AS data_file", "n_bytes", "true AS arrived")
 
 
-def check_recordings(catalog: Tables, signal_files: DataFrame, settings: SignalSettings, how: str = "left") -> DataFrame:
+def check_recordings(
+    catalog: Tables, signal_files: DataFrame, settings: SignalSettings, how: str = "left"
+) -> DataFrame:
     """Recordings with their `dataset`, file size and `fault`. An inner join keeps only those that arrived."""
     recordings = as_recordings(catalog.read("samples")).join(file_sizes(signal_files), "data_file", how)
     named = attach_dataset(recordings, catalog.read("patients"), catalog.read("datasets"))

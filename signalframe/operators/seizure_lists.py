@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.paths import SEIZURE_LIST_PATH, patient_id_from_path
 from signalframe.functions.text import parse_integer, parse_timestamp, trim_blanks
+from signalframe.operators.rejects import as_rejects
 
 SEIZURE_COLUMNS = ("onset_ts", "offset_ts", "onset_sample", "offset_sample")
 
@@ -54,4 +55,4 @@ def accepted_seizures(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows for the other lines."""
-    return lines.where("status != 'ok'").selectExpr("path", "line_no", "status AS reason", "line AS detail")
+    return as_rejects(lines.where("status != 'ok'"), "status", line_no="line_no", detail="line")

@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 from signalframe.functions import exprs
 from signalframe.operators.catalog import attach_dataset
 from signalframe.schemas import TRAINING_STATES
+from signalframe.sources.pruning import Keys, one_of
 
 # Patient ids as a plain list, or as a DataFrame with `patient_id` when there are many.
 Patients = DataFrame | Iterable[int]
 
 
-def one_of(column: str, values: Iterable[int] | None) -> str:
-    """SQL that matches the listed integers. No list matches every row, and an empty list none."""
-    if values is None:
-        return "true"
-    listed = ", ".join(str(value) for value in sorted({int(value) for value in values}))
-    return f"{column} IN ({listed})" if listed else "false"
-
-
 @dataclass(frozen=True)
 class Selection:
     """Chunks by seizure state and signal type. `None` turns a filter off; the default leaves out seizures."""
@@ -51,7 +44,7 @@ def select_chunks(chunks: DataFrame, selection: Selection = Selection(), patient
     """The selected chunks of some or all patients. On a partitioned store, only their folders are read."""
     selected = chunks.where(selection.condition)
     if isinstance(patients, DataFrame):
-        return selected.join(patients, "patient_id", "semi").selectExpr(*chunks.columns)
+        return Keys(patients.select("patient_id")).keep(selected)
     return selected if patients is None else selected.where(one_of("patient_id", patients))
 
 
@@ -60,7 +53,8 @@ def selection_sizes(
 ) -> DataFrame:
     """Examples, pages and batches of each named selection for every catalogued patient, in one pass."""
     counted = [F.expr(f"count_if({selection.condition})").alias(name) for name, selection in selections.items()]
-    counts = patients.selectExpr("id AS patient_id").join(chunks.groupBy("patient_id").agg(*counted), "patient_id", "left")
+    loaded = chunks.groupBy("patient_id").agg(*counted)
+    counts = patients.selectExpr("id AS patient_id").join(loaded, "patient_id", "left")
     sizes = counts.unpivot("patient_id", None, "selection", "n_examples").fillna(0, "n_examples")
     return sizes.selectExpr(
         "*",
@@ -98,5 +92,12 @@ def lookup_chunks(requests: DataFrame, chunks: DataFrame, patients: DataFrame, d
     )
     answered = asked.join(attach_dataset(wanted, patients, datasets).hint("merge"), "chunk_id", "left")
     return answered.selectExpr(
-        "request_id", "chunk_id", "n_asked", "stored IS NOT NULL AS found", "patient_id", "dataset", "seizure_state", "data"
+        "request_id",
+        "chunk_id",
+        "n_asked",
+        "stored IS NOT NULL AS found",
+        "patient_id",
+        "dataset",
+        "seizure_state",
+        "data",
     )

@@ -11,7 +11,7 @@ from signalframe.functions.channels import parse_electrodes, signal_type
 from signalframe.functions.lowpass import Decimator
 from signalframe.functions.payloads import VALUE_BYTES, pack_rows
 from signalframe.functions.times import SECOND_US, chunk_bounds, to_micros
-from signalframe.operators.blocks import N_FRAMES, TASK_BYTES, cut_blocks, map_blocks, spread, with_files
+from signalframe.operators.blocks import N_FRAMES, TASK_BYTES, Kernel, cut_blocks, map_blocks, spread, with_files
 from signalframe.operators.labels import state_runs
 from signalframe.operators.ordering import Ordered
 from signalframe.operators.recordings import (
@@ -22,7 +22,7 @@ from signalframe.operators.recordings import (
     first_fault,
 )
 from signalframe.schemas import CHUNK_COLUMNS, NONE
-from signalframe.session import task_slots
+from signalframe.session import in_parallel, task_slots
 
 # Frames after which the filter has forgotten a block's edge to within a double's precision, as a multiple of
 # the decimation factor.
@@ -35,6 +35,10 @@ def _faultless(samples: DataFrame, signal_files: DataFrame, faults: dict[str, st
     return with_files(as_recordings(samples), signal_files).where(f"{first_fault(faults)} IS NULL")
 
 
+def _with_factor(recordings: DataFrame, settings: SignalSettings) -> DataFrame:
+    return recordings.selectExpr("*", f"greatest(sample_freq div {settings.rate_hz}, 1) AS factor")
+
+
 def _grid(first: int, n_steps: int, n_channels: int) -> tuple[np.ndarray, np.ndarray]:
     """Step and channel of each cell of a steps-by-channels matrix."""
     steps, channels = np.arange(first, first + n_steps), np.arange(n_channels, dtype=np.int32)
@@ -87,9 +91,8 @@ def decimate_signal(
 
     `normalize` scales each frame to unit Euclidean norm across its channels; a zero frame stays zero.
     """
-    recordings = _faultless(samples, signal_files, filtering_faults(settings))
-    factored = recordings.selectExpr("*", f"greatest(sample_freq div {settings.rate_hz}, 1) AS factor")
-    blocks = cut_blocks(factored, keep=["factor"], unit="factor", margin=_SETTLING_FRAMES)
+    recordings = _with_factor(_faultless(samples, signal_files, filtering_faults(settings)), settings)
+    blocks = cut_blocks(recordings, keep=["factor"], unit="factor", margin=_SETTLING_FRAMES)
     downsample = _Downsampler()
 
     def kernel(block: SimpleNamespace, readings: np.ndarray) -> dict:
@@ -151,38 +154,9 @@ def profile_signed_signal(samples: DataFrame, signal_files: DataFrame) -> DataFr
     )
 
 
-def labelled_chunks(
-    recordings: DataFrame, signal_files: DataFrame, seizures: DataFrame, settings: SignalSettings, after_id: int = 0
-) -> DataFrame:
-    """Rows for the chunk table from checked, faultless recordings: downsampled, normalized, cut and labelled.
-
-    Ids, states and types are worked out on the catalog rows and travel with the blocks, so decoded values
-    are never shuffled. Ids follow `after_id` by patient, recording, window and channel. Each task gets an
-    even range of them, and so writes to few partitions of the store.
-    """
-    window_frames = settings.rate_hz * settings.window_sec
-    sized = recordings.selectExpr("*", f"greatest(sample_freq div {settings.rate_hz}, 1) AS factor").selectExpr(
-        "*", f"({N_FRAMES} + factor - 1) div factor div {window_frames} AS n_windows"
-    )
-    ordered = Ordered.of(sized.where("n_windows > 0"), [], ["patient_id", "start_ts", "sample_id"])
-    n_chunks = ordered.rows.selectExpr("coalesce(sum(n_windows * num_channels), 0)").first()[0]
-
-    runs = state_runs(ordered.rows, seizures, settings.horizon_sec, settings.window_sec)
-    # A recording's runs do not overlap, so it has no more of them than windows.
-    runs = runs.groupBy("sample_id").agg(F.expr("collect_list(array(first_window, stop_window, state)) AS runs"))
-    types = F.transform(parse_electrodes("elec_names"), lambda electrode: signal_type(electrode, "dataset"))
-    planned = (
-        ordered.running(sum_before={"chunks_before": "n_windows * num_channels"})
-        .rows.join(runs, "sample_id", "left")
-        .withColumns({"start_us": to_micros("start_ts"), "types": types})
-    )
-    unit = f"factor * {window_frames}"
-    keep = ["patient_id", "factor", "chunks_before", "start_us", "types", "runs", f"first_frame div ({unit}) AS first_window"]
-    blocks = cut_blocks(with_files(planned, signal_files), keep, unit, _SETTLING_FRAMES)
-
-    n_tasks = max(task_slots(blocks.sparkSession), n_chunks * window_frames * VALUE_BYTES // TASK_BYTES)
-    task = F.expr(f"int((chunks_before + first_window * num_channels) div {n_chunks // n_tasks + 1})")
-    downsample = _Downsampler()
+def _chunk_kernel(settings: SignalSettings, after_id: int) -> Kernel:
+    downsample, window_us = _Downsampler(), settings.window_sec * SECOND_US
+    window_frames = settings.window_frames
 
     def kernel(block: SimpleNamespace, readings: np.ndarray) -> dict:
         signal = downsample(block, readings, normalize=True)
@@ -197,7 +171,45 @@ def labelled_chunks(
             "patient_id": block.patient_id,
             "seizure_state": states,
             "data_type": np.array(block.types, np.int16)[channels],
-            "chunk_start_ts": block.start_us + windows * (settings.window_sec * SECOND_US),
+            "chunk_start_ts": block.start_us + windows * window_us,
         }
 
-    return map_blocks(blocks.repartitionById(n_tasks, task), kernel, CHUNK_COLUMNS, settings.signed)
+    return kernel
+
+
+def _with_labels(recordings: Ordered, seizures: DataFrame, settings: SignalSettings) -> DataFrame:
+    """Add the `runs` of seizure states, the `types` of the channels, `start_us` and the `chunks_before`."""
+    runs = state_runs(recordings.rows, seizures, settings.horizon_sec, settings.window_sec)
+    # A recording's runs do not overlap, so it has no more of them than windows.
+    runs = runs.groupBy("sample_id").agg(F.expr("collect_list(array(first_window, stop_window, state)) AS runs"))
+    types = F.transform(parse_electrodes("elec_names"), lambda electrode: signal_type(electrode, "dataset"))
+    numbered = recordings.running(sum_before={"chunks_before": "n_windows * num_channels"}).rows
+    return numbered.join(runs, "sample_id", "left").withColumns({"start_us": to_micros("start_ts"), "types": types})
+
+
+def labelled_chunks(
+    recordings: DataFrame, signal_files: DataFrame, seizures: DataFrame, settings: SignalSettings, after_id: int = 0
+) -> DataFrame:
+    """Rows for the chunk table from checked, faultless recordings: downsampled, normalized, cut and labelled.
+
+    Ids, states and types are worked out on the catalog rows and travel with the blocks, so decoded values
+    are never shuffled. Ids follow `after_id` by patient, recording, window and channel. Each task gets an
+    even range of them, and so writes to few partitions of the store.
+    """
+    n_windows = f"({N_FRAMES} + factor - 1) div factor div {settings.window_frames} AS n_windows"
+    sized = _with_factor(recordings, settings).selectExpr("*", n_windows).where("n_windows > 0")
+    ordered = Ordered.of(sized, [], ["patient_id", "start_ts", "sample_id"])
+    n_chunks, labelled = in_parallel(
+        recordings.sparkSession,
+        lambda: ordered.rows.selectExpr("coalesce(sum(n_windows * num_channels), 0)").first()[0],
+        lambda: _with_labels(ordered, seizures, settings),
+    )
+    window = f"factor * {settings.window_frames}"
+    first_window = f"first_frame div ({window}) AS first_window"
+    keep = ["patient_id", "factor", "chunks_before", "start_us", "types", "runs", first_window]
+    blocks = cut_blocks(with_files(labelled, signal_files), keep, unit=window, margin=_SETTLING_FRAMES)
+
+    n_tasks = max(task_slots(recordings.sparkSession), n_chunks * settings.window_frames * VALUE_BYTES // TASK_BYTES)
+    task = F.expr(f"int((chunks_before + first_window * num_channels) div {n_chunks // n_tasks + 1})")
+    arranged = blocks.repartitionById(n_tasks, task)
+    return map_blocks(arranged, _chunk_kernel(settings, after_id), CHUNK_COLUMNS, settings.signed)

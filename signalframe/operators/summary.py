@@ -25,11 +25,13 @@ def chunk_summary(chunks: DataFrame, patients: DataFrame, datasets: DataFrame) -
 
 def chunk_totals(chunks: DataFrame, patients: DataFrame, datasets: DataFrame) -> DataFrame:
     """Patients, chunks and non-empty groups at the `level` of a patient, a dataset and all."""
-    loaded = _group_counts(chunks).groupBy("patient_id").agg(*exprs("sum(n_chunks) AS n_chunks", "count(*) AS n_groups"))
+    per_patient = exprs("sum(n_chunks) AS n_chunks", "count(*) AS n_groups")
+    loaded = _group_counts(chunks).groupBy("patient_id").agg(*per_patient)
     members = patient_datasets(patients, datasets, "right").join(loaded, "patient_id", "left")
     # A rollup of no rows has no grand total, so a blank row that counts for nothing is always there.
     blank = chunks.sparkSession.sql("SELECT CAST(NULL AS bigint) AS dataset_id")
-    totals = members.unionByName(blank, allowMissingColumns=True).rollup("dataset_id", "patient_id").agg(
+    levels = members.unionByName(blank, allowMissingColumns=True).rollup("dataset_id", "patient_id")
+    totals = levels.agg(
         *exprs(
             "CASE grouping_id() WHEN 0 THEN 'patient' WHEN 1 THEN 'dataset' ELSE 'all' END AS level",
             "count(patient_id) AS n_patients",
@@ -72,7 +74,8 @@ def catalog_summary(patients: DataFrame, datasets: DataFrame, samples: DataFrame
     annotated = seizures.groupBy(F.expr("pat_id AS patient_id")).agg(
         *exprs("count(*) AS n_seizures", "min(onset_ts) AS first_onset_ts")
     )
-    joined = patient_datasets(patients, datasets).join(recorded, "patient_id", "left").join(annotated, "patient_id", "left")
+    named = patient_datasets(patients, datasets)
+    joined = named.join(recorded, "patient_id", "left").join(annotated, "patient_id", "left")
     counts = (f"coalesce({name}, 0) AS {name}" for name in ("n_samples", "recorded_sec", "n_seizures"))
     return joined.selectExpr("patient_id", "dataset", *counts, "first_start_ts", "first_onset_ts")
 
@@ -80,8 +83,8 @@ def catalog_summary(patients: DataFrame, datasets: DataFrame, samples: DataFrame
 def class_balance(chunks: DataFrame) -> DataFrame:
     """Each state's `share` of a patient's chunks and its `overall_share`, for weighting a loss."""
     counted = chunks.where(f"patient_id IS NOT NULL AND seizure_state IN {STATES}")
-    per_state = ", ".join(f"count_if(seizure_state = {state})" for state in STATES)
-    counts = counted.groupBy("patient_id").agg(*exprs(f"map_from_arrays(array{STATES}, array({per_state})) AS counts", "count(*) AS total"))
+    per_state = ", ".join(f"{state}, count_if(seizure_state = {state})" for state in STATES)
+    counts = counted.groupBy("patient_id").agg(*exprs(f"map({per_state}) AS counts", "count(*) AS total"))
     shares = counts.selectExpr("patient_id", "total", "explode(counts) AS (seizure_state, n_chunks)")
     overall = shares.groupBy("seizure_state").agg(F.expr("sum(n_chunks) / sum(total) AS overall_share"))
     # One row per state.

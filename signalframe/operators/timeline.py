@@ -15,7 +15,8 @@ SESSION_GAP_SEC = 60
 
 def _with_end(samples: DataFrame) -> DataFrame:
     """Samples with `recorded_sec`, in which a negative duration counts as 0, and `end_ts`."""
-    timed = samples.selectExpr("id", "pat_id", "adm_id", "rec_id", "start_ts", "bigint(greatest(duration_in_sec, 0)) AS recorded_sec")
+    seconds = "bigint(greatest(duration_in_sec, 0)) AS recorded_sec"
+    timed = samples.selectExpr("id", "pat_id", "adm_id", "rec_id", "start_ts", seconds)
     return timed.withColumn("end_ts", plus_seconds("start_ts", "recorded_sec"))
 
 
@@ -52,7 +53,8 @@ def recording_continuity(samples: DataFrame) -> DataFrame:
     """Coverage, gaps and overlaps of each long recording, the files that share patient, stay and `rec_id`."""
     keys = ["pat_id", "adm_id", "rec_id"]
     files = Ordered.of(_with_end(samples.where("duration_in_sec > 0")), keys, ["start_ts", "id"])
-    gaps = files.running(max_before={"latest_end": "end_ts"}).rows.withColumn("gap_us", micros_between("latest_end", "start_ts"))
+    reached = files.running(max_before={"latest_end": "end_ts"}).rows
+    gaps = reached.withColumn("gap_us", micros_between("latest_end", "start_ts"))
     return gaps.groupBy(*keys).agg(
         *exprs(
             "count(*) AS n_files",
@@ -66,7 +68,9 @@ def recording_continuity(samples: DataFrame) -> DataFrame:
     )
 
 
-def recording_sessions(samples: DataFrame, earlier: DataFrame | None = None, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
+def recording_sessions(
+    samples: DataFrame, earlier: DataFrame | None = None, gap_sec: int = SESSION_GAP_SEC
+) -> DataFrame:
     """Each patient's stretches of monitoring without a pause of more than `gap_sec`.
 
     Sessions merge like files do, so `earlier` sessions can stand in for the files they were made from.
@@ -81,7 +85,10 @@ def recording_sessions(samples: DataFrame, earlier: DataFrame | None = None, gap
 def state_episodes(chunks: DataFrame, window_sec: int = 1) -> DataFrame:
     """Each patient's unbroken stretches of one stored seizure state."""
     windows = chunks.where(f"{TIMED} AND seizure_state IN {STATES}").selectExpr(
-        "patient_id", "seizure_state", "chunk_start_ts AS start_ts", f"chunk_start_ts + INTERVAL {window_sec} SECONDS AS end_ts"
+        "patient_id",
+        "seizure_state",
+        "chunk_start_ts AS start_ts",
+        f"chunk_start_ts + INTERVAL {window_sec} SECONDS AS end_ts",
     )
     episodes = merge_periods(windows, ["patient_id", "seizure_state"], 0, {"n_chunks": "1"})
     return episodes.withColumnRenamed("n_starts", "n_windows")
@@ -105,41 +112,57 @@ def locate_seizures(seizures: DataFrame, samples: DataFrame) -> DataFrame:
     placed = holders.join(samples.selectExpr("id AS sample_id", "rec_id", "sample_freq"), "sample_id")
     frame = f"elapsed_us div {SECOND_US} * sample_freq + elapsed_us % {SECOND_US} * sample_freq div {SECOND_US}"
     return timed.join(placed.join(origins, ["pat_id", "rec_id"]), ["pat_id", "onset_us"], "left").selectExpr(
-        "seizure_id", "pat_id", "sample_id", "rec_id", f"{frame} AS onset_frame", "onset_us - origin_us AS rec_offset_us"
+        "seizure_id",
+        "pat_id",
+        "sample_id",
+        "rec_id",
+        f"{frame} AS onset_frame",
+        "onset_us - origin_us AS rec_offset_us",
     )
 
 
+def _totals_at(asked: DataFrame, files: DataFrame, chunk_ends: DataFrame) -> DataFrame:
+    """Running totals along each patient's time axis, read off at the `asked` moments (`pat_id`, `at_us`).
+
+    `chunks` end and files are `opened` and `closed` at the moment itself, their `_before` columns and
+    `windows_before` count earlier moments, and `covered_us` is the recorded time up to the moment.
+    """
+    events = (
+        asked.selectExpr("pat_id", "at_us", "'asked' AS event")
+        .union(chunk_ends.selectExpr("patient_id", "at_us", "'chunks'"))
+        .union(files.selectExpr("pat_id", "stack(2, start_us, 'opened', stop_us, 'closed')"))
+    )
+    counts = (f"count_if(event = '{event}') AS {event}" for event in ("asked", "chunks", "opened", "closed"))
+    moments = Ordered.of(events.groupBy("pat_id", "at_us").agg(*exprs(*counts)), ["pat_id"], ["at_us"])
+    counted = moments.running(
+        sum_before={
+            "chunks_before": "chunks",
+            "windows_before": "int(chunks > 0)",
+            "opened_before": "opened",
+            "closed_before": "closed",
+        },
+        max_before={"previous_us": "at_us"},
+    )
+    just_covered = "if(opened_before > closed_before, at_us - previous_us, 0)"
+    covered = counted.running(sum_before={"covered_before": just_covered}).rows
+    return covered.where("asked > 0").selectExpr("*", f"covered_before + {just_covered} AS covered_us")
+
+
 def preictal_coverage(
     seizures: DataFrame, samples: DataFrame, chunks: DataFrame, horizon_sec: int = HORIZON_SEC, window_sec: int = 1
 ) -> DataFrame:
     """How much of the run-up to each seizure was recorded, and how much of it is loaded as chunks.
 
     Run-ups overlap, so nothing is paired with them. Running totals are taken once along each patient's time
-    axis, and a run-up is the difference between the totals at its two ends.
+    axis, and a run-up is the totals at its end (`side` 1) minus those at its start (`side` -1).
     """
-    onsets = seizures.withColumn("onset_us", to_micros("onset_ts"))
-    ends = onsets.selectExpr(
-        "id AS seizure_id", "pat_id", f"stack(2, onset_us, 1, onset_us - {horizon_sec * SECOND_US}, -1) AS (at_us, side)"
-    )
+    both_ends = f"stack(2, onset_us, 1, onset_us - {horizon_sec * SECOND_US}, -1) AS (at_us, side)"
+    ends = seizures.withColumn("onset_us", to_micros("onset_ts")).selectExpr("id AS seizure_id", "pat_id", both_ends)
     chunk_ends = chunks.where(TIMED).withColumn("at_us", to_micros("chunk_start_ts") + window_sec * SECOND_US)
-    events = (
-        chunk_ends.selectExpr("patient_id AS pat_id", "1 AS chunks", "at_us", "0 AS opened", "0 AS closed", "false AS asked")
-        .union(_file_spans(samples).selectExpr("pat_id", "0", "stack(2, start_us, 1, 0, stop_us, 0, 1)", "false"))
-        .union(ends.selectExpr("pat_id", "0", "at_us", "0", "0", "true"))
-    )
-    moments = events.groupBy("pat_id", "at_us").agg(
-        *exprs("sum(chunks) AS chunks", "sum(opened) AS opened", "sum(closed) AS closed", "any(asked) AS asked")
-    )
-    totals = {"chunks_before": "chunks", "windows_before": "int(chunks > 0)", "opened_before": "opened", "closed_before": "closed"}
-    just_covered = "if(opened_before > closed_before, at_us - previous_us, 0)"
-    running = (
-        Ordered.of(moments, ["pat_id"], ["at_us"])
-        .running(sum_before=totals, max_before={"previous_us": "at_us"})
-        .running(sum_before={"covered_before": just_covered})
-    )
-    return ends.join(running.rows.where("asked"), ["pat_id", "at_us"]).groupBy("seizure_id", "pat_id").agg(
+    measured = ends.join(_totals_at(ends, _file_spans(samples), chunk_ends), ["pat_id", "at_us"])
+    return measured.groupBy("seizure_id", "pat_id").agg(
         *exprs(
-            f"sum(side * (covered_before + {just_covered})) AS recorded_us",
+            "sum(side * covered_us) AS recorded_us",
             "sum(if(side > 0, opened_before, -closed_before - closed)) AS n_samples",
             "sum(if(side > 0, chunks_before + chunks, -chunks_before)) AS n_chunks",
             "sum(if(side > 0, windows_before + int(chunks > 0), -windows_before)) AS n_windows",

@@ -1,6 +1,7 @@
 """Stored chunks seen as windows of their recordings: copies of one window, and longer windows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
 from signalframe.schemas import ICTAL, STATES
@@ -33,14 +34,19 @@ def rewindow_chunks(chunks: DataFrame, n_seconds: int, payload_bytes: int = STOR
     )
     seconds = [f"second_{slot}" for slot in range(n_seconds)]
     chunk = "struct(patient_id, data_type, chunk_start_ts, seizure_state, data)"
-    latest = (f"max_by({chunk}, if(chunk_index % {n_seconds} = {slot}, id, NULL)) AS {name}" for slot, name in enumerate(seconds))
-    keys = exprs("sample_id", "channel_index", f"int(chunk_index div {n_seconds}) AS window_index")
+    latest_copies = [
+        F.expr(f"max_by({chunk}, if(chunk_index % {n_seconds} = {slot}, id, NULL)) AS {name}")
+        for slot, name in enumerate(seconds)
+    ]
+    window_index = F.expr(f"int(chunk_index div {n_seconds}) AS window_index")
+    whole = usable.groupBy("sample_id", "channel_index", window_index).agg(*latest_copies).dropna(subset=seconds)
     states = ", ".join(f"{name}.seizure_state" for name in seconds)
-    return usable.groupBy(*keys).agg(*exprs(*latest)).dropna(subset=seconds).selectExpr(
+    payloads = ", ".join(f"{name}.data" for name in seconds)
+    return whole.selectExpr(
         "sample_id",
         "channel_index",
         "window_index",
         *(f"{seconds[0]}.{name}" for name in ("patient_id", "data_type", "chunk_start_ts")),
         f"if({ICTAL} IN ({states}), {ICTAL}, {seconds[-1]}.seizure_state) AS seizure_state",
-        f"concat({', '.join(f'{name}.data' for name in seconds)}) AS data",
+        f"concat({payloads}) AS data",
     )

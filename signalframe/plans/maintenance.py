@@ -92,7 +92,7 @@ def cascade_delete_patients(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_delete_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Withdraw the dataset `surf` with everything under it, and count each table before and after."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
+    store = working_store(snapshot, copy=STORE_TABLES, layout=())
     erasure.withdraw_dataset(store, "surf")
     return _deletion_report(snapshot, store)
 

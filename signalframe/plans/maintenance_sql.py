@@ -9,7 +9,8 @@ REOPEN_STORE = "\nUNION ALL ".join(
     for table, columns in STORE_TABLES.items()
 )
 
-PATIENTS_WITH_CHUNKS = "SELECT id AS patient_id, dataset_id FROM patients WHERE id IN (SELECT patient_id FROM data_chunks)"
+PATIENTS_WITH_CHUNKS = """
+SELECT id AS patient_id, dataset_id FROM patients WHERE id IN (SELECT patient_id FROM data_chunks)"""
 
 PATIENTS_OUTSIDE_COHORT = f"{PATIENTS_WITH_CHUNKS} AND id NOT IN {listed('keep')}"
 
@@ -51,7 +52,9 @@ def _cascade(datasets: str, patients: str) -> str:
 _SURFACE_DATASETS = "(SELECT id FROM datasets WHERE name = 'surf')"
 
 CASCADE_DELETE_PATIENTS = _cascade("(SELECT id FROM datasets WHERE false)", listed("remove"))
-CASCADE_DELETE_DATASET = _cascade(_SURFACE_DATASETS, f"(SELECT id FROM patients WHERE dataset_id IN {_SURFACE_DATASETS})")
+CASCADE_DELETE_DATASET = _cascade(
+    _SURFACE_DATASETS, f"(SELECT id FROM patients WHERE dataset_id IN {_SURFACE_DATASETS})"
+)
 
 _FITS = {
     "patient_id": "patient_id IN (SELECT id FROM patients)",

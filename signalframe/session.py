@@ -23,6 +23,8 @@ STARTUP_SETTINGS = {
 RUNTIME_SETTINGS = {
     # Split a hot patient's join partition even when an aggregation follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches that stay in the processor's cache, which also bounds a Python worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
 
 # A local disk renames atomically and has checksums of its own, so stream checkpoints can take the short way.
@@ -45,9 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the jobs rely on, keeping any that the session already has."""
     if spark not in _tuned:
-        # Partition folders are listed in one wave of tasks, not in one task per folder.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
-        for key, value in {**RUNTIME_SETTINGS, **listing, **(LOCAL_SETTINGS if _is_local(spark) else {})}.items():
+        for key, value in {**RUNTIME_SETTINGS, **(_local_settings(spark) if _is_local(spark) else {})}.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         _tuned.add(spark)
@@ -58,9 +58,32 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark's defaults are meant for a cluster and a remote file system."""
+    checkpoints = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    return {
+        "spark.sql.shuffle.partitions": str(task_slots(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
+        # A local disk renames atomically and keeps checksums of its own.
+        "spark.sql.streaming.checkpointFileManagerClass": checkpoints,
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }
+
+
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep all cores busy. A cluster may still be growing, so its shuffle width counts too."""
+    width = 1 if _is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, width)
+
+
+def held_in_memory(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that is not payloads, which compress too well for Spark to judge their size.
+
+    It is broadcast if its estimated size is within the session's threshold, and otherwise hashed by partition.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.hint("broadcast" if estimate <= threshold else "shuffle_hash")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -8,6 +8,14 @@ from signalframe.session import tune
 from signalframe.sources.filesystem import Folder
 from signalframe.sources.tree import list_files, read_text_files
 
+# The names by which a tree's files are given to each table, strays such as `.HEAD` or `.data.partial` included.
+FILE_NAMES = {
+    "header_files": r"(?i)[.]head([.](?!data$)[^./]*)?$",
+    "signal_files": r"(?i)[.]data([.](?!head$)[^./]*)?$",
+    "seizure_lists": r"/seizure_list[^/]*$",
+    "fetched_lists": r"/seizure_list[^/]*$",
+}
+
 
 class RawTree:
     """Serves a folder tree under the names of the file tables, so that every job takes either.
@@ -16,14 +24,6 @@ class RawTree:
     `content` they have `location` and `n_bytes`, and tasks read the byte ranges they need.
     """
 
-    # The names by which a file is given to each table, strays such as `.HEAD` or `.data.partial` included.
-    _NAMES = {
-        "header_files": r"(?i)[.]head([.][^./]*)?$",
-        "signal_files": r"(?i)[.]data([.][^./]*)?$",
-        "seizure_lists": r"/seizure_list[^/]*$",
-        "fetched_lists": r"/seizure_list[^/]*$",
-    }
-
     def __init__(self, spark: SparkSession, roots: Sequence[str]):
         self.files = list_files(tune(spark), roots)
 
@@ -34,7 +34,7 @@ class RawTree:
         return cls(spark, [f"{folder.uri}/{name}" for name in folder.children() if folder.is_folder(name)])
 
     def read(self, name: str) -> DataFrame:
-        files = self.files.where(self.files.path.rlike(self._NAMES[name]))
+        files = self.files.where(self.files.path.rlike(FILE_NAMES[name]))
         return files if name == "signal_files" else read_text_files(files)
 
 

@@ -1,7 +1,7 @@
 """The store: Parquet tables that change together or not at all.
 
-Plain Parquet has no transaction, so Spark writes every change into new folders and one small manifest then
-names the folders that make up each table:
+Plain Parquet has no transaction, so Spark writes every change into new folders, *parts*, and one small
+manifest then names the parts that make up each table:
 
     LOCATION/_manifests/00000007.json
     LOCATION/data_chunks/part=v7-1f0c9a2e/patient_id=.../*.parquet
@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +24,63 @@ from pyspark.sql import functions as F
 from signalframe.schemas import BY_PATIENT_STATE_TYPE, SIDE_TABLES, STORE_TABLES, Columns, ddl
 from signalframe.session import in_parallel, tune
 from signalframe.sources.filesystem import Folder
+from signalframe.sources.pruning import Keys
 
 _MANIFESTS = "_manifests"
 
+# `TABLE/part=.../KEY=VALUE` for a file in a partitioned part, and otherwise the file itself.
+_OUTER_PARTITION = "if(contains(_file, ':'), _file, substring_index(_file, '/', 3))"
+
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a manifest: its `parts` and `attached` folder, less the `retired` files among them."""
+    """One table of a manifest: its `parts` and `attached` folder, less the `retired` paths within them."""
 
+    name: str
     columns: Columns
     partition_by: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     attached: str | None = None
     retired: list[str] = field(default_factory=list)
 
+    @property
+    def has_files(self) -> bool:
+        return bool(self.parts or self.attached)
+
+    def emptied(self, **changes) -> "Table":
+        return replace(Table(self.name, self.columns, self.partition_by), **changes)
+
+    def scan(self, spark: SparkSession, location: str) -> DataFrame:
+        """The rows with `_file`, which is relative to the store for a part's file and otherwise a URI."""
+        if not self.has_files:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.columns.items())
+            return spark.sql(f"SELECT {nulls}, '' AS _file WHERE false")
+        scans = []
+        if self.parts:
+            reader = spark.read.schema(ddl(self.columns)).option("basePath", f"{location}/{self.name}")
+            relative = f"substring_index(_metadata.file_path, '/', {-3 - len(self.partition_by)})"
+            scan = reader.parquet(*(f"{location}/{part}" for part in self.parts))
+            scans.append(scan.selectExpr(*self.columns, f"{relative} AS _file"))
+        if self.attached:
+            scan = spark.read.schema(ddl(self.columns)).parquet(self.attached)
+            scans.append(scan.selectExpr(*self.columns, "_metadata.file_path AS _file"))
+        rows = reduce(DataFrame.union, scans)
+        return rows.where(f"NOT ({_under(self.retired)})") if self.retired else rows
+
 
-def _among(files: Iterable[str]) -> str:
+def _under(paths: Iterable[str]) -> str:
     """A filter on file metadata, which Spark applies while it lists files."""
-    return "_file IN ({})".format(", ".join(f'r"{file}"' for file in files))
+    listed = ", ".join(f'r"{path}"' for path in paths)
+    return f"_file IN ({listed}) OR {_OUTER_PARTITION} IN ({listed})"
+
+
+def _paths_of(rows: DataFrame, path: str = "_file") -> list[str]:
+    """Where the rows lie: never more names than the file listing that Spark already holds."""
+    return sorted(row[0] for row in rows.selectExpr(path).distinct().collect())
+
+
+def _part_of(path: str) -> str:
+    return "/".join(path.split("/")[:2])
 
 
 class Store:
@@ -51,12 +90,14 @@ class Store:
         self.spark = tune(spark)
         self._folder = Folder(spark, location)
         self.location = self._folder.uri
-        self._version = self._latest_version()
-        manifest = self._folder.read_json(self._manifest(self._version)) if self._version else {}
+        published = [name for name in self._folder.children(_MANIFESTS) if name.endswith(".json")]
+        manifest = self._folder.read_json(f"{_MANIFESTS}/{published[-1]}") if published else {}
+        self._version: int = manifest.get("version", 0)
         self._generation: str = manifest.get("generation", "")
         self._batches: dict[str, int] = manifest.get("batches", {})
-        self._tables = {name: Table(**table) for name, table in manifest.get("tables", {}).items()}
+        self._tables = {table["name"]: Table(**table) for table in manifest.get("tables", [])}
         self._scans: dict[str, DataFrame] = {}
+        self._highest_ids: dict[str, tuple[int, Table]] = {}
         self._written: set[str] = set()
 
     @classmethod
@@ -78,8 +119,8 @@ class Store:
         """Open the store, creating its empty tables if there is none. `reset` drops what it holds."""
         store = cls(spark, location)
         if reset or not store._version:
-            tables = {name: Table(columns) for name, columns in {**STORE_TABLES, **SIDE_TABLES}.items()}
-            tables["data_chunks"] = replace(tables["data_chunks"], partition_by=list(chunk_layout))
+            tables = {name: Table(name, columns) for name, columns in {**STORE_TABLES, **SIDE_TABLES}.items()}
+            tables["data_chunks"] = tables["data_chunks"].emptied(partition_by=list(chunk_layout))
             store._generation = uuid.uuid4().hex[:12]
             store._publish(tables, {})
         return store
@@ -89,40 +130,50 @@ class Store:
         return tuple(self._tables[name].partition_by)
 
     def has_files(self, name: str) -> bool:
-        """Whether anything was ever written to the table; known without running a job."""
-        return bool(self._tables[name].parts or self._tables[name].attached)
+        """Whether the table may have rows; known without running a job."""
+        return self._tables[name].has_files
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Read it again after a change that deletes from it."""
         return self._scan(name).drop("_file")
 
     def max_id(self, name: str) -> int:
-        """The highest id in the table, or 0 if it is empty."""
-        return self.read(name).selectExpr("coalesce(max(id), 0)").first()[0] if self.has_files(name) else 0
+        """The highest id seen in the table, or 0. A later call reads only the parts that were added since."""
+        table = self._tables[name]
+        highest, seen = self._highest_ids.get(name, (None, table.emptied()))
+        parts, attached = sorted(set(table.parts) - set(seen.parts)), table.attached
+        unseen = replace(table, parts=parts, attached=attached if attached != seen.attached else None)
+        if unseen.has_files:
+            found = unseen.scan(self.spark, self.location).selectExpr("max(id)").first()[0]
+            highest = max((value for value in (highest, found) if value is not None), default=None)
+            self._highest_ids[name] = highest, table
+        return highest or 0
 
     def check_schemas(self) -> None:
         """Raise unless the files of the five tables hold the declared columns and types."""
 
-        def check(name: str) -> None:
-            table, declared = self._tables[name], STORE_TABLES[name]
-            found = dict(table.columns)
+        def check(table: Table) -> None:
+            found, declared = table.columns, STORE_TABLES[table.name]
             if table.parts:
-                files = self.spark.read.options(basePath=f"{self.location}/{name}", mergeSchema=True)
-                found = dict(files.parquet(*(f"{self.location}/{part}" for part in table.parts)).dtypes)
-                found.pop("part")
+                files = self.spark.read.options(basePath=f"{self.location}/{table.name}", mergeSchema=True)
+                found = dict(files.parquet(*(f"{self.location}/{part}" for part in table.parts)).drop("part").dtypes)
                 found.update({column: table.columns[column] for column in table.partition_by})
             if found != declared:
-                raise ValueError(f"table {name} has columns {found}, not the declared {declared}")
+                raise ValueError(f"table {table.name} has columns {found}, not the declared {declared}")
 
-        in_parallel(self.spark, *(lambda name=name: check(name) for name in STORE_TABLES))
+        in_parallel(self.spark, *(partial(check, self._tables[name]) for name in STORE_TABLES))
 
     def obsolete_paths(self) -> list[str]:
-        """Files and folders of earlier runs that no table uses. They may still hold deleted rows."""
-        live = {part for table in self._tables.values() for part in table.parts}
-        parts = [f"{name}/{part}" for name in self._folder.children() for part in self._folder.children(name)]
-        unused = [part for part in parts if "/part=" in part and part not in live]
-        retired = [file for table in self._tables.values() for file in table.retired if _part_of(file) in live]
-        return [f"{self.location}/{path}" for path in unused + retired if self._folder.exists(path)]
+        """Files and folders of earlier runs that no table uses. They may still hold deleted rows.
+
+        Ask while no job is writing, since its unpublished parts would be among them.
+        """
+        obsolete = []
+        for table in self._tables.values():
+            on_disk = (f"{table.name}/{part}" for part in self._folder.children(table.name) if part.startswith("part="))
+            obsolete += [part for part in on_disk if part not in table.parts]
+            obsolete += [path for path in table.retired if _part_of(path) in table.parts and self._folder.exists(path)]
+        return [f"{self.location}/{path}" for path in obsolete]
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream into this store keeps its progress. A reset starts it afresh."""
@@ -148,151 +199,130 @@ class Store:
         self._publish(tables, {**self._batches, **dict([batch] if batch else [])})
         self._remove_own_obsolete_files()
 
-    @staticmethod
-    def _manifest(version: int) -> str:
-        return f"{_MANIFESTS}/{version:08d}.json"
-
-    def _latest_version(self) -> int:
-        names = self._folder.children(_MANIFESTS)
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-
     def _publish(self, tables: dict[str, Table], batches: dict[str, int]) -> None:
-        described = {name: asdict(table) for name, table in tables.items()}
-        manifest = {"generation": self._generation, "batches": batches, "tables": described}
-        self._folder.write_json(self._manifest(self._version + 1), manifest)
-        self._scans = {name: scan for name, scan in self._scans.items() if tables.get(name) == self._tables[name]}
-        self._version, self._tables, self._batches = self._version + 1, tables, batches
+        version = self._version + 1
+        manifest = {"version": version, "generation": self._generation, "batches": batches}
+        manifest["tables"] = [asdict(table) for table in tables.values()]
+        self._folder.write_json(f"{_MANIFESTS}/{version:08d}.json", manifest)
+        self._scans = {name: scan for name, scan in self._scans.items() if tables[name] == self._tables[name]}
+        self._version, self._tables, self._batches = version, tables, batches
 
     def _scan(self, name: str) -> DataFrame:
         if name not in self._scans:
-            self._scans[name] = self._scan_files(name, self._tables[name])
+            self._scans[name] = self._tables[name].scan(self.spark, self.location)
         return self._scans[name]
 
-    def _scan_files(self, name: str, table: Table) -> DataFrame:
-        """The table's rows with `_file`, the file that holds each."""
-        scans = []
-        if table.parts:
-            reader = self.spark.read.schema(ddl(table.columns)).option("basePath", f"{self.location}/{name}")
-            within_store = f"substring_index(_metadata.file_path, '/', {-3 - len(table.partition_by)})"
-            scan = reader.parquet(*(f"{self.location}/{part}" for part in table.parts))
-            scans.append(scan.selectExpr(*table.columns, f"{within_store} AS _file"))
-        if table.attached:
-            scan = self.spark.read.schema(ddl(table.columns)).parquet(table.attached)
-            scans.append(scan.selectExpr(*table.columns, "_metadata.file_path AS _file"))
-        if not scans:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
-            return self.spark.sql(f"SELECT {nulls}, '' AS _file WHERE false")
-        rows = reduce(DataFrame.union, scans)
-        return rows.where(f"NOT {_among(table.retired)}") if table.retired else rows
-
-    def _write_part(self, name: str, table: Table, rows: DataFrame, arranged: bool = False) -> list[str]:
-        """Write a new folder of the table. Returns its name, or nothing if it holds no file."""
+    def _write_part(self, table: Table, rows: DataFrame, arranged: bool = False) -> list[str]:
+        """Write a new part of the table. Returns its name, or nothing if it holds no file."""
         rows = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()))
         if table.partition_by:
             # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
             order = [*table.partition_by, "id"]
             rows = (rows if arranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
-        part = f"{name}/part=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
+        part = f"{table.name}/part=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
         self._written.add(part)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.location}/{part}")
         return [part] if self._folder.holds_data(part) else []
 
     def _remove_own_obsolete_files(self) -> None:
-        for part in self._written - {part for table in self._tables.values() for part in table.parts}:
-            self._folder.remove(part)
-            self._written.remove(part)
         for name, table in self._tables.items():
-            own = {file for file in table.retired if _part_of(file) in self._written}
-            for path in own:
-                self._folder.remove(path)
-                while (path := path.rpartition("/")[0]) not in table.parts and not self._folder.holds_data(path):
-                    self._folder.remove(path)
+            own = {path for path in table.retired if _part_of(path) in self._written}
             if own:
+                for path in own:
+                    self._folder.remove(path)
                 emptied = {part for part in set(map(_part_of, own)) if not self._folder.holds_data(part)}
                 parts = [part for part in table.parts if part not in emptied]
                 self._tables[name] = replace(table, parts=parts, retired=sorted(set(table.retired) - own))
+                # The published manifest still names an emptied part, so its bare folder stays.
+                self._written -= emptied
+        for part in self._written - {part for table in self._tables.values() for part in table.parts}:
+            self._folder.remove(part)
+            self._written.remove(part)
 
 
-def _part_of(file: str) -> str:
-    return "/".join(file.split("/")[:2])
-
-
-def _files_of(rows: DataFrame) -> list[str]:
-    return sorted(row[0] for row in rows.select("_file").distinct().collect())
+# What a write did to its table: the parts that it added and the paths that it retired.
+_Outcome = tuple[list[str], list[str]]
 
 
 class Change:
-    """Writes that `Store.change` publishes together."""
+    """Writes that `Store.change` publishes together. Only files that hold a changed row are rewritten."""
 
     def __init__(self, store: Store):
         self._store = store
         self._tables = dict(store._tables)
-        self._writes: list[tuple[str, Callable[[], tuple[list[str], list[str]]]]] = []
+        self._writes: list[tuple[str, Callable[[], _Outcome]]] = []
+        self._rewritten: set[str] = set()
 
     def attach(self, name: str, location: str) -> None:
         """Start a table from existing Parquet files without copying them. They are only ever read."""
-        table = self._tables[name]
-        self._tables[name] = Table(table.columns, table.partition_by, attached=Folder(self._store.spark, location).uri)
+        self._tables[name] = self._claim(name).emptied(attached=Folder(self._store.spark, location).uri)
 
     def append(self, name: str, rows: DataFrame, arranged: bool = False) -> None:
-        """Add rows. `arranged` rows are written without a shuffle."""
+        """Add rows, of which the table's columns are taken. `arranged` rows are written without a shuffle."""
         table = self._tables[name]
-        self._writes.append((name, lambda: (self._store._write_part(name, table, rows, arranged), [])))
+        self._writes.append((name, lambda: (self._store._write_part(table, rows, arranged), [])))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None) -> None:
         """Make `rows` the whole table, in its present layout or a new one."""
-        table = self._tables[name]
-        self._tables[name] = Table(table.columns, list(table.partition_by if partition_by is None else partition_by))
+        layout = {} if partition_by is None else {"partition_by": list(partition_by)}
+        self._tables[name] = self._claim(name).emptied(**layout)
         self.append(name, rows)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Delete the rows that equal a row of `keys` in its columns. A null key matches nothing."""
-        self._writes.append((name, lambda: self._without(name, keys, "=")))
+        table = self._claim(name)
+        if table.has_files:
+            self._writes.append((name, lambda: self._without(table, Keys(keys))))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows in place of those with the same key, null being a value of its own."""
-        table = self._tables[name]
-
-        def write() -> tuple[list[str], list[str]]:
-            added = self._store._write_part(name, table, rows)
-            keys = self._store._scan_files(name, Table(table.columns, table.partition_by, added)).select(*key)
-            rewritten, retired = self._without(name, keys, "<=>")
+        store, table = self._store, self._claim(name)
+
+        def write() -> _Outcome:
+            added = store._write_part(table, rows)
+            if not table.has_files:
+                return added, []
+            keys = table.emptied(parts=added).scan(store.spark, store.location).select(*key)
+            rewritten, retired = self._without(table, Keys(keys, null_matches=True))
             return added + rewritten, retired
 
         self._writes.append((name, write))
 
     def update(self, name: str, values: DataFrame) -> None:
         """Give rows the non-null values of the row of `values` with their `id`."""
+        store, table = self._store, self._claim(name)
+        new_names = {column: f"_new_{column}" for column in values.columns if column != "id"}
 
-        def write() -> tuple[list[str], list[str]]:
-            rows, changed = self._store._scan(name), [column for column in values.columns if column != "id"]
-            files = _files_of(rows.join(values, "id", "semi"))
+        def write() -> _Outcome:
+            files = _paths_of(Keys(values.select("id")).keep(store._scan(name)))
             if not files:
                 return [], []
-            renamed = values.withColumnsRenamed({column: f"_new_{column}" for column in changed})
-            updated = rows.where(_among(files)).join(renamed, "id", "left")
-            updated = updated.withColumns({column: F.coalesce(f"_new_{column}", column) for column in changed})
-            return self._store._write_part(name, self._tables[name], updated), files
+            paired = store._scan(name).where(_under(files)).join(values.withColumnsRenamed(new_names), "id", "left")
+            updated = paired.withColumns({column: F.coalesce(new, column) for column, new in new_names.items()})
+            return store._write_part(table, updated), files
 
         self._writes.append((name, write))
 
-    def _without(self, name: str, keys: DataFrame, equals: str) -> tuple[list[str], list[str]]:
-        """Find the files that hold a key and copy their other rows. Returns new parts and retired files."""
-        if not self._store.has_files(name):
-            return [], []
-        table, rows, columns = self._tables[name], self._store._scan(name), keys.columns
-        keys = keys.toDF(*(f"_key_{column}" for column in columns))
-        matches = F.expr(" AND ".join(f"{column} {equals} _key_{column}" for column in columns))
-        files = _files_of(rows.join(keys, matches, "semi"))
-        whole_partitions = set(columns) <= set(table.partition_by)
-        shared = [file for file in files if not (whole_partitions and _part_of(file) in table.parts)]
+    def _claim(self, name: str) -> Table:
+        """Two rewrites of the same files would each keep the rows that the other removes."""
+        if name in self._rewritten:
+            raise ValueError(f"a change can take rows out of {name} only once")
+        self._rewritten.add(name)
+        return self._tables[name]
+
+    def _without(self, table: Table, keys: Keys) -> _Outcome:
+        """Retire whatever holds a key, after copying the rows without one out of the files that have both."""
+        rows = self._store._scan(table.name)
+        by_partition = keys.columns == table.partition_by[:1]
+        paths = _paths_of(keys.keep(rows), _OUTER_PARTITION if by_partition else "_file")
+        shared = [path for path in paths if not (by_partition and _part_of(path) in table.parts)]
         if not shared:
-            return [], files
-        return self._store._write_part(name, table, rows.where(_among(shared)).join(keys, matches, "anti")), files
+            return [], paths
+        return self._store._write_part(table, keys.drop(rows.where(_under(shared)))), paths
 
     def _run(self) -> dict[str, Table]:
-        results = in_parallel(self._store.spark, *(write for _, write in self._writes))
-        for (name, _), (parts, retired) in zip(self._writes, results):
+        outcomes = in_parallel(self._store.spark, *(write for _, write in self._writes))
+        for (name, _), (parts, retired) in zip(self._writes, outcomes):
             table = self._tables[name]
             self._tables[name] = replace(table, parts=table.parts + parts, retired=table.retired + retired)
         return self._tables

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.functions import exprs
 from signalframe.functions.times import micros_between
-from signalframe.jobs.catalog import add_seizures, quarantine
+from signalframe.jobs.catalog import add_seizures
 from signalframe.operators.headers import accepted_headers, parse_headers, rejected_headers
 from signalframe.operators.ordering import assign_ids
 from signalframe.operators.seizure_lists import accepted_seizures, parse_seizure_lines, placed_lists, rejected_lines
 from signalframe.operators.timeline import SESSION_GAP_SEC, recording_sessions
 from signalframe.session import materialize
 from signalframe.sources.delivery import with_size
+from signalframe.sources.pruning import Keys
 from signalframe.sources.store import Change, Store
 from signalframe.streaming.sink import into_store
 
@@ -27,7 +28,7 @@ def _progress(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         "if(accepted, start_ts, NULL) AS first_start_ts",
         "if(accepted, start_ts, NULL) AS last_start_ts",
     )
-    earlier = stored.join(parsed.select("patient_id").distinct(), "patient_id", "semi")
+    earlier = Keys(parsed.select("patient_id")).keep(stored)
     sums = (f"sum({name}) AS {name}" for name in ("n_accepted", "n_rejected", "recorded_sec"))
     totals = exprs(*sums, "min(first_start_ts) AS first_start_ts", "max(last_start_ts) AS last_start_ts")
     return earlier.unionByName(arrived).groupBy("patient_id").agg(*totals)
@@ -40,7 +41,7 @@ def catalog_headers(header_files: DataFrame, store: Store) -> DataStreamWriter:
         parsed = materialize(parse_headers(files))
         samples = assign_ids(accepted_headers(parsed), ["path"], after=store.max_id("samples"))
         change.append("samples", samples.withColumnRenamed("patient_id", "pat_id"))
-        quarantine(change, rejected_headers(parsed))
+        change.append("rejected_files", rejected_headers(parsed))
         change.upsert("header_progress", _progress(parsed, store.read("header_progress")), ["patient_id"])
 
     return into_store(header_files, store, "headers", apply)
@@ -57,8 +58,9 @@ def collect_seizures(seizure_lists: DataFrame, store: Store) -> DataStreamWriter
         lines = materialize(parse_seizure_lines(placed_lists(files)))
         first_line = F.expr("min(struct(path, line_no, onset_sample, offset_sample)) AS line")
         distinct = accepted_seizures(lines).groupBy(*interval).agg(first_line).selectExpr(*interval, "line.*")
-        add_seizures(store, change, distinct.join(store.read("seizures"), interval, "anti"))
-        quarantine(change, rejected_lines(lines))
+        stored = Keys(lines.selectExpr("patient_id AS pat_id")).keep(store.read("seizures"))
+        add_seizures(store, change, distinct.join(stored, interval, "anti"))
+        change.append("rejected_files", rejected_lines(lines))
 
     return into_store(seizure_lists, store, "seizure_lists", apply)
 
@@ -71,8 +73,9 @@ def pair_files(header_files: DataFrame, signal_files: DataFrame, store: Store) -
     """
     stem = "left(path, length(path) - 5) AS stem"
     headers = header_files.where("endswith(path, '.head')").selectExpr(stem, "modified_ts AS header_ts")
-    signals = with_size(signal_files.where("endswith(path, '.data')"))
-    files = headers.unionByName(signals.selectExpr(stem, "modified_ts AS signal_ts", "n_bytes"), allowMissingColumns=True)
+    sized = with_size(signal_files)
+    signals = sized.where("endswith(path, '.data')").selectExpr(stem, "modified_ts AS signal_ts", "n_bytes")
+    files = headers.unionByName(signals, allowMissingColumns=True)
     seen = exprs("max(header_ts) AS header_ts", "max(signal_ts) AS signal_ts", "max(n_bytes) AS data_bytes")
     times = {"ready_ts": F.greatest("header_ts", "signal_ts"), "wait_us": micros_between("header_ts", "signal_ts")}
     ready = files.groupBy("stem").agg(*seen).withColumns(times).where("wait_us IS NOT NULL")
@@ -84,7 +87,7 @@ def track_sessions(samples: DataFrame, store: Store, gap_sec: int = SESSION_GAP_
     """Keep `sessions` current. New files are merged with their patients' sessions, not with the old files."""
 
     def apply(files: DataFrame, change: Change) -> None:
-        earlier = store.read("sessions").join(files.select("pat_id").distinct(), "pat_id", "semi")
+        earlier = Keys(files.select("pat_id")).keep(store.read("sessions"))
         change.upsert("sessions", recording_sessions(files, earlier, gap_sec), ["pat_id"])
 
     return into_store(samples, store, "sessions", apply)

@@ -1,16 +1,19 @@
 """Making, counting and labelling chunks as their inputs arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.functions import exprs
-from signalframe.jobs.catalog import quarantine
 from signalframe.operators.labels import TIMED, label_chunks
 from signalframe.operators.recordings import SignalSettings, check_recordings
+from signalframe.operators.rejects import as_rejects
 from signalframe.operators.signals import labelled_chunks
 from signalframe.schemas import HORIZON_SEC, ICTAL, NONE
 from signalframe.session import in_parallel, materialize
+from signalframe.sources.pruning import Keys
 from signalframe.sources.store import Change, Store
 from signalframe.streaming.sink import into_store
 
@@ -34,7 +37,7 @@ def ingest_arrivals(
         change.append("data_chunks", chunks, arranged=True)
         change.append("load_report", recordings.selectExpr("*", "if(fault IS NULL, 'loaded', 'failed') AS action"))
         strays = files.select("path").join(recordings.selectExpr("data_file AS path"), "path", "anti")
-        quarantine(change, strays.selectExpr("path", "NULL AS line_no", "'uncatalogued' AS reason", "NULL AS detail"))
+        change.append("rejected_files", as_rejects(strays, "'uncatalogued'"))
 
     return into_store(signal_files, store, "signals", apply)
 
@@ -58,17 +61,24 @@ def label_arrivals(
     """
     windows = chunks.where(TIMED).selectExpr("struct(id, patient_id, chunk_start_ts) AS chunk")
     arrivals = windows.unionByName(seizures.selectExpr("struct(*) AS seizure"), allowMissingColumns=True)
+    label = partial(label_chunks, horizon_sec=horizon_sec, window_sec=window_sec)
 
     def apply(batch: DataFrame, change: Change) -> None:
         new_chunks = batch.where("chunk IS NOT NULL").select("chunk.*")
-        new_seizures = batch.where("seizure IS NOT NULL").select("seizure.*")
+        new_seizures = materialize(batch.where("seizure IS NOT NULL").select("seizure.*").hint("rebalance"))
         change.append("seizures", new_seizures)
-        all_seizures = store.read("seizures").unionByName(new_seizures)
-        change.append("chunk_labels", label_chunks(new_chunks, all_seizures, horizon_sec, window_sec))
-        if store.has_files("chunk_labels"):
-            open_labels = store.read("chunk_labels").where(f"state != {ICTAL}").withColumnRenamed("state", "old_state")
-            tried = label_chunks(open_labels, new_seizures, horizon_sec, window_sec)
-            raised = tried.where(f"state NOT IN ({NONE}, old_state)").select("id", "state")
-            change.update("chunk_labels", materialize(raised))
+
+        def label_new_chunks() -> None:
+            stored = Keys(new_chunks.selectExpr("patient_id AS pat_id")).keep(store.read("seizures"))
+            change.append("chunk_labels", label(new_chunks, stored.unionByName(new_seizures)))
+
+        def raise_earlier_labels() -> None:
+            if store.has_files("chunk_labels"):
+                earlier = Keys(new_seizures.selectExpr("pat_id AS patient_id")).keep(store.read("chunk_labels"))
+                tried = label(earlier.withColumnRenamed("state", "old_state"), new_seizures)
+                raised = tried.where(f"old_state != {ICTAL} AND state NOT IN ({NONE}, old_state)")
+                change.update("chunk_labels", materialize(raised.select("id", "state")))
+
+        in_parallel(store.spark, label_new_chunks, raise_earlier_labels)
 
     return into_store(arrivals, store, "labels", apply)

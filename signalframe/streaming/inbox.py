@@ -1,25 +1,48 @@
-"""Tables that arrive piece by piece as Parquet files, and replaying stored tables that way."""
+"""Streams of what lands in a folder, as Parquet files or as a raw tree, and replaying stored tables."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.schemas import INPUT_TABLES, STORE_TABLES, ddl
 from signalframe.session import in_parallel, scratch_folder
+from signalframe.sources.delivery import FILE_NAMES
 from signalframe.sources.filesystem import Folder
 from signalframe.sources.store import Store
 
 N_ARRIVALS = 3
 
+# Spark would otherwise ignore a file whose time is more than a week behind the newest.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": 1 << 40}
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int = 1 << 40) -> DataFrame:
-    """The files that land under `inbox/table`, at any depth, as a stream with the table's declared schema."""
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": max_bytes_per_batch}
-    reader = spark.readStream.schema(ddl({**STORE_TABLES, **INPUT_TABLES}[table])).options(**options)
+
+def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The Parquet files that land under `inbox/table`, at any depth, as a stream with the table's schema."""
+    reader = spark.readStream.schema(ddl({**STORE_TABLES, **INPUT_TABLES}[table])).options(**_EVERY_FILE)
     return reader.parquet(f"{inbox}/{table}")
 
 
+def watch_tree(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """The raw files that land in the dataset roots under `location`, as a stream in the shape of `RawTree`.
+
+    A transfer must give a file its name only when it is complete. Spark passes over empty files and names
+    that begin with a dot or an underscore.
+    """
+    uri = Folder(spark, location).uri
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+    files = reader.load(uri, "binaryFile", **_EVERY_FILE).where(F.col("path").rlike(FILE_NAMES[table]))
+    arrived = files.withColumn("location", F.lit(uri)).selectExpr(
+        "location",
+        "substring(path, length(location) + 2) AS path",
+        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_ts",
+        "length AS n_bytes",
+        "make_valid_utf8(string(content)) AS content",
+    )
+    return arrived.drop("content") if table == "signal_files" else arrived.drop("location", "n_bytes")
+
+
 def replay(
     job: Callable[..., DataStreamWriter], store: Store, n_arrivals: int = N_ARRIVALS, **tables: DataFrame
 ) -> None:

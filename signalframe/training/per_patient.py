@@ -56,9 +56,8 @@ def fit_patient_models(examples: DataFrame) -> DataFrame:
     """
     sums = ", ".join(f"sum(if(label = {label}, features[{i}], 0))" for label in (0, 1) for i in range(N_FEATURES))
     products = ", ".join(f"sum(features[{i}] * features[{j}])" for i, j in _PAIRS)
-    moments = examples.groupBy("patient_id").agg(
-        *exprs("array(sum(1 - label), sum(label)) AS counts", f"array({sums}) AS sums", f"array({products}) AS products")
-    )
+    arrays = {"counts": "sum(1 - label), sum(label)", "sums": sums, "products": products}
+    moments = examples.groupBy("patient_id").agg(*(F.expr(f"array({sql}) AS {name}") for name, sql in arrays.items()))
     solved = F.arrow_udf(_discriminants, "array<double>")("counts", "sums", "products")
     discriminants = materialize(
         moments.where("array_min(counts) > 0").select(

@@ -104,7 +104,9 @@ def _headers() -> list[dict]:
     folders += ["inv/pat_1103", "old_inv/pat_01103", "trial/pat_1002", "inv/pat_x1", "inv/Pat_5", "inv/pat_" + "9" * 19]
     folders += ["x surf30/pat_1202"]
     files += [file(f"{folder}/adm_1/rec_1/1.head", header(-7), 1) for folder in folders]
-    places = ["adm_/rec_ü.head/.head", "adm_1/1.head", "adm_1/rec_1/a/1.head", "adm_1/rec_1/1.HEAD", "adm_1/rec_1/1.head\n"]
+    places = [
+        "adm_/rec_ü.head/.head", "adm_1/1.head", "adm_1/rec_1/a/1.head", "adm_1/rec_1/1.HEAD", "adm_1/rec_1/1.head\n"
+    ]
     return files + [file(f"inv/pat_1002/{place}", header()) for place in places] + [file("inv/pat_7", header())]
 
 
@@ -153,7 +155,9 @@ def odd_tables() -> dict[str, list[dict]]:
         "header_files": _headers(),
         "seizure_lists": _lists(),
         "signal_files": signal_files,
-        "fetched_lists": [file(f"{case}/seizure_list", draw.choice([None, "é"]), draw.randint(0, 1)) for case in fetched],
+        "fetched_lists": [
+            file(f"{case}/seizure_list", draw.choice([None, "é"]), draw.randint(0, 1)) for case in fetched
+        ],
         "patient_lists": [{"list_name": name, "patient_id": patient} for name, patient in lists],
         "chunk_requests": [{"request_id": draw.randint(1, 3), "chunk_id": draw.choice(wanted)} for _ in range(80)],
     }

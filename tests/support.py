@@ -115,7 +115,9 @@ def rows(frame, *columns: str) -> list[tuple]:
 
 
 def assert_same(found: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in found.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert found.num_rows == expected.num_rows
     for got, wanted in zip(rows(found), rows(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"

@@ -12,7 +12,13 @@ from signalframe.operators.windows import rewindow_chunks
 from tests.support import data_files, packed, rows, table
 
 ROWS = [
-    {"id": 401 * i, "patient_id": 1 + (i % 5 == 0), "seizure_state": 2 * (i % 2), "data_type": i % 4, "data": packed([i, 1])}
+    {
+        "id": 401 * i,
+        "patient_id": 1 + (i % 5 == 0),
+        "seizure_state": 2 * (i % 2),
+        "data_type": i % 4,
+        "data": packed([i, 1]),
+    }
     for i in range(253)
 ]
 
@@ -23,7 +29,9 @@ def chunks(spark):
 
 
 def column_by_file_name(folder, name: str) -> list:
-    return [value for path in sorted(data_files(str(folder))) for value in pq.ParquetFile(path).read()[name].to_pylist()]
+    return [
+        value for path in sorted(data_files(str(folder))) for value in pq.ParquetFile(path).read()[name].to_pylist()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -40,8 +48,11 @@ def column_by_file_name(folder, name: str) -> list:
 )
 def test_no_list_turns_a_filter_off_and_an_empty_one_selects_nothing(spark, selection, patients, expected):
     codes = [(0, 1), (1, 1), (2, 1), (None, 1), (0, None)]
-    stored = [{"id": i, "patient_id": i, "seizure_state": state, "data_type": kind} for i, (state, kind) in enumerate(codes)]
-    assert [i for (i,) in rows(select_chunks(table(spark, "data_chunks", stored), selection, patients), "id")] == expected
+    stored = [
+        {"id": i, "patient_id": i, "seizure_state": state, "data_type": kind} for i, (state, kind) in enumerate(codes)
+    ]
+    selected = select_chunks(table(spark, "data_chunks", stored), selection, patients)
+    assert [row_id for (row_id,) in rows(selected, "id")] == expected
 
 
 def test_fetching_demands_exactly_one_row(chunks):
@@ -98,7 +109,9 @@ def test_a_function_gives_the_same_one_by_one_and_stacked(spark):
     values = [[1, 2, 6], [0.1] * 3, [5], [1e200, 3e200], [1e-200, 3e-200], [4, 0, 2], [], [np.nan]]
     chunks = table(spark, "data_chunks", [{"id": i, "data": packed(payload)} for i, payload in enumerate(values)])
     one_by_one = Transform(STANDARDIZE.function, STANDARDIZE.schema)
-    stacked, single = (transform_examples(chunks.coalesce(1), way, finite_only=True).collect() for way in (STANDARDIZE, one_by_one))
+    stacked, single = (
+        transform_examples(chunks.coalesce(1), way, finite_only=True).collect() for way in (STANDARDIZE, one_by_one)
+    )
     assert stacked == single and [row.id for row in stacked] == list(range(6))
     assert [row["values"] for row in stacked[1:5]] == [[0, 0, 0], [0], [-1, 1], [-1, 1]]
 
@@ -106,7 +119,14 @@ def test_a_function_gives_the_same_one_by_one_and_stacked(spark):
 def test_windows_of_another_length(spark):
     seconds = [(0, 1), (1, 0), (2, 0), (3, 2), (4, 0), (7, 0), (3, 0)]
     stored = [
-        {"id": i, "sample_id": 1, "channel_index": 0, "chunk_index": second, "seizure_state": state, "data": packed([i])}
+        {
+            "id": i,
+            "sample_id": 1,
+            "channel_index": 0,
+            "chunk_index": second,
+            "seizure_state": state,
+            "data": packed([i]),
+        }
         for i, (second, state) in enumerate(seconds)
     ]
     longer = rewindow_chunks(table(spark, "data_chunks", stored), n_seconds=2, payload_bytes=8)

@@ -59,6 +59,17 @@ def test_a_stream_runs_until_its_inbox_is_done(spark, tmp_path):
     assert rows(Store.open(spark, str(tmp_path / "store")).read("chunk_counts"), "n_chunks") == [(2,)]
 
 
+def test_streams_follow_a_raw_tree(spark, tmp_path):
+    stem, store = "inv/pat_1/adm_1/rec_ü 1/1", str(tmp_path / "store")
+    tree = write_tree(tmp_path / "raw data", {"inv/pat_1/seizure_list": ""})
+    main(["load-catalog", store, "--raw", tree])
+    write_tree(tmp_path / "raw data", {f"{stem}.head": header(), f"{stem}.data": raw(np.full((256, 2), [3, 4]))})
+    for job in ("headers", "signals"):
+        main(["stream", store, job, tree, "--tree", "--once"])
+    stored = rows(Store.open(spark, store).read("data_chunks"), "id", "data")
+    np.testing.assert_allclose([np.frombuffer(data) for _, data in stored], [[0.6] * 256, [0.8] * 256])
+
+
 def test_a_mistyped_delivery_stops_before_a_reset(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not exist"):
         main(["build", str(tmp_path / "store"), "--reset", "--raw", str(tmp_path / "missing")])

@@ -35,7 +35,11 @@ def test_small_distinct_counts_are_exact(spark, folder):
 
 def test_large_distinct_counts_are_close_and_ignore_reruns(spark):
     chunks = spark.range(200_000).selectExpr(
-        "0 AS seizure_state", "1S AS data_type", "id AS patient_id", "bigint(NULL) AS sample_id", "DATE'2020-01-01' AS chunk_start_ts"
+        "0 AS seizure_state",
+        "1S AS data_type",
+        "id AS patient_id",
+        "bigint(NULL) AS sample_id",
+        "DATE'2020-01-01' AS chunk_start_ts",
     )
     [(*_, patients, samples, windows), _] = rows(distinct_estimates(chunks))
     assert (patients, samples, windows) == pytest.approx((200_000, 0, 200_000), rel=0.03)

@@ -18,7 +18,9 @@ ONE_SECOND_CASES = [
     ([(10, 9.5)], 9.25, 1),
     ([(10, 5)], 7, 2),
 ]
-FIVE_SECOND_CASES = [([(10, 20)], 0, 2), ([(0, 10), (20, 30)], 15, 1), ([(0, 10), (20, 30)], 25, 1), ([(3605, 3606)], 0, 2)]
+FIVE_SECOND_CASES = [
+    ([(10, 20)], 0, 2), ([(0, 10), (20, 30)], 15, 1), ([(0, 10), (20, 30)], 25, 1), ([(3605, 3606)], 0, 2)
+]
 
 
 @pytest.mark.parametrize("window_sec, cases", [(1, ONE_SECOND_CASES), (5, FIVE_SECOND_CASES)])
@@ -46,4 +48,6 @@ def test_nested_and_repeated_seizures_against_all_pairs(spark, many_slices):
     chunks = table(spark, "data_chunks", [{"id": s, "patient_id": 1, "chunk_start_ts": at(s)} for s in starts])
     seizures = table(spark, "seizures", [seizure(i, 1, *interval) for i, interval in enumerate(intervals)])
     touched = {s: [(on, i) for i, (on, off) in enumerate(intervals) if on <= s + 1 and off >= s] for s in starts}
-    assert rows(match_ictal(chunks, seizures)) == [(s, 1, len(hits), min(hits)[1]) for s, hits in touched.items() if hits]
+    assert rows(match_ictal(chunks, seizures)) == [
+        (s, 1, len(hits), min(hits)[1]) for s, hits in touched.items() if hits
+    ]

@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from signalframe.jobs.catalog import append_seizures, load_catalog, register_datasets, register_patients
-from signalframe.jobs.raw_trees import RecordingFormat, convert_readings, deliver_annotations, read_converted, validate_tree
+from signalframe.jobs.raw_trees import (
+    RecordingFormat,
+    convert_readings,
+    deliver_annotations,
+    read_converted,
+    validate_tree,
+)
 from signalframe.jobs.signals import build_store, load_signals
 from signalframe.operators.discovery import discover_recordings
 from signalframe.operators.recordings import SignalSettings
@@ -36,9 +42,13 @@ def tree(spark, tmp_path_factory):
 
 
 def test_a_store_built_from_a_tree_and_built_again(spark, tree, tmp_path):
-    summary = rows(build_store(spark, tree, str(tmp_path), SHORT_HORIZON), "patient_id", "data_type", "seizure_state", "n_chunks")
+    summary = rows(
+        build_store(spark, tree, str(tmp_path), SHORT_HORIZON), "patient_id", "data_type", "seizure_state", "n_chunks"
+    )
     per_channel = {0: 107, 1: 7, 2: 65}
-    expected = [(1, kind, state, n * count) for kind, n in enumerate([2, 1, 1, 1]) for state, count in per_channel.items()]
+    expected = [
+        (1, kind, state, n * count) for kind, n in enumerate([2, 1, 1, 1]) for state, count in per_channel.items()
+    ]
     assert summary == [*expected, (2, None, None, 0)]
 
     store = Store.open(spark, str(tmp_path))
@@ -122,7 +132,11 @@ def test_reloading_patients_twice_leaves_the_others_files_alone(spark, odd):
 
 
 def test_routed_lists_arrive_unchanged(spark, tmp_path):
-    fetched = [file("inv_30/A_1/seizure_list", "old"), file("inv_30/B_1/seizure_list", "né\r\n", 1), file("x/A_1/seizure_list", "")]
+    fetched = [
+        file("inv_30/A_1/seizure_list", "old"),
+        file("inv_30/B_1/seizure_list", "né\r\n", 1),
+        file("x/A_1/seizure_list", ""),
+    ]
     headers = table(spark, "header_files", [file("inv/pat_103/a.head", "")])
     report = deliver_annotations(table(spark, "fetched_lists", fetched), headers, str(tmp_path))
     assert [status for _, status, _ in rows(report)] == ["superseded", "routed", "no_patient"]
@@ -135,7 +149,9 @@ def test_converted_readings_come_back_in_order(spark, tmp_path, many_slices):
         "if(id < 4, 8L, 9L) AS patient_id", f"TIMESTAMP_NTZ'{at(3700.5)}' AS ts", "id", "int(id * 7 % 65536) AS reading"
     )
     seizures = local_rows(
-        spark, [{"patient_id": 9, "onset_ts": at(3701), "offset_ts": at(3702.25)}], "patient_id bigint, onset_ts timestamp_ntz, offset_ts timestamp_ntz"
+        spark,
+        [{"patient_id": 9, "onset_ts": at(3701), "offset_ts": at(3702.25)}],
+        "patient_id bigint, onset_ts timestamp_ntz, offset_ts timestamp_ntz",
     )
     location, shape = str(tmp_path / "raw"), RecordingFormat(channels=["GA1", "ECG"], root="inv")
     convert_readings(readings, seizures, location, ["id"], shape)

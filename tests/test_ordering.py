@@ -16,7 +16,10 @@ def test_running_aggregates_equal_those_of_a_plain_window(lopsided, many_slices)
     found = ordered.running(sum_before={"total": "value"}, max_before={"high": "value"}, sum_all={"size": "1"})
     earlier = "OVER (PARTITION BY key ORDER BY time, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = lopsided.selectExpr(
-        "*", f"coalesce(sum(value) {earlier}, 0) AS a", f"max(value) {earlier} AS b", "count(*) OVER (PARTITION BY key) AS c"
+        "*",
+        f"coalesce(sum(value) {earlier}, 0) AS a",
+        f"max(value) {earlier} AS b",
+        "count(*) OVER (PARTITION BY key) AS c",
     )
     assert rows(found.rows) == rows(expected)
 

@@ -11,7 +11,8 @@ def parsed(spark, **texts):
 
 
 def test_a_good_header_becomes_a_typed_row(spark):
-    text = header(0.25, elec_names="['GA1', 'ECG']", rec_id=2**40, sample_bytes=None) + "remark=a=b\nnum_samples = 9\r\n"
+    text = header(0.25, elec_names="['GA1', 'ECG']", rec_id=2**40, sample_bytes=None)
+    text += "remark=a=b\nnum_samples = 9\r\n"
     assert accepted_headers(parsed(spark, a=text)).toArrow().to_pylist() == [
         {
             "path": "inv/pat_7/adm_any/rec_name/a.head",

@@ -70,7 +70,8 @@ def test_a_hot_patient_is_split_when_the_catalog_is_too_large_to_broadcast(spark
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     chunks = spark.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 7, id % 1000) AS patient_id")
-    patients, datasets = spark.range(1000).selectExpr("id", "1L AS dataset_id"), spark.sql("SELECT 1L AS id, 'inv' AS name")
+    patients = spark.range(1000).selectExpr("id", "1L AS dataset_id")
+    datasets = spark.sql("SELECT 1L AS id, 'inv' AS name")
     with settings(spark, large):
         named = attach_dataset(chunks, patients, datasets).groupBy("patient_id", "dataset").max("id")
         assert len(named.collect()) == 1000

@@ -30,7 +30,9 @@ def filtered(request):
     return folder, {row["id"]: plain_signal.downsampled(row) for row in run_sql(folder, usable).to_pylist()}
 
 
-@pytest.mark.parametrize("plan, scale", [(plans.decimate_signal, np.array), (plans.normalize_frames, plain_signal.normalize)])
+@pytest.mark.parametrize(
+    "plan, scale", [(plans.decimate_signal, np.array), (plans.normalize_frames, plain_signal.normalize)]
+)
 def test_downsampled_frames(result_of, filtered, plan, scale):
     folder, frames = filtered
     expected = [(i, *cell, value) for i in sorted(frames) for cell, value in np.ndenumerate(scale(frames[i]))]
@@ -50,9 +52,12 @@ def test_each_stored_chunk_holds_one_channel(result_of, filtered):
 
 def test_streamed_recordings_have_the_same_values(result_of, filtered):
     folder, frames = filtered
-    for sample_id, fault, mean in rows(result_of(streams.stream_signal_ingest, folder), "sample_id", "fault", "mean_value"):
+    report = result_of(streams.stream_signal_ingest, folder)
+    for sample_id, fault, mean in rows(report, "sample_id", "fault", "mean_value"):
         n_frames = 0 if fault else len(frames[sample_id]) // 256 * 256
-        assert mean == (pytest.approx(plain_signal.normalize(frames[sample_id][:n_frames]).mean()) if n_frames else None)
+        assert mean == (
+            pytest.approx(plain_signal.normalize(frames[sample_id][:n_frames]).mean()) if n_frames else None
+        )
 
 
 def test_mean_values_of_a_rebuilt_store(result_of, odd):
@@ -112,8 +117,12 @@ def test_chunks_across_blocks_with_other_settings(spark, tmp_path, long_delivery
 
     expected = plain_signal.normalize(plain_signal.decimate(FRAMES.astype(np.uint16).view(np.int16), 3))
     states = defaultdict(int, {**dict.fromkeys(range(5, 15), 2), 15: 1, 16: 1})
-    stored = rows(store.read("data_chunks"), "id", "chunk_index", "channel_index", "chunk_start_ts", "seizure_state", "data")
-    assert [row[:-1] for row in stored] == [(1 + 2 * i + j, i, j, at(2 * i), states[i]) for i in range(26) for j in range(2)]
+    stored = rows(
+        store.read("data_chunks"), "id", "chunk_index", "channel_index", "chunk_start_ts", "seizure_state", "data"
+    )
+    assert [row[:-1] for row in stored] == [
+        (1 + 2 * i + j, i, j, at(2 * i), states[i]) for i in range(26) for j in range(2)
+    ]
     for _, i, j, _, _, data in stored:
         np.testing.assert_allclose(np.frombuffer(data), expected[256 * i :][:256, j], atol=1e-9)
 

@@ -1,5 +1,7 @@
 """The store's changes are all or nothing, and it removes only what it wrote itself."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -7,13 +9,20 @@ from pyspark.sql import functions as F
 from signalframe.jobs import erasure, maintenance
 from signalframe.jobs.signals import verify_keys
 from signalframe.plans import working_store
-from signalframe.schemas import BY_PATIENT, BY_TYPE, CHUNK_COLUMNS, STORE_TABLES
+from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_TYPE, CHUNK_COLUMNS, STORE_TABLES
+from signalframe.sources import pruning
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
 from tests.support import at, data_files, local_path, rows, sample, seizure, table, write_snapshot
 
 CHUNKS = [
-    {"id": i, "patient_id": [1, 2, None][i % 3], "seizure_state": 0, "data_type": [0, 1, 1, 9][i % 4], "data": bytes([i])}
+    {
+        "id": i,
+        "patient_id": [1, 2, None][i % 3],
+        "seizure_state": 0,
+        "data_type": [0, 1, 1, 9][i % 4],
+        "data": bytes([i]),
+    }
     | {"sample_id": 1, "chunk_index": i // 2, "channel_index": 0, "chunk_start_ts": at(i)}
     for i in range(12)
 ]
@@ -60,7 +69,9 @@ def test_reopening_gives_every_row_and_type_back(spark, snapshot, tmp_path):
 def test_files_of_another_schema_are_noticed(snapshot):
     store = working_store(snapshot, copy=["patients"])
     [path] = data_files(store.location)
-    pq.write_table(pq.ParquetFile(path).read().rename_columns(["id", "site"]).replace_schema_metadata(), path.parent / "x.parquet")
+    pq.write_table(
+        pq.ParquetFile(path).read().rename_columns(["id", "site"]).replace_schema_metadata(), path.parent / "x.parquet"
+    )
     with pytest.raises(ValueError, match="patients"):
         store.check_schemas()
 
@@ -98,8 +109,17 @@ def test_a_writer_that_fell_behind_is_refused(spark, snapshot):
         maintenance.import_tables(late, snapshot, ["datasets"])
 
 
-@pytest.mark.parametrize("layout", [(), BY_TYPE, BY_PATIENT])
-def test_no_deleted_payload_stays_in_the_files(spark, snapshot, layout):
+def test_one_change_cannot_rewrite_a_table_twice(spark, snapshot):
+    with pytest.raises(ValueError, match="only once"), working_store(snapshot).change() as change:
+        change.delete("patients", spark.range(1))
+        change.delete("patients", spark.range(2))
+
+
+@pytest.mark.parametrize(
+    "layout, listed_keys", [((), 9), ((), 0), (BY_TYPE, 9), (BY_PATIENT, 9), (BY_PATIENT_STATE_TYPE, 0)]
+)
+def test_no_deleted_payload_stays_in_the_files(spark, snapshot, monkeypatch, layout, listed_keys):
+    monkeypatch.setattr(pruning, "MAX_LISTED_KEYS", listed_keys)
     store = working_store(snapshot, copy=["data_chunks"], layout=layout)
     kept = snapshot.read("data_chunks").where("NOT patient_id <=> 1")
     for _ in range(2):
@@ -123,10 +143,10 @@ def test_files_of_earlier_runs_are_listed_and_not_removed(spark, snapshot):
     erasure.delete_patient_chunks(store, [1])
     assert data_files(store.location) == before
     obsolete = set(map(local_path, store.obsolete_paths()))
-    assert obsolete == {path for path in before if path.parent.name == "patient_id=1"}
+    assert obsolete == {path.parent for path in before if path.parent.name == "patient_id=1"}
 
     for path in obsolete:
-        path.unlink()
+        shutil.rmtree(path)
     purged = Store.open(spark, store.location)
     assert purged.read("data_chunks").count() == 8 and purged.obsolete_paths() == []
 
