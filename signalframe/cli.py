@@ -49,6 +49,7 @@ def command(*arguments: Argument) -> Callable[[Job], Job]:
 STORE = argument("store", "location of the store")
 OUTPUT = argument("output", "new folder to write to")
 PATIENTS = argument("patients", "patient ids", type=int, nargs="*")
+SOME_PATIENTS = argument("--patients", "patient ids; all by default", type=int, nargs="*")
 DELIVERY = (
     argument("--raw", "folder that holds the dataset roots"),
     argument("--roots", "dataset roots, such as /data/inv /data/surf30", nargs="+"),
@@ -102,13 +103,13 @@ MODELS = {
 
 def _existing(spark: SparkSession, location: str) -> str:
     if not Folder(spark, location).exists():
-        raise SystemExit(f"{location} does not exist")
+        raise FileNotFoundError(f"{location} does not exist")
     return location
 
 
 def _delivery(spark: SparkSession, args: Namespace) -> Tables:
     if [args.raw, args.roots, args.tables].count(None) != 2:
-        raise SystemExit("give exactly one of --raw, --roots and --tables")
+        raise ValueError("give exactly one of --raw, --roots and --tables")
     if args.roots:
         return RawTree(spark, [_existing(spark, root) for root in args.roots])
     return (RawTree.under if args.raw else Snapshot)(spark, _existing(spark, args.raw or args.tables))
@@ -135,10 +136,13 @@ def load_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.load_catalog(Store.create(spark, args.store), delivery)
 
 
-@command(STORE, *DELIVERY, *SIGNAL, argument("--replace", "reload the delivered patients", action="store_true"))
+@command(
+    STORE, *DELIVERY, *SIGNAL, SOME_PATIENTS, argument("--replace", "drop their old chunks first", action="store_true")
+)
 def load_signals(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store the chunks of the catalogued recordings that have none yet."""
-    return signals.load_signals(Store.open(spark, args.store), _delivery(spark, args), _settings(args), args.replace)
+    """Store the chunks of the delivered patients' recordings that have none yet."""
+    store = Store.open(spark, args.store)
+    return signals.load_signals(store, _delivery(spark, args), _settings(args), args.replace, args.patients)
 
 
 @command(STORE, *DELIVERY, argument("--patient-id", "one patient", type=int), argument("--list-file", "their list"))
@@ -249,7 +253,7 @@ def obsolete(spark: SparkSession, args: Namespace) -> None:
     STORE,
     OUTPUT,
     *SELECTION,
-    argument("--patients", "patient ids; all by default", type=int, nargs="*"),
+    SOME_PATIENTS,
     argument("--page-size", "examples per page", type=int, default=PAGE_SIZE),
     argument("--batch-size", "examples per mini-batch", type=int, default=PATIENT_BATCH_SIZE),
     argument("--seed", "seed of the page order", type=int, default=0),
@@ -321,7 +325,10 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = build_session()
-    result = args.job(spark, args)
+    try:
+        result = args.job(spark, args)
+    except (ValueError, LookupError, FileNotFoundError, FileExistsError) as refusal:
+        raise SystemExit(f"signalframe: {refusal}") from refusal
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:

@@ -78,7 +78,11 @@ def register_patients(store: Store, delivery: Tables) -> DataFrame:
 
 def _merge_samples(store: Store, change: Change, headers: DataFrame) -> DataFrame:
     stored = store.read("samples").selectExpr("id", "pat_id AS patient_id", "data_file")
-    matched = headers.join(stored, ["patient_id", "data_file"], "left").selectExpr("*", "id IS NULL AS is_new")
+    # Two joins in place of an outer one, whose right side could not be split if a file has very many rows.
+    same_file = ["patient_id", "data_file"]
+    corrected = stored.join(headers, same_file)
+    added = headers.join(stored.select(*same_file).distinct(), same_file, "anti")
+    matched = corrected.unionByName(added, allowMissingColumns=True).selectExpr("*", "id IS NULL AS is_new")
     samples = assign_ids(matched, ["path", "id"], after=store.max_id("samples"))
     change.upsert("samples", samples.withColumnRenamed("patient_id", "pat_id"), ["id"])
     counts = exprs("count_if(NOT is_new) AS n_updated", "count_if(is_new) AS n_inserted")

@@ -8,17 +8,28 @@ deleted rows are listed by `Store.obsolete_paths`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.operators.selection import Patients, patient_frame, patients_outside_cohort
+from signalframe.functions.paths import patient_id_from_path
+from signalframe.operators.selection import Patients, of_patients, patient_frame, patients_outside_cohort
 from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.store import Change, Store
 
-_PATIENT_KEYS = {"patients": "id", "samples": "pat_id", "seizures": "pat_id", "data_chunks": "patient_id"}
+_PAYLOAD_TABLES = ("data_chunks", "rejected_chunks")
+
+# The column that names the patient in each table that has any of their data, as an id or within a path.
+_PATIENT_KEYS = {
+    "patients": "id",
+    **dict.fromkeys(["samples", "seizures", "sessions"], "pat_id"),
+    **dict.fromkeys([*_PAYLOAD_TABLES, "load_report", "header_progress", "chunk_counts", "chunk_labels"], "patient_id"),
+}
+_PATIENT_PATHS = {"rejected_files": "path", "ready_recordings": "stem"}
 
 
 def delete_patient_chunks(store: Store, patients: Patients) -> None:
-    """Delete the patients' chunks and keep their catalog rows."""
+    """Delete the patients' chunks, quarantined ones too, and keep their catalog rows."""
+    listed = patient_frame(store.spark, patients)
     with store.change() as change:
-        change.delete("data_chunks", patient_frame(store.spark, patients))
+        for table in _PAYLOAD_TABLES:
+            change.delete(table, listed)
 
 
 def prune_to_cohort(store: Store, cohort: Patients) -> DataFrame:
@@ -28,20 +39,25 @@ def prune_to_cohort(store: Store, cohort: Patients) -> DataFrame:
     return outside
 
 
-def _cascade(change: Change, patients: DataFrame) -> None:
+def _cascade(store: Store, change: Change, patients: DataFrame) -> None:
     for table, key in _PATIENT_KEYS.items():
         change.delete(table, patients.toDF(key))
+    for table, path in _PATIENT_PATHS.items():
+        if store.has_files(table):
+            owned = store.read(table).withColumn("patient_id", patient_id_from_path(path))
+            change.delete(table, of_patients(owned, patients.toDF("patient_id")).select(path))
 
 
 def erase_patients(store: Store, patients: Patients) -> None:
-    """Delete the patients with their recordings, seizures and chunks, whether catalogued or not."""
+    """Delete the patients with their recordings, seizures, chunks and reports, whether catalogued or not."""
     with store.change() as change:
-        _cascade(change, patient_frame(store.spark, patients))
+        _cascade(store, change, patient_frame(store.spark, patients))
 
 
 def withdraw_dataset(store: Store, name: str) -> None:
     """Delete every dataset of exactly that name, with its patients and everything under them."""
     datasets = store.read("datasets").where(F.col("name") == name).select("id")
+    patients = store.read("patients").join(datasets.toDF("dataset_id"), "dataset_id", "semi").select("id")
     with store.change() as change:
         change.delete("datasets", datasets)
-        _cascade(change, store.read("patients").join(datasets.toDF("dataset_id"), "dataset_id", "semi").select("id"))
+        _cascade(store, change, patients)

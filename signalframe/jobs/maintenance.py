@@ -11,11 +11,12 @@ from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
 
-# What a chunk must satisfy to have a place under each partition column.
+# What a chunk must satisfy to have a place under each partition column. Stated as ranges, the rules let the
+# search for misfits skip the row groups that have none.
 _FITS = {
-    "patient_id": "catalogued",
-    "seizure_state": f"seizure_state IN {STATES}",
-    "data_type": f"data_type IN {SIGNAL_TYPES}",
+    "patient_id": "catalogued IS NOT NULL",
+    "seizure_state": f"seizure_state >= {min(STATES)} AND seizure_state <= {max(STATES)}",
+    "data_type": f"data_type >= {min(SIGNAL_TYPES)} AND data_type <= {max(SIGNAL_TYPES)}",
 }
 
 
@@ -44,10 +45,10 @@ def relayout_chunks(store: Store, layout: Sequence[str]) -> None:
     if "patient_id" in layout:
         catalogued = store.read("patients").selectExpr("id AS patient_id", "true AS catalogued")
         chunks = chunks.join(catalogued, "patient_id", "left")
-    fits = " AND ".join(_FITS[column] for column in layout) or "true"
+    fits = " AND ".join(f"{column} IS NOT NULL AND {_FITS[column]}" for column in layout) or "true"
     with store.change() as change:
         change.replace("data_chunks", chunks.where(fits), partition_by=layout)
-        change.append("rejected_chunks", chunks.where(f"({fits}) IS NOT TRUE").hint("rebalance"))
+        change.append("rejected_chunks", chunks.where(f"NOT ({fits})").hint("rebalance"))
 
 
 def compact(store: Store, name: str) -> None:

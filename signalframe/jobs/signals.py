@@ -1,6 +1,7 @@
 """Loading binary recordings into the chunk table, and the whole set-up from a raw delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
 from signalframe.jobs.catalog import load_catalog
@@ -8,6 +9,7 @@ from signalframe.operators.catalog import patient_datasets
 from signalframe.operators.integrity import broken_keys
 from signalframe.operators.profiles import with_statistics
 from signalframe.operators.recordings import SignalSettings, apply_error_budget, check_recordings
+from signalframe.operators.selection import Patients, of_patients
 from signalframe.operators.signals import labelled_chunks
 from signalframe.operators.summary import GROUP
 from signalframe.session import in_parallel, materialize
@@ -16,9 +18,13 @@ from signalframe.sources.store import Store
 
 
 def load_signals(
-    store: Store, delivery: Tables, settings: SignalSettings = SignalSettings(), replace: bool = False
+    store: Store,
+    delivery: Tables,
+    settings: SignalSettings = SignalSettings(),
+    replace: bool = False,
+    patients: Patients | None = None,
 ) -> DataFrame:
-    """Turn the delivered patients' recordings into stored, labelled chunks.
+    """Turn the recordings of all delivered patients, or of those among `patients`, into labelled chunks.
 
     Recordings that already have chunks are kept, so a stopped load is resumed by running it again. With
     `replace`, the delivered patients lose all their old chunks instead. Other patients are not touched.
@@ -27,19 +33,17 @@ def load_signals(
     `failed`, or `skipped` after too many faults of its patient.
     """
     signal_files = delivery.read("signal_files")
+    checked = of_patients(check_recordings(store, signal_files, settings), patients)
     budgeted, last_id = in_parallel(
-        store.spark,
-        lambda: apply_error_budget(check_recordings(store, signal_files, settings), settings.max_faults),
-        lambda: store.max_id("data_chunks"),
+        store.spark, lambda: apply_error_budget(checked, settings.max_faults), lambda: store.max_id("data_chunks")
     )
-    kept = store.read("data_chunks").limit(0) if replace else store.read("data_chunks")
-    done = kept.selectExpr("sample_id", "true AS done").distinct()
+    done = store.read("data_chunks").where(F.lit(not replace)).selectExpr("sample_id", "true AS done").distinct()
     action = "CASE WHEN done THEN 'kept' WHEN status = 'ok' THEN 'loaded' ELSE status END AS action"
     recordings = materialize(budgeted.join(done, "sample_id", "left").selectExpr("*", action))
     pending = recordings.where("action = 'loaded'")
     with store.change() as change:
         if replace:
-            change.delete("data_chunks", recordings.select("patient_id").distinct())
+            change.delete("data_chunks", recordings.select("patient_id"))
         chunks = labelled_chunks(pending, signal_files, store.read("seizures"), settings, after_id=last_id)
         change.append("data_chunks", chunks, arranged=True)
         change.replace("load_report", recordings)

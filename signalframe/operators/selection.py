@@ -40,12 +40,16 @@ def listed_patients(patient_lists: DataFrame, list_name: str) -> DataFrame:
     return patient_frame(patient_lists.sparkSession, patient_lists.where(F.col("list_name") == list_name))
 
 
+def of_patients(rows: DataFrame, patients: Patients | None) -> DataFrame:
+    """The rows whose `patient_id` is among `patients`, or all rows if no patients are given."""
+    if isinstance(patients, DataFrame):
+        return Keys(patients.select("patient_id").dropna()).keep(rows)
+    return rows.where(one_of("patient_id", patients))
+
+
 def select_chunks(chunks: DataFrame, selection: Selection = Selection(), patients: Patients | None = None) -> DataFrame:
     """The selected chunks of some or all patients. On a partitioned store, only their folders are read."""
-    selected = chunks.where(selection.condition)
-    if isinstance(patients, DataFrame):
-        return Keys(patients.select("patient_id")).keep(selected)
-    return selected if patients is None else selected.where(one_of("patient_id", patients))
+    return of_patients(chunks.where(selection.condition), patients)
 
 
 def selection_sizes(

@@ -25,9 +25,9 @@ class Keys:
     """
 
     def __init__(self, keys: DataFrame, null_matches: bool = False):
-        self._filter = None
+        keys, self._filter = keys.distinct(), None
         if [kind for _, kind in keys.dtypes] == ["bigint"]:
-            ids = [row[0] for row in keys.distinct().take(MAX_LISTED_KEYS + 1)]
+            ids = [row[0] for row in keys.take(MAX_LISTED_KEYS + 1)]
             if len(ids) <= MAX_LISTED_KEYS and None not in ids:
                 self._filter = one_of(keys.columns[0], ids)
         equals = "<=>" if null_matches else "="

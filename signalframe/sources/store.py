@@ -83,6 +83,10 @@ def _part_of(path: str) -> str:
     return "/".join(path.split("/")[:2])
 
 
+def _parts_of(tables: dict[str, Table]) -> set[str]:
+    return {part for table in tables.values() for part in table.parts}
+
+
 class Store:
     """The five tables, and the reports that jobs keep beside them, at one location."""
 
@@ -96,6 +100,7 @@ class Store:
         self._generation: str = manifest.get("generation", "")
         self._batches: dict[str, int] = manifest.get("batches", {})
         self._tables = {table["name"]: Table(**table) for table in manifest.get("tables", [])}
+        self._published_parts = _parts_of(self._tables)
         self._scans: dict[str, DataFrame] = {}
         self._highest_ids: dict[str, tuple[int, Table]] = {}
         self._written: set[str] = set()
@@ -171,7 +176,7 @@ class Store:
         obsolete = []
         for table in self._tables.values():
             on_disk = (f"{table.name}/{part}" for part in self._folder.children(table.name) if part.startswith("part="))
-            obsolete += [part for part in on_disk if part not in table.parts]
+            obsolete += [part for part in on_disk if part not in self._published_parts]
             obsolete += [path for path in table.retired if _part_of(path) in table.parts and self._folder.exists(path)]
         return [f"{self.location}/{path}" for path in obsolete]
 
@@ -206,6 +211,7 @@ class Store:
         self._folder.write_json(f"{_MANIFESTS}/{version:08d}.json", manifest)
         self._scans = {name: scan for name, scan in self._scans.items() if tables[name] == self._tables[name]}
         self._version, self._tables, self._batches = version, tables, batches
+        self._published_parts = _parts_of(tables)
 
     def _scan(self, name: str) -> DataFrame:
         if name not in self._scans:
@@ -225,19 +231,17 @@ class Store:
         return [part] if self._folder.holds_data(part) else []
 
     def _remove_own_obsolete_files(self) -> None:
-        for name, table in self._tables.items():
-            own = {path for path in table.retired if _part_of(path) in self._written}
-            if own:
-                for path in own:
-                    self._folder.remove(path)
-                emptied = {part for part in set(map(_part_of, own)) if not self._folder.holds_data(part)}
-                parts = [part for part in table.parts if part not in emptied]
-                self._tables[name] = replace(table, parts=parts, retired=sorted(set(table.retired) - own))
-                # The published manifest still names an emptied part, so its bare folder stays.
-                self._written -= emptied
-        for part in self._written - {part for table in self._tables.values() for part in table.parts}:
+        for part in self._written - self._published_parts:
             self._folder.remove(part)
             self._written.remove(part)
+        for name, table in self._tables.items():
+            own = {path for path in table.retired if _part_of(path) in self._written}
+            for path in own:
+                self._folder.remove(path)
+            # The next manifest need not name what is gone.
+            emptied = {part for part in set(map(_part_of, own)) if not self._folder.holds_data(part)}
+            parts = [part for part in table.parts if part not in emptied]
+            self._tables[name] = replace(table, parts=parts, retired=[p for p in table.retired if p not in own])
 
 
 # What a write did to its table: the parts that it added and the paths that it retired.

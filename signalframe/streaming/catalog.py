@@ -59,7 +59,7 @@ def collect_seizures(seizure_lists: DataFrame, store: Store) -> DataStreamWriter
         first_line = F.expr("min(struct(path, line_no, onset_sample, offset_sample)) AS line")
         distinct = accepted_seizures(lines).groupBy(*interval).agg(first_line).selectExpr(*interval, "line.*")
         stored = Keys(lines.selectExpr("patient_id AS pat_id")).keep(store.read("seizures"))
-        add_seizures(store, change, distinct.join(stored, interval, "anti"))
+        add_seizures(store, change, distinct.join(stored.select(*interval).distinct(), interval, "anti"))
         change.append("rejected_files", rejected_lines(lines))
 
     return into_store(seizure_lists, store, "seizure_lists", apply)

@@ -1,6 +1,7 @@
 """Streams of what lands in a folder, as Parquet files or as a raw tree, and replaying stored tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def replay(
     """Backfill a streaming job from whole tables. The job gets one stream per table, and the store.
 
     The rows land in `n_arrivals` deliveries, out of order. The job is stopped after each delivery and
-    restarted from its checkpoint for the next, as under a schedule. Columns left out arrive as null.
+    restarted from its checkpoint for the next, as under a schedule.
     """
     spark = store.spark
     folder = Folder(spark, scratch_folder(spark, "replay"))
@@ -60,11 +61,12 @@ def replay(
         dealt.write.partitionBy("arrival").parquet(f"{folder.uri}/staged/{name}")
         folder.make(f"inbox/{name}")
 
-    in_parallel(spark, *(lambda name=name: stage(name) for name in tables))
-    streams = [read_inbox(spark, f"{folder.uri}/inbox", name) for name in tables]
+    in_parallel(spark, *(partial(stage, name) for name in tables))
+    streams = [read_inbox(spark, f"{folder.uri}/inbox", name).select(rows.columns) for name, rows in tables.items()]
     writer = job(*streams, store).trigger(availableNow=True)
     for arrival in range(n_arrivals):
         for delivery in (f"{name}/arrival={arrival}" for name in tables):
             if folder.exists(f"staged/{delivery}"):
                 folder.rename(f"staged/{delivery}", f"inbox/{delivery}")
         writer.start().awaitTermination()
+    folder.remove("inbox")

@@ -1,6 +1,7 @@
 """The pre-seizure classifier over all patients: a logistic regression on waveform features."""
 
 import math
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -124,7 +125,7 @@ def validate_across_patients(
         return {"fold": fold, "intercept": model.intercept, "coefficients": model.coefficients}
 
     trainable = {fold for fold, _ in present if {label for other, label in present if other != fold} == {0, 1}}
-    fitted = in_parallel(spark, *(lambda fold=fold: fit_without(fold) for fold in trainable))
+    fitted = in_parallel(spark, *(partial(fit_without, fold) for fold in trainable))
     models = local_rows(spark, fitted, "fold int, intercept double, coefficients array<double>")
     # One row per fold.
     predictions = examples.join(F.broadcast(models), "fold", "left").selectExpr(

@@ -23,7 +23,9 @@ def test_from_a_raw_tree_to_an_erased_patient(spark, tmp_path, capsys):
         return rows(spark.read.parquet(f"{here}/{name}"), *columns)
 
     run("load-catalog", store, "--roots", f"{here}/raw/inv", f"{here}/raw/surf30")
-    run("load-signals", store, "--raw", f"{here}/raw")
+    run("load-signals", store, "--raw", f"{here}/raw", "--patients", 102)
+    run("load-signals", store, "--raw", f"{here}/raw", "--save", f"{here}/loaded")
+    assert saved("loaded", "patient_id", "action") == [(102, "kept"), (203, "loaded")]
     run("route-annotations", f"{here}/fetched", f"{here}/routed", "--raw", f"{here}/raw")
     run("append-seizures", store, "--raw", f"{here}/routed/tree")
     run("relabel", store)

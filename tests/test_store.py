@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from signalframe.jobs import erasure, maintenance
 from signalframe.jobs.signals import verify_keys
+from signalframe.operators.rejects import as_rejects
 from signalframe.plans import working_store
 from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_TYPE, CHUNK_COLUMNS, STORE_TABLES
 from signalframe.sources import pruning
@@ -159,6 +160,26 @@ def test_attached_files_are_never_changed(snapshot):
     assert {path: path.read_bytes() for path in data_files(snapshot.folder)} == before
 
 
+def test_erasure_reaches_the_quarantines(spark, snapshot):
+    store = working_store(snapshot, copy=["data_chunks"], layout=())
+    maintenance.relayout_chunks(store, BY_TYPE)
+    with store.change() as change:
+        paths = spark.sql("SELECT explode(array('inv/pat_1/seizure_list', 'inv/pat_2')) AS path")
+        change.append("rejected_files", as_rejects(paths, "'misplaced'"))
+    erasure.erase_patients(store, [1])
+    assert rows(store.read("rejected_chunks"), "patient_id") == [(2,), (None,)]
+    assert rows(store.read("rejected_files"), "path") == [("inv/pat_2",)]
+    assert store.obsolete_paths() == []
+
+
+def test_a_failed_change_after_a_rewrite_leaves_the_store_readable(spark, snapshot):
+    store = working_store(snapshot, copy=["patients"])
+    erasure.erase_patients(store, [1])
+    with pytest.raises(KeyboardInterrupt), store.change():
+        stop()
+    assert rows(Store.open(spark, store.location).read("patients")) == [(2, 1)]
+
+
 def test_a_stopped_erasure_deletes_nothing_and_a_rerun_finishes(spark, snapshot, monkeypatch):
     store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
     monkeypatch.setattr(store, "_publish", stop)
