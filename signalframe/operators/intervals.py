@@ -4,7 +4,7 @@ A *span* is `patient_id`, `start_us` and `stop_us` (exclusive), in microseconds.
 an hour, and joins and windows go by patient and cell, which spreads a hot patient over their whole history.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from signalframe.functions.times import SECOND_US
 from signalframe.operators.ordering import Ordered
 
 CELL_US = 3600 * SECOND_US
+MAX_BROADCAST_SEGMENTS = 1_000_000
 _LONG_SPAN_CELLS = 1000
 
 
@@ -32,25 +33,14 @@ def in_cells(spans: DataFrame) -> DataFrame:
     return spans.where("start_us < stop_us").selectExpr("*", cells).withColumns(clipped)
 
 
-def _clipped_if_long(spans: DataFrame, wanted: DataFrame) -> DataFrame:
-    if spans.where(f"stop_us - start_us > {_LONG_SPAN_CELLS * CELL_US}").isEmpty():
-        return spans
+def _clipped(spans: DataFrame, wanted: DataFrame) -> DataFrame:
     extents = wanted.groupBy("patient_id").agg(*exprs("min(start_us) AS earliest_us", "max(stop_us) AS latest_us"))
     clipped = {"start_us": F.expr("greatest(start_us, earliest_us)"), "stop_us": F.expr("least(stop_us, latest_us)")}
     return spans.join(extents.dropna(), "patient_id").withColumns(clipped)
 
 
-def flatten(spans: DataFrame, kinds: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-    """Turn overlapping spans, each with an `id` and one of `kinds`, into segments that do not overlap.
-
-    A segment has `segment_patient`, `segment_cell`, `from_us` and `until_us`, one column per kind with the
-    number of such spans over it, and `first`, the least (`opened_us`, `id`) among the spans over it.
-
-    A mistyped year makes a span of millions of cells. If there is a very long one, all are first cut to the
-    period in which their patient has `wanted` spans.
-    """
-    spans = spans.selectExpr("*", "start_us AS opened_us")
-    edges = in_cells(spans if wanted is None else _clipped_if_long(spans, wanted)).selectExpr(
+def _segments(spans: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    edges = in_cells(spans).selectExpr(
         "patient_id AS segment_patient",
         "cell AS segment_cell",
         "kind",
@@ -73,6 +63,23 @@ def flatten(spans: DataFrame, kinds: Sequence[str], wanted: DataFrame | None = N
     return segments.where(" OR ".join(f"{kind} > 0" for kind in kinds))
 
 
+def flatten(spans: DataFrame, kinds: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Turn overlapping spans, each with an `id` and one of `kinds`, into segments that do not overlap.
+
+    A segment has `segment_patient`, `segment_cell`, `from_us` and `until_us`, one column per kind with the
+    number of such spans over it, and `first`, the least (`opened_us`, `id`) among the spans over it.
+
+    The spans' cells are counted first. The count bounds the segments, which are broadcast only if it is
+    small. And a mistyped year makes a span of millions of cells, so if there is a very long one, all are cut
+    to the period in which their patient has `wanted` spans.
+    """
+    cells = f"greatest(stop_us - start_us, 0) div {CELL_US} + 2"
+    n_cells, longest = spans.selectExpr(f"coalesce(sum({cells}), 0)", f"coalesce(max({cells}), 0)").first()
+    spans = spans.selectExpr("*", "start_us AS opened_us")
+    segments = _segments(_clipped(spans, wanted) if longest > _LONG_SPAN_CELLS else spans, kinds)
+    return segments.hint("broadcast" if 2 * n_cells <= MAX_BROADCAST_SEGMENTS else "merge")
+
+
 def locate(points: DataFrame, segments: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows with `patient_id` and `at_us` to the one segment that holds them."""
     same_cell = f"patient_id = segment_patient AND {cell_of('at_us')} = segment_cell"
@@ -86,16 +93,13 @@ def intersect(spans: DataFrame, segments: DataFrame) -> DataFrame:
     return in_cells(spans).join(segments, F.expr(overlaps)).withColumns(shared)
 
 
-def merge_periods(periods: DataFrame, keys: Sequence[str], gap_sec: int, sums: Mapping[str, str]) -> DataFrame:
+def merge_periods(periods: DataFrame, keys: Sequence[str], gap_sec: int, sums: Sequence[str]) -> DataFrame:
     """Join periods (`start_ts`, `end_ts`) that begin at most `gap_sec` after the latest earlier end.
 
-    Returns `keys`, `start_ts`, `end_ts`, `n_starts` (distinct ones) and `sums`, each given as a name and the
-    SQL expression to add up.
+    Returns `keys`, `start_ts`, `end_ts` and the columns in `sums`, added up.
     """
-    add_up = [f"sum({name}) AS {name}" for name in sums]
-    starts = periods.groupBy(*keys, "start_ts").agg(
-        *exprs("max(end_ts) AS end_ts", *(f"sum({sql}) AS {name}" for name, sql in sums.items()))
-    )
+    combined = exprs("max(end_ts) AS end_ts", *(f"sum({name}) AS {name}" for name in sums))
+    starts = periods.groupBy(*keys, "start_ts").agg(*combined)
     opening = f"if(start_ts <= _latest_end + INTERVAL {gap_sec} SECONDS, NULL, start_ts)"
     chained = (
         Ordered.of(starts, keys, ["start_ts"])
@@ -103,4 +107,4 @@ def merge_periods(periods: DataFrame, keys: Sequence[str], gap_sec: int, sums: M
         .running(max_before={"_opened": opening})
     )
     merged = chained.rows.groupBy(*keys, F.expr(f"coalesce({opening}, _opened) AS start_ts"))
-    return merged.agg(*exprs("max(end_ts) AS end_ts", "count(*) AS n_starts", *add_up))
+    return merged.agg(*combined)

@@ -40,9 +40,7 @@ def _timeline(seizures: DataFrame, rules: Mapping[str, Rule], wanted: DataFrame)
     spans = timed.selectExpr(
         "id", "pat_id AS patient_id", f"stack({len(rules)}, {stacked}) AS (kind, start_us, stop_us)"
     )
-    # Only a span that ends at the offset has a length that the data decides.
-    unbounded = any(last == "offset_us" for _, last in rules.values())
-    return flatten(spans, list(rules), wanted if unbounded else None)
+    return flatten(spans, list(rules), wanted)
 
 
 def _on_timeline(chunks: DataFrame, seizures: DataFrame, rules: Mapping[str, Rule], how: str) -> DataFrame:

@@ -91,10 +91,9 @@ def lookup_chunks(requests: DataFrame, chunks: DataFrame, patients: DataFrame, d
     """Answer requests (`request_id`, `chunk_id`) with one row per distinct pair, `found` or not."""
     asked = requests.groupBy("request_id", "chunk_id").agg(*exprs("count(*) AS n_asked"))
     # Cutting the chunks down to the wanted ids first keeps all other payloads out of the later joins.
-    wanted = chunks.selectExpr("id AS chunk_id", "true AS stored", "patient_id", "seizure_state", "data").join(
-        requests.select("chunk_id").distinct(), "chunk_id", "semi"
-    )
-    answered = asked.join(attach_dataset(wanted, patients, datasets).hint("merge"), "chunk_id", "left")
+    wanted = Keys(requests.selectExpr("chunk_id AS id").dropna()).keep(chunks)
+    found = wanted.selectExpr("id AS chunk_id", "true AS stored", "patient_id", "seizure_state", "data")
+    answered = asked.join(attach_dataset(found, patients, datasets).hint("merge"), "chunk_id", "left")
     return answered.selectExpr(
         "request_id",
         "chunk_id",

@@ -78,20 +78,20 @@ def recording_sessions(
     periods = _with_end(samples).selectExpr("pat_id", "start_ts", "end_ts", "1L AS n_files", "recorded_sec")
     if earlier is not None:
         periods = periods.unionByName(earlier)
-    sessions = merge_periods(periods, ["pat_id"], gap_sec, {"n_files": "n_files", "recorded_sec": "recorded_sec"})
-    return sessions.drop("n_starts")
+    return merge_periods(periods, ["pat_id"], gap_sec, sums=["n_files", "recorded_sec"])
 
 
 def state_episodes(chunks: DataFrame, window_sec: int = 1) -> DataFrame:
     """Each patient's unbroken stretches of one stored seizure state."""
-    windows = chunks.where(f"{TIMED} AND seizure_state IN {STATES}").selectExpr(
-        "patient_id",
-        "seizure_state",
-        "chunk_start_ts AS start_ts",
-        f"chunk_start_ts + INTERVAL {window_sec} SECONDS AS end_ts",
+    keys = ["patient_id", "seizure_state"]
+    windows = chunks.where(f"{TIMED} AND seizure_state IN {STATES}").groupBy(*keys, "chunk_start_ts").count()
+    # Windows are first chained within each hour, which leaves few pieces to be merged across hours.
+    hour = exprs("date(chunk_start_ts)", "hour(chunk_start_ts)")
+    chained = windows.groupBy(*keys, *hour, F.session_window("chunk_start_ts", f"{window_sec} seconds"))
+    pieces = chained.agg(*exprs("count(*) AS n_windows", "sum(count) AS n_chunks")).selectExpr(
+        *keys, "session_window.start AS start_ts", "session_window.end AS end_ts", "n_windows", "n_chunks"
     )
-    episodes = merge_periods(windows, ["patient_id", "seizure_state"], 0, {"n_chunks": "1"})
-    return episodes.withColumnRenamed("n_starts", "n_windows")
+    return merge_periods(pieces, keys, gap_sec=0, sums=["n_windows", "n_chunks"])
 
 
 def locate_seizures(seizures: DataFrame, samples: DataFrame) -> DataFrame:
@@ -156,10 +156,15 @@ def preictal_coverage(
     Run-ups overlap, so nothing is paired with them. Running totals are taken once along each patient's time
     axis, and a run-up is the totals at its end (`side` 1) minus those at its start (`side` -1).
     """
-    both_ends = f"stack(2, onset_us, 1, onset_us - {horizon_sec * SECOND_US}, -1) AS (at_us, side)"
+    horizon_us = horizon_sec * SECOND_US
+    both_ends = f"stack(2, onset_us, 1, onset_us - {horizon_us}, -1) AS (at_us, side)"
     ends = seizures.withColumn("onset_us", to_micros("onset_ts")).selectExpr("id AS seizure_id", "pat_id", both_ends)
     chunk_ends = chunks.where(TIMED).withColumn("at_us", to_micros("chunk_start_ts") + window_sec * SECOND_US)
-    measured = ends.join(_totals_at(ends, _file_spans(samples), chunk_ends), ["pat_id", "at_us"])
+    # Chunks in hours that no run-up touches cancel out of every difference, so they are dropped early.
+    run_ups = ends.where("side < 0").selectExpr("pat_id", "at_us AS start_us", f"at_us + {horizon_us + 1} AS stop_us")
+    touched = F.expr(f"patient_id = pat_id AND {cell_of('at_us')} = cell")
+    nearby = chunk_ends.join(in_cells(run_ups).select("pat_id", "cell").distinct(), touched, "semi")
+    measured = ends.join(_totals_at(ends, _file_spans(samples), nearby), ["pat_id", "at_us"])
     return measured.groupBy("seizure_id", "pat_id").agg(
         *exprs(
             "sum(side * covered_us) AS recorded_us",

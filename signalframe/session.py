@@ -23,6 +23,8 @@ STARTUP_SETTINGS = {
 RUNTIME_SETTINGS = {
     # Split a hot patient's join partition even when an aggregation follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables are some ten times larger in memory than on disk, which matters for what is broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Batches that stay in the processor's cache, which also bounds a Python worker's memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
@@ -64,7 +66,8 @@ def _local_settings(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(task_slots(spark)),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
-        # A local disk renames atomically and keeps checksums of its own.
+        # A local disk opens files cheaply, renames atomically and keeps checksums of its own.
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.streaming.checkpointFileManagerClass": checkpoints,
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }

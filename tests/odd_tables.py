@@ -129,8 +129,8 @@ def _lists() -> list[dict]:
     return [file(f"{folder}/seizure_list", content) for folder, content in contents.items()]
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    draw = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
+    draw = random.Random(seed)
     samples, signal_files = _recordings(draw)
     for folder in ("inv/pat_1002/adm_1/rec_1/15", "inv/pat_1002/adm_1/rec_1/12", "x surf30/pat_1202/adm_1/rec_1/1"):
         signal_files.append(file(f"{folder}.data", raw(np.full((600, 2), [3, 4]))))

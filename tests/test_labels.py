@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from signalframe.operators import intervals
 from signalframe.operators.labels import count_window_states, label_chunks, match_ictal
 from tests.support import at, rows, sample, seizure, table
 
@@ -25,8 +26,8 @@ FIVE_SECOND_CASES = [
 
 @pytest.mark.parametrize("window_sec, cases", [(1, ONE_SECOND_CASES), (5, FIVE_SECOND_CASES)])
 def test_states_at_the_bounds(spark, window_sec, cases):
-    intervals = [(patient, *interval) for patient, case in enumerate(cases) for interval in case[0]]
-    seizures = table(spark, "seizures", [seizure(row_id, *interval) for row_id, interval in enumerate(intervals)])
+    annotated = [(patient, *interval) for patient, case in enumerate(cases) for interval in case[0]]
+    seizures = table(spark, "seizures", [seizure(row_id, *interval) for row_id, interval in enumerate(annotated)])
     chunks = [{"id": i, "patient_id": i, "chunk_start_ts": at(start)} for i, (_, start, _) in enumerate(cases)]
     labelled = label_chunks(table(spark, "data_chunks", chunks), seizures, window_sec=window_sec)
     assert rows(labelled, "id", "state") == [(i, state) for i, (_, _, state) in enumerate(cases)]
@@ -40,14 +41,15 @@ def test_an_aligned_seizure_marks_a_window_more_at_each_end(spark):
     assert rows(counts) == [(0, 1, 3600, 0, 0), (1, 1, 2099, 0, 1500), (2, 1, 898, 302, 2400)]
 
 
-def test_nested_and_repeated_seizures_against_all_pairs(spark, many_slices):
+def test_nested_and_repeated_seizures_against_all_pairs(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(intervals, "MAX_BROADCAST_SEGMENTS", 0)
     draw = random.Random(1)
     onsets = [draw.randrange(0, 20000, 500) for _ in range(60)]
-    intervals = [(onset, onset + draw.choice([0, 400, 5000])) for onset in onsets]
+    annotated = [(onset, onset + draw.choice([0, 400, 5000])) for onset in onsets]
     starts = range(-100, 26000, 50)
     chunks = table(spark, "data_chunks", [{"id": s, "patient_id": 1, "chunk_start_ts": at(s)} for s in starts])
-    seizures = table(spark, "seizures", [seizure(i, 1, *interval) for i, interval in enumerate(intervals)])
-    touched = {s: [(on, i) for i, (on, off) in enumerate(intervals) if on <= s + 1 and off >= s] for s in starts}
+    seizures = table(spark, "seizures", [seizure(i, 1, *interval) for i, interval in enumerate(annotated)])
+    touched = {s: [(on, i) for i, (on, off) in enumerate(annotated) if on <= s + 1 and off >= s] for s in starts}
     assert rows(match_ictal(chunks, seizures)) == [
         (s, 1, len(hits), min(hits)[1]) for s, hits in touched.items() if hits
     ]

@@ -1,8 +1,11 @@
 """Headers and seizure lists with known answers. The faulty texts are made up for the tests."""
 
+import random
+
 from signalframe.operators.headers import REQUIRED_FIELDS, accepted_headers, header_problems, parse_headers
 from signalframe.operators.seizure_lists import parse_seizure_lines, placed_lists
-from tests.support import at, file, header, rows, table
+from signalframe.plans import catalog, catalog_sql
+from tests.support import assert_same, at, file, header, rows, run_sql, table, write_snapshot
 
 
 def parsed(spark, **texts):
@@ -64,3 +67,23 @@ def test_seizure_lines_keep_their_numbers_and_repeats(spark):
         (6, "bad_time", None, None),
         (7, "bad_number", None, None),
     ]
+
+
+def test_randomly_damaged_files_parse_as_the_sql_says(spark, tmp_path):
+    draw = random.Random(0)
+    noise = [*" \t\r\n=,'[]#+-.:e019\0\x0b\x85\xa0\u2028٣\\$", "", "", " , ", "\nrec_id=", "\nelec_names="]
+
+    def damaged(text: str) -> str:
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(text))
+            text = text[:place] + draw.choice(noise) + text[place + draw.randint(0, 1) :]
+        return text
+
+    sound_header, sound_line = header(0.5, elec_names="[ 'A', B\t,'' ,C]"), f"{at(0.5)} {at(3700)}\t12 34"
+    tables = {
+        "header_files": [file(f"inv/pat_1/adm_1/rec_1/{i}.head", damaged(sound_header)) for i in range(3000)],
+        "seizure_lists": [file("inv/pat_1/seizure_list", "\n".join(damaged(sound_line) for _ in range(3000)))],
+    }
+    folder = write_snapshot(tmp_path, tables)
+    for plan in (catalog.read_headers, catalog.validate_headers, catalog.read_seizure_lists):
+        assert_same(plan(spark, folder).toArrow(), run_sql(folder, getattr(catalog_sql, plan.__name__.upper())))
