@@ -1,25 +1,26 @@
 """Load, inspect, maintain and train on a store of labelled EEG and ECG chunks."""
 
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.jobs import catalog, erasure, exports, maintenance, signals
 from signalframe.jobs.raw_trees import deliver_annotations
+from signalframe.jobs.settings import stored_settings
 from signalframe.operators import integrity, summary
 from signalframe.operators.batching import PAGE_SIZE, PATIENT_BATCH_SIZE, TOKEN_BATCH_SIZE
 from signalframe.operators.recordings import SignalSettings
 from signalframe.operators.selection import Selection, patients_outside_cohort
-from signalframe.schemas import BY_PATIENT_STATE_TYPE, HORIZON_SEC, PREICTAL, SIDE_TABLES, STORE_TABLES, TRAINING_STATES
+from signalframe.schemas import BY_PATIENT_STATE_TYPE, PREICTAL, SIDE_TABLES, STORE_TABLES, TRAINING_STATES
 from signalframe.session import build_session
 from signalframe.sources.delivery import RawTree
 from signalframe.sources.filesystem import Folder
 from signalframe.sources.snapshot import Snapshot, Tables
 from signalframe.sources.store import Store
-from signalframe.streaming.catalog import catalog_headers, collect_seizures, pair_files, track_sessions
+from signalframe.streaming.catalog import catalog_headers, collect_seizures, follow_delivery, pair_files, track_sessions
 from signalframe.streaming.chunks import count_chunks, ingest_arrivals, label_arrivals
 from signalframe.streaming.inbox import read_inbox, watch_tree
 from signalframe.training import baselines, classifier, per_patient, sequence
@@ -55,16 +56,14 @@ DELIVERY = (
     argument("--roots", "dataset roots, such as /data/inv /data/surf30", nargs="+"),
     argument("--tables", "folder with the file tables, such as header_files.parquet"),
 )
-WINDOWS = (
-    argument("--window-sec", "length of a chunk", type=int, default=1),
-    argument("--horizon-sec", "length of the run-up to a seizure", type=int, default=HORIZON_SEC),
-)
+HORIZON = argument("--horizon-sec", "length of the run-up to a seizure", type=int)
 SIGNAL = (
-    *WINDOWS,
-    argument("--rate-hz", "rate to downsample to", type=int, default=SignalSettings.rate_hz),
-    argument("--max-faults", "faulty files allowed per patient", type=int, default=SignalSettings.max_faults),
-    argument("--signed", "read the files as signed integers", action="store_true"),
-    argument("--allow-rate-drift", "accept rates that are no multiple of the target", action="store_true"),
+    HORIZON,
+    argument("--window-sec", "length of a chunk", type=int),
+    argument("--rate-hz", "rate to downsample to", type=int),
+    argument("--max-faults", "faulty files allowed per patient", type=int),
+    argument("--signed", "read the files as signed integers", action=BooleanOptionalAction),
+    argument("--allow-rate-drift", "accept rates that are no multiple of the target", action=BooleanOptionalAction),
 )
 SELECTION = (
     argument("--states", "seizure states to select", type=int, nargs="*", default=TRAINING_STATES),
@@ -80,6 +79,7 @@ REPORTS = {
     "completeness": (integrity.reconcile_chunks, "samples", "data_chunks"),
 }
 STREAMS = {
+    "catalog": (follow_delivery, "header_files", "seizure_lists"),
     "headers": (catalog_headers, "header_files"),
     "seizures": (collect_seizures, "seizure_lists"),
     "pairs": (pair_files, "header_files", "signal_files"),
@@ -115,8 +115,10 @@ def _delivery(spark: SparkSession, args: Namespace) -> Tables:
     return (RawTree.under if args.raw else Snapshot)(spark, _existing(spark, args.raw or args.tables))
 
 
-def _settings(args: Namespace) -> SignalSettings:
-    return SignalSettings(**{field.name: getattr(args, field.name) for field in fields(SignalSettings)})
+def _settings(args: Namespace, store: Store | None) -> SignalSettings:
+    """The given options, over the store's settings or the defaults."""
+    given = {field.name: value for field in fields(SignalSettings) if (value := getattr(args, field.name)) is not None}
+    return replace(stored_settings(store) if store else SignalSettings(), **given)
 
 
 def _chunks(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -126,7 +128,8 @@ def _chunks(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(STORE, *DELIVERY, *SIGNAL, argument("--reset", "drop the store's tables first", action="store_true"))
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a delivery's catalog and signals, and summarize the store."""
-    return signals.build_store(spark, _delivery(spark, args), args.store, _settings(args), args.reset)
+    settings = _settings(args, None if args.reset else Store(spark, args.store))
+    return signals.build_store(spark, _delivery(spark, args), args.store, settings, args.reset)
 
 
 @command(STORE, *DELIVERY)
@@ -137,12 +140,17 @@ def load_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @command(
-    STORE, *DELIVERY, *SIGNAL, SOME_PATIENTS, argument("--replace", "drop their old chunks first", action="store_true")
+    STORE,
+    *DELIVERY,
+    *SIGNAL,
+    SOME_PATIENTS,
+    argument("--replace", "drop the delivered patients' old chunks", action="store_true"),
+    argument("--only-arrived", "do not count files that the delivery lacks as faults", action="store_true"),
 )
 def load_signals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the chunks of the delivered patients' recordings that have none yet."""
-    store = Store.open(spark, args.store)
-    return signals.load_signals(store, _delivery(spark, args), _settings(args), args.replace, args.patients)
+    store, delivery = Store.open(spark, args.store), _delivery(spark, args)
+    return signals.load_signals(store, delivery, _settings(args, store), args.replace, args.patients, args.only_arrived)
 
 
 @command(STORE, *DELIVERY, argument("--patient-id", "one patient", type=int), argument("--list-file", "their list"))
@@ -230,10 +238,10 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact(Store.open(spark, args.store), args.table)
 
 
-@command(STORE, *WINDOWS)
+@command(STORE, HORIZON)
 def relabel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update the stored seizure states after annotations changed."""
-    return maintenance.relabel_chunks(Store.open(spark, args.store), args.horizon_sec, args.window_sec)
+    return maintenance.relabel_chunks(Store.open(spark, args.store), args.horizon_sec)
 
 
 @command(STORE)

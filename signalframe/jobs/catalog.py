@@ -48,8 +48,8 @@ def register_datasets(store: Store, change: Change, names: Iterable[str]) -> dic
     return {**ids, **added}
 
 
-def _judge_folders(store: Store, delivery: Tables) -> DataFrame:
-    folders = discover_patients(delivery.read("header_files"), delivery.read("seizure_lists"))
+def _judge_folders(store: Store, header_files: DataFrame, seizure_lists: DataFrame) -> DataFrame:
+    folders = discover_patients(header_files, seizure_lists)
     return materialize(compare_with_catalog(folders, store.read("patients"), store.read("datasets")))
 
 
@@ -71,9 +71,9 @@ def _register(store: Store, change: Change, folders: DataFrame) -> DataFrame:
 
 def register_patients(store: Store, delivery: Tables) -> DataFrame:
     """Add a delivery's new patients and datasets. Returns its patients as `new`, `known` or in `conflict`."""
+    folders = _judge_folders(store, delivery.read("header_files"), delivery.read("seizure_lists"))
     with store.change() as change:
-        folders = _register(store, change, _judge_folders(store, delivery))
-    return folders.where(f"{_LOADABLE} OR action = 'conflict'")
+        return _register(store, change, folders).where(f"{_LOADABLE} OR action = 'conflict'")
 
 
 def _merge_samples(store: Store, change: Change, headers: DataFrame) -> DataFrame:
@@ -109,9 +109,10 @@ def _replace_seizures(store: Store, change: Change, listed: DataFrame, seizures:
     add_seizures(store, change, seizures)
 
 
-def _quarantine(change: Change, delivery: Tables, folders: DataFrame, headers: DataFrame, lines: DataFrame) -> None:
+def _quarantine(
+    change: Change, files: list[DataFrame], folders: DataFrame, headers: DataFrame, lines: DataFrame
+) -> None:
     """Record the delivery's rejects in place of whatever was recorded about the same paths before."""
-    files = delivery.read("header_files"), delivery.read("seizure_lists")
     paths = [folders.selectExpr("folder AS path"), *(table.select("path") for table in files)]
     rejected_folders = folders.where(f"NOT {_LOADABLE}")
     rejects = [
@@ -124,32 +125,38 @@ def _quarantine(change: Change, delivery: Tables, folders: DataFrame, headers: D
     change.append("rejected_files", reduce(DataFrame.union, rejects).hint("rebalance"))
 
 
+def merge_delivery(store: Store, change: Change, header_files: DataFrame, seizure_lists: DataFrame) -> DataFrame:
+    """The work of `load_catalog`, as part of a change."""
+    lists = placed_lists(seizure_lists).where("content IS NOT NULL")
+    folders, headers, lines = in_parallel(
+        store.spark,
+        lambda: _judge_folders(store, header_files, seizure_lists),
+        lambda: materialize(parse_headers(header_files)),
+        lambda: materialize(parse_seizure_lines(lists)),
+    )
+    loaded = folders.where(_LOADABLE)
+    loadable = partial(_by_folder, folders=loaded, how="semi")
+    counts, *_ = in_parallel(
+        store.spark,
+        lambda: _merge_samples(store, change, loadable(accepted_headers(headers))),
+        lambda: _replace_seizures(store, change, loadable(lists), loadable(accepted_seizures(lines))),
+        lambda: _register(store, change, folders),
+        lambda: _quarantine(change, [header_files, seizure_lists], folders, headers, lines),
+    )
+    return loaded.select("patient_id", "action").join(counts, "patient_id", "left").fillna(0)
+
+
 def load_catalog(store: Store, delivery: Tables) -> DataFrame:
     """Merge a delivery into the catalog, be it empty or not.
 
     New patients are added. A header corrects the stored recordings of its file or adds one. A patient's
-    list replaces their stored seizures. Loading the same delivery again therefore changes nothing.
+    list replaces their stored seizures. Loading the same delivery again therefore changes nothing. Chunks
+    stay as they are: relabel them after revised lists, and reload the patient after corrected headers.
 
     Returns the loaded patients: `patient_id`, `action` (`new` or `known`), `n_updated` and `n_inserted`.
     """
-    lists = placed_lists(delivery.read("seizure_lists")).where("content IS NOT NULL")
-    folders, headers, lines = in_parallel(
-        store.spark,
-        lambda: _judge_folders(store, delivery),
-        lambda: materialize(parse_headers(delivery.read("header_files"))),
-        lambda: materialize(parse_seizure_lines(lists)),
-    )
-    loaded = folders.where(_LOADABLE)
-    loadable = partial(_by_folder, folders=loaded, how="semi")
     with store.change() as change:
-        counts, *_ = in_parallel(
-            store.spark,
-            lambda: _merge_samples(store, change, loadable(accepted_headers(headers))),
-            lambda: _replace_seizures(store, change, loadable(lists), loadable(accepted_seizures(lines))),
-            lambda: _register(store, change, folders),
-            lambda: _quarantine(change, delivery, folders, headers, lines),
-        )
-    return loaded.select("patient_id", "action").join(counts, "patient_id", "left").fillna(0)
+        return merge_delivery(store, change, delivery.read("header_files"), delivery.read("seizure_lists"))
 
 
 def append_seizures(
@@ -166,14 +173,13 @@ def append_seizures(
         raise ValueError("give either a delivery's lists or one patient's list file")
     if seizure_lists is None:
         fetch_one(store.read("patients"), patient_id)
-        lists = store.spark.read.text(list_file, wholetext=True).select(
-            F.lit(list_file).alias("path"), *exprs(f"{int(patient_id)}L AS patient_id", "value AS content")
-        )
-    else:
-        lists = placed_lists(seizure_lists)
+        # The path in the quarantine must name the patient, or erasing them would miss it.
+        path = F.lit(f"appended/pat_{int(patient_id)}/seizure_list")
+        seizure_lists = store.spark.read.text(list_file, wholetext=True).toDF("content").withColumn("path", path)
+    parsed = parse_seizure_lines(placed_lists(seizure_lists))
     catalogued = store.read("patients").selectExpr("id AS patient_id", "true AS catalogued")
     status = F.expr("if(status = 'ok' AND catalogued IS NULL, 'unknown_patient', status)")
-    lines = materialize(parse_seizure_lines(lists).join(catalogued, "patient_id", "left").withColumn("status", status))
+    lines = materialize(parsed.join(catalogued, "patient_id", "left").withColumn("status", status))
     with store.change() as change:
         last_id = add_seizures(store, change, accepted_seizures(lines))
         change.upsert("rejected_files", rejected_lines(lines), ["path"])

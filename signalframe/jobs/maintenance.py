@@ -1,12 +1,14 @@
 """Filling a store from exported tables, and keeping its chunk table in shape."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from signalframe.jobs.settings import record_settings, stored_settings
 from signalframe.operators.labels import label_chunks
 from signalframe.operators.windows import superseded_chunks
-from signalframe.schemas import HORIZON_SEC, SIGNAL_TYPES, STATES, STORE_TABLES
+from signalframe.schemas import SIGNAL_TYPES, STATES, STORE_TABLES
 from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
@@ -58,16 +60,21 @@ def compact(store: Store, name: str) -> None:
         change.replace(name, rows if store.layout(name) else rows.hint("rebalance"))
 
 
-def relabel_chunks(store: Store, horizon_sec: int = HORIZON_SEC, window_sec: int = 1) -> DataFrame:
+def relabel_chunks(store: Store, horizon_sec: int | None = None) -> DataFrame:
     """Bring stored states in line with the seizures, rewriting only the files that hold a stale one.
 
-    Returns the chunks that changed: `id`, `patient_id`, `old_state` and `new_state`.
+    A new `horizon_sec` becomes the store's. Returns the changes: `id`, `patient_id`, `old_state`, `new_state`.
     """
-    labelled = label_chunks(store.read("data_chunks"), store.read("seizures"), horizon_sec, window_sec)
+    settings = stored_settings(store)
+    if horizon_sec is not None:
+        settings = replace(settings, horizon_sec=horizon_sec)
+    chunks, seizures = store.read("data_chunks"), store.read("seizures")
+    labelled = label_chunks(chunks, seizures, settings.horizon_sec, settings.window_sec)
     stale = labelled.where("NOT state <=> seizure_state")
     changed = scratch_table(stale.selectExpr("id", "patient_id", "seizure_state AS old_state", "state AS new_state"))
     with store.change() as change:
         change.update("data_chunks", changed.selectExpr("id", "new_state AS seizure_state"))
+        record_settings(change, settings)
     return changed
 
 

@@ -1,10 +1,11 @@
 """Loading binary recordings into the chunk table, and the whole set-up from a raw delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
 from signalframe.jobs.catalog import load_catalog
+from signalframe.jobs.maintenance import relabel_chunks
+from signalframe.jobs.settings import record_settings, settings_for_load
 from signalframe.operators.catalog import patient_datasets
 from signalframe.operators.integrity import broken_keys
 from signalframe.operators.profiles import with_statistics
@@ -12,42 +13,61 @@ from signalframe.operators.recordings import SignalSettings, apply_error_budget,
 from signalframe.operators.selection import Patients, of_patients
 from signalframe.operators.signals import labelled_chunks
 from signalframe.operators.summary import GROUP
+from signalframe.schemas import SIDE_TABLES
 from signalframe.session import in_parallel, materialize
+from signalframe.sources.pruning import Keys
 from signalframe.sources.snapshot import Tables
-from signalframe.sources.store import Store
+from signalframe.sources.store import Change, Store
+
+
+def add_recordings(
+    store: Store, change: Change, judged: DataFrame, signal_files: DataFrame, settings: SignalSettings, replace: bool
+) -> DataFrame:
+    """Add the chunks of the checked recordings whose `status` is `ok`. Returns all with their `action`."""
+    action = "if(status = 'ok', 'loaded', status)"
+    if store.has_files("data_chunks") and not replace:
+        stored = Keys(judged.select("sample_id")).keep(store.read("data_chunks"))
+        judged = judged.join(stored.selectExpr("sample_id", "true AS done").distinct(), "sample_id", "left")
+        action = f"if(done, 'kept', {action})"
+    recordings, last_id = in_parallel(
+        store.spark,
+        lambda: materialize(judged.selectExpr("*", f"{action} AS action")),
+        lambda: store.max_id("data_chunks"),
+    )
+    if replace:
+        change.delete("data_chunks", recordings.select("patient_id"))
+    pending = recordings.where("action = 'loaded'")
+    chunks = labelled_chunks(pending, signal_files, store.read("seizures"), settings, after_id=last_id)
+    change.append("data_chunks", chunks, arranged=True)
+    change.upsert("load_report", recordings, ["sample_id"])
+    record_settings(change, settings)
+    return recordings.select(*SIDE_TABLES["load_report"])
 
 
 def load_signals(
     store: Store,
     delivery: Tables,
-    settings: SignalSettings = SignalSettings(),
+    settings: SignalSettings | None = None,
     replace: bool = False,
     patients: Patients | None = None,
+    only_arrived: bool = False,
 ) -> DataFrame:
     """Turn the recordings of all delivered patients, or of those among `patients`, into labelled chunks.
 
     Recordings that already have chunks are kept, so a stopped load is resumed by running it again. With
     `replace`, the delivered patients lose all their old chunks instead. Other patients are not touched.
 
-    Returns the store's `load_report`: each recording's `fault`, and its `action`, which is `loaded`, `kept`,
-    `failed`, or `skipped` after too many faults of its patient.
+    A catalogued file that the delivery lacks is a fault. For a delivery that holds only the latest files,
+    `only_arrived` passes over the others.
+
+    Returns this load's rows of `load_report`: each recording's `fault`, and its `action`, which is `loaded`,
+    `kept`, `failed`, or `skipped` after too many faults of its patient.
     """
-    signal_files = delivery.read("signal_files")
-    checked = of_patients(check_recordings(store, signal_files, settings), patients)
-    budgeted, last_id = in_parallel(
-        store.spark, lambda: apply_error_budget(checked, settings.max_faults), lambda: store.max_id("data_chunks")
-    )
-    done = store.read("data_chunks").where(F.lit(not replace)).selectExpr("sample_id", "true AS done").distinct()
-    action = "CASE WHEN done THEN 'kept' WHEN status = 'ok' THEN 'loaded' ELSE status END AS action"
-    recordings = materialize(budgeted.join(done, "sample_id", "left").selectExpr("*", action))
-    pending = recordings.where("action = 'loaded'")
+    settings, signal_files = settings_for_load(store, settings), delivery.read("signal_files")
+    checked = of_patients(check_recordings(store, signal_files, settings, only_arrived), patients)
     with store.change() as change:
-        if replace:
-            change.delete("data_chunks", recordings.select("patient_id"))
-        chunks = labelled_chunks(pending, signal_files, store.read("seizures"), settings, after_id=last_id)
-        change.append("data_chunks", chunks, arranged=True)
-        change.replace("load_report", recordings)
-    return store.read("load_report")
+        judged = apply_error_budget(checked, settings.max_faults)
+        return add_recordings(store, change, judged, signal_files, settings, replace)
 
 
 def verify_keys(store: Store) -> None:
@@ -61,17 +81,20 @@ def build_store(
     spark: SparkSession,
     delivery: Tables,
     location: str,
-    settings: SignalSettings = SignalSettings(),
+    settings: SignalSettings | None = None,
     reset: bool = False,
 ) -> DataFrame:
     """Load a delivery's catalog and then its signals, verify the result and summarize it.
 
-    An earlier store's tables are dropped only with `reset`. Both stages can be repeated, so a restart after
-    a stop between them ends in the same store. Returns, per patient, signal type and state, `n_chunks`,
-    `n_samples` and the `mean_value` of the payloads.
+    An earlier store's tables are dropped only with `reset`; otherwise its chunks are kept and relabelled.
+    Every stage can be repeated, so a restart after a stop between them ends in the same store.
+
+    Returns, per patient, signal type and state, `n_chunks`, `n_samples` and the `mean_value` of the payloads.
     """
     store = Store.create(spark, location, reset=reset)
     load_catalog(store, delivery)
+    if store.has_files("data_chunks"):
+        relabel_chunks(store)
     load_signals(store, delivery, settings)
     verify_keys(store)
     measures = exprs(

@@ -73,9 +73,9 @@ def flatten(spans: DataFrame, kinds: Sequence[str], wanted: DataFrame) -> DataFr
     small. And a mistyped year makes a span of millions of cells, so if there is a very long one, all are cut
     to the period in which their patient has `wanted` spans.
     """
-    cells = f"greatest(stop_us - start_us, 0) div {CELL_US} + 2"
+    spans = spans.where("start_us < stop_us").selectExpr("*", "start_us AS opened_us")
+    cells = f"(stop_us - start_us) div {CELL_US} + 2"
     n_cells, longest = spans.selectExpr(f"coalesce(sum({cells}), 0)", f"coalesce(max({cells}), 0)").first()
-    spans = spans.selectExpr("*", "start_us AS opened_us")
     segments = _segments(_clipped(spans, wanted) if longest > _LONG_SPAN_CELLS else spans, kinds)
     return segments.hint("broadcast" if 2 * n_cells <= MAX_BROADCAST_SEGMENTS else "merge")
 

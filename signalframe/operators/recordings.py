@@ -81,9 +81,10 @@ def file_sizes(signal_files: DataFrame) -> DataFrame:
 
 
 def check_recordings(
-    catalog: Tables, signal_files: DataFrame, settings: SignalSettings, how: str = "left"
+    catalog: Tables, signal_files: DataFrame, settings: SignalSettings, only_arrived: bool = False
 ) -> DataFrame:
-    """Recordings with their `dataset`, file size and `fault`. An inner join keeps only those that arrived."""
+    """Recordings with their `dataset`, file size and `fault`. All, or only those whose file arrived."""
+    how = "inner" if only_arrived else "left"
     recordings = as_recordings(catalog.read("samples")).join(file_sizes(signal_files), "data_file", how)
     named = attach_dataset(recordings, catalog.read("patients"), catalog.read("datasets"))
     return named.selectExpr("*", f"{first_fault(loading_faults(settings))} AS fault")

@@ -29,14 +29,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
 
-# A local disk renames atomically and has checksums of its own, so stream checkpoints can take the short way.
-LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 _tuned: "weakref.WeakSet[SparkSession]" = weakref.WeakSet()
 
 

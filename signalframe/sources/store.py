@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def _parts_of(tables: dict[str, Table]) -> set[str]:
 
 
 class Store:
-    """The five tables, and the reports that jobs keep beside them, at one location."""
+    """The five tables at one location, with the reports and the few `properties` that jobs keep beside them."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = tune(spark)
@@ -97,8 +98,7 @@ class Store:
         published = [name for name in self._folder.children(_MANIFESTS) if name.endswith(".json")]
         manifest = self._folder.read_json(f"{_MANIFESTS}/{published[-1]}") if published else {}
         self._version: int = manifest.get("version", 0)
-        self._generation: str = manifest.get("generation", "")
-        self._batches: dict[str, int] = manifest.get("batches", {})
+        self.properties: dict[str, Any] = manifest.get("properties", {})
         self._tables = {table["name"]: Table(**table) for table in manifest.get("tables", [])}
         self._published_parts = _parts_of(self._tables)
         self._scans: dict[str, DataFrame] = {}
@@ -126,8 +126,7 @@ class Store:
         if reset or not store._version:
             tables = {name: Table(name, columns) for name, columns in {**STORE_TABLES, **SIDE_TABLES}.items()}
             tables["data_chunks"] = tables["data_chunks"].emptied(partition_by=list(chunk_layout))
-            store._generation = uuid.uuid4().hex[:12]
-            store._publish(tables, {})
+            store._publish(tables, {"generation": uuid.uuid4().hex[:12]})
         return store
 
     def layout(self, name: str) -> tuple[str, ...]:
@@ -180,19 +179,11 @@ class Store:
             obsolete += [path for path in table.retired if _part_of(path) in table.parts and self._folder.exists(path)]
         return [f"{self.location}/{path}" for path in obsolete]
 
-    def stream_checkpoint(self, stream: str) -> str:
-        """Where a stream into this store keeps its progress. A reset starts it afresh."""
-        return f"{self.location}/_streams/{self._generation}/{stream}"
-
-    def last_batch(self, stream: str) -> int:
-        """The last micro-batch of `stream` that is in the store, or -1."""
-        return self._batches.get(stream, -1)
-
     @contextmanager
-    def change(self, batch: tuple[str, int] | None = None) -> Iterator["Change"]:
+    def change(self) -> Iterator["Change"]:
         """Collect writes, run them side by side when the block ends, and publish them together.
 
-        All of them see the store as it was before. `batch` records a stream's micro-batch with them.
+        All of them see the store as it was before.
         """
         change = Change(self)
         try:
@@ -201,16 +192,15 @@ class Store:
         except BaseException:
             self._remove_own_obsolete_files()
             raise
-        self._publish(tables, {**self._batches, **dict([batch] if batch else [])})
+        self._publish(tables, change.properties)
         self._remove_own_obsolete_files()
 
-    def _publish(self, tables: dict[str, Table], batches: dict[str, int]) -> None:
+    def _publish(self, tables: dict[str, Table], properties: dict[str, Any]) -> None:
         version = self._version + 1
-        manifest = {"version": version, "generation": self._generation, "batches": batches}
-        manifest["tables"] = [asdict(table) for table in tables.values()]
+        manifest = {"version": version, "properties": properties, "tables": list(map(asdict, tables.values()))}
         self._folder.write_json(f"{_MANIFESTS}/{version:08d}.json", manifest)
         self._scans = {name: scan for name, scan in self._scans.items() if tables[name] == self._tables[name]}
-        self._version, self._tables, self._batches = version, tables, batches
+        self._version, self._tables, self.properties = version, tables, properties
         self._published_parts = _parts_of(tables)
 
     def _scan(self, name: str) -> DataFrame:
@@ -253,6 +243,7 @@ class Change:
 
     def __init__(self, store: Store):
         self._store = store
+        self.properties = dict(store.properties)
         self._tables = dict(store._tables)
         self._writes: list[tuple[str, Callable[[], _Outcome]]] = []
         self._rewritten: set[str] = set()

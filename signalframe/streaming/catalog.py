@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.functions import exprs
 from signalframe.functions.times import micros_between
-from signalframe.jobs.catalog import add_seizures
+from signalframe.jobs.catalog import add_seizures, merge_delivery
 from signalframe.operators.headers import accepted_headers, parse_headers, rejected_headers
 from signalframe.operators.ordering import assign_ids
 from signalframe.operators.seizure_lists import accepted_seizures, parse_seizure_lines, placed_lists, rejected_lines
@@ -18,6 +18,16 @@ from signalframe.sources.store import Change, Store
 from signalframe.streaming.sink import into_store
 
 
+def follow_delivery(header_files: DataFrame, seizure_lists: DataFrame, store: Store) -> DataStreamWriter:
+    """Merge whatever arrives into the catalog by the rules of `load_catalog`, patients and datasets included."""
+    files = header_files.selectExpr("*", "true AS is_header").union(seizure_lists.selectExpr("*", "false"))
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        merge_delivery(store, change, batch.where("is_header"), batch.where("NOT is_header"))
+
+    return into_store(files, store, "catalog", apply)
+
+
 def _progress(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored progress of the parsed headers' patients, brought up to date."""
     arrived = parsed.withColumn("accepted", F.expr("size(problems) = 0")).selectExpr(
@@ -35,7 +45,10 @@ def _progress(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def catalog_headers(header_files: DataFrame, store: Store) -> DataStreamWriter:
-    """Append accepted headers to `samples`, quarantine the others, and keep `header_progress` per patient."""
+    """Append accepted headers to `samples`, quarantine the others, and keep `header_progress` per patient.
+
+    Every header counts, whatever its folder, and no patient is registered; `follow_delivery` does that.
+    """
 
     def apply(files: DataFrame, change: Change) -> None:
         parsed = materialize(parse_headers(files))

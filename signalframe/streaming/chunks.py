@@ -7,35 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.functions import exprs
+from signalframe.jobs.settings import settings_for_load, stored_settings
+from signalframe.jobs.signals import add_recordings
 from signalframe.operators.labels import TIMED, label_chunks
 from signalframe.operators.recordings import SignalSettings, check_recordings
 from signalframe.operators.rejects import as_rejects
-from signalframe.operators.signals import labelled_chunks
-from signalframe.schemas import HORIZON_SEC, ICTAL, NONE
+from signalframe.schemas import ICTAL, NONE
 from signalframe.session import in_parallel, materialize
 from signalframe.sources.pruning import Keys
 from signalframe.sources.store import Change, Store
 from signalframe.streaming.sink import into_store
 
 
-def ingest_arrivals(
-    signal_files: DataFrame, store: Store, settings: SignalSettings = SignalSettings()
-) -> DataStreamWriter:
-    """Store the chunks of each arriving file, for every recording that the catalog has at its path.
+def ingest_arrivals(signal_files: DataFrame, store: Store, settings: SignalSettings | None = None) -> DataStreamWriter:
+    """Store the chunks of each arriving file, for every recording at its path that has none yet.
 
     Each recording gets a row in `load_report`, and uncatalogued files are quarantined. There is no error
     budget, since files arrive in any order.
     """
+    settings = settings_for_load(store, settings)
 
     def apply(files: DataFrame, change: Change) -> None:
-        recordings, last_id = in_parallel(
-            store.spark,
-            lambda: materialize(check_recordings(store, files, settings, how="inner")),
-            lambda: store.max_id("data_chunks"),
-        )
-        chunks = labelled_chunks(recordings.where("fault IS NULL"), files, store.read("seizures"), settings, last_id)
-        change.append("data_chunks", chunks, arranged=True)
-        change.append("load_report", recordings.selectExpr("*", "if(fault IS NULL, 'loaded', 'failed') AS action"))
+        recordings = materialize(check_recordings(store, files, settings, only_arrived=True))
+        judged = recordings.selectExpr("*", "if(fault IS NULL, 'ok', 'failed') AS status")
+        add_recordings(store, change, judged, files, settings, replace=False)
         strays = files.select("path").join(recordings.selectExpr("data_file AS path"), "path", "anti")
         change.append("rejected_files", as_rejects(strays, "'uncatalogued'"))
 
@@ -51,22 +46,21 @@ def count_chunks(chunks: DataFrame, store: Store) -> DataStreamWriter:
     return writer.outputMode("update")
 
 
-def label_arrivals(
-    chunks: DataFrame, seizures: DataFrame, store: Store, horizon_sec: int = HORIZON_SEC, window_sec: int = 1
-) -> DataStreamWriter:
+def label_arrivals(chunks: DataFrame, seizures: DataFrame, store: Store) -> DataStreamWriter:
     """Keep a `state` per chunk in `chunk_labels`, however late its seizures are annotated.
 
-    A new chunk is labelled against all seizures so far. A new seizure is appended to `seizures` and tried
+    A new chunk is labelled against all seizures so far. A new seizure is stored under its id and tried
     against the earlier labels, which it can only raise: from none to preictal, or to ictal.
     """
     windows = chunks.where(TIMED).selectExpr("struct(id, patient_id, chunk_start_ts) AS chunk")
     arrivals = windows.unionByName(seizures.selectExpr("struct(*) AS seizure"), allowMissingColumns=True)
-    label = partial(label_chunks, horizon_sec=horizon_sec, window_sec=window_sec)
+    settings = stored_settings(store)
+    label = partial(label_chunks, horizon_sec=settings.horizon_sec, window_sec=settings.window_sec)
 
     def apply(batch: DataFrame, change: Change) -> None:
         new_chunks = batch.where("chunk IS NOT NULL").select("chunk.*")
         new_seizures = materialize(batch.where("seizure IS NOT NULL").select("seizure.*").hint("rebalance"))
-        change.append("seizures", new_seizures)
+        change.upsert("seizures", new_seizures, ["id"])
 
         def label_new_chunks() -> None:
             stored = Keys(new_chunks.selectExpr("patient_id AS pat_id")).keep(store.read("seizures"))

@@ -61,15 +61,22 @@ def test_a_stream_runs_until_its_inbox_is_done(spark, tmp_path):
     assert rows(Store.open(spark, str(tmp_path / "store")).read("chunk_counts"), "n_chunks") == [(2,)]
 
 
-def test_streams_follow_a_raw_tree(spark, tmp_path):
-    stem, store = "inv/pat_1/adm_1/rec_ü 1/1", str(tmp_path / "store")
-    tree = write_tree(tmp_path / "raw data", {"inv/pat_1/seizure_list": ""})
-    main(["load-catalog", store, "--raw", tree])
-    write_tree(tmp_path / "raw data", {f"{stem}.head": header(), f"{stem}.data": raw(np.full((256, 2), [3, 4]))})
-    for job in ("headers", "signals"):
+def test_streams_follow_a_raw_tree_and_load_nothing_twice(spark, tmp_path):
+    def deliver(patient: int) -> str:
+        stem = f"inv/pat_{patient}/adm_1/rec_ü 1/1"
+        files = {f"{stem}.head": header(), f"{stem}.data": raw(np.full((512, 2), [3, 4]))}
+        return write_tree(tmp_path / "raw data", files)
+
+    store = str(tmp_path / "store")
+    main(["build", store, "--raw", deliver(1), "--window-sec", "2"])
+    tree = deliver(2)
+    for job in ("catalog", "signals"):
         main(["stream", store, job, tree, "--tree", "--once"])
-    stored = rows(Store.open(spark, store).read("data_chunks"), "id", "data")
-    np.testing.assert_allclose([np.frombuffer(data) for _, data in stored], [[0.6] * 256, [0.8] * 256])
+    stored = rows(Store.open(spark, store).read("data_chunks"), "id", "patient_id", "data")
+    assert [row[:2] for row in stored] == [(1, 1), (2, 1), (3, 2), (4, 2)]
+    np.testing.assert_allclose([np.frombuffer(row[2]) for row in stored], [[0.6] * 512, [0.8] * 512] * 2)
+    with pytest.raises(SystemExit, match="window_sec=2"):
+        main(["load-signals", store, "--raw", tree, "--window-sec", "1"])
 
 
 def test_a_mistyped_delivery_stops_before_a_reset(spark, tmp_path):

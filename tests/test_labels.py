@@ -53,3 +53,10 @@ def test_nested_and_repeated_seizures_against_all_pairs(spark, many_slices, monk
     assert rows(match_ictal(chunks, seizures)) == [
         (s, 1, len(hits), min(hits)[1]) for s, hits in touched.items() if hits
     ]
+
+
+def test_an_endless_seizure_marks_its_own_patient_only(spark):
+    seizures = [seizure(1, 1, 0, 10**11), {**seizure(2, 2, 0, 0), "offset_ts": None}]
+    chunks = [{"id": patient, "patient_id": patient, "chunk_start_ts": at(10**8)} for patient in (1, 2)]
+    labelled = label_chunks(table(spark, "data_chunks", chunks), table(spark, "seizures", seizures))
+    assert rows(labelled, "id", "state") == [(1, 1), (2, 0)]

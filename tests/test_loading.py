@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from signalframe.jobs.catalog import append_seizures, load_catalog, register_datasets, register_patients
+from signalframe.jobs.erasure import erase_patients
 from signalframe.jobs.raw_trees import (
     RecordingFormat,
     convert_readings,
@@ -22,7 +23,7 @@ from signalframe.session import local_rows
 from signalframe.sources.delivery import RawTree
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
-from tests.support import at, data_files, file, header, raw, rows, table, write_tree
+from tests.support import at, data_files, file, header, raw, rows, sample, table, write_snapshot, write_tree
 
 LEVELS = np.array([1, 2, 3, 4, 5])
 SHORT_HORIZON = SignalSettings(horizon_sec=60)
@@ -115,7 +116,24 @@ def test_one_patients_list_file(spark, odd, tmp_path):
         append_seizures(store, patient_id=902, list_file=path)
     append_seizures(store, patient_id=102, list_file=path)
     assert rows(store.read("seizures")) == [(1, 102, at(1), at(2), 3, 4)]
-    assert rows(store.read("rejected_files")) == [(path, 2, "token_count", "not a seizure")]
+    assert rows(store.read("rejected_files").drop("path")) == [(2, "token_count", "not a seizure")]
+    erase_patients(store, [102])
+    assert store.read("rejected_files").isEmpty()
+
+
+def test_a_delivery_of_only_the_latest_file(spark, tmp_path):
+    samples = [sample(number, 1, start=number) for number in range(7)]
+    tables = {
+        "datasets": [{"id": 1, "name": "inv"}],
+        "patients": [{"id": 1, "dataset_id": 1}],
+        "samples": samples,
+        "signal_files": [file(samples[-1]["data_file"], raw(np.ones((256, 2))))],
+    }
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, tables))
+    store = working_store(snapshot, attach=CATALOG_TABLES)
+    assert rows(load_signals(store, snapshot), "action") == [("failed",)] * 6 + [("skipped",)]
+    assert rows(load_signals(store, snapshot, only_arrived=True), "action") == [("loaded",)]
+    assert rows(store.read("load_report"), "action") == [("failed",)] * 6 + [("loaded",)]
 
 
 def test_reloading_patients_twice_leaves_the_others_files_alone(spark, odd):
