@@ -25,6 +25,7 @@ from signalframe.operators.seizure_lists import (
 )
 from signalframe.operators.selection import fetch_one
 from signalframe.session import in_parallel, local_rows, materialize
+from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.snapshot import Tables
 from signalframe.sources.store import Change, Store
 
@@ -50,7 +51,7 @@ def register_datasets(store: Store, change: Change, names: Iterable[str]) -> dic
 
 def _judge_folders(store: Store, header_files: DataFrame, seizure_lists: DataFrame) -> DataFrame:
     folders = discover_patients(header_files, seizure_lists)
-    return materialize(compare_with_catalog(folders, store.read("patients"), store.read("datasets")))
+    return scratch_table(compare_with_catalog(folders, store.read("patients"), store.read("datasets")))
 
 
 def _by_folder(files: DataFrame, folders: DataFrame, how: str) -> DataFrame:

@@ -26,8 +26,8 @@ def add_recordings(
     """Add the chunks of the checked recordings whose `status` is `ok`. Returns all with their `action`."""
     action = "if(status = 'ok', 'loaded', status)"
     if store.has_files("data_chunks") and not replace:
-        stored = Keys(judged.select("sample_id")).keep(store.read("data_chunks"))
-        judged = judged.join(stored.selectExpr("sample_id", "true AS done").distinct(), "sample_id", "left")
+        stored = Keys(judged.select("sample_id")).distinct_values(store.read("data_chunks"), "sample_id")
+        judged = judged.join(stored.selectExpr("sample_id", "true AS done"), "sample_id", "left")
         action = f"if(done, 'kept', {action})"
     recordings, last_id = in_parallel(
         store.spark,

@@ -39,6 +39,12 @@ class Keys:
         """The rows that have one of the keys."""
         return rows.where(self._filter) if self._filter else rows.join(self._keys, F.expr(self._matches), "semi")
 
+    def distinct_values(self, rows: DataFrame, value: str) -> DataFrame:
+        """The distinct values of a column in the rows that have one of the keys. Repeats fold before a join."""
+        narrow = rows.select(*dict.fromkeys([*self.columns, value]))
+        folded = narrow if self._filter or self.columns == ["id"] else narrow.distinct()
+        return self.keep(folded).select(value).distinct()
+
     def drop(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
         if self._filter:

@@ -75,9 +75,9 @@ def _under(paths: Iterable[str]) -> str:
     return f"_file IN ({listed}) OR {_OUTER_PARTITION} IN ({listed})"
 
 
-def _paths_of(rows: DataFrame, path: str = "_file") -> list[str]:
-    """Where the rows lie: never more names than the file listing that Spark already holds."""
-    return sorted(row[0] for row in rows.selectExpr(path).distinct().collect())
+def _paths_of(keys: Keys, rows: DataFrame, path: str = "_file") -> list[str]:
+    """Where the keys' rows lie: never more names than the file listing that Spark already holds."""
+    return sorted(row[0] for row in keys.distinct_values(rows.selectExpr("*", f"{path} AS _path"), "_path").collect())
 
 
 def _part_of(path: str) -> str:
@@ -289,7 +289,7 @@ class Change:
         new_names = {column: f"_new_{column}" for column in values.columns if column != "id"}
 
         def write() -> _Outcome:
-            files = _paths_of(Keys(values.select("id")).keep(store._scan(name)))
+            files = _paths_of(Keys(values.select("id")), store._scan(name))
             if not files:
                 return [], []
             paired = store._scan(name).where(_under(files)).join(values.withColumnsRenamed(new_names), "id", "left")
@@ -309,7 +309,7 @@ class Change:
         """Retire whatever holds a key, after copying the rows without one out of the files that have both."""
         rows = self._store._scan(table.name)
         by_partition = keys.columns == table.partition_by[:1]
-        paths = _paths_of(keys.keep(rows), _OUTER_PARTITION if by_partition else "_file")
+        paths = _paths_of(keys, rows, _OUTER_PARTITION if by_partition else "_file")
         shared = [path for path in paths if not (by_partition and _part_of(path) in table.parts)]
         if not shared:
             return [], paths

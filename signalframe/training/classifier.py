@@ -13,7 +13,7 @@ from signalframe.operators.labels import TIMED
 from signalframe.operators.ordering import Ordered
 from signalframe.schemas import NONE, PREICTAL
 from signalframe.session import in_parallel, local_rows, materialize
-from signalframe.sources.filesystem import Folder, write_table
+from signalframe.sources.filesystem import Folder, scratch_table, write_table
 from signalframe.training.features import N_FEATURES, Task, with_features
 from signalframe.training.model import LOG_LOSS, PREDICTED, PROBABILITY, LinearModel
 
@@ -99,6 +99,13 @@ def evaluate(predictions: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _assign_folds(examples: DataFrame, n_folds: int) -> DataFrame:
+    """Each patient's `fold`, and the `labels` that their examples have."""
+    patients = examples.groupBy("patient_id").agg(F.expr("collect_set(label) AS labels"))
+    ranked = Ordered.of(patients, [], ["patient_id"]).running(sum_before={"rank": "1"}).rows
+    return scratch_table(ranked.selectExpr("patient_id", "labels", f"int(rank % {n_folds}) AS fold"))
+
+
 def validate_across_patients(
     chunks: DataFrame, output: str, task: Task = Task(), n_folds: int = 5, epochs: int = EPOCHS
 ) -> DataFrame:
@@ -111,9 +118,7 @@ def validate_across_patients(
     spark = chunks.sparkSession
     labelled = task.labelled(chunks.where("patient_id IS NOT NULL"), "id", "patient_id")
     featured = materialize(with_features(labelled, task.n_values))
-    patients = featured.groupBy("patient_id").agg(F.expr("collect_set(label) AS labels"))
-    ranked = Ordered.of(patients, [], ["patient_id"]).running(sum_before={"rank": "1"}).rows
-    folds = ranked.selectExpr("patient_id", "labels", f"int(rank % {n_folds}) AS fold")
+    folds = _assign_folds(featured, n_folds)
     examples, present = in_parallel(
         spark,
         lambda: materialize(featured.join(folds.drop("labels"), "patient_id")),

@@ -15,7 +15,7 @@ from signalframe.functions import exprs
 from signalframe.operators.selection import Selection
 from signalframe.schemas import ECG
 from signalframe.session import materialize
-from signalframe.sources.filesystem import write_table
+from signalframe.sources.filesystem import scratch_table, write_table
 from signalframe.training.features import N_FEATURES, Task, with_features
 from signalframe.training.model import PROBABILITY, WEIGHTED_SUM
 
@@ -59,7 +59,7 @@ def fit_patient_models(examples: DataFrame) -> DataFrame:
     arrays = {"counts": "sum(1 - label), sum(label)", "sums": sums, "products": products}
     moments = examples.groupBy("patient_id").agg(*(F.expr(f"array({sql}) AS {name}") for name, sql in arrays.items()))
     solved = F.arrow_udf(_discriminants, "array<double>")("counts", "sums", "products")
-    discriminants = materialize(
+    discriminants = scratch_table(
         moments.where("array_min(counts) > 0").select(
             "patient_id", F.expr("ln(counts[1] / counts[0]) AS prior"), solved.alias("coefficients")
         )
