@@ -4,6 +4,8 @@ Spark has no expression that reads bytes as doubles, so these are Arrow function
 batch's buffers at once.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,11 +16,6 @@ from signalframe.functions import ColumnOrName
 
 VALUE_BYTES = 8
 
-_STATISTICS = (
-    "n_values int, n_nonfinite int, first_value double, last_value double, min_value double, "
-    "max_value double, value_sum double, square_sum double, ramp_sum double, line_length double"
-)
-
 
 def _as_lists(payloads: pa.Array, dtype: str) -> pa.ListArray:
     """Read each payload as a list of `dtype`; null where it is null or bytes are left over."""
@@ -62,14 +59,32 @@ def _encode(lists: pa.Array) -> pa.Array:
 
 
 def _tokenize(payloads: pa.Array) -> pa.Array:
-    return _as_lists(payloads, "u1").cast(pa.list_(pa.int32()))
+    return _as_lists(payloads, "u1").cast(pa.list_(pa.int16()))
+
+
+def _line_length(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    steps = np.abs(np.diff(values, prepend=0.0))
+    steps[starts] = 0.0
+    return np.add.reduceat(steps, starts)
+
 
+# Measures of payloads that lie end to end, from their values, where each starts, and each value's position.
+_MEASURES = {
+    "first_value": lambda values, starts, _: values[starts],
+    "last_value": lambda values, starts, _: values[np.append(starts, len(values))[1:] - 1],
+    "min_value": lambda values, starts, _: np.minimum.reduceat(values, starts),
+    "max_value": lambda values, starts, _: np.maximum.reduceat(values, starts),
+    "value_sum": lambda values, starts, _: np.add.reduceat(values, starts),
+    "square_sum": lambda values, starts, _: np.add.reduceat(values * values, starts),
+    "ramp_sum": lambda values, starts, positions: np.add.reduceat(values * positions, starts),
+    "line_length": lambda values, starts, _: _line_length(values, starts),
+}
 
-def _describe(rows: pa.Array) -> pa.Array:
-    lists = rows if pa.types.is_list(rows.type) else _decode(rows)
+
+def _describe(lists: pa.ListArray, measures: Sequence[str]) -> pa.Array:
     values, offsets = _flatten(lists)
     values, n_values = np.asarray(values.to_numpy(zero_copy_only=False), np.float64), np.diff(offsets)
-    positions = np.arange(1.0, len(values) + 1) - np.repeat(offsets[:-1], n_values)
+    positions = np.arange(1, len(values) + 1, dtype=np.int32) - np.repeat(offsets[:-1].astype(np.int32), n_values)
 
     finite = np.isfinite(values)
     if not finite.all():
@@ -77,24 +92,11 @@ def _describe(rows: pa.Array) -> pa.Array:
         offsets = offsets - np.searchsorted(np.flatnonzero(~finite), offsets)
     n_finite = np.diff(offsets)
     filled = n_finite > 0
-    starts, ends = offsets[:-1][filled], offsets[1:][filled]
-    steps = np.abs(np.diff(values, prepend=0.0))
-    steps[starts] = 0.0
-    measures = {
-        "first_value": values[starts],
-        "last_value": values[ends - 1],
-        "min_value": np.minimum.reduceat(values, starts),
-        "max_value": np.maximum.reduceat(values, starts),
-        "value_sum": np.add.reduceat(values, starts),
-        "square_sum": np.add.reduceat(values * values, starts),
-        "ramp_sum": np.add.reduceat(values * positions, starts),
-        "line_length": np.add.reduceat(steps, starts),
-    }
     slots = pa.array(np.cumsum(filled) - 1, mask=~filled)
     fields = {
         "n_values": pa.array(n_values, pa.int32()),
         "n_nonfinite": pa.array(n_values - n_finite, pa.int32()),
-        **{name: pa.array(measure).take(slots) for name, measure in measures.items()},
+        **{name: pa.array(_MEASURES[name](values, offsets[:-1][filled], positions)).take(slots) for name in measures},
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=lists.is_null())
 
@@ -117,15 +119,20 @@ def encode_payload(values: ColumnOrName) -> Column:
 
 def payload_byte_tokens(data: ColumnOrName) -> Column:
     """Each byte as an integer from 0 to 255."""
-    return F.arrow_udf(_tokenize, "array<int>")(data)
+    return F.arrow_udf(_tokenize, "array<smallint>")(data)
 
 
-def value_statistics(values: ColumnOrName) -> Column:
+def value_statistics(values: ColumnOrName, measures: Sequence[str] = tuple(_MEASURES)) -> Column:
     """A struct that describes one payload, packed or an array of numbers; null if it cannot be decoded.
 
-    `n_values` and `n_nonfinite` count all values. The other fields cover the finite ones and are null
+    `n_values` and `n_nonfinite` count all values. The chosen `measures` cover the finite ones and are null
     without any: `first_value`, `last_value`, `min_value`, `max_value`, `value_sum`, `square_sum`,
     `ramp_sum` (value times position from 1, a checksum that notices order) and `line_length` (absolute
     differences between neighbours).
     """
-    return F.arrow_udf(_describe, _STATISTICS)(values)
+
+    def describe(rows: pa.Array) -> pa.Array:
+        return _describe(rows if pa.types.is_list(rows.type) else _decode(rows), measures)
+
+    fields = ["n_values int", "n_nonfinite int", *(f"{name} double" for name in measures)]
+    return F.arrow_udf(describe, ", ".join(fields))(values)

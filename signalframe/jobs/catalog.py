@@ -49,7 +49,7 @@ def register_datasets(store: Store, change: Change, names: Iterable[str]) -> dic
     return {**ids, **added}
 
 
-def _judge_folders(store: Store, header_files: DataFrame, seizure_lists: DataFrame) -> DataFrame:
+def _assess_folders(store: Store, header_files: DataFrame, seizure_lists: DataFrame) -> DataFrame:
     folders = discover_patients(header_files, seizure_lists)
     return scratch_table(compare_with_catalog(folders, store.read("patients"), store.read("datasets")))
 
@@ -72,7 +72,7 @@ def _register(store: Store, change: Change, folders: DataFrame) -> DataFrame:
 
 def register_patients(store: Store, delivery: Tables) -> DataFrame:
     """Add a delivery's new patients and datasets. Returns its patients as `new`, `known` or in `conflict`."""
-    folders = _judge_folders(store, delivery.read("header_files"), delivery.read("seizure_lists"))
+    folders = _assess_folders(store, delivery.read("header_files"), delivery.read("seizure_lists"))
     with store.change() as change:
         return _register(store, change, folders).where(f"{_LOADABLE} OR action = 'conflict'")
 
@@ -131,7 +131,7 @@ def merge_delivery(store: Store, change: Change, header_files: DataFrame, seizur
     lists = placed_lists(seizure_lists).where("content IS NOT NULL")
     folders, headers, lines = in_parallel(
         store.spark,
-        lambda: _judge_folders(store, header_files, seizure_lists),
+        lambda: _assess_folders(store, header_files, seizure_lists),
         lambda: materialize(parse_headers(header_files)),
         lambda: materialize(parse_seizure_lines(lists)),
     )

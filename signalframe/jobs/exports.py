@@ -17,8 +17,8 @@ from signalframe.session import in_parallel
 from signalframe.sources.filesystem import write_table
 
 
-def _set_aside(judged: DataFrame, output: str) -> DataFrame:
-    return write_table(judged.where("status != 'ok'").hint("rebalance"), f"{output}/quarantine")
+def _set_aside(assessed: DataFrame, output: str) -> DataFrame:
+    return write_table(assessed.where("status != 'ok'").hint("rebalance"), f"{output}/quarantine")
 
 
 def export_patient_batches(
@@ -37,15 +37,15 @@ def export_patient_batches(
     order. Selected chunks that cannot be decoded go to `output/quarantine`.
     """
     selected = select_chunks(chunks, selection, patients).where("patient_id IS NOT NULL")
-    judged = selected.withColumn("status", payload_status("data"))
+    assessed = selected.withColumn("status", payload_status("data"))
 
     def write_examples() -> DataFrame:
-        decodable = judged.where("status = 'ok'").select("id", "patient_id", "seizure_state", "data_type", "data")
+        decodable = assessed.where("status = 'ok'").select("id", "patient_id", "seizure_state", "data_type", "data")
         placed = shuffled_patient_batches(decodable, page_size, batch_size, seed)
         examples = transform_examples(placed.repartitionByRange("patient_id", "ordinal"), transform)
         return write_table(examples.sortWithinPartitions("patient_id", "ordinal"), f"{output}/examples", BY_PATIENT)
 
-    return in_parallel(chunks.sparkSession, write_examples, lambda: _set_aside(judged, output))[0]
+    return in_parallel(chunks.sparkSession, write_examples, lambda: _set_aside(assessed, output))[0]
 
 
 def export_token_batches(
@@ -68,7 +68,7 @@ def export_decoded(chunks: DataFrame, output: str) -> tuple[DataFrame, DataFrame
 
     Returns `output/chunks` and `output/quarantine`.
     """
-    judged = chunks.withColumn("status", payload_status("data"))
-    decoded = judged.where("status = 'ok'").withColumn("values", decode_payload("data")).drop("data", "status")
-    writes = (lambda: write_table(decoded, f"{output}/chunks"), lambda: _set_aside(judged, output))
+    assessed = chunks.withColumn("status", payload_status("data"))
+    decoded = assessed.where("status = 'ok'").withColumn("values", decode_payload("data")).drop("data", "status")
+    writes = (lambda: write_table(decoded, f"{output}/chunks"), lambda: _set_aside(assessed, output))
     return tuple(in_parallel(chunks.sparkSession, *writes))

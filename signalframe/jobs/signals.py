@@ -21,17 +21,17 @@ from signalframe.sources.store import Change, Store
 
 
 def add_recordings(
-    store: Store, change: Change, judged: DataFrame, signal_files: DataFrame, settings: SignalSettings, replace: bool
+    store: Store, change: Change, assessed: DataFrame, signal_files: DataFrame, settings: SignalSettings, replace: bool
 ) -> DataFrame:
     """Add the chunks of the checked recordings whose `status` is `ok`. Returns all with their `action`."""
     action = "if(status = 'ok', 'loaded', status)"
     if store.has_files("data_chunks") and not replace:
-        stored = Keys(judged.select("sample_id")).distinct_values(store.read("data_chunks"), "sample_id")
-        judged = judged.join(stored.selectExpr("sample_id", "true AS done"), "sample_id", "left")
+        stored = Keys(assessed.select("sample_id")).distinct_values(store.read("data_chunks"), "sample_id")
+        assessed = assessed.join(stored.selectExpr("sample_id", "true AS done"), "sample_id", "left")
         action = f"if(done, 'kept', {action})"
     recordings, last_id = in_parallel(
         store.spark,
-        lambda: materialize(judged.selectExpr("*", f"{action} AS action")),
+        lambda: materialize(assessed.selectExpr("*", f"{action} AS action")),
         lambda: store.max_id("data_chunks"),
     )
     if replace:
@@ -66,8 +66,8 @@ def load_signals(
     settings, signal_files = settings_for_load(store, settings), delivery.read("signal_files")
     checked = of_patients(check_recordings(store, signal_files, settings, only_arrived), patients)
     with store.change() as change:
-        judged = apply_error_budget(checked, settings.max_faults)
-        return add_recordings(store, change, judged, signal_files, settings, replace)
+        assessed = apply_error_budget(checked, settings.max_faults)
+        return add_recordings(store, change, assessed, signal_files, settings, replace)
 
 
 def verify_keys(store: Store) -> None:
@@ -100,6 +100,6 @@ def build_store(
     measures = exprs(
         "count(*) AS n_chunks", "count(DISTINCT sample_id) AS n_samples", "sum(value_sum) / sum(n_values) AS mean_value"
     )
-    groups = with_statistics(store.read("data_chunks")).groupBy(*GROUP).agg(*measures)
+    groups = with_statistics(store.read("data_chunks"), "value_sum").groupBy(*GROUP).agg(*measures)
     summary = patient_datasets(store.read("patients"), store.read("datasets")).join(groups, "patient_id", "left")
     return summary.select(*GROUP, "dataset", "n_chunks", "n_samples", "mean_value").fillna(0, ["n_chunks", "n_samples"])

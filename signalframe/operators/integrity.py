@@ -26,8 +26,8 @@ def _with_first_id(rows: DataFrame, column: str) -> DataFrame:
 
 def _breaches(table: str, rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     verdicts = ", ".join(f"if({broken}, '{rule}', NULL)" for rule, broken in rules.items())
-    judged = rows.selectExpr(f"'{table}' AS table_name", "id AS row_id", f"explode(array({verdicts})) AS rule")
-    return judged.where("rule IS NOT NULL")
+    assessed = rows.selectExpr(f"'{table}' AS table_name", "id AS row_id", f"explode(array({verdicts})) AS rule")
+    return assessed.where("rule IS NOT NULL")
 
 
 def check_integrity(tables: Tables) -> DataFrame:

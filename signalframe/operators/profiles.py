@@ -16,14 +16,14 @@ _QUANTILE_SKETCH_SIZE = 4096
 _DISTINCT_SKETCH_BITS = 14
 
 
-def with_statistics(rows: DataFrame, values: str = "data") -> DataFrame:
-    """Put the fields of `value_statistics` in place of a column of payloads."""
-    return rows.withColumn(values, value_statistics(values)).selectExpr("*", f"`{values}`.*").drop(values)
+def with_statistics(rows: DataFrame, *measures: str, of: str = "data") -> DataFrame:
+    """Put `n_values`, `n_nonfinite` and some measures of `value_statistics` in place of a column of payloads."""
+    return rows.withColumn(of, value_statistics(of, measures)).selectExpr("*", f"`{of}`.*").drop(of)
 
 
 def payload_profile(chunks: DataFrame) -> DataFrame:
     """Broken payloads, flat lines and the range of values per patient, signal type and state."""
-    described = with_statistics(chunks.select("patient_id", "data_type", "seizure_state", "data"))
+    described = with_statistics(chunks, "min_value", "max_value", "value_sum", "square_sum")
     usable = "FILTER (WHERE n_values > 0 AND n_nonfinite = 0)"
     return described.groupBy("patient_id", "data_type", "seizure_state").agg(
         *exprs(

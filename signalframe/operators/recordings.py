@@ -115,8 +115,8 @@ def apply_error_budget(checked: DataFrame, max_faults: int) -> DataFrame:
 def undecodable_recordings(samples: DataFrame, signal_files: DataFrame) -> DataFrame:
     """Recordings whose file arrived but does not hold whole 16-bit frames, with the `fault`."""
     arrived = as_recordings(samples).join(file_sizes(signal_files), "data_file")
-    judged = arrived.selectExpr("sample_id", "data_file", "n_bytes", f"{first_fault(DECODING_FAULTS)} AS fault")
-    return judged.where("fault IS NOT NULL")
+    assessed = arrived.selectExpr("sample_id", "data_file", "n_bytes", f"{first_fault(DECODING_FAULTS)} AS fault")
+    return assessed.where("fault IS NOT NULL")
 
 
 def audit_signal_files(signal_files: DataFrame, samples: DataFrame) -> DataFrame:

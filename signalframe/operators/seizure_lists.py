@@ -37,8 +37,8 @@ def parse_seizure_lines(lists: DataFrame) -> DataFrame:
                      WHEN onset_ts IS NULL OR offset_ts IS NULL THEN 'bad_time'
                      WHEN onset_sample IS NULL OR offset_sample IS NULL THEN 'bad_number'
                      ELSE 'ok' END"""
-    judged = lines.withColumns(values).withColumn("status", F.expr(status))
-    return judged.selectExpr(
+    assessed = lines.withColumns(values).withColumn("status", F.expr(status))
+    return assessed.selectExpr(
         "path",
         "position + 1 AS line_no",
         "patient_id",

@@ -70,21 +70,20 @@ def export_token_batches(spark: SparkSession, folder: str) -> DataFrame:
         "coalesce(sum(bigint(value_sum)), 0) AS token_sum",
         "coalesce(sum(bigint(ramp_sum)), 0) AS ramp_sum",
     )
-    return with_statistics(examples, "tokens").groupBy("batch").agg(*measures)
+    return with_statistics(examples, "value_sum", "ramp_sum", of="tokens").groupBy("batch").agg(*measures)
 
 
 def transform_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Export the training examples standardized, and describe each."""
     examples = exports.export_transformed(_chunks(spark, folder), scratch_folder(spark, "examples"), STANDARDIZE)
-    described = with_statistics(examples, "values")
-    return described.select("id", "seizure_state", "data_type", "n_values", "min_value", "max_value", "line_length")
+    return with_statistics(examples, "min_value", "max_value", "line_length", of="values").drop("n_nonfinite")
 
 
 def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the packed payloads into a table of arrays, and describe each or say why it was set aside."""
     decoded, quarantined = exports.export_decoded(_chunks(spark, folder), scratch_folder(spark, "decoded"))
-    measures = ("n_values", "n_nonfinite", "first_value", "last_value", "min_value", "max_value", "ramp_sum")
-    described = with_statistics(decoded, "values").selectExpr("id", "'ok' AS status", *measures)
+    measures = ("first_value", "last_value", "min_value", "max_value", "ramp_sum")
+    described = with_statistics(decoded.selectExpr("id", "'ok' AS status", "`values`"), *measures, of="values")
     return described.unionByName(quarantined.select("id", "status"), allowMissingColumns=True)
 
 

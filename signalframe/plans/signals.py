@@ -62,7 +62,8 @@ def ingest_signals(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = working_store(snapshot, attach=CATALOG_TABLES)
     load_signals(store, snapshot)
-    return attach_electrodes(with_statistics(store.read("data_chunks")), store.read("samples")).selectExpr(
+    described = with_statistics(store.read("data_chunks"), "first_value", "value_sum", "ramp_sum")
+    return attach_electrodes(described, store.read("samples")).selectExpr(
         *("sample_id", "chunk_index", "channel_index", "id", "patient_id", "electrode", "chunk_start_ts"),
         *("seizure_state", "data_type", "first_value", "value_sum / n_values AS mean_value", "ramp_sum"),
     )

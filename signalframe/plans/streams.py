@@ -53,7 +53,7 @@ def stream_signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     states = {"n_none": NONE, "n_ictal": ICTAL, "n_preictal": PREICTAL}
     counts = (f"count_if(seizure_state = {state}) AS {name}" for name, state in states.items())
     measures = exprs(*counts, "sum(value_sum) / sum(n_values) AS mean_value")
-    stored = with_statistics(store.read("data_chunks")).groupBy("sample_id").agg(*measures)
+    stored = with_statistics(store.read("data_chunks"), "value_sum").groupBy("sample_id").agg(*measures)
     report = store.read("load_report").select("sample_id", "patient_id", "fault")
     return report.join(stored, "sample_id", "left").fillna(0, list(states))
 

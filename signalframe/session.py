@@ -29,6 +29,13 @@ RUNTIME_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
 
+CLUSTER_SETTINGS = {
+    # Streams keep their state for good, so it must not have to fit in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 _tuned: "weakref.WeakSet[SparkSession]" = weakref.WeakSet()
 
 
@@ -41,7 +48,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the jobs rely on, keeping any that the session already has."""
     if spark not in _tuned:
-        for key, value in {**RUNTIME_SETTINGS, **(_local_settings(spark) if _is_local(spark) else {})}.items():
+        for_this_master = _local_settings(spark) if _is_local(spark) else CLUSTER_SETTINGS
+        for key, value in {**RUNTIME_SETTINGS, **for_this_master}.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         _tuned.add(spark)
@@ -72,7 +80,7 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def held_in_memory(rows: DataFrame) -> DataFrame:
-    """Mark the side of a join that is not payloads, which compress too well for Spark to judge their size.
+    """Mark the side of a join that is not payloads, which compress too well for a size estimate.
 
     It is broadcast if its estimated size is within the session's threshold, and otherwise hashed by partition.
     """
