@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
 from signalframe.functions.paths import patient_folder
+from signalframe.joins import join_lookup
 from signalframe.operators.catalog import compare_with_catalog
 from signalframe.operators.discovery import discover_patients, misplaced_files
 from signalframe.operators.headers import accepted_headers, parse_headers, rejected_headers
@@ -55,7 +56,8 @@ def _assess_folders(store: Store, header_files: DataFrame, seizure_lists: DataFr
 
 
 def _by_folder(files: DataFrame, folders: DataFrame, how: str) -> DataFrame:
-    return files.join(folders.select("folder"), patient_folder("path") == F.col("folder"), how)
+    placed = files.withColumn("folder", patient_folder("path"))
+    return join_lookup(placed, folders.select("folder"), "folder", how, spread_by="path")
 
 
 def _register(store: Store, change: Change, folders: DataFrame) -> DataFrame:
@@ -79,9 +81,8 @@ def register_patients(store: Store, delivery: Tables) -> DataFrame:
 
 def _merge_samples(store: Store, change: Change, headers: DataFrame) -> DataFrame:
     stored = store.read("samples").selectExpr("id", "pat_id AS patient_id", "data_file")
-    # Two joins in place of an outer one, whose right side could not be split if a file has very many rows.
     same_file = ["patient_id", "data_file"]
-    corrected = stored.join(headers, same_file)
+    corrected = join_lookup(stored, headers, same_file)
     added = headers.join(stored.select(*same_file).distinct(), same_file, "anti")
     matched = corrected.unionByName(added, allowMissingColumns=True).selectExpr("*", "id IS NULL AS is_new")
     samples = assign_ids(matched, ["path", "id"], after=store.max_id("samples"))
@@ -101,12 +102,12 @@ def _replace_seizures(store: Store, change: Change, listed: DataFrame, seizures:
     """Make `seizures` those of the `listed` patients. A list that says nothing new leaves their ids alone."""
     if store.has_files("seizures"):
         columns = ["pat_id", *SEIZURE_COLUMNS]
-        stored = store.read("seizures").join(listed.selectExpr("patient_id AS pat_id"), "pat_id", "semi")
+        stored = join_lookup(store.read("seizures"), listed.selectExpr("patient_id AS pat_id"), "pat_id", "semi")
         balance = stored.selectExpr(*columns, "-1 AS copies").union(seizures.selectExpr(*columns, "1"))
         differences = balance.groupBy(*columns).agg(F.expr("sum(copies) AS copies")).where("copies != 0")
         revised = materialize(differences.select("pat_id").distinct())
         change.delete("seizures", revised)
-        seizures = seizures.join(revised, "pat_id", "semi")
+        seizures = join_lookup(seizures, revised, "pat_id", "semi", spread_by="line_no")
     add_seizures(store, change, seizures)
 
 
@@ -180,7 +181,8 @@ def append_seizures(
     parsed = parse_seizure_lines(placed_lists(seizure_lists))
     catalogued = store.read("patients").selectExpr("id AS patient_id", "true AS catalogued")
     status = F.expr("if(status = 'ok' AND catalogued IS NULL, 'unknown_patient', status)")
-    lines = materialize(parsed.join(catalogued, "patient_id", "left").withColumn("status", status))
+    matched = join_lookup(parsed, catalogued, "patient_id", "left", spread_by="line_no")
+    lines = materialize(matched.withColumn("status", status))
     with store.change() as change:
         last_id = add_seizures(store, change, accepted_seizures(lines))
         change.upsert("rejected_files", rejected_lines(lines), ["path"])

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from signalframe.jobs.settings import record_settings, stored_settings
+from signalframe.joins import join_lookup
 from signalframe.operators.labels import label_chunks
 from signalframe.operators.windows import superseded_chunks
 from signalframe.schemas import SIGNAL_TYPES, STATES, STORE_TABLES
@@ -46,7 +47,7 @@ def relayout_chunks(store: Store, layout: Sequence[str]) -> None:
     chunks = store.read("data_chunks")
     if "patient_id" in layout:
         catalogued = store.read("patients").selectExpr("id AS patient_id", "true AS catalogued")
-        chunks = chunks.join(catalogued, "patient_id", "left")
+        chunks = join_lookup(chunks, catalogued, "patient_id", "left")
     fits = " AND ".join(f"{column} IS NOT NULL AND {_FITS[column]}" for column in layout) or "true"
     with store.change() as change:
         change.replace("data_chunks", chunks.where(fits), partition_by=layout)

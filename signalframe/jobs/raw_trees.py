@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
 from signalframe.functions.times import to_micros
+from signalframe.joins import join_payloads
 from signalframe.operators.discovery import route_annotations
 from signalframe.operators.headers import parse_headers, rejected_headers
 from signalframe.operators.ordering import Ordered
 from signalframe.operators.recordings import READING_BYTES, file_sizes
 from signalframe.operators.rejects import as_rejects
 from signalframe.operators.seizure_lists import parse_seizure_lines, placed_lists, rejected_lines
-from signalframe.session import held_in_memory, in_parallel, materialize
+from signalframe.session import in_parallel, materialize
 from signalframe.sources.delivery import RawTree
 from signalframe.sources.filesystem import write_table
 from signalframe.sources.snapshot import Tables
@@ -130,6 +131,6 @@ def read_converted(spark: SparkSession, location: str) -> DataFrame:
     headers, lines = validate_tree(tree)
     signals = read_files(tree.read("signal_files")).selectExpr("path AS data_file", "content AS data")
     described = headers.join(lines.groupBy("patient_id").count(), "patient_id", "left")
-    return signals.join(held_in_memory(described), "data_file").selectExpr(
+    return join_payloads(described, signals, "data_file", spread_by="data_file").selectExpr(
         "patient_id", "start_ts", "num_samples", "duration_in_sec", "coalesce(count, 0) AS n_seizures", "data"
     )

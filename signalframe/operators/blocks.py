@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from signalframe.joins import join_payloads
 from signalframe.operators.recordings import READING_BYTES
 from signalframe.schemas import Columns, ddl
-from signalframe.session import held_in_memory, task_slots
+from signalframe.session import task_slots
 from signalframe.sources.delivery import with_size
 from signalframe.sources.tree import Mounts
 
@@ -35,7 +36,7 @@ N_FRAMES = f"n_bytes div ({READING_BYTES}L * greatest(num_channels, 1))"
 def with_files(recordings: DataFrame, signal_files: DataFrame) -> DataFrame:
     """Join recordings to their files, which adds `n_bytes` and either `content` or `location`."""
     files = with_size(signal_files).withColumnRenamed("path", "data_file")
-    return files.join(held_in_memory(recordings.drop("n_bytes")), "data_file")
+    return join_payloads(recordings.drop("n_bytes"), files, "data_file", spread_by="sample_id")
 
 
 def cut_blocks(recordings: DataFrame, keep: Sequence[str], unit: str = "1", margin: str = "0") -> DataFrame:

@@ -1,31 +1,31 @@
-"""Lookups along dataset, patient, recording and channel.
-
-No join here is hinted: Spark broadcasts a catalog table while its measured size allows, and beyond that
-shuffles and splits the partitions of hot keys.
-"""
+"""Lookups along dataset, patient, recording and channel."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.channels import parse_electrodes, signal_type
+from signalframe.joins import join_lookup
 
 
 def patient_datasets(patients: DataFrame, datasets: DataFrame, how: str = "left") -> DataFrame:
     """`patient_id`, `dataset_id` and the name `dataset`. An inner join drops patients without a dataset."""
     names = datasets.selectExpr("id AS dataset_id", "name AS dataset")
-    return patients.selectExpr("id AS patient_id", "dataset_id").join(names, "dataset_id", how)
+    return join_lookup(patients.selectExpr("id AS patient_id", "dataset_id"), names, "dataset_id", how, "patient_id")
 
 
-def attach_dataset(rows: DataFrame, patients: DataFrame, datasets: DataFrame) -> DataFrame:
+def attach_dataset(rows: DataFrame, patients: DataFrame, datasets: DataFrame, row_key: str = "id") -> DataFrame:
     """Add the `dataset` name of each row's `patient_id`; null where a link is missing."""
-    return rows.join(patient_datasets(patients, datasets).drop("dataset_id"), "patient_id", "left")
+    members = patients.selectExpr("id AS patient_id", "dataset_id")
+    names = datasets.selectExpr("id AS dataset_id", "name AS dataset")
+    linked = join_lookup(rows, members, "patient_id", "left", row_key)
+    return join_lookup(linked, names, "dataset_id", "left", row_key).drop("dataset_id")
 
 
 def attach_electrodes(chunks: DataFrame, samples: DataFrame) -> DataFrame:
     """Add each chunk's `rec_id`, `data_file` and `electrode`; null without such a recording or channel."""
     names = samples.withColumn("names", parse_electrodes("elec_names"))
     recordings = names.selectExpr("id AS sample_id", "rec_id", "data_file", "names")
-    return chunks.join(recordings, "sample_id", "left").selectExpr(
+    return join_lookup(chunks, recordings, "sample_id", "left").selectExpr(
         *chunks.columns, "rec_id", "data_file", "get(names, channel_index) AS electrode"
     )
 
@@ -33,7 +33,7 @@ def attach_electrodes(chunks: DataFrame, samples: DataFrame) -> DataFrame:
 def classify_channels(samples: DataFrame, patients: DataFrame, datasets: DataFrame) -> DataFrame:
     """One row per named channel of every recording, with its `electrode` and `data_type`."""
     recordings = samples.selectExpr("id AS sample_id", "pat_id AS patient_id", "elec_names", "num_channels")
-    channels = attach_dataset(recordings, patients, datasets).select(
+    channels = attach_dataset(recordings, patients, datasets, "sample_id").select(
         "*", F.posexplode_outer(parse_electrodes("elec_names")).alias("channel_index", "electrode")
     )
     return channels.where("channel_index < num_channels").select(

@@ -12,6 +12,7 @@ from signalframe.functions.paths import (
     patient_folder,
     patient_id_from_path,
 )
+from signalframe.joins import join_lookup
 from signalframe.sources.delivery import with_size
 
 # A fetched list for case N belongs to patient N02, or else N03. Only this package is named unlike its root.
@@ -84,5 +85,5 @@ def route_annotations(fetched_lists: DataFrame, header_files: DataFrame) -> Data
                      WHEN target_path IS NULL THEN 'no_patient'
                      WHEN path != latest_path THEN 'superseded'
                      ELSE 'routed' END AS status"""
-    matched = lists.join(targets.join(latest, "stem"), "stem", "left")
+    matched = join_lookup(lists, targets.join(latest, "stem"), "stem", "left", spread_by="path")
     return matched.selectExpr(*fetched_lists.columns, status, "target_path")

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
+from signalframe.joins import join_lookup
 from signalframe.operators.recordings import SignalSettings
 from signalframe.schemas import FOREIGN_KEYS, SIGNAL_TYPES, STATES, STORE_TABLES
 from signalframe.sources.snapshot import Tables
 
 
 def _with_parent(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    return rows.join(parents.selectExpr(f"id AS {key}", f"true AS known_{key}"), key, "left")
+    return join_lookup(rows, parents.selectExpr(f"id AS {key}", f"true AS known_{key}"), key, "left")
 
 
 def _orphaned(key: str) -> str:
@@ -21,7 +22,7 @@ def _orphaned(key: str) -> str:
 
 
 def _with_first_id(rows: DataFrame, column: str) -> DataFrame:
-    return rows.join(rows.groupBy(column).agg(F.expr("min(id) AS first_id")), column, "left")
+    return join_lookup(rows, rows.groupBy(column).agg(F.expr("min(id) AS first_id")), column, "left")
 
 
 def _breaches(table: str, rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -92,7 +93,7 @@ def reconcile_chunks(samples: DataFrame, chunks: DataFrame, settings: SignalSett
         f"if({loadable} AND num_samples > 0 AND num_channels > 0, {windows}, 0) AS n_windows",
     )
     in_range = "chunk_index >= 0 AND chunk_index < n_windows AND channel_index >= 0 AND channel_index < num_channels"
-    slots = chunks.join(promised, "sample_id").selectExpr(
+    slots = join_lookup(chunks, promised, "sample_id").selectExpr(
         "sample_id", f"if({in_range}, bigint(chunk_index) * num_channels + channel_index, NULL) AS slot"
     )
     # Distinct slots are counted as bits, 64 to a word, which shrinks the shuffle by as much.

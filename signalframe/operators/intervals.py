@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
 from signalframe.functions.times import SECOND_US
+from signalframe.joins import join_on, join_salted
 from signalframe.operators.ordering import Ordered
 
 CELL_US = 3600 * SECOND_US
 MAX_BROADCAST_SEGMENTS = 1_000_000
 _LONG_SPAN_CELLS = 1000
+_CELL = ("patient_id", "cell")
 
 
 def cell_of(micros: str) -> str:
@@ -40,21 +42,16 @@ def _clipped(spans: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _segments(spans: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    edges = in_cells(spans).selectExpr(
-        "patient_id AS segment_patient",
-        "cell AS segment_cell",
-        "kind",
-        "stack(2, stop_us, 1, struct(opened_us, id), start_us, -1, NULL) AS (until_us, step, span)",
-    )
-    steps = edges.groupBy("segment_patient", "segment_cell", "until_us").agg(
+    both_edges = "stack(2, stop_us, 1, struct(opened_us, id), start_us, -1, NULL) AS (until_us, step, span)"
+    edges = in_cells(spans).selectExpr(*_CELL, "kind", both_edges)
+    steps = edges.groupBy(*_CELL, "until_us").agg(
         *exprs("min(span) AS span", *(f"sum(if(kind = '{kind}', step, 0)) AS {kind}" for kind in kinds))
     )
     # Going back in time, a span is met at its stop. If any span met so far covers a segment, the one that
     # starts first does too, so a running minimum finds it.
-    backward = "OVER (PARTITION BY segment_patient, segment_cell ORDER BY until_us DESC)"
+    backward = "OVER (PARTITION BY patient_id, cell ORDER BY until_us DESC)"
     segments = steps.selectExpr(
-        "segment_patient",
-        "segment_cell",
+        *_CELL,
         f"lead(until_us) {backward} AS from_us",
         "until_us",
         f"min(span) {backward} AS first",
@@ -63,34 +60,39 @@ def _segments(spans: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return segments.where(" OR ".join(f"{kind} > 0" for kind in kinds))
 
 
-def flatten(spans: DataFrame, kinds: Sequence[str], wanted: DataFrame) -> DataFrame:
-    """Turn overlapping spans, each with an `id` and one of `kinds`, into segments that do not overlap.
+class Timeline:
+    """Overlapping spans, each with an `id` and one of `kinds`, flattened into segments that do not overlap.
 
-    A segment has `segment_patient`, `segment_cell`, `from_us` and `until_us`, one column per kind with the
-    number of such spans over it, and `first`, the least (`opened_us`, `id`) among the spans over it.
+    A segment has `from_us` and `until_us`, one column per kind with the number of such spans over it, and
+    `first`, the least (`opened_us`, `id`) among the spans over it.
 
     The spans' cells are counted first. The count bounds the segments, which are broadcast only if it is
     small. And a mistyped year makes a span of millions of cells, so if there is a very long one, all are cut
     to the period in which their patient has `wanted` spans.
     """
-    spans = spans.where("start_us < stop_us").selectExpr("*", "start_us AS opened_us")
-    cells = f"(stop_us - start_us) div {CELL_US} + 2"
-    n_cells, longest = spans.selectExpr(f"coalesce(sum({cells}), 0)", f"coalesce(max({cells}), 0)").first()
-    segments = _segments(_clipped(spans, wanted) if longest > _LONG_SPAN_CELLS else spans, kinds)
-    return segments.hint("broadcast" if 2 * n_cells <= MAX_BROADCAST_SEGMENTS else "merge")
-
-
-def locate(points: DataFrame, segments: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows with `patient_id` and `at_us` to the one segment that holds them."""
-    same_cell = f"patient_id = segment_patient AND {cell_of('at_us')} = segment_cell"
-    return points.join(segments, F.expr(f"{same_cell} AND at_us >= from_us AND at_us < until_us"), how)
-
 
-def intersect(spans: DataFrame, segments: DataFrame) -> DataFrame:
-    """The stretches that spans share with segments, with `start_us` and `stop_us` clipped to them."""
-    overlaps = "patient_id = segment_patient AND cell = segment_cell AND start_us < until_us AND from_us < stop_us"
-    shared = {"start_us": F.expr("greatest(start_us, from_us)"), "stop_us": F.expr("least(stop_us, until_us)")}
-    return in_cells(spans).join(segments, F.expr(overlaps)).withColumns(shared)
+    def __init__(self, spans: DataFrame, kinds: Sequence[str], wanted: DataFrame):
+        spans = spans.where("start_us < stop_us").selectExpr("*", "start_us AS opened_us")
+        cells = f"(stop_us - start_us) div {CELL_US} + 2"
+        n_cells, longest = spans.selectExpr(f"coalesce(sum({cells}), 0)", f"coalesce(max({cells}), 0)").first()
+        self._segments = _segments(_clipped(spans, wanted) if longest > _LONG_SPAN_CELLS else spans, kinds)
+        self._is_small = 2 * n_cells <= MAX_BROADCAST_SEGMENTS
+
+    def _join(self, rows: DataFrame, where: str, how: str, row_key: str) -> DataFrame:
+        if self._is_small:
+            return join_on(rows, F.broadcast(self._segments), _CELL, how, where)
+        return join_salted(rows, self._segments.hint("merge"), _CELL, how, row_key, where)
+
+    def locate(self, points: DataFrame, how: str = "inner", row_key: str = "id") -> DataFrame:
+        """Join rows with `patient_id` and `at_us` to the one segment that holds them."""
+        placed = points.selectExpr("*", f"{cell_of('at_us')} AS cell")
+        return self._join(placed, "at_us >= from_us AND at_us < until_us", how, row_key)
+
+    def intersect(self, spans: DataFrame, row_key: str = "id") -> DataFrame:
+        """The stretches that spans share with segments, with `start_us` and `stop_us` clipped to them."""
+        paired = self._join(in_cells(spans), "start_us < until_us AND from_us < stop_us", "inner", row_key)
+        shared = {"start_us": F.expr("greatest(start_us, from_us)"), "stop_us": F.expr("least(stop_us, until_us)")}
+        return paired.withColumns(shared)
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str], gap_sec: int, sums: Sequence[str]) -> DataFrame:

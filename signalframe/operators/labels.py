@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
 from signalframe.functions.times import SECOND_US, to_micros
-from signalframe.operators.intervals import flatten, intersect, locate
+from signalframe.operators.intervals import Timeline
 from signalframe.schemas import HORIZON_SEC, ICTAL, NONE, PREICTAL
 
 # The first and the last window start that a rule marks, as SQL over a seizure's `onset_us` and `offset_us`.
@@ -33,20 +33,20 @@ def _straddles(moment: str, window_sec: int) -> Rule:
     return f"{moment} - {window_sec * SECOND_US - 1}", f"{moment} - 1"
 
 
-def _timeline(seizures: DataFrame, rules: Mapping[str, Rule], wanted: DataFrame) -> DataFrame:
+def _timeline(seizures: DataFrame, rules: Mapping[str, Rule], wanted: DataFrame) -> Timeline:
     """The segments that the rules mark, at least wherever there are `wanted` spans."""
     timed = seizures.withColumns({"onset_us": to_micros("onset_ts"), "offset_us": to_micros("offset_ts")})
     stacked = ", ".join(f"'{kind}', {first}, {last} + 1" for kind, (first, last) in rules.items())
     spans = timed.selectExpr(
         "id", "pat_id AS patient_id", f"stack({len(rules)}, {stacked}) AS (kind, start_us, stop_us)"
     )
-    return flatten(spans, list(rules), wanted)
+    return Timeline(spans, list(rules), wanted)
 
 
 def _on_timeline(chunks: DataFrame, seizures: DataFrame, rules: Mapping[str, Rule], how: str) -> DataFrame:
     points = chunks.withColumn("at_us", to_micros("chunk_start_ts"))
     wanted = points.selectExpr("patient_id", "at_us AS start_us", "at_us + 1 AS stop_us")
-    return locate(points, _timeline(seizures, rules, wanted), how)
+    return _timeline(seizures, rules, wanted).locate(points, how)
 
 
 def _state_rules(window_sec: int, horizon_sec: int) -> dict[str, Rule]:
@@ -127,7 +127,8 @@ def state_runs(
         "origin_us AS start_us",
         f"origin_us + (n_windows - 1L) * {window_us} + 1 AS stop_us",
     )
-    runs = intersect(starts, _timeline(seizures, _state_rules(window_sec, horizon_sec), starts)).selectExpr(
+    timeline = _timeline(seizures, _state_rules(window_sec, horizon_sec), starts)
+    runs = timeline.intersect(starts, row_key="sample_id").selectExpr(
         "sample_id",
         f"{_STATE} AS state",
         f"(start_us - origin_us + {window_us - 1}) div {window_us} AS first_window",

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.lowpass import PAD_FRAMES
+from signalframe.joins import join_lookup
 from signalframe.operators.catalog import attach_dataset
 from signalframe.schemas import HORIZON_SEC
-from signalframe.session import materialize
 from signalframe.sources.delivery import with_size
+from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.snapshot import Tables
 
 READING_BYTES = 2
@@ -85,8 +86,8 @@ def check_recordings(
 ) -> DataFrame:
     """Recordings with their `dataset`, file size and `fault`. All, or only those whose file arrived."""
     how = "inner" if only_arrived else "left"
-    recordings = as_recordings(catalog.read("samples")).join(file_sizes(signal_files), "data_file", how)
-    named = attach_dataset(recordings, catalog.read("patients"), catalog.read("datasets"))
+    sized = join_lookup(catalog.read("samples"), file_sizes(signal_files), "data_file", how)
+    named = attach_dataset(as_recordings(sized), catalog.read("patients"), catalog.read("datasets"), "sample_id")
     return named.selectExpr("*", f"{first_fault(loading_faults(settings))} AS fault")
 
 
@@ -97,7 +98,7 @@ def apply_error_budget(checked: DataFrame, max_faults: int) -> DataFrame:
     `ok`. Only the fault that breaks the budget matters, and each task sends on no more than that many
     faults per patient, so a patient's recordings are never gathered in one place.
     """
-    checked = materialize(checked)
+    checked = scratch_table(checked)
     delivered = checked.where("arrived").select("patient_id").distinct()
     nth = "row_number() OVER (PARTITION BY patient_id ORDER BY start_ts, sample_id) AS nth"
     exhausted = (
@@ -109,12 +110,12 @@ def apply_error_budget(checked: DataFrame, max_faults: int) -> DataFrame:
                      WHEN fault IS NOT NULL THEN 'failed'
                      ELSE 'ok' END AS status"""
     budgets = delivered.join(exhausted, "patient_id", "left")
-    return checked.join(budgets, "patient_id").selectExpr(*checked.columns, status)
+    return join_lookup(checked, budgets, "patient_id", spread_by="sample_id").selectExpr(*checked.columns, status)
 
 
 def undecodable_recordings(samples: DataFrame, signal_files: DataFrame) -> DataFrame:
     """Recordings whose file arrived but does not hold whole 16-bit frames, with the `fault`."""
-    arrived = as_recordings(samples).join(file_sizes(signal_files), "data_file")
+    arrived = as_recordings(join_lookup(samples, file_sizes(signal_files), "data_file"))
     assessed = arrived.selectExpr("sample_id", "data_file", "n_bytes", f"{first_fault(DECODING_FAULTS)} AS fault")
     return assessed.where("fault IS NOT NULL")
 

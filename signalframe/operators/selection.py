@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
+from signalframe.joins import join_payloads
 from signalframe.operators.catalog import attach_dataset
 from signalframe.schemas import TRAINING_STATES
 from signalframe.sources.pruning import Keys, one_of
@@ -92,13 +93,13 @@ def lookup_chunks(requests: DataFrame, chunks: DataFrame, patients: DataFrame, d
     asked = requests.groupBy("request_id", "chunk_id").agg(*exprs("count(*) AS n_asked"))
     # Cutting the chunks down to the wanted ids first keeps all other payloads out of the later joins.
     wanted = Keys(requests.selectExpr("chunk_id AS id").dropna()).keep(chunks)
-    found = wanted.selectExpr("id AS chunk_id", "true AS stored", "patient_id", "seizure_state", "data")
-    answered = asked.join(attach_dataset(found, patients, datasets).hint("merge"), "chunk_id", "left")
+    found = attach_dataset(wanted, patients, datasets).selectExpr("*", "id AS chunk_id")
+    answered = join_payloads(asked, found, "chunk_id", "left", spread_by="request_id")
     return answered.selectExpr(
         "request_id",
         "chunk_id",
         "n_asked",
-        "stored IS NOT NULL AS found",
+        "id IS NOT NULL AS found",
         "patient_id",
         "dataset",
         "seizure_state",

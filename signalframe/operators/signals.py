@@ -23,6 +23,7 @@ from signalframe.operators.recordings import (
 )
 from signalframe.schemas import CHUNK_COLUMNS, NONE
 from signalframe.session import in_parallel, task_slots
+from signalframe.sources.filesystem import scratch_table
 
 # Frames after which the filter has forgotten a block's edge to within a double's precision, as a multiple of
 # the decimation factor.
@@ -202,7 +203,7 @@ def labelled_chunks(
     n_chunks, labelled = in_parallel(
         recordings.sparkSession,
         lambda: ordered.rows.selectExpr("coalesce(sum(n_windows * num_channels), 0)").first()[0],
-        lambda: _with_labels(ordered, seizures, settings),
+        lambda: scratch_table(_with_labels(ordered, seizures, settings)),
     )
     window = f"factor * {settings.window_frames}"
     first_window = f"first_frame div ({window}) AS first_window"

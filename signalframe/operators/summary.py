@@ -27,10 +27,10 @@ def chunk_totals(chunks: DataFrame, patients: DataFrame, datasets: DataFrame) ->
     """Patients, chunks and non-empty groups at the `level` of a patient, a dataset and all."""
     per_patient = exprs("sum(n_chunks) AS n_chunks", "count(*) AS n_groups")
     loaded = _group_counts(chunks).groupBy("patient_id").agg(*per_patient)
-    members = patient_datasets(patients, datasets, "right").join(loaded, "patient_id", "left")
-    # A rollup of no rows has no grand total, so a blank row that counts for nothing is always there.
-    blank = chunks.sparkSession.sql("SELECT CAST(NULL AS bigint) AS dataset_id")
-    levels = members.unionByName(blank, allowMissingColumns=True).rollup("dataset_id", "patient_id")
+    members = patient_datasets(patients, datasets, "inner").join(loaded, "patient_id", "left")
+    # Blank rows that count for nothing keep empty datasets, and the grand total of no rows, in the rollup.
+    blanks = datasets.selectExpr("id AS dataset_id").union(datasets.sparkSession.sql("SELECT NULL"))
+    levels = members.unionByName(blanks, allowMissingColumns=True).rollup("dataset_id", "patient_id")
     totals = levels.agg(
         *exprs(
             "CASE grouping_id() WHEN 0 THEN 'patient' WHEN 1 THEN 'dataset' ELSE 'all' END AS level",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
 from signalframe.functions.times import SECOND_US, micros_between, plus_seconds, to_micros
+from signalframe.joins import join_lookup
 from signalframe.operators.intervals import cell_of, in_cells, merge_periods
 from signalframe.operators.labels import TIMED
 from signalframe.operators.ordering import Ordered
@@ -109,9 +110,11 @@ def locate_seizures(seizures: DataFrame, samples: DataFrame) -> DataFrame:
         .agg(*exprs("min_by(id, struct(-file_us, id)) AS sample_id", "onset_us - max(file_us) AS elapsed_us"))
     )
     origins = samples.groupBy("pat_id", "rec_id").agg(to_micros(F.min("start_ts")).alias("origin_us"))
-    placed = holders.join(samples.selectExpr("id AS sample_id", "rec_id", "sample_freq"), "sample_id")
+    rates = samples.selectExpr("id AS sample_id", "rec_id", "sample_freq")
+    in_file = join_lookup(holders, rates, "sample_id", spread_by="onset_us")
+    placed = join_lookup(in_file, origins, ["pat_id", "rec_id"], spread_by="onset_us")
     frame = f"elapsed_us div {SECOND_US} * sample_freq + elapsed_us % {SECOND_US} * sample_freq div {SECOND_US}"
-    return timed.join(placed.join(origins, ["pat_id", "rec_id"]), ["pat_id", "onset_us"], "left").selectExpr(
+    return join_lookup(timed, placed, ["pat_id", "onset_us"], "left", spread_by="seizure_id").selectExpr(
         "seizure_id",
         "pat_id",
         "sample_id",
@@ -164,7 +167,8 @@ def preictal_coverage(
     run_ups = ends.where("side < 0").selectExpr("pat_id", "at_us AS start_us", f"at_us + {horizon_us + 1} AS stop_us")
     touched = F.expr(f"patient_id = pat_id AND {cell_of('at_us')} = cell")
     nearby = chunk_ends.join(in_cells(run_ups).select("pat_id", "cell").distinct(), touched, "semi")
-    measured = ends.join(_totals_at(ends, _file_spans(samples), nearby), ["pat_id", "at_us"])
+    totals = _totals_at(ends, _file_spans(samples), nearby)
+    measured = join_lookup(ends, totals, ["pat_id", "at_us"], spread_by="seizure_id")
     return measured.groupBy("seizure_id", "pat_id").agg(
         *exprs(
             "sum(side * covered_us) AS recorded_us",

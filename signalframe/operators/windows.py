@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
+from signalframe.joins import join_lookup
 from signalframe.schemas import ICTAL, STATES
 
 POSITION = ["sample_id", "chunk_index", "channel_index"]
@@ -16,7 +17,7 @@ def superseded_chunks(chunks: DataFrame) -> DataFrame:
     """Chunks whose window a later load stored again, each with the `kept_id` of the latest copy."""
     placed = chunks.select("id", *POSITION).dropna()
     copies = placed.groupBy(*POSITION).agg(*exprs("max(id) AS kept_id", "count(*) AS n_copies")).where("n_copies > 1")
-    return placed.join(copies, POSITION).where("id < kept_id").select("id", *POSITION, "kept_id")
+    return join_lookup(placed, copies, POSITION).where("id < kept_id").select("id", *POSITION, "kept_id")
 
 
 def rewindow_chunks(chunks: DataFrame, n_seconds: int, payload_bytes: int = STORED_PAYLOAD_BYTES) -> DataFrame:

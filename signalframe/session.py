@@ -79,16 +79,6 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, width)
 
 
-def held_in_memory(rows: DataFrame) -> DataFrame:
-    """Mark the side of a join that is not payloads, which compress too well for a size estimate.
-
-    It is broadcast if its estimated size is within the session's threshold, and otherwise hashed by partition.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.hint("broadcast" if estimate <= threshold else "shuffle_hash")
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

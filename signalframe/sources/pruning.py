@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.joins import join_lookup
+
 # Up to this many ids become a filter; more are joined.
 MAX_LISTED_KEYS = 1000
 
@@ -30,14 +32,18 @@ class Keys:
             ids = [row[0] for row in keys.take(MAX_LISTED_KEYS + 1)]
             if len(ids) <= MAX_LISTED_KEYS and None not in ids:
                 self._filter = one_of(keys.columns[0], ids)
-        equals = "<=>" if null_matches else "="
-        self.columns = keys.columns
-        self._keys = keys.toDF(*(f"_key_{column}" for column in self.columns))
-        self._matches = " AND ".join(f"{column} {equals} _key_{column}" for column in self.columns)
+        self.columns, self._keys, self._null_matches = keys.columns, keys, null_matches
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._null_matches:
+            renamed = self._keys.toDF(*(f"_key_{column}" for column in self.columns))
+            return rows.join(renamed, F.expr(" AND ".join(f"{key} <=> _key_{key}" for key in self.columns)), how)
+        spread_by = "id" if "id" in rows.columns else rows.columns[-1]
+        return join_lookup(rows, self._keys, self.columns, how, spread_by).selectExpr(*rows.columns)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return rows.where(self._filter) if self._filter else rows.join(self._keys, F.expr(self._matches), "semi")
+        return rows.where(self._filter) if self._filter else self._join(rows, "semi")
 
     def distinct_values(self, rows: DataFrame, value: str) -> DataFrame:
         """The distinct values of a column in the rows that have one of the keys. Repeats fold before a join."""
@@ -47,6 +53,4 @@ class Keys:
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
-        if self._filter:
-            return rows.where(f"({self._filter}) IS NOT TRUE")
-        return rows.join(self._keys, F.expr(self._matches), "anti")
+        return rows.where(f"({self._filter}) IS NOT TRUE") if self._filter else self._join(rows, "anti")

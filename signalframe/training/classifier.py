@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
+from signalframe.joins import join_lookup
 from signalframe.operators.labels import TIMED
 from signalframe.operators.ordering import Ordered
 from signalframe.schemas import NONE, PREICTAL
@@ -121,7 +122,7 @@ def validate_across_patients(
     folds = _assign_folds(featured, n_folds)
     examples, present = in_parallel(
         spark,
-        lambda: materialize(featured.join(folds.drop("labels"), "patient_id")),
+        lambda: materialize(join_lookup(featured, folds.drop("labels"), "patient_id")),
         folds.selectExpr("fold", "explode(labels) AS label").distinct().collect,
     )
 

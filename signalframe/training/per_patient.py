@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
+from signalframe.joins import join_lookup
 from signalframe.operators.selection import Selection
 from signalframe.schemas import ECG
 from signalframe.session import materialize
@@ -65,7 +66,8 @@ def fit_patient_models(examples: DataFrame) -> DataFrame:
         )
     )
     offset = f"coefficients[{N_FEATURES}]"
-    scored = examples.join(discriminants, "patient_id").withColumn("score", F.expr(f"{WEIGHTED_SUM} + {offset}"))
+    paired = join_lookup(examples, discriminants, "patient_id")
+    scored = paired.withColumn("score", F.expr(f"{WEIGHTED_SUM} + {offset}"))
     best = f"least({', '.join(map(_outcome, _TRUST))}) AS best"
     chosen = scored.groupBy("patient_id").agg(*exprs("count(*) AS n_examples", best))
     return discriminants.join(chosen, "patient_id").selectExpr(
@@ -86,6 +88,6 @@ def train_patient_classifiers(chunks: DataFrame, output: str, task: Task = ECG_T
     labelled = task.labelled(chunks.where("patient_id IS NOT NULL"), "id", "patient_id")
     examples = materialize(with_features(labelled, task.n_values))
     models = write_table(fit_patient_models(examples), output)
-    return examples.join(models, "patient_id", "left").selectExpr(
+    return join_lookup(examples, models, "patient_id", "left").selectExpr(
         "id", "patient_id", "label", "intercept IS NOT NULL AS trained", f"{PROBABILITY} AS probability"
     )

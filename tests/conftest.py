@@ -4,7 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from signalframe import joins
+from signalframe.operators import intervals
 from signalframe.session import build_session
+from signalframe.sources import pruning
 from tests.odd_tables import odd_tables
 from tests.support import settings, write_snapshot
 
@@ -54,3 +57,14 @@ def many_slices(spark):
     """Keep tiny shuffles in several partitions, so that groups span tasks as they do on a cluster."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def as_if_large(spark, many_slices, monkeypatch):
+    """Take the paths of tables too large to broadcast or to join in one task."""
+    monkeypatch.setattr(joins, "_fits_task", lambda rows: False)
+    monkeypatch.setattr(joins, "task_slots", lambda spark: 16)
+    monkeypatch.setattr(intervals, "MAX_BROADCAST_SEGMENTS", 0)
+    monkeypatch.setattr(pruning, "MAX_LISTED_KEYS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -2,7 +2,6 @@ import random
 
 import pytest
 
-from signalframe.operators import intervals
 from signalframe.operators.labels import count_window_states, label_chunks, match_ictal
 from tests.support import at, rows, sample, seizure, table
 
@@ -41,8 +40,7 @@ def test_an_aligned_seizure_marks_a_window_more_at_each_end(spark):
     assert rows(counts) == [(0, 1, 3600, 0, 0), (1, 1, 2099, 0, 1500), (2, 1, 898, 302, 2400)]
 
 
-def test_nested_and_repeated_seizures_against_all_pairs(spark, many_slices, monkeypatch):
-    monkeypatch.setattr(intervals, "MAX_BROADCAST_SEGMENTS", 0)
+def test_nested_and_repeated_seizures_against_all_pairs(spark, as_if_large):
     draw = random.Random(1)
     onsets = [draw.randrange(0, 20000, 500) for _ in range(60)]
     annotated = [(onset, onset + draw.choice([0, 400, 5000])) for onset in onsets]

@@ -22,6 +22,8 @@ from signalframe.plans import (
 )
 from tests.support import assert_same, run_sql
 
+SIDE_BY_SIDE = 6
+
 _MODULES = {
     catalog: catalog_sql,
     signals: signals_sql,
@@ -51,20 +53,31 @@ PARTIAL = {
 
 # Plans that only read are also run on the generated tables; the others take too long to run twice.
 READ_ONLY = [plan for plan in WHOLE if plan.__module__ in (summaries.__name__, timeline.__name__)]
+WITH_HOT_JOINS = [
+    catalog.attach_electrodes,
+    catalog.route_annotations,
+    signals.error_budget,
+    signals.read_signal,
+    summaries.check_integrity,
+    exports.lookup_by_id,
+    maintenance.drop_rerun_chunks,
+]
 
 
 @pytest.fixture(scope="module", autouse=True)
-def computed_side_by_side(request, result_of, odd):
+def computed_side_by_side(request, result_of, odd, small):
     """Small jobs mostly wait, so the selected plans are run a few at a time before the comparisons."""
-    chosen = {item.callspec.params["plan"] for item in request.session.items if item.originalname == "test_odd_tables"}
-    with ThreadPoolExecutor(4) as pool:
-        for plan in chosen:
-            pool.submit(result_of, plan, odd)
+    folders = {"test_odd_tables": odd, "test_generated_tables": small}
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        for item in request.session.items:
+            if item.originalname in folders:
+                pool.submit(result_of, item.callspec.params["plan"], folders[item.originalname])
 
 
 @pytest.mark.parametrize("plan", [*WHOLE, *PARTIAL])
 def test_odd_tables(result_of, odd, plan):
     found, expected = result_of(plan, odd), run_sql(odd, {**WHOLE, **PARTIAL}[plan])
+    assert expected.num_rows, "the odd tables must give every plan something to find"
     assert_same(found.select(expected.column_names) if plan in PARTIAL else found, expected)
 
 
@@ -73,10 +86,10 @@ def test_generated_tables(result_of, small, plan):
     assert_same(result_of(plan, small), run_sql(small, WHOLE[plan]))
 
 
-@pytest.mark.parametrize("plan", [plan for plan in WHOLE if plan.__module__ == timeline.__name__])
-def test_groups_that_span_tasks(spark, odd, many_slices, plan):
-    assert_same(plan(spark, odd).toArrow(), run_sql(odd, WHOLE[plan]))
-
-
-def test_odd_tables_give_every_plan_something_to_find(odd):
-    assert [plan.__name__ for plan, sql in {**WHOLE, **PARTIAL}.items() if not run_sql(odd, sql).num_rows] == []
+def test_the_paths_of_large_tables(spark, odd, as_if_large, subtests):
+    plans = [*(plan for plan in WHOLE if plan.__module__ == timeline.__name__), *WITH_HOT_JOINS]
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        results = list(pool.map(lambda plan: plan(spark, odd).toArrow(), plans))
+    for plan, found in zip(plans, results):
+        with subtests.test(plan.__name__):
+            assert_same(found, run_sql(odd, WHOLE[plan]))

@@ -4,12 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from signalframe.operators.catalog import attach_dataset
+from signalframe.joins import join_lookup
 from signalframe.operators.labels import match_ictal
 from signalframe.operators.recordings import SignalSettings, check_recordings
 from signalframe.operators.selection import Selection, select_chunks
 from signalframe.operators.signals import labelled_chunks
+from signalframe.operators.windows import superseded_chunks
 from signalframe.plans import catalog, exports, signals, summaries, timeline, working_store
 from signalframe.session import scratch_folder
 from signalframe.sources.snapshot import Snapshot
@@ -62,20 +64,21 @@ def test_the_error_budget_cuts_faults_down_before_its_shuffle(spark, odd):
     assert re.search("WindowGroupLimit.*Partial", plan_of(signals.error_budget(spark, odd)))
 
 
-def test_a_hot_patient_is_split_when_the_catalog_is_too_large_to_broadcast(spark):
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    chunks = spark.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 7, id % 1000) AS patient_id")
-    patients = spark.range(1000).selectExpr("id", "1L AS dataset_id")
-    datasets = spark.sql("SELECT 1L AS id, 'inv' AS name")
-    with settings(spark, large):
-        named = attach_dataset(chunks, patients, datasets).groupBy("patient_id", "dataset").max("id")
-        assert len(named.collect()) == 1000
-        assert "skew=true" in plan_of(named)
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
+    facts = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id % 100) END AS key")
+    names = spark.range(90).selectExpr("id AS key", "string(id) AS name")
+    joined = join_lookup(facts, names, "key", how)
+    assert "_salt" in plan_of(joined) and "Broadcast" not in plan_of(joined)
+    assert rows(joined) == rows(facts.join(names, "key", how))
+
+
+def test_the_copies_of_one_window_are_spread_over_tasks(spark, as_if_large):
+    position = ["if(id % 3 = 0, 7, id div 3) AS sample_id", "id div 99999 AS chunk_index", "0 AS channel_index"]
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        dropped = superseded_chunks(spark.range(90_000).selectExpr("id", *position))
+        per_task = [count for _, count in rows(dropped.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 60_000 and max(per_task) < 20_000
 
 
 def test_copies_of_a_seizure_and_of_a_window_are_never_paired(spark):
