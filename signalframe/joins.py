@@ -28,10 +28,10 @@ def _fits_task(rows: DataFrame) -> bool:
 
 
 def _salts_by_hash(rows: DataFrame, key_hash: str) -> dict[int, int]:
-    """Into how many pieces each frequent key must be cut, so that a piece is at most half a task's share."""
+    """Into how many pieces each frequent key must be cut, so that a piece is well under a task's share."""
     sketch = f"approx_top_k({key_hash}, {_MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
     frequent, n_rows = rows.selectExpr(sketch, "count(*)").first()
-    piece = n_rows // (2 * task_slots(rows.sparkSession)) + 1
+    piece = n_rows // (4 * task_slots(rows.sparkSession)) + 1
     return {hashed: count // piece + 1 for hashed, count in frequent if count > piece}
 
 
@@ -50,7 +50,7 @@ def join_salted(
     """An inner, left, semi or anti join that spreads the hot keys of `rows` by their column `spread_by`.
 
     Unless the rows fit in one task anyway, a sketch of the key columns finds the hot keys, null included.
-    Only those keys' rows of the table are copied.
+    Only those keys' rows of the table are copied. The sketch computes `rows`, so join the largest table first.
     """
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {dict(rows.dtypes)[key]})' for key in keys)})"
     salts = {} if spread_by in keys or _fits_task(rows) else _salts_by_hash(rows, key_hash)

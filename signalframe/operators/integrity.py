@@ -57,7 +57,7 @@ def check_integrity(tables: Tables) -> DataFrame:
         ),
         _breaches(
             "data_chunks",
-            _with_parent(_with_parent(chunks, "patient_id", patients), "sample_id", samples),
+            _with_parent(_with_parent(chunks, "sample_id", samples), "patient_id", patients),
             {
                 "null_key": "patient_id IS NULL OR seizure_state IS NULL OR data_type IS NULL",
                 "orphan": _orphaned("patient_id"),

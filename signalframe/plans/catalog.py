@@ -96,5 +96,5 @@ def classify_channels(spark: SparkSession, folder: str) -> DataFrame:
 def attach_electrodes(spark: SparkSession, folder: str) -> DataFrame:
     """Every chunk's recording file, electrode and dataset."""
     chunks, samples, patients, datasets = read_tables(spark, folder, "data_chunks", "samples", "patients", "datasets")
-    traced = catalog.attach_electrodes(catalog.attach_dataset(chunks, patients, datasets), samples)
+    traced = catalog.attach_dataset(catalog.attach_electrodes(chunks, samples), patients, datasets)
     return traced.select("id", "rec_id", "data_file", "electrode", "dataset")
