@@ -24,7 +24,7 @@ from signalframe.streaming.catalog import catalog_headers, collect_seizures, fol
 from signalframe.streaming.chunks import count_chunks, ingest_arrivals, label_arrivals
 from signalframe.streaming.inbox import read_inbox, watch_tree
 from signalframe.training import baselines, classifier, per_patient, sequence
-from signalframe.training.features import Task
+from signalframe.training.features import Task, sized
 from signalframe.training.model import LinearModel
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -178,7 +178,9 @@ def import_tables(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count what the store holds."""
     operator, *tables = REPORTS[args.name]
-    return operator(*map(Store.open(spark, args.store).read, tables))
+    store = Store.open(spark, args.store)
+    settings = [stored_settings(store)] if args.name == "completeness" else []
+    return operator(*map(store.read, tables), *settings)
 
 
 @command(STORE, argument("table", "which table", choices=[*STORE_TABLES, *SIDE_TABLES]))
@@ -254,7 +256,7 @@ def drop_reruns(spark: SparkSession, args: Namespace) -> DataFrame:
 def obsolete(spark: SparkSession, args: Namespace) -> None:
     """Print the files and folders that the store no longer uses, one per line, for purging."""
     for path in Store.open(spark, args.store).obsolete_paths():
-        print(path)
+        print(path.removeprefix("file:"))
 
 
 @command(
@@ -287,13 +289,17 @@ def export_tokens(spark: SparkSession, args: Namespace) -> None:
     argument("--model", "what to train", choices=MODELS, default="classifier"),
     argument("--epochs", "passes, for the models that have them", type=int, default=classifier.EPOCHS),
     argument("--positive-state", "the state to predict", type=int, default=PREICTAL),
-    argument("--values", "values per payload", type=int, default=SignalSettings.rate_hz),
+    argument("--values", "values per payload; by default what the store's settings give", type=int),
 )
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save a classifier of seizure states."""
-    task = Task(Selection(args.states, args.types), args.positive_state, args.values)
+    store = Store.open(spark, args.store)
+    chunks, n_values = store.read("data_chunks"), args.values or stored_settings(store).window_frames
+    task = Task(Selection(args.states, args.types), args.positive_state, n_values)
+    if args.model != "sequence" and sized(task.labelled(chunks), n_values).isEmpty():
+        raise ValueError(f"no selected chunk has {n_values} values")
     passes = {"epochs": args.epochs} if args.model in EPOCH_MODELS else {}
-    return MODELS[args.model](_chunks(spark, args), args.output, task, **passes)
+    return MODELS[args.model](chunks, args.output, task, **passes)
 
 
 @command(STORE, argument("model", "folder of a saved classifier"))

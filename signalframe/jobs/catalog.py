@@ -23,6 +23,7 @@ from signalframe.operators.seizure_lists import (
     parse_seizure_lines,
     placed_lists,
     rejected_lines,
+    unreadable_lists,
 )
 from signalframe.operators.selection import fetch_one
 from signalframe.session import in_parallel, local_rows, materialize
@@ -111,19 +112,9 @@ def _replace_seizures(store: Store, change: Change, listed: DataFrame, seizures:
     add_seizures(store, change, seizures)
 
 
-def _quarantine(
-    change: Change, files: list[DataFrame], folders: DataFrame, headers: DataFrame, lines: DataFrame
-) -> None:
+def _quarantine(change: Change, delivered: list[DataFrame], rejects: list[DataFrame]) -> None:
     """Record the delivery's rejects in place of whatever was recorded about the same paths before."""
-    paths = [folders.selectExpr("folder AS path"), *(table.select("path") for table in files)]
-    rejected_folders = folders.where(f"NOT {_LOADABLE}")
-    rejects = [
-        as_rejects(rejected_folders, "action", path="folder"),
-        as_rejects(_by_folder(misplaced_files(*files), rejected_folders, "anti"), "'misplaced'"),
-        rejected_headers(headers),
-        rejected_lines(lines),
-    ]
-    change.delete("rejected_files", reduce(DataFrame.union, paths))
+    change.delete("rejected_files", reduce(DataFrame.union, (files.select("path") for files in delivered)))
     change.append("rejected_files", reduce(DataFrame.union, rejects).hint("rebalance"))
 
 
@@ -143,8 +134,17 @@ def merge_delivery(store: Store, change: Change, header_files: DataFrame, seizur
         lambda: _merge_samples(store, change, loadable(accepted_headers(headers))),
         lambda: _replace_seizures(store, change, loadable(lists), loadable(accepted_seizures(lines))),
         lambda: _register(store, change, folders),
-        lambda: _quarantine(change, [header_files, seizure_lists], folders, headers, lines),
     )
+    rejected_folders = folders.where(f"NOT {_LOADABLE}")
+    misplaced = _by_folder(misplaced_files(header_files, seizure_lists), rejected_folders, "anti")
+    rejects = [
+        as_rejects(rejected_folders, "action", path="folder"),
+        as_rejects(misplaced, "'misplaced'"),
+        rejected_headers(headers),
+        unreadable_lists(seizure_lists),
+        rejected_lines(lines),
+    ]
+    _quarantine(change, [folders.selectExpr("folder AS path"), header_files, seizure_lists], rejects)
     return loaded.select("patient_id", "action").join(counts, "patient_id", "left").fillna(0)
 
 
@@ -175,8 +175,8 @@ def append_seizures(
         raise ValueError("give either a delivery's lists or one patient's list file")
     if seizure_lists is None:
         fetch_one(store.read("patients"), patient_id)
-        # The path in the quarantine must name the patient, or erasing them would miss it.
-        path = F.lit(f"appended/pat_{int(patient_id)}/seizure_list")
+        # The file stands as the root of a path that names the patient, so that erasing them finds its rejects.
+        path = F.lit(f"{list_file.replace('/', ':')}/pat_{int(patient_id)}/seizure_list")
         seizure_lists = store.spark.read.text(list_file, wholetext=True).toDF("content").withColumn("path", path)
     parsed = parse_seizure_lines(placed_lists(seizure_lists))
     catalogued = store.read("patients").selectExpr("id AS patient_id", "true AS catalogued")
@@ -185,5 +185,5 @@ def append_seizures(
     lines = materialize(matched.withColumn("status", status))
     with store.change() as change:
         last_id = add_seizures(store, change, accepted_seizures(lines))
-        change.upsert("rejected_files", rejected_lines(lines), ["path"])
+        _quarantine(change, [seizure_lists], [unreadable_lists(seizure_lists), rejected_lines(lines)])
     return last_id

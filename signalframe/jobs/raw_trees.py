@@ -129,7 +129,8 @@ def read_converted(spark: SparkSession, location: str) -> DataFrame:
     """Validate a converted tree, and return each recording's header values, `n_seizures` and file as `data`."""
     tree = RawTree.under(spark, location)
     headers, lines = validate_tree(tree)
-    signals = read_files(tree.read("signal_files")).selectExpr("path AS data_file", "content AS data")
+    data_files = tree.files.where("endswith(path, '.data')")
+    signals = read_files(data_files).selectExpr("path AS data_file", "content AS data")
     described = headers.join(lines.groupBy("patient_id").count(), "patient_id", "left")
     return join_payloads(described, signals, "data_file", spread_by="data_file").selectExpr(
         "patient_id", "start_ts", "num_samples", "duration_in_sec", "coalesce(count, 0) AS n_seizures", "data"

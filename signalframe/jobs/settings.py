@@ -6,7 +6,7 @@ from signalframe.operators.recordings import SignalSettings
 from signalframe.sources.store import Change, Store
 
 _PROPERTY = "signal_settings"
-_SHAPE_OF_A_CHUNK = ("rate_hz", "window_sec", "horizon_sec")
+_SHAPE_OF_A_CHUNK = ("rate_hz", "window_sec", "horizon_sec", "signed")
 
 
 def stored_settings(store: Store) -> SignalSettings:
@@ -17,9 +17,9 @@ def stored_settings(store: Store) -> SignalSettings:
 def settings_for_load(store: Store, wanted: SignalSettings | None) -> SignalSettings:
     """The `wanted` or else the stored settings. Refuses to mix chunks of different shapes in one table."""
     stored = stored_settings(store)
-    if wanted and _PROPERTY in store.properties and store.has_files("data_chunks"):
-        if any(getattr(wanted, name) != getattr(stored, name) for name in _SHAPE_OF_A_CHUNK):
-            raise ValueError(f"the stored chunks were made with {stored}; reset or relabel the store first")
+    differs = wanted and any(getattr(wanted, name) != getattr(stored, name) for name in _SHAPE_OF_A_CHUNK)
+    if differs and _PROPERTY in store.properties and not store.read("data_chunks").isEmpty():
+        raise ValueError(f"the stored chunks were made with {stored}; reset or relabel the store first")
     return wanted or stored
 
 

@@ -21,11 +21,19 @@ from signalframe.sources.store import Change, Store
 
 
 def add_recordings(
-    store: Store, change: Change, assessed: DataFrame, signal_files: DataFrame, settings: SignalSettings, replace: bool
+    store: Store,
+    change: Change,
+    assessed: DataFrame,
+    signal_files: DataFrame,
+    settings: SignalSettings,
+    replace_by: str | None = None,
 ) -> DataFrame:
-    """Add the chunks of the checked recordings whose `status` is `ok`. Returns all with their `action`."""
+    """Add the chunks of the checked recordings whose `status` is `ok`. Returns all with their `action`.
+
+    Stored chunks are kept, unless they share the column `replace_by` with one of the recordings.
+    """
     action = "if(status = 'ok', 'loaded', status)"
-    if store.has_files("data_chunks") and not replace:
+    if store.has_files("data_chunks") and not replace_by:
         stored = Keys(assessed.select("sample_id")).distinct_values(store.read("data_chunks"), "sample_id")
         assessed = assessed.join(stored.selectExpr("sample_id", "true AS done"), "sample_id", "left")
         action = f"if(done, 'kept', {action})"
@@ -34,8 +42,8 @@ def add_recordings(
         lambda: materialize(assessed.selectExpr("*", f"{action} AS action")),
         lambda: store.max_id("data_chunks"),
     )
-    if replace:
-        change.delete("data_chunks", recordings.select("patient_id"))
+    if replace_by:
+        change.delete("data_chunks", recordings.select(replace_by))
     pending = recordings.where("action = 'loaded'")
     chunks = labelled_chunks(pending, signal_files, store.read("seizures"), settings, after_id=last_id)
     change.append("data_chunks", chunks, arranged=True)
@@ -58,16 +66,17 @@ def load_signals(
     `replace`, the delivered patients lose all their old chunks instead. Other patients are not touched.
 
     A catalogued file that the delivery lacks is a fault. For a delivery that holds only the latest files,
-    `only_arrived` passes over the others.
+    `only_arrived` passes over the others, and leaves their chunks alone even with `replace`.
 
     Returns this load's rows of `load_report`: each recording's `fault`, and its `action`, which is `loaded`,
     `kept`, `failed`, or `skipped` after too many faults of its patient.
     """
     settings, signal_files = settings_for_load(store, settings), delivery.read("signal_files")
     checked = of_patients(check_recordings(store, signal_files, settings, only_arrived), patients)
+    replace_by = "sample_id" if only_arrived else "patient_id"
     with store.change() as change:
         assessed = apply_error_budget(checked, settings.max_faults)
-        return add_recordings(store, change, assessed, signal_files, settings, replace)
+        return add_recordings(store, change, assessed, signal_files, settings, replace_by if replace else None)
 
 
 def verify_keys(store: Store) -> None:

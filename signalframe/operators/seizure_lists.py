@@ -56,3 +56,8 @@ def accepted_seizures(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows for the other lines."""
     return as_rejects(lines.where("status != 'ok'"), "status", line_no="line_no", detail="line")
+
+
+def unreadable_lists(seizure_lists: DataFrame) -> DataFrame:
+    """Quarantine rows for lists without content, whose patients would otherwise pass for seizure-free."""
+    return as_rejects(placed_lists(seizure_lists).where("content IS NULL"), "'unreadable'")

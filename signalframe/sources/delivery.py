@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.session import tune
 from signalframe.sources.filesystem import Folder
-from signalframe.sources.tree import list_files, read_text_files
+from signalframe.sources.tree import list_files, measure_files, read_text_files
 
 # The names by which a tree's files are given to each table, strays such as `.HEAD` or `.data.partial` included.
 FILE_NAMES = {
@@ -35,7 +35,7 @@ class RawTree:
 
     def read(self, name: str) -> DataFrame:
         files = self.files.where(self.files.path.rlike(FILE_NAMES[name]))
-        return files if name == "signal_files" else read_text_files(files)
+        return measure_files(files) if name == "signal_files" else read_text_files(files)
 
 
 def with_size(signal_files: DataFrame) -> DataFrame:

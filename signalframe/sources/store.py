@@ -158,7 +158,7 @@ class Store:
 
         def check(table: Table) -> None:
             found, declared = table.columns, STORE_TABLES[table.name]
-            if table.parts:
+            if table.parts and not (table.retired and self.read(table.name).isEmpty()):
                 files = self.spark.read.options(basePath=f"{self.location}/{table.name}", mergeSchema=True)
                 found = dict(files.parquet(*(f"{self.location}/{part}" for part in table.parts)).drop("part").dtypes)
                 found.update({column: table.columns[column] for column in table.partition_by})

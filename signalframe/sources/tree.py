@@ -6,15 +6,18 @@ delivery has to account for all three. These functions use Arrow's file systems
 
 import itertools
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from signalframe.session import local_rows, materialize, task_slots
-from signalframe.sources.filesystem import Folder
+from signalframe.session import local_rows, task_slots
+from signalframe.sources.filesystem import Folder, scratch_table
 
 _ENTRIES = "location string, path string, modified_ts timestamp_ntz, n_bytes bigint"
 _ENTRY_FIELDS = {"location": pa.string(), "path": pa.string(), "modified_ts": pa.timestamp("us"), "n_bytes": pa.int64()}
@@ -69,30 +72,37 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     entries = local_rows(spark, [{"location": location, "path": name} for location, name in folders], _ENTRIES)
     for levels in _LISTING_STAGES:
         entries = _descend(entries, levels)
-    return materialize(entries)
+    return scratch_table(entries)
 
 
-def _contents(locations: pa.Array, paths: pa.Array) -> pa.Array:
-    mounts = Mounts()
+def _from_each_file(files: DataFrame, name: str, kind: str, get: Callable[[pa.NativeFile], Any]) -> DataFrame:
+    """Set a column from each opened file; null if it has gone or is locked. Other errors fail the task."""
+    arrow_kind = to_arrow_type(DataType.fromDDL(kind))
 
-    def content(location: str, path: str) -> bytes | None:
-        try:
-            with mounts[location].open_input_file(path) as stream:
-                return stream.read()
-        except (FileNotFoundError, PermissionError):
-            return None
-
-    return pa.array(map(content, locations.to_pylist(), paths.to_pylist()), pa.binary())
+    def fetch(locations: pa.Array, paths: pa.Array) -> pa.Array:
+        mounts = Mounts()
 
+        def value(location: str, path: str) -> Any:
+            try:
+                with mounts[location].open_input_file(path) as stream:
+                    return get(stream)
+            except (FileNotFoundError, PermissionError):
+                return None
 
-def read_files(files: DataFrame) -> DataFrame:
-    """Listed files, each small enough for one row, as `path`, `modified_ts` and binary `content`.
+        return pa.array(map(value, locations.to_pylist(), paths.to_pylist()), arrow_kind)
 
-    `content` is null for a file that has gone or is locked. Other errors fail the task, so it is retried.
-    """
-    content = F.arrow_udf(_contents, "binary")("location", "path")
     spread = files.repartition(task_slots(files.sparkSession), "path")
-    return spread.select("path", "modified_ts", content.alias("content"))
+    return spread.withColumn(name, F.arrow_udf(fetch, kind)("location", "path"))
+
+
+def measure_files(files: DataFrame) -> DataFrame:
+    """Listed files with `n_bytes` null for those that cannot be opened."""
+    return scratch_table(_from_each_file(files, "n_bytes", "bigint", lambda stream: stream.size()))
+
+
+def read_files(files: DataFrame) -> DataFrame:
+    """Listed files, each small enough for one row, as `path`, `modified_ts` and binary `content` or null."""
+    return _from_each_file(files, "content", "binary", lambda stream: stream.read()).drop("location", "n_bytes")
 
 
 def read_text_files(files: DataFrame) -> DataFrame:

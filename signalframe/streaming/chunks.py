@@ -30,7 +30,7 @@ def ingest_arrivals(signal_files: DataFrame, store: Store, settings: SignalSetti
     def apply(files: DataFrame, change: Change) -> None:
         recordings = materialize(check_recordings(store, files, settings, only_arrived=True))
         assessed = recordings.selectExpr("*", "if(fault IS NULL, 'ok', 'failed') AS status")
-        add_recordings(store, change, assessed, files, settings, replace=False)
+        add_recordings(store, change, assessed, files, settings)
         strays = files.select("path").join(recordings.selectExpr("data_file AS path"), "path", "anti")
         change.append("rejected_files", as_rejects(strays, "'uncatalogued'"))
 

@@ -5,6 +5,7 @@ Each step is one pass over the cached examples. Only sums the size of the model
 
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from signalframe.functions.payloads import VALUE_BYTES
 from signalframe.session import local_rows, task_slots
 from signalframe.sources.filesystem import Folder
+from signalframe.training.epochs import SavedEpochs
 from signalframe.training.features import Task, sized, usable_batches
 from signalframe.training.model import LinearModel, logistic
 from signalframe.training.passes import add_up
@@ -170,14 +172,10 @@ def fit_focal_epochs(
     `loss`, `mean_probability` and `parameter_norm` after each step, or no rows if a class is absent.
     """
     spark, state, history = chunks.sparkSession, None, []
-    folder = Folder(spark, output)
+    saved = SavedEpochs(spark, output)
     with _Examples(chunks, task) as examples:
+        saved.claim(model="focal", task=task, step_size=step_size, examples=examples.counts)
         for epoch in range(epochs + 1 if all(examples.counts) else 0):
-            name = f"epoch-{epoch:04d}.json"
-            if folder.exists(name):
-                state = folder.read_json(name)
-            else:
-                state = {"epoch": epoch, **_next_focal_state(examples, state, step_size)}
-                folder.write_json(name, state)
+            state = saved.load_or_train(epoch, partial(_next_focal_state, examples, state, step_size))
             history.append(state)
     return local_rows(spark, history[1:], "epoch int, loss double, mean_probability double, parameter_norm double")

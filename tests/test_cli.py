@@ -1,5 +1,7 @@
 """A data team's day on the command line, from a raw tree to an erased patient."""
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -48,7 +50,8 @@ def test_from_a_raw_tree_to_an_erased_patient(spark, tmp_path, capsys):
     run("erase-patients", store, 102)
     assert "still on disk" in capsys.readouterr().err
     run("obsolete", store)
-    assert "patient_id=102" in capsys.readouterr().out
+    listed = capsys.readouterr().out.splitlines()
+    assert any("patient_id=102" in path for path in listed) and all(map(os.path.exists, listed))
     run("check", store, "--save", f"{here}/breaches")
     assert saved("breaches") == []
     assert set(rows(Store.open(spark, store).read("data_chunks"), "patient_id")) == {(203,)}

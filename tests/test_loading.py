@@ -89,6 +89,8 @@ def test_merging_again_changes_nothing_and_keeps_ids(spark, odd):
     load_catalog(store, snapshot)
     first = [rows(store.read(name)) for name in CATALOG_TABLES]
     assert rows(store.read("samples").where("id = 1"), "start_ts") == [(at(-7),)]
+    quarantined = rows(store.read("rejected_files"), "path", "reason")
+    assert {("inv/pat_103/seizure_list", "unreadable"), ("inv/pat_1002/adm_1/1.head", "misplaced")} <= set(quarantined)
     assert all(len({row[0] for row in stored}) == len(stored) for stored in first)
     assert set(rows(load_catalog(store, snapshot), "action", "n_inserted")) == {("known", 0)}
     assert ("new",) not in rows(register_patients(store, snapshot), "action")
@@ -127,13 +129,24 @@ def test_a_delivery_of_only_the_latest_file(spark, tmp_path):
         "datasets": [{"id": 1, "name": "inv"}],
         "patients": [{"id": 1, "dataset_id": 1}],
         "samples": samples,
+        "data_chunks": [{"id": 1, "patient_id": 1, "sample_id": 99}],
         "signal_files": [file(samples[-1]["data_file"], raw(np.ones((256, 2))))],
     }
     snapshot = Snapshot(spark, write_snapshot(tmp_path, tables))
-    store = working_store(snapshot, attach=CATALOG_TABLES)
+    store = working_store(snapshot, attach=STORE_TABLES)
     assert rows(load_signals(store, snapshot), "action") == [("failed",)] * 6 + [("skipped",)]
     assert rows(load_signals(store, snapshot, only_arrived=True), "action") == [("loaded",)]
     assert rows(store.read("load_report"), "action") == [("failed",)] * 6 + [("loaded",)]
+    load_signals(store, snapshot, replace=True, only_arrived=True)
+    assert rows(store.read("data_chunks"), "id", "sample_id") == [(1, 99), (4, 6), (5, 6)]
+
+
+def test_files_that_cannot_be_opened_have_no_size_or_content(spark, tmp_path):
+    listed = RawTree.under(spark, write_tree(tmp_path, {"inv/a.data": b"12", "inv/pat_1/seizure_list": "#"}))
+    for path in ("inv/a.data", "inv/pat_1/seizure_list"):
+        (tmp_path / path).unlink()
+    assert rows(listed.read("signal_files"), "path", "n_bytes") == [("inv/a.data", None)]
+    assert rows(listed.read("seizure_lists"), "path", "content") == [("inv/pat_1/seizure_list", None)]
 
 
 def test_reloading_patients_twice_leaves_the_others_files_alone(spark, odd):

@@ -178,6 +178,8 @@ def test_a_failed_change_after_a_rewrite_leaves_the_store_readable(spark, snapsh
     with pytest.raises(KeyboardInterrupt), store.change():
         stop()
     assert rows(Store.open(spark, store.location).read("patients")) == [(2, 1)]
+    erasure.erase_patients(store, [2])
+    Store.open(spark, store.location).check_schemas()
 
 
 def test_a_stopped_erasure_deletes_nothing_and_a_rerun_finishes(spark, snapshot, monkeypatch):
