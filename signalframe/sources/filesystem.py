@@ -2,12 +2,17 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.session import scratch_folder
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 class Folder:
     """A folder on a Hadoop file system. Names given to its methods are relative to it."""
@@ -82,4 +87,17 @@ def write_table(rows: DataFrame, location: str, partition_by: tuple[str, ...] =
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared scratch space. Unlike a checkpoint's, their size is then known to the planner."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+    parent = _temporary_folder.get()
+    return write_table(rows, f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch tables that the block writes in a new folder, and remove that when the block ends."""
+    folder = Folder(spark, scratch_folder(spark, "temporary"))
+    outer = _temporary_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        folder.remove("")

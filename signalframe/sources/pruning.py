@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
+from signalframe.sources.filesystem import scratch_table
 
 # Up to this many ids become a filter; more are joined.
 MAX_LISTED_KEYS = 1000
 
+# A Bloom filter has at most this many 64-bit words, however many keys it stands for.
+MAX_FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD = 4
+
 
 def one_of(column: str, values: Iterable[int] | None) -> str:
     """SQL that matches the listed integers. No list matches every row, and an empty list none."""
@@ -19,6 +24,33 @@ def one_of(column: str, values: Iterable[int] | None) -> str:
     return f"{column} IN ({listed})" if listed else "false"
 
 
+class BloomFilter:
+    """Tells the rows that may equal a row of `keys` in its columns from those that cannot, without a shuffle.
+
+    It goes before a join, which then moves few rows but those that it wants. The filter is broadcast and has
+    a bounded size: the further the keys outnumber it, the more rows it lets through, but it never loses one.
+    """
+
+    def __init__(self, keys: DataFrame):
+        n_words = min(keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        hashed = f"xxhash64({', '.join(f'CAST({column} AS {kind})' for column, kind in keys.dtypes)})"
+        self._word = f"shiftrightunsigned({hashed}, 24) % {n_words}"
+        self._bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
+        words = keys.groupBy(F.expr(f"{self._word} AS _word")).agg(F.expr(f"bit_or({self._bits}) AS _set"))
+        self._words = F.broadcast(scratch_table(words))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._words, F.expr(f"_word = {self._word} AND (({self._bits}) & ~_set) = 0"), how)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """Every row that has one of the keys, and a few that do not."""
+        return self._join(rows, "semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are no candidates."""
+        return self._join(rows, "anti")
+
+
 class Keys:
     """A set of values of some columns, to keep or drop a table's rows by.
 
