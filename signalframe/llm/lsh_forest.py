@@ -1,0 +1,130 @@
+"""A MinHash LSH forest over word shingles (Bawa et al., 2005).
+
+A text's signature is cut into one *label* for each tree. A tree is its labels in sorted order, in which every node
+of the prefix trie is a run of neighbours. Texts are candidates if they share a node deep enough in any tree.
+
+How deep is found from the data. While it is signed, every text is also compared with a *probe*: a part of itself
+that is just similar enough to count. Starting from whole labels, the matched prefix is shortened, one tree at a
+time, until the target share of the probes is found and the theory promises as much.
+"""
+
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from signalframe.session import task_slots
+
+_SIGNATURE = {"shingle_set": pa.binary(), "n_shingles": pa.int64(), "labels": pa.binary(), "probe_step": pa.int32()}
+_DIGIT = np.dtype(">u2")
+_SHINGLES_PER_PASS = 1024
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def shingle_hashes(text: bytes, size: int) -> np.ndarray:
+    """The sorted, distinct 64-bit hashes of all runs of `size` words. A shorter text is one shingle."""
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
+    hashes = np.zeros(max(len(words) - size, 0) + 1, np.uint64)
+    for offset in range(min(size, len(words))):
+        hashes += words[offset : offset + len(hashes)]
+        hashes *= _MIXER
+    hashes.sort()
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+
+def _minima(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """The least value under each permutation of the 32-bit numbers, which is multiplication by an odd one."""
+    least, values = np.full(len(multipliers), np.iinfo(np.uint32).max, np.uint32), hashes.astype(np.uint32)
+    for start in range(0, len(values), _SHINGLES_PER_PASS):
+        np.minimum(least, (values[start : start + _SHINGLES_PER_PASS, None] * multipliers).min(axis=0), out=least)
+    return least
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Finds a pair of texts whose Jaccard similarity is `threshold` with a chance of at least `recall`.
+
+    More similar pairs are found more surely. More `trees` reach the recall with longer prefixes, and so with
+    fewer false candidates.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    recall: float = 0.9999
+    trees: int = 32
+    depth: int = 8
+    seed: int = 0
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.trees, self.depth) < 1:
+            raise ValueError("the threshold must be in (0, 1], and the sizes at least 1")
+        if self.expected_recall([1] * self.trees) < self.recall:
+            raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at this threshold")
+
+    def expected_recall(self, depths: list[int]) -> float:
+        return 1 - math.prod(1 - self.threshold**depth for depth in depths)
+
+    def sign(self, text: Column) -> Column:
+        """A struct of the `shingle_set`'s digest, `n_shingles`, all trees' `labels`, and the `probe_step`.
+
+        That is the number of shortenings after which the text and its probe first share a prefix.
+        """
+        multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=self.trees * self.depth, dtype=np.uint32)
+        multipliers |= 1
+
+        def signature(text: bytes) -> tuple:
+            hashes = shingle_hashes(text, self.shingle_words)
+            n_shared = math.ceil(self.threshold * len(hashes))
+            probe = _minima(hashes[:n_shared], multipliers)
+            whole = np.minimum(probe, _minima(hashes[n_shared:], multipliers))
+            matched = (probe == whole).reshape(self.trees, self.depth).cumprod(axis=1).sum(axis=1)
+            step = max((self.depth - 1 - matched.max()) * self.trees + matched.argmax() + 1, 0)
+            return xxhash.xxh3_128_digest(hashes), len(hashes), whole.astype(_DIGIT).tobytes(), step
+
+        def sign_texts(texts: pa.Array) -> pa.Array:
+            return pa.array(map(signature, texts.to_pylist()), pa.struct(_SIGNATURE))
+
+        fields = "shingle_set binary, n_shingles bigint, labels binary, probe_step int"
+        return F.arrow_udf(sign_texts, fields)(text.cast("binary"))
+
+    def shorten(self, probes_by_step: Mapping[int, int]) -> list[int]:
+        """The prefix length to match in each tree, given how many probes each shortening finds."""
+        depths, found, n_probes = [self.depth] * self.trees, 0, sum(probes_by_step.values())
+        for step in range(self.trees * (self.depth - 1)):
+            found += probes_by_step.get(step, 0)
+            if found >= self.recall * n_probes and self.expected_recall(depths) >= self.recall:
+                break
+            depths[step % self.trees] -= 1
+        return depths
+
+    def candidates(self, signed: DataFrame, depths: list[int]) -> DataFrame:
+        """Edges that connect the rows (a binary `key` and `labels`) which share a node at the given depths.
+
+        A node of n rows gives about n edges, not n squared. The trees are sorted in ranges and scanned in
+        batches, so a crowded node is spread over tasks. Its pieces meet at a vertex named after the node.
+        """
+        width = self.depth * _DIGIT.itemsize
+        labels = F.array(*(F.substring("labels", 1 + tree * width, width) for tree in range(self.trees)))
+        leaves = signed.select("key", F.posexplode(labels).alias("tree", "label"))
+        order = "tree", "label", "key"
+        trees = leaves.repartitionByRange(task_slots(signed.sparkSession), *order).sortWithinPartitions(*order)
+        counted = np.arange(self.depth) < np.array(depths)[:, None]
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                tree, keys = batch["tree"].to_numpy(), batch["key"]
+                digits = np.frombuffer(b"".join(batch["label"].to_numpy(zero_copy_only=False)), _DIGIT)
+                nodes = np.column_stack([tree, digits.reshape(len(tree), -1) * counted[tree]])
+                opens = np.append(True, (nodes[1:] != nodes[:-1]).any(axis=1))
+                firsts = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+                yield pa.record_batch({"a": keys.filter(~opens), "b": keys.take(firsts[~opens])})
+                # Longer than any key and above all of them, so that such a vertex is never a component's root.
+                names = pa.array([b"\xff" * 16 + node.tobytes() for node in nodes[[0, -1]]], keys.type)
+                yield pa.record_batch({"a": names, "b": keys.take(firsts[[0, -1]])})
+
+        return trees.mapInArrow(scan, "a binary, b binary")

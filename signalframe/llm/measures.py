@@ -1,0 +1,75 @@
+"""Counts over one whole text, as SQL expressions that take no more than `n log n` steps."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from signalframe.llm.columns import WORD, bind, count_of, without_white_space, words_of
+
+REPEAT_WINDOW = 5
+
+
+def n_repeats(values: Column) -> Column:
+    """How many elements of an array equal an earlier one."""
+    return bind(values, lambda values: F.size(values) - F.size(F.array_distinct(values))).cast("long")
+
+
+def n_dup_lines(text: Column) -> Column:
+    """Lines that hold a word and equal an earlier line."""
+    return n_repeats(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+
+
+def word_windows(words: Column, size: int) -> Column:
+    """Every run of `size` words, joined by spaces."""
+
+    def windows(words: Column) -> Column:
+        firsts = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
+        return F.transform(firsts, lambda first, at: F.concat_ws(" ", first, *(words[at + k] for k in range(1, size))))
+
+    return bind(words, windows)
+
+
+def n_repeat_words(text: Column) -> Column:
+    """Words that lie in a five-word window which the text holds more than once, its first occurrence included."""
+
+    def starts_of_repeats(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (entry.window == F.get(ordered, at - 1).window) | (entry.window == F.get(ordered, at + 1).window)
+
+        return F.sort_array(F.filter(ordered, has_twin).start)
+
+    def words_covered(starts: Column) -> Column:
+        # Each window adds the words by which it reaches past the one before it. The first has none before it.
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+
+    def count(windows: Column) -> Column:
+        entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
+        covered = bind(bind(F.sort_array(entries), starts_of_repeats), words_covered)
+        return F.when(n_repeats(windows) > 0, covered).otherwise(0)
+
+    return bind(word_windows(words_of(text), REPEAT_WINDOW), count).cast("long")
+
+
+MEASURES: dict[str, Callable[[Column], Column]] = {
+    "n_words": lambda text: count_of(text, WORD),
+    "word_chars": lambda text: F.length(without_white_space(text)).cast("long"),
+    "n_symbols": lambda text: count_of(text, r"[#*$%&|<>]"),
+    "n_capitals": lambda text: count_of(text, r"\p{Lu}"),
+    "n_non_letters": lambda text: count_of(text, r"[^\p{L}\s\p{M}]"),
+    "n_lines": lambda text: count_of(text, r"\S[^\n]*"),
+    "n_dup_lines": n_dup_lines,
+    "n_repeat_words": n_repeat_words,
+}
+
+
+class Measures(dict):
+    """The `MEASURES` of a `text` by name: those given are at hand, and any other is computed where it is used."""
+
+    def __init__(self, text: Column, **at_hand: Column):
+        super().__init__(at_hand)
+        self.text = text
+
+    def __missing__(self, name: str) -> Column:
+        return MEASURES[name](self.text)

@@ -1,0 +1,118 @@
+"""Each operator with its production settings, over a whole table of a folder of `NAME.parquet` tables.
+
+Whatever a plan writes goes to a new folder under `spark.checkpoint.dir`.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from signalframe.llm import quality_rules, warc
+from signalframe.llm.byte_bpe import ByteBpe
+from signalframe.llm.columns import pack, text_of, unpack
+from signalframe.llm.exact_dedup import mark_copies
+from signalframe.llm.jaccard_join import link_similar
+from signalframe.llm.language_id import identify_languages, train_language_model
+from signalframe.llm.measures import Measures
+from signalframe.llm.mixing import Mixer, Source, Weights
+from signalframe.llm.quality_classifier import train_quality_classifier
+from signalframe.llm.sharding import write_shards
+from signalframe.session import scratch_folder, tune
+from signalframe.sources.filesystem import scratch_table
+
+N_SHARDS = 24
+ROW_OVERHEAD_BYTES = 8
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return tune(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+
+
+def rotating_weights(sources: list[Source]) -> Weights:
+    """The sources weigh 1, 2 and 3 in turn."""
+    return {source: position % 3 + 1 for position, source in enumerate(sources)}
+
+
+def tokenized(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """Every row, with its `token_ids`, `n_tokens`, and digests of the decimal ids and of the bytes they decode to."""
+    ids = F.col("ids")
+    return unpack(
+        pack(docs, ids=tokenizer.encode(text_of("text"))),
+        token_ids=ids,
+        n_tokens=F.size(ids).cast("long"),
+        ids_sha256=F.sha2(F.array_join(ids.cast("array<string>"), " "), 256),
+        decoded_sha256=F.sha2(tokenizer.decode(ids), 256),
+    )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts, of which the longest original stays."""
+    return mark_copies(read_table(spark, folder, "documents"), prefer_longest=True, carry=["doc_id"])
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document encoded and decoded again, as digests."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return tokenized(docs, ByteBpe(spark)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and describe each from what is read back."""
+    location = scratch_folder(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), location)
+    records = warc.read_archives(spark, f"{location}/archives")
+    measured = records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload", "url")
+    resolved = warc.resolve_revisits(scratch_table(measured), "payload_bytes", "payload_digest")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 over five-word shingles."""
+    return link_similar(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to shards of equal row counts, and describe each from what is read back."""
+    shards = write_shards(read_table(spark, folder, "documents"), scratch_folder(spark, "shards"), N_SHARDS)
+    return shards.select(
+        "doc_id",
+        (F.octet_length(text_of("text")).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text_of("text").cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, whether it fails one of the two basic rules, and whether it passes them all."""
+    docs = read_table(spark, folder, "documents")
+    names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    cascade = quality_rules.order_rules(quality_rules.estimate_rules(docs))
+    judged = quality_rules.judge_documents(docs, cascade, report=names)
+    measures = Measures(text_of("text"), **{name: F.col(name) for name in names})
+    base_failed = quality_rules.TOO_SHORT.rejects(measures) | quality_rules.REPEATED_PASSAGES.rejects(measures)
+    return judged.select("doc_id", *names, base_failed.alias("base_failed"), "kept")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of the corpus's own size takes of each document."""
+    docs, mixer = read_table(spark, folder, "documents"), Mixer()
+    [quotas] = mixer.plan(docs, rotating_weights)
+    marked = mixer.mark(docs, quotas)
+    return marked.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score under a classifier that the corpus's own weak labels trained."""
+    docs = read_table(spark, folder, "documents")
+    return train_quality_classifier(docs).score(docs).select("doc_id", "score", "kept")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out.eqNullSafe(2))
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")

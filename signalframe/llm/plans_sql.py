@@ -1,0 +1,28 @@
+"""What some of the plans return, in plain DuckDB SQL."""
+
+EXACT_COPIES = r"""
+WITH normalised AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_points,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER ranked AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
+    row_number() OVER ranked = 1 AS kept, sha256(content) AS text_sha256
+FROM normalised
+WINDOW ranked AS (PARTITION BY content ORDER BY n_points DESC, doc_id)
+"""
+
+ARCHIVE_ROUND_TRIP = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            (('0x' || substr(sha1(payload), i // 8 * 10 + 1, 10))::BIGINT >> (35 - i % 8 * 5) & 31) + 1
+        ] FOR i IN range(32)
+    ], '') AS payload_digest,
+    if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
+FROM payloads
+"""
