@@ -1,6 +1,7 @@
 """Load, inspect, maintain and train on a store of labelled EEG and ECG chunks."""
 
 import sys
+import time
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.jobs import catalog, erasure, exports, maintenance, signals
 from signalframe.jobs.raw_trees import deliver_annotations
-from signalframe.jobs.settings import stored_settings
+from signalframe.jobs.settings import stored_settings, stored_width
 from signalframe.operators import integrity, summary
 from signalframe.operators.batching import PAGE_SIZE, PATIENT_BATCH_SIZE, TOKEN_BATCH_SIZE
 from signalframe.operators.recordings import SignalSettings
@@ -22,7 +23,7 @@ from signalframe.sources.snapshot import Snapshot, Tables
 from signalframe.sources.store import Store
 from signalframe.streaming.catalog import catalog_headers, collect_seizures, follow_delivery, pair_files, track_sessions
 from signalframe.streaming.chunks import count_chunks, ingest_arrivals, label_arrivals
-from signalframe.streaming.inbox import read_inbox, watch_tree
+from signalframe.streaming.inbox import catch_up_with_tree, read_inbox
 from signalframe.training import baselines, classifier, per_patient, sequence
 from signalframe.training.features import Task, sized
 from signalframe.training.model import LinearModel
@@ -146,11 +147,20 @@ def load_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     SOME_PATIENTS,
     argument("--replace", "drop the delivered patients' old chunks", action="store_true"),
     argument("--only-arrived", "do not count files that the delivery lacks as faults", action="store_true"),
+    argument("--wave-bytes", "raw bytes to publish at a time", type=int, default=signals.WAVE_BYTES),
 )
 def load_signals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the chunks of the delivered patients' recordings that have none yet."""
     store, delivery = Store.open(spark, args.store), _delivery(spark, args)
-    return signals.load_signals(store, delivery, _settings(args, store), args.replace, args.patients, args.only_arrived)
+    options = args.replace, args.patients, args.only_arrived, args.wave_bytes
+    return signals.load_signals(store, delivery, _settings(args, store), *options)
+
+
+@command(STORE, *DELIVERY, *SIGNAL, argument("--exclude", "patients to leave out", type=int, nargs="*", default=()))
+def extend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a delivery's new patients, catalog and signals, and change no stored row."""
+    settings = _settings(args, Store.open(spark, args.store))
+    return signals.extend_store(spark, _delivery(spark, args), args.store, settings, args.exclude)
 
 
 @command(STORE, *DELIVERY, argument("--patient-id", "one patient", type=int), argument("--list-file", "their list"))
@@ -224,7 +234,7 @@ def outside_cohort(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the catalogued patients who hold chunks but are not in the cohort."""
     store = Store.open(spark, args.store)
     if args.delete:
-        return erasure.prune_to_cohort(store, args.cohort)
+        return erasure.prune_to_cohort(store, args.cohort)[0]
     return patients_outside_cohort(store.read("patients"), store.read("data_chunks"), args.cohort)
 
 
@@ -252,6 +262,19 @@ def drop_reruns(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.drop_rerun_chunks(Store.open(spark, args.store))
 
 
+@command(STORE)
+def trace_legacy(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give old chunks their file, channel and time back, and list the patients for whom that fails."""
+    return maintenance.trace_legacy_chunks(Store.open(spark, args.store))
+
+
+@command(STORE, OUTPUT)
+def unmix_legacy(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write old 64-value chunks with their channels set apart, and count those that cannot be repaired."""
+    _, set_aside = maintenance.unmix_legacy_chunks(Store.open(spark, args.store), args.output)
+    return set_aside.groupBy("reason").count()
+
+
 @command(STORE)
 def obsolete(spark: SparkSession, args: Namespace) -> None:
     """Print the files and folders that the store no longer uses, one per line, for purging."""
@@ -289,17 +312,30 @@ def export_tokens(spark: SparkSession, args: Namespace) -> None:
     argument("--model", "what to train", choices=MODELS, default="classifier"),
     argument("--epochs", "passes, for the models that have them", type=int, default=classifier.EPOCHS),
     argument("--positive-state", "the state to predict", type=int, default=PREICTAL),
-    argument("--values", "values per payload; by default what the store's settings give", type=int),
+    argument("--values", "values per payload; needed only if the store has several widths", type=int),
+    argument("--shards", "tasks that train the sequence model", type=int, default=sequence.Schedule.shards),
+    argument("--average-every", "batches between their averages", type=int, default=sequence.Schedule.average_every),
 )
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save a classifier of seizure states."""
     store = Store.open(spark, args.store)
-    chunks, n_values = store.read("data_chunks"), args.values or stored_settings(store).window_frames
-    task = Task(Selection(args.states, args.types), args.positive_state, n_values)
-    if args.model != "sequence" and sized(task.labelled(chunks), n_values).isEmpty():
-        raise ValueError(f"no selected chunk has {n_values} values")
-    passes = {"epochs": args.epochs} if args.model in EPOCH_MODELS else {}
-    return MODELS[args.model](chunks, args.output, task, **passes)
+    chunks, task = store.read("data_chunks"), Task(Selection(args.states, args.types), args.positive_state)
+    options = {"epochs": args.epochs} if args.model in EPOCH_MODELS else {}
+    if args.model == "sequence":
+        options["schedule"] = sequence.Schedule(args.shards, args.average_every)
+    else:
+        task = replace(task, n_values=args.values or stored_width(store))
+        if not task.n_values:
+            raise ValueError("the store's payloads have no single width; choose one with --values")
+        if sized(task.labelled(chunks), task.n_values).isEmpty():
+            raise ValueError(f"no selected chunk has {task.n_values} values")
+    return MODELS[args.model](chunks, args.output, task, **options)
+
+
+@command(STORE, argument("model", "folder of a saved sequence model"), OUTPUT)
+def score_sequences(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write every chunk's pre-seizure probability under the recurrent network."""
+    return sequence.write_sequence_scores(_chunks(spark, args), args.model, args.output)
 
 
 @command(STORE, argument("model", "folder of a saved classifier"))
@@ -314,13 +350,20 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     argument("inbox", "folder under which each table's Parquet files land"),
     argument("--tree", "the inbox holds raw dataset roots instead", action="store_true"),
     argument("--once", "stop when all that has arrived is done", action="store_true"),
+    argument("--pause-sec", "time between two listings of a tree", type=float, default=60),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job, going on from where it last stopped."""
     job, *tables = STREAMS[args.name]
-    read = watch_tree if args.tree else read_inbox
-    writer = job(*(read(spark, args.inbox, table) for table in tables), Store.create(spark, args.store))
-    (writer.trigger(availableNow=True) if args.once else writer).start().awaitTermination()
+    store = Store.create(spark, args.store)
+    if not args.tree:
+        writer = job(*(read_inbox(spark, args.inbox, table) for table in tables), store)
+        (writer.trigger(availableNow=True) if args.once else writer).start().awaitTermination()
+        return
+    catch_up_with_tree(job, store, _existing(spark, args.inbox), *tables)
+    while not args.once:
+        time.sleep(args.pause_sec)
+        catch_up_with_tree(job, store, args.inbox, *tables)
 
 
 def build_parser() -> ArgumentParser:

@@ -4,7 +4,7 @@ Whatever cannot be loaded goes to the store's `rejected_files` table with a reas
 """
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from signalframe.operators.seizure_lists import (
     rejected_lines,
     unreadable_lists,
 )
-from signalframe.operators.selection import fetch_one
+from signalframe.operators.selection import Patients, fetch_one, patient_frame
 from signalframe.session import in_parallel, local_rows, materialize
 from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.snapshot import Tables
@@ -39,10 +39,10 @@ def register_datasets(store: Store, change: Change, names: Iterable[str]) -> dic
     names = sorted(set(names))
     if not all(names):
         raise ValueError("a dataset needs a name")
-    ids, last_id = {}, 0
+    ids, last_id = {}, store.max_id("datasets")
     if names and store.has_files("datasets"):
         lowest = [F.min(F.when(F.col("name") == name, F.col("id"))) for name in names]
-        *stored, last_id = store.read("datasets").agg(*lowest, F.expr("coalesce(max(id), 0)")).first()
+        stored = store.read("datasets").agg(*lowest).first()
         ids = {name: stored_id for name, stored_id in zip(names, stored) if stored_id is not None}
     added = {name: new_id for new_id, name in enumerate((name for name in names if name not in ids), last_id + 1)}
     if added:
@@ -118,36 +118,69 @@ def _quarantine(change: Change, delivered: list[DataFrame], rejects: list[DataFr
     change.append("rejected_files", reduce(DataFrame.union, rejects).hint("rebalance"))
 
 
+class _ParsedDelivery:
+    """A delivery's patient folders, compared with the catalog, and its parsed headers and seizure lines."""
+
+    def __init__(self, store: Store, header_files: DataFrame, seizure_lists: DataFrame):
+        self._files = header_files, seizure_lists
+        self.lists = placed_lists(seizure_lists).where("content IS NOT NULL")
+        self.folders, self._headers, self._lines = in_parallel(
+            store.spark,
+            lambda: _assess_folders(store, header_files, seizure_lists),
+            lambda: materialize(parse_headers(header_files)),
+            lambda: materialize(parse_seizure_lines(self.lists)),
+        )
+
+    def headers_in(self, folders: DataFrame) -> DataFrame:
+        return _by_folder(accepted_headers(self._headers), folders, "semi")
+
+    def seizures_in(self, folders: DataFrame) -> DataFrame:
+        return _by_folder(accepted_seizures(self._lines), folders, "semi")
+
+    def quarantine_rejects(self, change: Change) -> None:
+        rejected_folders = self.folders.where(f"NOT {_LOADABLE}")
+        rejects = [
+            as_rejects(rejected_folders, "action", path="folder"),
+            as_rejects(_by_folder(misplaced_files(*self._files), rejected_folders, "anti"), "'misplaced'"),
+            rejected_headers(self._headers),
+            unreadable_lists(self._files[1]),
+            rejected_lines(self._lines),
+        ]
+        _quarantine(change, [self.folders.selectExpr("folder AS path"), *self._files], rejects)
+
+
 def merge_delivery(store: Store, change: Change, header_files: DataFrame, seizure_lists: DataFrame) -> DataFrame:
     """The work of `load_catalog`, as part of a change."""
-    lists = placed_lists(seizure_lists).where("content IS NOT NULL")
-    folders, headers, lines = in_parallel(
-        store.spark,
-        lambda: _assess_folders(store, header_files, seizure_lists),
-        lambda: materialize(parse_headers(header_files)),
-        lambda: materialize(parse_seizure_lines(lists)),
-    )
-    loaded = folders.where(_LOADABLE)
-    loadable = partial(_by_folder, folders=loaded, how="semi")
+    parsed = _ParsedDelivery(store, header_files, seizure_lists)
+    loaded = parsed.folders.where(_LOADABLE)
     counts, *_ = in_parallel(
         store.spark,
-        lambda: _merge_samples(store, change, loadable(accepted_headers(headers))),
-        lambda: _replace_seizures(store, change, loadable(lists), loadable(accepted_seizures(lines))),
-        lambda: _register(store, change, folders),
+        lambda: _merge_samples(store, change, parsed.headers_in(loaded)),
+        lambda: _replace_seizures(store, change, _by_folder(parsed.lists, loaded, "semi"), parsed.seizures_in(loaded)),
+        lambda: _register(store, change, parsed.folders),
+        lambda: parsed.quarantine_rejects(change),
     )
-    rejected_folders = folders.where(f"NOT {_LOADABLE}")
-    misplaced = _by_folder(misplaced_files(header_files, seizure_lists), rejected_folders, "anti")
-    rejects = [
-        as_rejects(rejected_folders, "action", path="folder"),
-        as_rejects(misplaced, "'misplaced'"),
-        rejected_headers(headers),
-        unreadable_lists(seizure_lists),
-        rejected_lines(lines),
-    ]
-    _quarantine(change, [folders.selectExpr("folder AS path"), header_files, seizure_lists], rejects)
     return loaded.select("patient_id", "action").join(counts, "patient_id", "left").fillna(0)
 
 
+def add_new_patients(
+    store: Store, change: Change, header_files: DataFrame, seizure_lists: DataFrame, exclude: Patients = ()
+) -> dict[str, int]:
+    """Append the patients whom the catalog lacks, except those in `exclude`, with their recordings and seizures.
+
+    Returns how many `samples` and `seizures` that makes. Their ids follow `Store.max_id` without gaps.
+    """
+    parsed = _ParsedDelivery(store, header_files, seizure_lists)
+    new = parsed.folders.where("action = 'new'").join(patient_frame(store.spark, exclude), "patient_id", "anti")
+    headers, seizures = parsed.headers_in(new), parsed.seizures_in(new)
+    _register(store, change, new)
+    samples = assign_ids(headers, ["path"], after=store.max_id("samples"))
+    change.append("samples", samples.withColumnRenamed("patient_id", "pat_id"))
+    add_seizures(store, change, seizures)
+    parsed.quarantine_rejects(change)
+    return {"samples": headers.count(), "seizures": seizures.count()}
+
+
 def load_catalog(store: Store, delivery: Tables) -> DataFrame:
     """Merge a delivery into the catalog, be it empty or not.
 

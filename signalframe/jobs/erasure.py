@@ -1,8 +1,10 @@
 """Deleting patients' data.
 
 Each job is one store change: a stop leaves everything or nothing deleted, never an orphan, and running it
-again is harmless. In a store partitioned by patient no chunk is rewritten. Files from earlier runs that held
-deleted rows are listed by `Store.obsolete_paths`.
+again is harmless. In a store partitioned by patient no chunk is rewritten.
+
+The rows leave the tables at once, but what earlier runs wrote stays on disk. So each job returns the paths that
+still await a purge: the deletion is finished only when they are gone.
 """
 
 from pyspark.sql import DataFrame
@@ -13,30 +15,31 @@ from signalframe.operators.selection import Patients, of_patients, patient_frame
 from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.store import Change, Store
 
-_PAYLOAD_TABLES = ("data_chunks", "rejected_chunks")
+_CHUNK_TABLES = ("data_chunks", "rejected_chunks", "loaded_samples")
+_REPORTS = ("load_report", "header_progress", "chunk_counts", "chunk_labels", "untraced_patients")
 
 # The column that names the patient in each table that has any of their data, as an id or within a path.
 _PATIENT_KEYS = {
     "patients": "id",
     **dict.fromkeys(["samples", "seizures", "sessions"], "pat_id"),
-    **dict.fromkeys([*_PAYLOAD_TABLES, "load_report", "header_progress", "chunk_counts", "chunk_labels"], "patient_id"),
+    **dict.fromkeys([*_CHUNK_TABLES, *_REPORTS], "patient_id"),
 }
-_PATIENT_PATHS = {"rejected_files": "path", "ready_recordings": "stem"}
+_PATIENT_PATHS = {"rejected_files": "path", "ready_recordings": "stem", "waiting_files": "stem"}
 
 
-def delete_patient_chunks(store: Store, patients: Patients) -> None:
+def delete_patient_chunks(store: Store, patients: Patients) -> list[str]:
     """Delete the patients' chunks, quarantined ones too, and keep their catalog rows."""
     listed = patient_frame(store.spark, patients)
     with store.change() as change:
-        for table in _PAYLOAD_TABLES:
+        for table in _CHUNK_TABLES:
             change.delete(table, listed)
+    return store.obsolete_paths()
 
 
-def prune_to_cohort(store: Store, cohort: Patients) -> DataFrame:
-    """Delete the chunks of every catalogued patient outside `cohort`. Returns those patients."""
+def prune_to_cohort(store: Store, cohort: Patients) -> tuple[DataFrame, list[str]]:
+    """Delete the chunks of every catalogued patient outside `cohort`. Returns those patients, and the paths."""
     outside = scratch_table(patients_outside_cohort(store.read("patients"), store.read("data_chunks"), cohort))
-    delete_patient_chunks(store, outside)
-    return outside
+    return outside, delete_patient_chunks(store, outside)
 
 
 def _cascade(store: Store, change: Change, patients: DataFrame) -> None:
@@ -48,16 +51,18 @@ def _cascade(store: Store, change: Change, patients: DataFrame) -> None:
             change.delete(table, of_patients(owned, patients.toDF("patient_id")).select(path))
 
 
-def erase_patients(store: Store, patients: Patients) -> None:
+def erase_patients(store: Store, patients: Patients) -> list[str]:
     """Delete the patients with their recordings, seizures, chunks and reports, whether catalogued or not."""
     with store.change() as change:
         _cascade(store, change, patient_frame(store.spark, patients))
+    return store.obsolete_paths()
 
 
-def withdraw_dataset(store: Store, name: str) -> None:
+def withdraw_dataset(store: Store, name: str) -> list[str]:
     """Delete every dataset of exactly that name, with its patients and everything under them."""
     datasets = store.read("datasets").where(F.col("name") == name).select("id")
     patients = store.read("patients").join(datasets.toDF("dataset_id"), "dataset_id", "semi").select("id")
     with store.change() as change:
         change.delete("datasets", datasets)
         _cascade(store, change, patients)
+    return store.obsolete_paths()

@@ -42,7 +42,7 @@ def export_patient_batches(
     def write_examples() -> DataFrame:
         decodable = assessed.where("status = 'ok'").select("id", "patient_id", "seizure_state", "data_type", "data")
         placed = shuffled_patient_batches(decodable, page_size, batch_size, seed)
-        examples = transform_examples(placed.repartitionByRange("patient_id", "ordinal"), transform)
+        examples = transform_examples(placed, transform)
         return write_table(examples.sortWithinPartitions("patient_id", "ordinal"), f"{output}/examples", BY_PATIENT)
 
     return in_parallel(chunks.sparkSession, write_examples, lambda: _set_aside(assessed, output))[0]

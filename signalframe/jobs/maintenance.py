@@ -4,14 +4,18 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from signalframe.jobs.settings import record_settings, stored_settings
+from signalframe.jobs.settings import record_import, record_settings, stored_settings
 from signalframe.joins import join_lookup
-from signalframe.operators.labels import label_chunks
-from signalframe.operators.windows import superseded_chunks
+from signalframe.operators import legacy
+from signalframe.operators.labels import label_chunks, restate_chunks
+from signalframe.operators.windows import payload_width, superseded_chunks
 from signalframe.schemas import SIGNAL_TYPES, STATES, STORE_TABLES
-from signalframe.sources.filesystem import scratch_table
-from signalframe.sources.snapshot import Snapshot
+from signalframe.session import in_parallel
+from signalframe.sources.filesystem import scratch_table, temporary_tables, write_table
+from signalframe.sources.pruning import Keys
+from signalframe.sources.snapshot import Tables
 from signalframe.sources.store import Store
 
 # What a chunk must satisfy to have a place under each partition column. Stated as ranges, the rules let the
@@ -24,34 +28,37 @@ _FITS = {
 
 
 def import_tables(
-    store: Store, snapshot: Snapshot, copy: Iterable[str] = tuple(STORE_TABLES), attach: Iterable[str] = ()
+    store: Store, source: Tables, names: Iterable[str] = tuple(STORE_TABLES), n_values: int | None = None
 ) -> None:
-    """Make a snapshot's tables those of the store, every row unchanged.
+    """Copy tables into the store in place of its own, every row unchanged.
 
-    Tables in `attach` are read where they lie, and only the files that a later change touches are copied.
+    The store records how many values the payloads hold. Unless `n_values` says so, that is measured.
     """
     with store.change() as change:
-        for name in copy:
-            change.replace(name, snapshot.read(name))
-        for name in attach:
-            change.attach(name, snapshot.location(name))
+        for name in names:
+            change.replace(name, source.read(name))
+            if name == "data_chunks":
+                record_import(change, n_values or payload_width(source.read(name)))
 
 
-def relayout_chunks(store: Store, layout: Sequence[str]) -> None:
+def relayout_chunks(store: Store, layout: Sequence[str], source: Tables | None = None) -> None:
     """Rewrite the chunk table with other partition columns. The old table serves until the new is complete.
 
-    Chunks with an unknown patient or code in such a column move to `rejected_chunks` unchanged.
+    Chunks with an unknown patient or code in such a column move to `rejected_chunks` unchanged. With a `source`,
+    its chunks and patients are read instead, which migrates exported tables in one step.
     """
     if not set(layout) <= set(_FITS):
         raise ValueError(f"chunks can be partitioned by {list(_FITS)}, not by {layout}")
-    chunks = store.read("data_chunks")
+    chunks = (source or store).read("data_chunks")
     if "patient_id" in layout:
-        catalogued = store.read("patients").selectExpr("id AS patient_id", "true AS catalogued")
+        catalogued = (source or store).read("patients").selectExpr("id AS patient_id", "true AS catalogued")
         chunks = join_lookup(chunks, catalogued, "patient_id", "left")
     fits = " AND ".join(f"{column} IS NOT NULL AND {_FITS[column]}" for column in layout) or "true"
     with store.change() as change:
         change.replace("data_chunks", chunks.where(fits), partition_by=layout)
         change.append("rejected_chunks", chunks.where(f"NOT ({fits})").hint("rebalance"))
+        if source:
+            record_import(change, None)
 
 
 def compact(store: Store, name: str) -> None:
@@ -62,26 +69,76 @@ def compact(store: Store, name: str) -> None:
 
 
 def relabel_chunks(store: Store, horizon_sec: int | None = None) -> DataFrame:
-    """Bring stored states in line with the seizures, rewriting only the files that hold a stale one.
+    """Bring stored states in line with the seizures, rewriting only the partitions that hold a stale one.
 
     A new `horizon_sec` becomes the store's. Returns the changes: `id`, `patient_id`, `old_state`, `new_state`.
     """
     settings = stored_settings(store)
     if horizon_sec is not None:
         settings = replace(settings, horizon_sec=horizon_sec)
-    chunks, seizures = store.read("data_chunks"), store.read("seizures")
-    labelled = label_chunks(chunks, seizures, settings.horizon_sec, settings.window_sec)
-    stale = labelled.where("NOT state <=> seizure_state")
-    changed = scratch_table(stale.selectExpr("id", "patient_id", "seizure_state AS old_state", "state AS new_state"))
+    rule = store.read("seizures"), settings.horizon_sec, settings.window_sec
+    labelled = label_chunks(store.read("data_chunks").drop("data"), *rule)
+    stale = scratch_table(labelled.where("NOT state <=> seizure_state"))
+    touched = store.partitions_of("data_chunks", stale)
     with store.change() as change:
-        change.update("data_chunks", changed.selectExpr("id", "new_state AS seizure_state"))
+        restated = restate_chunks(store.read("data_chunks", touched), *rule)
+        change.overwrite("data_chunks", touched, restated, arranged=True)
         record_settings(change, settings)
-    return changed
+    return stale.selectExpr("id", "patient_id", "seizure_state AS old_state", "state AS new_state")
+
+
+def without_chunks(chunks: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The chunks that are not among `dropped`. Those of recordings that lose none bypass the join."""
+    affected, others = Keys(dropped.select("sample_id")).sift(chunks)
+    return others.unionByName(affected.join(dropped.select("id"), "id", "anti"))
 
 
 def drop_rerun_chunks(store: Store) -> DataFrame:
     """Keep only the latest copy of each window. Returns the dropped chunks with the `kept_id` of each."""
-    dropped = scratch_table(superseded_chunks(store.read("data_chunks")))
+    chunks = store.read("data_chunks")
+    dropped = scratch_table(superseded_chunks(chunks))
+    touched = store.partitions_of("data_chunks", chunks.join(dropped, "id", "semi"))
     with store.change() as change:
-        change.delete("data_chunks", dropped.select("id"))
+        kept = without_chunks(store.read("data_chunks", touched), dropped)
+        change.overwrite("data_chunks", touched, kept, arranged=True)
     return dropped
+
+
+def trace_legacy_chunks(store: Store) -> DataFrame:
+    """Give the chunks that were stored without file, channel or time those columns back, from their load order.
+
+    That is done only for a patient whose recordings without chunks have exactly as many places as they have
+    such chunks. The others go to `untraced_patients`, which is returned, with both numbers.
+    """
+    chunks = store.read("data_chunks")
+    with temporary_tables(store.spark), store.change() as change:
+        recordings = scratch_table(legacy.open_samples(store.read("samples"), chunks))
+        counts = scratch_table(legacy.count_places(recordings, chunks))
+        traced = scratch_table(legacy.trace_chunks(recordings, chunks, counts.where("n_places = n_old_chunks")))
+        touched = store.partitions_of("data_chunks", chunks.where("sample_id IS NULL").join(traced, "id", "semi"))
+        rows = store.read("data_chunks", touched)
+        places = traced.select("id", F.struct(*legacy.PLACE).alias("place"))
+        found = {name: F.coalesce(F.col("place")[name], name) for name in legacy.PLACE}
+        placed = rows.where("sample_id IS NULL").join(places, "id", "left").withColumns(found).drop("place")
+        change.overwrite("data_chunks", touched, rows.where("sample_id IS NOT NULL"), arranged=True)
+        change.append("data_chunks", placed)
+        change.replace("untraced_patients", counts.where("n_places != n_old_chunks"))
+    return store.read("untraced_patients")
+
+
+def unmix_legacy_chunks(tables: Tables, output: str) -> tuple[DataFrame, DataFrame]:
+    """Repair the 64-value payloads of earlier loaders, which mix a window's channels, without the raw files.
+
+    Nothing tells a repaired payload from a mixed one, so the input stays as it is. Returns the new tables
+    `output/chunks`, and `output/quarantine` with all other chunks unchanged and the `reason` for each.
+    """
+    chunks = tables.read("data_chunks")
+    with temporary_tables(chunks.sparkSession):
+        reasons = scratch_table(legacy.unrepairable_chunks(chunks, tables.read("samples")))
+        doubtful, sound = Keys(reasons.select("id")).sift(chunks)
+        repaired = legacy.unmix_chunks(sound.unionByName(doubtful.join(reasons, "id", "anti")))
+        writes = (
+            lambda: write_table(repaired, f"{output}/chunks"),
+            lambda: write_table(doubtful.join(reasons.hint("merge"), "id"), f"{output}/quarantine"),
+        )
+        return tuple(in_parallel(chunks.sparkSession, *writes))

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from signalframe.operators.recordings import SignalSettings
 from signalframe.sources.store import Change, Store
 
-_PROPERTY = "signal_settings"
+_PROPERTY, _WIDTH = "signal_settings", "payload_values"
 _SHAPE_OF_A_CHUNK = ("rate_hz", "window_sec", "horizon_sec", "signed")
 
 
@@ -25,3 +25,21 @@ def settings_for_load(store: Store, wanted: SignalSettings | None) -> SignalSett
 
 def record_settings(change: Change, settings: SignalSettings) -> None:
     change.properties[_PROPERTY] = asdict(settings)
+
+
+def stored_width(store: Store) -> int | None:
+    """How many values the store's payloads hold; None if it has no chunks, or chunks of several widths."""
+    return store.properties.get(_WIDTH)
+
+
+def record_load(store: Store, change: Change, settings: SignalSettings) -> None:
+    """Note the settings of a load, and the width of the payloads once it has added its own."""
+    record_settings(change, settings)
+    is_mixed = store.has_files("data_chunks") and stored_width(store) != settings.window_frames
+    change.properties[_WIDTH] = None if is_mixed else settings.window_frames
+
+
+def record_import(change: Change, n_values: int | None) -> None:
+    """Note the width of imported chunks. The settings of earlier loads no longer describe the table."""
+    change.properties.pop(_PROPERTY, None)
+    change.properties[_WIDTH] = n_values

@@ -1,55 +1,113 @@
 """Loading binary recordings into the chunk table, and the whole set-up from a raw delivery."""
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
-from signalframe.jobs.catalog import load_catalog
+from signalframe.jobs.catalog import add_new_patients, load_catalog
 from signalframe.jobs.maintenance import relabel_chunks
-from signalframe.jobs.settings import record_settings, settings_for_load
+from signalframe.jobs.settings import record_load, settings_for_load
+from signalframe.joins import join_lookup
+from signalframe.operators.blocks import failed_files
 from signalframe.operators.catalog import patient_datasets
 from signalframe.operators.integrity import broken_keys
+from signalframe.operators.ordering import Ordered
 from signalframe.operators.profiles import with_statistics
 from signalframe.operators.recordings import SignalSettings, apply_error_budget, check_recordings
 from signalframe.operators.selection import Patients, of_patients
 from signalframe.operators.signals import labelled_chunks
 from signalframe.operators.summary import GROUP
 from signalframe.schemas import SIDE_TABLES
-from signalframe.session import in_parallel, materialize
-from signalframe.sources.pruning import Keys
+from signalframe.session import local_rows, materialize
+from signalframe.sources.filesystem import scratch_table, temporary_tables
 from signalframe.sources.snapshot import Tables
 from signalframe.sources.store import Change, Store
 
-
-def add_recordings(
-    store: Store,
-    change: Change,
-    assessed: DataFrame,
-    signal_files: DataFrame,
-    settings: SignalSettings,
-    replace_by: str | None = None,
-) -> DataFrame:
-    """Add the chunks of the checked recordings whose `status` is `ok`. Returns all with their `action`.
-
-    Stored chunks are kept, unless they share the column `replace_by` with one of the recordings.
-    """
-    action = "if(status = 'ok', 'loaded', status)"
-    if store.has_files("data_chunks") and not replace_by:
-        stored = Keys(assessed.select("sample_id")).distinct_values(store.read("data_chunks"), "sample_id")
-        assessed = assessed.join(stored.selectExpr("sample_id", "true AS done"), "sample_id", "left")
-        action = f"if(done, 'kept', {action})"
-    recordings, last_id = in_parallel(
-        store.spark,
-        lambda: materialize(assessed.selectExpr("*", f"{action} AS action")),
-        lambda: store.max_id("data_chunks"),
-    )
-    if replace_by:
-        change.delete("data_chunks", recordings.select(replace_by))
-    pending = recordings.where("action = 'loaded'")
-    chunks = labelled_chunks(pending, signal_files, store.read("seizures"), settings, after_id=last_id)
-    change.append("data_chunks", chunks, arranged=True)
-    change.upsert("load_report", recordings, ["sample_id"])
-    record_settings(change, settings)
-    return recordings.select(*SIDE_TABLES["load_report"])
+# Raw bytes that a load publishes at a time: enough to keep a large cluster busy, and all that a stop can lose.
+WAVE_BYTES = 1 << 40
+
+_INDEXED_VERSION, _EXTENSION = "loaded_samples_version", "unfinished_extension"
+
+
+@dataclass
+class Loader:
+    """Adds recordings to a store. Stored chunks stay, unless they share the column `replace_by` with one of them."""
+
+    store: Store
+    signal_files: DataFrame
+    seizures: DataFrame
+    settings: SignalSettings
+    replace_by: str | None = None
+    unreadable: set[str] = field(default_factory=set)
+
+    def add(self, change: Change, checked: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add the chunks of the checked recordings to which `assess` gives the `status` `ok`.
+
+        A file that fails while it is read gets the fault `unreadable`. What was written is then set aside, and
+        the recordings are assessed and written again, so each is stored whole or not at all.
+
+        Returns the assessed recordings' rows of `load_report`.
+        """
+        loaded = self._loaded_samples(change)
+        while True:
+            recordings = materialize(self._with_actions(assess(self._with_read_faults(checked)), loaded))
+            pending, failures = recordings.where("action = 'loaded'"), failed_files(self.store.spark)
+            last_id = self.store.max_id("data_chunks")
+            chunks = labelled_chunks(pending, self.signal_files, self.seizures, self.settings, last_id, failures)
+            if change.append_if("data_chunks", chunks, lambda: not failures.value, arranged=True):
+                break
+            self.unreadable |= failures.value
+        if self.replace_by:
+            change.delete("data_chunks", recordings.select(self.replace_by))
+        else:
+            change.append("loaded_samples", pending)
+            change.properties[_INDEXED_VERSION] = self.store.version + 1
+        change.upsert("load_report", recordings, ["sample_id"])
+        record_load(self.store, change, self.settings)
+        return recordings.select(*SIDE_TABLES["load_report"])
+
+    def _loaded_samples(self, change: Change) -> DataFrame | None:
+        """The recordings to keep. The chunk table is searched only if something other than a load has changed it."""
+        store = self.store
+        if self.replace_by:
+            return None
+        if store.properties.get(_INDEXED_VERSION, 0) >= store.changed_in("data_chunks"):
+            return store.read("loaded_samples") if store.has_files("loaded_samples") else None
+        found = scratch_table(store.read("data_chunks").select(*SIDE_TABLES["loaded_samples"]).distinct())
+        change.replace("loaded_samples", found)
+        return found
+
+    def _with_read_faults(self, checked: DataFrame) -> DataFrame:
+        if not self.unreadable:
+            return checked
+        rows = [{"data_file": path, "read_fault": "unreadable"} for path in self.unreadable]
+        marked = checked.join(local_rows(self.store.spark, rows, "data_file string, read_fault string"), "data_file", "left")
+        return marked.withColumn("fault", F.coalesce("fault", "read_fault")).drop("read_fault")
+
+    @staticmethod
+    def _with_actions(assessed: DataFrame, loaded: DataFrame | None) -> DataFrame:
+        action = "if(status = 'ok', 'loaded', status)"
+        if loaded is None:
+            return assessed.selectExpr("*", f"{action} AS action")
+        marked = assessed.join(loaded.selectExpr("sample_id", "true AS done").distinct(), "sample_id", "left")
+        return marked.selectExpr("*", f"if(done, 'kept', {action}) AS action")
+
+
+def _in_waves(checked: DataFrame, wave_bytes: int, whole_patients: bool) -> tuple[DataFrame, list[int]]:
+    """Give recordings a `wave`, by patient and in time, so that a fault is known before those that it affects."""
+    checked = scratch_table(checked)
+    if checked.selectExpr("coalesce(sum(n_bytes), 0)").first()[0] <= wave_bytes:
+        return checked.selectExpr("*", "0 AS wave"), [0]
+    order = ["patient_id"] if whole_patients else ["patient_id", "start_ts", "sample_id"]
+    sizes = checked.groupBy(*order).agg(F.expr("sum(n_bytes) AS n_bytes"))
+    counted = Ordered.of(sizes, [], order).running(sum_before={"before": "n_bytes"}).rows
+    waves = scratch_table(counted.selectExpr(order[-1], f"before div {wave_bytes} AS wave"))
+    numbers = sorted(row.wave for row in waves.select("wave").distinct().collect())
+    return scratch_table(join_lookup(checked, waves, order[-1], spread_by="sample_id")), numbers
 
 
 def load_signals(
@@ -59,24 +117,76 @@ def load_signals(
     replace: bool = False,
     patients: Patients | None = None,
     only_arrived: bool = False,
+    wave_bytes: int = WAVE_BYTES,
+    catalog: Tables | None = None,
 ) -> DataFrame:
     """Turn the recordings of all delivered patients, or of those among `patients`, into labelled chunks.
 
-    Recordings that already have chunks are kept, so a stopped load is resumed by running it again. With
-    `replace`, the delivered patients lose all their old chunks instead. Other patients are not touched.
+    They are published in waves of about `wave_bytes` of raw signal. Recordings that already have chunks are
+    kept, so a stopped load keeps its finished waves and is resumed by running it again. With `replace`, the
+    delivered patients lose all their old chunks instead, each within one wave. Other patients are not touched.
 
     A catalogued file that the delivery lacks is a fault. For a delivery that holds only the latest files,
-    `only_arrived` passes over the others, and leaves their chunks alone even with `replace`.
+    `only_arrived` passes over the others, and leaves their chunks alone even with `replace`. `catalog` stands in
+    for the store's own catalog.
 
     Returns this load's rows of `load_report`: each recording's `fault`, and its `action`, which is `loaded`,
     `kept`, `failed`, or `skipped` after too many faults of its patient.
     """
-    settings, signal_files = settings_for_load(store, settings), delivery.read("signal_files")
-    checked = of_patients(check_recordings(store, signal_files, settings, only_arrived), patients)
-    replace_by = "sample_id" if only_arrived else "patient_id"
+    catalog, settings, signal_files = catalog or store, settings_for_load(store, settings), delivery.read("signal_files")
+    replace_by = ("sample_id" if only_arrived else "patient_id") if replace else None
+    loader, reports = Loader(store, signal_files, catalog.read("seizures"), settings, replace_by), []
+
+    def assess(recordings: DataFrame, wave: int) -> DataFrame:
+        return apply_error_budget(recordings, settings.max_faults).where(f"wave = {wave}")
+
+    with temporary_tables(store.spark):
+        checked = of_patients(check_recordings(catalog, signal_files, settings, only_arrived), patients)
+        checked, waves = _in_waves(checked, wave_bytes, whole_patients=replace_by == "patient_id")
+        for wave in waves:
+            with store.change() as change:
+                reports.append(loader.add(change, checked, partial(assess, wave=wave)))
+    return reduce(DataFrame.union, reports)
+
+
+@dataclass(frozen=True)
+class _AddedRows:
+    """A store's catalog with only those samples and seizures whose ids lie in some closed ranges."""
+
+    store: Store
+    id_ranges: dict[str, list[list[int]]]
+
+    def read(self, name: str) -> DataFrame:
+        within = (f"id BETWEEN {first} AND {last}" for first, last in self.id_ranges.get(name, ()))
+        return self.store.read(name).where(" OR ".join(within) or "true")
+
+
+def extend_store(
+    spark: SparkSession,
+    delivery: Tables,
+    location: str,
+    settings: SignalSettings | None = None,
+    exclude: Patients = (),
+    wave_bytes: int = WAVE_BYTES,
+) -> DataFrame:
+    """Add the patients whom an existing store lacks, with their catalog rows and chunks. No stored row changes.
+
+    They are loaded from the delivery alone, whatever orphaned rows bear their ids. The store does not remember
+    erased patients, so `exclude` those whose folders are still delivered. After a stop, a rerun adds the rest.
+
+    Returns the rows of `load_report`, as `load_signals` does.
+    """
+    store = Store.open(spark, location)
+    settings, unfinished = settings_for_load(store, settings), store.properties.get(_EXTENSION, {})
+    with temporary_tables(spark), store.change() as change:
+        added = add_new_patients(store, change, delivery.read("header_files"), delivery.read("seizure_lists"), exclude)
+        ranges = {name: [store.max_id(name) + 1, store.max_id(name) + count] for name, count in added.items()}
+        change.properties[_EXTENSION] = {name: [*unfinished.get(name, []), ranges[name]] for name in ranges}
+    catalog = _AddedRows(store, store.properties[_EXTENSION])
+    report = load_signals(store, delivery, settings, wave_bytes=wave_bytes, catalog=catalog)
     with store.change() as change:
-        assessed = apply_error_budget(checked, settings.max_faults)
-        return add_recordings(store, change, assessed, signal_files, settings, replace_by if replace else None)
+        del change.properties[_EXTENSION]
+    return report
 
 
 def verify_keys(store: Store) -> None:
@@ -95,7 +205,8 @@ def build_store(
 ) -> DataFrame:
     """Load a delivery's catalog and then its signals, verify the result and summarize it.
 
-    An earlier store's tables are dropped only with `reset`; otherwise its chunks are kept and relabelled.
+    An earlier store's tables are dropped only with `reset`, after which `Store.obsolete_paths` lists its files;
+    otherwise its chunks are kept and relabelled.
     Every stage can be repeated, so a restart after a stop between them ends in the same store.
 
     Returns, per patient, signal type and state, `n_chunks`, `n_samples` and the `mean_value` of the payloads.

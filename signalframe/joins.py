@@ -4,6 +4,7 @@ Spark's adaptive skew handling does not apply when the other side is itself aggr
 it often is here. So beyond the size at which that side can be broadcast, the hot keys are found and salted.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,18 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _fits(rows: DataFrame, size_setting: str) -> bool:
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", rows.sparkSession.conf.get(size_setting).lower()).groups()
+    return _estimated_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts these rows within the session's threshold for a broadcast."""
+    return _fits(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _fits_task(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+    return _fits(rows, "spark.sql.files.maxPartitionBytes")
 
 
 def _salts_by_hash(rows: DataFrame, key_hash: str) -> dict[int, int]:
@@ -67,13 +74,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join to a table that has each key once: broadcast within the session's threshold, salted beyond it."""
     keys = [on] if isinstance(on, str) else on
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
     return join_salted(rows, table, keys, how, spread_by)
 
 
 def join_payloads(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", spread_by: str = "id") -> DataFrame:
     """Like `join_lookup`, for a table of signal. That compresses too well to estimate, and is never broadcast."""
-    if how == "inner" and _fits_broadcast(rows):
+    if how == "inner" and fits_broadcast(rows):
         return F.broadcast(rows).join(table, on)
     return join_salted(rows, table.hint("merge"), [on], how, spread_by)

@@ -11,7 +11,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Accumulator, AccumulatorParam
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,7 @@ Kernel = Callable[[SimpleNamespace, np.ndarray], Mapping[str, Any]]
 BLOCK_READINGS = 1 << 21
 TASK_BYTES = 256 << 20
 _OUTPUT_BATCH_BYTES = 4 << 20
+_READ_ATTEMPTS = 3
 
 N_FRAMES = f"n_bytes div ({READING_BYTES}L * greatest(num_channels, 1))"
 
@@ -78,6 +80,30 @@ def _read(block: SimpleNamespace, mounts: Mounts) -> bytes | pa.Buffer:
     return content
 
 
+class _Union(AccumulatorParam):
+    def zero(self, value: frozenset) -> frozenset:
+        return frozenset()
+
+    def addInPlace(self, first: frozenset, second: frozenset) -> frozenset:
+        return first | second
+
+
+def failed_files(spark: SparkSession) -> Accumulator:
+    """A set in which tasks note the paths that they could not read."""
+    return spark.sparkContext.accumulator(frozenset(), _Union())
+
+
+def _read_or_note(block: SimpleNamespace, mounts: Mounts, failures: Accumulator | None) -> bytes | pa.Buffer | None:
+    for _ in range(_READ_ATTEMPTS):
+        try:
+            return _read(block, mounts)
+        except OSError:
+            if failures is None:
+                raise
+    failures.add(frozenset([block.data_file]))
+    return None
+
+
 def _as_batch(output: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     n_rows = max(len(values) for values in output.values() if not np.isscalar(values))
     columns = [np.full(n_rows, output[name]) if np.isscalar(output[name]) else output[name] for name in schema.names]
@@ -96,8 +122,13 @@ def _coalesced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def map_blocks(blocks: DataFrame, kernel: Kernel, columns: Columns, signed: bool = False) -> DataFrame:
-    """Decode each block's little-endian 16-bit readings and turn them into rows with `kernel`."""
+def map_blocks(
+    blocks: DataFrame, kernel: Kernel, columns: Columns, signed: bool = False, failures: Accumulator | None = None
+) -> DataFrame:
+    """Decode each block's little-endian 16-bit readings and turn them into rows with `kernel`.
+
+    A block that cannot be read fails the job. With `failures`, it gives no rows and its file is noted there.
+    """
     schema = StructType.fromDDL(ddl(columns))
     arrow_schema = to_arrow_schema(schema)
 
@@ -106,7 +137,8 @@ def map_blocks(blocks: DataFrame, kernel: Kernel, columns: Columns, signed: bool
         for batch in batches:
             for row in batch.to_pylist():
                 block = SimpleNamespace(**row)
-                readings = np.frombuffer(_read(block, mounts), "<i2" if signed else "<u2")
-                yield _as_batch(kernel(block, readings.reshape(-1, block.num_channels).T), arrow_schema)
+                if (content := _read_or_note(block, mounts, failures)) is not None:
+                    readings = np.frombuffer(content, "<i2" if signed else "<u2")
+                    yield _as_batch(kernel(block, readings.reshape(-1, block.num_channels).T), arrow_schema)
 
     return blocks.mapInArrow(lambda batches: _coalesced(outputs(batches)), schema)

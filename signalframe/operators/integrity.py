@@ -82,16 +82,23 @@ def broken_keys(tables: Tables) -> DataFrame:
     return holders.agg(F.expr("sum(holds) AS n_rows")).where("n_rows != 1 OR id IS NULL")
 
 
-def reconcile_chunks(samples: DataFrame, chunks: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
-    """Compare each recording's stored chunks with the windows and channels that its header promises."""
+def promised_windows(samples: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
+    """Each recording's `sample_id`, `patient_id`, `start_ts`, `num_channels` and, by its header, `n_windows`."""
     rate, factor = settings.rate_hz, f"(sample_freq div {settings.rate_hz})"
     loadable = f"sample_freq >= {rate} AND ({settings.allow_rate_drift} OR sample_freq % {rate} = 0)"
     windows = f"(num_samples + {factor} - 1) div {factor} div {settings.window_frames}"
-    promised = samples.selectExpr(
+    return samples.selectExpr(
         "id AS sample_id",
+        "pat_id AS patient_id",
+        "start_ts",
         "num_channels",
         f"if({loadable} AND num_samples > 0 AND num_channels > 0, {windows}, 0) AS n_windows",
     )
+
+
+def reconcile_chunks(samples: DataFrame, chunks: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
+    """Compare each recording's stored chunks with the windows and channels that its header promises."""
+    promised = promised_windows(samples, settings).drop("patient_id", "start_ts")
     in_range = "chunk_index >= 0 AND chunk_index < n_windows AND channel_index >= 0 AND channel_index < num_channels"
     slots = join_lookup(chunks, promised, "sample_id").selectExpr(
         "sample_id", f"if({in_range}, bigint(chunk_index) * num_channels + channel_index, NULL) AS slot"

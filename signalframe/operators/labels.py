@@ -66,6 +66,14 @@ def label_chunks(
     return located.selectExpr(*chunks.columns, f"{_STATE} AS state")
 
 
+def restate_chunks(
+    chunks: DataFrame, seizures: DataFrame, horizon_sec: int = HORIZON_SEC, window_sec: int = 1
+) -> DataFrame:
+    """All chunks with the `seizure_state` that the seizures give them. One without a patient or time keeps its own."""
+    located = _on_timeline(chunks, seizures, _state_rules(window_sec, horizon_sec), "left")
+    return located.withColumn("seizure_state", F.expr(f"if({TIMED}, {_STATE}, seizure_state)")).select(*chunks.columns)
+
+
 def match_ictal(chunks: DataFrame, seizures: DataFrame, window_sec: int = 1) -> DataFrame:
     """Chunks that touch a seizure, with how many they touch and the one that began first."""
     located = _on_timeline(chunks, seizures, {"n_seizures": _touches(window_sec)}, "inner")

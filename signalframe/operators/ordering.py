@@ -19,7 +19,8 @@ Aggregates = Mapping[str, str]
 
 _NOTHING: Aggregates = MappingProxyType({})
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ID_RANGE_BITS = 14
+
+ID_RANGE = "shiftright(id, 14) AS id_range"
 
 
 def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
@@ -105,7 +106,7 @@ def number_by_id(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     so wide rows are shuffled just once, by `keys` and the added `id_range`, which begins at `range_start`.
     """
     group = [*keys, "id_range"]
-    ranged = rows.selectExpr("*", f"shiftright(id, {_ID_RANGE_BITS}) AS id_range")
+    ranged = rows.selectExpr("*", ID_RANGE)
     counts = Ordered.of(ranged.groupBy(*group).count(), keys, ["id_range"])
     offsets = counts.running(sum_before={"range_start": "count"}, sum_all={"n_rows": "count"}).rows
     position = f"range_start + row_number() {_over(group, ['id'])} - 1 AS position"

@@ -10,7 +10,6 @@ from signalframe.joins import join_lookup
 from signalframe.operators.catalog import attach_dataset
 from signalframe.schemas import HORIZON_SEC
 from signalframe.sources.delivery import with_size
-from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.snapshot import Tables
 
 READING_BYTES = 2
@@ -96,9 +95,9 @@ def apply_error_budget(checked: DataFrame, max_faults: int) -> DataFrame:
 
     In time order, a recording after more than `max_faults` faulty ones is `skipped`; others are `failed` or
     `ok`. Only the fault that breaks the budget matters, and each task sends on no more than that many
-    faults per patient, so a patient's recordings are never gathered in one place.
+    faults per patient, so a patient's recordings are never gathered in one place. `checked` is read several
+    times, so store it first.
     """
-    checked = scratch_table(checked)
     delivered = checked.where("arrived").select("patient_id").distinct()
     nth = "row_number() OVER (PARTITION BY patient_id ORDER BY start_ts, sample_id) AS nth"
     exhausted = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
-from signalframe.joins import join_payloads
+from signalframe.joins import join_lookup, join_payloads
 from signalframe.operators.catalog import attach_dataset
 from signalframe.schemas import TRAINING_STATES
 from signalframe.sources.pruning import Keys, one_of
@@ -44,7 +44,7 @@ def listed_patients(patient_lists: DataFrame, list_name: str) -> DataFrame:
 def of_patients(rows: DataFrame, patients: Patients | None) -> DataFrame:
     """The rows whose `patient_id` is among `patients`, or all rows if no patients are given."""
     if isinstance(patients, DataFrame):
-        return Keys(patients.select("patient_id").dropna()).keep(rows)
+        return Keys(patients.select("patient_id")).keep(rows)
     return rows.where(one_of("patient_id", patients))
 
 
@@ -91,10 +91,11 @@ def fetch_one(table: DataFrame, row_id: int) -> Row:
 def lookup_chunks(requests: DataFrame, chunks: DataFrame, patients: DataFrame, datasets: DataFrame) -> DataFrame:
     """Answer requests (`request_id`, `chunk_id`) with one row per distinct pair, `found` or not."""
     asked = requests.groupBy("request_id", "chunk_id").agg(*exprs("count(*) AS n_asked"))
-    # Cutting the chunks down to the wanted ids first keeps all other payloads out of the later joins.
-    wanted = Keys(requests.selectExpr("chunk_id AS id").dropna()).keep(chunks)
-    found = attach_dataset(wanted, patients, datasets).selectExpr("*", "id AS chunk_id")
-    answered = join_payloads(asked, found, "chunk_id", "left", spread_by="request_id")
+    # Only payloads that may be wanted leave the scan, and they are joined last, so they move once at most.
+    wanted, _ = Keys(requests.selectExpr("chunk_id AS id")).sift(chunks)
+    found = attach_dataset(wanted.select("id", "patient_id", "seizure_state"), patients, datasets)
+    described = join_lookup(asked, found.selectExpr("*", "id AS chunk_id"), "chunk_id", "left", "request_id")
+    answered = join_payloads(described, wanted.selectExpr("id AS chunk_id", "data"), "chunk_id", "left", "request_id")
     return answered.selectExpr(
         "request_id",
         "chunk_id",

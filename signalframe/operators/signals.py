@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import numpy as np
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,13 +190,18 @@ def _with_labels(recordings: Ordered, seizures: DataFrame, settings: SignalSetti
 
 
 def labelled_chunks(
-    recordings: DataFrame, signal_files: DataFrame, seizures: DataFrame, settings: SignalSettings, after_id: int = 0
+    recordings: DataFrame,
+    signal_files: DataFrame,
+    seizures: DataFrame,
+    settings: SignalSettings,
+    after_id: int = 0,
+    failures: Accumulator | None = None,
 ) -> DataFrame:
     """Rows for the chunk table from checked, faultless recordings: downsampled, normalized, cut and labelled.
 
     Ids, states and types are worked out on the catalog rows and travel with the blocks, so decoded values
     are never shuffled. Ids follow `after_id` by patient, recording, window and channel. Each task gets an
-    even range of them, and so writes to few partitions of the store.
+    even range of them, and so writes to few partitions of the store. `failures` is as in `map_blocks`.
     """
     n_windows = f"({N_FRAMES} + factor - 1) div factor div {settings.window_frames} AS n_windows"
     sized = _with_factor(recordings, settings).selectExpr("*", n_windows).where("n_windows > 0")
@@ -213,4 +219,4 @@ def labelled_chunks(
     n_tasks = max(task_slots(recordings.sparkSession), n_chunks * settings.window_frames * VALUE_BYTES // TASK_BYTES)
     task = F.expr(f"int((chunks_before + first_window * num_channels) div {n_chunks // n_tasks + 1})")
     arranged = blocks.repartitionById(n_tasks, task)
-    return map_blocks(arranged, _chunk_kernel(settings, after_id), CHUNK_COLUMNS, settings.signed)
+    return map_blocks(arranged, _chunk_kernel(settings, after_id), CHUNK_COLUMNS, settings.signed, failures)

@@ -4,13 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
+from signalframe.functions.payloads import VALUE_BYTES
 from signalframe.joins import join_lookup
 from signalframe.schemas import ICTAL, STATES
 
 POSITION = ["sample_id", "chunk_index", "channel_index"]
 
-# Payload size of the chunks that earlier loads stored: 64 values.
-STORED_PAYLOAD_BYTES = 512
+# A few damaged payloads do not make a table one of mixed widths.
+_USUAL_SHARE = 0.9
+
+
+def payload_width(chunks: DataFrame) -> int | None:
+    """How many values at least nine in ten of the non-empty payloads hold, or None if they do not agree so well."""
+    sizes = chunks.selectExpr("length(data) AS n_bytes").where("n_bytes > 0").groupBy("n_bytes").count()
+    n_bytes, share = sizes.selectExpr("max_by(n_bytes, count)", "max(count) / sum(count)").first()
+    return n_bytes // VALUE_BYTES if n_bytes and share >= _USUAL_SHARE and n_bytes % VALUE_BYTES == 0 else None
+
+
+def require_width(chunks: DataFrame) -> int:
+    """The `payload_width`. Raises where choosing one would leave out much of the data."""
+    if n_values := payload_width(chunks):
+        return n_values
+    raise ValueError("the chunks have no common payload width; say how many values the wanted ones hold")
 
 
 def superseded_chunks(chunks: DataFrame) -> DataFrame:
@@ -20,15 +35,17 @@ def superseded_chunks(chunks: DataFrame) -> DataFrame:
     return join_lookup(placed, copies, POSITION).where("id < kept_id").select("id", *POSITION, "kept_id")
 
 
-def rewindow_chunks(chunks: DataFrame, n_seconds: int, payload_bytes: int = STORED_PAYLOAD_BYTES) -> DataFrame:
+def rewindow_chunks(chunks: DataFrame, n_seconds: int, payload_bytes: int | None = None) -> DataFrame:
     """Join one-second chunks into windows of `n_seconds`, dropping those with a second missing.
 
-    Only payloads of `payload_bytes` count, and of a second's copies only the latest. A window is ictal if
-    any second is, and otherwise has its last second's state. With one aggregate per second, payloads are
-    shuffled once and any number of copies folds before the shuffle.
+    Only payloads of `payload_bytes` count, by default those of the table's measured width, and of a second's
+    copies only the latest. A window is ictal if any second is, and otherwise has its last second's state. With
+    one aggregate per second, payloads are shuffled once and any number of copies folds before the shuffle.
     """
     if n_seconds < 1:
         raise ValueError(f"a window needs at least one second, not {n_seconds}")
+    if payload_bytes is None:
+        payload_bytes = require_width(chunks) * VALUE_BYTES
     usable = chunks.where(
         f"sample_id IS NOT NULL AND channel_index IS NOT NULL AND chunk_index >= 0 "
         f"AND seizure_state IN {STATES} AND length(data) = {payload_bytes}"

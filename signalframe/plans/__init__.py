@@ -1,26 +1,23 @@
 """Every job wired end to end, as a function of a session and a snapshot folder that returns a DataFrame.
 
-The snapshot is never changed. Whatever a plan writes goes to a new folder under `spark.checkpoint.dir`.
+The snapshot is never changed, and its chunks are those of earlier loaders, with 64 values each.
+Whatever a plan writes goes to a new folder under `spark.checkpoint.dir`.
 Beside each module, a `_sql` module states the same results in plain DuckDB SQL for the tests to compare with.
 """
 
 from collections.abc import Iterable, Sequence
 
 from signalframe.jobs.maintenance import import_tables
+from signalframe.operators.legacy import LEGACY_VALUES
 from signalframe.schemas import BY_PATIENT_STATE_TYPE
 from signalframe.session import scratch_folder
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
 
 
-def working_store(
-    snapshot: Snapshot,
-    copy: Iterable[str] = (),
-    attach: Iterable[str] = (),
-    layout: Sequence[str] = BY_PATIENT_STATE_TYPE,
-) -> Store:
-    """A new store in scratch space that starts from some of the snapshot's tables."""
+def working_store(snapshot: Snapshot, copy: Iterable[str] = (), layout: Sequence[str] = BY_PATIENT_STATE_TYPE) -> Store:
+    """A new store in scratch space that starts with copies of some of the snapshot's tables."""
     store = Store.create(snapshot.spark, scratch_folder(snapshot.spark, "store"), layout)
-    if copy or attach:
-        import_tables(store, snapshot, copy, attach)
+    if copy:
+        import_tables(store, snapshot, copy, LEGACY_VALUES)
     return store

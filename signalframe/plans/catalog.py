@@ -77,7 +77,7 @@ def register_patients(spark: SparkSession, folder: str) -> DataFrame:
 def append_seizures(spark: SparkSession, folder: str) -> DataFrame:
     """Append the delivered lists of catalogued patients to a copy of the seizures, and return them all."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, copy=["seizures"], attach=["patients"])
+    store = working_store(snapshot, copy=["seizures", "patients"])
     last_id = jobs.append_seizures(store, snapshot.read("seizure_lists"))
     return store.read("seizures").selectExpr("*", f"id > {last_id}L AS is_new")
 

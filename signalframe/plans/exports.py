@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.functions import exprs
+from signalframe.functions.payloads import VALUE_BYTES
 from signalframe.jobs import exports
 from signalframe.operators import windows
 from signalframe.operators.batching import PAGE_SIZE, PATIENT_BATCH_SIZE, page_index
 from signalframe.operators.examples import STANDARDIZE
+from signalframe.operators.legacy import LEGACY_VALUES
 from signalframe.operators.profiles import with_statistics
 from signalframe.operators.selection import Selection, listed_patients, lookup_chunks, select_chunks, selection_sizes
 from signalframe.schemas import ECG, INTRACRANIAL_EEG, PREICTAL, SURFACE_EEG
@@ -89,5 +91,5 @@ def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def rewindow_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Export five-second chunks made from the stored one-second chunks."""
-    longer = windows.rewindow_chunks(_chunks(spark, folder), LONG_WINDOW_SEC)
+    longer = windows.rewindow_chunks(_chunks(spark, folder), LONG_WINDOW_SEC, LEGACY_VALUES * VALUE_BYTES)
     return write_table(longer, scratch_folder(spark, "windows"))

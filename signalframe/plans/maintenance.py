@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from signalframe.functions import exprs
 from signalframe.jobs import erasure, maintenance
 from signalframe.operators import selection
+from signalframe.operators.legacy import PLACE
 from signalframe.operators.profiles import partition_profile
 from signalframe.operators.selection import listed_patients
 from signalframe.operators.summary import table_extents
+from signalframe.operators.windows import POSITION
 from signalframe.plans import working_store
 from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_STATE_TYPE, BY_TYPE, STORE_TABLES
 from signalframe.sources.snapshot import Snapshot, read_tables
@@ -46,7 +48,7 @@ def _rows_per_patient(**tables: DataFrame) -> DataFrame:
 def delete_patient_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the chunks of the patients on the list `remove`, and count each patient's rows before and after."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, copy=["data_chunks"], attach=["samples", "seizures"], layout=BY_PATIENT)
+    store = working_store(snapshot, copy=["data_chunks", "samples", "seizures"], layout=BY_PATIENT)
     listed = listed_patients(snapshot.read("patient_lists"), "remove")
     erasure.delete_patient_chunks(store, listed)
     counts = _rows_per_patient(
@@ -64,8 +66,8 @@ def delete_patient_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def prune_to_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the chunks of catalogued patients who are not on the list `keep`, and show what that freed."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, attach=["data_chunks", "patients"], layout=())
-    pruned = erasure.prune_to_cohort(store, listed_patients(snapshot.read("patient_lists"), "keep"))
+    store = working_store(snapshot, copy=["data_chunks", "patients"], layout=BY_PATIENT)
+    pruned, _ = erasure.prune_to_cohort(store, listed_patients(snapshot.read("patient_lists"), "keep"))
     before = snapshot.read("data_chunks")
     sizes = before.groupBy("patient_id").agg(F.expr("coalesce(sum(length(data)), 0) AS freed"))
     counts = _rows_per_patient(n_before=before, n_after=store.read("data_chunks"))
@@ -92,14 +94,15 @@ def cascade_delete_patients(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_delete_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Withdraw the dataset `surf` with everything under it, and count each table before and after."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, copy=STORE_TABLES, layout=())
+    store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
     erasure.withdraw_dataset(store, "surf")
     return _deletion_report(snapshot, store)
 
 
 def _migrated(spark: SparkSession, folder: str, layout: Sequence[str]) -> DataFrame:
-    store = working_store(Snapshot(spark, folder), attach=["data_chunks", "patients"], layout=())
-    maintenance.relayout_chunks(store, layout)
+    snapshot = Snapshot(spark, folder)
+    store = working_store(snapshot)
+    maintenance.relayout_chunks(store, layout, snapshot)
     return partition_profile(store.read("data_chunks"), layout)
 
 
@@ -120,7 +123,7 @@ def partition_by_patient(spark: SparkSession, folder: str) -> DataFrame:
 
 def relabel_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Update the stored states from the seizures, and list the changed chunks as they are now stored."""
-    store = working_store(Snapshot(spark, folder), attach=["data_chunks", "seizures"], layout=())
+    store = working_store(Snapshot(spark, folder), copy=["data_chunks", "seizures"], layout=BY_PATIENT)
     changed = maintenance.relabel_chunks(store).select("id", "old_state")
     stored = store.read("data_chunks").join(changed, "id")
     return stored.selectExpr("id", "patient_id", "old_state", "seizure_state AS new_state")
@@ -128,4 +131,21 @@ def relabel_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_rerun_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the copies that repeated loads left, and list them."""
-    return maintenance.drop_rerun_chunks(working_store(Snapshot(spark, folder), attach=["data_chunks"], layout=()))
+    store = working_store(Snapshot(spark, folder), copy=["data_chunks"], layout=BY_PATIENT)
+    return maintenance.drop_rerun_chunks(store)
+
+
+def trace_legacy_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the chunks without a sample their places back, and list them as they are now stored."""
+    snapshot = Snapshot(spark, folder)
+    store = working_store(snapshot, copy=["data_chunks", "samples"], layout=BY_PATIENT)
+    maintenance.trace_legacy_chunks(store)
+    old = store.read("data_chunks").join(snapshot.read("data_chunks").where("sample_id IS NULL"), "id", "semi")
+    status = "CASE WHEN patient_id IS NULL THEN 'no_patient' WHEN sample_id IS NULL THEN 'mismatch' ELSE 'traced' END"
+    return old.selectExpr("id", "patient_id", f"{status} AS status", *PLACE)
+
+
+def unmix_legacy_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the chunks of whole windows with their own channels' values, and return them as read back."""
+    repaired, _ = maintenance.unmix_legacy_chunks(Snapshot(spark, folder), scratch_folder(spark, "unmixed"))
+    return repaired.select("id", "patient_id", *POSITION, "seizure_state", "data_type", "data")

@@ -83,3 +83,37 @@ SELECT id, sample_id, chunk_index, channel_index,
        max(id) OVER (PARTITION BY sample_id, chunk_index, channel_index) AS kept_id
 FROM data_chunks WHERE sample_id IS NOT NULL AND chunk_index IS NOT NULL AND channel_index IS NOT NULL
 QUALIFY id < kept_id"""
+
+TRACE_LEGACY_CHUNKS = """
+WITH old AS (
+    SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY id) - 1 AS k,
+           count(*) OVER (PARTITION BY patient_id) AS n_old
+    FROM data_chunks WHERE sample_id IS NULL),
+open_samples AS (
+    SELECT *, ceil(num_samples / (sample_freq / 256))::BIGINT // 256 * num_channels AS n
+    FROM samples ANTI JOIN data_chunks c ON c.sample_id = samples.id
+    WHERE sample_freq > 0 AND sample_freq % 256 = 0 AND num_samples > 0 AND num_channels > 0),
+places AS (
+    SELECT *, (sum(n) OVER (PARTITION BY pat_id ORDER BY start_ts, id) - n)::BIGINT AS first_k,
+           sum(n) OVER (PARTITION BY pat_id) AS n_places
+    FROM open_samples)
+SELECT old.id, patient_id,
+       CASE WHEN patient_id IS NULL THEN 'no_patient' WHEN p.id IS NULL THEN 'mismatch' ELSE 'traced' END AS status,
+       p.id AS sample_id, coalesce((k - first_k) // num_channels, old.chunk_index)::INT AS chunk_index,
+       coalesce((k - first_k) % num_channels, old.channel_index)::INT AS channel_index,
+       coalesce(start_ts + to_seconds((k - first_k) // num_channels), old.chunk_start_ts) AS chunk_start_ts
+FROM old LEFT JOIN places p ON pat_id = patient_id AND n_places = n_old AND k >= first_k AND k < first_k + n"""
+
+UNMIX_LEGACY_CHUNKS = """
+WITH counted AS (
+    SELECT c.*, num_channels FROM data_chunks c JOIN samples s ON s.id = sample_id
+    WHERE chunk_index IS NOT NULL AND channel_index >= 0 AND channel_index < num_channels AND octet_length(data) = 512
+    QUALIFY c.id = max(c.id) OVER (PARTITION BY sample_id, chunk_index, channel_index)),
+complete AS (
+    SELECT sample_id, chunk_index, unhex(string_agg(hex(data), '' ORDER BY channel_index)) AS frames
+    FROM counted GROUP BY sample_id, chunk_index, num_channels HAVING count(*) = num_channels)
+SELECT id, patient_id, sample_id, chunk_index, channel_index, seizure_state, data_type,
+       unhex(array_to_string(
+           [hex(frames[8 * i + 1:8 * i + 8]) FOR i IN range(channel_index, 64 * num_channels, num_channels)], ''
+       )) AS data
+FROM counted JOIN complete USING (sample_id, chunk_index)"""

@@ -35,10 +35,10 @@ def signal_type(electrode: str) -> str:
         WHEN dataset = 'surf' OR list_contains({surface}, {electrode}) THEN 3 ELSE 0 END::SMALLINT"""
 
 
-def state(window: str, seizures: str = "seizures", horizon: str = "3600") -> str:
+def state(window: str, seizures: str = "seizures", horizon: str = "3600", seconds: int = 1) -> str:
     """The seizure state of the row `window`, which has `patient_id` and `chunk_start_ts`."""
     own = f"SELECT 1 FROM {seizures} z WHERE z.pat_id = {window}.patient_id"
-    start, end = f"{window}.chunk_start_ts", f"{window}.chunk_start_ts + INTERVAL 1 SECOND"
+    start, end = f"{window}.chunk_start_ts", f"{window}.chunk_start_ts + INTERVAL {seconds} SECOND"
     return f"""CASE WHEN EXISTS ({own} AND z.onset_ts <= {end} AND z.offset_ts >= {start}) THEN 1
         WHEN EXISTS ({own} AND z.onset_ts BETWEEN {end} AND {end} + to_seconds({horizon})) THEN 2 ELSE 0 END"""
 

@@ -1,26 +1,36 @@
 """From binary recordings to readings, frames and stored chunks."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.functions import exprs
 from signalframe.functions.payloads import VALUE_BYTES
-from signalframe.jobs.signals import build_store, load_signals
+from signalframe.jobs import signals as jobs
+from signalframe.jobs.erasure import erase_patients
 from signalframe.operators import recordings, signals
 from signalframe.operators.catalog import attach_electrodes
 from signalframe.operators.profiles import with_statistics
 from signalframe.operators.recordings import SignalSettings
+from signalframe.operators.selection import of_patients
 from signalframe.plans import working_store
 from signalframe.schemas import BY_PATIENT, CATALOG_TABLES, ICTAL, PREICTAL, STORE_TABLES
 from signalframe.session import scratch_folder
-from signalframe.sources.filesystem import write_table
+from signalframe.sources.filesystem import scratch_table, write_table
 from signalframe.sources.snapshot import Snapshot, read_tables
+from signalframe.sources.store import Store
+
+SLOW_SIGNED_WINDOWS = SignalSettings(rate_hz=64, window_sec=2, horizon_sec=1800, signed=True)
+
+# The tables whose ids a load gives out, with the column that names the patient.
+_NUMBERED_TABLES = {"samples": "pat_id", "seizures": "pat_id", "data_chunks": "patient_id"}
 
 
 def error_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Which delivered recordings can be loaded, which fail, and which come after too many failures."""
     snapshot, settings = Snapshot(spark, folder), SignalSettings()
     checked = recordings.check_recordings(snapshot, snapshot.read("signal_files"), settings)
-    budgeted = recordings.apply_error_budget(checked, settings.max_faults)
+    budgeted = recordings.apply_error_budget(scratch_table(checked), settings.max_faults)
     return budgeted.select("sample_id", "patient_id", "fault", "status")
 
 
@@ -57,23 +67,32 @@ def encode_payload(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(windows, scratch_folder(spark, "exchange"))
 
 
-def ingest_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered recordings into an empty chunk table and describe each stored chunk."""
+def _ingested(spark: SparkSession, folder: str, settings: SignalSettings) -> DataFrame:
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, attach=CATALOG_TABLES)
-    load_signals(store, snapshot)
+    store = working_store(snapshot)
+    jobs.load_signals(store, snapshot, settings, catalog=snapshot)
     described = with_statistics(store.read("data_chunks"), "first_value", "value_sum", "ramp_sum")
-    return attach_electrodes(described, store.read("samples")).selectExpr(
+    return attach_electrodes(described, snapshot.read("samples")).selectExpr(
         *("sample_id", "chunk_index", "channel_index", "id", "patient_id", "electrode", "chunk_start_ts"),
-        *("seizure_state", "data_type", "first_value", "value_sum / n_values AS mean_value", "ramp_sum"),
+        *("seizure_state", "data_type", "n_values", "first_value", "value_sum / n_values AS mean_value", "ramp_sum"),
     )
 
 
+def ingest_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered recordings into an empty chunk table and describe each stored chunk."""
+    return _ingested(spark, folder, SignalSettings()).drop("n_values")
+
+
+def ingest_signals_with_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """The same load of signed readings, as two-second windows at 64 Hz with a horizon of half an hour."""
+    return _ingested(spark, folder, SLOW_SIGNED_WINDOWS)
+
+
 def resume_signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the recordings that have no chunks yet, and count every delivered recording's chunks."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, attach=STORE_TABLES, layout=())
-    report = load_signals(store, snapshot)
+    store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
+    report = jobs.load_signals(store, snapshot)
     measures = exprs(
         "count(*) AS n_chunks",
         f"count_if(seizure_state = {ICTAL}) AS n_ictal",
@@ -88,8 +107,8 @@ def resume_signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def replace_patient_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the delivered patients into a copy of the chunk table, and count what it then holds."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, copy=["data_chunks"], attach=CATALOG_TABLES, layout=BY_PATIENT)
-    reloaded = load_signals(store, snapshot, replace=True).selectExpr("patient_id", "true AS reloaded").distinct()
+    store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
+    reloaded = jobs.load_signals(store, snapshot, replace=True).selectExpr("patient_id", "true AS reloaded").distinct()
     keys = ["patient_id", "seizure_state", "data_type"]
     measures = exprs("count(*) AS n_chunks", f"coalesce(sum(length(data) div {VALUE_BYTES}), 0) AS n_values")
     stored = store.read("data_chunks").groupBy(*keys).agg(*measures).join(reloaded, "patient_id", "left")
@@ -98,4 +117,29 @@ def replace_patient_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
     """Build a whole store from the raw delivery alone, and summarize it."""
-    return build_store(spark, Snapshot(spark, folder), scratch_folder(spark, "store"), reset=True)
+    return jobs.build_store(spark, Snapshot(spark, folder), scratch_folder(spark, "store"), reset=True)
+
+
+def extend_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the owners of the newest rows, then add the delivery's new patients, and count each patient's rows.
+
+    No id of an erased row comes back, so the final rows with ids up to the old maximum are the kept ones.
+    """
+    snapshot = Snapshot(spark, folder)
+    store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
+    last_ids = {name: store.max_id(name) for name in _NUMBERED_TABLES}
+    newest = [snapshot.read(name).where(f"id = {last_ids[name]}").select(key) for name, key in _NUMBERED_TABLES.items()]
+    erased = scratch_table(reduce(DataFrame.union, newest).toDF("patient_id"))
+    erase_patients(store, erased)
+    known = of_patients(snapshot.read("patients").selectExpr("id AS patient_id"), erased)
+    jobs.extend_store(spark, snapshot, store.location, exclude=known)
+    extended = Store.open(spark, store.location)
+
+    def staged(name: str) -> DataFrame:
+        columns = f"'{name}' AS table_name", f"{_NUMBERED_TABLES[name]} AS patient_id", "id"
+        final = extended.read(name).selectExpr(*columns, f"if(id > {last_ids[name]}, 'added', 'kept') AS stage")
+        return final.union(snapshot.read(name).selectExpr(*columns, "'before'"))
+
+    counts = (f"count_if(stage = '{stage}') AS n_{stage}" for stage in ("before", "kept", "added"))
+    rows = reduce(DataFrame.union, map(staged, _NUMBERED_TABLES)).groupBy("table_name", "patient_id")
+    return rows.agg(*exprs(*counts, "min(id) FILTER (WHERE stage = 'added') AS first_new_id"))

@@ -3,13 +3,21 @@
 from signalframe.plans.shared_sql import DELIVERY, NAMED_PATIENTS, electrodes, signal_type, state
 
 
-def _load(samples: str, patients: str, seizures: str, loaded: str = "status = 'ok'") -> str:
+def _load(
+    samples: str,
+    patients: str,
+    seizures: str,
+    loaded: str = "status = 'ok'",
+    rate: int = 256,
+    seconds: int = 1,
+    horizon: int = 3600,
+) -> str:
     """The tables `budget`, with every delivered recording's status, and `new_chunks`, without payloads."""
     return f"""checked AS (
     SELECT s.*, dataset, f.path IS NOT NULL AS arrived, octet_length(content) AS n_bytes,
            CASE WHEN content IS NULL THEN 'missing' WHEN sample_bytes <> 2 THEN 'width'
                 WHEN num_channels < 1 OR n_bytes % (2 * num_channels::BIGINT) <> 0 THEN 'frames'
-                WHEN sample_freq <= 0 OR sample_freq % 256 <> 0 THEN 'rate'
+                WHEN sample_freq <= 0 OR sample_freq % {rate} <> 0 THEN 'rate'
                 WHEN n_bytes // 2 // num_channels < 28 THEN 'short'
                 WHEN len(string_split(elec_names, ',')) < num_channels THEN 'names'
                 WHEN dataset IS NULL OR dataset NOT IN ('inv', 'surf') THEN 'dataset' END AS fault
@@ -21,13 +29,15 @@ budget AS (
                 WHEN fault IS NOT NULL THEN 'failed' ELSE 'ok' END AS status
     FROM checked QUALIFY bool_or(arrived) OVER (PARTITION BY pat_id)),
 new_windows AS (
-    SELECT *, start_ts + to_seconds(chunk_index) AS chunk_start_ts, {electrodes("elec_names")} AS names
-    FROM (SELECT *, unnest(range(ceil(n_bytes / 2 / num_channels / (sample_freq / 256))::BIGINT // 256)) AS chunk_index
+    SELECT *, start_ts + to_seconds({seconds} * chunk_index) AS chunk_start_ts, {electrodes("elec_names")} AS names
+    FROM (SELECT *, ceil(n_bytes / 2 / num_channels / (sample_freq / {rate}))::BIGINT AS n_frames,
+                 unnest(range(n_frames // {rate * seconds})) AS chunk_index
           FROM budget WHERE {loaded})),
 new_chunks AS (
     SELECT sample_id, chunk_index::INT AS chunk_index, channel::INT AS channel_index, patient_id,
            names[channel + 1] AS electrode, chunk_start_ts, seizure_state, {signal_type("electrode")} AS data_type
-    FROM (SELECT *, {state("w", seizures)} AS seizure_state, unnest(range(num_channels)) AS channel
+    FROM (SELECT *, {state("w", seizures, str(horizon), seconds)} AS seizure_state,
+                 unnest(range(num_channels)) AS channel
           FROM new_windows w))"""
 
 
@@ -37,6 +47,10 @@ ERROR_BUDGET = f"WITH {_LOAD} SELECT sample_id, patient_id, fault, status FROM b
 
 INGESTED_CHUNK_KEYS = f"WITH {_LOAD} FROM new_chunks"
 
+SLOW_WINDOW_KEYS = f"""
+WITH {NAMED_PATIENTS}, {_load("samples", "named_patients", "seizures", rate=64, seconds=2, horizon=1800)}
+SELECT *, 128 AS n_values FROM new_chunks"""
+
 ARRIVED_RECORDING_COUNTS = f"""
 WITH {NAMED_PATIENTS}, {_load("samples", "named_patients", "seizures", loaded="fault IS NULL")}
 SELECT sample_id, budget.patient_id, fault, count(*) FILTER (seizure_state = 0) AS n_none,
@@ -50,6 +64,23 @@ SELECT patient_id, data_type, seizure_state, dataset, count(sample_id) AS n_chun
        count(DISTINCT sample_id) AS n_samples
 FROM new_patients LEFT JOIN new_chunks USING (patient_id) GROUP BY ALL"""
 
+EXTENDED_STORE_COUNTS = f"""
+WITH {DELIVERY}, new_patients AS (SELECT patient_id, dataset FROM folders WHERE status = 'ok'),
+{_load("delivered_samples", "new_patients", "delivered_seizures")},
+stored AS (
+    SELECT 'samples' AS table_name, pat_id AS patient_id, id FROM samples
+    UNION ALL SELECT 'seizures', pat_id, id FROM seizures
+    UNION ALL SELECT 'data_chunks', patient_id, id FROM data_chunks),
+erased AS (SELECT patient_id FROM stored QUALIFY id = max(id) OVER (PARTITION BY table_name)),
+added AS (
+    SELECT 'samples' AS table_name, pat_id AS patient_id FROM delivered_samples
+    UNION ALL SELECT 'seizures', pat_id FROM delivered_seizures
+    UNION ALL SELECT 'data_chunks', patient_id FROM new_chunks)
+SELECT table_name, patient_id, count(id) AS n_before,
+       count(id) FILTER ((patient_id IN (FROM erased)) IS NOT TRUE) AS n_kept, count(*) - count(id) AS n_added
+FROM (FROM stored UNION ALL SELECT *, NULL FROM added WHERE patient_id NOT IN (SELECT id FROM patients))
+GROUP BY table_name, patient_id"""
+
 RESUME_SIGNAL_COUNTS = f"""
 WITH {_LOAD},
 done AS (SELECT DISTINCT sample_id FROM data_chunks WHERE sample_id IS NOT NULL),

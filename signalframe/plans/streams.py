@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.functions import exprs
 from signalframe.operators.profiles import with_statistics
 from signalframe.plans import working_store
-from signalframe.schemas import CATALOG_TABLES, ICTAL, NONE, PREICTAL
+from signalframe.schemas import BY_PATIENT, CATALOG_TABLES, ICTAL, NONE, PREICTAL
 from signalframe.sources.snapshot import Snapshot
 from signalframe.streaming.catalog import catalog_headers, collect_seizures, pair_files, track_sessions
 from signalframe.streaming.chunks import count_chunks, ingest_arrivals, label_arrivals
@@ -23,7 +23,7 @@ def stream_headers(spark: SparkSession, folder: str) -> DataFrame:
 def stream_seizure_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Take in seizure lists as they arrive, and return the seizures that were new."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, attach=["seizures"])
+    store = working_store(snapshot, copy=["seizures"])
     last_id = store.max_id("seizures")
     replay(collect_seizures, store, seizure_lists=snapshot.read("seizure_lists"))
     return store.read("seizures").where(f"id > {last_id}L").selectExpr("pat_id AS patient_id", "onset_ts", "offset_ts")
@@ -48,7 +48,7 @@ def stream_recording_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Store each binary file's chunks as it lands, and describe what each recording yielded."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, attach=CATALOG_TABLES, layout=())
+    store = working_store(snapshot, copy=CATALOG_TABLES, layout=BY_PATIENT)
     replay(ingest_arrivals, store, signal_files=snapshot.read("signal_files"))
     states = {"n_none": NONE, "n_ictal": ICTAL, "n_preictal": PREICTAL}
     counts = (f"count_if(seizure_state = {state}) AS {name}" for name, state in states.items())

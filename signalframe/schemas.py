@@ -80,6 +80,8 @@ SIDE_TABLES: dict[str, Columns] = {
         "fault": "string",
         "action": "string",
     },
+    "loaded_samples": {"sample_id": "bigint", "patient_id": "bigint"},
+    "untraced_patients": {"patient_id": "bigint", "n_places": "bigint", "n_old_chunks": "bigint"},
     "header_progress": {
         "patient_id": "bigint",
         "n_accepted": "bigint",
@@ -89,6 +91,13 @@ SIDE_TABLES: dict[str, Columns] = {
         "last_start_ts": "timestamp_ntz",
     },
     "ready_recordings": {"stem": "string", "ready_ts": "timestamp_ntz", "wait_us": "bigint", "data_bytes": "bigint"},
+    "waiting_files": {
+        "stem": "string",
+        "header_ts": "timestamp_ntz",
+        "signal_ts": "timestamp_ntz",
+        "data_bytes": "bigint",
+        "folder_group": "int",
+    },
     "sessions": {
         "pat_id": "bigint",
         "start_ts": "timestamp_ntz",
@@ -104,9 +113,18 @@ SIDE_TABLES: dict[str, Columns] = {
         "n_chunks": "bigint",
         "max_id": "bigint",
     },
-    "chunk_labels": {"id": "bigint", "patient_id": "bigint", "chunk_start_ts": "timestamp_ntz", "state": "int"},
+    "chunk_labels": {
+        "id": "bigint",
+        "patient_id": "bigint",
+        "chunk_start_ts": "timestamp_ntz",
+        "state": "int",
+        "patient_day": "string",
+    },
 }
 
+# Partition columns of the tables that streams rewrite, so that a micro-batch touches only what it is about.
+SIDE_LAYOUTS = {"waiting_files": ("folder_group",), "chunk_counts": ("patient_id",), "chunk_labels": ("patient_day",)}
+
 TEXT_FILE_COLUMNS: Columns = {"path": "string", "modified_ts": "timestamp_ntz", "content": "string"}
 
 INPUT_TABLES: dict[str, Columns] = {

@@ -30,13 +30,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
 
-CLUSTER_SETTINGS = {
-    # Streams keep their state for good, so it must not have to fit in the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
 _tuned: "weakref.WeakSet[SparkSession]" = weakref.WeakSet()
 
 
@@ -49,7 +42,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the jobs rely on, keeping any that the session already has."""
     if spark not in _tuned:
-        for_this_master = _local_settings(spark) if _is_local(spark) else CLUSTER_SETTINGS
+        for_this_master = _local_settings(spark) if _is_local(spark) else {}
         for key, value in {**RUNTIME_SETTINGS, **for_this_master}.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)

@@ -1,6 +1,7 @@
 """Small metadata operations on any file system that Spark is configured for."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -38,6 +39,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """Sorted relative paths that fit a glob pattern."""
+        literal, depth = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri), pattern.count("/") + 1
+        found = self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or ()
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
     def holds_data(self, name: str) -> bool:
         """Whether there is anything under `name` but Spark's marker files."""
         if not self.exists(name):
@@ -85,10 +92,11 @@ def write_table(rows: DataFrame, location: str, partition_by: tuple[str, ...] =
     return table.select(*rows.columns) if partition_by else table
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `rows` to shared scratch space. Unlike a checkpoint's, their size is then known to the planner."""
     parent = _temporary_folder.get()
-    return write_table(rows, f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(rows.sparkSession, "table"))
+    location = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(rows.sparkSession, "table")
+    return write_table(rows, location, partition_by)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.joins import join_lookup
+from signalframe.joins import fits_broadcast, join_lookup
 from signalframe.sources.filesystem import scratch_table
 
 # Up to this many ids become a filter; more are joined.
@@ -58,31 +58,28 @@ class Keys:
     micro-batch does not read a large table. Anything else is a semi or anti join.
     """
 
-    def __init__(self, keys: DataFrame, null_matches: bool = False):
-        keys, self._filter = keys.distinct(), None
+    def __init__(self, keys: DataFrame):
+        self._keys, self._filter = keys.dropna().distinct(), None
         if [kind for _, kind in keys.dtypes] == ["bigint"]:
-            ids = [row[0] for row in keys.take(MAX_LISTED_KEYS + 1)]
-            if len(ids) <= MAX_LISTED_KEYS and None not in ids:
+            ids = [row[0] for row in self._keys.take(MAX_LISTED_KEYS + 1)]
+            if len(ids) <= MAX_LISTED_KEYS:
                 self._filter = one_of(keys.columns[0], ids)
-        self.columns, self._keys, self._null_matches = keys.columns, keys, null_matches
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._null_matches:
-            renamed = self._keys.toDF(*(f"_key_{column}" for column in self.columns))
-            return rows.join(renamed, F.expr(" AND ".join(f"{key} <=> _key_{key}" for key in self.columns)), how)
         spread_by = "id" if "id" in rows.columns else rows.columns[-1]
-        return join_lookup(rows, self._keys, self.columns, how, spread_by).selectExpr(*rows.columns)
+        return join_lookup(rows, self._keys, self._keys.columns, how, spread_by).selectExpr(*rows.columns)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
         return rows.where(self._filter) if self._filter else self._join(rows, "semi")
 
-    def distinct_values(self, rows: DataFrame, value: str) -> DataFrame:
-        """The distinct values of a column in the rows that have one of the keys. Repeats fold before a join."""
-        narrow = rows.select(*dict.fromkeys([*self.columns, value]))
-        folded = narrow if self._filter or self.columns == ["id"] else narrow.distinct()
-        return self.keep(folded).select(value).distinct()
-
     def drop(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
         return rows.where(f"({self._filter}) IS NOT TRUE") if self._filter else self._join(rows, "anti")
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and the rest. Neither is shuffled, however many the keys are."""
+        if self._filter or fits_broadcast(self._keys):
+            return self.keep(rows), self.drop(rows)
+        sieve = BloomFilter(self._keys)
+        return sieve.candidates(rows), sieve.others(rows)

@@ -1,91 +1,95 @@
 """The store: Parquet tables that change together or not at all.
 
-Plain Parquet has no transaction, so Spark writes every change into new folders, *parts*, and one small
-manifest then names the parts that make up each table:
+Plain Parquet has no transaction, so Spark writes every change into a new folder, a *part*, and one small
+manifest then says in which parts each partition of each table lies:
 
     LOCATION/_manifests/00000007.json
     LOCATION/data_chunks/part=v7-1f0c9a2e/patient_id=.../*.parquet
 
-A run that stops before its manifest appears has changed nothing. One job writes at a time.
+A change adds rows, or replaces whole partitions or tables. A run that stops before its manifest appears has
+changed nothing. One job writes at a time.
 
-Files that a change makes obsolete are removed only if this very `Store` object wrote them. Those of earlier
-runs are never read again but stay on disk; `obsolete_paths` lists them for the operator to purge.
+What a change makes obsolete is removed only if this very `Store` object wrote it. What earlier runs wrote is never
+read again but stays on disk; `obsolete_paths` lists it for the operator to purge.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.schemas import BY_PATIENT_STATE_TYPE, SIDE_TABLES, STORE_TABLES, Columns, ddl
-from signalframe.session import in_parallel, tune
+from signalframe.schemas import BY_PATIENT_STATE_TYPE, SIDE_LAYOUTS, SIDE_TABLES, STORE_TABLES, Columns, ddl
+from signalframe.session import in_parallel, local_rows, tune
 from signalframe.sources.filesystem import Folder
 from signalframe.sources.pruning import Keys
 
-_MANIFESTS = "_manifests"
+_MANIFESTS, _STREAMS = "_manifests", "_streams"
+_FORMAT = 2
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# `TABLE/part=.../KEY=VALUE` for a file in a partitioned part, and otherwise the file itself.
-_OUTER_PARTITION = "if(contains(_file, ':'), _file, substring_index(_file, '/', 3))"
+# A stream marks a folder of its own with this name once it has no more use for it.
+SPENT = "_spent"
 
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a manifest: its `parts` and `attached` folder, less the `retired` paths within them."""
+    """One table of a manifest.
+
+    `partitions` gives the parts that hold each value of the first partition column; a table without such a
+    column is one partition. `highest_id` is the highest that was ever stored, deleted rows included.
+    """
 
     name: str
     columns: Columns
     partition_by: list[str] = field(default_factory=list)
-    parts: list[str] = field(default_factory=list)
-    attached: str | None = None
-    retired: list[str] = field(default_factory=list)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    highest_id: int | None = None
+    version: int = 0
 
-    @property
-    def has_files(self) -> bool:
-        return bool(self.parts or self.attached)
+    def partition_name(self, value: Any) -> str:
+        return f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" if self.partition_by else ""
 
-    def emptied(self, **changes) -> "Table":
-        return replace(Table(self.name, self.columns, self.partition_by), **changes)
+    def only(self, values: Iterable) -> "Table":
+        names = self.partitions.keys() & map(self.partition_name, values)
+        return replace(self, partitions={name: self.partitions[name] for name in sorted(names)})
+
+    @property
+    def folders(self) -> list[str]:
+        return [f"{part}/{name}".rstrip("/") for name, parts in self.partitions.items() for part in parts]
 
     def scan(self, spark: SparkSession, location: str) -> DataFrame:
-        """The rows with `_file`, which is relative to the store for a part's file and otherwise a URI."""
-        if not self.has_files:
+        if not self.partitions:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.columns.items())
-            return spark.sql(f"SELECT {nulls}, '' AS _file WHERE false")
-        scans = []
-        if self.parts:
-            reader = spark.read.schema(ddl(self.columns)).option("basePath", f"{location}/{self.name}")
-            relative = f"substring_index(_metadata.file_path, '/', {-3 - len(self.partition_by)})"
-            scan = reader.parquet(*(f"{location}/{part}" for part in self.parts))
-            scans.append(scan.selectExpr(*self.columns, f"{relative} AS _file"))
-        if self.attached:
-            scan = spark.read.schema(ddl(self.columns)).parquet(self.attached)
-            scans.append(scan.selectExpr(*self.columns, "_metadata.file_path AS _file"))
-        rows = reduce(DataFrame.union, scans)
-        return rows.where(f"NOT ({_under(self.retired)})") if self.retired else rows
+            return spark.sql(f"SELECT {nulls} WHERE false")
+        reader = spark.read.schema(ddl(self.columns)).option("basePath", f"{location}/{self.name}")
+        return reader.parquet(*(f"{location}/{folder}" for folder in self.folders)).selectExpr(*self.columns)
+
 
+def _part_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
 
-def _under(paths: Iterable[str]) -> str:
-    """A filter on file metadata, which Spark applies while it lists files."""
-    listed = ", ".join(f'r"{path}"' for path in paths)
-    return f"_file IN ({listed}) OR {_OUTER_PARTITION} IN ({listed})"
 
+def _folders_of(tables: dict[str, Table]) -> set[str]:
+    return {folder for table in tables.values() for folder in table.folders}
 
-def _paths_of(keys: Keys, rows: DataFrame, path: str = "_file") -> list[str]:
-    """Where the keys' rows lie: never more names than the file listing that Spark already holds."""
-    return sorted(row[0] for row in keys.distinct_values(rows.selectExpr("*", f"{path} AS _path"), "_path").collect())
 
+def _manifest(version: int) -> str:
+    return f"{_MANIFESTS}/{version:08d}.json"
 
-def _part_of(path: str) -> str:
-    return "/".join(path.split("/")[:2])
 
+@dataclass(frozen=True)
+class Written:
+    """A new `part` with the `partitions` in it, and the values of the partitions that it `replaces`."""
 
-def _parts_of(tables: dict[str, Table]) -> set[str]:
-    return {part for table in tables.values() for part in table.parts}
+    part: str = ""
+    partitions: Sequence[str] = ()
+    highest_id: int | None = None
+    replaces: Sequence = ()
 
 
 class Store:
@@ -95,21 +99,23 @@ class Store:
         self.spark = tune(spark)
         self._folder = Folder(spark, location)
         self.location = self._folder.uri
-        published = [name for name in self._folder.children(_MANIFESTS) if name.endswith(".json")]
-        manifest = self._folder.read_json(f"{_MANIFESTS}/{published[-1]}") if published else {}
-        self._version: int = manifest.get("version", 0)
+        published = self._manifests()
+        manifest = self._folder.read_json(published[-1]) if published else {"format": _FORMAT}
+        if manifest.get("format") != _FORMAT:
+            raise ValueError(f"another version wrote the store at {location}; export its tables and import them")
+        self.version: int = manifest.get("version", 0)
         self.properties: dict[str, Any] = manifest.get("properties", {})
+        self._last_removal: int = manifest.get("last_removal", 0)
         self._tables = {table["name"]: Table(**table) for table in manifest.get("tables", [])}
-        self._published_parts = _parts_of(self._tables)
         self._scans: dict[str, DataFrame] = {}
-        self._highest_ids: dict[str, tuple[int, Table]] = {}
-        self._written: set[str] = set()
+        self._own_parts: set[str] = set()
+        self._own_versions: set[int] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Store":
         """Open an existing store from its location alone."""
         store = cls(spark, location)
-        if not store._version:
+        if not store.version:
             raise FileNotFoundError(f"no store at {location}")
         return store
 
@@ -121,11 +127,15 @@ class Store:
         chunk_layout: Sequence[str] = BY_PATIENT_STATE_TYPE,
         reset: bool = False,
     ) -> "Store":
-        """Open the store, creating its empty tables if there is none. `reset` drops what it holds."""
+        """Open the store, creating its empty tables if there is none.
+
+        `reset` drops what it holds and starts its streams afresh; `obsolete_paths` then lists all that is left.
+        """
         store = cls(spark, location)
-        if reset or not store._version:
-            tables = {name: Table(name, columns) for name, columns in {**STORE_TABLES, **SIDE_TABLES}.items()}
-            tables["data_chunks"] = tables["data_chunks"].emptied(partition_by=list(chunk_layout))
+        if reset or not store.version:
+            layouts = {**SIDE_LAYOUTS, "data_chunks": chunk_layout}
+            declared = {**STORE_TABLES, **SIDE_TABLES}
+            tables = {name: Table(name, columns, list(layouts.get(name, ()))) for name, columns in declared.items()}
             store._publish(tables, {"generation": uuid.uuid4().hex[:12]})
         return store
 
@@ -135,48 +145,73 @@ class Store:
 
     def has_files(self, name: str) -> bool:
         """Whether the table may have rows; known without running a job."""
-        return self._tables[name].has_files
+        return bool(self._tables[name].partitions)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Read it again after a change that deletes from it."""
-        return self._scan(name).drop("_file")
+    def changed_in(self, name: str) -> int:
+        """The version of the store in which the table last changed."""
+        return self._tables[name].version
 
     def max_id(self, name: str) -> int:
-        """The highest id seen in the table, or 0. A later call reads only the parts that were added since."""
+        """The highest id that the table has ever held, or 0. New ids follow it, so none is given out twice."""
+        return self._tables[name].highest_id or 0
+
+    def stream_folder(self, name: str) -> str:
+        """Where a stream keeps its checkpoint."""
+        return f"{self.location}/{_STREAMS}/{self.properties['generation']}/{name}"
+
+    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
+        """The table as it is now, or only some values of its first partition column, without listing the others.
+
+        Read it again after a change that takes rows out of it.
+        """
+        if partitions is not None:
+            return self._tables[name].only(partitions).scan(self.spark, self.location)
+        if name not in self._scans:
+            self._scans[name] = self._tables[name].scan(self.spark, self.location)
+        return self._scans[name]
+
+    def partitions(self, name: str) -> DataFrame:
+        """The values that a partitioned table has in its first partition column."""
         table = self._tables[name]
-        highest, seen = self._highest_ids.get(name, (None, table.emptied()))
-        parts, attached = sorted(set(table.parts) - set(seen.parts)), table.attached
-        unseen = replace(table, parts=parts, attached=attached if attached != seen.attached else None)
-        if unseen.has_files:
-            found = unseen.scan(self.spark, self.location).selectExpr("max(id)").first()[0]
-            highest = max((value for value in (highest, found) if value is not None), default=None)
-            self._highest_ids[name] = highest, table
-        return highest or 0
+        column = table.partition_by[0]
+        values = local_rows(self.spark, [{"value": name.partition("=")[2]} for name in table.partitions], "value string")
+        return values.selectExpr(f"CAST(nullif(value, '{_NULL_PARTITION}') AS {table.columns[column]}) AS {column}")
+
+    def partitions_of(self, name: str, rows: DataFrame) -> list:
+        """The partitions of the table to which these rows belong, as `read` and `Change.overwrite` take them."""
+        layout = self.layout(name)
+        return [row[0] for row in rows.selectExpr(layout[0] if layout else "true").distinct().collect()]
 
     def check_schemas(self) -> None:
         """Raise unless the files of the five tables hold the declared columns and types."""
 
         def check(table: Table) -> None:
             found, declared = table.columns, STORE_TABLES[table.name]
-            if table.parts and not (table.retired and self.read(table.name).isEmpty()):
-                files = self.spark.read.options(basePath=f"{self.location}/{table.name}", mergeSchema=True)
-                found = dict(files.parquet(*(f"{self.location}/{part}" for part in table.parts)).drop("part").dtypes)
-                found.update({column: table.columns[column] for column in table.partition_by})
+            if table.partitions:
+                reader = self.spark.read.options(basePath=f"{self.location}/{table.name}", mergeSchema=True)
+                files = reader.parquet(*(f"{self.location}/{folder}" for folder in table.folders)).drop("part")
+                found = dict(files.dtypes) | {column: table.columns[column] for column in table.partition_by}
             if found != declared:
                 raise ValueError(f"table {table.name} has columns {found}, not the declared {declared}")
 
         in_parallel(self.spark, *(partial(check, self._tables[name]) for name in STORE_TABLES))
 
     def obsolete_paths(self) -> list[str]:
-        """Files and folders of earlier runs that no table uses. They may still hold deleted rows.
+        """All that earlier runs left and that may tell of deleted rows: data, manifests and the state of streams.
 
         Ask while no job is writing, since its unpublished parts would be among them.
         """
-        obsolete = []
-        for table in self._tables.values():
-            on_disk = (f"{table.name}/{part}" for part in self._folder.children(table.name) if part.startswith("part="))
-            obsolete += [part for part in on_disk if part not in self._published_parts]
-            obsolete += [path for path in table.retired if _part_of(path) in table.parts and self._folder.exists(path)]
+        live = _folders_of(self._tables)
+        live_parts, obsolete = set(map(_part_of, live)), []
+        for part in (part for part in self._folder.matching("*/part=*") if part.partition("/")[0] in self._tables):
+            if part not in live_parts:
+                obsolete.append(part)
+            elif part not in live:
+                obsolete += [folder for folder in self._folder.matching(f"{part}/*=*") if folder not in live]
+        obsolete += [manifest for manifest in self._manifests() if manifest < _manifest(self._last_removal)]
+        current = f"{_STREAMS}/{self.properties['generation']}"
+        obsolete += [generation for generation in self._folder.matching(f"{_STREAMS}/*") if generation != current]
+        obsolete += [marker.rpartition("/")[0] for marker in self._folder.matching(f"{current}/*/*/*/{SPENT}")]
         return [f"{self.location}/{path}" for path in obsolete]
 
     @contextmanager
@@ -185,139 +220,138 @@ class Store:
 
         All of them see the store as it was before.
         """
-        change = Change(self)
+        change, before = Change(self), _folders_of(self._tables)
         try:
             yield change
             tables = change._run()
         except BaseException:
-            self._remove_own_obsolete_files()
+            self._remove_own_obsolete(before)
             raise
         self._publish(tables, change.properties)
-        self._remove_own_obsolete_files()
+        self._remove_own_obsolete(before)
+
+    def _manifests(self) -> list[str]:
+        return self._folder.matching(f"{_MANIFESTS}/*.json")
 
     def _publish(self, tables: dict[str, Table], properties: dict[str, Any]) -> None:
-        version = self._version + 1
-        manifest = {"version": version, "properties": properties, "tables": list(map(asdict, tables.values()))}
-        self._folder.write_json(f"{_MANIFESTS}/{version:08d}.json", manifest)
+        version = self.version + 1
+        if any(manifest >= _manifest(version) for manifest in self._manifests()):
+            raise FileExistsError(f"another job has changed the store at {self.location} meanwhile")
+        last_removal = version if _folders_of(self._tables) - _folders_of(tables) else self._last_removal
+        state = {"version": version, "last_removal": last_removal, "properties": properties}
+        self._folder.write_json(_manifest(version), {"format": _FORMAT, **state, "tables": [*map(asdict, tables.values())]})
         self._scans = {name: scan for name, scan in self._scans.items() if tables[name] == self._tables[name]}
-        self._version, self._tables, self.properties = version, tables, properties
-        self._published_parts = _parts_of(tables)
-
-    def _scan(self, name: str) -> DataFrame:
-        if name not in self._scans:
-            self._scans[name] = self._tables[name].scan(self.spark, self.location)
-        return self._scans[name]
+        self.version, self._last_removal, self._tables, self.properties = version, last_removal, tables, properties
+        self._own_versions.add(version)
 
-    def _write_part(self, table: Table, rows: DataFrame, arranged: bool = False) -> list[str]:
-        """Write a new part of the table. Returns its name, or nothing if it holds no file."""
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> Written:
         rows = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()))
+        # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
+        order = [*table.partition_by, *table.columns.keys() & {"id"}]
+        if table.partition_by and not arranged:
+            rows = rows.repartitionByRange(*order)
+        seen = Observation()
+        rows = rows.observe(seen, F.expr("count(*) AS n"), F.expr(f"max({'id' if 'id' in order else 0}) AS highest"))
         if table.partition_by:
-            # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
-            order = [*table.partition_by, "id"]
-            rows = (rows if arranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
-        part = f"{table.name}/part=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
-        self._written.add(part)
+            rows = rows.sortWithinPartitions(*order)
+        part = f"{table.name}/part=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        self._own_parts.add(part)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.location}/{part}")
-        return [part] if self._folder.holds_data(part) else []
-
-    def _remove_own_obsolete_files(self) -> None:
-        for part in self._written - self._published_parts:
-            self._folder.remove(part)
-            self._written.remove(part)
-        for name, table in self._tables.items():
-            own = {path for path in table.retired if _part_of(path) in self._written}
-            for path in own:
-                self._folder.remove(path)
-            # The next manifest need not name what is gone.
-            emptied = {part for part in set(map(_part_of, own)) if not self._folder.holds_data(part)}
-            parts = [part for part in table.parts if part not in emptied]
-            self._tables[name] = replace(table, parts=parts, retired=[p for p in table.retired if p not in own])
-
-
-# What a write did to its table: the parts that it added and the paths that it retired.
-_Outcome = tuple[list[str], list[str]]
+        if not self._folder.holds_data(part) or not seen.get["n"]:
+            return Written()
+        partitions = [name for name in self._folder.children(part) if "=" in name] if table.partition_by else [""]
+        return Written(part, partitions, seen.get["highest"])
+
+    def _remove_own_obsolete(self, before: set[str]) -> None:
+        live = _folders_of(self._tables)
+        unused = self._own_parts - set(map(_part_of, live))
+        self._own_parts -= unused
+        outdated = {version for version in self._own_versions if version < self._last_removal}
+        self._own_versions -= outdated
+        dropped = [folder for folder in before - live if _part_of(folder) in self._own_parts]
+        for path in (*unused, *dropped, *map(_manifest, outdated)):
+            self._folder.remove(path)
 
 
 class Change:
-    """Writes that `Store.change` publishes together. Only files that hold a changed row are rewritten."""
+    """Writes that `Store.change` publishes together. Of the given rows, each takes the table's columns.
+
+    Rows that are `arranged` already lie in tasks that each have few partitions, and are written without a shuffle.
+    """
 
     def __init__(self, store: Store):
         self._store = store
         self.properties = dict(store.properties)
         self._tables = dict(store._tables)
-        self._writes: list[tuple[str, Callable[[], _Outcome]]] = []
+        self._writes: list[tuple[str, Callable[[], Written]]] = []
         self._rewritten: set[str] = set()
 
-    def attach(self, name: str, location: str) -> None:
-        """Start a table from existing Parquet files without copying them. They are only ever read."""
-        self._tables[name] = self._claim(name).emptied(attached=Folder(self._store.spark, location).uri)
-
     def append(self, name: str, rows: DataFrame, arranged: bool = False) -> None:
-        """Add rows, of which the table's columns are taken. `arranged` rows are written without a shuffle."""
-        table = self._tables[name]
-        self._writes.append((name, lambda: (self._store._write_part(table, rows, arranged), [])))
+        """Add rows."""
+        self._writes.append((name, partial(self._store._write, self._tables[name], rows, arranged)))
+
+    def append_if(self, name: str, rows: DataFrame, is_sound: Callable[[], bool], arranged: bool = False) -> bool:
+        """Write rows at once, and add them only if `is_sound` says so afterwards. Returns its answer."""
+        written = self._store._write(self._tables[name], rows, arranged)
+        if sound := is_sound():
+            self._writes.append((name, lambda: written))
+        return sound
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None) -> None:
         """Make `rows` the whole table, in its present layout or a new one."""
-        layout = {} if partition_by is None else {"partition_by": list(partition_by)}
-        self._tables[name] = self._claim(name).emptied(**layout)
+        table = self._claim(name)
+        layout = table.partition_by if partition_by is None else list(partition_by)
+        self._tables[name] = replace(table, partition_by=layout, partitions={}, version=self._store.version + 1)
         self.append(name, rows)
 
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Delete the rows that equal a row of `keys` in its columns. A null key matches nothing."""
+    def overwrite(self, name: str, partitions: Sequence, rows: DataFrame, arranged: bool = False) -> None:
+        """Put `rows` in the place of some partitions. With no partitions, nothing is written."""
         table = self._claim(name)
-        if table.has_files:
-            self._writes.append((name, lambda: self._without(table, Keys(keys))))
+        if partitions:
+            self._writes.append((name, lambda: replace(self._store._write(table, rows, arranged), replaces=partitions)))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows in place of those with the same key, null being a value of its own."""
-        store, table = self._store, self._claim(name)
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Delete the rows that equal a row of `keys` in its columns. A null key matches nothing.
 
-        def write() -> _Outcome:
-            added = store._write_part(table, rows)
-            if not table.has_files:
-                return added, []
-            keys = table.emptied(parts=added).scan(store.spark, store.location).select(*key)
-            rewritten, retired = self._without(table, Keys(keys, null_matches=True))
-            return added + rewritten, retired
+        Keys of the first partition column drop their partitions. Others rewrite the partitions that hold them.
+        """
+        store, table = self._store, self._claim(name)
 
-        self._writes.append((name, write))
+        def drop() -> Written:
+            return Written(replaces=store.partitions_of(name, store.partitions(name).join(keys, keys.columns, "semi")))
 
-    def update(self, name: str, values: DataFrame) -> None:
-        """Give rows the non-null values of the row of `values` with their `id`."""
-        store, table = self._store, self._claim(name)
-        new_names = {column: f"_new_{column}" for column in values.columns if column != "id"}
+        def rewrite() -> Written:
+            doomed = Keys(keys)
+            touched = store.partitions_of(name, doomed.keep(store.read(name)))
+            if not touched:
+                return Written()
+            return replace(store._write(table, doomed.drop(store.read(name, touched)), arranged=True), replaces=touched)
 
-        def write() -> _Outcome:
-            files = _paths_of(Keys(values.select("id")), store._scan(name))
-            if not files:
-                return [], []
-            paired = store._scan(name).where(_under(files)).join(values.withColumnsRenamed(new_names), "id", "left")
-            updated = paired.withColumns({column: F.coalesce(new, column) for column, new in new_names.items()})
-            return store._write_part(table, updated), files
+        if table.partitions:
+            self._writes.append((name, drop if keys.columns == table.partition_by[:1] else rewrite))
 
-        self._writes.append((name, write))
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add rows in place of those with the same non-null key."""
+        self.delete(name, rows.select(*key))
+        self.append(name, rows)
 
     def _claim(self, name: str) -> Table:
-        """Two rewrites of the same files would each keep the rows that the other removes."""
+        """Two rewrites of the same partition would each keep the rows that the other removes."""
         if name in self._rewritten:
             raise ValueError(f"a change can take rows out of {name} only once")
         self._rewritten.add(name)
         return self._tables[name]
 
-    def _without(self, table: Table, keys: Keys) -> _Outcome:
-        """Retire whatever holds a key, after copying the rows without one out of the files that have both."""
-        rows = self._store._scan(table.name)
-        by_partition = keys.columns == table.partition_by[:1]
-        paths = _paths_of(keys, rows, _OUTER_PARTITION if by_partition else "_file")
-        shared = [path for path in paths if not (by_partition and _part_of(path) in table.parts)]
-        if not shared:
-            return [], paths
-        return self._store._write_part(table, keys.drop(rows.where(_under(shared)))), paths
-
     def _run(self) -> dict[str, Table]:
         outcomes = in_parallel(self._store.spark, *(write for _, write in self._writes))
-        for (name, _), (parts, retired) in zip(self._writes, outcomes):
+        # What is replaced goes first, so that it takes no rows with it which this same change has added.
+        for (name, _), written in sorted(zip(self._writes, outcomes), key=lambda pair: not pair[1].replaces):
             table = self._tables[name]
-            self._tables[name] = replace(table, parts=table.parts + parts, retired=table.retired + retired)
+            gone = set(map(table.partition_name, written.replaces))
+            partitions = {partition: parts for partition, parts in table.partitions.items() if partition not in gone}
+            partitions |= {new: [*partitions.get(new, []), written.part] for new in written.partitions}
+            if partitions != table.partitions:
+                highest = max({table.highest_id, written.highest_id} - {None}, default=None)
+                version = self._store.version + 1
+                self._tables[name] = replace(table, partitions=partitions, highest_id=highest, version=version)
         return self._tables

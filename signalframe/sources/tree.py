@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 from signalframe.session import local_rows, task_slots
 from signalframe.sources.filesystem import Folder, scratch_table
 
-_ENTRIES = "location string, path string, modified_ts timestamp_ntz, n_bytes bigint"
+ENTRIES = "location string, path string, modified_ts timestamp_ntz, n_bytes bigint"
 _ENTRY_FIELDS = {"location": pa.string(), "path": pa.string(), "modified_ts": pa.timestamp("us"), "n_bytes": pa.int64()}
 
 # Folder levels that each listing stage opens: a root, then a patient's stays, then everything below.
@@ -57,7 +57,7 @@ def _descend(entries: DataFrame, levels: int | None) -> DataFrame:
         while rows := list(itertools.islice(found, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, pa.schema(_ENTRY_FIELDS))
 
-    return entries.repartition(task_slots(entries.sparkSession), "path").mapInArrow(descend, _ENTRIES)
+    return entries.repartition(task_slots(entries.sparkSession), "path").mapInArrow(descend, ENTRIES)
 
 
 def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
@@ -69,7 +69,7 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     folders = sorted({Folder(spark, root).uri.rpartition("/")[::2] for root in roots})
     if len({name for _, name in folders}) < len(folders):
         raise ValueError("dataset roots must have different names")
-    entries = local_rows(spark, [{"location": location, "path": name} for location, name in folders], _ENTRIES)
+    entries = local_rows(spark, [{"location": location, "path": name} for location, name in folders], ENTRIES)
     for levels in _LISTING_STAGES:
         entries = _descend(entries, levels)
     return scratch_table(entries)

@@ -1,5 +1,6 @@
 """The loads and summaries as Structured Streaming jobs.
 
 Each job takes streaming DataFrames and a store, and returns a writer for the caller to give a trigger and
-start. No job has a watermark: files arrive months late and must still count.
+start. No job has a watermark: files arrive months late and must still count. What a job has to remember is in the
+store's tables, where erasure reaches it, and not in Spark's state store.
 """

@@ -13,10 +13,13 @@ from signalframe.operators.seizure_lists import accepted_seizures, parse_seizure
 from signalframe.operators.timeline import SESSION_GAP_SEC, recording_sessions
 from signalframe.session import materialize
 from signalframe.sources.delivery import with_size
+from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.pruning import Keys
 from signalframe.sources.store import Change, Store
 from signalframe.streaming.sink import into_store
 
+_FOLDER_GROUPS = 64
+
 
 def follow_delivery(header_files: DataFrame, seizure_lists: DataFrame, store: Store) -> DataStreamWriter:
     """Merge whatever arrives into the catalog by the rules of `load_catalog`, patients and datasets included."""
@@ -81,19 +84,26 @@ def collect_seizures(seizure_lists: DataFrame, store: Store) -> DataStreamWriter
 def pair_files(header_files: DataFrame, signal_files: DataFrame, store: Store) -> DataStreamWriter:
     """Append a recording to `ready_recordings` once its header and its binary file have both arrived.
 
-    Files wait for their partner in checkpointed state, one small row per recording. A path arrives once, so
-    the update that completes a row is its last.
+    A file stays in `waiting_files` only until its partner comes. That table is partitioned by groups of patient
+    folders, and a batch rewrites the groups in which something arrived.
     """
     stem = "left(path, length(path) - 5) AS stem"
     headers = header_files.where("endswith(path, '.head')").selectExpr(stem, "modified_ts AS header_ts")
-    sized = with_size(signal_files)
-    signals = sized.where("endswith(path, '.data')").selectExpr(stem, "modified_ts AS signal_ts", "n_bytes")
-    files = headers.unionByName(signals, allowMissingColumns=True)
-    seen = exprs("max(header_ts) AS header_ts", "max(signal_ts) AS signal_ts", "max(n_bytes) AS data_bytes")
+    signals = with_size(signal_files).where("endswith(path, '.data')")
+    signals = signals.selectExpr(stem, "modified_ts AS signal_ts", "n_bytes AS data_bytes")
+    group = f"pmod(hash(substring_index(stem, '/', 2)), {_FOLDER_GROUPS}) AS folder_group"
+    seen = exprs(*(f"max({name}) AS {name}" for name in ("header_ts", "signal_ts", "data_bytes")))
     times = {"ready_ts": F.greatest("header_ts", "signal_ts"), "wait_us": micros_between("header_ts", "signal_ts")}
-    ready = files.groupBy("stem").agg(*seen).withColumns(times).where("wait_us IS NOT NULL")
-    writer = into_store(ready, store, "pairs", lambda pairs, change: change.append("ready_recordings", pairs))
-    return writer.outputMode("update")
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        arrived = scratch_table(batch.selectExpr("*", group))
+        groups = store.partitions_of("waiting_files", arrived)
+        files = store.read("waiting_files", groups).unionByName(arrived)
+        recordings = files.groupBy("folder_group", "stem").agg(*seen).withColumns(times)
+        change.append("ready_recordings", recordings.where("wait_us IS NOT NULL"))
+        change.overwrite("waiting_files", groups, recordings.where("wait_us IS NULL"))
+
+    return into_store(headers.unionByName(signals, allowMissingColumns=True), store, "pairs", apply)
 
 
 def track_sessions(samples: DataFrame, store: Store, gap_sec: int = SESSION_GAP_SEC) -> DataStreamWriter:
@@ -101,6 +111,7 @@ def track_sessions(samples: DataFrame, store: Store, gap_sec: int = SESSION_GAP_
 
     def apply(files: DataFrame, change: Change) -> None:
         earlier = Keys(files.select("pat_id")).keep(store.read("sessions"))
-        change.upsert("sessions", recording_sessions(files, earlier, gap_sec), ["pat_id"])
+        change.delete("sessions", files.select("pat_id"))
+        change.append("sessions", recording_sessions(files, earlier, gap_sec))
 
     return into_store(samples, store, "sessions", apply)

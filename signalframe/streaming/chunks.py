@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.functions import exprs
+from signalframe.functions.times import SECOND_US, to_micros
 from signalframe.jobs.settings import settings_for_load, stored_settings
-from signalframe.jobs.signals import add_recordings
+from signalframe.jobs.signals import Loader
 from signalframe.operators.labels import TIMED, label_chunks
 from signalframe.operators.recordings import SignalSettings, check_recordings
 from signalframe.operators.rejects import as_rejects
 from signalframe.schemas import ICTAL, NONE
-from signalframe.session import in_parallel, materialize
+from signalframe.session import in_parallel
+from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.pruning import Keys
 from signalframe.sources.store import Change, Store
 from signalframe.streaming.sink import into_store
 
+_DAY_US = 86_400 * SECOND_US
+
 
 def ingest_arrivals(signal_files: DataFrame, store: Store, settings: SignalSettings | None = None) -> DataStreamWriter:
     """Store the chunks of each arriving file, for every recording at its path that has none yet.
@@ -27,10 +31,12 @@ def ingest_arrivals(signal_files: DataFrame, store: Store, settings: SignalSetti
     """
     settings = settings_for_load(store, settings)
 
+    def assess(recordings: DataFrame) -> DataFrame:
+        return recordings.selectExpr("*", "if(fault IS NULL, 'ok', 'failed') AS status")
+
     def apply(files: DataFrame, change: Change) -> None:
-        recordings = materialize(check_recordings(store, files, settings, only_arrived=True))
-        assessed = recordings.selectExpr("*", "if(fault IS NULL, 'ok', 'failed') AS status")
-        add_recordings(store, change, assessed, files, settings)
+        recordings = scratch_table(check_recordings(store, files, settings, only_arrived=True))
+        Loader(store, files, store.read("seizures"), settings).add(change, recordings, assess)
         strays = files.select("path").join(recordings.selectExpr("data_file AS path"), "path", "anti")
         change.append("rejected_files", as_rejects(strays, "'uncatalogued'"))
 
@@ -38,19 +44,39 @@ def ingest_arrivals(signal_files: DataFrame, store: Store, settings: SignalSetti
 
 
 def count_chunks(chunks: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep `chunk_counts` current per patient, recorded hour, type and state, upserting what changed."""
+    """Keep `chunk_counts` current per patient, recorded hour, type and state. A batch adds to its own patients."""
     key = ["patient_id", "hour_ts", "data_type", "seizure_state"]
     hour = F.expr("CAST(date(chunk_start_ts) AS timestamp_ntz) + make_dt_interval(0, hour(chunk_start_ts))")
-    counts = chunks.withColumn("hour_ts", hour).groupBy(*key).agg(*exprs("count(*) AS n_chunks", "max(id) AS max_id"))
-    writer = into_store(counts, store, "counts", lambda changed, change: change.upsert("chunk_counts", changed, key))
-    return writer.outputMode("update")
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        arrived = scratch_table(batch.groupBy(*key).agg(*exprs("count(*) AS n_chunks", "max(id) AS max_id")))
+        patients = store.partitions_of("chunk_counts", arrived)
+        counts = store.read("chunk_counts", patients).unionByName(arrived).groupBy(*key)
+        totals = exprs("sum(n_chunks) AS n_chunks", "max(max_id) AS max_id")
+        change.overwrite("chunk_counts", patients, counts.agg(*totals))
+
+    return into_store(chunks.withColumn("hour_ts", hour).select(*key, "id"), store, "counts", apply)
+
+
+def _days_in_reach(store: Store, seizures: DataFrame, settings: SignalSettings) -> list[str]:
+    """The partitions of `chunk_labels` in which a chunk may start between a seizure's run-up and its offset."""
+    days = store.partitions("chunk_labels").selectExpr(
+        "patient_day",
+        "bigint(split_part(patient_day, '_', 1)) AS pat_id",
+        f"bigint(split_part(patient_day, '_', 2)) * {_DAY_US} AS day_us",
+    )
+    onset, offset, day = to_micros("onset_ts"), to_micros("offset_ts"), F.col("day_us")
+    run_up = (settings.horizon_sec + settings.window_sec) * SECOND_US
+    reached = (onset - run_up < day + _DAY_US) & (F.greatest(onset, offset) >= day)
+    return store.partitions_of("chunk_labels", days.join(seizures, "pat_id").where(reached))
 
 
 def label_arrivals(chunks: DataFrame, seizures: DataFrame, store: Store) -> DataStreamWriter:
     """Keep a `state` per chunk in `chunk_labels`, however late its seizures are annotated.
 
     A new chunk is labelled against all seizures so far. A new seizure is stored under its id and tried
-    against the earlier labels, which it can only raise: from none to preictal, or to ictal.
+    against the earlier labels, which it can only raise: from none to preictal, or to ictal. Labels are
+    partitioned by patient and day, and only the days that a new seizure can reach are read and rewritten.
     """
     windows = chunks.where(TIMED).selectExpr("struct(id, patient_id, chunk_start_ts) AS chunk")
     arrivals = windows.unionByName(seizures.selectExpr("struct(*) AS seizure"), allowMissingColumns=True)
@@ -59,19 +85,20 @@ def label_arrivals(chunks: DataFrame, seizures: DataFrame, store: Store) -> Data
 
     def apply(batch: DataFrame, change: Change) -> None:
         new_chunks = batch.where("chunk IS NOT NULL").select("chunk.*")
-        new_seizures = materialize(batch.where("seizure IS NOT NULL").select("seizure.*").hint("rebalance"))
+        new_seizures = scratch_table(batch.where("seizure IS NOT NULL").select("seizure.*").hint("rebalance"))
         change.upsert("seizures", new_seizures, ["id"])
 
         def label_new_chunks() -> None:
             stored = Keys(new_chunks.selectExpr("patient_id AS pat_id")).keep(store.read("seizures"))
-            change.append("chunk_labels", label(new_chunks, stored.unionByName(new_seizures)))
+            day = "concat(patient_id, '_', unix_date(date(chunk_start_ts))) AS patient_day"
+            change.append("chunk_labels", label(new_chunks.selectExpr("*", day), stored.unionByName(new_seizures)))
 
         def raise_earlier_labels() -> None:
             if store.has_files("chunk_labels"):
-                earlier = Keys(new_seizures.selectExpr("pat_id AS patient_id")).keep(store.read("chunk_labels"))
-                tried = label(earlier.withColumnRenamed("state", "old_state"), new_seizures)
-                raised = tried.where(f"old_state != {ICTAL} AND state NOT IN ({NONE}, old_state)")
-                change.update("chunk_labels", materialize(raised.select("id", "state")))
+                days = _days_in_reach(store, new_seizures, settings)
+                tried = label(store.read("chunk_labels", days).withColumnRenamed("state", "old_state"), new_seizures)
+                raised = F.expr(f"if(old_state = {ICTAL} OR state = {NONE}, old_state, state)")
+                change.overwrite("chunk_labels", days, tried.withColumn("state", raised))
 
         in_parallel(store.spark, label_new_chunks, raise_earlier_labels)
 

@@ -1,5 +1,6 @@
 """Streams of what lands in a folder, as Parquet files or as a raw tree, and replaying stored tables."""
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -9,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.schemas import INPUT_TABLES, STORE_TABLES, ddl
 from signalframe.session import in_parallel, scratch_folder
-from signalframe.sources.delivery import FILE_NAMES
-from signalframe.sources.filesystem import Folder
-from signalframe.sources.store import Store
+from signalframe.sources.delivery import FILE_NAMES, RawTree
+from signalframe.sources.filesystem import Folder, temporary_tables
+from signalframe.sources.store import SPENT, Store
+from signalframe.sources.tree import ENTRIES, read_text_files
 
 N_ARRIVALS = 3
 
@@ -25,23 +27,39 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.parquet(f"{inbox}/{table}")
 
 
-def watch_tree(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """The raw files that land in the dataset roots under `location`, as a stream in the shape of `RawTree`.
+def catch_up_with_tree(job: Callable[..., DataStreamWriter], store: Store, location: str, *tables: str) -> None:
+    """Run a streaming job over the raw files that have landed under `location` since it last ran.
 
-    A transfer must give a file its name only when it is complete. Spark passes over empty files and names
-    that begin with a dot or an underscore.
+    Spark's own file source passes over empty files and names that begin with a dot or an underscore. So the
+    executors list the dataset roots, and the stream reads the listings of new files, one stream for each of the
+    file `tables`. A transfer must give a file its name only when it is complete.
+
+    Of a listing that is done with, only digests of the paths are kept, since a path names its patient.
     """
-    uri = Folder(spark, location).uri
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    files = reader.load(uri, "binaryFile", **_EVERY_FILE).where(F.col("path").rlike(FILE_NAMES[table]))
-    arrived = files.withColumn("location", F.lit(uri)).selectExpr(
-        "location",
-        "substring(path, length(location) + 2) AS path",
-        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_ts",
-        "length AS n_bytes",
-        "make_valid_utf8(string(content)) AS content",
-    )
-    return arrived.drop("content") if table == "signal_files" else arrived.drop("location", "n_bytes")
+    spark, folder = store.spark, Folder(store.spark, store.stream_folder(f"{job.__name__}.tree"))
+    digest, own = F.sha2("path", 256).alias("digest"), f"listings/{uuid.uuid4().hex}"
+    spent = {marker.rpartition("/")[0] for marker in folder.matching(f"listings/*/{SPENT}")}
+    unfinished = [listing for listing in folder.matching("listings/*") if listing not in spent]
+
+    def digests_of(listings: list[str]) -> DataFrame:
+        return spark.read.schema(ENTRIES).parquet(*(f"{folder.uri}/{name}" for name in listings)).select(digest)
+
+    def stream(table: str) -> DataFrame:
+        listed = spark.readStream.schema(ENTRIES).options(**_EVERY_FILE).parquet(f"{folder.uri}/listings")
+        files = listed.where(F.col("path").rlike(FILE_NAMES[table]))
+        return files if table == "signal_files" else read_text_files(files)
+
+    folder.make("seen")
+    with temporary_tables(spark):
+        known = spark.read.schema("digest string").parquet(f"{folder.uri}/seen").union(digests_of(unfinished))
+        files = RawTree.under(spark, location).files.select("*", digest)
+        files.join(known, "digest", "anti").drop("digest").write.parquet(f"{folder.uri}/{own}")
+    job(*map(stream, tables), store).trigger(availableNow=True).start().awaitTermination()
+    if not (done := digests_of([*unfinished, own])).isEmpty():
+        done.write.mode("append").parquet(f"{folder.uri}/seen")
+    folder.remove(own)
+    for listing in unfinished:
+        folder.make(f"{listing}/{SPENT}")
 
 
 def replay(

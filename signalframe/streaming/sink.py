@@ -5,13 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from signalframe.sources.filesystem import temporary_tables
 from signalframe.sources.store import Change, Store
 
 
 def into_store(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Change], object]
 ) -> DataStreamWriter:
-    """Make one store change of each micro-batch.
+    """Make one store change of each micro-batch, and release the scratch tables that it wrote.
 
     The batch's number is published with the change, so a batch that Spark replays after a stop is skipped.
     Spark's checkpoint lies in the store, and a reset of the store starts it afresh.
@@ -19,13 +20,9 @@ def into_store(
     last_batch = f"last_batch.{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.properties.get(last_batch, -1):
-            # Stateful operators save their state only when their output is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.change() as change:
-            apply(batch, change)
-            change.properties[last_batch] = batch_id
-
-    checkpoint = f"{store.location}/_streams/{store.properties['generation']}/{name}"
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(commit)
+        if batch_id > store.properties.get(last_batch, -1):
+            with temporary_tables(store.spark), store.change() as change:
+                apply(batch, change)
+                change.properties[last_batch] = batch_id
+
+    return stream.writeStream.option("checkpointLocation", store.stream_folder(name)).foreachBatch(commit)

@@ -119,7 +119,7 @@ def fit_weighted_logistic(
     Saves `model.json` and `report.json`, and returns `id`, `label`, `weight` and `probability` per example,
     or no rows if a class is absent.
     """
-    spark, labelled = chunks.sparkSession, task.labelled(chunks, "id")
+    spark, labelled, task = chunks.sparkSession, task.labelled(chunks, "id"), task.sized_for(chunks)
     with _Examples(chunks, task) as examples:
         if not all(examples.counts):
             return local_rows(spark, [], "id bigint, label int, weight double, probability double")
@@ -173,6 +173,7 @@ def fit_focal_epochs(
     """
     spark, state, history = chunks.sparkSession, None, []
     saved = SavedEpochs(spark, output)
+    task = task.sized_for(chunks)
     with _Examples(chunks, task) as examples:
         saved.claim(model="focal", task=task, step_size=step_size, examples=examples.counts)
         for epoch in range(epochs + 1 if all(examples.counts) else 0):

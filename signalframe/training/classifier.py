@@ -1,6 +1,8 @@
 """The pre-seizure classifier over all patients: a logistic regression on waveform features."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -30,34 +32,48 @@ def _fit(examples: DataFrame, task: Task, epochs: int) -> tuple[LinearModel, lis
     return model, list(fitted.summary.objectiveHistory)
 
 
+def _fit_and_save(examples: DataFrame, output: str, task: Task, epochs: int) -> list[float]:
+    low, high = examples.selectExpr("min(label)", "max(label)").first()
+    if low == high:
+        model, losses = LinearModel(math.inf if high else -math.inf, [0.0] * N_FEATURES, task.n_values, True), []
+    else:
+        model, losses = _fit(examples, task, epochs)
+    model.save(examples.sparkSession, output)
+    return losses
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def fit_classifier(chunks: DataFrame, output: str, task: Task = Task(), epochs: int = EPOCHS) -> list[float]:
     """Fit the classifier and save it in `output`. Returns the loss before the first pass and after each.
 
     With only one label, or none, the model's intercept is infinite and it always predicts that label.
     """
-    examples = with_features(task.labelled(chunks), task.n_values).persist()
-    try:
-        low, high = examples.selectExpr("min(label)", "max(label)").first()
-        if low == high:
-            model, losses = LinearModel(math.inf if high else -math.inf, [0.0] * N_FEATURES, task.n_values, True), []
-        else:
-            model, losses = _fit(examples, task, epochs)
-    finally:
-        examples.unpersist()
-    model.save(chunks.sparkSession, output)
-    return losses
+    task = task.sized_for(chunks)
+    with _cached(with_features(task.labelled(chunks), task.n_values)) as examples:
+        return _fit_and_save(examples, output, task, epochs)
 
 
 def train_state_classifier(chunks: DataFrame, output: str, task: Task = Task(), epochs: int = EPOCHS) -> DataFrame:
-    """Fit and save the classifier, and evaluate the saved model on its examples.
+    """Fit and save the classifier, and evaluate the saved model on its examples, which are decoded once for both.
 
     `output/report.json` gets the losses, the accuracy and the number of selected chunks that were unusable.
     Returns `output/predictions`: `id`, `label`, `probability` and `predicted`.
     """
-    spark, labelled = chunks.sparkSession, task.labelled(chunks, "id")
-    losses, n_selected = in_parallel(spark, lambda: fit_classifier(chunks, output, task, epochs), labelled.count)
-    scored = LinearModel.load(spark, output).score(labelled).selectExpr("*", f"{PREDICTED} AS predicted")
-    predictions = write_table(scored, f"{output}/predictions")
+    spark, task = chunks.sparkSession, task.sized_for(chunks)
+    labelled = task.labelled(chunks, "id")
+    with _cached(with_features(labelled, task.n_values)) as examples:
+        losses, n_selected = in_parallel(spark, lambda: _fit_and_save(examples, output, task, epochs), labelled.count)
+        model = LinearModel.load(spark, output)
+        weights = {"intercept": F.lit(model.intercept), "coefficients": F.lit(model.coefficients)}
+        scored = examples.withColumns(weights).selectExpr("id", "label", f"{PROBABILITY} AS probability")
+        predictions = write_table(scored.selectExpr("*", f"{PREDICTED} AS predicted"), f"{output}/predictions")
     measures = ("count(*) AS n_examples", f"avg({LOG_LOSS}) AS loss", "avg(int(predicted = label)) AS accuracy")
     measured = predictions.selectExpr(*measures).first()
     report = {**measured.asDict(), "n_unusable": n_selected - measured.n_examples, "loss_per_pass": losses}
@@ -116,7 +132,7 @@ def validate_across_patients(
     ROC area. Returns `id`, `patient_id`, `fold`, `label` and `probability`, which is null where the other
     folds lack a label.
     """
-    spark = chunks.sparkSession
+    spark, task = chunks.sparkSession, task.sized_for(chunks)
     labelled = task.labelled(chunks.where("patient_id IS NOT NULL"), "id", "patient_id")
     featured = materialize(with_features(labelled, task.n_values))
     folds = _assign_folds(featured, n_folds)

@@ -85,6 +85,7 @@ def train_patient_classifiers(chunks: DataFrame, output: str, task: Task = ECG_T
 
     Returns `id`, `patient_id`, `label`, `trained` and `probability`, null for a patient without a model.
     """
+    task = task.sized_for(chunks)
     labelled = task.labelled(chunks.where("patient_id IS NOT NULL"), "id", "patient_id")
     examples = materialize(with_features(labelled, task.n_values))
     models = write_table(fit_patient_models(examples), output)

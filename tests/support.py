@@ -1,6 +1,7 @@
 """Builders and comparisons shared by the tests. All patients and signals in the tests are made up."""
 
 import math
+import shutil
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -137,6 +138,23 @@ def data_files(location: str, name: str = "") -> set[Path]:
     return set((local_path(location) / name).rglob("*.parquet"))
 
 
+def purge(locations: list[str]) -> None:
+    """Do what an operator does with the paths that a store calls obsolete."""
+    for path in map(local_path, locations):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+
+
+def payload_exchanges(frame) -> int:
+    """How many shuffles of the physical plan carry the column `data`."""
+
+    def count(node) -> int:
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        return (node.nodeName() == "Exchange" and "data" in node.schema().fieldNames()) + sum(map(count, children))
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    return count(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 def plan_of(frame) -> str:
     """The physical plan: the final one if the DataFrame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

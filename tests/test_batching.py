@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from signalframe.jobs import exports
+from signalframe.operators import batching
 from signalframe.operators.batching import fetch_page, page_index, shuffled_patient_batches
 from signalframe.operators.examples import STANDARDIZE, Transform, transform_examples
 from signalframe.operators.selection import Selection, fetch_one, select_chunks
@@ -76,8 +77,9 @@ def test_pages_cover_the_selection_in_a_repeatable_shuffled_order(chunks, many_s
         fetch_page(chunks, index, 26)
 
 
-@pytest.mark.parametrize("seed", [None, 4])
-def test_ordinals_take_each_page_whole_and_leave_no_gap(chunks, many_slices, seed):
+@pytest.mark.parametrize("seed, max_broadcast", [(None, 1000), (4, 1000), (4, 0)])
+def test_ordinals_take_each_page_whole_and_leave_no_gap(chunks, many_slices, monkeypatch, seed, max_broadcast):
+    monkeypatch.setattr(batching, "MAX_BROADCAST_PAGES", max_broadcast)
     placed = shuffled_patient_batches(chunks, page_size=7, batch_size=4, seed=seed)
     found = rows(placed, "patient_id", "ordinal", "batch", "page", "id")
     for patient in (1, 2):

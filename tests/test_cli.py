@@ -1,14 +1,16 @@
 """A data team's day on the command line, from a raw tree to an erased patient."""
 
-import os
+import json
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from signalframe.cli import main
+from signalframe.operators.windows import rewindow_chunks
 from signalframe.sources.store import Store
-from tests.support import arrow_table, at, header, raw, rows, write_tree
+from signalframe.training.classifier import train_state_classifier
+from tests.support import arrow_table, at, header, packed, purge, raw, rows, write_snapshot, write_tree
 
 
 def test_from_a_raw_tree_to_an_erased_patient(spark, tmp_path, capsys):
@@ -44,6 +46,12 @@ def test_from_a_raw_tree_to_an_erased_patient(spark, tmp_path, capsys):
     run("train", store, f"{here}/model", "--epochs", 2)
     run("score", store, f"{here}/model", "--save", f"{here}/risk")
     assert len(saved("risk")) == 20
+    chunks = Store.open(spark, store).read("data_chunks")
+    assert train_state_classifier(chunks, f"{here}/from python", epochs=1).count() == 40
+    assert rows(rewindow_chunks(chunks, 5).selectExpr("length(data) AS n_bytes")) == [(5 * 256 * 8,)] * 8
+    run("train", store, f"{here}/network", "--model", "sequence", "--epochs", 1, "--shards", 2)
+    run("score-sequences", store, f"{here}/network", f"{here}/scores")
+    assert saved("scores", "n_tokens") == [(2048,)] * 40
 
     run("outside-cohort", store, 203, "--save", f"{here}/outside")
     assert saved("outside", "patient_id") == [(102,)]
@@ -51,12 +59,28 @@ def test_from_a_raw_tree_to_an_erased_patient(spark, tmp_path, capsys):
     assert "still on disk" in capsys.readouterr().err
     run("obsolete", store)
     listed = capsys.readouterr().out.splitlines()
-    assert any("patient_id=102" in path for path in listed) and all(map(os.path.exists, listed))
+    assert list(tmp_path.glob("store/**/patient_id=102"))
+    purge(listed)
+    assert not list(tmp_path.glob("store/**/patient_id=102"))
     run("check", store, "--save", f"{here}/breaches")
     assert saved("breaches") == []
     assert set(rows(Store.open(spark, store).read("data_chunks"), "patient_id")) == {(203,)}
 
 
+def test_training_takes_the_width_of_imported_chunks_and_refuses_to_guess(spark, tmp_path):
+    values, store = np.random.default_rng(0).random((40, 256)), str(tmp_path / "store")
+    chunks = [{"id": i, "seizure_state": i % 2 * 2, "data": packed(values[i, : 256 if i < 2 else 64])} for i in range(40)]
+    main(["import-tables", store, write_snapshot(tmp_path / "tables", {"data_chunks": chunks})])
+    main(["train", store, str(tmp_path / "model"), "--epochs", "1"])
+    report = json.loads((tmp_path / "model/report.json").read_text())
+    assert (report["n_examples"], report["n_unusable"]) == (38, 2)
+
+    files = {"inv/pat_1/adm_1/rec_1/1.head": header(), "inv/pat_1/adm_1/rec_1/1.data": raw(np.ones((512, 2)))}
+    main(["extend", store, "--raw", write_tree(tmp_path / "raw", files)])
+    with pytest.raises(SystemExit, match="--values"):
+        main(["train", store, str(tmp_path / "other")])
+
+
 def test_a_stream_runs_until_its_inbox_is_done(spark, tmp_path):
     (tmp_path / "data_chunks").mkdir()
     pq.write_table(arrow_table("data_chunks", [{"id": 1}, {"id": 2}]), tmp_path / "data_chunks/1.parquet")

@@ -1,6 +1,7 @@
 """Loads from a real folder tree, and what happens when they are run again."""
 
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from signalframe.jobs.raw_trees import (
     read_converted,
     validate_tree,
 )
-from signalframe.jobs.signals import build_store, load_signals
+from signalframe.jobs.signals import build_store, extend_store, load_signals
 from signalframe.operators.discovery import discover_recordings
 from signalframe.operators.recordings import SignalSettings
 from signalframe.plans import working_store
@@ -23,7 +24,7 @@ from signalframe.session import local_rows
 from signalframe.sources.delivery import RawTree
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
-from tests.support import at, data_files, file, header, raw, rows, sample, table, write_snapshot, write_tree
+from tests.support import at, data_files, file, header, raw, rows, sample, seizure, table, write_snapshot, write_tree
 
 LEVELS = np.array([1, 2, 3, 4, 5])
 SHORT_HORIZON = SignalSettings(horizon_sec=60)
@@ -85,7 +86,7 @@ def test_a_faulty_tree_fails_validation(tree):
 
 def test_merging_again_changes_nothing_and_keeps_ids(spark, odd):
     snapshot = Snapshot(spark, odd)
-    store = working_store(snapshot, attach=CATALOG_TABLES)
+    store = working_store(snapshot, copy=CATALOG_TABLES)
     load_catalog(store, snapshot)
     first = [rows(store.read(name)) for name in CATALOG_TABLES]
     assert rows(store.read("samples").where("id = 1"), "start_ts") == [(at(-7),)]
@@ -109,7 +110,7 @@ def test_a_dataset_name_is_stored_once_and_never_empty(spark, tmp_path):
 
 
 def test_one_patients_list_file(spark, odd, tmp_path):
-    store = working_store(Snapshot(spark, odd), attach=["patients"])
+    store = working_store(Snapshot(spark, odd), copy=["patients"])
     path = write_tree(tmp_path, {"list": f"{at(1)} {at(2)} 3 4\nnot a seizure"}) + "/list"
     for alone in ({"patient_id": 102}, {"list_file": path}, {}):
         with pytest.raises(ValueError):
@@ -133,7 +134,7 @@ def test_a_delivery_of_only_the_latest_file(spark, tmp_path):
         "signal_files": [file(samples[-1]["data_file"], raw(np.ones((256, 2))))],
     }
     snapshot = Snapshot(spark, write_snapshot(tmp_path, tables))
-    store = working_store(snapshot, attach=STORE_TABLES)
+    store = working_store(snapshot, copy=STORE_TABLES)
     assert rows(load_signals(store, snapshot), "action") == [("failed",)] * 6 + [("skipped",)]
     assert rows(load_signals(store, snapshot, only_arrived=True), "action") == [("loaded",)]
     assert rows(store.read("load_report"), "action") == [("failed",)] * 6 + [("loaded",)]
@@ -151,7 +152,7 @@ def test_files_that_cannot_be_opened_have_no_size_or_content(spark, tmp_path):
 
 def test_reloading_patients_twice_leaves_the_others_files_alone(spark, odd):
     snapshot = Snapshot(spark, odd)
-    store = working_store(snapshot, copy=["data_chunks"], attach=CATALOG_TABLES, layout=BY_PATIENT)
+    store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
     others = {path for path in data_files(store.location) if path.parent.name in ("patient_id=103", "patient_id=702")}
     loads = []
     for _ in range(2):
@@ -162,6 +163,60 @@ def test_reloading_patients_twice_leaves_the_others_files_alone(spark, odd):
     assert others and others <= data_files(store.location)
 
 
+def recordings(patient: int, count: int) -> dict:
+    """Files of as many two-second recordings, of 2 KB and four chunks each."""
+    stems = {f"inv/pat_{patient}/adm_1/rec_1/{number}": 10 * number for number in range(count)}
+    signals = {f"{stem}.data": raw(np.ones((512, 2))) for stem in stems}
+    return signals | {f"{stem}.head": header(start) for stem, start in stems.items()}
+
+
+def stop_after(monkeypatch, n_changes: int) -> None:
+    publish, allowed = Store._publish, iter(range(n_changes))
+
+    def stopping(store: Store, *manifest) -> None:
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        publish(store, *manifest)
+
+    monkeypatch.setattr(Store, "_publish", stopping)
+
+
+def test_a_file_that_fails_while_it_is_read_counts_against_the_budget(spark, tmp_path):
+    tree = RawTree.under(spark, write_tree(tmp_path / "raw", recordings(1, 3) | recordings(2, 1)))
+    store, measured = Store.create(spark, str(tmp_path / "store")), tree.read("signal_files")
+    load_catalog(store, tree)
+    (tmp_path / "raw/inv/pat_1/adm_1/rec_1/1.data").write_bytes(b"shrunken")
+    delivery = SimpleNamespace(read=lambda name: measured)
+    report = load_signals(store, delivery, SignalSettings(max_faults=0), wave_bytes=4096)
+    expected = [(1, None, "loaded"), (2, "unreadable", "failed"), (3, None, "skipped"), (4, None, "loaded")]
+    assert rows(report, "sample_id", "fault", "action") == expected
+    assert rows(store.read("data_chunks"), "id", "sample_id") == list(enumerate([1] * 4 + [4] * 4, 1))
+
+
+def test_a_stopped_extension_keeps_whole_recordings_and_reuses_no_id(spark, tmp_path, monkeypatch):
+    tables = {
+        "datasets": [{"id": 1, "name": "inv"}],
+        "patients": [{"id": 1, "dataset_id": 1}, {"id": 2, "dataset_id": 1}],
+        "samples": [sample(5, 1), sample(6, 3), sample(9, 2)],
+        "seizures": [seizure(1, 3, 0, 99)],
+        "data_chunks": [{"id": 70, "patient_id": 1}, {"id": 80, "patient_id": 2}],
+    }
+    store = working_store(Snapshot(spark, write_snapshot(tmp_path / "tables", tables)), copy=STORE_TABLES)
+    erase_patients(store, [2])
+    tree = RawTree.under(spark, write_tree(tmp_path / "raw", recordings(1, 1) | recordings(2, 1) | recordings(3, 2)))
+
+    def chunks() -> list[tuple]:
+        return rows(Store.open(spark, store.location).read("data_chunks"), "id", "sample_id", "seizure_state")
+
+    expected = [(70, None, None), *((81 + number, 10 + number // 4, 0) for number in range(8))]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_after(patch, 2)
+        extend_store(spark, tree, store.location, exclude=[2], wave_bytes=2048)
+    assert chunks() == expected[:5]
+    report = extend_store(spark, tree, store.location, exclude=[2])
+    assert rows(report, "sample_id", "action") == [(10, "kept"), (11, "loaded")] and chunks() == expected
+
+
 def test_routed_lists_arrive_unchanged(spark, tmp_path):
     fetched = [
         file("inv_30/A_1/seizure_list", "old"),

@@ -44,6 +44,8 @@ WHOLE = {
 # The columns that these leave out are checked in the tests of signals and batching.
 PARTIAL = {
     signals.ingest_signals: signals_sql.INGESTED_CHUNK_KEYS,
+    signals.ingest_signals_with_settings: signals_sql.SLOW_WINDOW_KEYS,
+    signals.extend_store: signals_sql.EXTENDED_STORE_COUNTS,
     signals.resume_signal_ingest: signals_sql.RESUME_SIGNAL_COUNTS,
     signals.rebuild_store: signals_sql.REBUILT_CHUNK_COUNTS,
     streams.stream_signal_ingest: signals_sql.ARRIVED_RECORDING_COUNTS,
@@ -60,29 +62,40 @@ WITH_HOT_JOINS = [
     signals.read_signal,
     summaries.check_integrity,
     exports.lookup_by_id,
+    exports.export_token_batches,
     maintenance.drop_rerun_chunks,
+    maintenance.relabel_chunks,
+    maintenance.unmix_legacy_chunks,
 ]
 
 
-@pytest.fixture(scope="module", autouse=True)
-def computed_side_by_side(request, result_of, odd, small):
-    """Small jobs mostly wait, so the selected plans are run a few at a time before the comparisons."""
-    folders = {"test_odd_tables": odd, "test_generated_tables": small}
+def compute_side_by_side(request, test: str, folder: str) -> None:
+    """Small jobs mostly wait, so the plans selected for a test are run a few at a time before the comparisons."""
     with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
         for item in request.session.items:
-            if item.originalname in folders:
-                pool.submit(result_of, item.callspec.params["plan"], folders[item.originalname])
+            if item.originalname == test:
+                pool.submit(request.getfixturevalue("result_of"), item.callspec.params["plan"], folder)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, odd):
+    compute_side_by_side(request, "test_odd_tables", odd)
+
+
+@pytest.fixture(scope="module")
+def generated_results(request, small):
+    compute_side_by_side(request, "test_generated_tables", small)
 
 
 @pytest.mark.parametrize("plan", [*WHOLE, *PARTIAL])
-def test_odd_tables(result_of, odd, plan):
+def test_odd_tables(result_of, odd, odd_results, plan):
     found, expected = result_of(plan, odd), run_sql(odd, {**WHOLE, **PARTIAL}[plan])
     assert expected.num_rows, "the odd tables must give every plan something to find"
     assert_same(found.select(expected.column_names) if plan in PARTIAL else found, expected)
 
 
 @pytest.mark.parametrize("plan", READ_ONLY)
-def test_generated_tables(result_of, small, plan):
+def test_generated_tables(result_of, small, generated_results, plan):
     assert_same(result_of(plan, small), run_sql(small, WHOLE[plan]))
 
 

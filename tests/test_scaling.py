@@ -6,16 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from signalframe.jobs.maintenance import without_chunks
 from signalframe.joins import join_lookup
-from signalframe.operators.labels import match_ictal
+from signalframe.operators import batching
+from signalframe.operators.labels import match_ictal, restate_chunks
 from signalframe.operators.recordings import SignalSettings, check_recordings
 from signalframe.operators.selection import Selection, select_chunks
 from signalframe.operators.signals import labelled_chunks
 from signalframe.operators.windows import superseded_chunks
 from signalframe.plans import catalog, exports, signals, summaries, timeline, working_store
 from signalframe.session import scratch_folder
+from signalframe.sources import pruning
 from signalframe.sources.snapshot import Snapshot
-from tests.support import at, plan_of, rows, settings
+from tests.support import at, payload_exchanges, plan_of, rows, settings
 
 
 @pytest.fixture(autouse=True)
@@ -60,6 +63,35 @@ def test_decoded_signal_is_never_shuffled(spark, odd):
     assert "Exchange" not in text[: text.index("MapInArrow")]
 
 
+def test_payloads_move_once_at_most(spark, odd, as_if_large):
+    chunks, seizures = map(Snapshot(spark, odd).read, ["data_chunks", "seizures"])
+    frames = {
+        "lookup": exports.lookup_by_id(spark, odd),
+        "patient batches": batching.shuffled_patient_batches(chunks),
+        "token batches": batching.token_batches(chunks),
+        "relabelled": restate_chunks(chunks, seizures),
+        "repaired": without_chunks(chunks, superseded_chunks(chunks)),
+    }
+    assert {name: payload_exchanges(frame) for name, frame in frames.items()} == dict.fromkeys(frames, 1)
+
+
+def test_a_page_fetch_reads_only_its_own_ids(spark, odd):
+    chunks = Snapshot(spark, odd).read("data_chunks")
+    index = batching.page_index(chunks, 50)
+    assert not re.search("Exchange|data_chunks", plan_of(index))
+    text = plan_of(batching.fetch_page(chunks, index, 3))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,.*LessThanOrEqual\(id,", text)
+
+
+@pytest.mark.parametrize("max_words, most_candidates", [(1 << 22, 1300), (4, 30_000)])
+def test_a_bloom_filter_loses_no_row_even_when_it_is_full(spark, monkeypatch, max_words, most_candidates):
+    monkeypatch.setattr(pruning, "MAX_FILTER_WORDS", max_words)
+    sieve, numbers = pruning.BloomFilter(spark.range(0, 30_000, 30)), spark.range(30_000).selectExpr("int(id) AS id")
+    candidates = sieve.candidates(numbers)
+    assert candidates.where("id % 30 = 0").count() == 1000 and "Exchange hash" not in plan_of(candidates)
+    assert 30_000 - sieve.others(numbers).count() == candidates.count() <= most_candidates
+
+
 def test_the_error_budget_cuts_faults_down_before_its_shuffle(spark, odd):
     assert re.search("WindowGroupLimit.*Partial", plan_of(signals.error_budget(spark, odd)))
 

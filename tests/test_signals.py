@@ -111,7 +111,7 @@ def test_chunks_across_blocks_with_other_settings(spark, tmp_path, long_delivery
         "samples": [{**LONG, "sample_freq": 400}],
         "seizures": [seizure(1, 1, 31, 33)],
     }
-    store = working_store(Snapshot(spark, write_snapshot(tmp_path / "catalog", catalog)), attach=CATALOG_TABLES)
+    store = working_store(Snapshot(spark, write_snapshot(tmp_path / "catalog", catalog)), copy=CATALOG_TABLES)
     settings = SignalSettings(rate_hz=128, window_sec=2, horizon_sec=20, signed=True, allow_rate_drift=True)
     load_signals(store, long_delivery, settings)
 

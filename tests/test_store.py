@@ -1,6 +1,6 @@
 """The store's changes are all or nothing, and it removes only what it wrote itself."""
 
-import shutil
+import json
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from signalframe.jobs import erasure, maintenance
 from signalframe.jobs.signals import verify_keys
 from signalframe.operators.rejects import as_rejects
+from signalframe.plans import maintenance as maintenance_plans
+from signalframe.plans import signals as signal_plans
 from signalframe.plans import working_store
 from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_TYPE, CHUNK_COLUMNS, STORE_TABLES
 from signalframe.sources import pruning
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
-from tests.support import at, data_files, local_path, rows, sample, seizure, table, write_snapshot
+from tests.odd_tables import odd_tables
+from tests.support import at, data_files, local_path, purge, rows, sample, seizure, table, write_snapshot
 
 CHUNKS = [
     {
@@ -79,7 +82,7 @@ def test_files_of_another_schema_are_noticed(snapshot):
 
 @pytest.mark.parametrize("patient", [{"id": 1, "dataset_id": 1}, {"id": 3, "dataset_id": 9}])
 def test_repeated_ids_and_orphans_fail_verification(spark, snapshot, patient):
-    store = working_store(snapshot, attach=["datasets", "patients"])
+    store = working_store(snapshot, copy=["datasets", "patients"])
     with store.change() as change:
         change.append("patients", table(spark, "patients", [patient]))
     with pytest.raises(ValueError, match="broken keys"):
@@ -143,18 +146,17 @@ def test_files_of_earlier_runs_are_listed_and_not_removed(spark, snapshot):
     before = data_files(store.location)
     erasure.delete_patient_chunks(store, [1])
     assert data_files(store.location) == before
-    obsolete = set(map(local_path, store.obsolete_paths()))
+    obsolete = {path for path in map(local_path, store.obsolete_paths()) if path.parent.name != "_manifests"}
     assert obsolete == {path.parent for path in before if path.parent.name == "patient_id=1"}
 
-    for path in obsolete:
-        shutil.rmtree(path)
+    purge(store.obsolete_paths())
     purged = Store.open(spark, store.location)
     assert purged.read("data_chunks").count() == 8 and purged.obsolete_paths() == []
 
 
-def test_attached_files_are_never_changed(snapshot):
+def test_imported_files_are_never_changed(snapshot):
     before = {path: path.read_bytes() for path in data_files(snapshot.folder)}
-    store = working_store(snapshot, attach=STORE_TABLES)
+    store = working_store(snapshot, copy=STORE_TABLES)
     erasure.withdraw_dataset(store, "inv")
     assert [store.read(name).count() for name in STORE_TABLES] == [0, 0, 0, 0, 4]
     assert {path: path.read_bytes() for path in data_files(snapshot.folder)} == before
@@ -207,7 +209,7 @@ def test_a_stopped_migration_leaves_the_old_table_and_a_rerun_loses_no_chunk(spa
 
 
 def test_relabelled_chunks_move_to_their_new_partition(snapshot):
-    store = working_store(snapshot, copy=["data_chunks"], attach=["seizures"])
+    store = working_store(snapshot, copy=["data_chunks", "seizures"])
     assert rows(maintenance.relabel_chunks(store)) == [(0, 1, 0, 2), (3, 1, 0, 1)]
     assert rows(store.read("data_chunks").where("seizure_state > 0"), "id", "data") == [(0, b"\0"), (3, b"\3")]
     assert payloads_on_disk(store) == [chunk["data"] for chunk in CHUNKS]
@@ -220,3 +222,52 @@ def test_repair_keeps_the_latest_copies_and_compaction_changes_no_row(snapshot):
     assert maintenance.drop_rerun_chunks(store).isEmpty()
     maintenance.compact(store, "data_chunks")
     assert rows(store.read("data_chunks")) == rows(snapshot.read("data_chunks"))[1::2]
+
+
+def test_a_manifest_names_partitions_and_never_files(snapshot):
+    store = working_store(snapshot, copy=["data_chunks", "seizures"], layout=BY_PATIENT)
+    untouched = {path for path in data_files(store.location) if path.parent.name != "patient_id=1"}
+    maintenance.relabel_chunks(store)
+    assert untouched < data_files(store.location)
+    text = max(local_path(store.location).glob("_manifests/*.json")).read_text()
+    [chunks] = [stored for stored in json.loads(text)["tables"] if stored["name"] == "data_chunks"]
+    assert ".parquet" not in text and [len(parts) for parts in chunks["partitions"].values()] == [1, 1, 1]
+
+
+def test_the_highest_ids_outlive_their_rows(spark, snapshot):
+    store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
+    erasure.withdraw_dataset(store, "inv")
+    assert [Store.open(spark, store.location).max_id(name) for name in STORE_TABLES] == [1, 2, 2, 1, 11]
+
+
+@pytest.mark.parametrize(
+    "module, plan",
+    [
+        (maintenance_plans, "prune_to_cohort"),
+        (maintenance_plans, "relabel_chunks"),
+        (maintenance_plans, "drop_rerun_chunks"),
+        (signal_plans, "resume_signal_ingest"),
+    ],
+)
+def test_a_store_made_from_many_files_holds_all_its_own_rows(spark, tmp_path, monkeypatch, module, plan):
+    tables, stores = odd_tables(), []
+    folder = write_snapshot(tmp_path, tables)
+    (tmp_path / "data_chunks.parquet").unlink()
+    chunks = table(spark, "data_chunks", tables["data_chunks"])
+    chunks.repartitionByRange(20, "patient_id", "id").write.parquet(f"{folder}/data_chunks.parquet")
+
+    def remembered(*arguments, **options) -> Store:
+        stores.append(working_store(*arguments, **options))
+        return stores[-1]
+
+    monkeypatch.setattr(module, "working_store", remembered)
+    result = getattr(module, plan)(spark, folder)
+    growth = {
+        "prune_to_cohort": "-sum(if(pruned, n_before, 0))",
+        "drop_rerun_chunks": "-count(*)",
+        "resume_signal_ingest": "sum(if(action = 'loaded', n_chunks, 0))",
+    }
+    files = data_files(stores[0].location, "data_chunks")
+    on_disk = sorted((row_id,) for path in files for row_id in pq.ParquetFile(path).read()["id"].to_pylist())
+    assert on_disk == rows(stores[0].read("data_chunks"), "id")
+    assert len(on_disk) == len(tables["data_chunks"]) + result.selectExpr(growth.get(plan, "0")).first()[0]
