@@ -1,7 +1,5 @@
 """Column expressions and row handling that the corpus operators share."""
 
-import json
-from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,16 +33,6 @@ def without_white_space(text: Column) -> Column:
     return reduce(lambda rest, character: F.replace(rest, F.lit(character)), WHITE_SPACE, text)
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once per row, even where `body` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def array_literal(values: Sequence, element_type: str) -> Column:
-    """A constant array, sent to the JVM in one call rather than one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 def pack(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Put the caller's columns in the struct `row`, beside working columns whose names then cannot clash."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.columns import array_literal, bind, named, pack, text_of, unpack, without_white_space
+from signalframe.functions.arrays import array_literal, bind, range_of
+from signalframe.llm.columns import named, pack, text_of, unpack, without_white_space
 from signalframe.session import task_slots
 from signalframe.sources.filesystem import scratch_table
 
@@ -39,9 +40,8 @@ def mark_copies(
     carry = docs.columns if carry is None else list(carry)
     docs = docs.select(*map(named, dict.fromkeys([*carry, id_column, text])))
     place = F.concat(_content_key(_normalised(text_of(text))), _hex_hash(named(id_column)))
-    sampled = _splitters(docs, place)
-    splitters = array_literal(sampled, "string")
-    dealt = pack(docs, range=_range_of(place, splitters, len(sampled))).repartitionById(len(sampled) + 1, "range")
+    splitters = _splitters(docs, place)
+    dealt = pack(docs, range=range_of(place, splitters, "string")).repartitionById(len(splitters) + 1, "range")
 
     row = F.col("row")
     original = F.coalesce(row[text], F.lit(""))
@@ -54,7 +54,7 @@ def mark_copies(
     rows = dealt.select(
         "range", carried.alias("row"), _normalised(original).alias("content"), preference.alias("preference")
     )
-    groups = _stitch(scratch_table(_runs(rows, splitters)))
+    groups = _stitch(scratch_table(_runs(rows, array_literal(splitters, "string"))))
     return unpack(
         groups, keep_id=F.col("best.id"), group_size=F.col("size"), kept=F.col("leads"), text_sha256=F.col("sha256")
     )
@@ -95,19 +95,6 @@ def _splitters(docs: DataFrame, place: Column) -> list[str]:
     return sorted({sample[len(sample) * cut // n_ranges] for cut in range(1, n_ranges)}) if sample else []
 
 
-def _range_of(place: Column, splitters: Column, n_splitters: int) -> Column:
-    """How many splitters lie at or before `place`, by binary search."""
-    steps = array_literal([1 << bit for bit in reversed(range(n_splitters.bit_length()))], "int")
-
-    def search(place: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(splitters, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return bind(place, search)
-
-
 def _runs(rows: DataFrame, splitters: Column) -> DataFrame:
     """Sort each range and find its runs of equal content: each row's `run`, its `size` and its `best` row.
 

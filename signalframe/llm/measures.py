@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalframe.llm.columns import WORD, bind, count_of, without_white_space, words_of
+from signalframe.functions.arrays import bind
+from signalframe.llm.columns import WORD, count_of, without_white_space, words_of
 
 REPEAT_WINDOW = 5
 

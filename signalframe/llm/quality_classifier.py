@@ -16,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.columns import array_literal, bind, bounded_sample, count_of, pack, text_of, unpack, words_of
+from signalframe.functions.arrays import array_literal, bind
+from signalframe.llm.columns import bounded_sample, count_of, pack, text_of, unpack, words_of
 from signalframe.llm.measures import MEASURES, Measures, n_repeats, word_windows
 from signalframe.sources.filesystem import scratch_table, temporary_tables
 

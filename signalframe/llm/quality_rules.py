@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.columns import bind, bounded_sample, pack, text_of, unpack
+from signalframe.functions.arrays import bind
+from signalframe.llm.columns import bounded_sample, pack, text_of, unpack
 from signalframe.llm.measures import MEASURES, Measures
 from signalframe.sources.filesystem import scratch_table, temporary_tables
 

@@ -14,7 +14,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.columns import array_literal, named, pack, unpack
+from signalframe.functions.arrays import array_literal
+from signalframe.llm.columns import named, pack, unpack
 from signalframe.session import task_slots
 from signalframe.sources.filesystem import scratch_table, temporary_tables, write_table
 

@@ -14,7 +14,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.columns import array_literal, bounded_sample, named, pack, text_of, unpack
+from signalframe.functions.arrays import array_literal
+from signalframe.llm.columns import bounded_sample, named, pack, text_of, unpack
 from signalframe.sources.filesystem import scratch_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
