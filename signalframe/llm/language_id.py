@@ -12,12 +12,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
 from signalframe.llm.columns import named, pack, text_of, unpack
-from signalframe.sources.filesystem import scratch_table, temporary_tables
+from signalframe.sources.filesystem import Folder, scratch_table, temporary_tables
 
 UNDETERMINED = "und"
 
@@ -31,10 +31,32 @@ _Table = tuple[pd.Index, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`tables[0]` holds the known words and `tables[n]` the known n-grams. `languages` is in code point order."""
+    """The `frequency` of each `feature` that a `lang` knows: an n-gram of `n` letters, or a word if `n` is 0."""
 
-    languages: list[str]
-    tables: list[_Table]
+    known: pd.DataFrame
+    min_frequency: float
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted(set(self.known["lang"]))
+
+    def table(self, n: int) -> _Table:
+        """What one language knows and another does not counts there as a little rarer than anything known."""
+        known, languages = self.known[self.known["n"] == n], pd.Index(self.languages)
+        features = known["feature"].tolist()
+        rows, keys = pd.factorize(np.array(features, object) if n == _WORDS else _gram_keys(features, n)[1])
+        logs = np.full((len(keys), len(languages)), np.log(self.min_frequency / 4), np.float32)
+        logs[rows, languages.get_indexer(known["lang"])] = np.log(known["frequency"])
+        return pd.Index(keys), logs
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        stored = {"known": self.known.to_dict("list"), "min_frequency": self.min_frequency}
+        Folder(spark, folder).write_json("language_model.json", stored)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        stored = Folder(spark, folder).read_json("language_model.json")
+        return cls(pd.DataFrame(stored["known"]), stored["min_frequency"])
 
 
 def _words(text: Column) -> Column:
@@ -64,15 +86,6 @@ def _gram_counts(word_counts: DataFrame, max_gram: int) -> DataFrame:
     return cut.groupBy("lang", "n", F.left("gram", "n").alias("feature")).agg(total).where("feature != ' '")
 
 
-def _table(known: pd.DataFrame, n: int, languages: list[str], floor: float) -> _Table:
-    known = known[known["n"] == n]
-    features = known["feature"].tolist()
-    rows, keys = pd.factorize(np.array(features, object) if n == _WORDS else _gram_keys(features, n)[1])
-    logs = np.full((len(keys), len(languages)), np.log(floor), np.float32)
-    logs[rows, pd.Index(languages).get_indexer(known["lang"])] = np.log(known["frequency"])
-    return pd.Index(keys), logs
-
-
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
@@ -99,10 +112,7 @@ def train_language_model(
         n_cells = frequent.selectExpr("count(*) * count(DISTINCT lang)").first()[0]
         if n_cells > max_cells:
             raise ValueError(f"the model would have {n_cells} cells; raise min_frequency or max_cells")
-        known = frequent.toArrow().to_pandas()
-    languages = sorted(set(known["lang"]))
-    # What one language knows and another does not counts there as a little rarer than anything known.
-    return LanguageModel(languages, [_table(known, n, languages, min_frequency / 4) for n in range(max_gram + 1)])
+        return LanguageModel(frequent.toArrow().to_pandas(), min_frequency)
 
 
 def _means(owners: np.ndarray, values: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +143,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """
     if not model.languages:
         return unpack(pack(docs), lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
-    tables, languages = docs.sparkSession.sparkContext.broadcast(model.tables), np.array(model.languages)
+    tables = docs.sparkSession.sparkContext.broadcast([model.table(n) for n in range(model.known["n"].max() + 1)])
+    languages = np.array(model.languages)
 
     def identify(texts: pa.Array) -> pa.Array:
         words = texts.flatten().dictionary_encode()

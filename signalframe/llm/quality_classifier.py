@@ -13,13 +13,13 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import array_literal, bind
 from signalframe.llm.columns import bounded_sample, count_of, pack, text_of, unpack, words_of
 from signalframe.llm.measures import MEASURES, Measures, n_repeats, word_windows
-from signalframe.sources.filesystem import scratch_table, temporary_tables
+from signalframe.sources.filesystem import Folder, scratch_table, temporary_tables
 
 BAD, GOOD, ABSTAIN = range(3)
 _EXAMPLES_PER_TASK = 800
@@ -146,6 +146,19 @@ class QualityClassifier:
     label_model: LabelModel
     scorer: LogisticRegressionModel | None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        if self.scorer:
+            self.scorer.save(f"{folder}/scorer")
+        stored = {"prior": self.label_model.prior, "chances": self.label_model.chances.tolist()}
+        Folder(spark, folder).write_json("label_model.json", stored)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        saved = Folder(spark, folder)
+        stored = saved.read_json("label_model.json")
+        scorer = LogisticRegressionModel.load(f"{folder}/scorer") if saved.exists("scorer") else None
+        return cls(LabelModel(stored["prior"], np.array(stored["chances"])), scorer)
+
     def score(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
         """Every row, with a `score` from 0 to 1 and `kept`, which is whether that reaches `threshold`.
 

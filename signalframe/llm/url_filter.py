@@ -6,17 +6,17 @@ applied as one SQL expression, so judging a crawl is a single scan with no shuff
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import array_literal
 from signalframe.llm.columns import bounded_sample, named, pack, text_of, unpack
-from signalframe.sources.filesystem import scratch_table
+from signalframe.sources.filesystem import Folder, scratch_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -45,9 +45,16 @@ class UrlRule:
 class UrlModel:
     """A weight for every bucket of hashed n-grams. The default knows nothing and gives every URL one half."""
 
-    weights: tuple[float, ...] = (0.0,)
+    weights: Sequence[float] = (0.0,)
     intercept: float = 0.0
-    gram_sizes: tuple[int, ...] = (3, 4, 5)
+    gram_sizes: Sequence[int] = (3, 4, 5)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        Folder(spark, folder).write_json("url_model.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        return cls(**Folder(spark, folder).read_json("url_model.json"))
 
     def block_probability(self, host: Column, path: Column) -> Column:
         weights = array_literal(self.weights, "double")
@@ -104,7 +111,7 @@ def train_url_model(
         return UrlModel(intercept=log((n_blocked + 1) / (n_allowed + 1)))
     vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_buckets).transform(examples)
     fitted = LogisticRegression(regParam=regularization, elasticNetParam=0.5, maxIter=30).fit(vectors)
-    return UrlModel(tuple(map(float, fitted.coefficients.toArray())), fitted.intercept, tuple(gram_sizes))
+    return UrlModel(fitted.coefficients.toArray().tolist(), fitted.intercept, list(gram_sizes))
 
 
 def judge_urls(
