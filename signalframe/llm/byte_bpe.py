@@ -56,7 +56,7 @@ def _encode(text: str, size: int, by_pattern: tiktoken.Encoding, as_one_piece: t
 
 
 class ByteBpe:
-    """Column functions for one vocabulary, which is read on the driver and sent to each executor once.
+    """Column functions for one vocabulary, which is read where the job is submitted and broadcast.
 
     `rank_file` defaults to the 50k vocabulary in the folder that `TOKENIZER_DIR` names. There are no special
     tokens: their spellings in a text are ordinary text.

@@ -98,7 +98,7 @@ def train_language_model(
 
     A language knows the words and n-grams that make up at least `min_frequency` of its own, which bounds the
     model at any corpus size; rarer words are scored through their n-grams. A model of more than `max_cells`
-    entries times languages is refused before it reaches the driver.
+    entries times languages is refused before it is collected.
     """
     labelled = docs.select(named(lang).cast("string").alias("lang"), text_of(text).alias("text")).dropna()
     words = labelled.select("lang", F.explode(_words(F.col("text"))).alias("feature"))

@@ -54,7 +54,7 @@ class Mixer:
     """Plans and applies mixes. A document's size is its number of words, or the column `size` if one is named.
 
     A null source is a source of its own, and a null text or size counts as 0. Rows with the same id and text
-    draw the same number and are taken together. There is one quota per source, on the driver and broadcast,
+    draw the same number and are taken together. One quota per source is collected and broadcast,
     so a corpus with more than `max_sources` is refused.
     """
 

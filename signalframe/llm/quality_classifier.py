@@ -183,7 +183,7 @@ def train_quality_classifier(
 ) -> QualityClassifier:
     """Fit the label model on the votes of all documents, and the scorer on at most `max_examples` of them.
 
-    Only the counts of distinct rows of votes reach the driver: at most three to the power of the number of
+    Only the counts of distinct rows of votes are collected: at most three to the power of the number of
     labellers. Texts without a word take no part, and repeated rows count each.
     """
     texts = docs.select(text_of(text).alias("text")).where(F.col("text").rlike(r"\S"))

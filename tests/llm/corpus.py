@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from signalframe.session import local_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
-SYLLABLES = {"aa": "th er on an ing ed st ly ou", "bb": "ción ez ñ ado os ue rr ja mi", "cc": "sch ung ä keit pf tz ie ö"}
+SYLLABLES = {
+    "aa": "th er on an ing ed st ly ou",
+    "bb": "ción ez ñ ado os ue rr ja mi",
+    "cc": "sch ung ä keit pf tz ie ö",
+}
 SMALL_WORDS = {"aa": "the of and a to", "bb": "de la que el y", "cc": "der die und zu in"}
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a\u00a0b\u2003c \x1c d", "😀 e\u0301 İ ß \x00", "line\n\nline\r\nline\n \n "]
+BLANK_TEXTS = [None, "", " \t\n\x0b\x0c\r"]
+ODD_TEXTS = [*BLANK_TEXTS, "one", "a\u00a0b\u2003c \x1c d", "😀 e\u0301 İ ß \x00", "line\n\nline\r\nline\n \n "]
 
 
 def words(text: str | None) -> list[str]:

@@ -40,12 +40,12 @@ def test_ids_equal_those_of_the_whole_text_and_decode_to_it(spark, rank_file, se
 
 def test_more_white_space_than_the_regex_engine_can_take(spark, rank_file):
     tokenizer, text = ByteBpe(spark, rank_file), F.expr("concat('a', repeat(' ', 1200000), 'b')")
-    assert spark.range(1, numPartitions=1).select(tokenizer.decode(tokenizer.encode(text)) == text.cast("binary")).first()[0]
+    assert spark.sql("SELECT 1").select(tokenizer.decode(tokenizer.encode(text)) == text.cast("binary")).first()[0]
 
 
 def test_ids_may_stop_within_a_character(spark, rank_file):
     tokenizer, half = ByteBpe(spark, rank_file), F.lit([read_ranks(rank_file)[b"\xc3"]])
-    decoded = spark.range(1, numPartitions=1).select(tokenizer.decode(half), tokenizer.decode(F.lit(None).cast("array<int>")))
+    decoded = spark.sql("SELECT 1").select(tokenizer.decode(half), tokenizer.decode(F.lit(None).cast("array<int>")))
     assert tuple(decoded.first()) == (b"\xc3", b"")
 
 

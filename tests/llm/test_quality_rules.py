@@ -40,7 +40,8 @@ def test_measures_equal_brute_force(spark):
 
 def test_prose_stays_and_junk_goes_in_any_order(spark):
     clean = [prose(seed, 10 + 20 * seed, lang) for lang in SYLLABLES for seed in range(10)]
-    docs = documents(spark, [*clean, *map(junk, range(8)), *ODD_TEXTS, " ".join(map(str, range(100, 200)))]).checkpoint()
+    numbers = " ".join(map(str, range(100, 200)))
+    docs = documents(spark, [*clean, *map(junk, range(8)), *ODD_TEXTS, numbers]).checkpoint()
     estimates = estimate_rules(docs)
     assert {estimate.rule: len(estimate.rejected) for estimate in estimates}[TOO_SHORT] == len(ODD_TEXTS)
     for rules in (order_rules(estimates), DEFAULT_RULES[::-1]):

@@ -43,7 +43,7 @@ def labelled(spark, seed: int, n_rows: int):
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    pages = local_rows(spark, [{"id": number, "url": case[0]} for number, case in enumerate(CASES)], "id int, url string")
+    pages = local_rows(spark, [{"id": i, "url": case[0]} for i, case in enumerate(CASES)], "id int, url string")
     found = rows(judge_urls(pages, UrlModel(), RULES), "id", "url", "host", "path", "rule", "verdict")
     assert [row[1:] for row in found] == CASES
 
@@ -57,8 +57,8 @@ def test_the_model_carries_over_to_unseen_urls_without_python_or_a_shuffle(spark
 
 def test_scoring_and_training_hash_to_the_same_buckets(spark):
     terms = spark.range(-3, 4).selectExpr("int(id * 700000001) AS term")
-    hashing = HashingTF(numFeatures=1000)
-    assert all(hashing.indexOf(term) == bucket for term, bucket in terms.select("term", F.pmod(F.hash("term"), 1000)).collect())
+    hashing, buckets = HashingTF(numFeatures=1000), terms.select("term", F.pmod(F.hash("term"), 1000)).collect()
+    assert all(hashing.indexOf(term) == bucket for term, bucket in buckets)
 
 
 @pytest.mark.parametrize("labels, probability", [([], 0.5), ([None], 0.5), ([True, True, None], 0.75)])
