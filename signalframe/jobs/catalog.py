@@ -165,20 +165,25 @@ def merge_delivery(store: Store, change: Change, header_files: DataFrame, seizur
 
 def add_new_patients(
     store: Store, change: Change, header_files: DataFrame, seizure_lists: DataFrame, exclude: Patients = ()
-) -> dict[str, int]:
+) -> dict[str, list[int]]:
     """Append the patients whom the catalog lacks, except those in `exclude`, with their recordings and seizures.
 
-    Returns how many `samples` and `seizures` that makes. Their ids follow `Store.max_id` without gaps.
+    Returns the first and the last id of the new `samples` and of the new `seizures`.
     """
     parsed = _ParsedDelivery(store, header_files, seizure_lists)
     new = parsed.folders.where("action = 'new'").join(patient_frame(store.spark, exclude), "patient_id", "anti")
     headers, seizures = parsed.headers_in(new), parsed.seizures_in(new)
     _register(store, change, new)
-    samples = assign_ids(headers, ["path"], after=store.max_id("samples"))
-    change.append("samples", samples.withColumnRenamed("patient_id", "pat_id"))
-    add_seizures(store, change, seizures)
+    # A new recording must not inherit orphaned chunks that happen to bear its id.
+    last_named = store.read("data_chunks").selectExpr("coalesce(max(sample_id), 0)").first()[0]
+    last_sample = max(store.max_id("samples"), last_named)
+    change.append("samples", assign_ids(headers, ["path"], after=last_sample).withColumnRenamed("patient_id", "pat_id"))
+    last_seizure = add_seizures(store, change, seizures)
     parsed.quarantine_rejects(change)
-    return {"samples": headers.count(), "seizures": seizures.count()}
+    return {
+        "samples": [last_sample + 1, last_sample + headers.count()],
+        "seizures": [last_seizure + 1, last_seizure + seizures.count()],
+    }
 
 
 def load_catalog(store: Store, delivery: Tables) -> DataFrame:

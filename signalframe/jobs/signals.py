@@ -19,7 +19,7 @@ from signalframe.operators.ordering import Ordered
 from signalframe.operators.profiles import with_statistics
 from signalframe.operators.recordings import SignalSettings, apply_error_budget, check_recordings
 from signalframe.operators.selection import Patients, of_patients
-from signalframe.operators.signals import labelled_chunks
+from signalframe.operators.signals import labelled_chunks, with_windows
 from signalframe.operators.summary import GROUP
 from signalframe.schemas import SIDE_TABLES
 from signalframe.session import local_rows, materialize
@@ -64,7 +64,7 @@ class Loader:
         if self.replace_by:
             change.delete("data_chunks", recordings.select(self.replace_by))
         else:
-            change.append("loaded_samples", pending)
+            change.append("loaded_samples", with_windows(pending, self.settings))
             change.properties[_INDEXED_VERSION] = self.store.version + 1
         change.upsert("load_report", recordings, ["sample_id"])
         record_load(self.store, change, self.settings)
@@ -85,7 +85,8 @@ class Loader:
         if not self.unreadable:
             return checked
         rows = [{"data_file": path, "read_fault": "unreadable"} for path in self.unreadable]
-        marked = checked.join(local_rows(self.store.spark, rows, "data_file string, read_fault string"), "data_file", "left")
+        faults = local_rows(self.store.spark, rows, "data_file string, read_fault string")
+        marked = checked.join(faults, "data_file", "left")
         return marked.withColumn("fault", F.coalesce("fault", "read_fault")).drop("read_fault")
 
     @staticmethod
@@ -133,7 +134,8 @@ def load_signals(
     Returns this load's rows of `load_report`: each recording's `fault`, and its `action`, which is `loaded`,
     `kept`, `failed`, or `skipped` after too many faults of its patient.
     """
-    catalog, settings, signal_files = catalog or store, settings_for_load(store, settings), delivery.read("signal_files")
+    settings = settings_for_load(store, settings)
+    catalog, signal_files = catalog or store, delivery.read("signal_files")
     replace_by = ("sample_id" if only_arrived else "patient_id") if replace else None
     loader, reports = Loader(store, signal_files, catalog.read("seizures"), settings, replace_by), []
 
@@ -180,8 +182,7 @@ def extend_store(
     settings, unfinished = settings_for_load(store, settings), store.properties.get(_EXTENSION, {})
     with temporary_tables(spark), store.change() as change:
         added = add_new_patients(store, change, delivery.read("header_files"), delivery.read("seizure_lists"), exclude)
-        ranges = {name: [store.max_id(name) + 1, store.max_id(name) + count] for name, count in added.items()}
-        change.properties[_EXTENSION] = {name: [*unfinished.get(name, []), ranges[name]] for name in ranges}
+        change.properties[_EXTENSION] = {name: [*unfinished.get(name, []), ids] for name, ids in added.items()}
     catalog = _AddedRows(store, store.properties[_EXTENSION])
     report = load_signals(store, delivery, settings, wave_bytes=wave_bytes, catalog=catalog)
     with store.change() as change:

@@ -189,6 +189,12 @@ def _with_labels(recordings: Ordered, seizures: DataFrame, settings: SignalSetti
     return numbered.join(runs, "sample_id", "left").withColumns({"start_us": to_micros("start_ts"), "types": types})
 
 
+def with_windows(recordings: DataFrame, settings: SignalSettings) -> DataFrame:
+    """The checked recordings that are long enough for a chunk, with their decimation `factor` and `n_windows`."""
+    n_windows = f"({N_FRAMES} + factor - 1) div factor div {settings.window_frames} AS n_windows"
+    return _with_factor(recordings, settings).selectExpr("*", n_windows).where("n_windows > 0")
+
+
 def labelled_chunks(
     recordings: DataFrame,
     signal_files: DataFrame,
@@ -203,9 +209,7 @@ def labelled_chunks(
     are never shuffled. Ids follow `after_id` by patient, recording, window and channel. Each task gets an
     even range of them, and so writes to few partitions of the store. `failures` is as in `map_blocks`.
     """
-    n_windows = f"({N_FRAMES} + factor - 1) div factor div {settings.window_frames} AS n_windows"
-    sized = _with_factor(recordings, settings).selectExpr("*", n_windows).where("n_windows > 0")
-    ordered = Ordered.of(sized, [], ["patient_id", "start_ts", "sample_id"])
+    ordered = Ordered.of(with_windows(recordings, settings), [], ["patient_id", "start_ts", "sample_id"])
     n_chunks, labelled = in_parallel(
         recordings.sparkSession,
         lambda: ordered.rows.selectExpr("coalesce(sum(n_windows * num_channels), 0)").first()[0],

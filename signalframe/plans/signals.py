@@ -14,7 +14,7 @@ from signalframe.operators.profiles import with_statistics
 from signalframe.operators.recordings import SignalSettings
 from signalframe.operators.selection import of_patients
 from signalframe.plans import working_store
-from signalframe.schemas import BY_PATIENT, CATALOG_TABLES, ICTAL, PREICTAL, STORE_TABLES
+from signalframe.schemas import BY_PATIENT, ICTAL, PREICTAL, STORE_TABLES
 from signalframe.session import scratch_folder
 from signalframe.sources.filesystem import scratch_table, write_table
 from signalframe.sources.snapshot import Snapshot, read_tables

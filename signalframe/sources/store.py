@@ -173,8 +173,8 @@ class Store:
     def partitions(self, name: str) -> DataFrame:
         """The values that a partitioned table has in its first partition column."""
         table = self._tables[name]
-        column = table.partition_by[0]
-        values = local_rows(self.spark, [{"value": name.partition("=")[2]} for name in table.partitions], "value string")
+        column, listed = table.partition_by[0], [{"value": folder.partition("=")[2]} for folder in table.partitions]
+        values = local_rows(self.spark, listed, "value string")
         return values.selectExpr(f"CAST(nullif(value, '{_NULL_PARTITION}') AS {table.columns[column]}) AS {column}")
 
     def partitions_of(self, name: str, rows: DataFrame) -> list:
@@ -238,8 +238,8 @@ class Store:
         if any(manifest >= _manifest(version) for manifest in self._manifests()):
             raise FileExistsError(f"another job has changed the store at {self.location} meanwhile")
         last_removal = version if _folders_of(self._tables) - _folders_of(tables) else self._last_removal
-        state = {"version": version, "last_removal": last_removal, "properties": properties}
-        self._folder.write_json(_manifest(version), {"format": _FORMAT, **state, "tables": [*map(asdict, tables.values())]})
+        state = {"format": _FORMAT, "version": version, "last_removal": last_removal, "properties": properties}
+        self._folder.write_json(_manifest(version), {**state, "tables": [*map(asdict, tables.values())]})
         self._scans = {name: scan for name, scan in self._scans.items() if tables[name] == self._tables[name]}
         self.version, self._last_removal, self._tables, self.properties = version, last_removal, tables, properties
         self._own_versions.add(version)
@@ -266,7 +266,8 @@ class Store:
         live = _folders_of(self._tables)
         unused = self._own_parts - set(map(_part_of, live))
         self._own_parts -= unused
-        outdated = {version for version in self._own_versions if version < self._last_removal}
+        # The manifest before the last stays for a reader who has just found it, unless it names what is gone.
+        outdated = {version for version in self._own_versions if version < max(self._last_removal, self.version - 1)}
         self._own_versions -= outdated
         dropped = [folder for folder in before - live if _part_of(folder) in self._own_parts]
         for path in (*unused, *dropped, *map(_manifest, outdated)):

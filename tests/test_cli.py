@@ -69,7 +69,8 @@ def test_from_a_raw_tree_to_an_erased_patient(spark, tmp_path, capsys):
 
 def test_training_takes_the_width_of_imported_chunks_and_refuses_to_guess(spark, tmp_path):
     values, store = np.random.default_rng(0).random((40, 256)), str(tmp_path / "store")
-    chunks = [{"id": i, "seizure_state": i % 2 * 2, "data": packed(values[i, : 256 if i < 2 else 64])} for i in range(40)]
+    payloads = map(packed, [*values[:2], *values[2:, :64]])
+    chunks = [{"id": i, "seizure_state": i % 2 * 2, "data": data} for i, data in enumerate(payloads)]
     main(["import-tables", store, write_snapshot(tmp_path / "tables", {"data_chunks": chunks})])
     main(["train", store, str(tmp_path / "model"), "--epochs", "1"])
     report = json.loads((tmp_path / "model/report.json").read_text())

@@ -3,6 +3,7 @@
 import numpy as np
 
 from signalframe.jobs import maintenance
+from signalframe.operators.windows import POSITION
 from signalframe.plans import maintenance as plans
 from signalframe.plans import maintenance_sql, working_store
 from signalframe.schemas import BY_PATIENT
@@ -44,8 +45,8 @@ def test_unmixing_restores_each_channel_and_accounts_for_every_chunk(spark, tmp_
         "incomplete_window": (1, 1, 0, runs[0]),
     }
     stored = [*listed.values(), *((1, 0, channel, runs[channel]) for channel in (2, 0, 1))]
-    chunks = [dict(zip(["sample_id", "chunk_index", "channel_index", "data"], row), id=i) for i, row in enumerate(stored)]
+    chunks = [dict(zip([*POSITION, "data"], row), id=i) for i, row in enumerate(stored)]
     folder = write_snapshot(tmp_path, {"samples": [sample(1, 1, num_channels=3)], "data_chunks": chunks})
     repaired, set_aside = maintenance.unmix_legacy_chunks(Snapshot(spark, folder), str(tmp_path / "out"))
     assert rows(repaired, "channel_index", "data") == list(enumerate(map(packed, frames.T)))
-    assert rows(set_aside, "id", "reason", "data") == [(i, reason, listed[reason][3]) for i, reason in enumerate(listed)]
+    assert rows(set_aside, "id", "reason", "data") == [(i, why, listed[why][3]) for i, why in enumerate(listed)]

@@ -197,9 +197,9 @@ def test_a_stopped_extension_keeps_whole_recordings_and_reuses_no_id(spark, tmp_
     tables = {
         "datasets": [{"id": 1, "name": "inv"}],
         "patients": [{"id": 1, "dataset_id": 1}, {"id": 2, "dataset_id": 1}],
-        "samples": [sample(5, 1), sample(6, 3), sample(9, 2)],
+        "samples": [sample(5, 1), sample(6, 3), sample(8, 2)],
         "seizures": [seizure(1, 3, 0, 99)],
-        "data_chunks": [{"id": 70, "patient_id": 1}, {"id": 80, "patient_id": 2}],
+        "data_chunks": [{"id": 70, "patient_id": 1, "sample_id": 9}, {"id": 80, "patient_id": 2}],
     }
     store = working_store(Snapshot(spark, write_snapshot(tmp_path / "tables", tables)), copy=STORE_TABLES)
     erase_patients(store, [2])
@@ -208,7 +208,7 @@ def test_a_stopped_extension_keeps_whole_recordings_and_reuses_no_id(spark, tmp_
     def chunks() -> list[tuple]:
         return rows(Store.open(spark, store.location).read("data_chunks"), "id", "sample_id", "seizure_state")
 
-    expected = [(70, None, None), *((81 + number, 10 + number // 4, 0) for number in range(8))]
+    expected = [(70, 9, None), *((81 + number, 10 + number // 4, 0) for number in range(8))]
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         stop_after(patch, 2)
         extend_store(spark, tree, store.location, exclude=[2], wave_bytes=2048)
