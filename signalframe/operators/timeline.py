@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import exprs
 from signalframe.functions.times import SECOND_US, micros_between, plus_seconds, to_micros
-from signalframe.joins import join_lookup
+from signalframe.joins import join_lookup, join_salted
 from signalframe.operators.intervals import cell_of, in_cells, merge_periods
 from signalframe.operators.labels import TIMED
 from signalframe.operators.ordering import Ordered
@@ -104,7 +104,7 @@ def locate_seizures(seizures: DataFrame, samples: DataFrame) -> DataFrame:
         *exprs("start_us AS file_us", "min(id) AS id")
     )
     holders = (
-        onsets.join(in_cells(files), ["pat_id", "cell"])
+        join_salted(in_cells(files), onsets, ["pat_id", "cell"], "inner", spread_by="id")
         .where("start_us <= onset_us AND onset_us < stop_us")
         .groupBy("pat_id", "onset_us")
         .agg(*exprs("min_by(id, struct(-file_us, id)) AS sample_id", "onset_us - max(file_us) AS elapsed_us"))
@@ -165,8 +165,9 @@ def preictal_coverage(
     chunk_ends = chunks.where(TIMED).withColumn("at_us", to_micros("chunk_start_ts") + window_sec * SECOND_US)
     # Chunks in hours that no run-up touches cancel out of every difference, so they are dropped early.
     run_ups = ends.where("side < 0").selectExpr("pat_id", "at_us AS start_us", f"at_us + {horizon_us + 1} AS stop_us")
-    touched = F.expr(f"patient_id = pat_id AND {cell_of('at_us')} = cell")
-    nearby = chunk_ends.join(in_cells(run_ups).select("pat_id", "cell").distinct(), touched, "semi")
+    touched = in_cells(run_ups).selectExpr("pat_id AS patient_id", "cell").distinct()
+    placed = chunk_ends.selectExpr("id", "patient_id", "at_us", f"{cell_of('at_us')} AS cell")
+    nearby = join_lookup(placed, touched, ["patient_id", "cell"], "semi")
     totals = _totals_at(ends, _file_spans(samples), nearby)
     measured = join_lookup(ends, totals, ["pat_id", "at_us"], spread_by="seizure_id")
     return measured.groupBy("seizure_id", "pat_id").agg(

@@ -92,11 +92,15 @@ def write_table(rows: DataFrame, location: str, partition_by: tuple[str, ...] =
     return table.select(*rows.columns) if partition_by else table
 
 
+def scratch_location(spark: SparkSession) -> str:
+    """Name an unused folder in shared scratch space, which lasts as long as any `temporary_tables` block around."""
+    parent = _temporary_folder.get()
+    return f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(spark, "table")
+
+
 def scratch_table(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `rows` to shared scratch space. Unlike a checkpoint's, their size is then known to the planner."""
-    parent = _temporary_folder.get()
-    location = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(rows.sparkSession, "table")
-    return write_table(rows, location, partition_by)
+    return write_table(rows, scratch_location(rows.sparkSession), partition_by)
 
 
 @contextmanager
