@@ -99,9 +99,14 @@ class Mixer:
         results = {name: F.col(name) for name in ("size", "source_size", "target")}
         return unpack(self._with_quotas(docs, quotas), **results, copies=_copies())
 
-    def take(self, docs: DataFrame, quotas: Sequence[Quota]) -> DataFrame:
-        """The mix itself: each row, with its own columns, as many times as it is taken."""
-        return unpack(self._with_quotas(docs, quotas).select("row", F.explode(F.array_repeat(F.lit(0), _copies()))))
+    def take(self, docs: DataFrame, quotas: Sequence[Quota], numbered: bool = False) -> DataFrame:
+        """The mix itself: each row, with its own columns, as many times as it is taken.
+
+        `numbered` adds `copy`, from 0. Make it part of the key when sharding, so that a row's repeats are scattered.
+        """
+        repeats = F.posexplode(F.array_repeat(F.lit(0), _copies()))
+        taken = self._with_quotas(docs, quotas).select("row", repeats)
+        return unpack(taken, copy=F.col("pos")) if numbered else unpack(taken)
 
     def _drawn(self, docs: DataFrame) -> DataFrame:
         text = text_of(self.text)

@@ -39,5 +39,6 @@ def test_odd_rows_and_sources(spark):
     assert [(quota.source, quota.target) for quota in quotas] == [("a", 0), ("b", 99_984), ("é", 6), (None, 18)]
     taken = Counter(doc_id for (doc_id,) in rows(mixer.take(docs, quotas), "doc_id"))
     assert [taken[doc_id] for doc_id in (1, 2, 4, None)] == [1, 0, 6, 3]
+    assert rows(mixer.take(docs, quotas, numbered=True).where("doc_id IS NULL"), "copy") == [(0,), (1,), (2,)]
     with pytest.raises(ValueError, match="more than 3 sources"):
         replace(mixer, max_sources=3).plan(docs, {})
