@@ -59,7 +59,8 @@ class ByteBpe:
     """Column functions for one vocabulary, which is read where the job is submitted and broadcast.
 
     `rank_file` defaults to the 50k vocabulary in the folder that `TOKENIZER_DIR` names. There are no special
-    tokens: their spellings in a text are ordinary text.
+    tokens: their spellings in a text are ordinary text. The functions see one value at a time, so repeated rows,
+    other columns and empty tables need no care.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | Path | None = None, segment_chars: int = 1 << 15):

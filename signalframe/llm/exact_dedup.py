@@ -35,7 +35,8 @@ def mark_copies(
     one group. Of each group the row with the smallest id is kept, a null id coming last. With `prefer_longest`,
     the most code points in the original text count before the id. Of repeated rows exactly one is kept.
 
-    `carry` names the columns to return, by default all. The texts are shuffled once.
+    `carry` names the columns to return, by default all; one named like a result is replaced. Texts of any length
+    are compared whole, and shuffled once. An empty table gives an empty result.
     """
     carry = docs.columns if carry is None else list(carry)
     docs = docs.select(*map(named, dict.fromkeys([*carry, id_column, text])))

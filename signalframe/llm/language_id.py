@@ -139,7 +139,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     The score is the winner's share among the languages' geometric mean word frequencies. A tie goes to the
     first language. A null text, a text without a letter, and any text if the model knows no language, is `und`
-    with score 0.
+    with score 0. Every word of a long text counts, and equal texts get equal results. A column named like a result
+    is replaced, and an empty table gives an empty result.
     """
     if not model.languages:
         return unpack(pack(docs), lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))

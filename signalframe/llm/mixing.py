@@ -55,7 +55,8 @@ class Mixer:
 
     A null source is a source of its own, and a null text or size counts as 0. Rows with the same id and text
     draw the same number and are taken together. One quota per source is collected and broadcast,
-    so a corpus with more than `max_sources` is refused.
+    so a corpus with more than `max_sources` is refused. A document is taken whole or not at all, however long. A
+    column named like a result is replaced, and an empty table gives no quotas and an empty mix.
     """
 
     source: str = "source"

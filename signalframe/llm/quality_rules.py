@@ -94,7 +94,9 @@ def judge_documents(
     """Every row, with `n_words`, the measures named in `report`, `rejected_by` (a rule's name or null) and `kept`.
 
     The rules run in the given order; see `order_rules`. Reported measures are computed for every row, and the
-    rules reuse them. A null or empty text has zero for every measure. Each row is judged on its own.
+    rules reuse them. A null or empty text has zero for every measure, and a long one is measured whole. Each row
+    is judged on its own, repeats too. A column named like a result is replaced, and an empty table gives an empty
+    result.
     """
     reported = {name: F.col(name) for name in ("n_words", *report)}
     measured = pack(docs, text=text_of(text), **{name: MEASURES[name](text_of(text)) for name in reported})

@@ -28,6 +28,8 @@ def assign_shards(
     The shards' row counts are at most one apart, so with fewer rows than shards some are empty. A null source
     is a source of its own. The result depends on the seed and the rows, but not on their partitioning. Rows with
     the same `key`, null included, get consecutive ranks in one task; add columns to it if ids repeat in bulk.
+    Texts play no part, whether null or long. A column named like a result is replaced, and an empty table gives
+    an empty result.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

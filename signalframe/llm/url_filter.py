@@ -121,7 +121,9 @@ def judge_urls(
 
     The longest rule that fits decides; among equally long ones, one that blocks. Where none fits, `rule` is
     null and the URL is blocked if its probability is above `threshold`. A null URL, or one without `://`,
-    has an empty host and path. Each row is judged on its own.
+    has an empty host and path. Each row is judged on its own, repeats too, by its whole URL. A column named like
+    a result is replaced, and an empty table gives an empty result. Every rule is tried on every URL, so `rules` is
+    for a short list of overrides.
     """
     host, path = F.col("host"), F.col("path")
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))

@@ -182,7 +182,8 @@ def write_archives(
     The payload is `content`, text or binary, and empty if null. Of equal payloads the page with the smallest id
     (null last, then the smallest URL) is the response, and the others revisit it. A row that is repeated in full
     gives the same record each time. A null or empty URL is written as `about:blank`; white space, control
-    characters and non-ASCII in a URL are percent-encoded.
+    characters and non-ASCII in a URL are percent-encoded. Payloads of any size are stored whole, other columns
+    are ignored, and an empty table gives no archive and an empty index.
 
     `location` must be new. A retried task writes the same bytes under the same names.
     """
