@@ -10,15 +10,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from signalframe.functions.arrays import array_literal, bind
 from signalframe.llm.columns import bounded_sample, count_of, pack, text_of, unpack, words_of
-from signalframe.llm.measures import MEASURES, Measures, n_repeats, word_windows
+from signalframe.llm.measures import MEASURES, Measures
 from signalframe.sources.filesystem import Folder, scratch_table, temporary_tables
 
 BAD, GOOD, ABSTAIN = range(3)
@@ -123,20 +126,38 @@ def _voted(texts: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
     return measured.select("text", F.array(*(labeller.vote(measures) for labeller in labellers)).alias("votes"))
 
 
+def _shape(character: str) -> str:
+    if character.isalpha():
+        return "A" if character.isupper() else "a"
+    return "0" if character.isdigit() else character if character.isascii() else "?"
+
+
+def _hashed_words(text: bytes) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
+
+
+def _terms(text: str, shape_table: np.ndarray) -> np.ndarray:
+    """Hashes of the words and of their shapes (`Aa,` for `Hello,`), and a zero for each pair of words met before."""
+    shapes = shape_table.take(np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32), mode="clip")
+    words = _hashed_words(text.encode())
+    pairs = np.sort(3 * words[:-1] + words[1:])
+    repeats = np.zeros((pairs[1:] == pairs[:-1]).sum(), np.uint64)
+    return np.concatenate([words, ~_hashed_words(shapes[1:][shapes[1:] != shapes[:-1]].tobytes()), repeats])
+
+
 def _with_features(texts: DataFrame, n_buckets: int) -> DataFrame:
-    """Add the relative frequencies of hashed words, of their shapes (`Aa,` for `Hello,`) and of repeated pairs."""
-    shapes = F.col("text")
-    for run, mark in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\d+", "0")):
-        shapes = F.regexp_replace(shapes, run, mark)
+    """Add `features`, a sparse vector of the relative frequencies of each text's terms."""
+    shape_table = np.frombuffer("".join(_shape(chr(point)) for point in range(1 << 16)).encode(), np.uint8)
+    vector_type = to_arrow_type(VectorUDT())
+
+    def vector(text: str) -> dict:
+        buckets, counts = np.unique((_terms(text, shape_table) % n_buckets).astype(np.int32), return_counts=True)
+        return {"type": 0, "size": n_buckets, "indices": buckets, "values": counts / counts.sum()}
 
-    def terms(words: Column) -> Column:
-        # No word holds a space, so a leading one sets the other terms apart from words.
-        repeats = F.array_repeat(F.lit(" repeated pair"), n_repeats(word_windows(words, 2)).cast("int"))
-        return F.concat(words, F.transform(words_of(shapes), lambda shape: F.concat(F.lit(" "), shape)), repeats)
+    def vectors(texts: pa.Array) -> pa.Array:
+        return pa.array(map(vector, texts.to_pylist()), vector_type)
 
-    termed = texts.withColumn("terms", bind(words_of(F.col("text")), terms))
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_buckets).transform(termed)
-    return Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(counted)
+    return texts.withColumn("features", F.arrow_udf(vectors, VectorUDT())(F.make_valid_utf8("text")))
 
 
 @dataclass(frozen=True)
@@ -163,7 +184,8 @@ class QualityClassifier:
         """Every row, with a `score` from 0 to 1 and `kept`, which is whether that reaches `threshold`.
 
         A null, empty or blank text scores 0. Without a scorer any other text scores one half. Equal texts get
-        equal scores.
+        equal scores, and every word of a long one counts. A column named like a result is replaced, and an empty
+        table gives an empty result.
         """
         scored, learned = pack(docs, text=text_of(text)), F.lit(0.5)
         if self.scorer:
