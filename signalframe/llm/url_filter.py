@@ -77,10 +77,13 @@ def path_of(url: Column) -> Column:
 
 
 def _features(host: Column, path: Column, gram_sizes: Sequence[int]) -> Column:
-    """The distinct hashes of all n-grams. The same letters are different features in the host and in the path."""
+    """The distinct hashes of all n-grams. The same letters are different features in the host and in the path.
+
+    All digits count as zero, or a small table would teach the model its page numbers.
+    """
 
     def grams(part: str, value: Column, size: int) -> Column:
-        marked = F.concat(F.lit("^"), F.lower(value), F.lit("$"))
+        marked = F.concat(F.lit("^"), F.translate(F.lower(value), string.digits, "0" * 10), F.lit("$"))
         found = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
         return F.transform(found, lambda gram: F.hash(F.lit(part), gram))
 
