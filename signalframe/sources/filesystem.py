@@ -45,16 +45,6 @@ class Folder:
         found = self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or ()
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
-    def holds_data(self, name: str) -> bool:
-        """Whether there is anything under `name` but Spark's marker files."""
-        if not self.exists(name):
-            return False
-        entries = self._fs.listStatusIterator(self._path(name))
-        while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
-
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(name))
 

@@ -20,8 +20,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.schemas import BY_PATIENT_STATE_TYPE, SIDE_LAYOUTS, SIDE_TABLES, STORE_TABLES, Columns, ddl
 from signalframe.session import in_parallel, local_rows, tune
@@ -107,7 +106,7 @@ class Store:
         self.properties: dict[str, Any] = manifest.get("properties", {})
         self._last_removal: int = manifest.get("last_removal", 0)
         self._tables = {table["name"]: Table(**table) for table in manifest.get("tables", [])}
-        self._scans: dict[str, DataFrame] = {}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
         self._own_parts: set[str] = set()
         self._own_versions: set[int] = set()
 
@@ -152,7 +151,7 @@ class Store:
         return self._tables[name].version
 
     def max_id(self, name: str) -> int:
-        """The highest id that the table has ever held, or 0. New ids follow it, so none is given out twice."""
+        """The highest id that one of the five tables has ever held, or 0. New ids follow it, so none recurs."""
         return self._tables[name].highest_id or 0
 
     def stream_folder(self, name: str) -> str:
@@ -166,9 +165,7 @@ class Store:
         """
         if partitions is not None:
             return self._tables[name].only(partitions).scan(self.spark, self.location)
-        if name not in self._scans:
-            self._scans[name] = self._tables[name].scan(self.spark, self.location)
-        return self._scans[name]
+        return self._scan(self._tables[name])
 
     def partitions(self, name: str) -> DataFrame:
         """The values that a partitioned table has in its first partition column."""
@@ -230,6 +227,12 @@ class Store:
         self._publish(tables, change.properties)
         self._remove_own_obsolete(before)
 
+    def _scan(self, table: Table) -> DataFrame:
+        """A scan keeps its listing of files, so there is one for as long as a table has the same folders."""
+        if (key := (table.name, *table.folders)) not in self._scans:
+            self._scans[key] = table.scan(self.spark, self.location)
+        return self._scans[key]
+
     def _manifests(self) -> list[str]:
         return self._folder.matching(f"{_MANIFESTS}/*.json")
 
@@ -240,27 +243,30 @@ class Store:
         last_removal = version if _folders_of(self._tables) - _folders_of(tables) else self._last_removal
         state = {"format": _FORMAT, "version": version, "last_removal": last_removal, "properties": properties}
         self._folder.write_json(_manifest(version), {**state, "tables": [*map(asdict, tables.values())]})
-        self._scans = {name: scan for name, scan in self._scans.items() if tables[name] == self._tables[name]}
+        self._scans = {key: scan for key, scan in self._scans.items() if list(key[1:]) == tables[key[0]].folders}
         self.version, self._last_removal, self._tables, self.properties = version, last_removal, tables, properties
         self._own_versions.add(version)
 
     def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> Written:
         rows = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()))
-        # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
-        order = [*table.partition_by, *table.columns.keys() & {"id"}]
-        if table.partition_by and not arranged:
-            rows = rows.repartitionByRange(*order)
-        seen = Observation()
-        rows = rows.observe(seen, F.expr("count(*) AS n"), F.expr(f"max({'id' if 'id' in order else 0}) AS highest"))
         if table.partition_by:
-            rows = rows.sortWithinPartitions(*order)
+            # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
+            order = [*table.partition_by, *table.columns.keys() & {"id"}]
+            rows = (rows if arranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
         part = f"{table.name}/part=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         self._own_parts.add(part)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.location}/{part}")
-        if not self._folder.holds_data(part) or not seen.get["n"]:
-            return Written()
         partitions = [name for name in self._folder.children(part) if "=" in name] if table.partition_by else [""]
-        return Written(part, partitions, seen.get["highest"])
+        return Written(part, partitions)
+
+    def _write_new(self, table: Table, rows: DataFrame, arranged: bool = False) -> Written:
+        """Like `_write`, for rows whose ids the table may not have had yet."""
+        written = self._write(table, rows, arranged)
+        if table.name not in STORE_TABLES:
+            return written
+        added = self._scan(replace(table, partitions=dict.fromkeys(written.partitions, [written.part])))
+        n_rows, highest = added.selectExpr("count(*)", "max(id)").first()
+        return replace(written, highest_id=highest) if n_rows else Written()
 
     def _remove_own_obsolete(self, before: set[str]) -> None:
         live = _folders_of(self._tables)
@@ -289,11 +295,11 @@ class Change:
 
     def append(self, name: str, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows."""
-        self._writes.append((name, partial(self._store._write, self._tables[name], rows, arranged)))
+        self._writes.append((name, partial(self._store._write_new, self._tables[name], rows, arranged)))
 
     def append_if(self, name: str, rows: DataFrame, is_sound: Callable[[], bool], arranged: bool = False) -> bool:
         """Write rows at once, and add them only if `is_sound` says so afterwards. Returns its answer."""
-        written = self._store._write(self._tables[name], rows, arranged)
+        written = self._store._write_new(self._tables[name], rows, arranged)
         if sound := is_sound():
             self._writes.append((name, lambda: written))
         return sound

@@ -4,6 +4,8 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from signalframe.jobs import erasure, maintenance
@@ -234,6 +236,13 @@ def test_a_manifest_names_partitions_and_never_files(snapshot):
     assert ".parquet" not in text and [len(parts) for parts in chunks["partitions"].values()] == [1, 1, 1]
 
 
+def test_fitted_models_can_still_be_applied_after_a_write(spark, snapshot):
+    # In Spark 4.1 an observed metric makes the session, and so every model with a summary, unserializable.
+    working_store(snapshot, copy=["samples"])
+    examples = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 2
+
+
 def test_the_highest_ids_outlive_their_rows(spark, snapshot):
     store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
     erasure.withdraw_dataset(store, "inv")
