@@ -12,8 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from signalframe.functions.arrays import array_literal, bind
 from signalframe.llm.columns import bounded_sample, count_of, pack, text_of, unpack, words_of
 from signalframe.llm.measures import MEASURES, Measures
 from signalframe.sources.filesystem import Folder, scratch_table, temporary_tables
+from signalframe.training.model import logistic
 
 BAD, GOOD, ABSTAIN = range(3)
 _EXAMPLES_PER_TASK = 800
@@ -92,7 +92,7 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a document is good, for each row of votes."""
         prior, evidence = self._evidence
-        return 1 / (1 + np.exp(-prior - evidence[np.arange(len(evidence)), votes].sum(axis=1)))
+        return logistic(prior + evidence[np.arange(len(evidence)), votes].sum(axis=1))
 
     def posterior_column(self, votes: Column) -> Column:
         prior, evidence = self._evidence
@@ -136,62 +136,67 @@ def _hashed_words(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
 
 
-def _terms(text: str, shape_table: np.ndarray) -> np.ndarray:
-    """Hashes of the words and of their shapes (`Aa,` for `Hello,`), and a zero for each pair of words met before."""
-    shapes = shape_table.take(np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32), mode="clip")
-    words = _hashed_words(text.encode())
-    pairs = np.sort(3 * words[:-1] + words[1:])
-    repeats = np.zeros((pairs[1:] == pairs[:-1]).sum(), np.uint64)
-    return np.concatenate([words, ~_hashed_words(shapes[1:][shapes[1:] != shapes[:-1]].tobytes()), repeats])
+class _Terms:
+    """Hashes a text's words, their shapes (`Aa,` for `Hello,`), and a mark for each pair of words met before."""
 
+    def __init__(self, n_buckets: int):
+        self.n_buckets = n_buckets
+        self._shapes = np.frombuffer("".join(_shape(chr(point)) for point in range(1 << 16)).encode(), np.uint8)
 
-def _with_features(texts: DataFrame, n_buckets: int) -> DataFrame:
-    """Add `features`, a sparse vector of the relative frequencies of each text's terms."""
-    shape_table = np.frombuffer("".join(_shape(chr(point)) for point in range(1 << 16)).encode(), np.uint8)
-    vector_type = to_arrow_type(VectorUDT())
+    def buckets(self, text: str) -> np.ndarray:
+        shapes = self._shapes.take(np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32), mode="clip")
+        shapes = _hashed_words(shapes[1:][shapes[1:] != shapes[:-1]].tobytes())
+        words = _hashed_words(text.encode())
+        pairs = np.sort(3 * words[:-1] + words[1:])
+        repeats = np.zeros((pairs[1:] == pairs[:-1]).sum(), np.uint64)
+        return (np.concatenate([words, ~shapes, repeats]) % self.n_buckets).astype(np.int32)
 
-    def vector(text: str) -> dict:
-        buckets, counts = np.unique((_terms(text, shape_table) % n_buckets).astype(np.int32), return_counts=True)
-        return {"type": 0, "size": n_buckets, "indices": buckets, "values": counts / counts.sum()}
+    def frequencies(self, text: Column) -> Column:
+        """The buckets' relative frequencies, as a sparse vector."""
+        vector_type = to_arrow_type(VectorUDT())
 
-    def vectors(texts: pa.Array) -> pa.Array:
-        return pa.array(map(vector, texts.to_pylist()), vector_type)
+        def vector(text: str) -> dict:
+            buckets, counts = np.unique(self.buckets(text), return_counts=True)
+            return {"type": 0, "size": self.n_buckets, "indices": buckets, "values": counts / counts.sum()}
 
-    return texts.withColumn("features", F.arrow_udf(vectors, VectorUDT())(F.make_valid_utf8("text")))
+        def vectors(texts: pa.Array) -> pa.Array:
+            return pa.array(map(vector, texts.to_pylist()), vector_type)
+
+        return F.arrow_udf(vectors, VectorUDT())(F.make_valid_utf8(text))
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The label model and the scorer that it taught, which is None if there was no text to learn from."""
+    """The label model, and the scorer that it taught: log odds of `intercept` plus the mean weight of the terms."""
 
     label_model: LabelModel
-    scorer: LogisticRegressionModel | None
+    weights: Sequence[float] = (0.0,)
+    intercept: float = 0.0
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        if self.scorer:
-            self.scorer.save(f"{folder}/scorer")
-        stored = {"prior": self.label_model.prior, "chances": self.label_model.chances.tolist()}
-        Folder(spark, folder).write_json("label_model.json", stored)
+        label_model = {"prior": self.label_model.prior, "chances": self.label_model.chances.tolist()}
+        scorer = {"weights": self.weights, "intercept": self.intercept}
+        Folder(spark, folder).write_json("quality_model.json", label_model | scorer)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
-        saved = Folder(spark, folder)
-        stored = saved.read_json("label_model.json")
-        scorer = LogisticRegressionModel.load(f"{folder}/scorer") if saved.exists("scorer") else None
-        return cls(LabelModel(stored["prior"], np.array(stored["chances"])), scorer)
+        stored = Folder(spark, folder).read_json("quality_model.json")
+        return cls(LabelModel(stored["prior"], np.array(stored["chances"])), stored["weights"], stored["intercept"])
 
     def score(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
         """Every row, with a `score` from 0 to 1 and `kept`, which is whether that reaches `threshold`.
 
-        A null, empty or blank text scores 0. Without a scorer any other text scores one half. Equal texts get
-        equal scores, and every word of a long one counts. A column named like a result is replaced, and an empty
-        table gives an empty result.
+        A null, empty or blank text scores 0. If there was nothing to learn from, any other scores one half. Equal
+        texts get equal scores, and every word of a long one counts. A column named like a result is replaced, and
+        an empty table gives an empty result.
         """
-        scored, learned = pack(docs, text=text_of(text)), F.lit(0.5)
-        if self.scorer:
-            scored = self.scorer.transform(_with_features(scored, self.scorer.numFeatures))
-            learned = vector_to_array(F.col("probability"))[GOOD]
-        scored = scored.select("row", F.when(F.col("text").rlike(r"\S"), learned).otherwise(0.0).alias("score"))
+        terms, weights, intercept = _Terms(len(self.weights)), np.array(self.weights), self.intercept
+
+        def scores(texts: pa.Array) -> pa.Array:
+            means = [weights[own].mean() if own.size else -np.inf for own in map(terms.buckets, texts.to_pylist())]
+            return pa.array(logistic(intercept + np.array(means)))
+
+        scored = pack(docs, score=F.arrow_udf(scores, "double")(F.make_valid_utf8(text_of(text))))
         return unpack(scored, score=F.col("score"), kept=F.col("score") >= threshold)
 
 
@@ -215,12 +220,13 @@ def train_quality_classifier(
 
     drawn = bounded_sample(texts, max_examples, F.col("text"))
     sample = _voted(drawn.repartition(-(-max_examples // _EXAMPLES_PER_TASK)), labellers)
-    examples = _with_features(sample, n_buckets).withColumn("good", label_model.posterior_column(F.col("votes")))
+    features, good = _Terms(n_buckets).frequencies(F.col("text")), label_model.posterior_column(F.col("votes"))
     with temporary_tables(docs.sparkSession):
-        examples = scratch_table(examples.select("features", "good"))
+        examples = scratch_table(sample.select(features.alias("features"), good.alias("good")))
         if examples.isEmpty():
-            return QualityClassifier(label_model, None)
+            return QualityClassifier(label_model)
         # A soft label is the same example in both classes, weighted by their chances.
         both = f"inline(array(struct({GOOD} AS label, good AS weight), struct({BAD} AS label, 1 - good AS weight)))"
         trainer = LogisticRegression(weightCol="weight", regParam=regularization, elasticNetParam=1.0, maxIter=30)
-        return QualityClassifier(label_model, trainer.fit(examples.selectExpr("features", both)))
+        fitted = trainer.fit(examples.selectExpr("features", both))
+    return QualityClassifier(label_model, fitted.coefficients.toArray().tolist(), fitted.intercept)

@@ -29,6 +29,6 @@ def test_the_scorer_carries_over_to_unseen_documents(spark, tmp_path):
     assert scores[0] == scores[101] and scores[142:145] == (0, 0, 0) and all(0 <= score <= 1 for score in scores)
 
 
-def test_without_any_text_there_is_no_scorer(spark):
+def test_without_any_text_nothing_is_learned(spark):
     classifier = train_quality_classifier(documents(spark, [None, " "]))
     assert rows(classifier.score(documents(spark, [None, "word"])), "score") == [(0.0,), (0.5,)]
