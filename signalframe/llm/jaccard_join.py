@@ -2,34 +2,21 @@
 
 1. Documents with the same shingles fold into one *text* with a number of copies.
 2. An LSH forest connects the texts that may be similar into *neighbourhoods*.
-3. Each neighbourhood is verified exactly, on the words themselves. A large one first loses the texts that provably
-   have no partner, and is then cut into tiles of bounded size for many tasks.
+3. Each neighbourhood is verified exactly, on the words themselves. A text is in only one, so it is fetched once.
 4. The verified links connect the texts into classes.
-
-Pairs are counted inside a tile and never become rows. The work within one neighbourhood still grows with the square
-of its distinct texts that have near copies, as exact link counts demand.
 """
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
 from signalframe.llm.columns import named, pack, text_of, unpack
 from signalframe.llm.components import connected_components
-from signalframe.llm.lsh_forest import Forest, shingle_hashes
-from signalframe.session import scratch_folder, task_slots
-from signalframe.sources.filesystem import scratch_table, temporary_tables, write_table
+from signalframe.llm.lsh_forest import Forest
+from signalframe.llm.verification import verify
+from signalframe.sources.filesystem import scratch_location, scratch_table, temporary_tables, write_table
 from signalframe.sources.pruning import BloomFilter
 
-# A tile compares two blocks of a neighbourhood, each of about this size at most.
-TEXTS_PER_BLOCK = 512
-SHINGLES_PER_BLOCK = 250_000
-_SHINGLES_PER_PRODUCT = 4096
-
 
 def link_similar(
     docs: DataFrame, text: str = "text", id_column: str = "doc_id", forest: Forest = Forest()
@@ -41,10 +28,10 @@ def link_similar(
     its id is the smallest id in it; null if it has none.
 
     Words are compared as they are, case included. A text too short for a shingle is one shingle of all its
-    words, so null, empty and blank texts are copies of each other.
+    words, so null, empty and blank texts are copies of each other. A long text is compared whole. A column named
+    like a result is replaced, and an empty table gives an empty result.
     """
-    rows = _keyed(docs, text, id_column)
-    linked, alone = _split_by_links(rows, forest)
+    linked, alone = _split_by_links(_keyed(docs, text, id_column), forest, count_links=True)
     results = {"class_id": F.coalesce("first.id", "id"), "n_links": F.coalesce("n_links", F.lit(0))}
     return unpack(linked.unionByName(alone, allowMissingColumns=True), **results)
 
@@ -53,10 +40,10 @@ def drop_similar(
     docs: DataFrame, text: str = "text", id_column: str = "doc_id", forest: Forest = Forest()
 ) -> DataFrame:
     """One row of each class of `link_similar`, with its own columns: that with the smallest id, null last."""
-    linked, alone = _split_by_links(_keyed(docs, text, id_column), forest)
+    linked, alone = _split_by_links(_keyed(docs, text, id_column), forest, count_links=False)
     firsts = linked.where("first IS NULL OR first.key = key")
-    once = firsts.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string"))))
-    return unpack(once.where("repeat = 1").select("row").union(alone.select("row")))
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string")))
+    return unpack(firsts.withColumn("repeat", repeat).where("repeat = 1").select("row").union(alone.select("row")))
 
 
 def _keyed(docs: DataFrame, text: str, id_column: str) -> DataFrame:
@@ -65,25 +52,25 @@ def _keyed(docs: DataFrame, text: str, id_column: str) -> DataFrame:
     return pack(docs, id=named(id_column), text=text_of(text), key=F.unhex(F.substring(F.sha2(identity, 256), 1, 32)))
 
 
-def _split_by_links(rows: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+def _split_by_links(rows: DataFrame, forest: Forest, count_links: bool) -> tuple[DataFrame, DataFrame]:
     """The rows that may have links, joined to `_links`, and all others, which are not shuffled."""
-    spark = rows.sparkSession
-    with temporary_tables(spark):
-        links = write_table(_links(rows.drop("row"), forest), scratch_folder(spark, "links"))
+    location = scratch_location(rows.sparkSession)
+    with temporary_tables(rows.sparkSession):
+        links = write_table(_links(rows.drop("row"), forest, count_links), location)
     rows, sieve = rows.drop("text"), BloomFilter(links.select("key"))
     return sieve.candidates(rows).join(links, "key", "left"), sieve.others(rows)
 
 
-def _links(rows: DataFrame, forest: Forest) -> DataFrame:
+def _links(rows: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
     """For the `key` of each row with a partner: `n_links`, and the `first` row of its class."""
     signed = scratch_table(rows.select("key", "id", forest.sign(F.col("text")).alias("s")).select("key", "id", "s.*"))
     first = F.min(F.struct(F.isnull("id").alias("lacks_id"), "id", "key")).alias("first")
-    folded = signed.groupBy("shingle_set", "n_shingles", "probe_step", "labels").agg(first, F.count("*").alias("copies"))
-    texts = scratch_table(folded.withColumn("key", F.col("first.key")))
+    alike = signed.groupBy("shingle_set", "n_shingles", "probe_step", "labels")
+    texts = scratch_table(alike.agg(first, F.count("*").alias("copies")).withColumn("key", F.col("first.key")))
 
     depths = forest.shorten(dict(texts.groupBy("probe_step").count().collect()))
     neighbours = _neighbourhoods(rows, texts, forest.candidates(texts, depths))
-    verified = scratch_table(_verify(_without_loners(neighbours, forest), forest))
+    verified = scratch_table(verify(neighbours, forest, count_links))
 
     partners = verified.groupBy("key").agg(F.sum("partners").alias("partners"))
     classes = connected_components(verified.select("key", "root")).withColumnRenamed("vertex", "key")
@@ -105,89 +92,3 @@ def _neighbourhoods(rows: DataFrame, texts: DataFrame, edges: DataFrame) -> Data
     wanted = texts.select("key", "copies", "n_shingles").join(members, "key")
     fetched = BloomFilter(members.select("key")).candidates(rows.select("key", F.col("text").cast("binary")))
     return scratch_table(fetched.dropDuplicates(["key"]).hint("merge").join(wanted, "key"))
-
-
-def _with_block_counts(texts: DataFrame) -> DataFrame:
-    """Add `n_blocks`. Only the neighbourhoods that need several are joined."""
-    load = F.greatest(F.count("*") / TEXTS_PER_BLOCK, F.sum("n_shingles") / SHINGLES_PER_BLOCK)
-    sizes = texts.groupBy("neighbourhood").agg(F.least(F.ceil(load), F.count("*")).cast("int").alias("n_blocks"))
-    large = scratch_table(sizes.where("n_blocks > 1"))
-    return join_lookup(texts, large, "neighbourhood", "left", spread_by="key").fillna({"n_blocks": 1})
-
-
-def _without_loners(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Thin out the large neighbourhoods, which a passage that many documents share can make.
-
-    A text cannot be more similar to another than the share of its shingles that occur in any other. That takes
-    only counts, and a hash collision can only keep a text in.
-    """
-
-    def hash_shingles(texts: pa.Array) -> pa.Array:
-        hashes = [shingle_hashes(text, forest.shingle_words).view(np.int64) for text in texts.to_pylist()]
-        return pa.array(hashes, pa.list_(pa.int64()))
-
-    crowded = _with_block_counts(texts).where("n_blocks > 1")
-    hashes = F.arrow_udf(hash_shingles, "array<bigint>")("text")
-    shingles = crowded.select(F.xxhash64("key").alias("owner"), F.explode(hashes).alias("shingle"))
-    owners = shingles.groupBy("shingle").agg(F.min("owner").alias("owner"), F.count("*").alias("n_owners"))
-    own = scratch_table(owners.where("n_owners = 1").groupBy("owner").agg(F.count("*").alias("n_own")))
-    counted = texts.join(own, F.xxhash64("key") == F.col("owner"), "left")
-    shared = (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))) / F.col("n_shingles")
-    return counted.where(shared >= forest.threshold).select(*texts.columns)
-
-
-def _verify(texts: DataFrame, forest: Forest) -> DataFrame:
-    """For each text and tile in which it has links: its `partners` there, and the `root` that they connect it to."""
-    blocked = _with_block_counts(texts).withColumn("block", F.pmod(F.xxhash64("key"), F.col("n_blocks")))
-    paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tile = "neighbourhood", "low", "high"
-    # Tiles are small but slow, so they must not be merged into a few tasks by their size.
-    grouped = tiles.repartition(task_slots(texts.sparkSession), *tile).groupBy(*tile)
-    verify = partial(_verify_tile, size=forest.shingle_words, threshold=forest.threshold)
-    return grouped.applyInArrow(lambda table: verify(table), "key binary, root binary, partners bigint")
-
-
-def _verify_tile(tile: pa.Table, size: int, threshold: float) -> pa.Table:
-    shared = _shared_shingles(tile["text"].to_pylist(), size)
-    sizes, blocks = shared.diagonal(), tile["block"].to_numpy()
-    linked = shared / (sizes[:, None] + sizes - shared) >= threshold
-    np.fill_diagonal(linked, False)
-    if tile["low"][0] != tile["high"][0]:
-        linked &= blocks[:, None] != blocks
-    partners = linked @ tile["copies"].to_numpy()
-    found = pa.table({"key": tile["key"], "root": tile["key"].take(_roots(linked)), "partners": partners})
-    return found.filter(partners > 0)
-
-
-def _shared_shingles(texts: list[bytes], size: int) -> np.ndarray:
-    """How many shingles each two texts have in common, by their words and not by hashes."""
-    numbers, held = {}, []
-    for text in texts:
-        words = text.split()
-        shingles = set(zip(*(words[offset:] for offset in range(size)))) or {tuple(words)}
-        held.append(np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles]))
-    sizes = list(map(len, held))
-    owners, shingles = np.repeat(np.arange(len(texts)), sizes), np.concatenate(held)
-    is_common = np.bincount(shingles) > 1
-    owners, columns = owners[is_common[shingles]], (np.cumsum(is_common) - 1)[shingles[is_common[shingles]]]
-
-    shared = np.zeros((len(texts), len(texts)))
-    for start in range(0, is_common.sum(), _SHINGLES_PER_PRODUCT):
-        taken = (start <= columns) & (columns < start + _SHINGLES_PER_PRODUCT)
-        holds = np.zeros((len(texts), columns[taken].max() + 1 - start), np.float32)
-        holds[owners[taken], columns[taken] - start] = 1
-        shared += holds @ holds.T
-    np.fill_diagonal(shared, sizes)
-    return shared
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that it is connected to."""
-    roots = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        frontier = np.array([start] if roots[start] < 0 else [], int)
-        while frontier.size:
-            roots[frontier] = start
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots

@@ -1,0 +1,194 @@
+"""Exact Jaccard links within neighbourhoods of candidate texts.
+
+Most neighbourhoods are a handful of texts, which one task compares. A *crowd*, a neighbourhood too large for that,
+usually has one of two causes, and each is settled in linear time by an exact bound:
+
+- Many texts share a passage. A text whose other shingles occur nowhere else is too far from all, and is dropped.
+- Many texts vary one template. Those close enough to it, the *core*, are all linked, and are only counted.
+  Where only classes are wanted, the core is all texts that a block connects to one anchor.
+
+What remains of a crowd is compared with itself and with the core, in tiles of bounded size. That part grows with
+the square of its size. Pairs are counted inside a tile and never become rows.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Sequence
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from signalframe.joins import join_lookup
+from signalframe.llm.lsh_forest import Forest, shingle_hashes
+from signalframe.session import task_slots
+from signalframe.sources.filesystem import scratch_table
+
+# A tile compares two blocks of a neighbourhood, each of about this size at most.
+TEXTS_PER_BLOCK = 512
+SHINGLES_PER_BLOCK = 250_000
+
+_WITNESSES = 15
+_SHINGLES_PER_PRODUCT = 4096
+
+# Tells from a crowd's witnesses which members of one block are in its core.
+_CoreRule = Callable[[list[bytes], list[bytes], Forest], Sequence[bool]]
+
+
+def verify(texts: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
+    """Links among `texts` (`key`, `neighbourhood`, `copies`, `n_shingles` and binary `text`).
+
+    A linked text gets one or more rows of its `key`, a `root` that it is connected to, and a number of
+    `partners`. With `count_links`, these add up to the copies of all other texts that it is linked with.
+    """
+    sizes = texts.groupBy("neighbourhood").agg(_n_blocks("true").alias("n_blocks"))
+    crowds = scratch_table(sizes.where("n_blocks > 1"))
+    small = _by_neighbourhood(texts, crowds, "anti").selectExpr("*", "0 AS block", "0 AS other")
+    if crowds.isEmpty():
+        return _compare(small, forest)
+    crowded = scratch_table(_without_loners(_by_neighbourhood(texts, crowds), forest))
+    crowded = scratch_table(_with_cores(crowded, _near_template if count_links else _reaching_anchor, forest))
+    return _compare(small.unionByName(_tiles(crowded).select(*small.columns)), forest).union(_core_links(crowded))
+
+
+def _by_neighbourhood(texts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    return join_lookup(texts, table, "neighbourhood", how, spread_by="key")
+
+
+def _n_blocks(which: str) -> Column:
+    """An aggregate: how many blocks the texts that meet an SQL condition need."""
+    count, shingles = f"count_if({which})", f"sum(if({which}, n_shingles, 0))"
+    load = f"greatest({count} / {TEXTS_PER_BLOCK}, {shingles} / {SHINGLES_PER_BLOCK})"
+    return F.expr(f"int(least(ceil({load}), {count}))")
+
+
+def _in_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups are small but slow, so they must not be merged into a few tasks by their size."""
+    return rows.repartition(task_slots(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _shingles(text: bytes, size: int) -> set[tuple]:
+    """The shingles as words, not as hashes."""
+    words = text.split()
+    return set(zip(*(words[offset:] for offset in range(size)))) or {tuple(words)}
+
+
+def _without_loners(texts: DataFrame, forest: Forest) -> DataFrame:
+    """No text is more similar to another than the share of its shingles that occur in any other.
+
+    That takes only counts, and a hash collision can only keep a text in.
+    """
+
+    def hash_shingles(texts: pa.Array) -> pa.Array:
+        hashes = [shingle_hashes(text, forest.shingle_words).view(np.int64) for text in texts.to_pylist()]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    shingles = texts.select("key", F.explode(F.arrow_udf(hash_shingles, "array<bigint>")("text")).alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("n_owners"))
+    own = owners.where("n_owners = 1").groupBy("key").agg(F.count("*").alias("n_own"))
+    shared = (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))) / F.col("n_shingles")
+    return texts.join(own, "key", "left").where(shared >= forest.threshold).drop("n_own")
+
+
+def _near_template(witnesses: list[bytes], members: list[bytes], forest: Forest) -> list[bool]:
+    """Which members are so close to the template T, the shingles that most witnesses have, that any two are linked.
+
+    Two texts that lack m and m' of T and add e and e' share at least |T| - m - m' of at most |T| + e + e' shingles.
+    That reaches a threshold t if each has m + t e <= (1 - t) |T| / 2.
+    """
+    size, threshold = forest.shingle_words, Fraction(forest.threshold)
+    counts = Counter(shingle for text in witnesses for shingle in _shingles(text, size))
+    template = {shingle for shingle, count in counts.items() if 2 * count > len(witnesses)}
+    allowance, sets = (1 - threshold) * len(template) / 2, (_shingles(text, size) for text in members)
+    return [len(template - own) + threshold * len(own - template) <= allowance for own in sets]
+
+
+def _reaching_anchor(witnesses: list[bytes], members: list[bytes], forest: Forest) -> np.ndarray:
+    """Which members are connected, through any of these texts, to the witness that has most links to the others."""
+    linked, n = _link_matrix(witnesses + members, forest), len(witnesses)
+    roots = _roots(linked)
+    return roots[n:] == roots[linked[:n, :n].sum(axis=1).argmax()]
+
+
+def _with_cores(texts: DataFrame, rule: _CoreRule, forest: Forest) -> DataFrame:
+    """Add `in_core`, block by block. Every block of a crowd sees the same few *witnesses*, in the same order."""
+
+    def mark(block: pa.Table) -> pa.Table:
+        is_witness = block["is_witness"].to_numpy()
+        witnesses, members = sorted(block["text"].filter(is_witness).to_pylist()), block.filter(~is_witness)
+        in_core = rule(witnesses, members["text"].to_pylist(), forest)
+        return members.append_column("in_core", pa.array(in_core, pa.bool_()))
+
+    ranked = texts.selectExpr("*", "row_number() OVER (PARTITION BY neighbourhood ORDER BY copies DESC, key) AS nth")
+    every_block = "explode(sequence(0, n_blocks - 1))"
+    witnesses = ranked.where(f"nth <= {_WITNESSES}").selectExpr(*texts.columns, every_block, "true")
+    dealt = texts.selectExpr("*", "pmod(hash(key), n_blocks) AS block", "false AS is_witness").union(witnesses)
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*dealt.dtypes, ("in_core", "boolean")])
+    return _in_groups(dealt, "neighbourhood", "block").applyInArrow(mark, schema).drop("block")
+
+
+def _core_links(texts: DataFrame) -> DataFrame:
+    core = texts.where("in_core").select("neighbourhood", "key", "copies")
+    totals = core.groupBy("neighbourhood").agg(F.min("key").alias("root"), F.sum("copies").alias("total"))
+    return _by_neighbourhood(core, totals).selectExpr("key", "root", "total - copies AS partners")
+
+
+def _tiles(texts: DataFrame) -> DataFrame:
+    """Each text with its `block`, once for every `other` block that it must meet. Blocks of the core are negative."""
+    counts = _n_blocks("in_core").alias("n_core"), _n_blocks("NOT in_core").alias("n_rest")
+    sizes = scratch_table(texts.groupBy("neighbourhood").agg(*counts).where("n_rest > 0"))
+    block = "if(in_core, -1 - pmod(hash(key), n_core), pmod(hash(key), n_rest)) AS block"
+    other = "explode(sequence(if(in_core, 0, -n_core), n_rest - 1)) AS other"
+    return _by_neighbourhood(texts, sizes).selectExpr("*", block, other)
+
+
+def _compare(paired: DataFrame, forest: Forest) -> DataFrame:
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        linked, blocks = _link_matrix(tile["text"].to_pylist(), forest), tile["block"].to_numpy()
+        if tile["low"][0] != tile["high"][0]:
+            linked &= blocks[:, None] != blocks
+        partners = linked @ tile["copies"].to_numpy()
+        found = pa.table({"key": tile["key"], "root": tile["key"].take(_roots(linked)), "partners": partners})
+        return found.filter(partners > 0)
+
+    tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    return _in_groups(tiles, "neighbourhood", "low", "high").applyInArrow(
+        compare_tile, "key binary, root binary, partners bigint"
+    )
+
+
+def _link_matrix(texts: list[bytes], forest: Forest) -> np.ndarray:
+    shared = _shared_shingles(texts, forest.shingle_words)
+    sizes = shared.diagonal()
+    return (shared / (sizes[:, None] + sizes - shared) >= forest.threshold) & ~np.eye(len(texts), dtype=bool)
+
+
+def _shared_shingles(texts: list[bytes], size: int) -> np.ndarray:
+    """How many shingles each two texts have in common."""
+    numbers, sets = {}, (_shingles(text, size) for text in texts)
+    held = [np.array([numbers.setdefault(shingle, len(numbers)) for shingle in own]) for own in sets]
+    sizes = list(map(len, held))
+    owners, shingles = np.repeat(np.arange(len(texts)), sizes), np.concatenate(held)
+    is_common = np.bincount(shingles) > 1
+    owners, columns = owners[is_common[shingles]], (np.cumsum(is_common) - 1)[shingles[is_common[shingles]]]
+
+    shared = np.zeros((len(texts), len(texts)))
+    for start in range(0, is_common.sum(), _SHINGLES_PER_PRODUCT):
+        taken = (start <= columns) & (columns < start + _SHINGLES_PER_PRODUCT)
+        holds = np.zeros((len(texts), columns[taken].max() + 1 - start), np.float32)
+        holds[owners[taken], columns[taken] - start] = 1
+        shared += holds @ holds.T
+    np.fill_diagonal(shared, sizes)
+    return shared
+
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is connected to."""
+    roots = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        frontier = np.array([start] if roots[start] < 0 else [], int)
+        while frontier.size:
+            roots[frontier] = start
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
+    return roots
