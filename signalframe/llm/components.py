@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     downward = edges.select(F.greatest(a, b).alias("vertex"), F.least(a, b).alias("root")).where("vertex > root")
-    edges = scratch_table(downward.distinct())
+    edges = _small_star(scratch_table(downward.distinct()))
     while True:
         ends = edges.union(edges.select("root", "vertex")).groupBy("vertex")
         around = scratch_table(ends.agg(F.min("root").alias("lowest"), F.count("*").alias("degree")))
@@ -30,7 +30,7 @@ def _large_star(edges: DataFrame, around: DataFrame) -> DataFrame:
     """Hand each vertex's larger neighbours over to its smallest neighbour."""
     lowest = around.where("lowest < vertex").select(F.col("vertex").alias("root"), "lowest")
     moved = join_lookup(edges, lowest, "root", "left", spread_by="vertex")
-    return moved.select("vertex", F.coalesce("lowest", "root").alias("root"))
+    return scratch_table(moved.select("vertex", F.coalesce("lowest", "root").alias("root")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

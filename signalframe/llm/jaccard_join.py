@@ -88,7 +88,7 @@ def _links(rows: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
 def _neighbourhoods(rows: DataFrame, texts: DataFrame, edges: DataFrame) -> DataFrame:
     """The texts that have a candidate, with their `neighbourhood` and their `text` itself."""
     stars = connected_components(edges)
-    members = stars.union(stars.select("root", "root").distinct()).toDF("key", "neighbourhood")
+    members = scratch_table(stars.union(stars.select("root", "root").distinct()).toDF("key", "neighbourhood"))
     wanted = texts.select("key", "copies", "n_shingles").join(members, "key")
     fetched = BloomFilter(members.select("key")).candidates(rows.select("key", F.col("text").cast("binary")))
     return scratch_table(fetched.dropDuplicates(["key"]).hint("merge").join(wanted, "key"))

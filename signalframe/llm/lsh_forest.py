@@ -105,23 +105,25 @@ class Forest:
     def candidates(self, signed: DataFrame, depths: list[int]) -> DataFrame:
         """Edges that connect the rows (a binary `key` and `labels`) which share a node at the given depths.
 
-        A node of n rows gives about n edges, not n squared. The trees are sorted in ranges and scanned in
-        batches, so a crowded node is spread over tasks. Its pieces meet at a vertex named after the node.
+        A node of n rows gives a star around its smallest key, not n squared edges. The trees are sorted in ranges
+        and scanned in batches, so a crowded node is spread over tasks. Its pieces meet at a vertex named after it.
         """
         width = self.depth * _DIGIT.itemsize
         labels = F.array(*(F.substring("labels", 1 + tree * width, width) for tree in range(self.trees)))
         leaves = signed.select("key", F.posexplode(labels).alias("tree", "label"))
         order = "tree", "label", "key"
         trees = leaves.repartitionByRange(task_slots(signed.sparkSession), *order).sortWithinPartitions(*order)
+        by_run_and_key = [("run", "ascending"), ("key", "ascending")]
         counted = np.arange(self.depth) < np.array(depths)[:, None]
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                tree, keys = batch["tree"].to_numpy(), batch["key"]
+                tree = batch["tree"].to_numpy()
                 digits = np.frombuffer(b"".join(batch["label"].to_numpy(zero_copy_only=False)), _DIGIT)
                 nodes = np.column_stack([tree, digits.reshape(len(tree), -1) * counted[tree]])
                 opens = np.append(True, (nodes[1:] != nodes[:-1]).any(axis=1))
                 firsts = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+                keys = pa.record_batch({"run": firsts, "key": batch["key"]}).sort_by(by_run_and_key)["key"]
                 yield pa.record_batch({"a": keys.filter(~opens), "b": keys.take(firsts[~opens])})
                 # Longer than any key and above all of them, so that such a vertex is never a component's root.
                 names = pa.array([b"\xff" * 16 + node.tobytes() for node in nodes[[0, -1]]], keys.type)

@@ -145,6 +145,7 @@ def _tiles(texts: DataFrame) -> DataFrame:
 
 def _compare(paired: DataFrame, forest: Forest) -> DataFrame:
     def compare_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("key")
         linked, blocks = _link_matrix(tile["text"].to_pylist(), forest), tile["block"].to_numpy()
         if tile["low"][0] != tile["high"][0]:
             linked &= blocks[:, None] != blocks
