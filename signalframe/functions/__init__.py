@@ -11,6 +11,6 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def exprs(*sql: str) -> list[Column]:
-    """Several SQL expressions as columns, for `agg` and `select`."""
-    return [F.expr(text) for text in sql]
+def div(dividend: ColumnOrName, divisor: ColumnOrName | int) -> Column:
+    """Integer division towards zero. `/` goes through doubles, which cannot hold every id or microsecond."""
+    return F.call_function("div", column(dividend), F.lit(divisor) if isinstance(divisor, int) else column(divisor))

@@ -7,29 +7,29 @@ daylight-saving gap. Intervals do not, so everything here goes through them.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalframe.functions import ColumnOrName, column
+from signalframe.functions import ColumnOrName, column, div
 
 SECOND_US = 1_000_000
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """`end` minus `start` in microseconds."""
-    return F.call_function("div", column(end) - column(start), F.expr("INTERVAL '0.000001' SECOND"))
+    return div(column(end) - column(start), F.lit("0.000001").cast("interval second"))
 
 
 def to_micros(moment: ColumnOrName) -> Column:
     """Microseconds since 1970."""
-    return micros_between(F.expr(_EPOCH), moment)
+    return micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), moment)
 
 
 def plus_seconds(moment: ColumnOrName, seconds: ColumnOrName) -> Column:
     """`moment` moved by a whole number of seconds."""
-    return column(moment) + F.expr("INTERVAL '1' SECOND") * column(seconds)
+    return column(moment) + F.lit(1).cast("interval second") * column(seconds)
 
 
 def chunk_bounds(start_ts: ColumnOrName, chunk_index: ColumnOrName, window_sec: int = 1) -> list[Column]:
     """`chunk_start_ts` and `chunk_end_ts` of a window in a recording that begins at `start_ts`."""
-    start = plus_seconds(start_ts, column(chunk_index).cast("bigint") * window_sec)
+    start = plus_seconds(start_ts, column(chunk_index).cast("long") * window_sec)
     return [start.alias("chunk_start_ts"), plus_seconds(start, F.lit(window_sec)).alias("chunk_end_ts")]

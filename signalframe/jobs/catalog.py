@@ -9,8 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
-from signalframe.functions.paths import patient_folder
+from signalframe.functions.parsing import patient_folder
 from signalframe.joins import join_lookup
 from signalframe.operators.catalog import compare_with_catalog
 from signalframe.operators.discovery import discover_patients, misplaced_files
@@ -31,7 +30,7 @@ from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.snapshot import Tables
 from signalframe.sources.store import Change, Store
 
-_LOADABLE = "action IN ('new', 'known')"
+_LOADABLE = ("new", "known")
 
 
 def register_datasets(store: Store, change: Change, names: Iterable[str]) -> dict[str, int]:
@@ -63,13 +62,15 @@ def _by_folder(files: DataFrame, folders: DataFrame, how: str) -> DataFrame:
 
 def _register(store: Store, change: Change, folders: DataFrame) -> DataFrame:
     """Add the new patients and their datasets. Returns the folders with `dataset_id` filled in for them."""
-    names = folders.where("action = 'new'").agg(F.collect_set("dataset")).first()[0]
+    names = folders.where(F.col("action") == "new").agg(F.collect_set("dataset")).first()[0]
     dataset_id = F.col("dataset_id")
     for name, registered in register_datasets(store, change, names).items():
-        dataset_id = F.when(F.expr("action = 'new'") & (F.col("dataset") == name), registered).otherwise(dataset_id)
+        dataset_id = F.when((F.col("action") == "new") & (F.col("dataset") == name), registered).otherwise(dataset_id)
     folders = folders.withColumn("dataset_id", dataset_id)
     if names:
-        change.append("patients", folders.where("action = 'new'").selectExpr("patient_id AS id", "dataset_id"))
+        change.append(
+            "patients", folders.where(F.col("action") == "new").select(F.col("patient_id").alias("id"), "dataset_id")
+        )
     return folders
 
 
@@ -77,18 +78,18 @@ def register_patients(store: Store, delivery: Tables) -> DataFrame:
     """Add a delivery's new patients and datasets. Returns its patients as `new`, `known` or in `conflict`."""
     folders = _assess_folders(store, delivery.read("header_files"), delivery.read("seizure_lists"))
     with store.change() as change:
-        return _register(store, change, folders).where(f"{_LOADABLE} OR action = 'conflict'")
+        return _register(store, change, folders).where(F.col("action").isin(*_LOADABLE, "conflict"))
 
 
 def _merge_samples(store: Store, change: Change, headers: DataFrame) -> DataFrame:
-    stored = store.read("samples").selectExpr("id", "pat_id AS patient_id", "data_file")
+    stored = store.read("samples").select("id", F.col("pat_id").alias("patient_id"), "data_file")
     same_file = ["patient_id", "data_file"]
     corrected = join_lookup(stored, headers, same_file)
     added = headers.join(stored.select(*same_file).distinct(), same_file, "anti")
-    matched = corrected.unionByName(added, allowMissingColumns=True).selectExpr("*", "id IS NULL AS is_new")
+    matched = corrected.unionByName(added, allowMissingColumns=True).select("*", F.col("id").isNull().alias("is_new"))
     samples = assign_ids(matched, ["path", "id"], after=store.max_id("samples"))
     change.upsert("samples", samples.withColumnRenamed("patient_id", "pat_id"), ["id"])
-    counts = exprs("count_if(NOT is_new) AS n_updated", "count_if(is_new) AS n_inserted")
+    counts = [F.count_if(~F.col("is_new")).alias("n_updated"), F.count_if("is_new").alias("n_inserted")]
     return samples.groupBy("patient_id").agg(*counts)
 
 
@@ -103,9 +104,9 @@ def _replace_seizures(store: Store, change: Change, listed: DataFrame, seizures:
     """Make `seizures` those of the `listed` patients. A list that says nothing new leaves their ids alone."""
     if store.has_files("seizures"):
         columns = ["pat_id", *SEIZURE_COLUMNS]
-        stored = join_lookup(store.read("seizures"), listed.selectExpr("patient_id AS pat_id"), "pat_id", "semi")
-        balance = stored.selectExpr(*columns, "-1 AS copies").union(seizures.selectExpr(*columns, "1"))
-        differences = balance.groupBy(*columns).agg(F.expr("sum(copies) AS copies")).where("copies != 0")
+        stored = join_lookup(store.read("seizures"), listed.select("patient_id").toDF("pat_id"), "pat_id", "semi")
+        balance = stored.select(*columns, F.lit(-1).alias("copies")).union(seizures.select(*columns, F.lit(1)))
+        differences = balance.groupBy(*columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
         revised = materialize(differences.select("pat_id").distinct())
         change.delete("seizures", revised)
         seizures = join_lookup(seizures, revised, "pat_id", "semi", spread_by="line_no")
@@ -123,7 +124,7 @@ class _ParsedDelivery:
 
     def __init__(self, store: Store, header_files: DataFrame, seizure_lists: DataFrame):
         self._files = header_files, seizure_lists
-        self.lists = placed_lists(seizure_lists).where("content IS NOT NULL")
+        self.lists = placed_lists(seizure_lists).where(F.col("content").isNotNull())
         self.folders, self._headers, self._lines = in_parallel(
             store.spark,
             lambda: _assess_folders(store, header_files, seizure_lists),
@@ -138,21 +139,21 @@ class _ParsedDelivery:
         return _by_folder(accepted_seizures(self._lines), folders, "semi")
 
     def quarantine_rejects(self, change: Change) -> None:
-        rejected_folders = self.folders.where(f"NOT {_LOADABLE}")
+        rejected_folders = self.folders.where(~F.col("action").isin(*_LOADABLE))
         rejects = [
-            as_rejects(rejected_folders, "action", path="folder"),
-            as_rejects(_by_folder(misplaced_files(*self._files), rejected_folders, "anti"), "'misplaced'"),
+            as_rejects(rejected_folders, F.col("action"), path="folder"),
+            as_rejects(_by_folder(misplaced_files(*self._files), rejected_folders, "anti"), F.lit("misplaced")),
             rejected_headers(self._headers),
             unreadable_lists(self._files[1]),
             rejected_lines(self._lines),
         ]
-        _quarantine(change, [self.folders.selectExpr("folder AS path"), *self._files], rejects)
+        _quarantine(change, [self.folders.select(F.col("folder").alias("path")), *self._files], rejects)
 
 
 def merge_delivery(store: Store, change: Change, header_files: DataFrame, seizure_lists: DataFrame) -> DataFrame:
     """The work of `load_catalog`, as part of a change."""
     parsed = _ParsedDelivery(store, header_files, seizure_lists)
-    loaded = parsed.folders.where(_LOADABLE)
+    loaded = parsed.folders.where(F.col("action").isin(*_LOADABLE))
     counts, *_ = in_parallel(
         store.spark,
         lambda: _merge_samples(store, change, parsed.headers_in(loaded)),
@@ -171,11 +172,11 @@ def add_new_patients(
     Returns the first and the last id of the new `samples` and of the new `seizures`.
     """
     parsed = _ParsedDelivery(store, header_files, seizure_lists)
-    new = parsed.folders.where("action = 'new'").join(patient_frame(store.spark, exclude), "patient_id", "anti")
+    new = parsed.folders.where(F.col("action") == "new").join(patient_frame(store.spark, exclude), "patient_id", "anti")
     headers, seizures = parsed.headers_in(new), parsed.seizures_in(new)
     _register(store, change, new)
     # A new recording must not inherit orphaned chunks that happen to bear its id.
-    last_named = store.read("data_chunks").selectExpr("coalesce(max(sample_id), 0)").first()[0]
+    last_named = store.read("data_chunks").select(F.coalesce(F.max("sample_id"), F.lit(0))).first()[0]
     last_sample = max(store.max_id("samples"), last_named)
     change.append("samples", assign_ids(headers, ["path"], after=last_sample).withColumnRenamed("patient_id", "pat_id"))
     last_seizure = add_seizures(store, change, seizures)
@@ -217,8 +218,9 @@ def append_seizures(
         path = F.lit(f"{list_file.replace('/', ':')}/pat_{int(patient_id)}/seizure_list")
         seizure_lists = store.spark.read.text(list_file, wholetext=True).toDF("content").withColumn("path", path)
     parsed = parse_seizure_lines(placed_lists(seizure_lists))
-    catalogued = store.read("patients").selectExpr("id AS patient_id", "true AS catalogued")
-    status = F.expr("if(status = 'ok' AND catalogued IS NULL, 'unknown_patient', status)")
+    catalogued = store.read("patients").select(F.col("id").alias("patient_id"), F.lit(True).alias("catalogued"))
+    is_stray = (F.col("status") == "ok") & F.col("catalogued").isNull()
+    status = F.when(is_stray, "unknown_patient").otherwise(F.col("status"))
     matched = join_lookup(parsed, catalogued, "patient_id", "left", spread_by="line_no")
     lines = materialize(matched.withColumn("status", status))
     with store.change() as change:

@@ -10,7 +10,7 @@ still await a purge: the deletion is finished only when they are gone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions.paths import patient_id_from_path
+from signalframe.functions.parsing import patient_id_from_path
 from signalframe.operators.selection import Patients, of_patients, patient_frame, patients_outside_cohort
 from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.store import Change, Store

@@ -1,6 +1,7 @@
 """Tables written for trainers and other readers. Each goes to a new folder and is returned as read back."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalframe.functions.payloads import decode_payload, payload_status
 from signalframe.operators.batching import (
@@ -12,13 +13,7 @@ from signalframe.operators.batching import (
 )
 from signalframe.operators.examples import UNCHANGED, Transform, transform_examples
 from signalframe.operators.selection import Patients, Selection, select_chunks
-from signalframe.schemas import BY_PATIENT
 from signalframe.session import in_parallel
-from signalframe.sources.filesystem import write_table
-
-
-def _set_aside(assessed: DataFrame, output: str) -> DataFrame:
-    return write_table(assessed.where("status != 'ok'").hint("rebalance"), f"{output}/quarantine")
 
 
 def export_patient_batches(
@@ -36,23 +31,28 @@ def export_patient_batches(
     The files under `output/examples/patient_id=N`, taken by name, hold that patient's examples in batch
     order. Selected chunks that cannot be decoded go to `output/quarantine`.
     """
-    selected = select_chunks(chunks, selection, patients).where("patient_id IS NOT NULL")
+    spark = chunks.sparkSession
+    selected = select_chunks(chunks, selection, patients).where(F.col("patient_id").isNotNull())
     assessed = selected.withColumn("status", payload_status("data"))
+    decodable = assessed.where(F.col("status") == "ok").select("id", "patient_id", "seizure_state", "data_type", "data")
+    broken = assessed.where(F.col("status") != "ok").hint("rebalance")
 
     def write_examples() -> DataFrame:
-        decodable = assessed.where("status = 'ok'").select("id", "patient_id", "seizure_state", "data_type", "data")
         placed = shuffled_patient_batches(decodable, page_size, batch_size, seed)
-        examples = transform_examples(placed, transform)
-        return write_table(examples.sortWithinPartitions("patient_id", "ordinal"), f"{output}/examples", BY_PATIENT)
+        examples = transform_examples(placed, transform).sortWithinPartitions("patient_id", "ordinal")
+        examples.write.partitionBy("patient_id").parquet(f"{output}/examples")
+        return spark.read.schema(examples.schema).parquet(f"{output}/examples").select(*examples.columns)
 
-    return in_parallel(chunks.sparkSession, write_examples, lambda: _set_aside(assessed, output))[0]
+    return in_parallel(spark, write_examples, lambda: broken.write.parquet(f"{output}/quarantine"))[0]
 
 
 def export_token_batches(
     chunks: DataFrame, output: str, selection: Selection = Selection(), batch_size: int = TOKEN_BATCH_SIZE
 ) -> DataFrame:
     """Write all patients' examples as byte tokens with labels. The files, taken by name, are in batch order."""
-    return write_table(token_batches(select_chunks(chunks, selection).where("data IS NOT NULL"), batch_size), output)
+    batches = token_batches(select_chunks(chunks, selection).where(F.col("data").isNotNull()), batch_size)
+    batches.write.parquet(output)
+    return chunks.sparkSession.read.schema(batches.schema).parquet(output)
 
 
 def export_transformed(
@@ -60,7 +60,8 @@ def export_transformed(
 ) -> DataFrame:
     """Write what `transform` makes of every selected chunk that holds finite values."""
     examples = select_chunks(chunks, selection).select("id", "seizure_state", "data_type", "data")
-    return write_table(transform_examples(examples, transform, finite_only=True), output)
+    transform_examples(examples, transform, finite_only=True).write.parquet(output)
+    return chunks.sparkSession.read.parquet(output)
 
 
 def export_decoded(chunks: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +69,12 @@ def export_decoded(chunks: DataFrame, output: str) -> tuple[DataFrame, DataFrame
 
     Returns `output/chunks` and `output/quarantine`.
     """
+    spark, is_sound = chunks.sparkSession, F.col("status") == "ok"
     assessed = chunks.withColumn("status", payload_status("data"))
-    decoded = assessed.where("status = 'ok'").withColumn("values", decode_payload("data")).drop("data", "status")
-    writes = (lambda: write_table(decoded, f"{output}/chunks"), lambda: _set_aside(assessed, output))
-    return tuple(in_parallel(chunks.sparkSession, *writes))
+    decoded = assessed.where(is_sound).withColumn("values", decode_payload("data")).drop("data", "status")
+    in_parallel(
+        spark,
+        lambda: decoded.write.parquet(f"{output}/chunks"),
+        lambda: assessed.where(~is_sound).hint("rebalance").write.parquet(f"{output}/quarantine"),
+    )
+    return spark.read.parquet(f"{output}/chunks"), spark.read.parquet(f"{output}/quarantine")

@@ -1,7 +1,9 @@
 """Filling a store from exported tables, and keeping its chunk table in shape."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +15,13 @@ from signalframe.operators.labels import label_chunks, restate_chunks
 from signalframe.operators.windows import payload_width, superseded_chunks
 from signalframe.schemas import SIGNAL_TYPES, STATES, STORE_TABLES
 from signalframe.session import in_parallel
-from signalframe.sources.filesystem import scratch_table, temporary_tables, write_table
+from signalframe.sources.filesystem import scratch_table, temporary_tables
 from signalframe.sources.pruning import Keys
 from signalframe.sources.snapshot import Tables
 from signalframe.sources.store import Store
 
 # What a chunk must satisfy to have a place under each partition column. Stated as ranges, the rules let the
 # search for misfits skip the row groups that have none.
-_FITS = {
-    "patient_id": "catalogued IS NOT NULL",
-    "seizure_state": f"seizure_state >= {min(STATES)} AND seizure_state <= {max(STATES)}",
-    "data_type": f"data_type >= {min(SIGNAL_TYPES)} AND data_type <= {max(SIGNAL_TYPES)}",
-}
 
 
 def import_tables(
@@ -47,16 +44,22 @@ def relayout_chunks(store: Store, layout: Sequence[str], source: Tables | None =
     Chunks with an unknown patient or code in such a column move to `rejected_chunks` unchanged. With a `source`,
     its chunks and patients are read instead, which migrates exported tables in one step.
     """
-    if not set(layout) <= set(_FITS):
-        raise ValueError(f"chunks can be partitioned by {list(_FITS)}, not by {layout}")
+    is_known = {
+        "patient_id": F.col("catalogued").isNotNull(),
+        "seizure_state": F.col("seizure_state").between(min(STATES), max(STATES)),
+        "data_type": F.col("data_type").between(min(SIGNAL_TYPES), max(SIGNAL_TYPES)),
+    }
+    if not set(layout) <= set(is_known):
+        raise ValueError(f"chunks can be partitioned by {list(is_known)}, not by {layout}")
     chunks = (source or store).read("data_chunks")
     if "patient_id" in layout:
-        catalogued = (source or store).read("patients").selectExpr("id AS patient_id", "true AS catalogued")
+        patients = (source or store).read("patients")
+        catalogued = patients.select(F.col("id").alias("patient_id"), F.lit(True).alias("catalogued"))
         chunks = join_lookup(chunks, catalogued, "patient_id", "left")
-    fits = " AND ".join(f"{column} IS NOT NULL AND {_FITS[column]}" for column in layout) or "true"
+    fits = reduce(operator.and_, (F.col(column).isNotNull() & is_known[column] for column in layout), F.lit(True))
     with store.change() as change:
         change.replace("data_chunks", chunks.where(fits), partition_by=layout)
-        change.append("rejected_chunks", chunks.where(f"NOT ({fits})").hint("rebalance"))
+        change.append("rejected_chunks", chunks.where(~fits).hint("rebalance"))
         if source:
             record_import(change, None)
 
@@ -78,13 +81,15 @@ def relabel_chunks(store: Store, horizon_sec: int | None = None) -> DataFrame:
         settings = replace(settings, horizon_sec=horizon_sec)
     rule = store.read("seizures"), settings.horizon_sec, settings.window_sec
     labelled = label_chunks(store.read("data_chunks").drop("data"), *rule)
-    stale = scratch_table(labelled.where("NOT state <=> seizure_state"))
+    stale = scratch_table(labelled.where(~F.col("state").eqNullSafe(F.col("seizure_state"))))
     touched = store.partitions_of("data_chunks", stale)
     with store.change() as change:
         restated = restate_chunks(store.read("data_chunks", touched), *rule)
         change.overwrite("data_chunks", touched, restated, arranged=True)
         record_settings(change, settings)
-    return stale.selectExpr("id", "patient_id", "seizure_state AS old_state", "state AS new_state")
+    return stale.select(
+        "id", "patient_id", F.col("seizure_state").alias("old_state"), F.col("state").alias("new_state")
+    )
 
 
 def without_chunks(chunks: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -114,15 +119,16 @@ def trace_legacy_chunks(store: Store) -> DataFrame:
     with temporary_tables(store.spark), store.change() as change:
         recordings = scratch_table(legacy.open_samples(store.read("samples"), chunks))
         counts = scratch_table(legacy.count_places(recordings, chunks))
-        traced = scratch_table(legacy.trace_chunks(recordings, chunks, counts.where("n_places = n_old_chunks")))
-        touched = store.partitions_of("data_chunks", chunks.where("sample_id IS NULL").join(traced, "id", "semi"))
+        traceable, is_unplaced = F.col("n_places") == F.col("n_old_chunks"), F.col("sample_id").isNull()
+        traced = scratch_table(legacy.trace_chunks(recordings, chunks, counts.where(traceable)))
+        touched = store.partitions_of("data_chunks", chunks.where(is_unplaced).join(traced, "id", "semi"))
         rows = store.read("data_chunks", touched)
         places = traced.select("id", F.struct(*legacy.PLACE).alias("place"))
         found = {name: F.coalesce(F.col("place")[name], name) for name in legacy.PLACE}
-        placed = rows.where("sample_id IS NULL").join(places, "id", "left").withColumns(found).drop("place")
-        change.overwrite("data_chunks", touched, rows.where("sample_id IS NOT NULL"), arranged=True)
+        placed = rows.where(is_unplaced).join(places, "id", "left").withColumns(found).drop("place")
+        change.overwrite("data_chunks", touched, rows.where(~is_unplaced), arranged=True)
         change.append("data_chunks", placed)
-        change.replace("untraced_patients", counts.where("n_places != n_old_chunks"))
+        change.replace("untraced_patients", counts.where(~traceable))
     return store.read("untraced_patients")
 
 
@@ -133,12 +139,14 @@ def unmix_legacy_chunks(tables: Tables, output: str) -> tuple[DataFrame, DataFra
     `output/chunks`, and `output/quarantine` with all other chunks unchanged and the `reason` for each.
     """
     chunks = tables.read("data_chunks")
-    with temporary_tables(chunks.sparkSession):
+    spark = chunks.sparkSession
+    with temporary_tables(spark):
         reasons = scratch_table(legacy.unrepairable_chunks(chunks, tables.read("samples")))
         doubtful, sound = Keys(reasons.select("id")).sift(chunks)
         repaired = legacy.unmix_chunks(sound.unionByName(doubtful.join(reasons, "id", "anti")))
-        writes = (
-            lambda: write_table(repaired, f"{output}/chunks"),
-            lambda: write_table(doubtful.join(reasons.hint("merge"), "id"), f"{output}/quarantine"),
+        in_parallel(
+            spark,
+            lambda: repaired.write.parquet(f"{output}/chunks"),
+            lambda: doubtful.join(reasons.hint("merge"), "id").write.parquet(f"{output}/quarantine"),
         )
-        return tuple(in_parallel(chunks.sparkSession, *writes))
+    return spark.read.parquet(f"{output}/chunks"), spark.read.parquet(f"{output}/quarantine")

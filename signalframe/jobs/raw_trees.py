@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import div
 from signalframe.functions.times import to_micros
 from signalframe.joins import join_payloads
 from signalframe.operators.discovery import route_annotations
@@ -17,7 +17,6 @@ from signalframe.operators.rejects import as_rejects
 from signalframe.operators.seizure_lists import parse_seizure_lines, placed_lists, rejected_lines
 from signalframe.session import in_parallel, materialize
 from signalframe.sources.delivery import RawTree
-from signalframe.sources.filesystem import write_table
 from signalframe.sources.snapshot import Tables
 from signalframe.sources.tree import read_files, write_files
 
@@ -32,14 +31,19 @@ def deliver_annotations(fetched_lists: DataFrame, header_files: DataFrame, outpu
     what became of every list.
     """
     lists = materialize(route_annotations(fetched_lists, header_files))
-    routed = lists.where("status = 'routed'").selectExpr("target_path AS path", "modified_ts", "content")
-    files = routed.where("content IS NOT NULL").selectExpr("path", "0 AS piece", "binary(content) AS content")
-    return in_parallel(
+    routed = lists.where(F.col("status") == "routed").select(
+        F.col("target_path").alias("path"), "modified_ts", "content"
+    )
+    files = routed.where(F.col("content").isNotNull()).select(
+        "path", F.lit(0).alias("piece"), F.col("content").cast("binary").alias("content")
+    )
+    in_parallel(
         lists.sparkSession,
-        lambda: write_table(lists.select("path", "status", "target_path"), f"{output}/report"),
+        lambda: lists.select("path", "status", "target_path").write.parquet(f"{output}/report"),
         lambda: routed.write.parquet(f"{output}/seizure_lists.parquet"),
         lambda: write_files(files, f"{output}/tree"),
-    )[0]
+    )
+    return lists.sparkSession.read.parquet(f"{output}/report")
 
 
 @dataclass(frozen=True)
@@ -55,12 +59,14 @@ class RecordingFormat:
 
 
 def _signal_pieces(readings: Ordered, shape: RecordingFormat) -> DataFrame:
-    fits = "if(reading BETWEEN -32768 AND 65535, reading, raise_error('a reading does not fit 16 bits'))"
-    little_endian = f"lpad(hex(({fits} & 255) * 256 + (shiftright(reading, 8) & 255)), 4, '0')"
-    packed = f"unhex(array_join(sort_array(collect_list(struct(position, {little_endian} AS digits))).digits, ''))"
-    numbered = readings.running(sum_before={"position": "1"}).rows
-    pieces = numbered.groupBy("patient_id", F.expr(f"position div {_READINGS_PER_PIECE} AS piece"))
-    return pieces.agg(F.expr(f"{packed} AS content")).select(shape.path("adm_1/rec_1/1.data"), "piece", "content")
+    reading = F.col("reading")
+    checked = F.when(reading.between(-32768, 65535), reading).otherwise(F.raise_error("a reading does not fit 16 bits"))
+    low, high = checked.bitwiseAND(255), F.shiftright(reading, 8).bitwiseAND(255)
+    little_endian = F.lpad(F.hex(low * 256 + high), 4, "0").alias("digits")
+    packed = F.unhex(F.array_join(F.sort_array(F.collect_list(F.struct("position", little_endian)))["digits"], ""))
+    numbered = readings.running(sum_before={"position": F.lit(1)}).rows
+    pieces = numbered.groupBy("patient_id", div("position", _READINGS_PER_PIECE).alias("piece"))
+    return pieces.agg(packed.alias("content")).select(shape.path("adm_1/rec_1/1.data"), "piece", "content")
 
 
 def _header_text(shape: RecordingFormat) -> Column:
@@ -74,7 +80,7 @@ def _header_text(shape: RecordingFormat) -> Column:
         "pat_id": F.col("patient_id"),
         "adm_id": 1,
         "rec_id": 1,
-        "duration_in_sec": F.expr(f"n_frames div {shape.sample_freq}"),
+        "duration_in_sec": div("n_frames", shape.sample_freq),
         "sample_bytes": READING_BYTES,
     }
     template = "".join(f"{key}=%s\n" for key in fields)
@@ -95,13 +101,13 @@ def convert_readings(
     Readings are ordered and packed across the cluster; only the finished pieces of a file meet in one task.
     """
     ordered = Ordered.of(readings, ["patient_id"], order)
-    extent = exprs("min(ts) AS start_ts", f"count(*) div {len(shape.channels)} AS n_frames")
+    extent = [F.min("ts").alias("start_ts"), div(F.count("*"), len(shape.channels)).alias("n_frames")]
     recordings, first_piece = ordered.rows.groupBy("patient_id").agg(*extent), F.lit(None)
     headers = recordings.select(shape.path("adm_1/rec_1/1.head"), first_piece, _header_text(shape).cast("binary"))
     titles = recordings.select(shape.path("seizure_list"), first_piece, F.lit(b"# onset, offset and their frames\n"))
     # The frame numbers of a seizure are never used, so they are written as zeros.
-    line = F.expr("binary(concat_ws(' ', string(onset_ts), string(offset_ts), '0 0\n'))")
-    lines = seizures.select(shape.path("seizure_list"), to_micros("onset_ts"), line)
+    line = F.concat_ws(" ", F.col("onset_ts").cast("string"), F.col("offset_ts").cast("string"), F.lit("0 0\n"))
+    lines = seizures.select(shape.path("seizure_list"), to_micros("onset_ts"), line.cast("binary"))
     write_files(_signal_pieces(ordered, shape).union(headers).union(titles).union(lines), location)
 
 
@@ -117,9 +123,10 @@ def validate_tree(tree: Tables) -> tuple[DataFrame, DataFrame]:
         lambda: materialize(parse_seizure_lines(placed_lists(tree.read("seizure_lists")))),
     )
     sized = headers.join(file_sizes(signal_files), "data_file", "left")
-    misfits = sized.where("NOT n_bytes <=> try_multiply(bigint(num_samples) * num_channels, sample_bytes)")
+    implied_bytes = F.try_multiply(F.col("num_samples").cast("long") * F.col("num_channels"), "sample_bytes")
+    misfits = sized.where(~F.col("n_bytes").eqNullSafe(implied_bytes))
     faults = rejected_headers(headers).union(rejected_lines(lines))
-    examples = faults.union(as_rejects(misfits, "'wrong_size'", path="data_file", detail="n_bytes")).take(5)
+    examples = faults.union(as_rejects(misfits, F.lit("wrong_size"), path="data_file", detail=F.col("n_bytes"))).take(5)
     if examples:
         raise ValueError(f"the tree has faulty files, such as {examples}")
     return headers, lines
@@ -129,9 +136,14 @@ def read_converted(spark: SparkSession, location: str) -> DataFrame:
     """Validate a converted tree, and return each recording's header values, `n_seizures` and file as `data`."""
     tree = RawTree.under(spark, location)
     headers, lines = validate_tree(tree)
-    data_files = tree.files.where("endswith(path, '.data')")
-    signals = read_files(data_files).selectExpr("path AS data_file", "content AS data")
+    data_files = tree.files.where(F.col("path").endswith(".data"))
+    signals = read_files(data_files).select(F.col("path").alias("data_file"), F.col("content").alias("data"))
     described = headers.join(lines.groupBy("patient_id").count(), "patient_id", "left")
-    return join_payloads(described, signals, "data_file", spread_by="data_file").selectExpr(
-        "patient_id", "start_ts", "num_samples", "duration_in_sec", "coalesce(count, 0) AS n_seizures", "data"
+    return join_payloads(described, signals, "data_file", spread_by="data_file").select(
+        "patient_id",
+        "start_ts",
+        "num_samples",
+        "duration_in_sec",
+        F.coalesce("count", F.lit(0)).alias("n_seizures"),
+        "data",
     )

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import div
 from signalframe.jobs.catalog import add_new_patients, load_catalog
 from signalframe.jobs.maintenance import relabel_chunks
 from signalframe.jobs.settings import record_load, settings_for_load
@@ -55,7 +55,7 @@ class Loader:
         loaded = self._loaded_samples(change)
         while True:
             recordings = materialize(self._with_actions(assess(self._with_read_faults(checked)), loaded))
-            pending, failures = recordings.where("action = 'loaded'"), failed_files(self.store.spark)
+            pending, failures = recordings.where(F.col("action") == "loaded"), failed_files(self.store.spark)
             last_id = self.store.max_id("data_chunks")
             chunks = labelled_chunks(pending, self.signal_files, self.seizures, self.settings, last_id, failures)
             if change.append_if("data_chunks", chunks, lambda: not failures.value, arranged=True):
@@ -91,22 +91,22 @@ class Loader:
 
     @staticmethod
     def _with_actions(assessed: DataFrame, loaded: DataFrame | None) -> DataFrame:
-        action = "if(status = 'ok', 'loaded', status)"
+        action = F.when(F.col("status") == "ok", "loaded").otherwise(F.col("status"))
         if loaded is None:
-            return assessed.selectExpr("*", f"{action} AS action")
-        marked = assessed.join(loaded.selectExpr("sample_id", "true AS done").distinct(), "sample_id", "left")
-        return marked.selectExpr("*", f"if(done, 'kept', {action}) AS action")
+            return assessed.select("*", action.alias("action"))
+        marked = assessed.join(loaded.select("sample_id", F.lit(True).alias("done")).distinct(), "sample_id", "left")
+        return marked.select("*", F.when(F.col("done"), "kept").otherwise(action).alias("action"))
 
 
 def _in_waves(checked: DataFrame, wave_bytes: int, whole_patients: bool) -> tuple[DataFrame, list[int]]:
     """Give recordings a `wave`, by patient and in time, so that a fault is known before those that it affects."""
     checked = scratch_table(checked)
-    if checked.selectExpr("coalesce(sum(n_bytes), 0)").first()[0] <= wave_bytes:
-        return checked.selectExpr("*", "0 AS wave"), [0]
+    if checked.select(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0] <= wave_bytes:
+        return checked.select("*", F.lit(0).alias("wave")), [0]
     order = ["patient_id"] if whole_patients else ["patient_id", "start_ts", "sample_id"]
-    sizes = checked.groupBy(*order).agg(F.expr("sum(n_bytes) AS n_bytes"))
+    sizes = checked.groupBy(*order).agg(F.sum("n_bytes").alias("n_bytes"))
     counted = Ordered.of(sizes, [], order).running(sum_before={"before": "n_bytes"}).rows
-    waves = scratch_table(counted.selectExpr(order[-1], f"before div {wave_bytes} AS wave"))
+    waves = scratch_table(counted.select(order[-1], div("before", wave_bytes).alias("wave")))
     numbers = sorted(row.wave for row in waves.select("wave").distinct().collect())
     return scratch_table(join_lookup(checked, waves, order[-1], spread_by="sample_id")), numbers
 
@@ -140,7 +140,7 @@ def load_signals(
     loader, reports = Loader(store, signal_files, catalog.read("seizures"), settings, replace_by), []
 
     def assess(recordings: DataFrame, wave: int) -> DataFrame:
-        return apply_error_budget(recordings, settings.max_faults).where(f"wave = {wave}")
+        return apply_error_budget(recordings, settings.max_faults).where(F.col("wave") == wave)
 
     with temporary_tables(store.spark):
         checked = of_patients(check_recordings(catalog, signal_files, settings, only_arrived), patients)
@@ -218,9 +218,11 @@ def build_store(
         relabel_chunks(store)
     load_signals(store, delivery, settings)
     verify_keys(store)
-    measures = exprs(
-        "count(*) AS n_chunks", "count(DISTINCT sample_id) AS n_samples", "sum(value_sum) / sum(n_values) AS mean_value"
-    )
+    measures = [
+        F.count("*").alias("n_chunks"),
+        F.count_distinct("sample_id").alias("n_samples"),
+        (F.sum("value_sum") / F.sum("n_values")).alias("mean_value"),
+    ]
     groups = with_statistics(store.read("data_chunks"), "value_sum").groupBy(*GROUP).agg(*measures)
     summary = patient_datasets(store.read("patients"), store.read("datasets")).join(groups, "patient_id", "left")
     return summary.select(*GROUP, "dataset", "n_chunks", "n_samples", "mean_value").fillna(0, ["n_chunks", "n_samples"])

@@ -7,9 +7,10 @@ it often is here. So beyond the size at which that side can be broadcast, the ho
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.functions.arrays import array_literal
 from signalframe.session import task_slots
 
 _MAX_HOT_KEYS = 100
@@ -34,39 +35,34 @@ def _fits_task(rows: DataFrame) -> bool:
     return _fits(rows, "spark.sql.files.maxPartitionBytes")
 
 
-def _salts_by_hash(rows: DataFrame, key_hash: str) -> dict[int, int]:
+def _salts_by_hash(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many pieces each frequent key must be cut, so that a piece is well under a task's share."""
-    sketch = f"approx_top_k({key_hash}, {_MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
-    frequent, n_rows = rows.selectExpr(sketch, "count(*)").first()
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_ITEMS))
+    frequent, n_rows = rows.select(sketch, F.count("*")).first()
     piece = n_rows // (4 * task_slots(rows.sparkSession)) + 1
     return {hashed: count // piece + 1 for hashed, count in frequent if count > piece}
 
 
-def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str | None = None) -> DataFrame:
-    """A plain join on columns that both sides have and, if given, an SQL condition."""
-    if where is None:
-        return rows.join(table, list(keys), how)
-    renamed = {key: f"_their_{key}" for key in keys}
-    condition = " AND ".join([*(f"{ours} = {theirs}" for ours, theirs in renamed.items()), where])
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys for an inner, left, semi or anti join that spreads the hot keys of `rows`.
 
-
-def join_salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str, where: str | None = None
-) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of `rows` by their column `spread_by`.
-
-    Unless the rows fit in one task anyway, a sketch of the key columns finds the hot keys, null included.
-    Only those keys' rows of the table are copied. The sketch computes `rows`, so join the largest table first.
+    Unless the rows fit in one task anyway, a sketch of the key columns finds the hot keys, null included. If there
+    are any, `_salt` joins the keys: `rows` draw it from their column `spread_by`, and the table's rows of a hot key
+    are copied once for each value. The sketch computes `rows`, so join the largest table first.
     """
-    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {dict(rows.dtypes)[key]})' for key in keys)})"
-    salts = {} if spread_by in keys or _fits_task(rows) else _salts_by_hash(rows, key_hash)
+    if spread_by in keys or _fits_task(rows):
+        return rows, table, list(keys)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts = _salts_by_hash(rows, key_hash)
     if not salts:
-        return join_on(rows, table, keys, how, where)
-    n_salts = f"CASE {key_hash} {' '.join(f'WHEN {hashed}L THEN {n}' for hashed, n in salts.items())} ELSE 1 END"
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {n_salts}) AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return join_on(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
+        return rows, table, list(keys)
+    by_hash = F.map_from_arrays(array_literal(salts.keys(), "bigint"), array_literal(salts.values(), "int"))
+    n_salts = F.coalesce(by_hash[key_hash], F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted, copied, [*keys, "_salt"]
 
 
 def join_lookup(
@@ -75,12 +71,14 @@ def join_lookup(
     """Join to a table that has each key once: broadcast within the session's threshold, salted beyond it."""
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how)
-    return join_salted(rows, table, keys, how, spread_by)
+        return rows.join(F.broadcast(table), list(keys), how)
+    rows, table, keys = salt_hot_keys(rows, table, keys, spread_by)
+    return rows.join(table, keys, how).drop("_salt")
 
 
 def join_payloads(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", spread_by: str = "id") -> DataFrame:
     """Like `join_lookup`, for a table of signal. That compresses too well to estimate, and is never broadcast."""
     if how == "inner" and fits_broadcast(rows):
         return F.broadcast(rows).join(table, on)
-    return join_salted(rows, table.hint("merge"), [on], how, spread_by)
+    rows, table, keys = salt_hot_keys(rows, table.hint("merge"), [on], spread_by)
+    return rows.join(table, keys, how).drop("_salt")

@@ -12,10 +12,12 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator, AccumulatorParam
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from signalframe.functions import div
 from signalframe.joins import join_payloads
 from signalframe.operators.recordings import READING_BYTES
 from signalframe.schemas import Columns, ddl
@@ -32,7 +34,10 @@ TASK_BYTES = 256 << 20
 _OUTPUT_BATCH_BYTES = 4 << 20
 _READ_ATTEMPTS = 3
 
-N_FRAMES = f"n_bytes div ({READING_BYTES}L * greatest(num_channels, 1))"
+
+def frames_in_file() -> Column:
+    """How many whole frames of `num_channels` readings a file of `n_bytes` holds."""
+    return div("n_bytes", F.greatest("num_channels", F.lit(1)).cast("long") * READING_BYTES)
 
 
 def with_files(recordings: DataFrame, signal_files: DataFrame) -> DataFrame:
@@ -41,31 +46,38 @@ def with_files(recordings: DataFrame, signal_files: DataFrame) -> DataFrame:
     return join_payloads(recordings.drop("n_bytes"), files, "data_file", spread_by="sample_id")
 
 
-def cut_blocks(recordings: DataFrame, keep: Sequence[str], unit: str = "1", margin: str = "0") -> DataFrame:
+def cut_blocks(
+    recordings: DataFrame, keep: Sequence[Column | str], unit: Column | int = 1, margin: Column | int = 0
+) -> DataFrame:
     """One row per block of recordings joined to their files, with the columns in `keep`.
 
-    Blocks begin on multiples of `unit` frames and carry up to `margin` frames of each neighbour (both SQL).
+    Blocks begin on multiples of `unit` frames and carry up to `margin` frames of each neighbour.
     A block owns `block_frames` frames from `first_frame`; `lead_frames` of margin come before them.
     """
-    units = f"greatest({BLOCK_READINGS} div num_channels, 4L * ({margin})) div ({unit})"
-    sized = recordings.selectExpr("*", f"{N_FRAMES} AS n_frames", f"greatest({units}, 1) * ({unit}) AS step")
-    blocks = sized.where("n_frames > 0").selectExpr("*", "explode(sequence(0L, n_frames - 1, step)) AS first_frame")
-    lead, frame_bytes = f"least({margin}, first_frame)", f"{READING_BYTES}L * num_channels"
-    start = f"(first_frame - {lead}) * {frame_bytes}"
-    count = f"({lead} + least(step + ({margin}), n_frames - first_frame)) * {frame_bytes}"
+    unit, margin, first_frame = F.lit(unit), F.lit(margin), F.col("first_frame")
+    units = div(F.greatest(div(F.lit(BLOCK_READINGS), "num_channels"), 4 * margin.cast("long")), unit)
+    blocks = (
+        recordings.withColumns({"n_frames": frames_in_file(), "step": F.greatest(units, F.lit(1)) * unit})
+        .where(F.col("n_frames") > 0)
+        .withColumn("first_frame", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_frames") - 1, "step")))
+    )
+    lead, frames_left = F.least(margin, first_frame), F.col("n_frames") - first_frame
+    frame_bytes = F.col("num_channels").cast("long") * READING_BYTES
+    start = (first_frame - lead) * frame_bytes
+    count = (lead + F.least(F.col("step") + margin, frames_left)) * frame_bytes
     if "content" in recordings.columns:
-        source = [f"substring(content, {start} + 1, {count}) AS content"]
+        source = [F.substring("content", start + 1, count).alias("content")]
     else:
-        source = ["location", "data_file", f"{start} AS byte_start", f"{count} AS byte_count"]
-    own = "least(step, n_frames - first_frame) AS block_frames"
-    return blocks.selectExpr("sample_id", "num_channels", "first_frame", own, f"{lead} AS lead_frames", *keep, *source)
+        source = ["location", "data_file", start.alias("byte_start"), count.alias("byte_count")]
+    own = F.least("step", frames_left).alias("block_frames")
+    return blocks.select("sample_id", "num_channels", "first_frame", own, lead.alias("lead_frames"), *keep, *source)
 
 
 def spread(blocks: DataFrame) -> DataFrame:
     """Deal blocks out evenly over tasks of bounded size."""
     if "content" in blocks.columns:
         return blocks.hint("rebalance", "sample_id", "first_frame")
-    n_bytes = blocks.selectExpr("coalesce(sum(byte_count), 0)").first()[0]
+    n_bytes = blocks.select(F.coalesce(F.sum("byte_count"), F.lit(0))).first()[0]
     return blocks.repartition(max(task_slots(blocks.sparkSession), n_bytes // TASK_BYTES), "sample_id", "first_frame")
 
 

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions.channels import parse_electrodes, signal_type
+from signalframe.functions.parsing import parse_electrodes, signal_type
 from signalframe.joins import join_lookup
 
 
 def patient_datasets(patients: DataFrame, datasets: DataFrame, how: str = "left") -> DataFrame:
     """`patient_id`, `dataset_id` and the name `dataset`. An inner join drops patients without a dataset."""
-    names = datasets.selectExpr("id AS dataset_id", "name AS dataset")
-    return join_lookup(patients.selectExpr("id AS patient_id", "dataset_id"), names, "dataset_id", how, "patient_id")
+    names = datasets.select(F.col("id").alias("dataset_id"), F.col("name").alias("dataset"))
+    members = patients.select(F.col("id").alias("patient_id"), "dataset_id")
+    return join_lookup(members, names, "dataset_id", how, "patient_id")
 
 
 def attach_dataset(rows: DataFrame, patients: DataFrame, datasets: DataFrame, row_key: str = "id") -> DataFrame:
     """Add the `dataset` name of each row's `patient_id`; null where a link is missing."""
-    members = patients.selectExpr("id AS patient_id", "dataset_id")
-    names = datasets.selectExpr("id AS dataset_id", "name AS dataset")
+    members = patients.select(F.col("id").alias("patient_id"), "dataset_id")
+    names = datasets.select(F.col("id").alias("dataset_id"), F.col("name").alias("dataset"))
     linked = join_lookup(rows, members, "patient_id", "left", row_key)
     return join_lookup(linked, names, "dataset_id", "left", row_key).drop("dataset_id")
 
@@ -24,19 +25,21 @@ def attach_dataset(rows: DataFrame, patients: DataFrame, datasets: DataFrame, ro
 def attach_electrodes(chunks: DataFrame, samples: DataFrame) -> DataFrame:
     """Add each chunk's `rec_id`, `data_file` and `electrode`; null without such a recording or channel."""
     names = samples.withColumn("names", parse_electrodes("elec_names"))
-    recordings = names.selectExpr("id AS sample_id", "rec_id", "data_file", "names")
-    return join_lookup(chunks, recordings, "sample_id", "left").selectExpr(
-        *chunks.columns, "rec_id", "data_file", "get(names, channel_index) AS electrode"
+    recordings = names.select(F.col("id").alias("sample_id"), "rec_id", "data_file", "names")
+    return join_lookup(chunks, recordings, "sample_id", "left").select(
+        *chunks.columns, "rec_id", "data_file", F.get("names", "channel_index").alias("electrode")
     )
 
 
 def classify_channels(samples: DataFrame, patients: DataFrame, datasets: DataFrame) -> DataFrame:
     """One row per named channel of every recording, with its `electrode` and `data_type`."""
-    recordings = samples.selectExpr("id AS sample_id", "pat_id AS patient_id", "elec_names", "num_channels")
+    recordings = samples.select(
+        F.col("id").alias("sample_id"), F.col("pat_id").alias("patient_id"), "elec_names", "num_channels"
+    )
     channels = attach_dataset(recordings, patients, datasets, "sample_id").select(
         "*", F.posexplode_outer(parse_electrodes("elec_names")).alias("channel_index", "electrode")
     )
-    return channels.where("channel_index < num_channels").select(
+    return channels.where(F.col("channel_index") < F.col("num_channels")).select(
         "sample_id", "channel_index", "electrode", "dataset", signal_type("electrode", "dataset").alias("data_type")
     )
 
@@ -47,12 +50,15 @@ def compare_with_catalog(folders: DataFrame, patients: DataFrame, datasets: Data
     A loadable folder is `new`, `known`, or in `conflict` with its patient's stored dataset. Any other keeps
     its status as its action.
     """
-    stored = patient_datasets(patients, datasets).selectExpr(
-        "patient_id", "dataset_id", "dataset AS stored_dataset", "true AS stored"
+    stored = patient_datasets(patients, datasets).select(
+        "patient_id", "dataset_id", F.col("dataset").alias("stored_dataset"), F.lit(True).alias("stored")
+    )
+    action = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("stored").isNull(), "new")
+        .when(F.col("stored_dataset") == F.col("dataset"), "known")
+        .otherwise("conflict")
+        .alias("action")
     )
-    action = """CASE WHEN status != 'ok' THEN status
-                     WHEN stored IS NULL THEN 'new'
-                     WHEN stored_dataset = dataset THEN 'known'
-                     ELSE 'conflict' END AS action"""
     compared = folders.join(stored, "patient_id", "left")
-    return compared.selectExpr("patient_id", "folder", "dataset", action, "dataset_id")
+    return compared.select("patient_id", "folder", "dataset", action, "dataset_id")

@@ -1,10 +1,9 @@
 """What a raw tree holds, going by its paths alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
-from signalframe.functions.paths import (
+from signalframe.functions.parsing import (
     HEADER_PATH,
     SEIZURE_LIST_PATH,
     data_path_from_header,
@@ -20,7 +19,7 @@ CASE_SUFFIXES = ("02", "03")
 PACKAGE_ROOTS = {"inv_30": "inv"}
 
 _FETCHED_LIST_PATH = r"^[^/]+/[^/_]*_([0-9]+)(_[^/]*)?/seizure_list\z"
-_IN_PATIENT_FOLDER = "path RLIKE '^[^/]*/pat_[^/]*/'"
+_IN_PATIENT_FOLDER = r"^[^/]*/pat_[^/]*/"
 
 
 def discover_patients(header_files: DataFrame, seizure_lists: DataFrame) -> DataFrame:
@@ -28,19 +27,22 @@ def discover_patients(header_files: DataFrame, seizure_lists: DataFrame) -> Data
 
     `status` says why a folder cannot be loaded (`unknown_dataset`, `bad_id`, `repeated_id`), or is `ok`.
     """
-    is_list = "path = substring_index(path, '/', 2) || '/seizure_list'"
-    paths = header_files.selectExpr("path", "false AS is_list").union(seizure_lists.selectExpr("path", is_list))
+    is_list = F.col("path") == F.concat(F.substring_index("path", "/", 2), F.lit("/seizure_list"))
+    paths = header_files.select("path", F.lit(False).alias("is_list")).union(seizure_lists.select("path", is_list))
     folders = (
-        paths.where(_IN_PATIENT_FOLDER)
+        paths.where(F.col("path").rlike(_IN_PATIENT_FOLDER))
         .groupBy(patient_folder("path").alias("folder"))
-        .agg(*exprs("count(*) AS n_files", "any(is_list) AS has_list"))
+        .agg(F.count("*").alias("n_files"), F.bool_or("is_list").alias("has_list"))
         .withColumns({"patient_id": patient_id_from_path("folder"), "dataset": dataset_from_path("folder")})
     )
-    status = """CASE WHEN dataset IS NULL THEN 'unknown_dataset'
-                     WHEN patient_id IS NULL THEN 'bad_id'
-                     WHEN count(dataset) OVER (PARTITION BY coalesce(string(patient_id), folder)) > 1 THEN 'repeated_id'
-                     ELSE 'ok' END AS status"""
-    return folders.selectExpr("folder", "patient_id", "dataset", status, "n_files", "has_list")
+    same_patient = Window.partitionBy(F.coalesce(F.col("patient_id").cast("string"), "folder"))
+    status = (
+        F.when(F.col("dataset").isNull(), "unknown_dataset")
+        .when(F.col("patient_id").isNull(), "bad_id")
+        .when(F.count("dataset").over(same_patient) > 1, "repeated_id")
+        .otherwise("ok")
+    )
+    return folders.select("folder", "patient_id", "dataset", status.alias("status"), "n_files", "has_list")
 
 
 def discover_recordings(header_files: DataFrame, signal_files: DataFrame) -> DataFrame:
@@ -48,9 +50,11 @@ def discover_recordings(header_files: DataFrame, signal_files: DataFrame) -> Dat
     headers = header_files.where(F.col("path").rlike(HEADER_PATH)).select(
         "path", patient_id_from_path("path").alias("patient_id"), data_path_from_header("path").alias("data_file")
     )
-    sizes = with_size(signal_files).selectExpr("path AS data_file", "true AS arrived", "n_bytes AS data_bytes")
-    return headers.join(sizes, "data_file", "left").selectExpr(
-        "path", "patient_id", "data_file", "arrived IS NOT NULL AS has_data", "data_bytes"
+    sizes = with_size(signal_files).select(
+        F.col("path").alias("data_file"), F.lit(True).alias("arrived"), F.col("n_bytes").alias("data_bytes")
+    )
+    return headers.join(sizes, "data_file", "left").select(
+        "path", "patient_id", "data_file", F.col("arrived").isNotNull().alias("has_data"), "data_bytes"
     )
 
 
@@ -72,18 +76,21 @@ def route_annotations(fetched_lists: DataFrame, header_files: DataFrame) -> Data
     case = F.regexp_extract("path", _FETCHED_LIST_PATH, 1)
     lists = fetched_lists.withColumn("stem", F.when(case != "", F.concat(root, F.lit("/pat_"), case)))
 
-    preference = f"array_position(array{CASE_SUFFIXES}, right(folder, 2))"
+    preference = F.array_position(F.lit(list(CASE_SUFFIXES)), F.right("folder", F.lit(2)))
     targets = (
-        header_files.where(_IN_PATIENT_FOLDER)
+        header_files.where(F.col("path").rlike(_IN_PATIENT_FOLDER))
         .select(patient_folder("path").alias("folder"))
-        .where(f"{preference} > 0")
-        .groupBy(F.expr("left(folder, length(folder) - 2) AS stem"))
-        .agg(F.expr(f"min_by(folder, {preference}) || '/seizure_list' AS target_path"))
+        .where(preference > 0)
+        .groupBy(F.left("folder", F.length("folder") - 2).alias("stem"))
+        .agg(F.concat(F.min_by("folder", preference), F.lit("/seizure_list")).alias("target_path"))
+    )
+    latest = lists.groupBy("stem").agg(F.max(F.struct("modified_ts", "path"))["path"].alias("latest_path"))
+    status = (
+        F.when(F.col("stem").isNull(), "bad_name")
+        .when(F.col("target_path").isNull(), "no_patient")
+        .when(F.col("path") != F.col("latest_path"), "superseded")
+        .otherwise("routed")
+        .alias("status")
     )
-    latest = lists.groupBy("stem").agg(F.expr("max(struct(modified_ts, path)).path AS latest_path"))
-    status = """CASE WHEN stem IS NULL THEN 'bad_name'
-                     WHEN target_path IS NULL THEN 'no_patient'
-                     WHEN path != latest_path THEN 'superseded'
-                     ELSE 'routed' END AS status"""
     matched = join_lookup(lists, targets.join(latest, "stem"), "stem", "left", spread_by="path")
-    return matched.selectExpr(*fetched_lists.columns, status, "target_path")
+    return matched.select(*fetched_lists.columns, status, "target_path")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -94,4 +95,4 @@ def transform_examples(chunks: DataFrame, transform: Transform = UNCHANGED, fini
             if pieces:
                 yield pa.concat_batches(pieces).take(np.concatenate(positions).argsort())
 
-    return chunks.where(f"length(data) % {VALUE_BYTES} = 0").mapInArrow(run, StructType(kept + returned.fields))
+    return chunks.where(F.length("data") % VALUE_BYTES == 0).mapInArrow(run, StructType(kept + returned.fields))

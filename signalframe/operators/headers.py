@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions.channels import tidy_electrodes
-from signalframe.functions.paths import HEADER_PATH, data_path_from_header, patient_id_from_path
-from signalframe.functions.text import BLANKS, parse_decimal, parse_integer, parse_timestamp
+from signalframe.functions.parsing import (
+    BLANKS,
+    HEADER_PATH,
+    data_path_from_header,
+    parse_decimal,
+    parse_integer,
+    parse_timestamp,
+    patient_id_from_path,
+    tidy_electrodes,
+)
 from signalframe.operators.rejects import as_rejects
 from signalframe.schemas import CATALOG_TABLES
 
@@ -17,10 +24,10 @@ DEFAULT_SAMPLE_BYTES = 2
 HEADER_COLUMNS = [name for name in CATALOG_TABLES["samples"] if name not in ("id", "pat_id")]
 
 
-def _last_value(key: str) -> str:
-    marker = f"'\n{key}='"
-    value = f"btrim(substring_index(substring_index(lines, {marker}, -1), '\n', 1), '{BLANKS}')"
-    return f"if(contains(lines, {marker}), {value}, NULL) AS raw_{key}"
+def _last_value(key: str) -> Column:
+    marker = f"\n{key}="
+    rest_of_line = F.substring_index(F.substring_index("lines", marker, -1), "\n", 1)
+    return F.when(F.col("lines").contains(marker), F.btrim(rest_of_line, F.lit(BLANKS))).alias(f"raw_{key}")
 
 
 def _typed_fields() -> dict[str, Column]:
@@ -33,12 +40,16 @@ def _typed_fields() -> dict[str, Column]:
     }
 
 
-def _problem(key: str) -> str:
-    faulty = f"{key} IS NULL THEN 'mistyped'"
+def _problem(key: str) -> Column:
+    """A required field with its `problem`, which is null if it has none."""
+    raw = F.col(f"raw_{key}")
+    problem = F.when(raw.isNull(), "missing")
     if key == "elec_names":
-        faulty = "octet_length(elec_names) - octet_length(replace(elec_names, ',')) + 1 < num_channels THEN 'too_few'"
-    problem = f"CASE WHEN raw_{key} IS NULL THEN 'missing' WHEN {faulty} END"
-    return f"nvl2({problem}, array(struct('{key}' AS field, {problem} AS problem, raw_{key} AS raw_value)), array())"
+        n_names = F.octet_length(key) - F.octet_length(F.replace(key, F.lit(","))) + 1
+        problem = problem.when(n_names < F.col("num_channels"), "too_few")
+    else:
+        problem = problem.when(F.isnull(key), "mistyped")
+    return F.struct(F.lit(key).alias("field"), problem.alias("problem"), raw.alias("raw_value"))
 
 
 def parse_headers(header_files: DataFrame) -> DataFrame:
@@ -55,24 +66,24 @@ def parse_headers(header_files: DataFrame) -> DataFrame:
         # Headers compress so well that a scan makes too few tasks for the work of parsing them.
         .hint("rebalance", "path")
         .withColumn("lines", lines)
-        .selectExpr("path", *map(_last_value, fields))
+        .select("path", *map(_last_value, fields))
         .withColumns({**fields, **keys})
     )
-    problems = f"concat({', '.join(map(_problem, REQUIRED_FIELDS))}) AS problems"
+    problems = F.filter(F.array(*map(_problem, REQUIRED_FIELDS)), lambda field: field.problem.isNotNull())
     # A filter on a generator's output is not pushed below it, where it would repeat the parsing per field.
-    return typed.selectExpr(f"inline(array(struct(path, patient_id, {', '.join(HEADER_COLUMNS)}, {problems})))")
+    return typed.select(F.inline(F.array(F.struct("path", "patient_id", *HEADER_COLUMNS, problems.alias("problems")))))
 
 
 def accepted_headers(parsed: DataFrame) -> DataFrame:
     """The parsed headers without problems."""
-    return parsed.where("size(problems) = 0").drop("problems")
+    return parsed.where(F.size("problems") == 0).drop("problems")
 
 
 def header_problems(parsed: DataFrame) -> DataFrame:
     """One row per header and faulty field: `path`, `field`, `problem` and `raw_value`."""
-    return parsed.selectExpr("path", "inline(problems)")
+    return parsed.select("path", F.inline("problems"))
 
 
 def rejected_headers(parsed: DataFrame) -> DataFrame:
     """Quarantine rows for the parsed headers with problems."""
-    return as_rejects(parsed.where("size(problems) > 0"), "'bad_header'", detail="to_json(problems)")
+    return as_rejects(parsed.where(F.size("problems") > 0), F.lit("bad_header"), detail=F.to_json("problems"))

@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import div
 from signalframe.joins import join_lookup
 from signalframe.operators.recordings import SignalSettings
 from signalframe.schemas import FOREIGN_KEYS, SIGNAL_TYPES, STATES, STORE_TABLES
@@ -14,56 +14,57 @@ from signalframe.sources.snapshot import Tables
 
 
 def _with_parent(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    return join_lookup(rows, parents.selectExpr(f"id AS {key}", f"true AS known_{key}"), key, "left")
+    return join_lookup(rows, parents.select(F.col("id").alias(key), F.lit(True).alias(f"known_{key}")), key, "left")
 
 
-def _orphaned(key: str) -> str:
-    return f"{key} IS NOT NULL AND known_{key} IS NULL"
+def _orphaned(key: str) -> Column:
+    return F.col(key).isNotNull() & F.col(f"known_{key}").isNull()
 
 
 def _with_first_id(rows: DataFrame, column: str) -> DataFrame:
-    return join_lookup(rows, rows.groupBy(column).agg(F.expr("min(id) AS first_id")), column, "left")
+    return join_lookup(rows, rows.groupBy(column).agg(F.min("id").alias("first_id")), column, "left")
 
 
-def _breaches(table: str, rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    verdicts = ", ".join(f"if({broken}, '{rule}', NULL)" for rule, broken in rules.items())
-    assessed = rows.selectExpr(f"'{table}' AS table_name", "id AS row_id", f"explode(array({verdicts})) AS rule")
-    return assessed.where("rule IS NOT NULL")
+def _breaches(table: str, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    verdicts = F.explode(F.array(*(F.when(broken, rule) for rule, broken in rules.items())))
+    assessed = rows.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), verdicts.alias("rule"))
+    return assessed.where(F.col("rule").isNotNull())
 
 
 def check_integrity(tables: Tables) -> DataFrame:
     """One row (`table_name`, `row_id`, `rule`) per row of the five tables and rule that it breaks."""
     datasets, patients, samples, seizures, chunks = map(tables.read, STORE_TABLES)
+    is_repeat = F.col("id") > F.col("first_id")
     reports = [
         _breaches(
             "datasets",
             _with_first_id(datasets, "name"),
-            {"no_name": "name IS NULL OR name = ''", "repeated_name": "id > first_id"},
+            {"no_name": F.isnull("name") | (F.col("name") == ""), "repeated_name": is_repeat},
         ),
         _breaches(
             "patients",
             _with_parent(patients, "dataset_id", datasets),
-            {"null_key": "dataset_id IS NULL", "orphan": _orphaned("dataset_id")},
+            {"null_key": F.isnull("dataset_id"), "orphan": _orphaned("dataset_id")},
         ),
         _breaches(
             "samples",
             _with_parent(_with_first_id(samples, "data_file"), "pat_id", patients),
-            {"orphan": _orphaned("pat_id"), "repeated_file": "id > first_id"},
+            {"orphan": _orphaned("pat_id"), "repeated_file": is_repeat},
         ),
         _breaches(
             "seizures",
             _with_parent(seizures, "pat_id", patients),
-            {"orphan": _orphaned("pat_id"), "reversed": "offset_ts < onset_ts"},
+            {"orphan": _orphaned("pat_id"), "reversed": F.col("offset_ts") < F.col("onset_ts")},
         ),
         _breaches(
             "data_chunks",
             _with_parent(_with_parent(chunks, "sample_id", samples), "patient_id", patients),
             {
-                "null_key": "patient_id IS NULL OR seizure_state IS NULL OR data_type IS NULL",
+                "null_key": F.isnull("patient_id") | F.isnull("seizure_state") | F.isnull("data_type"),
                 "orphan": _orphaned("patient_id"),
                 "orphan_sample": _orphaned("sample_id"),
-                "bad_state": f"seizure_state NOT IN {STATES}",
-                "bad_type": f"data_type NOT IN {SIGNAL_TYPES}",
+                "bad_state": ~F.col("seizure_state").isin(*STATES),
+                "bad_type": ~F.col("data_type").isin(*SIGNAL_TYPES),
             },
         ),
     ]
@@ -74,48 +75,68 @@ def broken_keys(tables: Tables) -> DataFrame:
     """Ids (`table_name`, `id`, `n_rows`) that several rows have, or that no row has but another points to."""
 
     def mentions(name: str) -> DataFrame:
-        links = "".join(f", '{parent}', {key}, 0" for key, parent in FOREIGN_KEYS[name].items())
-        stacked = f"stack({1 + len(FOREIGN_KEYS[name])}, '{name}', id, 1{links}) AS (table_name, id, holds)"
-        return tables.read(name).selectExpr(stacked).where("holds = 1 OR id IS NOT NULL")
+        fields = [F.lit(name), F.col("id"), F.lit(1)]
+        for key, parent in FOREIGN_KEYS[name].items():
+            fields += [F.lit(parent), F.col(key), F.lit(0)]
+        stacked = F.stack(F.lit(1 + len(FOREIGN_KEYS[name])), *fields).alias("table_name", "id", "holds")
+        return tables.read(name).select(stacked).where((F.col("holds") == 1) | F.col("id").isNotNull())
 
     holders = reduce(DataFrame.union, map(mentions, STORE_TABLES)).groupBy("table_name", "id")
-    return holders.agg(F.expr("sum(holds) AS n_rows")).where("n_rows != 1 OR id IS NULL")
+    return holders.agg(F.sum("holds").alias("n_rows")).where((F.col("n_rows") != 1) | F.col("id").isNull())
 
 
 def promised_windows(samples: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
     """Each recording's `sample_id`, `patient_id`, `start_ts`, `num_channels` and, by its header, `n_windows`."""
-    rate, factor = settings.rate_hz, f"(sample_freq div {settings.rate_hz})"
-    loadable = f"sample_freq >= {rate} AND ({settings.allow_rate_drift} OR sample_freq % {rate} = 0)"
-    windows = f"(num_samples + {factor} - 1) div {factor} div {settings.window_frames}"
-    return samples.selectExpr(
-        "id AS sample_id",
-        "pat_id AS patient_id",
+    rate, factor = settings.rate_hz, div("sample_freq", settings.rate_hz)
+    loadable = (F.col("sample_freq") >= rate) & (F.lit(settings.allow_rate_drift) | (F.col("sample_freq") % rate == 0))
+    windows = div(div(F.col("num_samples") + factor - 1, factor), settings.window_frames)
+    return samples.select(
+        F.col("id").alias("sample_id"),
+        F.col("pat_id").alias("patient_id"),
         "start_ts",
         "num_channels",
-        f"if({loadable} AND num_samples > 0 AND num_channels > 0, {windows}, 0) AS n_windows",
+        F.when(loadable & (F.col("num_samples") > 0) & (F.col("num_channels") > 0), windows)
+        .otherwise(0)
+        .alias("n_windows"),
     )
 
 
 def reconcile_chunks(samples: DataFrame, chunks: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
     """Compare each recording's stored chunks with the windows and channels that its header promises."""
     promised = promised_windows(samples, settings).drop("patient_id", "start_ts")
-    in_range = "chunk_index >= 0 AND chunk_index < n_windows AND channel_index >= 0 AND channel_index < num_channels"
-    slots = join_lookup(chunks, promised, "sample_id").selectExpr(
-        "sample_id", f"if({in_range}, bigint(chunk_index) * num_channels + channel_index, NULL) AS slot"
+    in_range = (
+        (F.col("chunk_index") >= 0)
+        & (F.col("chunk_index") < F.col("n_windows"))
+        & (F.col("channel_index") >= 0)
+        & (F.col("channel_index") < F.col("num_channels"))
+    )
+    slots = join_lookup(chunks, promised, "sample_id").select(
+        "sample_id",
+        F.when(in_range, F.col("chunk_index").cast("long") * F.col("num_channels") + F.col("channel_index"))
+        .alias("slot"),
     )
     # Distinct slots are counted as bits, 64 to a word, which shrinks the shuffle by as much.
-    words = slots.groupBy("sample_id", F.expr("slot div 64")).agg(
-        *exprs("count(*) AS n_stored", "bit_or(shiftleft(1L, int(slot % 64))) AS bits")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
+    words = slots.groupBy("sample_id", div("slot", 64)).agg(F.count("*").alias("n_stored"), F.bit_or(bit).alias("bits"))
+    found = words.groupBy("sample_id").agg(
+        F.sum("n_stored").alias("n_stored"), F.sum(F.bit_count("bits")).alias("n_present")
     )
-    found = words.groupBy("sample_id").agg(*exprs("sum(n_stored) AS n_stored", "sum(bit_count(bits)) AS n_present"))
-    counts = promised.join(found, "sample_id", "left").selectExpr(
+    counts = promised.join(found, "sample_id", "left").select(
         "sample_id",
-        "n_windows * num_channels AS n_expected",
-        "coalesce(n_stored, 0) AS n_stored",
-        "coalesce(n_present, 0) AS n_present",
+        (F.col("n_windows") * F.col("num_channels")).alias("n_expected"),
+        F.coalesce("n_stored", F.lit(0)).alias("n_stored"),
+        F.coalesce("n_present", F.lit(0)).alias("n_present"),
+    )
+    status = (
+        F.when(F.col("n_stored") == 0, "not_loaded")
+        .when(F.col("n_present") < F.col("n_expected"), "incomplete")
+        .when(F.col("n_stored") > F.col("n_present"), "surplus")
+        .otherwise("complete")
+        .alias("status")
+    )
+    return counts.select(
+        "*",
+        (F.col("n_expected") - F.col("n_present")).alias("n_missing"),
+        (F.col("n_stored") - F.col("n_present")).alias("n_surplus"),
+        status,
     )
-    status = """CASE WHEN n_stored = 0 THEN 'not_loaded'
-                     WHEN n_present < n_expected THEN 'incomplete'
-                     WHEN n_stored > n_present THEN 'surplus'
-                     ELSE 'complete' END AS status"""
-    return counts.selectExpr("*", "n_expected - n_present AS n_missing", "n_stored - n_present AS n_surplus", status)

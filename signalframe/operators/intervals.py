@@ -4,14 +4,16 @@ A *span* is `patient_id`, `start_us` and `stop_us` (exclusive), in microseconds.
 an hour, and joins and windows go by patient and cell, which spreads a hot patient over their whole history.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
-from signalframe.functions.times import SECOND_US
-from signalframe.joins import join_on, join_salted
+from signalframe.functions import div
+from signalframe.functions.times import SECOND_US, plus_seconds
+from signalframe.joins import salt_hot_keys
 from signalframe.operators.ordering import Ordered
 
 CELL_US = 3600 * SECOND_US
@@ -20,44 +22,47 @@ _LONG_SPAN_CELLS = 1000
 _CELL = ("patient_id", "cell")
 
 
-def cell_of(micros: str) -> str:
-    """SQL for the number of the cell that holds a moment."""
-    return f"(({micros}) - pmod({micros}, {CELL_US})) div {CELL_US}"
+def cell_of(micros: Column) -> Column:
+    """The number of the cell that holds a moment, which is negative before 1970."""
+    return div(micros - F.pmod(micros, CELL_US), CELL_US)
 
 
 def in_cells(spans: DataFrame) -> DataFrame:
     """One row per span and `cell` it touches, with the span clipped to that cell. Empty spans give none."""
-    cells = f"explode(sequence({cell_of('start_us')}, {cell_of('stop_us - 1')})) AS cell"
+    cells = F.explode(F.sequence(cell_of(F.col("start_us")), cell_of(F.col("stop_us") - 1)))
     clipped = {
-        "start_us": F.expr(f"greatest(start_us, cell * {CELL_US})"),
-        "stop_us": F.expr(f"least(stop_us, (cell + 1) * {CELL_US})"),
+        "start_us": F.greatest("start_us", F.col("cell") * CELL_US),
+        "stop_us": F.least("stop_us", (F.col("cell") + 1) * CELL_US),
     }
-    return spans.where("start_us < stop_us").selectExpr("*", cells).withColumns(clipped)
+    return spans.where(F.col("start_us") < F.col("stop_us")).withColumn("cell", cells).withColumns(clipped)
 
 
 def _clipped(spans: DataFrame, wanted: DataFrame) -> DataFrame:
-    extents = wanted.groupBy("patient_id").agg(*exprs("min(start_us) AS earliest_us", "max(stop_us) AS latest_us"))
-    clipped = {"start_us": F.expr("greatest(start_us, earliest_us)"), "stop_us": F.expr("least(stop_us, latest_us)")}
+    extents = wanted.groupBy("patient_id").agg(
+        F.min("start_us").alias("earliest_us"), F.max("stop_us").alias("latest_us")
+    )
+    clipped = {"start_us": F.greatest("start_us", "earliest_us"), "stop_us": F.least("stop_us", "latest_us")}
     return spans.join(extents.dropna(), "patient_id").withColumns(clipped)
 
 
 def _segments(spans: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    both_edges = "stack(2, stop_us, 1, struct(opened_us, id), start_us, -1, NULL) AS (until_us, step, span)"
-    edges = in_cells(spans).selectExpr(*_CELL, "kind", both_edges)
+    stop, start = ("stop_us", F.lit(1), F.struct("opened_us", "id")), ("start_us", F.lit(-1), F.lit(None))
+    edges = in_cells(spans).select(*_CELL, "kind", F.stack(F.lit(2), *stop, *start).alias("until_us", "step", "span"))
     steps = edges.groupBy(*_CELL, "until_us").agg(
-        *exprs("min(span) AS span", *(f"sum(if(kind = '{kind}', step, 0)) AS {kind}" for kind in kinds))
+        F.min("span").alias("span"),
+        *(F.sum(F.when(F.col("kind") == kind, F.col("step")).otherwise(0)).alias(kind) for kind in kinds),
     )
     # Going back in time, a span is met at its stop. If any span met so far covers a segment, the one that
     # starts first does too, so a running minimum finds it.
-    backward = "OVER (PARTITION BY patient_id, cell ORDER BY until_us DESC)"
-    segments = steps.selectExpr(
+    backward = Window.partitionBy(*_CELL).orderBy(F.desc("until_us"))
+    segments = steps.select(
         *_CELL,
-        f"lead(until_us) {backward} AS from_us",
+        F.lead("until_us").over(backward).alias("from_us"),
         "until_us",
-        f"min(span) {backward} AS first",
-        *(f"sum({kind}) {backward} AS {kind}" for kind in kinds),
+        F.min("span").over(backward).alias("first"),
+        *(F.sum(kind).over(backward).alias(kind) for kind in kinds),
     )
-    return segments.where(" OR ".join(f"{kind} > 0" for kind in kinds))
+    return segments.where(reduce(operator.or_, (F.col(kind) > 0 for kind in kinds)))
 
 
 class Timeline:
@@ -72,26 +77,33 @@ class Timeline:
     """
 
     def __init__(self, spans: DataFrame, kinds: Sequence[str], wanted: DataFrame):
-        spans = spans.where("start_us < stop_us").selectExpr("*", "start_us AS opened_us")
-        cells = f"(stop_us - start_us) div {CELL_US} + 2"
-        n_cells, longest = spans.selectExpr(f"coalesce(sum({cells}), 0)", f"coalesce(max({cells}), 0)").first()
+        spans = spans.where(F.col("start_us") < F.col("stop_us")).select("*", F.col("start_us").alias("opened_us"))
+        cells = div(F.col("stop_us") - F.col("start_us"), CELL_US) + 2
+        n_cells, longest = spans.select(F.coalesce(F.sum(cells), F.lit(0)), F.coalesce(F.max(cells), F.lit(0))).first()
         self._segments = _segments(_clipped(spans, wanted) if longest > _LONG_SPAN_CELLS else spans, kinds)
         self._is_small = 2 * n_cells <= MAX_BROADCAST_SEGMENTS
 
-    def _join(self, rows: DataFrame, where: str, how: str, row_key: str) -> DataFrame:
+    def _join(self, rows: DataFrame, overlaps: Column, how: str, row_key: str) -> DataFrame:
         if self._is_small:
-            return join_on(rows, F.broadcast(self._segments), _CELL, how, where)
-        return join_salted(rows, self._segments.hint("merge"), _CELL, how, row_key, where)
+            segments, keys = F.broadcast(self._segments), _CELL
+        else:
+            rows, segments, keys = salt_hot_keys(rows, self._segments.hint("merge"), _CELL, row_key)
+        renamed = {key: f"segment_{key}" for key in keys}
+        same_cell = [F.col(ours) == F.col(theirs) for ours, theirs in renamed.items()]
+        paired = rows.join(segments.withColumnsRenamed(renamed), [*same_cell, overlaps], how)
+        return paired.drop("_salt", *renamed.values())
 
     def locate(self, points: DataFrame, how: str = "inner", row_key: str = "id") -> DataFrame:
         """Join rows with `patient_id` and `at_us` to the one segment that holds them."""
-        placed = points.selectExpr("*", f"{cell_of('at_us')} AS cell")
-        return self._join(placed, "at_us >= from_us AND at_us < until_us", how, row_key)
+        at = F.col("at_us")
+        placed = points.withColumn("cell", cell_of(at))
+        return self._join(placed, (at >= F.col("from_us")) & (at < F.col("until_us")), how, row_key)
 
     def intersect(self, spans: DataFrame, row_key: str = "id") -> DataFrame:
         """The stretches that spans share with segments, with `start_us` and `stop_us` clipped to them."""
-        paired = self._join(in_cells(spans), "start_us < until_us AND from_us < stop_us", "inner", row_key)
-        shared = {"start_us": F.expr("greatest(start_us, from_us)"), "stop_us": F.expr("least(stop_us, until_us)")}
+        overlaps = (F.col("start_us") < F.col("until_us")) & (F.col("from_us") < F.col("stop_us"))
+        paired = self._join(in_cells(spans), overlaps, "inner", row_key)
+        shared = {"start_us": F.greatest("start_us", "from_us"), "stop_us": F.least("stop_us", "until_us")}
         return paired.withColumns(shared)
 
 
@@ -100,13 +112,14 @@ def merge_periods(periods: DataFrame, keys: Sequence[str], gap_sec: int, sums: S
 
     Returns `keys`, `start_ts`, `end_ts` and the columns in `sums`, added up.
     """
-    combined = exprs("max(end_ts) AS end_ts", *(f"sum({name}) AS {name}" for name in sums))
+    combined = [F.max("end_ts").alias("end_ts"), *(F.sum(name).alias(name) for name in sums)]
     starts = periods.groupBy(*keys, "start_ts").agg(*combined)
-    opening = f"if(start_ts <= _latest_end + INTERVAL {gap_sec} SECONDS, NULL, start_ts)"
+    continues = F.col("start_ts") <= plus_seconds("_latest_end", F.lit(gap_sec))
+    opening = F.when(continues, None).otherwise(F.col("start_ts"))
     chained = (
         Ordered.of(starts, keys, ["start_ts"])
         .running(max_before={"_latest_end": "end_ts"})
         .running(max_before={"_opened": opening})
     )
-    merged = chained.rows.groupBy(*keys, F.expr(f"coalesce({opening}, _opened) AS start_ts"))
+    merged = chained.rows.groupBy(*keys, F.coalesce(opening, "_opened").alias("start_ts"))
     return merged.agg(*combined)

@@ -9,43 +9,43 @@ a window has at most one segment, so labelling never multiplies or aggregates th
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import div
 from signalframe.functions.times import SECOND_US, to_micros
 from signalframe.operators.intervals import Timeline
 from signalframe.schemas import HORIZON_SEC, ICTAL, NONE, PREICTAL
 
-# The first and the last window start that a rule marks, as SQL over a seizure's `onset_us` and `offset_us`.
-Rule = tuple[str, str]
+# The first and the last window start that a rule marks, from a seizure's `onset_us` and `offset_us`.
+Rule = tuple[Column, Column]
 
 
 def _touches(window_sec: int) -> Rule:
-    return f"onset_us - {window_sec * SECOND_US}", "offset_us"
+    return F.col("onset_us") - window_sec * SECOND_US, F.col("offset_us")
 
 
 def _precedes(window_sec: int, horizon_sec: int) -> Rule:
-    return f"onset_us - {(window_sec + horizon_sec) * SECOND_US}", f"onset_us - {window_sec * SECOND_US}"
+    onset = F.col("onset_us")
+    return onset - (window_sec + horizon_sec) * SECOND_US, onset - window_sec * SECOND_US
 
 
-def _straddles(moment: str, window_sec: int) -> Rule:
-    return f"{moment} - {window_sec * SECOND_US - 1}", f"{moment} - 1"
+def _straddles(moment: Column, window_sec: int) -> Rule:
+    return moment - (window_sec * SECOND_US - 1), moment - 1
 
 
 def _timeline(seizures: DataFrame, rules: Mapping[str, Rule], wanted: DataFrame) -> Timeline:
     """The segments that the rules mark, at least wherever there are `wanted` spans."""
     timed = seizures.withColumns({"onset_us": to_micros("onset_ts"), "offset_us": to_micros("offset_ts")})
-    stacked = ", ".join(f"'{kind}', {first}, {last} + 1" for kind, (first, last) in rules.items())
-    spans = timed.selectExpr(
-        "id", "pat_id AS patient_id", f"stack({len(rules)}, {stacked}) AS (kind, start_us, stop_us)"
-    )
+    fields = (field for kind, (first, last) in rules.items() for field in (F.lit(kind), first, last + 1))
+    marked = F.stack(F.lit(len(rules)), *fields).alias("kind", "start_us", "stop_us")
+    spans = timed.select("id", F.col("pat_id").alias("patient_id"), marked)
     return Timeline(spans, list(rules), wanted)
 
 
 def _on_timeline(chunks: DataFrame, seizures: DataFrame, rules: Mapping[str, Rule], how: str) -> DataFrame:
     points = chunks.withColumn("at_us", to_micros("chunk_start_ts"))
-    wanted = points.selectExpr("patient_id", "at_us AS start_us", "at_us + 1 AS stop_us")
+    wanted = points.select("patient_id", F.col("at_us").alias("start_us"), (F.col("at_us") + 1).alias("stop_us"))
     return _timeline(seizures, rules, wanted).locate(points, how)
 
 
@@ -53,17 +53,21 @@ def _state_rules(window_sec: int, horizon_sec: int) -> dict[str, Rule]:
     return {"ictal": _touches(window_sec), "preictal": _precedes(window_sec, horizon_sec)}
 
 
-_STATE = f"CASE WHEN ictal > 0 THEN {ICTAL} WHEN preictal > 0 THEN {PREICTAL} ELSE {NONE} END"
+def _state() -> Column:
+    return F.when(F.col("ictal") > 0, ICTAL).when(F.col("preictal") > 0, PREICTAL).otherwise(NONE)
+
 
-TIMED = "patient_id IS NOT NULL AND chunk_start_ts IS NOT NULL"
+def is_timed() -> Column:
+    """Whether a chunk can be placed on a timeline. Those of earlier loads may lack their patient or start."""
+    return F.col("patient_id").isNotNull() & F.col("chunk_start_ts").isNotNull()
 
 
 def label_chunks(
     chunks: DataFrame, seizures: DataFrame, horizon_sec: int = HORIZON_SEC, window_sec: int = 1
 ) -> DataFrame:
     """The chunks that have a patient and a time, with the `state` that the seizures give them."""
-    located = _on_timeline(chunks.where(TIMED), seizures, _state_rules(window_sec, horizon_sec), "left")
-    return located.selectExpr(*chunks.columns, f"{_STATE} AS state")
+    located = _on_timeline(chunks.where(is_timed()), seizures, _state_rules(window_sec, horizon_sec), "left")
+    return located.select(*chunks.columns, _state().alias("state"))
 
 
 def restate_chunks(
@@ -71,13 +75,14 @@ def restate_chunks(
 ) -> DataFrame:
     """All chunks with the `seizure_state` that the seizures give them. One without a patient or time keeps its own."""
     located = _on_timeline(chunks, seizures, _state_rules(window_sec, horizon_sec), "left")
-    return located.withColumn("seizure_state", F.expr(f"if({TIMED}, {_STATE}, seizure_state)")).select(*chunks.columns)
+    state = F.when(is_timed(), _state()).otherwise(F.col("seizure_state"))
+    return located.withColumn("seizure_state", state).select(*chunks.columns)
 
 
 def match_ictal(chunks: DataFrame, seizures: DataFrame, window_sec: int = 1) -> DataFrame:
     """Chunks that touch a seizure, with how many they touch and the one that began first."""
     located = _on_timeline(chunks, seizures, {"n_seizures": _touches(window_sec)}, "inner")
-    return located.selectExpr("id", "patient_id", "n_seizures", "first.id AS seizure_id")
+    return located.select("id", "patient_id", "n_seizures", F.col("first.id").alias("seizure_id"))
 
 
 def match_preictal(
@@ -85,20 +90,19 @@ def match_preictal(
 ) -> DataFrame:
     """Chunks that end within the horizon before an onset, with the next seizure and the time left to it."""
     located = _on_timeline(chunks, seizures, {"ahead": _precedes(window_sec, horizon_sec)}, "inner")
-    lead = f"first.opened_us + {horizon_sec * SECOND_US} - at_us AS lead_us"
-    return located.selectExpr("id", "patient_id", "first.id AS seizure_id", lead)
+    lead = (F.col("first.opened_us") + (horizon_sec * SECOND_US) - F.col("at_us")).alias("lead_us")
+    return located.select("id", "patient_id", F.col("first.id").alias("seizure_id"), lead)
 
 
 def mixed_windows(
     chunks: DataFrame, seizures: DataFrame, horizon_sec: int = HORIZON_SEC, window_sec: int = 1
 ) -> DataFrame:
     """Chunks with an onset, an offset or the start of a run-up strictly inside, whose label is ambiguous."""
-    moments = {
-        "has_onset": "onset_us", "has_offset": "offset_us", "has_horizon": f"onset_us - {horizon_sec * SECOND_US}"
-    }
+    onset = F.col("onset_us")
+    moments = {"has_onset": onset, "has_offset": F.col("offset_us"), "has_horizon": onset - horizon_sec * SECOND_US}
     rules = {flag: _straddles(moment, window_sec) for flag, moment in moments.items()}
     located = _on_timeline(chunks, seizures, rules, "inner")
-    return located.selectExpr("id", "patient_id", "seizure_state", *(f"{flag} > 0 AS {flag}" for flag in rules))
+    return located.select("id", "patient_id", "seizure_state", *((F.col(flag) > 0).alias(flag) for flag in rules))
 
 
 def horizon_sweep(
@@ -107,15 +111,20 @@ def horizon_sweep(
     """Each patient's class sizes under every horizon, from one pass over the chunks."""
     horizons = sorted(set(horizons_sec))
     rules = {"ictal": _touches(window_sec), **{f"within_{h}": _precedes(window_sec, h) for h in horizons}}
-    located = _on_timeline(chunks.where(TIMED), seizures, rules, "left")
+    located = _on_timeline(chunks.where(is_timed()), seizures, rules, "left")
     counts = located.groupBy("patient_id").agg(
-        *exprs("count(*) AS n_chunks", "count_if(ictal > 0) AS n_ictal"),
-        *exprs(*(f"count_if(ictal = 0 AND within_{h} > 0) AS within_{h}" for h in horizons)),
+        F.count("*").alias("n_chunks"),
+        F.count_if(F.col("ictal") > 0).alias("n_ictal"),
+        *(F.count_if((F.col("ictal") == 0) & (F.col(f"within_{h}") > 0)).alias(f"within_{h}") for h in horizons),
     )
-    stacked = ", ".join(f"{h}, within_{h}" for h in horizons)
-    swept = counts.selectExpr("*", f"stack({len(horizons)}, {stacked}) AS (horizon_sec, n_preictal)")
-    return swept.selectExpr(
-        "patient_id", "horizon_sec", "n_chunks - n_ictal - n_preictal AS n_none", "n_ictal", "n_preictal"
+    fields = (field for h in horizons for field in (F.lit(h), F.col(f"within_{h}")))
+    swept = counts.select("*", F.stack(F.lit(len(horizons)), *fields).alias("horizon_sec", "n_preictal"))
+    return swept.select(
+        "patient_id",
+        "horizon_sec",
+        (F.col("n_chunks") - F.col("n_ictal") - F.col("n_preictal")).alias("n_none"),
+        "n_ictal",
+        "n_preictal",
     )
 
 
@@ -128,41 +137,45 @@ def state_runs(
     the work does not grow with the number of windows.
     """
     window_us = window_sec * SECOND_US
-    starts = recordings.withColumn("origin_us", to_micros("start_ts")).selectExpr(
+    starts = recordings.withColumn("origin_us", to_micros("start_ts")).select(
         "sample_id",
         "patient_id",
         "origin_us",
-        "origin_us AS start_us",
-        f"origin_us + (n_windows - 1L) * {window_us} + 1 AS stop_us",
+        F.col("origin_us").alias("start_us"),
+        (F.col("origin_us") + (F.col("n_windows").cast("long") - 1) * window_us + 1).alias("stop_us"),
     )
     timeline = _timeline(seizures, _state_rules(window_sec, horizon_sec), starts)
-    runs = timeline.intersect(starts, row_key="sample_id").selectExpr(
+    runs = timeline.intersect(starts, row_key="sample_id").select(
         "sample_id",
-        f"{_STATE} AS state",
-        f"(start_us - origin_us + {window_us - 1}) div {window_us} AS first_window",
-        f"(stop_us - origin_us + {window_us - 1}) div {window_us} AS stop_window",
+        _state().alias("state"),
+        div(F.col("start_us") - F.col("origin_us") + (window_us - 1), window_us).alias("first_window"),
+        div(F.col("stop_us") - F.col("origin_us") + (window_us - 1), window_us).alias("stop_window"),
     )
-    return runs.where("first_window < stop_window")
+    return runs.where(F.col("first_window") < F.col("stop_window"))
 
 
 def count_window_states(
     samples: DataFrame, seizures: DataFrame, horizon_sec: int = HORIZON_SEC, window_sec: int = 1
 ) -> DataFrame:
     """How many windows of each state every catalogued recording will yield, going by its header."""
-    recordings = samples.selectExpr(
-        "id AS sample_id",
-        "pat_id AS patient_id",
+    recordings = samples.select(
+        F.col("id").alias("sample_id"),
+        F.col("pat_id").alias("patient_id"),
         "start_ts",
-        f"greatest(duration_in_sec, 0) div {window_sec} AS n_windows",
+        div(F.greatest("duration_in_sec", F.lit(0)), window_sec).alias("n_windows"),
     )
-    marked = state_runs(recordings, seizures, horizon_sec, window_sec).groupBy("sample_id").agg(
-        F.expr(f"sum(stop_window - first_window) FILTER (WHERE state = {ICTAL}) AS ictal"),
-        F.expr(f"sum(stop_window - first_window) FILTER (WHERE state = {PREICTAL}) AS preictal"),
+    marked = (
+        state_runs(recordings, seizures, horizon_sec, window_sec)
+        .groupBy("sample_id")
+        .agg(
+            F.sum(F.when(F.col("state") == ICTAL, F.col("stop_window") - F.col("first_window"))).alias("ictal"),
+            F.sum(F.when(F.col("state") == PREICTAL, F.col("stop_window") - F.col("first_window"))).alias("preictal"),
+        )
     )
-    return recordings.join(marked, "sample_id", "left").selectExpr(
+    return recordings.join(marked, "sample_id", "left").select(
         "sample_id",
         "patient_id",
-        "n_windows - coalesce(ictal, 0) - coalesce(preictal, 0) AS n_none",
-        "coalesce(ictal, 0) AS n_ictal",
-        "coalesce(preictal, 0) AS n_preictal",
+        (F.col("n_windows") - F.coalesce("ictal", F.lit(0)) - F.coalesce("preictal", F.lit(0))).alias("n_none"),
+        F.coalesce("ictal", F.lit(0)).alias("n_ictal"),
+        F.coalesce("preictal", F.lit(0)).alias("n_preictal"),
     )

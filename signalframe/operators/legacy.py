@@ -2,13 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import div
 from signalframe.functions.payloads import VALUE_BYTES
 from signalframe.functions.times import chunk_bounds
-from signalframe.joins import join_lookup, join_on
+from signalframe.joins import join_lookup
 from signalframe.operators.integrity import promised_windows
 from signalframe.operators.ordering import Ordered, number_by_id
 from signalframe.operators.windows import POSITION
@@ -26,16 +26,18 @@ _PLACES_PER_CELL = 1024
 def open_samples(samples: DataFrame, chunks: DataFrame) -> DataFrame:
     """The recordings that no chunk names. Each has `n_places` for chunks, after its patient's `places_before`."""
     unnamed = promised_windows(samples).join(chunks.select("sample_id").distinct(), "sample_id", "anti")
-    sized = unnamed.selectExpr("*", "n_windows * num_channels AS n_places").where("n_places > 0")
+    sized = unnamed.select("*", (F.col("n_windows") * F.col("num_channels")).alias("n_places")).where(
+        F.col("n_places") > 0
+    )
     in_time = Ordered.of(sized, ["patient_id"], ["start_ts", "sample_id"])
     return in_time.running(sum_before={"places_before": "n_places"}).rows
 
 
 def count_places(recordings: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each patient who has chunks without a sample: their `n_old_chunks` and `n_places` in open recordings."""
-    old = chunks.where("sample_id IS NULL AND patient_id IS NOT NULL").groupBy("patient_id")
-    places = recordings.groupBy("patient_id").agg(F.expr("sum(n_places) AS n_places"))
-    return old.agg(F.expr("count(*) AS n_old_chunks")).join(places, "patient_id", "left").fillna(0, "n_places")
+    old = chunks.where(F.col("sample_id").isNull() & F.col("patient_id").isNotNull()).groupBy("patient_id")
+    places = recordings.groupBy("patient_id").agg(F.sum("n_places").alias("n_places"))
+    return old.agg(F.count("*").alias("n_old_chunks")).join(places, "patient_id", "left").fillna(0, "n_places")
 
 
 def trace_chunks(recordings: DataFrame, chunks: DataFrame, patients: DataFrame) -> DataFrame:
@@ -44,15 +46,16 @@ def trace_chunks(recordings: DataFrame, chunks: DataFrame, patients: DataFrame)
     Earlier loaders went through a patient's recordings in time, window by window and channel by channel, so the
     k-th chunk by id belongs in the k-th place. Both are cut into cells, which spreads a patient over tasks.
     """
-    old = Keys(patients.select("patient_id")).keep(chunks.where("sample_id IS NULL").select("id", "patient_id"))
-    numbered = number_by_id(old, ["patient_id"]).selectExpr("*", f"position div {_PLACES_PER_CELL} AS cell")
-    first, last = "places_before", "(places_before + n_places - 1)"
-    cells = f"explode(sequence({first} div {_PLACES_PER_CELL}, {last} div {_PLACES_PER_CELL})) AS cell"
-    within = f"position BETWEEN {first} AND {last}"
-    placed = join_on(numbered, recordings.selectExpr("*", cells), ["patient_id", "cell"], "inner", within).selectExpr(
-        "*",
-        "int((position - places_before) div num_channels) AS chunk_index",
-        "int((position - places_before) % num_channels) AS channel_index",
+    old = Keys(patients.select("patient_id")).keep(chunks.where(F.col("sample_id").isNull()).select("id", "patient_id"))
+    numbered = number_by_id(old, ["patient_id"]).select("*", div("position", _PLACES_PER_CELL).alias("cell"))
+    first, last = F.col("places_before"), F.col("places_before") + F.col("n_places") - 1
+    cells = F.explode(F.sequence(div(first, _PLACES_PER_CELL), div(last, _PLACES_PER_CELL))).alias("cell")
+    offset = F.col("position") - first
+    placed = (
+        numbered.join(recordings.select("*", cells), ["patient_id", "cell"])
+        .where(F.col("position").between(first, last))
+        .withColumn("chunk_index", div(offset, "num_channels").cast("int"))
+        .withColumn("channel_index", (offset % F.col("num_channels")).cast("int"))
     )
     return placed.select("id", "patient_id", *POSITION, chunk_bounds("start_ts", "chunk_index", 1)[0])
 
@@ -63,19 +66,26 @@ def unrepairable_chunks(chunks: DataFrame, samples: DataFrame) -> DataFrame:
     The reasons are `no_position`, `payload_size`, `unknown_sample`, `channel_out_of_range`, `superseded` (by a
     later copy) and `incomplete_window`.
     """
-    channels = samples.selectExpr("id AS sample_id", "num_channels")
-    reason = f"""CASE WHEN sample_id IS NULL OR chunk_index IS NULL OR channel_index IS NULL THEN 'no_position'
-                      WHEN NOT n_bytes <=> {LEGACY_VALUES * VALUE_BYTES} THEN 'payload_size'
-                      WHEN num_channels IS NULL THEN 'unknown_sample'
-                      WHEN channel_index < 0 OR channel_index >= num_channels THEN 'channel_out_of_range' END"""
-    sized = chunks.selectExpr("id", *POSITION, "length(data) AS n_bytes")
-    assessed = materialize(join_lookup(sized, channels, "sample_id", "left").withColumn("reason", F.expr(reason)))
-    usable = assessed.where("reason IS NULL")
-    latest = usable.groupBy(*POSITION).agg(F.expr("max(id) AS kept_id"))
-    latest = latest.selectExpr("*", "count(*) OVER (PARTITION BY sample_id, chunk_index) AS n_present")
-    lacking = join_lookup(usable, latest, POSITION).where("id < kept_id OR n_present < num_channels")
-    misfits = assessed.where("reason IS NOT NULL").select("id", "reason")
-    return misfits.union(lacking.selectExpr("id", "if(id < kept_id, 'superseded', 'incomplete_window')"))
+    channels = samples.select(F.col("id").alias("sample_id"), "num_channels")
+    unplaced = F.isnull("sample_id") | F.isnull("chunk_index") | F.isnull("channel_index")
+    reason = (
+        F.when(unplaced, "no_position")
+        .when(~F.col("n_bytes").eqNullSafe(LEGACY_VALUES * VALUE_BYTES), "payload_size")
+        .when(F.col("num_channels").isNull(), "unknown_sample")
+        .when((F.col("channel_index") < 0) | (F.col("channel_index") >= F.col("num_channels")), "channel_out_of_range")
+    )
+    sized = chunks.select("id", *POSITION, F.length("data").alias("n_bytes"))
+    assessed = materialize(join_lookup(sized, channels, "sample_id", "left").withColumn("reason", reason))
+    usable = assessed.where(F.col("reason").isNull())
+    latest = usable.groupBy(*POSITION).agg(F.max("id").alias("kept_id"))
+    latest = latest.withColumn("n_present", F.count("*").over(Window.partitionBy(*_WINDOW)))
+    lacking = join_lookup(usable, latest, POSITION).where(
+        (F.col("id") < F.col("kept_id")) | (F.col("n_present") < F.col("num_channels"))
+    )
+    misfits = assessed.where(F.col("reason").isNotNull()).select("id", "reason")
+    return misfits.union(
+        lacking.select("id", F.when(F.col("id") < F.col("kept_id"), "superseded").otherwise("incomplete_window"))
+    )
 
 
 def unmix_chunks(chunks: DataFrame) -> DataFrame:
@@ -93,8 +103,8 @@ def unmix_chunks(chunks: DataFrame) -> DataFrame:
         return pa.array(map(channels, windows.to_pylist()), pa.list_(pa.binary()))
 
     others = [name for name in chunks.columns if name not in POSITION]
-    gathered = exprs(f"sort_array(collect_list(struct(channel_index, {', '.join(others)}))) AS chunk")
-    windows = chunks.groupBy(*_WINDOW).agg(*gathered)
+    gathered = F.sort_array(F.collect_list(F.struct("channel_index", *others)))
+    windows = chunks.groupBy(*_WINDOW).agg(gathered.alias("chunk"))
     windows = windows.withColumn("own", F.arrow_udf(transpose, "array<binary>")(F.col("chunk.data")))
-    rows = windows.selectExpr(*_WINDOW, "inline(arrays_zip(chunk, own))").select(*_WINDOW, "chunk.*", "own")
+    rows = windows.select(*_WINDOW, F.inline(F.arrays_zip("chunk", "own"))).select(*_WINDOW, "chunk.*", "own")
     return rows.withColumn("data", F.col("own")).select(*chunks.columns)

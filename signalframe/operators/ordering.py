@@ -9,24 +9,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import ColumnOrName
 from signalframe.session import materialize
 
-Aggregates = Mapping[str, str]
+Aggregates = Mapping[str, ColumnOrName]
 
 _NOTHING: Aggregates = MappingProxyType({})
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EARLIER = Window.unboundedPreceding, -1
 
-ID_RANGE = "shiftright(id, 14) AS id_range"
-
-
-def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    ordering = f"ORDER BY {', '.join(order)}" if order else ""
-    return f"OVER ({partition} {ordering} {frame})"
+# The ids of one `id_range` differ only in this many low bits.
+ID_RANGE_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -42,7 +37,7 @@ class Ordered:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
         # Range bounds come from a sample, so the slices are checkpointed before anything reads them twice.
         ranges = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         return cls(sliced, keys, order, sliced.rdd.getNumPartitions())
 
     @property
@@ -52,23 +47,25 @@ class Ordered:
     def running(
         self, sum_before: Aggregates = _NOTHING, max_before: Aggregates = _NOTHING, sum_all: Aggregates = _NOTHING
     ) -> "Ordered":
-        """Add columns, each given as a name and the SQL expression to aggregate.
+        """Add columns, each given as a name and the column to aggregate.
 
         `sum_before` (0 on a group's first row) and `max_before` (null there) cover the earlier rows of the
         group, `sum_all` the whole group.
         """
-        rows, carried = self.sliced, dict.fromkeys([*sum_before, *max_before, *sum_all], "NULL")
+        rows, carried = self.sliced, dict.fromkeys([*sum_before, *max_before, *sum_all], F.lit(None))
         if self.n_slices > 1:
-            same_slice = " AND ".join(f"{key} <=> _of_{key}" for key in [*self.keys, "_slice"])
-            rows = rows.join(self._carries(sum_before, max_before, sum_all), F.expr(same_slice), "left")
-            carried = {name: f"_carried_{name}" for name in carried}
-        before, whole = _over([*self.keys, "_slice"], self.order, _EARLIER), _over([*self.keys, "_slice"])
-        rows = rows.selectExpr(
-            *self.sliced.columns,
-            *(f"coalesce(sum({sql}) {before}, 0) + coalesce({carried[n]}, 0) AS {n}" for n, sql in sum_before.items()),
-            *(f"greatest(max({sql}) {before}, {carried[n]}) AS {n}" for n, sql in max_before.items()),
-            *(f"coalesce({carried[n]}, sum({sql}) {whole}) AS {n}" for n, sql in sum_all.items()),
-        )
+            same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in [*self.keys, "_slice"]]
+            rows = rows.join(self._carries(sum_before, max_before, sum_all), same_slice, "left")
+            carried = {name: F.col(f"_carried_{name}") for name in carried}
+        piece = Window.partitionBy(*self.keys, "_slice")
+        before, added = piece.orderBy(*self.order).rowsBetween(*_EARLIER), {}
+        for name, value in sum_before.items():
+            added[name] = F.coalesce(F.sum(value).over(before), F.lit(0)) + F.coalesce(carried[name], F.lit(0))
+        for name, value in max_before.items():
+            added[name] = F.greatest(F.max(value).over(before), carried[name])
+        for name, value in sum_all.items():
+            added[name] = F.coalesce(carried[name], F.sum(value).over(piece))
+        rows = rows.select(*self.sliced.columns, *(total.alias(name) for name, total in added.items()))
         return replace(self, sliced=rows)
 
     def _carries(self, sum_before: Aggregates, max_before: Aggregates, sum_all: Aggregates) -> DataFrame:
@@ -77,26 +74,27 @@ class Ordered:
         Only a slice's first and last group can span, so there are at most two rows per slice to broadcast.
         """
         totals = self.sliced.groupBy(*self.keys, "_slice").agg(
-            *exprs(*(f"sum({sql}) AS {name}" for name, sql in {**sum_before, **sum_all}.items())),
-            *exprs(*(f"max({sql}) AS {name}" for name, sql in max_before.items())),
+            *(F.sum(value).alias(name) for name, value in {**sum_before, **sum_all}.items()),
+            *(F.max(value).alias(name) for name, value in max_before.items()),
         )
-        before, whole = _over(self.keys, ["_slice"], _EARLIER), _over(self.keys)
-        carries = totals.selectExpr(
-            *(f"{key} AS _of_{key}" for key in [*self.keys, "_slice"]),
-            *(f"sum({name}) {before} AS _carried_{name}" for name in sum_before),
-            *(f"max({name}) {before} AS _carried_{name}" for name in max_before),
-            *(f"sum({name}) {whole} AS _carried_{name}" for name in sum_all),
-            f"count(*) {whole} AS _n_pieces",
+        group = Window.partitionBy(*self.keys)
+        before = group.orderBy("_slice").rowsBetween(*_EARLIER)
+        carries = totals.select(
+            *(F.col(key).alias(f"_of_{key}") for key in [*self.keys, "_slice"]),
+            *(F.sum(name).over(before).alias(f"_carried_{name}") for name in sum_before),
+            *(F.max(name).over(before).alias(f"_carried_{name}") for name in max_before),
+            *(F.sum(name).over(group).alias(f"_carried_{name}") for name in sum_all),
+            F.count("*").over(group).alias("_n_pieces"),
         )
-        return F.broadcast(carries.where("_n_pieces > 1"))
+        return F.broadcast(carries.where(F.col("_n_pieces") > 1))
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     """Give every row without an `id` the next one after `after`, in `order` and without gaps."""
     if "id" not in rows.columns:
-        rows = rows.selectExpr("*", "CAST(NULL AS bigint) AS id")
-    counted = Ordered.of(rows, [], order).running(sum_before={"_earlier": "int(id IS NULL)"}).rows
-    return counted.withColumn("id", F.expr(f"coalesce(id, {after + 1}L + _earlier)")).drop("_earlier")
+        rows = rows.withColumn("id", F.lit(None).cast("long"))
+    counted = Ordered.of(rows, [], order).running(sum_before={"_earlier": F.isnull("id").cast("int")}).rows
+    return counted.withColumn("id", F.coalesce("id", F.col("_earlier") + (after + 1))).drop("_earlier")
 
 
 def number_by_id(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -106,8 +104,8 @@ def number_by_id(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     so wide rows are shuffled just once, by `keys` and the added `id_range`, which begins at `range_start`.
     """
     group = [*keys, "id_range"]
-    ranged = rows.selectExpr("*", ID_RANGE)
+    ranged = rows.withColumn("id_range", F.shiftright("id", ID_RANGE_BITS))
     counts = Ordered.of(ranged.groupBy(*group).count(), keys, ["id_range"])
     offsets = counts.running(sum_before={"range_start": "count"}, sum_all={"n_rows": "count"}).rows
-    position = f"range_start + row_number() {_over(group, ['id'])} - 1 AS position"
-    return ranged.join(offsets.hint("shuffle_hash"), group).selectExpr("*", position)
+    position = F.col("range_start") + F.row_number().over(Window.partitionBy(*group).orderBy("id")) - 1
+    return ranged.join(offsets.hint("shuffle_hash"), group).withColumn("position", position)

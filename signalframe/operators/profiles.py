@@ -1,15 +1,15 @@
 """What the stored values look like, for debugging a load."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
 from signalframe.functions.payloads import decode_payload, value_statistics
+from signalframe.operators.labels import is_timed
 from signalframe.schemas import SIGNAL_TYPES, STATES
 
-_VALID_CODES = f"seizure_state IN {STATES} AND data_type IN {SIGNAL_TYPES}"
 _CLASS = ["seizure_state", "data_type"]
 _MERGE_FAN_IN = 256
 _QUANTILE_SKETCH_SIZE = 4096
@@ -18,49 +18,54 @@ _DISTINCT_SKETCH_BITS = 14
 
 def with_statistics(rows: DataFrame, *measures: str, of: str = "data") -> DataFrame:
     """Put `n_values`, `n_nonfinite` and some measures of `value_statistics` in place of a column of payloads."""
-    return rows.withColumn(of, value_statistics(of, measures)).selectExpr("*", f"`{of}`.*").drop(of)
+    return rows.withColumn(of, value_statistics(of, measures)).select("*", f"{of}.*").drop(of)
 
 
 def payload_profile(chunks: DataFrame) -> DataFrame:
     """Broken payloads, flat lines and the range of values per patient, signal type and state."""
     described = with_statistics(chunks, "min_value", "max_value", "value_sum", "square_sum")
-    usable = "FILTER (WHERE n_values > 0 AND n_nonfinite = 0)"
-    return described.groupBy("patient_id", "data_type", "seizure_state").agg(
-        *exprs(
-            "count(*) AS n_chunks",
-            f"count(*) - count(*) {usable} AS n_unusable",
-            f"count_if(min_value = max_value) {usable} AS n_flat",
-            f"coalesce(sum(n_values) {usable}, 0) AS n_values",
-            f"min(min_value) {usable} AS min_value",
-            f"max(max_value) {usable} AS max_value",
-            f"sum(value_sum) {usable} / sum(n_values) {usable} AS mean_value",
-            f"sqrt(sum(square_sum) {usable} / sum(n_values) {usable}) AS rms_value",
-        )
+    usable = (F.col("n_values") > 0) & (F.col("n_nonfinite") == 0)
+    measures = "n_values", "min_value", "max_value", "value_sum", "square_sum"
+    masked = described.withColumns({name: F.when(usable, F.col(name)) for name in measures})
+    return masked.groupBy("patient_id", "data_type", "seizure_state").agg(
+        F.count("*").alias("n_chunks"),
+        F.count_if(F.isnull("n_values")).alias("n_unusable"),
+        F.count_if(F.col("min_value") == F.col("max_value")).alias("n_flat"),
+        F.coalesce(F.sum("n_values"), F.lit(0)).alias("n_values"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        (F.sum("value_sum") / F.sum("n_values")).alias("mean_value"),
+        F.sqrt(F.sum("square_sum") / F.sum("n_values")).alias("rms_value"),
     )
 
 
 def partition_profile(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows, id range and payload bytes of each partition."""
-    extent = exprs("count(*) AS n_chunks", "min(id) AS min_id", "max(id) AS max_id")
-    return chunks.groupBy(*keys).agg(*extent, F.expr("coalesce(sum(length(data)), 0) AS n_bytes"))
+    extent = [F.count("*").alias("n_chunks"), F.min("id").alias("min_id"), F.max("id").alias("max_id")]
+    return chunks.groupBy(*keys).agg(*extent, F.coalesce(F.sum(F.length("data")), F.lit(0)).alias("n_bytes"))
+
+
+def _has_known_class() -> Column:
+    return F.col("seizure_state").isin(*STATES) & F.col("data_type").isin(*SIGNAL_TYPES)
 
 
 def _by_class(rows: DataFrame) -> GroupedData:
     """Group by state and type, salted by task so that no reducer merges the sketches of all tasks."""
-    return rows.selectExpr("*", f"spark_partition_id() % {_MERGE_FAN_IN} AS salt").groupBy(*_CLASS, "salt")
+    return rows.select("*", (F.spark_partition_id() % _MERGE_FAN_IN).alias("salt")).groupBy(*_CLASS, "salt")
 
 
 def value_quantiles(chunks: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Quantiles of all finite values per signal type and state, within about 0.1 percent of rank."""
-    values = chunks.where(_VALID_CODES).select(*_CLASS, F.explode_outer(decode_payload("data")).alias("value"))
-    partial = _by_class(values.where("abs(value) < double('inf')")).agg(
-        F.expr(f"kll_sketch_agg_double(value, {_QUANTILE_SKETCH_SIZE}) AS sketch")
+    values = chunks.where(_has_known_class()).select(*_CLASS, F.explode_outer(decode_payload("data")).alias("value"))
+    partial = _by_class(values.where(F.abs("value") < math.inf)).agg(
+        F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    merged = partial.groupBy(*_CLASS).agg(F.expr(f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch"))
-    stacked = ", ".join(f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}D)" for percent in percents)
-    quantiles = merged.selectExpr("*", f"stack({len(percents)}, {stacked}) AS (pct, value)")
-    return quantiles.selectExpr(
-        "data_type", "seizure_state", "pct", "kll_sketch_get_n_double(sketch) AS n_values", "value"
+    merged = partial.groupBy(*_CLASS).agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    values_at = [F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)) for percent in percents]
+    pairs = (F.struct(F.lit(percent).alias("pct"), value.alias("value")) for percent, value in zip(percents, values_at))
+    quantiles = merged.select("*", F.inline(F.array(*pairs)))
+    return quantiles.select(
+        "data_type", "seizure_state", "pct", F.kll_sketch_get_n_double("sketch").alias("n_values"), "value"
     )
 
 
@@ -70,9 +75,9 @@ def distinct_estimates(chunks: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest hashes of a set, so channels, reruns and the order of rows do not move
     an estimate. Small counts are exact; large ones have a standard error of 0.8 percent.
     """
-    window = "if(patient_id IS NULL OR chunk_start_ts IS NULL, NULL, xxhash64(patient_id, chunk_start_ts))"
+    window = F.when(is_timed(), F.xxhash64("patient_id", "chunk_start_ts"))
     counted = {"est_patients": "patient_id", "est_samples": "sample_id", "est_windows": window}
-    sketches = (f"theta_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}) AS {name}" for name, value in counted.items())
-    partial = _by_class(chunks.where(_VALID_CODES)).agg(*exprs("count(*) AS n_chunks", *sketches))
-    estimates = (f"theta_sketch_estimate(theta_union_agg({n}, {_DISTINCT_SKETCH_BITS})) AS {n}" for n in counted)
-    return partial.groupingSets([_CLASS, _CLASS[:1]], *_CLASS).agg(*exprs("sum(n_chunks) AS n_chunks", *estimates))
+    sketches = (F.theta_sketch_agg(value, F.lit(_DISTINCT_SKETCH_BITS)).alias(name) for name, value in counted.items())
+    partial = _by_class(chunks.where(_has_known_class())).agg(F.count("*").alias("n_chunks"), *sketches)
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(n, F.lit(_DISTINCT_SKETCH_BITS))).alias(n) for n in counted)
+    return partial.groupingSets([_CLASS, _CLASS[:1]], *_CLASS).agg(F.sum("n_chunks").alias("n_chunks"), *estimates)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.lowpass import PAD_FRAMES
@@ -40,34 +40,34 @@ class SignalSettings:
         return self.rate_hz * self.window_sec
 
 
-# Faults by name, each as SQL over a recording and the `n_bytes` of its file. The first that holds applies.
-DECODING_FAULTS = {
-    "missing": "n_bytes IS NULL",
-    "width": f"sample_bytes != {READING_BYTES}",
-    "frames": f"num_channels < 1 OR try_mod(n_bytes, {READING_BYTES}L * num_channels) != 0",
-}
-
-
-def filtering_faults(settings: SignalSettings) -> dict[str, str]:
-    drifts = "false" if settings.allow_rate_drift else f"sample_freq % {settings.rate_hz} != 0"
-    return {
-        **DECODING_FAULTS,
-        "rate": f"sample_freq < {settings.rate_hz} OR {drifts}",
-        "short": f"n_bytes <= {PAD_FRAMES * READING_BYTES}L * num_channels",
-    }
+def decoding_fault() -> Column:
+    """Why a recording's file of `n_bytes` does not hold whole 16-bit frames, or null if it does."""
+    n_bytes, n_channels = F.col("n_bytes"), F.col("num_channels")
+    return (
+        F.when(n_bytes.isNull(), "missing")
+        .when(F.col("sample_bytes") != READING_BYTES, "width")
+        .when((n_channels < 1) | (F.try_mod(n_bytes, n_channels.cast("long") * READING_BYTES) != 0), "frames")
+    )
 
 
-def loading_faults(settings: SignalSettings) -> dict[str, str]:
-    return {
-        **filtering_faults(settings),
-        "names": "size(split(elec_names, ',')) < num_channels",
-        "dataset": "dataset IS NULL OR dataset NOT IN ('inv', 'surf')",
-    }
+def filtering_fault(settings: SignalSettings) -> Column:
+    """The first reason why a recording cannot be decoded and downsampled, or null."""
+    rate = F.col("sample_freq")
+    drifts = F.lit(False) if settings.allow_rate_drift else rate % settings.rate_hz != 0
+    return (
+        decoding_fault()
+        .when((rate < settings.rate_hz) | drifts, "rate")
+        .when(F.col("n_bytes") <= F.col("num_channels").cast("long") * (PAD_FRAMES * READING_BYTES), "short")
+    )
 
 
-def first_fault(faults: dict[str, str]) -> str:
-    """SQL for the name of the first fault that holds, or null."""
-    return "CASE {} END".format(" ".join(f"WHEN {holds} THEN '{name}'" for name, holds in faults.items()))
+def loading_fault(settings: SignalSettings) -> Column:
+    """The first reason why a recording cannot become chunks of a known signal type, or null."""
+    return (
+        filtering_fault(settings)
+        .when(F.size(F.split("elec_names", ",")) < F.col("num_channels"), "names")
+        .when(F.col("dataset").isNull() | ~F.col("dataset").isin("inv", "surf"), "dataset")
+    )
 
 
 def as_recordings(samples: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def as_recordings(samples: DataFrame) -> DataFrame:
 
 def file_sizes(signal_files: DataFrame) -> DataFrame:
     """`data_file` and `n_bytes` of every file that has `arrived`."""
-    return with_size(signal_files).selectExpr("path AS data_file", "n_bytes", "true AS arrived")
+    return with_size(signal_files).select(F.col("path").alias("data_file"), "n_bytes", F.lit(True).alias("arrived"))
 
 
 def check_recordings(
@@ -87,7 +87,7 @@ def check_recordings(
     how = "inner" if only_arrived else "left"
     sized = join_lookup(catalog.read("samples"), file_sizes(signal_files), "data_file", how)
     named = attach_dataset(as_recordings(sized), catalog.read("patients"), catalog.read("datasets"), "sample_id")
-    return named.selectExpr("*", f"{first_fault(loading_faults(settings))} AS fault")
+    return named.withColumn("fault", loading_fault(settings))
 
 
 def apply_error_budget(checked: DataFrame, max_faults: int) -> DataFrame:
@@ -98,37 +98,43 @@ def apply_error_budget(checked: DataFrame, max_faults: int) -> DataFrame:
     faults per patient, so a patient's recordings are never gathered in one place. `checked` is read several
     times, so store it first.
     """
-    delivered = checked.where("arrived").select("patient_id").distinct()
-    nth = "row_number() OVER (PARTITION BY patient_id ORDER BY start_ts, sample_id) AS nth"
+    delivered = checked.where(F.col("arrived")).select("patient_id").distinct()
+    nth = F.row_number().over(Window.partitionBy("patient_id").orderBy("start_ts", "sample_id"))
     exhausted = (
-        checked.where("fault IS NOT NULL")
-        .selectExpr("patient_id", "struct(start_ts, sample_id) AS last_tried", nth)
-        .where(f"nth = {max_faults + 1}")
+        checked.where(F.col("fault").isNotNull())
+        .select("patient_id", F.struct("start_ts", "sample_id").alias("last_tried"), nth.alias("nth"))
+        .where(F.col("nth") == max_faults + 1)
+    )
+    status = (
+        F.when(F.struct("start_ts", "sample_id") > F.col("last_tried"), "skipped")
+        .when(F.col("fault").isNotNull(), "failed")
+        .otherwise("ok")
+        .alias("status")
     )
-    status = """CASE WHEN struct(start_ts, sample_id) > last_tried THEN 'skipped'
-                     WHEN fault IS NOT NULL THEN 'failed'
-                     ELSE 'ok' END AS status"""
     budgets = delivered.join(exhausted, "patient_id", "left")
-    return join_lookup(checked, budgets, "patient_id", spread_by="sample_id").selectExpr(*checked.columns, status)
+    return join_lookup(checked, budgets, "patient_id", spread_by="sample_id").select(*checked.columns, status)
 
 
 def undecodable_recordings(samples: DataFrame, signal_files: DataFrame) -> DataFrame:
     """Recordings whose file arrived but does not hold whole 16-bit frames, with the `fault`."""
     arrived = as_recordings(join_lookup(samples, file_sizes(signal_files), "data_file"))
-    assessed = arrived.selectExpr("sample_id", "data_file", "n_bytes", f"{first_fault(DECODING_FAULTS)} AS fault")
-    return assessed.where("fault IS NOT NULL")
+    assessed = arrived.select("sample_id", "data_file", "n_bytes", decoding_fault().alias("fault"))
+    return assessed.where(F.col("fault").isNotNull())
 
 
 def audit_signal_files(signal_files: DataFrame, samples: DataFrame) -> DataFrame:
     """Compare each file's size with the size that its first catalog row implies."""
-    implied = "try_multiply(bigint(num_samples) * num_channels, sample_bytes)"
-    promised = samples.groupBy(F.expr("data_file AS path")).agg(
-        F.expr("min(id) AS sample_id"), F.expr(f"min_by({implied}, id) AS expected_bytes")
+    implied = F.try_multiply(F.col("num_samples").cast("long") * F.col("num_channels"), "sample_bytes")
+    promised = samples.groupBy(F.col("data_file").alias("path")).agg(
+        F.min("id").alias("sample_id"), F.min_by(implied, "id").alias("expected_bytes")
+    )
+    status = (
+        F.when(F.col("sample_id").isNull(), "uncatalogued")
+        .when(F.col("n_bytes") < F.col("expected_bytes"), "shorter")
+        .when(F.col("n_bytes") > F.col("expected_bytes"), "longer")
+        .when(F.col("n_bytes") == F.col("expected_bytes"), "match")
+        .otherwise("unreadable")
+        .alias("status")
     )
-    status = """CASE WHEN sample_id IS NULL THEN 'uncatalogued'
-                     WHEN n_bytes < expected_bytes THEN 'shorter'
-                     WHEN n_bytes > expected_bytes THEN 'longer'
-                     WHEN n_bytes = expected_bytes THEN 'match'
-                     ELSE 'unreadable' END AS status"""
     audited = with_size(signal_files).join(promised, "path", "left")
-    return audited.selectExpr("path", "sample_id", "n_bytes AS actual_bytes", "expected_bytes", status)
+    return audited.select("path", "sample_id", F.col("n_bytes").alias("actual_bytes"), "expected_bytes", status)

@@ -1,12 +1,16 @@
 """The one shape in which unusable raw input is quarantined."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def as_rejects(
-    rows: DataFrame, reason: str, path: str = "path", line_no: str = "NULL", detail: str = "NULL"
+    rows: DataFrame, reason: Column, path: str = "path", line_no: Column | None = None, detail: Column | None = None
 ) -> DataFrame:
-    """Rows for the table `rejected_files`, each of its columns given as SQL over `rows`."""
-    return rows.selectExpr(
-        f"{path} AS path", f"int({line_no}) AS line_no", f"{reason} AS reason", f"string({detail}) AS detail"
+    """Rows for the table `rejected_files`. Without a `line_no`, the whole file is meant."""
+    return rows.select(
+        F.col(path).alias("path"),
+        F.lit(line_no).cast("int").alias("line_no"),
+        reason.alias("reason"),
+        F.lit(detail).cast("string").alias("detail"),
     )

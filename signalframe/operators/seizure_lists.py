@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions.paths import SEIZURE_LIST_PATH, patient_id_from_path
-from signalframe.functions.text import parse_integer, parse_timestamp, trim_blanks
+from signalframe.functions.parsing import (
+    SEIZURE_LIST_PATH,
+    parse_integer,
+    parse_timestamp,
+    patient_id_from_path,
+    trim_blanks,
+)
 from signalframe.operators.rejects import as_rejects
 
 SEIZURE_COLUMNS = ("onset_ts", "offset_ts", "onset_sample", "offset_sample")
@@ -22,42 +27,47 @@ def parse_seizure_lines(lists: DataFrame) -> DataFrame:
     `status` is `token_count`, `bad_time`, `bad_number` or `ok`; `SEIZURE_COLUMNS` are null unless it is `ok`.
     """
     lines = (
-        lists.selectExpr("path", "patient_id", "posexplode(split(content, '\n')) AS (position, line)")
+        lists.select("path", "patient_id", F.posexplode(F.split("content", "\n")).alias("position", "line"))
         .withColumn("line", trim_blanks("line"))
-        .where("line != '' AND NOT startswith(line, '#')")
+        .where((F.col("line") != "") & ~F.col("line").startswith("#"))
         .withColumn("tokens", F.split("line", "[ \t]+"))
     )
     values = {
-        "onset_ts": parse_timestamp(F.expr("get(tokens, 0) || ' ' || get(tokens, 1)")),
-        "offset_ts": parse_timestamp(F.expr("get(tokens, 2) || ' ' || get(tokens, 3)")),
-        "onset_sample": parse_integer(F.expr("get(tokens, 4)")),
-        "offset_sample": parse_integer(F.expr("get(tokens, 5)")),
+        "onset_ts": parse_timestamp(F.concat(F.get("tokens", 0), F.lit(" "), F.get("tokens", 1))),
+        "offset_ts": parse_timestamp(F.concat(F.get("tokens", 2), F.lit(" "), F.get("tokens", 3))),
+        "onset_sample": parse_integer(F.get("tokens", 4)),
+        "offset_sample": parse_integer(F.get("tokens", 5)),
     }
-    status = """CASE WHEN size(tokens) != 6 THEN 'token_count'
-                     WHEN onset_ts IS NULL OR offset_ts IS NULL THEN 'bad_time'
-                     WHEN onset_sample IS NULL OR offset_sample IS NULL THEN 'bad_number'
-                     ELSE 'ok' END"""
-    assessed = lines.withColumns(values).withColumn("status", F.expr(status))
-    return assessed.selectExpr(
+    status = (
+        F.when(F.size("tokens") != 6, "token_count")
+        .when(F.col("onset_ts").isNull() | F.col("offset_ts").isNull(), "bad_time")
+        .when(F.col("onset_sample").isNull() | F.col("offset_sample").isNull(), "bad_number")
+        .otherwise("ok")
+    )
+    assessed = lines.withColumns(values).withColumn("status", status)
+    return assessed.select(
         "path",
-        "position + 1 AS line_no",
+        (F.col("position") + 1).alias("line_no"),
         "patient_id",
         "status",
-        *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in SEIZURE_COLUMNS),
+        *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in SEIZURE_COLUMNS),
         "line",
     )
 
 
 def accepted_seizures(lines: DataFrame) -> DataFrame:
     """The good lines as rows for the seizures table, still with `path` and `line_no` and without ids."""
-    return lines.where("status = 'ok'").selectExpr("path", "line_no", "patient_id AS pat_id", *SEIZURE_COLUMNS)
+    return lines.where(F.col("status") == "ok").select(
+        "path", "line_no", F.col("patient_id").alias("pat_id"), *SEIZURE_COLUMNS
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows for the other lines."""
-    return as_rejects(lines.where("status != 'ok'"), "status", line_no="line_no", detail="line")
+    faulty = lines.where(F.col("status") != "ok")
+    return as_rejects(faulty, F.col("status"), line_no=F.col("line_no"), detail=F.col("line"))
 
 
 def unreadable_lists(seizure_lists: DataFrame) -> DataFrame:
     """Quarantine rows for lists without content, whose patients would otherwise pass for seizure-free."""
-    return as_rejects(placed_lists(seizure_lists).where("content IS NULL"), "'unreadable'")
+    return as_rejects(placed_lists(seizure_lists).where(F.col("content").isNull()), F.lit("unreadable"))

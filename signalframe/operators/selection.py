@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import div
 from signalframe.joins import join_lookup, join_payloads
 from signalframe.operators.catalog import attach_dataset
 from signalframe.schemas import TRAINING_STATES
+from signalframe.session import local_rows
 from signalframe.sources.pruning import Keys, one_of
 
 # Patient ids as a plain list, or as a DataFrame with `patient_id` when there are many.
@@ -24,16 +25,15 @@ class Selection:
     types: Iterable[int] | None = None
 
     @property
-    def condition(self) -> str:
-        return f"{one_of('seizure_state', self.states)} AND {one_of('data_type', self.types)}"
+    def condition(self) -> Column:
+        return one_of("seizure_state", self.states) & one_of("data_type", self.types)
 
 
 def patient_frame(spark: SparkSession, patients: Patients) -> DataFrame:
     """Patients as a DataFrame of distinct, non-null `patient_id` values."""
     if not isinstance(patients, DataFrame):
-        listed = ", ".join(str(int(patient)) for patient in patients)
-        patients = spark.sql(f"SELECT explode(CAST(array({listed}) AS array<bigint>)) AS patient_id")
-    return patients.select("patient_id").where("patient_id IS NOT NULL").distinct()
+        patients = local_rows(spark, [{"patient_id": int(patient)} for patient in patients], "patient_id bigint")
+    return patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
 
 
 def listed_patients(patient_lists: DataFrame, list_name: str) -> DataFrame:
@@ -57,21 +57,21 @@ def selection_sizes(
     chunks: DataFrame, patients: DataFrame, selections: Mapping[str, Selection], page_size: int, batch_size: int
 ) -> DataFrame:
     """Examples, pages and batches of each named selection for every catalogued patient, in one pass."""
-    counted = [F.expr(f"count_if({selection.condition})").alias(name) for name, selection in selections.items()]
+    counted = [F.count_if(selection.condition).alias(name) for name, selection in selections.items()]
     loaded = chunks.groupBy("patient_id").agg(*counted)
-    counts = patients.selectExpr("id AS patient_id").join(loaded, "patient_id", "left")
+    counts = patients.select(F.col("id").alias("patient_id")).join(loaded, "patient_id", "left")
     sizes = counts.unpivot("patient_id", None, "selection", "n_examples").fillna(0, "n_examples")
-    return sizes.selectExpr(
+    return sizes.select(
         "*",
-        f"(n_examples + {page_size - 1}) div {page_size} AS n_pages",
-        f"(n_examples + {batch_size - 1}) div {batch_size} AS n_batches",
+        div(F.col("n_examples") + (page_size - 1), page_size).alias("n_pages"),
+        div(F.col("n_examples") + (batch_size - 1), batch_size).alias("n_batches"),
     )
 
 
 def patients_with_chunks(patients: DataFrame, chunks: DataFrame) -> DataFrame:
     """`patient_id` and `dataset_id` of the catalogued patients who hold at least one chunk."""
     loaded = chunks.select("patient_id").distinct()
-    return patients.selectExpr("id AS patient_id", "dataset_id").join(loaded, "patient_id", "semi")
+    return patients.select(F.col("id").alias("patient_id"), "dataset_id").join(loaded, "patient_id", "semi")
 
 
 def patients_outside_cohort(patients: DataFrame, chunks: DataFrame, cohort: Patients) -> DataFrame:
@@ -90,17 +90,19 @@ def fetch_one(table: DataFrame, row_id: int) -> Row:
 
 def lookup_chunks(requests: DataFrame, chunks: DataFrame, patients: DataFrame, datasets: DataFrame) -> DataFrame:
     """Answer requests (`request_id`, `chunk_id`) with one row per distinct pair, `found` or not."""
-    asked = requests.groupBy("request_id", "chunk_id").agg(*exprs("count(*) AS n_asked"))
+    asked = requests.groupBy("request_id", "chunk_id").agg(F.count("*").alias("n_asked"))
     # Only payloads that may be wanted leave the scan, and they are joined last, so they move once at most.
-    wanted, _ = Keys(requests.selectExpr("chunk_id AS id")).sift(chunks)
+    wanted, _ = Keys(requests.select(F.col("chunk_id").alias("id"))).sift(chunks)
     found = attach_dataset(wanted.select("id", "patient_id", "seizure_state"), patients, datasets)
-    described = join_lookup(asked, found.selectExpr("*", "id AS chunk_id"), "chunk_id", "left", "request_id")
-    answered = join_payloads(described, wanted.selectExpr("id AS chunk_id", "data"), "chunk_id", "left", "request_id")
-    return answered.selectExpr(
+    described = join_lookup(asked, found.select("*", F.col("id").alias("chunk_id")), "chunk_id", "left", "request_id")
+    answered = join_payloads(
+        described, wanted.select(F.col("id").alias("chunk_id"), "data"), "chunk_id", "left", "request_id"
+    )
+    return answered.select(
         "request_id",
         "chunk_id",
         "n_asked",
-        "id IS NOT NULL AS found",
+        F.col("id").isNotNull().alias("found"),
         "patient_id",
         "dataset",
         "seizure_state",

@@ -1,44 +1,40 @@
 """Binary recordings as readings, downsampled frames, channel profiles and chunks."""
 
+import math
 from types import SimpleNamespace
 
 import numpy as np
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
-from signalframe.functions.channels import parse_electrodes, signal_type
+from signalframe.functions import div
 from signalframe.functions.lowpass import Decimator
+from signalframe.functions.parsing import parse_electrodes, signal_type
 from signalframe.functions.payloads import VALUE_BYTES, pack_rows
 from signalframe.functions.times import SECOND_US, chunk_bounds, to_micros
-from signalframe.operators.blocks import N_FRAMES, TASK_BYTES, Kernel, cut_blocks, map_blocks, spread, with_files
+from signalframe.operators.blocks import TASK_BYTES, Kernel, cut_blocks, frames_in_file, map_blocks, spread, with_files
 from signalframe.operators.labels import state_runs
 from signalframe.operators.ordering import Ordered
-from signalframe.operators.recordings import (
-    DECODING_FAULTS,
-    SignalSettings,
-    as_recordings,
-    filtering_faults,
-    first_fault,
-)
+from signalframe.operators.recordings import SignalSettings, as_recordings, decoding_fault, filtering_fault
 from signalframe.schemas import CHUNK_COLUMNS, NONE
 from signalframe.session import in_parallel, task_slots
 from signalframe.sources.filesystem import scratch_table
 
-# Frames after which the filter has forgotten a block's edge to within a double's precision, as a multiple of
-# the decimation factor.
-_SETTLING_FRAMES = "factor * greatest(256, 1024 div factor)"
-
 _FRAME_KEYS = {"sample_id": "bigint", "frame_index": "bigint", "channel_index": "int"}
 
 
-def _faultless(samples: DataFrame, signal_files: DataFrame, faults: dict[str, str]) -> DataFrame:
-    return with_files(as_recordings(samples), signal_files).where(f"{first_fault(faults)} IS NULL")
+def _settling_frames() -> Column:
+    """Frames after which the filter has forgotten a block's edge to a double's precision: a multiple of `factor`."""
+    return F.col("factor") * F.greatest(F.lit(256), div(F.lit(1024), "factor"))
+
+
+def _faultless(samples: DataFrame, signal_files: DataFrame, fault: Column) -> DataFrame:
+    return with_files(as_recordings(samples), signal_files).where(fault.isNull())
 
 
 def _with_factor(recordings: DataFrame, settings: SignalSettings) -> DataFrame:
-    return recordings.selectExpr("*", f"greatest(sample_freq div {settings.rate_hz}, 1) AS factor")
+    return recordings.select("*", F.greatest(div("sample_freq", settings.rate_hz), F.lit(1)).alias("factor"))
 
 
 def _grid(first: int, n_steps: int, n_channels: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +74,7 @@ class _Downsampler(dict):
 
 def read_signal(samples: DataFrame, signal_files: DataFrame, signed: bool = False) -> DataFrame:
     """One row per recording, frame and channel with its `reading`. The file's length gives the frames."""
-    blocks = cut_blocks(_faultless(samples, signal_files, DECODING_FAULTS), keep=[])
+    blocks = cut_blocks(_faultless(samples, signal_files, decoding_fault()), keep=[])
 
     def kernel(block: SimpleNamespace, readings: np.ndarray) -> dict:
         return _frame_rows(block.sample_id, block.first_frame, readings, "reading")
@@ -93,8 +89,8 @@ def decimate_signal(
 
     `normalize` scales each frame to unit Euclidean norm across its channels; a zero frame stays zero.
     """
-    recordings = _with_factor(_faultless(samples, signal_files, filtering_faults(settings)), settings)
-    blocks = cut_blocks(recordings, keep=["factor"], unit="factor", margin=_SETTLING_FRAMES)
+    recordings = _with_factor(_faultless(samples, signal_files, filtering_fault(settings)), settings)
+    blocks = cut_blocks(recordings, keep=["factor"], unit=F.col("factor"), margin=_settling_frames())
     downsample = _Downsampler()
 
     def kernel(block: SimpleNamespace, readings: np.ndarray) -> dict:
@@ -106,8 +102,10 @@ def decimate_signal(
 
 def window_signal(samples: DataFrame, signal_files: DataFrame, window_sec: int = 1, signed: bool = False) -> DataFrame:
     """Unfiltered recordings as one packed payload per window and channel. A file's partial tail is dropped."""
-    recordings = _faultless(samples.where("sample_freq > 0"), signal_files, DECODING_FAULTS)
-    timed = recordings.withColumns({"start_us": to_micros("start_ts"), "unit": F.expr(f"{window_sec}L * sample_freq")})
+    recordings = _faultless(samples.where(F.col("sample_freq") > 0), signal_files, decoding_fault())
+    timed = recordings.withColumns(
+        {"start_us": to_micros("start_ts"), "unit": F.col("sample_freq").cast("long") * window_sec}
+    )
 
     def kernel(block: SimpleNamespace, readings: np.ndarray) -> dict:
         rows = _window_rows(block.sample_id, block.first_frame // block.unit, readings, block.unit)
@@ -115,7 +113,8 @@ def window_signal(samples: DataFrame, signal_files: DataFrame, window_sec: int =
 
     keys = ["sample_id", "chunk_index", "channel_index"]
     columns = {**{name: CHUNK_COLUMNS[name] for name in [*keys, "data"]}, "start_ts": "timestamp_ntz"}
-    windows = map_blocks(spread(cut_blocks(timed, keep=["start_us", "unit"], unit="unit")), kernel, columns, signed)
+    blocks = cut_blocks(timed, keep=["start_us", "unit"], unit=F.col("unit"))
+    windows = map_blocks(spread(blocks), kernel, columns, signed)
     return windows.select(*keys, *chunk_bounds("start_ts", "chunk_index", window_sec), "data")
 
 
@@ -124,8 +123,8 @@ def profile_signed_signal(samples: DataFrame, signal_files: DataFrame) -> DataFr
 
     The crossings are the places where reading the file as unsigned changes the signal's shape.
     """
-    calibrated = samples.where("abs(conversion_factor) < double('inf')")
-    blocks = cut_blocks(_faultless(calibrated, signal_files, DECODING_FAULTS), keep=["conversion_factor"], margin="1")
+    calibrated = samples.where(F.abs("conversion_factor") < math.inf)
+    blocks = cut_blocks(_faultless(calibrated, signal_files, decoding_fault()), keep=["conversion_factor"], margin=1)
 
     def kernel(block: SimpleNamespace, readings: np.ndarray) -> dict:
         readings = np.ascontiguousarray(readings[:, : block.lead_frames + block.block_frames])
@@ -144,14 +143,16 @@ def profile_signed_signal(samples: DataFrame, signal_files: DataFrame) -> DataFr
 
     counts = dict.fromkeys(["n_frames", "low", "high", "total", "n_negative", "n_sign_flips"], "bigint")
     columns = {"sample_id": "bigint", "channel_index": "int", "scale": "double", **counts}
-    return map_blocks(spread(blocks), kernel, columns, signed=True).groupBy("sample_id", "channel_index").agg(
-        *exprs(
-            "sum(n_frames) AS n_frames",
-            "min(least(low * scale, high * scale)) AS min_value",
-            "max(greatest(low * scale, high * scale)) AS max_value",
-            "sum(total) / sum(n_frames) * max(scale) AS mean_value",
-            "sum(n_negative) AS n_negative",
-            "sum(n_sign_flips) AS n_sign_flips",
+    return (
+        map_blocks(spread(blocks), kernel, columns, signed=True)
+        .groupBy("sample_id", "channel_index")
+        .agg(
+            F.sum("n_frames").alias("n_frames"),
+            F.min(F.least(F.col("low") * F.col("scale"), F.col("high") * F.col("scale"))).alias("min_value"),
+            F.max(F.greatest(F.col("low") * F.col("scale"), F.col("high") * F.col("scale"))).alias("max_value"),
+            (F.sum("total") / F.sum("n_frames") * F.max("scale")).alias("mean_value"),
+            F.sum("n_negative").alias("n_negative"),
+            F.sum("n_sign_flips").alias("n_sign_flips"),
         )
     )
 
@@ -183,16 +184,16 @@ def _with_labels(recordings: Ordered, seizures: DataFrame, settings: SignalSetti
     """Add the `runs` of seizure states, the `types` of the channels, `start_us` and the `chunks_before`."""
     runs = state_runs(recordings.rows, seizures, settings.horizon_sec, settings.window_sec)
     # A recording's runs do not overlap, so it has no more of them than windows.
-    runs = runs.groupBy("sample_id").agg(F.expr("collect_list(array(first_window, stop_window, state)) AS runs"))
+    runs = runs.groupBy("sample_id").agg(F.collect_list(F.array("first_window", "stop_window", "state")).alias("runs"))
     types = F.transform(parse_electrodes("elec_names"), lambda electrode: signal_type(electrode, "dataset"))
-    numbered = recordings.running(sum_before={"chunks_before": "n_windows * num_channels"}).rows
+    numbered = recordings.running(sum_before={"chunks_before": F.col("n_windows") * F.col("num_channels")}).rows
     return numbered.join(runs, "sample_id", "left").withColumns({"start_us": to_micros("start_ts"), "types": types})
 
 
 def with_windows(recordings: DataFrame, settings: SignalSettings) -> DataFrame:
     """The checked recordings that are long enough for a chunk, with their decimation `factor` and `n_windows`."""
-    n_windows = f"({N_FRAMES} + factor - 1) div factor div {settings.window_frames} AS n_windows"
-    return _with_factor(recordings, settings).selectExpr("*", n_windows).where("n_windows > 0")
+    n_windows = div(div(frames_in_file() + F.col("factor") - 1, "factor"), settings.window_frames)
+    return _with_factor(recordings, settings).withColumn("n_windows", n_windows).where(F.col("n_windows") > 0)
 
 
 def labelled_chunks(
@@ -212,15 +213,16 @@ def labelled_chunks(
     ordered = Ordered.of(with_windows(recordings, settings), [], ["patient_id", "start_ts", "sample_id"])
     n_chunks, labelled = in_parallel(
         recordings.sparkSession,
-        lambda: ordered.rows.selectExpr("coalesce(sum(n_windows * num_channels), 0)").first()[0],
+        lambda: ordered.rows.select(F.coalesce(F.sum(F.col("n_windows") * F.col("num_channels")), F.lit(0))).first()[0],
         lambda: scratch_table(_with_labels(ordered, seizures, settings)),
     )
-    window = f"factor * {settings.window_frames}"
-    first_window = f"first_frame div ({window}) AS first_window"
+    window = F.col("factor") * settings.window_frames
+    first_window = div("first_frame", window).alias("first_window")
     keep = ["patient_id", "factor", "chunks_before", "start_us", "types", "runs", first_window]
-    blocks = cut_blocks(with_files(labelled, signal_files), keep, unit=window, margin=_SETTLING_FRAMES)
+    blocks = cut_blocks(with_files(labelled, signal_files), keep, unit=window, margin=_settling_frames())
 
     n_tasks = max(task_slots(recordings.sparkSession), n_chunks * settings.window_frames * VALUE_BYTES // TASK_BYTES)
-    task = F.expr(f"int((chunks_before + first_window * num_channels) div {n_chunks // n_tasks + 1})")
+    first_chunk = F.col("chunks_before") + F.col("first_window") * F.col("num_channels")
+    task = div(first_chunk, n_chunks // n_tasks + 1).cast("int")
     arranged = blocks.repartitionById(n_tasks, task)
     return map_blocks(arranged, _chunk_kernel(settings, after_id), CHUNK_COLUMNS, settings.signed, failures)

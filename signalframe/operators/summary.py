@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
 from signalframe.operators.catalog import patient_datasets
 from signalframe.schemas import STATES, STORE_TABLES
 from signalframe.sources.snapshot import Tables
@@ -14,82 +13,87 @@ GROUP = ("patient_id", "data_type", "seizure_state")
 
 
 def _group_counts(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy(*GROUP).agg(F.expr("count(*) AS n_chunks"))
+    return chunks.groupBy(*GROUP).agg(F.count("*").alias("n_chunks"))
 
 
 def chunk_summary(chunks: DataFrame, patients: DataFrame, datasets: DataFrame) -> DataFrame:
     """Chunks per patient, signal type and state. A patient without chunks has one row that counts 0."""
     counted = patient_datasets(patients, datasets, "inner").join(_group_counts(chunks), "patient_id", "left")
-    return counted.selectExpr(*GROUP, "dataset_id", "dataset", "coalesce(n_chunks, 0) AS n_chunks")
+    return counted.select(*GROUP, "dataset_id", "dataset", F.coalesce("n_chunks", F.lit(0)).alias("n_chunks"))
 
 
 def chunk_totals(chunks: DataFrame, patients: DataFrame, datasets: DataFrame) -> DataFrame:
     """Patients, chunks and non-empty groups at the `level` of a patient, a dataset and all."""
-    per_patient = exprs("sum(n_chunks) AS n_chunks", "count(*) AS n_groups")
+    per_patient = [F.sum("n_chunks").alias("n_chunks"), F.count("*").alias("n_groups")]
     loaded = _group_counts(chunks).groupBy("patient_id").agg(*per_patient)
     members = patient_datasets(patients, datasets, "inner").join(loaded, "patient_id", "left")
     # Blank rows that count for nothing keep empty datasets, and the grand total of no rows, in the rollup.
-    blanks = datasets.selectExpr("id AS dataset_id").union(datasets.sparkSession.sql("SELECT NULL"))
+    no_dataset = datasets.sparkSession.range(1, numPartitions=1).select(F.lit(None))
+    blanks = datasets.select(F.col("id").alias("dataset_id")).union(no_dataset)
     levels = members.unionByName(blanks, allowMissingColumns=True).rollup("dataset_id", "patient_id")
     totals = levels.agg(
-        *exprs(
-            "CASE grouping_id() WHEN 0 THEN 'patient' WHEN 1 THEN 'dataset' ELSE 'all' END AS level",
-            "count(patient_id) AS n_patients",
-            "count(n_chunks) AS n_loaded",
-            "coalesce(sum(n_chunks), 0) AS n_chunks",
-            "coalesce(sum(n_groups), 0) AS n_groups",
-        )
+        F.when(F.grouping_id() == 0, "patient").when(F.grouping_id() == 1, "dataset").otherwise("all").alias("level"),
+        F.count("patient_id").alias("n_patients"),
+        F.count("n_chunks").alias("n_loaded"),
+        F.coalesce(F.sum("n_chunks"), F.lit(0)).alias("n_chunks"),
+        F.coalesce(F.sum("n_groups"), F.lit(0)).alias("n_groups"),
+    )
+    real = totals.where(
+        (F.col("level") == "all")
+        | F.when(F.col("level") == "dataset", F.col("dataset_id")).otherwise(F.col("patient_id")).isNotNull()
     )
-    real = totals.where("level = 'all' OR if(level = 'dataset', dataset_id, patient_id) IS NOT NULL")
-    return real.selectExpr("level", "dataset_id", "patient_id", "n_patients", "n_loaded", "n_chunks", "n_groups")
+    return real.select("level", "dataset_id", "patient_id", "n_patients", "n_loaded", "n_chunks", "n_groups")
 
 
 def patient_counts(patients: DataFrame, datasets: DataFrame) -> DataFrame:
     """The number of patients of every dataset."""
     counts = patients.groupBy("dataset_id").count()
-    counted = datasets.selectExpr("id AS dataset_id", "name AS dataset").join(counts, "dataset_id", "left")
-    return counted.selectExpr("dataset_id", "dataset", "coalesce(count, 0) AS n_patients")
+    counted = datasets.select(F.col("id").alias("dataset_id"), F.col("name").alias("dataset")).join(
+        counts, "dataset_id", "left"
+    )
+    return counted.select("dataset_id", "dataset", F.coalesce("count", F.lit(0)).alias("n_patients"))
 
 
 def seizure_counts(patients: DataFrame, seizures: DataFrame) -> DataFrame:
     """Each catalogued patient's seizures, with and without repeats of the same interval."""
-    intervals = seizures.groupBy(*exprs("pat_id AS patient_id", "onset_ts", "offset_ts")).count()
+    intervals = seizures.groupBy(F.col("pat_id").alias("patient_id"), "onset_ts", "offset_ts").count()
     counts = intervals.groupBy("patient_id").agg(
-        *exprs(
-            "sum(count) AS n_seizures",
-            "count(*) AS n_distinct",
-            "min(onset_ts) AS first_onset_ts",
-            "max(onset_ts) AS last_onset_ts",
-        )
+        F.sum("count").alias("n_seizures"),
+        F.count("*").alias("n_distinct"),
+        F.min("onset_ts").alias("first_onset_ts"),
+        F.max("onset_ts").alias("last_onset_ts"),
     )
-    counted = patients.selectExpr("id AS patient_id").join(counts, "patient_id", "left")
+    counted = patients.select(F.col("id").alias("patient_id")).join(counts, "patient_id", "left")
     return counted.fillna(0, ["n_seizures", "n_distinct"])
 
 
 def catalog_summary(patients: DataFrame, datasets: DataFrame, samples: DataFrame, seizures: DataFrame) -> DataFrame:
     """Each catalogued patient's dataset, and how many recordings and seizures they have since when."""
-    recorded = samples.groupBy(F.expr("pat_id AS patient_id")).agg(
-        *exprs("count(*) AS n_samples", "sum(duration_in_sec) AS recorded_sec", "min(start_ts) AS first_start_ts")
+    recorded = samples.groupBy(F.col("pat_id").alias("patient_id")).agg(
+        F.count("*").alias("n_samples"),
+        F.sum("duration_in_sec").alias("recorded_sec"),
+        F.min("start_ts").alias("first_start_ts"),
     )
-    annotated = seizures.groupBy(F.expr("pat_id AS patient_id")).agg(
-        *exprs("count(*) AS n_seizures", "min(onset_ts) AS first_onset_ts")
+    annotated = seizures.groupBy(F.col("pat_id").alias("patient_id")).agg(
+        F.count("*").alias("n_seizures"), F.min("onset_ts").alias("first_onset_ts")
     )
     named = patient_datasets(patients, datasets)
     joined = named.join(recorded, "patient_id", "left").join(annotated, "patient_id", "left")
-    counts = (f"coalesce({name}, 0) AS {name}" for name in ("n_samples", "recorded_sec", "n_seizures"))
-    return joined.selectExpr("patient_id", "dataset", *counts, "first_start_ts", "first_onset_ts")
+    counts = (F.coalesce(name, F.lit(0)).alias(name) for name in ("n_samples", "recorded_sec", "n_seizures"))
+    return joined.select("patient_id", "dataset", *counts, "first_start_ts", "first_onset_ts")
 
 
 def class_balance(chunks: DataFrame) -> DataFrame:
     """Each state's `share` of a patient's chunks and its `overall_share`, for weighting a loss."""
-    counted = chunks.where(f"patient_id IS NOT NULL AND seizure_state IN {STATES}")
-    per_state = ", ".join(f"{state}, count_if(seizure_state = {state})" for state in STATES)
-    counts = counted.groupBy("patient_id").agg(*exprs(f"map({per_state}) AS counts", "count(*) AS total"))
-    shares = counts.selectExpr("patient_id", "total", "explode(counts) AS (seizure_state, n_chunks)")
-    overall = shares.groupBy("seizure_state").agg(F.expr("sum(n_chunks) / sum(total) AS overall_share"))
+    counted = chunks.where(F.col("patient_id").isNotNull() & F.col("seizure_state").isin(*STATES))
+    per_state = F.array(*(F.count_if(F.col("seizure_state") == state) for state in STATES))
+    by_state = F.map_from_arrays(F.lit(list(STATES)), per_state)
+    counts = counted.groupBy("patient_id").agg(by_state.alias("counts"), F.count("*").alias("total"))
+    shares = counts.select("patient_id", "total", F.explode("counts").alias("seizure_state", "n_chunks"))
+    overall = shares.groupBy("seizure_state").agg((F.sum("n_chunks") / F.sum("total")).alias("overall_share"))
     # One row per state.
-    return shares.join(F.broadcast(overall), "seizure_state").selectExpr(
-        "patient_id", "seizure_state", "n_chunks", "n_chunks / total AS share", "overall_share"
+    return shares.join(F.broadcast(overall), "seizure_state").select(
+        "patient_id", "seizure_state", "n_chunks", (F.col("n_chunks") / F.col("total")).alias("share"), "overall_share"
     )
 
 
@@ -97,12 +101,20 @@ def table_extents(tables: Tables) -> DataFrame:
     """One row for each of the five tables with its `n_rows`, `min_id`, `max_id` and `n_nulls`, its null cells."""
 
     def described(name: str) -> DataFrame:
-        nulls = " + ".join(f"int({column} IS NULL)" for column in STORE_TABLES[name])
-        return tables.read(name).selectExpr(f"'{name}' AS table_name", "1 AS is_row", "id", f"{nulls} AS n_nulls")
+        n_nulls = sum(F.isnull(column).cast("int") for column in STORE_TABLES[name]).alias("n_nulls")
+        return tables.read(name).select(F.lit(name).alias("table_name"), F.lit(1).alias("is_row"), "id", n_nulls)
 
     rows = reduce(DataFrame.union, map(described, STORE_TABLES))
     # Blank rows that count for nothing keep empty tables in the result.
-    blanks = rows.sparkSession.sql(f"SELECT explode(array{tuple(STORE_TABLES)}), 0 AS is_row, NULL, 0 AS n_nulls")
-    return rows.union(blanks).groupBy("table_name").agg(
-        *exprs("sum(is_row) AS n_rows", "min(id) AS min_id", "max(id) AS max_id", "sum(n_nulls) AS n_nulls")
+    names = F.explode(F.lit(list(STORE_TABLES)))
+    blanks = rows.sparkSession.range(1, numPartitions=1).select(names, F.lit(0), F.lit(None), F.lit(0))
+    return (
+        rows.union(blanks)
+        .groupBy("table_name")
+        .agg(
+            F.sum("is_row").alias("n_rows"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.sum("n_nulls").alias("n_nulls"),
+        )
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import div
 from signalframe.functions.times import SECOND_US, micros_between, plus_seconds, to_micros
-from signalframe.joins import join_lookup, join_salted
+from signalframe.joins import join_lookup, salt_hot_keys
 from signalframe.operators.intervals import cell_of, in_cells, merge_periods
-from signalframe.operators.labels import TIMED
+from signalframe.operators.labels import is_timed
 from signalframe.operators.ordering import Ordered
 from signalframe.schemas import HORIZON_SEC, STATES
 
@@ -16,22 +16,30 @@ SESSION_GAP_SEC = 60
 
 def _with_end(samples: DataFrame) -> DataFrame:
     """Samples with `recorded_sec`, in which a negative duration counts as 0, and `end_ts`."""
-    seconds = "bigint(greatest(duration_in_sec, 0)) AS recorded_sec"
-    timed = samples.selectExpr("id", "pat_id", "adm_id", "rec_id", "start_ts", seconds)
+    seconds = F.greatest("duration_in_sec", F.lit(0)).cast("long").alias("recorded_sec")
+    timed = samples.select("id", "pat_id", "adm_id", "rec_id", "start_ts", seconds)
     return timed.withColumn("end_ts", plus_seconds("start_ts", "recorded_sec"))
 
 
 def _file_spans(samples: DataFrame) -> DataFrame:
-    covering = samples.where("duration_in_sec > 0").withColumn("start_us", to_micros("start_ts"))
-    return covering.selectExpr("*", f"start_us + duration_in_sec * {SECOND_US}L AS stop_us")
+    covering = samples.where(F.col("duration_in_sec") > 0).withColumn("start_us", to_micros("start_ts"))
+    return covering.select(
+        "*", (F.col("start_us") + F.col("duration_in_sec").cast("long") * SECOND_US).alias("stop_us")
+    )
 
 
 def patient_seizures(seizures: DataFrame) -> DataFrame:
     """Seizures numbered by onset within their patient, with their length and the time since the one before."""
     ordered = Ordered.of(seizures.select("id", "pat_id", "onset_ts", "offset_ts"), ["pat_id"], ["onset_ts", "id"])
-    rows = ordered.running(sum_before={"earlier": "1"}, max_before={"previous": "struct(onset_ts, id, offset_ts)"}).rows
-    return rows.select(
-        *exprs("id", "pat_id", "earlier + 1 AS ordinal", "onset_ts", "offset_ts"),
+    numbered = ordered.running(
+        sum_before={"earlier": F.lit(1)}, max_before={"previous": F.struct("onset_ts", "id", "offset_ts")}
+    )
+    return numbered.rows.select(
+        "id",
+        "pat_id",
+        (F.col("earlier") + 1).alias("ordinal"),
+        "onset_ts",
+        "offset_ts",
         micros_between("onset_ts", "offset_ts").alias("duration_us"),
         micros_between("previous.offset_ts", "onset_ts").alias("since_previous_us"),
     )
@@ -40,11 +48,15 @@ def patient_seizures(seizures: DataFrame) -> DataFrame:
 def patient_samples(samples: DataFrame) -> DataFrame:
     """Recordings numbered by start within their patient, with the gap before each and the time so far."""
     ordered = Ordered.of(_with_end(samples).drop("adm_id", "rec_id"), ["pat_id"], ["start_ts", "id"]).running(
-        sum_before={"earlier": "1", "recorded_before_sec": "recorded_sec"},
-        max_before={"previous": "struct(start_ts, id, end_ts)"},
+        sum_before={"earlier": F.lit(1), "recorded_before_sec": "recorded_sec"},
+        max_before={"previous": F.struct("start_ts", "id", "end_ts")},
     )
     return ordered.rows.select(
-        *exprs("id", "pat_id", "earlier + 1 AS ordinal", "start_ts", "end_ts"),
+        "id",
+        "pat_id",
+        (F.col("earlier") + 1).alias("ordinal"),
+        "start_ts",
+        "end_ts",
         micros_between("previous.end_ts", "start_ts").alias("gap_us"),
         "recorded_before_sec",
     )
@@ -53,19 +65,18 @@ def patient_samples(samples: DataFrame) -> DataFrame:
 def recording_continuity(samples: DataFrame) -> DataFrame:
     """Coverage, gaps and overlaps of each long recording, the files that share patient, stay and `rec_id`."""
     keys = ["pat_id", "adm_id", "rec_id"]
-    files = Ordered.of(_with_end(samples.where("duration_in_sec > 0")), keys, ["start_ts", "id"])
+    files = Ordered.of(_with_end(samples.where(F.col("duration_in_sec") > 0)), keys, ["start_ts", "id"])
     reached = files.running(max_before={"latest_end": "end_ts"}).rows
     gaps = reached.withColumn("gap_us", micros_between("latest_end", "start_ts"))
     return gaps.groupBy(*keys).agg(
-        *exprs(
-            "count(*) AS n_files",
-            "min(start_ts) AS start_ts",
-            "max(end_ts) AS end_ts",
-            f"sum(greatest(recorded_sec * {SECOND_US} + least(gap_us, 0), 0)) AS covered_us",
-            "count_if(gap_us > 0) AS n_gaps",
-            "count_if(gap_us < 0) AS n_overlaps",
-            "greatest(max(gap_us), 0) AS longest_gap_us",
-        )
+        F.count("*").alias("n_files"),
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum(F.greatest(F.col("recorded_sec") * SECOND_US + F.least("gap_us", F.lit(0)), F.lit(0)))
+        .alias("covered_us"),
+        F.count_if(F.col("gap_us") > 0).alias("n_gaps"),
+        F.count_if(F.col("gap_us") < 0).alias("n_overlaps"),
+        F.greatest(F.max("gap_us"), F.lit(0)).alias("longest_gap_us"),
     )
 
 
@@ -76,7 +87,9 @@ def recording_sessions(
 
     Sessions merge like files do, so `earlier` sessions can stand in for the files they were made from.
     """
-    periods = _with_end(samples).selectExpr("pat_id", "start_ts", "end_ts", "1L AS n_files", "recorded_sec")
+    periods = _with_end(samples).select(
+        "pat_id", "start_ts", "end_ts", F.lit(1).cast("long").alias("n_files"), "recorded_sec"
+    )
     if earlier is not None:
         periods = periods.unionByName(earlier)
     return merge_periods(periods, ["pat_id"], gap_sec, sums=["n_files", "recorded_sec"])
@@ -85,42 +98,56 @@ def recording_sessions(
 def state_episodes(chunks: DataFrame, window_sec: int = 1) -> DataFrame:
     """Each patient's unbroken stretches of one stored seizure state."""
     keys = ["patient_id", "seizure_state"]
-    windows = chunks.where(f"{TIMED} AND seizure_state IN {STATES}").groupBy(*keys, "chunk_start_ts").count()
+    labelled = chunks.where(is_timed() & F.col("seizure_state").isin(*STATES))
+    windows = labelled.groupBy(*keys, "chunk_start_ts").count()
     # Windows are first chained within each hour, which leaves few pieces to be merged across hours.
-    hour = exprs("date(chunk_start_ts)", "hour(chunk_start_ts)")
+    hour = [F.col("chunk_start_ts").cast("date"), F.hour("chunk_start_ts")]
     chained = windows.groupBy(*keys, *hour, F.session_window("chunk_start_ts", f"{window_sec} seconds"))
-    pieces = chained.agg(*exprs("count(*) AS n_windows", "sum(count) AS n_chunks")).selectExpr(
-        *keys, "session_window.start AS start_ts", "session_window.end AS end_ts", "n_windows", "n_chunks"
+    pieces = chained.agg(F.count("*").alias("n_windows"), F.sum("count").alias("n_chunks")).select(
+        *keys,
+        F.col("session_window.start").alias("start_ts"),
+        F.col("session_window.end").alias("end_ts"),
+        "n_windows",
+        "n_chunks",
     )
     return merge_periods(pieces, keys, gap_sec=0, sums=["n_windows", "n_chunks"])
 
 
 def locate_seizures(seizures: DataFrame, samples: DataFrame) -> DataFrame:
     """Place each onset in a file, a frame and a long recording. Of several files, the latest to start wins."""
-    timed = seizures.select(*exprs("id AS seizure_id", "pat_id"), to_micros("onset_ts").alias("onset_us"))
-    onsets = timed.selectExpr("pat_id", "onset_us", f"{cell_of('onset_us')} AS cell").distinct()
+    timed = seizures.select(F.col("id").alias("seizure_id"), "pat_id", to_micros("onset_ts").alias("onset_us"))
+    onsets = timed.select("pat_id", "onset_us", cell_of(F.col("onset_us")).alias("cell")).distinct()
     # Copies of a file and of an onset are folded before the two meet.
-    files = _file_spans(samples.where("sample_freq > 0")).groupBy("pat_id", "start_us", "stop_us").agg(
-        *exprs("start_us AS file_us", "min(id) AS id")
+    files = (
+        _file_spans(samples.where(F.col("sample_freq") > 0))
+        .groupBy("pat_id", "start_us", "stop_us")
+        .agg(F.col("start_us").alias("file_us"), F.min("id").alias("id"))
     )
+    files, onsets, keys = salt_hot_keys(in_cells(files), onsets, ["pat_id", "cell"], spread_by="id")
     holders = (
-        join_salted(in_cells(files), onsets, ["pat_id", "cell"], "inner", spread_by="id")
-        .where("start_us <= onset_us AND onset_us < stop_us")
+        files.join(onsets, keys)
+        .where((F.col("start_us") <= F.col("onset_us")) & (F.col("onset_us") < F.col("stop_us")))
         .groupBy("pat_id", "onset_us")
-        .agg(*exprs("min_by(id, struct(-file_us, id)) AS sample_id", "onset_us - max(file_us) AS elapsed_us"))
+        .agg(
+            F.min_by("id", F.struct(-F.col("file_us"), "id")).alias("sample_id"),
+            (F.col("onset_us") - F.max("file_us")).alias("elapsed_us"),
+        )
     )
     origins = samples.groupBy("pat_id", "rec_id").agg(to_micros(F.min("start_ts")).alias("origin_us"))
-    rates = samples.selectExpr("id AS sample_id", "rec_id", "sample_freq")
+    rates = samples.select(F.col("id").alias("sample_id"), "rec_id", "sample_freq")
     in_file = join_lookup(holders, rates, "sample_id", spread_by="onset_us")
     placed = join_lookup(in_file, origins, ["pat_id", "rec_id"], spread_by="onset_us")
-    frame = f"elapsed_us div {SECOND_US} * sample_freq + elapsed_us % {SECOND_US} * sample_freq div {SECOND_US}"
-    return join_lookup(timed, placed, ["pat_id", "onset_us"], "left", spread_by="seizure_id").selectExpr(
+    frame = (
+        div("elapsed_us", SECOND_US) * F.col("sample_freq")
+        + div(F.col("elapsed_us") % SECOND_US * F.col("sample_freq"), SECOND_US)
+    )
+    return join_lookup(timed, placed, ["pat_id", "onset_us"], "left", spread_by="seizure_id").select(
         "seizure_id",
         "pat_id",
         "sample_id",
         "rec_id",
-        f"{frame} AS onset_frame",
-        "onset_us - origin_us AS rec_offset_us",
+        frame.alias("onset_frame"),
+        (F.col("onset_us") - F.col("origin_us")).alias("rec_offset_us"),
     )
 
 
@@ -131,24 +158,26 @@ def _totals_at(asked: DataFrame, files: DataFrame, chunk_ends: DataFrame) -> Dat
     `windows_before` count earlier moments, and `covered_us` is the recorded time up to the moment.
     """
     events = (
-        asked.selectExpr("pat_id", "at_us", "'asked' AS event")
-        .union(chunk_ends.selectExpr("patient_id", "at_us", "'chunks'"))
-        .union(files.selectExpr("pat_id", "stack(2, start_us, 'opened', stop_us, 'closed')"))
+        asked.select("pat_id", "at_us", F.lit("asked").alias("event"))
+        .union(chunk_ends.select("patient_id", "at_us", F.lit("chunks")))
+        .union(files.select("pat_id", F.stack(F.lit(2), "start_us", F.lit("opened"), "stop_us", F.lit("closed"))))
     )
-    counts = (f"count_if(event = '{event}') AS {event}" for event in ("asked", "chunks", "opened", "closed"))
-    moments = Ordered.of(events.groupBy("pat_id", "at_us").agg(*exprs(*counts)), ["pat_id"], ["at_us"])
+    counts = (F.count_if(F.col("event") == event).alias(event) for event in ("asked", "chunks", "opened", "closed"))
+    moments = Ordered.of(events.groupBy("pat_id", "at_us").agg(*counts), ["pat_id"], ["at_us"])
     counted = moments.running(
         sum_before={
             "chunks_before": "chunks",
-            "windows_before": "int(chunks > 0)",
+            "windows_before": (F.col("chunks") > 0).cast("int"),
             "opened_before": "opened",
             "closed_before": "closed",
         },
         max_before={"previous_us": "at_us"},
     )
-    just_covered = "if(opened_before > closed_before, at_us - previous_us, 0)"
+    just_covered = (
+        F.when(F.col("opened_before") > F.col("closed_before"), F.col("at_us") - F.col("previous_us")).otherwise(0)
+    )
     covered = counted.running(sum_before={"covered_before": just_covered}).rows
-    return covered.where("asked > 0").selectExpr("*", f"covered_before + {just_covered} AS covered_us")
+    return covered.where(F.col("asked") > 0).select("*", (F.col("covered_before") + just_covered).alias("covered_us"))
 
 
 def preictal_coverage(
@@ -160,21 +189,29 @@ def preictal_coverage(
     axis, and a run-up is the totals at its end (`side` 1) minus those at its start (`side` -1).
     """
     horizon_us = horizon_sec * SECOND_US
-    both_ends = f"stack(2, onset_us, 1, onset_us - {horizon_us}, -1) AS (at_us, side)"
-    ends = seizures.withColumn("onset_us", to_micros("onset_ts")).selectExpr("id AS seizure_id", "pat_id", both_ends)
-    chunk_ends = chunks.where(TIMED).withColumn("at_us", to_micros("chunk_start_ts") + window_sec * SECOND_US)
+    both_ends = (
+        F.stack(F.lit(2), "onset_us", F.lit(1), F.col("onset_us") - horizon_us, F.lit(-1)).alias("at_us", "side")
+    )
+    ends = seizures.withColumn("onset_us", to_micros("onset_ts")).select(
+        F.col("id").alias("seizure_id"), "pat_id", both_ends
+    )
+    chunk_ends = chunks.where(is_timed()).withColumn("at_us", to_micros("chunk_start_ts") + window_sec * SECOND_US)
     # Chunks in hours that no run-up touches cancel out of every difference, so they are dropped early.
-    run_ups = ends.where("side < 0").selectExpr("pat_id", "at_us AS start_us", f"at_us + {horizon_us + 1} AS stop_us")
-    touched = in_cells(run_ups).selectExpr("pat_id AS patient_id", "cell").distinct()
-    placed = chunk_ends.selectExpr("id", "patient_id", "at_us", f"{cell_of('at_us')} AS cell")
+    run_ups = ends.where(F.col("side") < 0).select(
+        "pat_id", F.col("at_us").alias("start_us"), (F.col("at_us") + (horizon_us + 1)).alias("stop_us")
+    )
+    touched = in_cells(run_ups).select(F.col("pat_id").alias("patient_id"), "cell").distinct()
+    placed = chunk_ends.select("id", "patient_id", "at_us", cell_of(F.col("at_us")).alias("cell"))
     nearby = join_lookup(placed, touched, ["patient_id", "cell"], "semi")
     totals = _totals_at(ends, _file_spans(samples), nearby)
     measured = join_lookup(ends, totals, ["pat_id", "at_us"], spread_by="seizure_id")
-    return measured.groupBy("seizure_id", "pat_id").agg(
-        *exprs(
-            "sum(side * covered_us) AS recorded_us",
-            "sum(if(side > 0, opened_before, -closed_before - closed)) AS n_samples",
-            "sum(if(side > 0, chunks_before + chunks, -chunks_before)) AS n_chunks",
-            "sum(if(side > 0, windows_before + int(chunks > 0), -windows_before)) AS n_windows",
-        )
-    )
+    at_end = F.col("side") > 0
+    windows_so_far = F.col("windows_before") + (F.col("chunks") > 0).cast("int")
+    signed_totals = {
+        "recorded_us": F.col("side") * F.col("covered_us"),
+        "n_samples": F.when(at_end, F.col("opened_before")).otherwise(-F.col("closed_before") - F.col("closed")),
+        "n_chunks": F.when(at_end, F.col("chunks_before") + F.col("chunks")).otherwise(-F.col("chunks_before")),
+        "n_windows": F.when(at_end, windows_so_far).otherwise(-F.col("windows_before")),
+    }
+    differences = (F.sum(total).alias(name) for name, total in signed_totals.items())
+    return measured.groupBy("seizure_id", "pat_id").agg(*differences)

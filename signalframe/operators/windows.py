@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import div
 from signalframe.functions.payloads import VALUE_BYTES
 from signalframe.joins import join_lookup
 from signalframe.schemas import ICTAL, STATES
@@ -16,8 +16,8 @@ _USUAL_SHARE = 0.9
 
 def payload_width(chunks: DataFrame) -> int | None:
     """How many values at least nine in ten of the non-empty payloads hold, or None if they do not agree so well."""
-    sizes = chunks.selectExpr("length(data) AS n_bytes").where("n_bytes > 0").groupBy("n_bytes").count()
-    n_bytes, share = sizes.selectExpr("max_by(n_bytes, count)", "max(count) / sum(count)").first()
+    sizes = chunks.select(F.length("data").alias("n_bytes")).where(F.col("n_bytes") > 0).groupBy("n_bytes").count()
+    n_bytes, share = sizes.select(F.max_by("n_bytes", "count"), F.max("count") / F.sum("count")).first()
     return n_bytes // VALUE_BYTES if n_bytes and share >= _USUAL_SHARE and n_bytes % VALUE_BYTES == 0 else None
 
 
@@ -31,8 +31,14 @@ def require_width(chunks: DataFrame) -> int:
 def superseded_chunks(chunks: DataFrame) -> DataFrame:
     """Chunks whose window a later load stored again, each with the `kept_id` of the latest copy."""
     placed = chunks.select("id", *POSITION).dropna()
-    copies = placed.groupBy(*POSITION).agg(*exprs("max(id) AS kept_id", "count(*) AS n_copies")).where("n_copies > 1")
-    return join_lookup(placed, copies, POSITION).where("id < kept_id").select("id", *POSITION, "kept_id")
+    copies = (
+        placed.groupBy(*POSITION)
+        .agg(F.max("id").alias("kept_id"), F.count("*").alias("n_copies"))
+        .where(F.col("n_copies") > 1)
+    )
+    return (
+        join_lookup(placed, copies, POSITION).where(F.col("id") < F.col("kept_id")).select("id", *POSITION, "kept_id")
+    )
 
 
 def rewindow_chunks(chunks: DataFrame, n_seconds: int, payload_bytes: int | None = None) -> DataFrame:
@@ -47,24 +53,26 @@ def rewindow_chunks(chunks: DataFrame, n_seconds: int, payload_bytes: int | None
     if payload_bytes is None:
         payload_bytes = require_width(chunks) * VALUE_BYTES
     usable = chunks.where(
-        f"sample_id IS NOT NULL AND channel_index IS NOT NULL AND chunk_index >= 0 "
-        f"AND seizure_state IN {STATES} AND length(data) = {payload_bytes}"
+        F.col("sample_id").isNotNull()
+        & F.col("channel_index").isNotNull()
+        & (F.col("chunk_index") >= 0)
+        & F.col("seizure_state").isin(*STATES)
+        & (F.length("data") == payload_bytes)
     )
     seconds = [f"second_{slot}" for slot in range(n_seconds)]
-    chunk = "struct(patient_id, data_type, chunk_start_ts, seizure_state, data)"
+    chunk = F.struct("patient_id", "data_type", "chunk_start_ts", "seizure_state", "data")
     latest_copies = [
-        F.expr(f"max_by({chunk}, if(chunk_index % {n_seconds} = {slot}, id, NULL)) AS {name}")
+        F.max_by(chunk, F.when(F.col("chunk_index") % n_seconds == slot, F.col("id"))).alias(name)
         for slot, name in enumerate(seconds)
     ]
-    window_index = F.expr(f"int(chunk_index div {n_seconds}) AS window_index")
+    window_index = div("chunk_index", n_seconds).cast("int").alias("window_index")
     whole = usable.groupBy("sample_id", "channel_index", window_index).agg(*latest_copies).dropna(subset=seconds)
-    states = ", ".join(f"{name}.seizure_state" for name in seconds)
-    payloads = ", ".join(f"{name}.data" for name in seconds)
-    return whole.selectExpr(
+    states = [F.col(name)["seizure_state"] for name in seconds]
+    return whole.select(
         "sample_id",
         "channel_index",
         "window_index",
-        *(f"{seconds[0]}.{name}" for name in ("patient_id", "data_type", "chunk_start_ts")),
-        f"if({ICTAL} IN ({states}), {ICTAL}, {seconds[-1]}.seizure_state) AS seizure_state",
-        f"concat({payloads}) AS data",
+        *(F.col(seconds[0])[name].alias(name) for name in ("patient_id", "data_type", "chunk_start_ts")),
+        F.when(F.lit(ICTAL).isin(states), ICTAL).otherwise(states[-1]).alias("seizure_state"),
+        F.concat(*(F.col(name)["data"] for name in seconds)).alias("data"),
     )

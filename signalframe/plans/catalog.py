@@ -1,6 +1,7 @@
 """From raw headers and seizure lists to the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.jobs import catalog as jobs
 from signalframe.jobs.raw_trees import deliver_annotations
@@ -9,34 +10,46 @@ from signalframe.operators.headers import accepted_headers, header_problems, par
 from signalframe.operators.seizure_lists import parse_seizure_lines, placed_lists
 from signalframe.operators.summary import catalog_summary
 from signalframe.plans import working_store
-from signalframe.schemas import CATALOG_TABLES
-from signalframe.session import scratch_folder
-from signalframe.sources.snapshot import Snapshot, Tables, read_tables
+from signalframe.schemas import CATALOG_TABLES, SCHEMAS
+from signalframe.session import scratch_folder, tune
+from signalframe.sources.snapshot import Snapshot, Tables
 
 
 def discover_patients(spark: SparkSession, folder: str) -> DataFrame:
     """The patient folders of the delivery, and why some cannot be loaded."""
-    return discovery.discover_patients(*read_tables(spark, folder, "header_files", "seizure_lists"))
+    tune(spark)
+    header_files = spark.read.schema(SCHEMAS["header_files"]).parquet(f"{folder}/header_files.parquet")
+    seizure_lists = spark.read.schema(SCHEMAS["seizure_lists"]).parquet(f"{folder}/seizure_lists.parquet")
+    return discovery.discover_patients(header_files, seizure_lists)
 
 
 def discover_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery's headers, and whose binary file has arrived."""
-    return discovery.discover_recordings(*read_tables(spark, folder, "header_files", "signal_files"))
+    tune(spark)
+    header_files = spark.read.schema(SCHEMAS["header_files"]).parquet(f"{folder}/header_files.parquet")
+    signal_files = spark.read.schema(SCHEMAS["signal_files"]).parquet(f"{folder}/signal_files.parquet")
+    return discovery.discover_recordings(header_files, signal_files)
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The acceptable headers as typed rows."""
-    return accepted_headers(parse_headers(*read_tables(spark, folder, "header_files")))
+    tune(spark)
+    header_files = spark.read.schema(SCHEMAS["header_files"]).parquet(f"{folder}/header_files.parquet")
+    return accepted_headers(parse_headers(header_files))
 
 
 def validate_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every missing or mistyped header field, to be repaired before a load."""
-    return header_problems(parse_headers(*read_tables(spark, folder, "header_files")))
+    tune(spark)
+    header_files = spark.read.schema(SCHEMAS["header_files"]).parquet(f"{folder}/header_files.parquet")
+    return header_problems(parse_headers(header_files))
 
 
 def read_seizure_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the seizure lists as an interval, or with the reason why it is unusable."""
-    return parse_seizure_lines(placed_lists(*read_tables(spark, folder, "seizure_lists"))).drop("line")
+    tune(spark)
+    seizure_lists = spark.read.schema(SCHEMAS["seizure_lists"]).parquet(f"{folder}/seizure_lists.parquet")
+    return parse_seizure_lines(placed_lists(seizure_lists)).drop("line")
 
 
 def _summary(store: Tables) -> DataFrame:
@@ -57,11 +70,14 @@ def merge_metadata(spark: SparkSession, folder: str) -> DataFrame:
     store = working_store(snapshot, copy=CATALOG_TABLES)
     merged = jobs.load_catalog(store, snapshot)
     patients = _summary(store).join(merged, "patient_id", "left")
-    return patients.selectExpr(
+    return patients.select(
         "patient_id",
-        "CASE action WHEN 'new' THEN 'inserted' WHEN 'known' THEN 'merged' ELSE 'untouched' END AS action",
-        "coalesce(n_updated, 0) AS n_updated",
-        "coalesce(n_inserted, 0) AS n_inserted",
+        F.when(F.col("action") == "new", "inserted")
+        .when(F.col("action") == "known", "merged")
+        .otherwise("untouched")
+        .alias("action"),
+        F.coalesce("n_updated", F.lit(0)).alias("n_updated"),
+        F.coalesce("n_inserted", F.lit(0)).alias("n_inserted"),
         "n_samples",
         "n_seizures",
         "first_start_ts",
@@ -79,22 +95,32 @@ def append_seizures(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = working_store(snapshot, copy=["seizures", "patients"])
     last_id = jobs.append_seizures(store, snapshot.read("seizure_lists"))
-    return store.read("seizures").selectExpr("*", f"id > {last_id}L AS is_new")
+    return store.read("seizures").select("*", (F.col("id") > last_id).alias("is_new"))
 
 
 def route_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the separately fetched seizure lists to their patient folders."""
-    tables = read_tables(spark, folder, "fetched_lists", "header_files")
-    return deliver_annotations(*tables, scratch_folder(spark, "annotations"))
+    tune(spark)
+    fetched_lists = spark.read.schema(SCHEMAS["fetched_lists"]).parquet(f"{folder}/fetched_lists.parquet")
+    header_files = spark.read.schema(SCHEMAS["header_files"]).parquet(f"{folder}/header_files.parquet")
+    return deliver_annotations(fetched_lists, header_files, scratch_folder(spark, "annotations"))
 
 
 def classify_channels(spark: SparkSession, folder: str) -> DataFrame:
     """The electrode and signal type of every channel of every recording."""
-    return catalog.classify_channels(*read_tables(spark, folder, "samples", "patients", "datasets"))
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
+    datasets = spark.read.schema(SCHEMAS["datasets"]).parquet(f"{folder}/datasets.parquet")
+    return catalog.classify_channels(samples, patients, datasets)
 
 
 def attach_electrodes(spark: SparkSession, folder: str) -> DataFrame:
     """Every chunk's recording file, electrode and dataset."""
-    chunks, samples, patients, datasets = read_tables(spark, folder, "data_chunks", "samples", "patients", "datasets")
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
+    datasets = spark.read.schema(SCHEMAS["datasets"]).parquet(f"{folder}/datasets.parquet")
     traced = catalog.attach_dataset(catalog.attach_electrodes(chunks, samples), patients, datasets)
     return traced.select("id", "rec_id", "data_file", "electrode", "dataset")

@@ -1,8 +1,8 @@
 """Selections, pages and exports for trainers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
 from signalframe.functions.payloads import VALUE_BYTES
 from signalframe.jobs import exports
 from signalframe.operators import windows
@@ -11,85 +11,104 @@ from signalframe.operators.examples import STANDARDIZE
 from signalframe.operators.legacy import LEGACY_VALUES
 from signalframe.operators.profiles import with_statistics
 from signalframe.operators.selection import Selection, listed_patients, lookup_chunks, select_chunks, selection_sizes
-from signalframe.schemas import ECG, INTRACRANIAL_EEG, PREICTAL, SURFACE_EEG
-from signalframe.session import scratch_folder
-from signalframe.sources.filesystem import write_table
-from signalframe.sources.snapshot import Snapshot, read_tables
+from signalframe.schemas import ECG, INTRACRANIAL_EEG, PREICTAL, SCHEMAS, SURFACE_EEG
+from signalframe.session import scratch_folder, tune
 
 SELECTIONS = {"default": Selection(), "ecg": Selection(types=[ECG]), "all": Selection(states=None)}
 BRAIN_SIGNALS = Selection(types=[INTRACRANIAL_EEG, SURFACE_EEG])
 LONG_WINDOW_SEC = 5
 
 
-def _chunks(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).read("data_chunks")
-
-
 def select_patient_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The ECG chunks of the patients under study, except during seizures."""
-    chunks, lists = read_tables(spark, folder, "data_chunks", "patient_lists")
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    lists = spark.read.schema(SCHEMAS["patient_lists"]).parquet(f"{folder}/patient_lists.parquet")
     selected = select_chunks(chunks, SELECTIONS["ecg"], listed_patients(lists, "study"))
     return selected.select("id", "patient_id", "seizure_state", "data_type", "data")
 
 
 def select_cohort_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The ids of all brain-signal chunks that a training run would use."""
-    return select_chunks(_chunks(spark, folder), BRAIN_SIGNALS).select("id")
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return select_chunks(chunks, BRAIN_SIGNALS).select("id")
 
 
 def lookup_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """The chunks that trainers asked for by id, and the ids that are not found."""
-    return lookup_chunks(*read_tables(spark, folder, "chunk_requests", "data_chunks", "patients", "datasets"))
+    tune(spark)
+    requests = spark.read.schema(SCHEMAS["chunk_requests"]).parquet(f"{folder}/chunk_requests.parquet")
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
+    datasets = spark.read.schema(SCHEMAS["datasets"]).parquet(f"{folder}/datasets.parquet")
+    return lookup_chunks(requests, chunks, patients, datasets)
 
 
 def selection_size(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's usual selections in examples, pages and mini-batches."""
-    chunks, patients = read_tables(spark, folder, "data_chunks", "patients")
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
     return selection_sizes(chunks, patients, SELECTIONS, PAGE_SIZE, PATIENT_BATCH_SIZE)
 
 
 def page_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of the training selection over all patients, with a shuffled reading order."""
-    return page_index(select_chunks(_chunks(spark, folder)))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return page_index(select_chunks(chunks))
 
 
 def export_patient_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Export each patient's examples in shuffled pages and batches, and show where each one went."""
-    examples = exports.export_patient_batches(_chunks(spark, folder), scratch_folder(spark, "batches"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    examples = exports.export_patient_batches(chunks, scratch_folder(spark, "batches"))
     place = ("page", "page_offset", "ordinal", "batch")
-    return examples.selectExpr("id", "patient_id", "seizure_state", "data_type", "size(`values`) AS n_values", *place)
+    return examples.select("id", "patient_id", "seizure_state", "data_type", F.size("values").alias("n_values"), *place)
 
 
 def export_token_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Export all examples as batches of byte tokens, and give each batch's size and checksums."""
-    examples = exports.export_token_batches(_chunks(spark, folder), scratch_folder(spark, "tokens"))
-    measures = exprs(
-        "int(count(*)) AS n_examples",
-        "min(id) AS first_id",
-        "max(id) AS last_id",
-        f"int(count_if(label = {PREICTAL})) AS n_preictal",
-        "sum(n_values) AS n_tokens",
-        "coalesce(sum(bigint(value_sum)), 0) AS token_sum",
-        "coalesce(sum(bigint(ramp_sum)), 0) AS ramp_sum",
-    )
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    examples = exports.export_token_batches(chunks, scratch_folder(spark, "tokens"))
+    measures = [
+        F.count("*").cast("int").alias("n_examples"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.count_if(F.col("label") == PREICTAL).cast("int").alias("n_preictal"),
+        F.sum("n_values").alias("n_tokens"),
+        F.coalesce(F.sum(F.col("value_sum").cast("long")), F.lit(0)).alias("token_sum"),
+        F.coalesce(F.sum(F.col("ramp_sum").cast("long")), F.lit(0)).alias("ramp_sum"),
+    ]
     return with_statistics(examples, "value_sum", "ramp_sum", of="tokens").groupBy("batch").agg(*measures)
 
 
 def transform_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Export the training examples standardized, and describe each."""
-    examples = exports.export_transformed(_chunks(spark, folder), scratch_folder(spark, "examples"), STANDARDIZE)
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    examples = exports.export_transformed(chunks, scratch_folder(spark, "examples"), STANDARDIZE)
     return with_statistics(examples, "min_value", "max_value", "line_length", of="values").drop("n_nonfinite")
 
 
 def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the packed payloads into a table of arrays, and describe each or say why it was set aside."""
-    decoded, quarantined = exports.export_decoded(_chunks(spark, folder), scratch_folder(spark, "decoded"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    decoded, quarantined = exports.export_decoded(chunks, scratch_folder(spark, "decoded"))
     measures = ("first_value", "last_value", "min_value", "max_value", "ramp_sum")
-    described = with_statistics(decoded.selectExpr("id", "'ok' AS status", "`values`"), *measures, of="values")
+    described = with_statistics(decoded.select("id", F.lit("ok").alias("status"), "values"), *measures, of="values")
     return described.unionByName(quarantined.select("id", "status"), allowMissingColumns=True)
 
 
 def rewindow_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Export five-second chunks made from the stored one-second chunks."""
-    longer = windows.rewindow_chunks(_chunks(spark, folder), LONG_WINDOW_SEC, LEGACY_VALUES * VALUE_BYTES)
-    return write_table(longer, scratch_folder(spark, "windows"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    longer = windows.rewindow_chunks(chunks, LONG_WINDOW_SEC, LEGACY_VALUES * VALUE_BYTES)
+    output = scratch_folder(spark, "windows")
+    longer.write.parquet(output)
+    return spark.read.parquet(output)

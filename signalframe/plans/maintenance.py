@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
 from signalframe.jobs import erasure, maintenance
 from signalframe.operators import selection
 from signalframe.operators.legacy import PLACE
@@ -15,9 +14,9 @@ from signalframe.operators.selection import listed_patients
 from signalframe.operators.summary import table_extents
 from signalframe.operators.windows import POSITION
 from signalframe.plans import working_store
-from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_STATE_TYPE, BY_TYPE, STORE_TABLES
-from signalframe.session import scratch_folder
-from signalframe.sources.snapshot import Snapshot, read_tables
+from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_STATE_TYPE, BY_TYPE, SCHEMAS, STORE_TABLES
+from signalframe.session import scratch_folder, tune
+from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
 
 
@@ -30,19 +29,25 @@ def reopen_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def patients_with_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogued patients who hold chunks."""
-    return selection.patients_with_chunks(*read_tables(spark, folder, "patients", "data_chunks"))
+    tune(spark)
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return selection.patients_with_chunks(patients, chunks)
 
 
 def patients_outside_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogued patients who hold chunks but are not on the list `keep`."""
-    patients, chunks, lists = read_tables(spark, folder, "patients", "data_chunks", "patient_lists")
+    tune(spark)
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    lists = spark.read.schema(SCHEMAS["patient_lists"]).parquet(f"{folder}/patient_lists.parquet")
     return selection.patients_outside_cohort(patients, chunks, listed_patients(lists, "keep"))
 
 
 def _rows_per_patient(**tables: DataFrame) -> DataFrame:
     """For every `patient_id`, null included, one column per table with its number of rows."""
-    tagged = (rows.selectExpr("patient_id", f"'{name}' AS source") for name, rows in tables.items())
-    counts = exprs(*(f"count_if(source = '{name}') AS {name}" for name in tables))
+    tagged = (rows.select("patient_id", F.lit(name).alias("source")) for name, rows in tables.items())
+    counts = [F.count_if(F.col("source") == name).alias(name) for name in tables]
     return reduce(DataFrame.union, tagged).groupBy("patient_id").agg(*counts)
 
 
@@ -59,8 +64,8 @@ def delete_patient_chunks(spark: SparkSession, folder: str) -> DataFrame:
         n_samples=store.read("samples").withColumnRenamed("pat_id", "patient_id"),
         n_seizures=store.read("seizures").withColumnRenamed("pat_id", "patient_id"),
     )
-    return counts.where("n_listed + n_before > 0").selectExpr(
-        "patient_id", "n_listed > 0 AS listed", "n_before", "n_after", "n_samples", "n_seizures"
+    return counts.where(F.col("n_listed") + F.col("n_before") > 0).select(
+        "patient_id", (F.col("n_listed") > 0).alias("listed"), "n_before", "n_after", "n_samples", "n_seizures"
     )
 
 
@@ -70,17 +75,26 @@ def prune_to_cohort(spark: SparkSession, folder: str) -> DataFrame:
     store = working_store(snapshot, copy=["data_chunks", "patients"], layout=BY_PATIENT)
     pruned, _ = erasure.prune_to_cohort(store, listed_patients(snapshot.read("patient_lists"), "keep"))
     before = snapshot.read("data_chunks")
-    sizes = before.groupBy("patient_id").agg(F.expr("coalesce(sum(length(data)), 0) AS freed"))
+    sizes = before.groupBy("patient_id").agg(F.coalesce(F.sum(F.length("data")), F.lit(0)).alias("freed"))
     counts = _rows_per_patient(n_before=before, n_after=store.read("data_chunks"))
-    return counts.join(sizes.join(pruned, "patient_id", "semi"), "patient_id", "left").selectExpr(
-        "patient_id", "freed IS NOT NULL AS pruned", "n_before", "n_after", "coalesce(freed, 0) AS bytes_freed"
+    return counts.join(sizes.join(pruned, "patient_id", "semi"), "patient_id", "left").select(
+        "patient_id",
+        F.col("freed").isNotNull().alias("pruned"),
+        "n_before",
+        "n_after",
+        F.coalesce("freed", F.lit(0)).alias("bytes_freed"),
     )
 
 
 def _deletion_report(before: Snapshot, after: Store) -> DataFrame:
-    counted = table_extents(before).selectExpr("table_name", "n_rows AS n_before")
-    return counted.join(table_extents(after), "table_name").selectExpr(
-        "table_name", "n_before", "n_before - n_rows AS n_deleted", "n_rows AS n_after", "min_id", "max_id"
+    counted = table_extents(before).select("table_name", F.col("n_rows").alias("n_before"))
+    return counted.join(table_extents(after), "table_name").select(
+        "table_name",
+        "n_before",
+        (F.col("n_before") - F.col("n_rows")).alias("n_deleted"),
+        F.col("n_rows").alias("n_after"),
+        "min_id",
+        "max_id",
     )
 
 
@@ -127,7 +141,7 @@ def relabel_chunks(spark: SparkSession, folder: str) -> DataFrame:
     store = working_store(Snapshot(spark, folder), copy=["data_chunks", "seizures"], layout=BY_PATIENT)
     changed = maintenance.relabel_chunks(store).select("id", "old_state")
     stored = store.read("data_chunks").join(changed, "id")
-    return stored.selectExpr("id", "patient_id", "old_state", "seizure_state AS new_state")
+    return stored.select("id", "patient_id", "old_state", F.col("seizure_state").alias("new_state"))
 
 
 def drop_rerun_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,9 +155,13 @@ def trace_legacy_chunks(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = working_store(snapshot, copy=["data_chunks", "samples"], layout=BY_PATIENT)
     maintenance.trace_legacy_chunks(store)
-    old = store.read("data_chunks").join(snapshot.read("data_chunks").where("sample_id IS NULL"), "id", "semi")
-    status = "CASE WHEN patient_id IS NULL THEN 'no_patient' WHEN sample_id IS NULL THEN 'mismatch' ELSE 'traced' END"
-    return old.selectExpr("id", "patient_id", f"{status} AS status", *PLACE)
+    old = store.read("data_chunks").join(snapshot.read("data_chunks").where(F.col("sample_id").isNull()), "id", "semi")
+    status = (
+        F.when(F.col("patient_id").isNull(), "no_patient")
+        .when(F.col("sample_id").isNull(), "mismatch")
+        .otherwise("traced")
+    )
+    return old.select("id", "patient_id", status.alias("status"), *PLACE)
 
 
 def unmix_legacy_chunks(spark: SparkSession, folder: str) -> DataFrame:

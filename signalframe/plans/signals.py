@@ -3,8 +3,9 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
+from signalframe.functions import div
 from signalframe.functions.payloads import VALUE_BYTES
 from signalframe.jobs import signals as jobs
 from signalframe.jobs.erasure import erase_patients
@@ -14,10 +15,10 @@ from signalframe.operators.profiles import with_statistics
 from signalframe.operators.recordings import SignalSettings
 from signalframe.operators.selection import of_patients
 from signalframe.plans import working_store
-from signalframe.schemas import BY_PATIENT, ICTAL, PREICTAL, STORE_TABLES
-from signalframe.session import scratch_folder
-from signalframe.sources.filesystem import scratch_table, write_table
-from signalframe.sources.snapshot import Snapshot, read_tables
+from signalframe.schemas import BY_PATIENT, ICTAL, PREICTAL, SCHEMAS, STORE_TABLES
+from signalframe.session import scratch_folder, tune
+from signalframe.sources.filesystem import scratch_table
+from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
 
 SLOW_SIGNED_WINDOWS = SignalSettings(rate_hz=64, window_sec=2, horizon_sec=1800, signed=True)
@@ -36,35 +37,54 @@ def error_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_signal_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered binary file's size against the size that the catalog implies."""
-    return recordings.audit_signal_files(*read_tables(spark, folder, "signal_files", "samples"))
+    tune(spark)
+    signal_files = spark.read.schema(SCHEMAS["signal_files"]).parquet(f"{folder}/signal_files.parquet")
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    return recordings.audit_signal_files(signal_files, samples)
 
 
 def read_signal(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading of every decodable recording. The undecodable ones are written to a report."""
-    tables = read_tables(spark, folder, "samples", "signal_files")
-    recordings.undecodable_recordings(*tables).write.parquet(scratch_folder(spark, "undecodable"))
-    return signals.read_signal(*tables)
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    signal_files = spark.read.schema(SCHEMAS["signal_files"]).parquet(f"{folder}/signal_files.parquet")
+    recordings.undecodable_recordings(samples, signal_files).write.parquet(scratch_folder(spark, "undecodable"))
+    return signals.read_signal(samples, signal_files)
 
 
 def profile_signed_signal(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's range as signed, calibrated values, and its crossings of the sign boundary."""
-    return signals.profile_signed_signal(*read_tables(spark, folder, "samples", "signal_files"))
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    signal_files = spark.read.schema(SCHEMAS["signal_files"]).parquet(f"{folder}/signal_files.parquet")
+    return signals.profile_signed_signal(samples, signal_files)
 
 
 def decimate_signal(spark: SparkSession, folder: str) -> DataFrame:
     """Every recording downsampled to 256 Hz."""
-    return signals.decimate_signal(*read_tables(spark, folder, "samples", "signal_files"))
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    signal_files = spark.read.schema(SCHEMAS["signal_files"]).parquet(f"{folder}/signal_files.parquet")
+    return signals.decimate_signal(samples, signal_files)
 
 
 def normalize_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Every recording at 256 Hz with each frame scaled to unit norm: the values that chunks are cut from."""
-    return signals.decimate_signal(*read_tables(spark, folder, "samples", "signal_files"), normalize=True)
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    signal_files = spark.read.schema(SCHEMAS["signal_files"]).parquet(f"{folder}/signal_files.parquet")
+    return signals.decimate_signal(samples, signal_files, normalize=True)
 
 
 def encode_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Export unfiltered recordings as packed one-second, one-channel chunks."""
-    windows = signals.window_signal(*read_tables(spark, folder, "samples", "signal_files"))
-    return write_table(windows, scratch_folder(spark, "exchange"))
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    signal_files = spark.read.schema(SCHEMAS["signal_files"]).parquet(f"{folder}/signal_files.parquet")
+    windows = signals.window_signal(samples, signal_files)
+    output = scratch_folder(spark, "exchange")
+    windows.write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def _ingested(spark: SparkSession, folder: str, settings: SignalSettings) -> DataFrame:
@@ -72,9 +92,10 @@ def _ingested(spark: SparkSession, folder: str, settings: SignalSettings) -> Dat
     store = working_store(snapshot)
     jobs.load_signals(store, snapshot, settings, catalog=snapshot)
     described = with_statistics(store.read("data_chunks"), "first_value", "value_sum", "ramp_sum")
-    return attach_electrodes(described, snapshot.read("samples")).selectExpr(
-        *("sample_id", "chunk_index", "channel_index", "id", "patient_id", "electrode", "chunk_start_ts"),
-        *("seizure_state", "data_type", "n_values", "first_value", "value_sum / n_values AS mean_value", "ramp_sum"),
+    place = "sample_id", "chunk_index", "channel_index", "id", "patient_id", "electrode", "chunk_start_ts"
+    mean_value = (F.col("value_sum") / F.col("n_values")).alias("mean_value")
+    return attach_electrodes(described, snapshot.read("samples")).select(
+        *place, "seizure_state", "data_type", "n_values", "first_value", mean_value, "ramp_sum"
     )
 
 
@@ -93,12 +114,12 @@ def resume_signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
     report = jobs.load_signals(store, snapshot)
-    measures = exprs(
-        "count(*) AS n_chunks",
-        f"count_if(seizure_state = {ICTAL}) AS n_ictal",
-        f"count_if(seizure_state = {PREICTAL}) AS n_preictal",
-        "min(id) AS first_id",
-    )
+    measures = [
+        F.count("*").alias("n_chunks"),
+        F.count_if(F.col("seizure_state") == ICTAL).alias("n_ictal"),
+        F.count_if(F.col("seizure_state") == PREICTAL).alias("n_preictal"),
+        F.min("id").alias("first_id"),
+    ]
     stored = store.read("data_chunks").groupBy("sample_id").agg(*measures)
     counted = report.select("sample_id", "patient_id", "action").join(stored, "sample_id", "left")
     return counted.fillna(0, ["n_chunks", "n_ictal", "n_preictal"])
@@ -108,11 +129,16 @@ def replace_patient_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the delivered patients into a copy of the chunk table, and count what it then holds."""
     snapshot = Snapshot(spark, folder)
     store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
-    reloaded = jobs.load_signals(store, snapshot, replace=True).selectExpr("patient_id", "true AS reloaded").distinct()
+    reloaded = (
+        jobs.load_signals(store, snapshot, replace=True).select("patient_id", F.lit(True).alias("reloaded")).distinct()
+    )
     keys = ["patient_id", "seizure_state", "data_type"]
-    measures = exprs("count(*) AS n_chunks", f"coalesce(sum(length(data) div {VALUE_BYTES}), 0) AS n_values")
+    measures = [
+        F.count("*").alias("n_chunks"),
+        F.coalesce(F.sum(div(F.length("data"), VALUE_BYTES)), F.lit(0)).alias("n_values"),
+    ]
     stored = store.read("data_chunks").groupBy(*keys).agg(*measures).join(reloaded, "patient_id", "left")
-    return stored.selectExpr(*keys, "reloaded IS NOT NULL AS replaced", "n_chunks", "n_values")
+    return stored.select(*keys, F.col("reloaded").isNotNull().alias("replaced"), "n_chunks", "n_values")
 
 
 def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,18 +154,22 @@ def extend_store(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = working_store(snapshot, copy=STORE_TABLES, layout=BY_PATIENT)
     last_ids = {name: store.max_id(name) for name in _NUMBERED_TABLES}
-    newest = [snapshot.read(name).where(f"id = {last_ids[name]}").select(key) for name, key in _NUMBERED_TABLES.items()]
+    newest = [
+        snapshot.read(name).where(F.col("id") == last_ids[name]).select(key) for name, key in _NUMBERED_TABLES.items()
+    ]
     erased = scratch_table(reduce(DataFrame.union, newest).toDF("patient_id"))
     erase_patients(store, erased)
-    known = of_patients(snapshot.read("patients").selectExpr("id AS patient_id"), erased)
+    known = of_patients(snapshot.read("patients").select(F.col("id").alias("patient_id")), erased)
     jobs.extend_store(spark, snapshot, store.location, exclude=known)
     extended = Store.open(spark, store.location)
 
     def staged(name: str) -> DataFrame:
-        columns = f"'{name}' AS table_name", f"{_NUMBERED_TABLES[name]} AS patient_id", "id"
-        final = extended.read(name).selectExpr(*columns, f"if(id > {last_ids[name]}, 'added', 'kept') AS stage")
-        return final.union(snapshot.read(name).selectExpr(*columns, "'before'"))
+        columns = F.lit(name).alias("table_name"), F.col(_NUMBERED_TABLES[name]).alias("patient_id"), "id"
+        final = extended.read(name).select(
+            *columns, F.when(F.col("id") > last_ids[name], "added").otherwise("kept").alias("stage")
+        )
+        return final.union(snapshot.read(name).select(*columns, F.lit("before")))
 
-    counts = (f"count_if(stage = '{stage}') AS n_{stage}" for stage in ("before", "kept", "added"))
+    counts = (F.count_if(F.col("stage") == stage).alias(f"n_{stage}") for stage in ("before", "kept", "added"))
     rows = reduce(DataFrame.union, map(staged, _NUMBERED_TABLES)).groupBy("table_name", "patient_id")
-    return rows.agg(*exprs(*counts, "min(id) FILTER (WHERE stage = 'added') AS first_new_id"))
+    return rows.agg(*counts, F.min(F.when(F.col("stage") == "added", F.col("id"))).alias("first_new_id"))

@@ -1,8 +1,8 @@
 """The streaming jobs, fed with the snapshot's tables over several arrivals and restarts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
 from signalframe.operators.profiles import with_statistics
 from signalframe.plans import working_store
 from signalframe.schemas import BY_PATIENT, CATALOG_TABLES, ICTAL, NONE, PREICTAL
@@ -26,7 +26,11 @@ def stream_seizure_lists(spark: SparkSession, folder: str) -> DataFrame:
     store = working_store(snapshot, copy=["seizures"])
     last_id = store.max_id("seizures")
     replay(collect_seizures, store, seizure_lists=snapshot.read("seizure_lists"))
-    return store.read("seizures").where(f"id > {last_id}L").selectExpr("pat_id AS patient_id", "onset_ts", "offset_ts")
+    return (
+        store.read("seizures")
+        .where(F.col("id") > last_id)
+        .select(F.col("pat_id").alias("patient_id"), "onset_ts", "offset_ts")
+    )
 
 
 def stream_pair_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +55,8 @@ def stream_signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store = working_store(snapshot, copy=CATALOG_TABLES, layout=BY_PATIENT)
     replay(ingest_arrivals, store, signal_files=snapshot.read("signal_files"))
     states = {"n_none": NONE, "n_ictal": ICTAL, "n_preictal": PREICTAL}
-    counts = (f"count_if(seizure_state = {state}) AS {name}" for name, state in states.items())
-    measures = exprs(*counts, "sum(value_sum) / sum(n_values) AS mean_value")
+    counts = (F.count_if(F.col("seizure_state") == state).alias(name) for name, state in states.items())
+    measures = [*counts, (F.sum("value_sum") / F.sum("n_values")).alias("mean_value")]
     stored = with_statistics(store.read("data_chunks"), "value_sum").groupBy("sample_id").agg(*measures)
     report = store.read("load_report").select("sample_id", "patient_id", "fault")
     return report.join(stored, "sample_id", "left").fillna(0, list(states))
@@ -71,4 +75,4 @@ def stream_late_annotations(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store, chunks = working_store(snapshot), snapshot.read("data_chunks").drop("data")
     replay(label_arrivals, store, data_chunks=chunks, seizures=snapshot.read("seizures"))
-    return store.read("chunk_labels").selectExpr("id", "patient_id", "state AS final_state")
+    return store.read("chunk_labels").select("id", "patient_id", F.col("state").alias("final_state"))

@@ -3,49 +3,73 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.operators import integrity, profiles, summary
-from signalframe.sources.snapshot import Snapshot, read_tables
+from signalframe.schemas import SCHEMAS
+from signalframe.session import tune
+from signalframe.sources.snapshot import Snapshot
 
 PERCENTS = (1, 25, 50, 75, 99)
 
 
 def chunk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many chunks of each signal type and seizure state every patient has."""
-    return summary.chunk_summary(*read_tables(spark, folder, "data_chunks", "patients", "datasets"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
+    datasets = spark.read.schema(SCHEMAS["datasets"]).parquet(f"{folder}/datasets.parquet")
+    return summary.chunk_summary(chunks, patients, datasets)
 
 
 def chunk_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of patients, chunks and groups per patient, per dataset and overall."""
-    return summary.chunk_totals(*read_tables(spark, folder, "data_chunks", "patients", "datasets"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
+    datasets = spark.read.schema(SCHEMAS["datasets"]).parquet(f"{folder}/datasets.parquet")
+    return summary.chunk_totals(chunks, patients, datasets)
 
 
 def patient_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many patients every dataset has."""
-    return summary.patient_counts(*read_tables(spark, folder, "patients", "datasets"))
+    tune(spark)
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
+    datasets = spark.read.schema(SCHEMAS["datasets"]).parquet(f"{folder}/datasets.parquet")
+    return summary.patient_counts(patients, datasets)
 
 
 def seizure_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many seizures every patient has, with and without repeats."""
-    return summary.seizure_counts(*read_tables(spark, folder, "patients", "seizures"))
+    tune(spark)
+    patients = spark.read.schema(SCHEMAS["patients"]).parquet(f"{folder}/patients.parquet")
+    seizures = spark.read.schema(SCHEMAS["seizures"]).parquet(f"{folder}/seizures.parquet")
+    return summary.seizure_counts(patients, seizures)
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each state, per patient and overall."""
-    return summary.class_balance(*read_tables(spark, folder, "data_chunks"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return summary.class_balance(chunks)
 
 
 def payload_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Broken payloads, flat lines and value ranges per patient, type and state."""
-    return profiles.payload_profile(*read_tables(spark, folder, "data_chunks"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return profiles.payload_profile(chunks)
 
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated distribution of stored values per type and state."""
-    return profiles.value_quantiles(*read_tables(spark, folder, "data_chunks"), PERCENTS)
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return profiles.value_quantiles(chunks, PERCENTS)
 
 
 def approx_distinct_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated patients, recordings and recorded seconds behind each class."""
-    return profiles.distinct_estimates(*read_tables(spark, folder, "data_chunks"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return profiles.distinct_estimates(chunks)
 
 
 def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,4 +79,7 @@ def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Each recording's stored chunks against those that its header promises."""
-    return integrity.reconcile_chunks(*read_tables(spark, folder, "samples", "data_chunks"))
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return integrity.reconcile_chunks(samples, chunks)

@@ -3,61 +3,92 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.operators import labels, timeline
-from signalframe.sources.snapshot import read_tables
+from signalframe.schemas import SCHEMAS
+from signalframe.session import tune
 
 CANDIDATE_HORIZONS_SEC = (300, 900, 1800, 3600, 7200)
 
 
 def match_ictal(spark: SparkSession, folder: str) -> DataFrame:
     """The chunks that touch a seizure, and which."""
-    return labels.match_ictal(*read_tables(spark, folder, "data_chunks", "seizures"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    seizures = spark.read.schema(SCHEMAS["seizures"]).parquet(f"{folder}/seizures.parquet")
+    return labels.match_ictal(chunks, seizures)
 
 
 def match_preictal(spark: SparkSession, folder: str) -> DataFrame:
     """The chunks in the hour before a seizure, and the time left until it."""
-    return labels.match_preictal(*read_tables(spark, folder, "data_chunks", "seizures"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    seizures = spark.read.schema(SCHEMAS["seizures"]).parquet(f"{folder}/seizures.parquet")
+    return labels.match_preictal(chunks, seizures)
 
 
 def label_seizure_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each recording's seconds by state, known from the catalog before any signal is loaded."""
-    return labels.count_window_states(*read_tables(spark, folder, "samples", "seizures"))
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    seizures = spark.read.schema(SCHEMAS["seizures"]).parquet(f"{folder}/seizures.parquet")
+    return labels.count_window_states(samples, seizures)
 
 
 def horizon_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's class sizes under horizons from five minutes to two hours."""
-    return labels.horizon_sweep(*read_tables(spark, folder, "data_chunks", "seizures"), CANDIDATE_HORIZONS_SEC)
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    seizures = spark.read.schema(SCHEMAS["seizures"]).parquet(f"{folder}/seizures.parquet")
+    return labels.horizon_sweep(chunks, seizures, CANDIDATE_HORIZONS_SEC)
 
 
 def mixed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The chunks whose second straddles a change of state."""
-    return labels.mixed_windows(*read_tables(spark, folder, "data_chunks", "seizures"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    seizures = spark.read.schema(SCHEMAS["seizures"]).parquet(f"{folder}/seizures.parquet")
+    return labels.mixed_windows(chunks, seizures)
 
 
 def patient_seizures(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's seizures in onset order."""
-    return timeline.patient_seizures(*read_tables(spark, folder, "seizures"))
+    tune(spark)
+    seizures = spark.read.schema(SCHEMAS["seizures"]).parquet(f"{folder}/seizures.parquet")
+    return timeline.patient_seizures(seizures)
 
 
 def patient_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's recordings in time order."""
-    return timeline.patient_samples(*read_tables(spark, folder, "samples"))
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    return timeline.patient_samples(samples)
 
 
 def recording_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage, gaps and overlaps of each run of consecutive files."""
-    return timeline.recording_continuity(*read_tables(spark, folder, "samples"))
+    tune(spark)
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    return timeline.recording_continuity(samples)
 
 
 def locate_seizures(spark: SparkSession, folder: str) -> DataFrame:
     """The file and frame in which each seizure begins."""
-    return timeline.locate_seizures(*read_tables(spark, folder, "seizures", "samples"))
+    tune(spark)
+    seizures = spark.read.schema(SCHEMAS["seizures"]).parquet(f"{folder}/seizures.parquet")
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    return timeline.locate_seizures(seizures, samples)
 
 
 def preictal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the hour before each seizure is recorded and loaded."""
-    return timeline.preictal_coverage(*read_tables(spark, folder, "seizures", "samples", "data_chunks"))
+    tune(spark)
+    seizures = spark.read.schema(SCHEMAS["seizures"]).parquet(f"{folder}/seizures.parquet")
+    samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return timeline.preictal_coverage(seizures, samples, chunks)
 
 
 def state_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's unbroken stretches of one stored state."""
-    return timeline.state_episodes(*read_tables(spark, folder, "data_chunks"))
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return timeline.state_episodes(chunks)

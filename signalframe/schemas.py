@@ -146,3 +146,7 @@ BY_PATIENT_STATE_TYPE = ("patient_id", "seizure_state", "data_type")
 def ddl(columns: Columns) -> str:
     """The schema as Spark's readers take it."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+# Reading with a declared schema spares Spark a look at the files before it can plan.
+SCHEMAS = {name: ddl(columns) for name, columns in {**STORE_TABLES, **INPUT_TABLES}.items()}

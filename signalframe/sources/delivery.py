@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.session import tune
 from signalframe.sources.filesystem import Folder
@@ -42,4 +43,4 @@ def with_size(signal_files: DataFrame) -> DataFrame:
     """Signal files of either kind with `n_bytes`, which is null for a file that could not be read."""
     if "n_bytes" in signal_files.columns:
         return signal_files
-    return signal_files.selectExpr("*", "CAST(length(content) AS bigint) AS n_bytes")
+    return signal_files.select("*", F.length("content").cast("long").alias("n_bytes"))

@@ -1,8 +1,9 @@
 """Reading only the part of a large table that some keys point to."""
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.joins import fits_broadcast, join_lookup
@@ -16,12 +17,12 @@ MAX_FILTER_WORDS = 1 << 22
 _KEYS_PER_WORD = 4
 
 
-def one_of(column: str, values: Iterable[int] | None) -> str:
-    """SQL that matches the listed integers. No list matches every row, and an empty list none."""
+def one_of(column: str, values: Iterable[int] | None) -> Column:
+    """Whether a column holds one of the listed integers. No list matches every row, and an empty list none."""
     if values is None:
-        return "true"
-    listed = ", ".join(str(value) for value in sorted({int(value) for value in values}))
-    return f"{column} IN ({listed})" if listed else "false"
+        return F.lit(True)
+    listed = sorted({int(value) for value in values})
+    return F.col(column).isin(listed) if listed else F.lit(False)
 
 
 class BloomFilter:
@@ -33,14 +34,16 @@ class BloomFilter:
 
     def __init__(self, keys: DataFrame):
         n_words = min(keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-        hashed = f"xxhash64({', '.join(f'CAST({column} AS {kind})' for column, kind in keys.dtypes)})"
-        self._word = f"shiftrightunsigned({hashed}, 24) % {n_words}"
-        self._bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
-        words = keys.groupBy(F.expr(f"{self._word} AS _word")).agg(F.expr(f"bit_or({self._bits}) AS _set"))
+        hashed = F.xxhash64(*(F.col(column).cast(kind) for column, kind in keys.dtypes))
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        self._word, self._bits = F.shiftrightunsigned(hashed, 24) % n_words, reduce(lambda a, b: a.bitwiseOR(b), bits)
+        words = keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_set"))
         self._words = F.broadcast(scratch_table(words))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self._words, F.expr(f"_word = {self._word} AND (({self._bits}) & ~_set) = 0"), how)
+        all_set = self._bits.bitwiseAND(F.bitwise_not("_set")) == 0
+        return rows.join(self._words, (F.col("_word") == self._word) & all_set, how)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """Every row that has one of the keys, and a few that do not."""
@@ -67,19 +70,19 @@ class Keys:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         spread_by = "id" if "id" in rows.columns else rows.columns[-1]
-        return join_lookup(rows, self._keys, self._keys.columns, how, spread_by).selectExpr(*rows.columns)
+        return join_lookup(rows, self._keys, self._keys.columns, how, spread_by).select(*rows.columns)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return rows.where(self._filter) if self._filter else self._join(rows, "semi")
+        return self._join(rows, "semi") if self._filter is None else rows.where(self._filter)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
-        return rows.where(f"({self._filter}) IS NOT TRUE") if self._filter else self._join(rows, "anti")
+        return self._join(rows, "anti") if self._filter is None else rows.where(~self._filter.eqNullSafe(True))
 
     def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and the rest. Neither is shuffled, however many the keys are."""
-        if self._filter or fits_broadcast(self._keys):
+        if self._filter is not None or fits_broadcast(self._keys):
             return self.keep(rows), self.drop(rows)
         sieve = BloomFilter(self._keys)
         return sieve.candidates(rows), sieve.others(rows)

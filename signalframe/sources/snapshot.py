@@ -4,7 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.schemas import INPUT_TABLES, STORE_TABLES, ddl
+from signalframe.schemas import SCHEMAS
 from signalframe.session import tune
 
 
@@ -25,10 +25,4 @@ class Snapshot:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl({**STORE_TABLES, **INPUT_TABLES}[name])).parquet(self.location(name))
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several tables of the snapshot in `folder`."""
-    snapshot = Snapshot(spark, folder)
-    return [snapshot.read(name) for name in names]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))

@@ -21,6 +21,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.schemas import BY_PATIENT_STATE_TYPE, SIDE_LAYOUTS, SIDE_TABLES, STORE_TABLES, Columns, ddl
 from signalframe.session import in_parallel, local_rows, tune
@@ -63,10 +64,10 @@ class Table:
 
     def scan(self, spark: SparkSession, location: str) -> DataFrame:
         if not self.partitions:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.columns.items())
-            return spark.sql(f"SELECT {nulls} WHERE false")
+            nulls = (F.lit(None).cast(kind).alias(column) for column, kind in self.columns.items())
+            return spark.range(0).select(*nulls).limit(0)
         reader = spark.read.schema(ddl(self.columns)).option("basePath", f"{location}/{self.name}")
-        return reader.parquet(*(f"{location}/{folder}" for folder in self.folders)).selectExpr(*self.columns)
+        return reader.parquet(*(f"{location}/{folder}" for folder in self.folders)).select(*self.columns)
 
 
 def _part_of(folder: str) -> str:
@@ -172,12 +173,12 @@ class Store:
         table = self._tables[name]
         column, listed = table.partition_by[0], [{"value": folder.partition("=")[2]} for folder in table.partitions]
         values = local_rows(self.spark, listed, "value string")
-        return values.selectExpr(f"CAST(nullif(value, '{_NULL_PARTITION}') AS {table.columns[column]}) AS {column}")
+        return values.select(F.nullif("value", F.lit(_NULL_PARTITION)).cast(table.columns[column]).alias(column))
 
     def partitions_of(self, name: str, rows: DataFrame) -> list:
         """The partitions of the table to which these rows belong, as `read` and `Change.overwrite` take them."""
         layout = self.layout(name)
-        return [row[0] for row in rows.selectExpr(layout[0] if layout else "true").distinct().collect()]
+        return [row[0] for row in rows.select(layout[0] if layout else F.lit(True)).distinct().collect()]
 
     def check_schemas(self) -> None:
         """Raise unless the files of the five tables hold the declared columns and types."""
@@ -248,7 +249,7 @@ class Store:
         self._own_versions.add(version)
 
     def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> Written:
-        rows = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()))
+        rows = rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in table.columns.items()))
         if table.partition_by:
             # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
             order = [*table.partition_by, *table.columns.keys() & {"id"}]
@@ -265,7 +266,7 @@ class Store:
         if table.name not in STORE_TABLES:
             return written
         added = self._scan(replace(table, partitions=dict.fromkeys(written.partitions, [written.part])))
-        n_rows, highest = added.selectExpr("count(*)", "max(id)").first()
+        n_rows, highest = added.select(F.count("*"), F.max("id")).first()
         return replace(written, highest_id=highest) if n_rows else Written()
 
     def _remove_own_obsolete(self, before: set[str]) -> None:

@@ -107,7 +107,7 @@ def read_files(files: DataFrame) -> DataFrame:
 
 def read_text_files(files: DataFrame) -> DataFrame:
     """Like `read_files`, with `content` as UTF-8 text."""
-    return read_files(files).withColumn("content", F.expr("make_valid_utf8(CAST(content AS string))"))
+    return read_files(files).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def write_files(pieces: DataFrame, location: str) -> None:

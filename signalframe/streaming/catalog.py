@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from signalframe.functions import exprs
 from signalframe.functions.times import micros_between
 from signalframe.jobs.catalog import add_seizures, merge_delivery
 from signalframe.operators.headers import accepted_headers, parse_headers, rejected_headers
@@ -23,27 +22,27 @@ _FOLDER_GROUPS = 64
 
 def follow_delivery(header_files: DataFrame, seizure_lists: DataFrame, store: Store) -> DataStreamWriter:
     """Merge whatever arrives into the catalog by the rules of `load_catalog`, patients and datasets included."""
-    files = header_files.selectExpr("*", "true AS is_header").union(seizure_lists.selectExpr("*", "false"))
+    files = header_files.select("*", F.lit(True).alias("is_header")).union(seizure_lists.select("*", F.lit(False)))
 
     def apply(batch: DataFrame, change: Change) -> None:
-        merge_delivery(store, change, batch.where("is_header"), batch.where("NOT is_header"))
+        merge_delivery(store, change, batch.where(F.col("is_header")), batch.where(~F.col("is_header")))
 
     return into_store(files, store, "catalog", apply)
 
 
 def _progress(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored progress of the parsed headers' patients, brought up to date."""
-    arrived = parsed.withColumn("accepted", F.expr("size(problems) = 0")).selectExpr(
+    arrived = parsed.withColumn("accepted", F.size("problems") == 0).select(
         "patient_id",
-        "int(accepted) AS n_accepted",
-        "int(NOT accepted) AS n_rejected",
-        "if(accepted, duration_in_sec, 0) AS recorded_sec",
-        "if(accepted, start_ts, NULL) AS first_start_ts",
-        "if(accepted, start_ts, NULL) AS last_start_ts",
+        F.col("accepted").cast("int").alias("n_accepted"),
+        (~F.col("accepted")).cast("int").alias("n_rejected"),
+        F.when(F.col("accepted"), F.col("duration_in_sec")).otherwise(0).alias("recorded_sec"),
+        F.when(F.col("accepted"), F.col("start_ts")).alias("first_start_ts"),
+        F.when(F.col("accepted"), F.col("start_ts")).alias("last_start_ts"),
     )
     earlier = Keys(parsed.select("patient_id")).keep(stored)
-    sums = (f"sum({name}) AS {name}" for name in ("n_accepted", "n_rejected", "recorded_sec"))
-    totals = exprs(*sums, "min(first_start_ts) AS first_start_ts", "max(last_start_ts) AS last_start_ts")
+    sums = (F.sum(name).alias(name) for name in ("n_accepted", "n_rejected", "recorded_sec"))
+    totals = [*sums, F.min("first_start_ts").alias("first_start_ts"), F.max("last_start_ts").alias("last_start_ts")]
     return earlier.unionByName(arrived).groupBy("patient_id").agg(*totals)
 
 
@@ -72,9 +71,9 @@ def collect_seizures(seizure_lists: DataFrame, store: Store) -> DataStreamWriter
 
     def apply(files: DataFrame, change: Change) -> None:
         lines = materialize(parse_seizure_lines(placed_lists(files)))
-        first_line = F.expr("min(struct(path, line_no, onset_sample, offset_sample)) AS line")
-        distinct = accepted_seizures(lines).groupBy(*interval).agg(first_line).selectExpr(*interval, "line.*")
-        stored = Keys(lines.selectExpr("patient_id AS pat_id")).keep(store.read("seizures"))
+        first_line = F.min(F.struct("path", "line_no", "onset_sample", "offset_sample")).alias("line")
+        distinct = accepted_seizures(lines).groupBy(*interval).agg(first_line).select(*interval, "line.*")
+        stored = Keys(lines.select(F.col("patient_id").alias("pat_id"))).keep(store.read("seizures"))
         add_seizures(store, change, distinct.join(stored.select(*interval).distinct(), interval, "anti"))
         change.append("rejected_files", rejected_lines(lines))
 
@@ -87,21 +86,21 @@ def pair_files(header_files: DataFrame, signal_files: DataFrame, store: Store) -
     A file stays in `waiting_files` only until its partner comes. That table is partitioned by groups of patient
     folders, and a batch rewrites the groups in which something arrived.
     """
-    stem = "left(path, length(path) - 5) AS stem"
-    headers = header_files.where("endswith(path, '.head')").selectExpr(stem, "modified_ts AS header_ts")
-    signals = with_size(signal_files).where("endswith(path, '.data')")
-    signals = signals.selectExpr(stem, "modified_ts AS signal_ts", "n_bytes AS data_bytes")
-    group = f"pmod(hash(substring_index(stem, '/', 2)), {_FOLDER_GROUPS}) AS folder_group"
-    seen = exprs(*(f"max({name}) AS {name}" for name in ("header_ts", "signal_ts", "data_bytes")))
+    stem = F.left("path", F.length("path") - 5).alias("stem")
+    headers = header_files.where(F.col("path").endswith(".head")).select(stem, F.col("modified_ts").alias("header_ts"))
+    signals = with_size(signal_files).where(F.col("path").endswith(".data"))
+    signals = signals.select(stem, F.col("modified_ts").alias("signal_ts"), F.col("n_bytes").alias("data_bytes"))
+    group = F.pmod(F.hash(F.substring_index("stem", "/", 2)), _FOLDER_GROUPS).alias("folder_group")
+    seen = [F.max(name).alias(name) for name in ("header_ts", "signal_ts", "data_bytes")]
     times = {"ready_ts": F.greatest("header_ts", "signal_ts"), "wait_us": micros_between("header_ts", "signal_ts")}
 
     def apply(batch: DataFrame, change: Change) -> None:
-        arrived = scratch_table(batch.selectExpr("*", group))
+        arrived = scratch_table(batch.select("*", group))
         groups = store.partitions_of("waiting_files", arrived)
         files = store.read("waiting_files", groups).unionByName(arrived)
         recordings = files.groupBy("folder_group", "stem").agg(*seen).withColumns(times)
-        change.append("ready_recordings", recordings.where("wait_us IS NOT NULL"))
-        change.overwrite("waiting_files", groups, recordings.where("wait_us IS NULL"))
+        change.append("ready_recordings", recordings.where(F.col("wait_us").isNotNull()))
+        change.overwrite("waiting_files", groups, recordings.where(F.col("wait_us").isNull()))
 
     return into_store(headers.unionByName(signals, allowMissingColumns=True), store, "pairs", apply)
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from signalframe.functions import exprs
 from signalframe.functions.times import SECOND_US, to_micros
 from signalframe.jobs.settings import settings_for_load, stored_settings
 from signalframe.jobs.signals import Loader
-from signalframe.operators.labels import TIMED, label_chunks
+from signalframe.operators.labels import is_timed, label_chunks
 from signalframe.operators.recordings import SignalSettings, check_recordings
 from signalframe.operators.rejects import as_rejects
 from signalframe.schemas import ICTAL, NONE
@@ -32,13 +31,13 @@ def ingest_arrivals(signal_files: DataFrame, store: Store, settings: SignalSetti
     settings = settings_for_load(store, settings)
 
     def assess(recordings: DataFrame) -> DataFrame:
-        return recordings.selectExpr("*", "if(fault IS NULL, 'ok', 'failed') AS status")
+        return recordings.select("*", F.when(F.col("fault").isNull(), "ok").otherwise("failed").alias("status"))
 
     def apply(files: DataFrame, change: Change) -> None:
         recordings = scratch_table(check_recordings(store, files, settings, only_arrived=True))
         Loader(store, files, store.read("seizures"), settings).add(change, recordings, assess)
-        strays = files.select("path").join(recordings.selectExpr("data_file AS path"), "path", "anti")
-        change.append("rejected_files", as_rejects(strays, "'uncatalogued'"))
+        strays = files.select("path").join(recordings.select(F.col("data_file").alias("path")), "path", "anti")
+        change.append("rejected_files", as_rejects(strays, F.lit("uncatalogued")))
 
     return into_store(signal_files, store, "signals", apply)
 
@@ -46,13 +45,16 @@ def ingest_arrivals(signal_files: DataFrame, store: Store, settings: SignalSetti
 def count_chunks(chunks: DataFrame, store: Store) -> DataStreamWriter:
     """Keep `chunk_counts` current per patient, recorded hour, type and state. A batch adds to its own patients."""
     key = ["patient_id", "hour_ts", "data_type", "seizure_state"]
-    hour = F.expr("CAST(date(chunk_start_ts) AS timestamp_ntz) + make_dt_interval(0, hour(chunk_start_ts))")
+    hour = (
+        F.col("chunk_start_ts").cast("date").cast("timestamp_ntz")
+        + F.make_dt_interval(F.lit(0), F.hour("chunk_start_ts"))
+    )
 
     def apply(batch: DataFrame, change: Change) -> None:
-        arrived = scratch_table(batch.groupBy(*key).agg(*exprs("count(*) AS n_chunks", "max(id) AS max_id")))
+        arrived = scratch_table(batch.groupBy(*key).agg(F.count("*").alias("n_chunks"), F.max("id").alias("max_id")))
         patients = store.partitions_of("chunk_counts", arrived)
         counts = store.read("chunk_counts", patients).unionByName(arrived).groupBy(*key)
-        totals = exprs("sum(n_chunks) AS n_chunks", "max(max_id) AS max_id")
+        totals = [F.sum("n_chunks").alias("n_chunks"), F.max("max_id").alias("max_id")]
         change.overwrite("chunk_counts", patients, counts.agg(*totals))
 
     return into_store(chunks.withColumn("hour_ts", hour).select(*key, "id"), store, "counts", apply)
@@ -60,10 +62,10 @@ def count_chunks(chunks: DataFrame, store: Store) -> DataStreamWriter:
 
 def _days_in_reach(store: Store, seizures: DataFrame, settings: SignalSettings) -> list[str]:
     """The partitions of `chunk_labels` in which a chunk may start between a seizure's run-up and its offset."""
-    days = store.partitions("chunk_labels").selectExpr(
+    days = store.partitions("chunk_labels").select(
         "patient_day",
-        "bigint(split_part(patient_day, '_', 1)) AS pat_id",
-        f"bigint(split_part(patient_day, '_', 2)) * {_DAY_US} AS day_us",
+        F.split_part("patient_day", F.lit("_"), F.lit(1)).cast("long").alias("pat_id"),
+        (F.split_part("patient_day", F.lit("_"), F.lit(2)).cast("long") * _DAY_US).alias("day_us"),
     )
     onset, offset, day = to_micros("onset_ts"), to_micros("offset_ts"), F.col("day_us")
     run_up = (settings.horizon_sec + settings.window_sec) * SECOND_US
@@ -78,26 +80,32 @@ def label_arrivals(chunks: DataFrame, seizures: DataFrame, store: Store) -> Data
     against the earlier labels, which it can only raise: from none to preictal, or to ictal. Labels are
     partitioned by patient and day, and only the days that a new seizure can reach are read and rewritten.
     """
-    windows = chunks.where(TIMED).selectExpr("struct(id, patient_id, chunk_start_ts) AS chunk")
-    arrivals = windows.unionByName(seizures.selectExpr("struct(*) AS seizure"), allowMissingColumns=True)
+    windows = chunks.where(is_timed()).select(F.struct("id", "patient_id", "chunk_start_ts").alias("chunk"))
+    arrivals = windows.unionByName(seizures.select(F.struct("*").alias("seizure")), allowMissingColumns=True)
     settings = stored_settings(store)
     label = partial(label_chunks, horizon_sec=settings.horizon_sec, window_sec=settings.window_sec)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        new_chunks = batch.where("chunk IS NOT NULL").select("chunk.*")
-        new_seizures = scratch_table(batch.where("seizure IS NOT NULL").select("seizure.*").hint("rebalance"))
+        new_chunks = batch.where(F.col("chunk").isNotNull()).select("chunk.*")
+        new_seizures = scratch_table(batch.where(F.col("seizure").isNotNull()).select("seizure.*").hint("rebalance"))
         change.upsert("seizures", new_seizures, ["id"])
 
         def label_new_chunks() -> None:
-            stored = Keys(new_chunks.selectExpr("patient_id AS pat_id")).keep(store.read("seizures"))
-            day = "concat(patient_id, '_', unix_date(date(chunk_start_ts))) AS patient_day"
-            change.append("chunk_labels", label(new_chunks.selectExpr("*", day), stored.unionByName(new_seizures)))
+            stored = Keys(new_chunks.select(F.col("patient_id").alias("pat_id"))).keep(store.read("seizures"))
+            day = (
+                F.concat("patient_id", F.lit("_"), F.unix_date(F.col("chunk_start_ts").cast("date")))
+                .alias("patient_day")
+            )
+            change.append("chunk_labels", label(new_chunks.select("*", day), stored.unionByName(new_seizures)))
 
         def raise_earlier_labels() -> None:
             if store.has_files("chunk_labels"):
                 days = _days_in_reach(store, new_seizures, settings)
                 tried = label(store.read("chunk_labels", days).withColumnRenamed("state", "old_state"), new_seizures)
-                raised = F.expr(f"if(old_state = {ICTAL} OR state = {NONE}, old_state, state)")
+                raised = (
+                    F.when((F.col("old_state") == ICTAL) | (F.col("state") == NONE), F.col("old_state"))
+                    .otherwise(F.col("state"))
+                )
                 change.overwrite("chunk_labels", days, tried.withColumn("state", raised))
 
         in_parallel(store.spark, label_new_chunks, raise_earlier_labels)

@@ -75,7 +75,7 @@ def replay(
 
     def stage(name: str) -> None:
         rows = tables[name]
-        dealt = rows.selectExpr("*", f"pmod(xxhash64({rows.columns[0]}), {n_arrivals}) AS arrival")
+        dealt = rows.select("*", F.pmod(F.xxhash64(rows.columns[0]), n_arrivals).alias("arrival"))
         dealt.write.partitionBy("arrival").parquet(f"{folder.uri}/staged/{name}")
         folder.make(f"inbox/{name}")
 

@@ -10,14 +10,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from signalframe.functions import div
 from signalframe.functions.payloads import VALUE_BYTES
 from signalframe.session import local_rows, task_slots
 from signalframe.sources.filesystem import Folder
-from signalframe.training.epochs import SavedEpochs
+from signalframe.training.epochs import SavedEpochs, add_up
 from signalframe.training.features import Task, sized, usable_batches
 from signalframe.training.model import LinearModel, logistic
-from signalframe.training.passes import add_up
 
 _BLOCK_BYTES = 1 << 19
 
@@ -44,8 +45,11 @@ class _Examples(AbstractContextManager):
             self._n_tasks = task_slots(chunks.sparkSession)
             blocks = blocks.repartition(self._n_tasks)
         self._blocks = blocks.persist()
-        sizes = (f"coalesce(sum(length(data)) FILTER (WHERE label = {label}), 0) div {row_bytes}" for label in (0, 1))
-        *self.counts, self._specimen = self._blocks.selectExpr(*sizes, f"min(substring(data, 1, {row_bytes}))").first()
+        sizes = (
+            div(F.coalesce(F.sum(F.when(F.col("label") == label, F.length("data"))), F.lit(0)), row_bytes)
+            for label in (0, 1)
+        )
+        *self.counts, self._specimen = self._blocks.select(*sizes, F.min(F.substring("data", 1, row_bytes))).first()
 
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
@@ -128,8 +132,8 @@ def fit_weighted_logistic(
     model = LinearModel(float(parameters[0]), parameters[1:].tolist(), task.n_values, on_features=False)
     model.save(spark, output)
     Folder(spark, output).write_json("report.json", {"loss_per_iteration": losses, "converged": converged})
-    weight = f"if(label = 1, {weights[1]!r}D, {weights[0]!r}D) AS weight"
-    return model.score(labelled).selectExpr("id", "label", weight, "probability")
+    weight = F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]).alias("weight")
+    return model.score(labelled).select("id", "label", weight, "probability")
 
 
 def _focal_state(examples: _Examples, parameters: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> dict:

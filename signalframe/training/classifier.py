@@ -10,15 +10,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
 from signalframe.joins import join_lookup
-from signalframe.operators.labels import TIMED
+from signalframe.operators.labels import is_timed
 from signalframe.operators.ordering import Ordered
 from signalframe.schemas import NONE, PREICTAL
 from signalframe.session import in_parallel, local_rows, materialize
-from signalframe.sources.filesystem import Folder, scratch_table, write_table
+from signalframe.sources.filesystem import Folder, scratch_table
 from signalframe.training.features import N_FEATURES, Task, with_features
-from signalframe.training.model import LOG_LOSS, PREDICTED, PROBABILITY, LinearModel
+from signalframe.training.model import LinearModel, log_loss, positive_probability, predicted_label
 
 EPOCHS = 10
 _RIDGE = 1e-4
@@ -33,7 +32,7 @@ def _fit(examples: DataFrame, task: Task, epochs: int) -> tuple[LinearModel, lis
 
 
 def _fit_and_save(examples: DataFrame, output: str, task: Task, epochs: int) -> list[float]:
-    low, high = examples.selectExpr("min(label)", "max(label)").first()
+    low, high = examples.select(F.min("label"), F.max("label")).first()
     if low == high:
         model, losses = LinearModel(math.inf if high else -math.inf, [0.0] * N_FEATURES, task.n_values, True), []
     else:
@@ -72,10 +71,16 @@ def train_state_classifier(chunks: DataFrame, output: str, task: Task = Task(),
         losses, n_selected = in_parallel(spark, lambda: _fit_and_save(examples, output, task, epochs), labelled.count)
         model = LinearModel.load(spark, output)
         weights = {"intercept": F.lit(model.intercept), "coefficients": F.lit(model.coefficients)}
-        scored = examples.withColumns(weights).selectExpr("id", "label", f"{PROBABILITY} AS probability")
-        predictions = write_table(scored.selectExpr("*", f"{PREDICTED} AS predicted"), f"{output}/predictions")
-    measures = ("count(*) AS n_examples", f"avg({LOG_LOSS}) AS loss", "avg(int(predicted = label)) AS accuracy")
-    measured = predictions.selectExpr(*measures).first()
+        scored = examples.withColumns(weights).select("id", "label", positive_probability().alias("probability"))
+        scored.withColumn("predicted", predicted_label()).write.parquet(f"{output}/predictions")
+    predictions = spark.read.parquet(f"{output}/predictions")
+    measured = (
+        predictions.agg(
+            F.count("*").alias("n_examples"),
+            F.avg(log_loss()).alias("loss"),
+            F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy"),
+        ).first()
+    )
     report = {**measured.asDict(), "n_unusable": n_selected - measured.n_examples, "loss_per_pass": losses}
     Folder(spark, output).write_json("report.json", report)
     return predictions
@@ -86,41 +91,41 @@ def score_windows(chunks: DataFrame, model: LinearModel) -> DataFrame:
 
     Both are null under a model that has seen only one class.
     """
-    scored = model.score(chunks.where(TIMED).select("patient_id", "chunk_start_ts", "seizure_state", "data"))
+    scored = model.score(chunks.where(is_timed()).select("patient_id", "chunk_start_ts", "seizure_state", "data"))
     if math.isinf(model.intercept):
-        scored = scored.withColumn("probability", F.expr("double(NULL)"))
+        scored = scored.withColumn("probability", F.lit(None).cast("double"))
     return scored.groupBy("patient_id", "chunk_start_ts").agg(
-        *exprs(
-            "count(*) AS n_chunks",
-            f"count_if(seizure_state = {PREICTAL}) AS n_preictal",
-            f"count_if(seizure_state = {NONE}) AS n_none",
-            "least(avg(probability), max(probability)) AS risk",
-            "max(probability) AS max_risk",
-        )
+        F.count("*").alias("n_chunks"),
+        F.count_if(F.col("seizure_state") == PREICTAL).alias("n_preictal"),
+        F.count_if(F.col("seizure_state") == NONE).alias("n_none"),
+        F.least(F.avg("probability"), F.max("probability")).alias("risk"),
+        F.max("probability").alias("max_risk"),
     )
 
 
 def evaluate(predictions: DataFrame, group: str) -> DataFrame:
     """Each group's `n_examples`, `loss`, `accuracy` and exact `roc_area`, null if it has only one label."""
-    scores = predictions.where("probability IS NOT NULL").groupBy(group, "probability")
-    ties = scores.agg(*exprs("sum(label) AS positives", "sum(1 - label) AS negatives", f"sum({LOG_LOSS}) AS loss"))
+    scores = predictions.where(F.col("probability").isNotNull()).groupBy(group, "probability")
+    ties = scores.agg(
+        F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives"), F.sum(log_loss()).alias("loss")
+    )
     ranked = Ordered.of(ties, [group], ["probability"]).running(sum_before={"lower_negatives": "negatives"}).rows
-    ordered_pairs = "sum(positives * (lower_negatives + negatives / 2))"
+    positives, negatives = F.col("positives"), F.col("negatives")
+    n_examples = F.sum(positives + negatives)
+    ordered_pairs = F.sum(positives * (F.col("lower_negatives") + negatives / 2))
     return ranked.groupBy(group).agg(
-        *exprs(
-            "sum(positives + negatives) AS n_examples",
-            "sum(loss) / sum(positives + negatives) AS loss",
-            f"sum(if({PREDICTED} = 1, positives, negatives)) / sum(positives + negatives) AS accuracy",
-            f"try_divide({ordered_pairs}, double(sum(positives)) * sum(negatives)) AS roc_area",
-        )
+        n_examples.alias("n_examples"),
+        (F.sum("loss") / n_examples).alias("loss"),
+        (F.sum(F.when(predicted_label() == 1, positives).otherwise(negatives)) / n_examples).alias("accuracy"),
+        F.try_divide(ordered_pairs, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_area"),
     )
 
 
 def _assign_folds(examples: DataFrame, n_folds: int) -> DataFrame:
     """Each patient's `fold`, and the `labels` that their examples have."""
-    patients = examples.groupBy("patient_id").agg(F.expr("collect_set(label) AS labels"))
-    ranked = Ordered.of(patients, [], ["patient_id"]).running(sum_before={"rank": "1"}).rows
-    return scratch_table(ranked.selectExpr("patient_id", "labels", f"int(rank % {n_folds}) AS fold"))
+    patients = examples.groupBy("patient_id").agg(F.collect_set("label").alias("labels"))
+    ranked = Ordered.of(patients, [], ["patient_id"]).running(sum_before={"rank": F.lit(1)}).rows
+    return scratch_table(ranked.select("patient_id", "labels", (F.col("rank") % n_folds).cast("int").alias("fold")))
 
 
 def validate_across_patients(
@@ -133,25 +138,25 @@ def validate_across_patients(
     folds lack a label.
     """
     spark, task = chunks.sparkSession, task.sized_for(chunks)
-    labelled = task.labelled(chunks.where("patient_id IS NOT NULL"), "id", "patient_id")
+    labelled = task.labelled(chunks.where(F.col("patient_id").isNotNull()), "id", "patient_id")
     featured = materialize(with_features(labelled, task.n_values))
     folds = _assign_folds(featured, n_folds)
     examples, present = in_parallel(
         spark,
         lambda: materialize(join_lookup(featured, folds.drop("labels"), "patient_id")),
-        folds.selectExpr("fold", "explode(labels) AS label").distinct().collect,
+        folds.select("fold", F.explode("labels").alias("label")).distinct().collect,
     )
 
     def fit_without(fold: int) -> dict:
-        model, _ = _fit(examples.where(f"fold != {fold}"), task, epochs)
+        model, _ = _fit(examples.where(F.col("fold") != fold), task, epochs)
         return {"fold": fold, "intercept": model.intercept, "coefficients": model.coefficients}
 
     trainable = {fold for fold, _ in present if {label for other, label in present if other != fold} == {0, 1}}
     fitted = in_parallel(spark, *(partial(fit_without, fold) for fold in trainable))
     models = local_rows(spark, fitted, "fold int, intercept double, coefficients array<double>")
     # One row per fold.
-    predictions = examples.join(F.broadcast(models), "fold", "left").selectExpr(
-        "id", "patient_id", "fold", "label", f"{PROBABILITY} AS probability"
+    predictions = examples.join(F.broadcast(models), "fold", "left").select(
+        "id", "patient_id", "fold", "label", positive_probability().alias("probability")
     )
     evaluate(predictions, "fold").write.parquet(f"{output}/metrics")
     return predictions

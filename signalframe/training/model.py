@@ -4,16 +4,32 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.sources.filesystem import Folder
 from signalframe.training.features import N_FEATURES, map_usable, waveform_features
 
-# SQL over a row's `features` and its model's `coefficients`, and over its `label` and `probability`.
-WEIGHTED_SUM = "({})".format(" + ".join(f"features[{i}] * coefficients[{i}]" for i in range(N_FEATURES)))
-PROBABILITY = f"1 / (1 + exp(-intercept - {WEIGHTED_SUM}))"
-LOG_LOSS = "-ln(greatest(if(label = 1, probability, 1 - probability), 1e-300))"
-PREDICTED = "int(probability > 0.5)"
+
+def weighted_sum() -> Column:
+    """The dot product of a row's `features` and its model's `coefficients`."""
+    features, coefficients = F.col("features"), F.col("coefficients")
+    return sum(features[i] * coefficients[i] for i in range(N_FEATURES))
+
+
+def positive_probability() -> Column:
+    """The chance of label 1 under the model in a row's `intercept` and `coefficients`."""
+    return 1 / (1 + F.exp(-F.col("intercept") - weighted_sum()))
+
+
+def log_loss() -> Column:
+    """The loss of a row's `probability` against its `label`. It is finite even for a sure and wrong prediction."""
+    of_label = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    return -F.ln(F.greatest(of_label, F.lit(1e-300)))
+
+
+def predicted_label() -> Column:
+    return (F.col("probability") > 0.5).cast("int")
 
 
 def logistic(scores: np.ndarray) -> np.ndarray:

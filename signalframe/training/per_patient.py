@@ -8,17 +8,16 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions import exprs
 from signalframe.joins import join_lookup
 from signalframe.operators.selection import Selection
 from signalframe.schemas import ECG
 from signalframe.session import materialize
-from signalframe.sources.filesystem import scratch_table, write_table
+from signalframe.sources.filesystem import scratch_table
 from signalframe.training.features import N_FEATURES, Task, with_features
-from signalframe.training.model import PROBABILITY, WEIGHTED_SUM
+from signalframe.training.model import positive_probability, weighted_sum
 
 ECG_TASK = Task(Selection(types=(ECG,)))
 
@@ -44,10 +43,12 @@ def _discriminants(counts: pa.Array, sums: pa.Array, products: pa.Array) -> pa.A
     return pa.array(list(solved), pa.list_(pa.float64()))
 
 
-def _outcome(trust: float) -> str:
-    log_odds = f"(prior + {trust}D * score)"
-    loss = f"greatest((1 - 2 * label) * {log_odds}, 0) + log1p(exp(-abs({log_odds})))"
-    return f"struct(avg({loss}) AS loss, {trust}D AS trust, avg(int(int({log_odds} > 0) = label)) AS accuracy)"
+def _outcome(trust: float) -> Column:
+    """An aggregate: how a patient's examples fare at this trust. The least such struct has the least loss."""
+    label, log_odds = F.col("label"), F.col("prior") + trust * F.col("score")
+    loss = F.greatest((1 - 2 * label) * log_odds, F.lit(0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    is_right = ((log_odds > 0).cast("int") == label).cast("int")
+    return F.struct(F.avg(loss).alias("loss"), F.lit(trust).alias("trust"), F.avg(is_right).alias("accuracy"))
 
 
 def fit_patient_models(examples: DataFrame) -> DataFrame:
@@ -55,25 +56,30 @@ def fit_patient_models(examples: DataFrame) -> DataFrame:
 
     A model is `intercept` and `coefficients`, with its `n_examples`, `loss` and `accuracy`.
     """
-    sums = ", ".join(f"sum(if(label = {label}, features[{i}], 0))" for label in (0, 1) for i in range(N_FEATURES))
-    products = ", ".join(f"sum(features[{i}] * features[{j}])" for i, j in _PAIRS)
-    arrays = {"counts": "sum(1 - label), sum(label)", "sums": sums, "products": products}
-    moments = examples.groupBy("patient_id").agg(*(F.expr(f"array({sql}) AS {name}") for name, sql in arrays.items()))
+    label, features = F.col("label"), [F.col("features")[i] for i in range(N_FEATURES)]
+    sums = (F.sum(F.when(label == value, feature).otherwise(0)) for value in (0, 1) for feature in features)
+    moments = examples.groupBy("patient_id").agg(
+        F.array(F.sum(1 - label), F.sum(label)).alias("counts"),
+        F.array(*sums).alias("sums"),
+        F.array(*(F.sum(features[i] * features[j]) for i, j in _PAIRS)).alias("products"),
+    )
     solved = F.arrow_udf(_discriminants, "array<double>")("counts", "sums", "products")
     discriminants = scratch_table(
-        moments.where("array_min(counts) > 0").select(
-            "patient_id", F.expr("ln(counts[1] / counts[0]) AS prior"), solved.alias("coefficients")
+        moments.where(F.array_min("counts") > 0).select(
+            "patient_id", F.ln(F.col("counts")[1] / F.col("counts")[0]).alias("prior"), solved.alias("coefficients")
         )
     )
-    offset = f"coefficients[{N_FEATURES}]"
-    paired = join_lookup(examples, discriminants, "patient_id")
-    scored = paired.withColumn("score", F.expr(f"{WEIGHTED_SUM} + {offset}"))
-    best = f"least({', '.join(map(_outcome, _TRUST))}) AS best"
-    chosen = scored.groupBy("patient_id").agg(*exprs("count(*) AS n_examples", best))
-    return discriminants.join(chosen, "patient_id").selectExpr(
+    offset, trust = F.col("coefficients")[N_FEATURES], F.col("best.trust")
+    chosen = (
+        join_lookup(examples, discriminants, "patient_id")
+        .withColumn("score", weighted_sum() + offset)
+        .groupBy("patient_id")
+        .agg(F.count("*").alias("n_examples"), F.least(*map(_outcome, _TRUST)).alias("best"))
+    )
+    return discriminants.join(chosen, "patient_id").select(
         "patient_id",
-        f"prior + best.trust * {offset} AS intercept",
-        f"transform(slice(coefficients, 1, {N_FEATURES}), coefficient -> best.trust * coefficient) AS coefficients",
+        (F.col("prior") + trust * offset).alias("intercept"),
+        F.transform(F.slice("coefficients", 1, N_FEATURES), lambda weight: trust * weight).alias("coefficients"),
         "n_examples",
         "best.loss",
         "best.accuracy",
@@ -86,9 +92,14 @@ def train_patient_classifiers(chunks: DataFrame, output: str, task: Task = ECG_T
     Returns `id`, `patient_id`, `label`, `trained` and `probability`, null for a patient without a model.
     """
     task = task.sized_for(chunks)
-    labelled = task.labelled(chunks.where("patient_id IS NOT NULL"), "id", "patient_id")
+    labelled = task.labelled(chunks.where(F.col("patient_id").isNotNull()), "id", "patient_id")
     examples = materialize(with_features(labelled, task.n_values))
-    models = write_table(fit_patient_models(examples), output)
-    return join_lookup(examples, models, "patient_id", "left").selectExpr(
-        "id", "patient_id", "label", "intercept IS NOT NULL AS trained", f"{PROBABILITY} AS probability"
+    fit_patient_models(examples).write.parquet(output)
+    models = chunks.sparkSession.read.parquet(output)
+    return join_lookup(examples, models, "patient_id", "left").select(
+        "id",
+        "patient_id",
+        "label",
+        F.col("intercept").isNotNull().alias("trained"),
+        positive_probability().alias("probability"),
     )

@@ -5,8 +5,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from signalframe.functions.channels import parse_electrodes, signal_type
-from signalframe.functions.paths import data_path_from_header, dataset_from_path, patient_id_from_path
+from signalframe.functions.parsing import (
+    data_path_from_header,
+    dataset_from_path,
+    parse_decimal,
+    parse_electrodes,
+    parse_integer,
+    parse_timestamp,
+    patient_id_from_path,
+    signal_type,
+)
 from signalframe.functions.payloads import (
     decode_payload,
     encode_payload,
@@ -14,9 +22,8 @@ from signalframe.functions.payloads import (
     payload_status,
     value_statistics,
 )
-from signalframe.functions.permutation import shuffled_position
-from signalframe.functions.text import parse_decimal, parse_integer, parse_timestamp
 from signalframe.functions.times import chunk_bounds, micros_between
+from signalframe.operators.batching import shuffled_position
 from signalframe.session import local_rows
 from tests.support import at, packed, rows
 

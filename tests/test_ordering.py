@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from signalframe.operators.ordering import Ordered, assign_ids, number_by_id
 from tests.support import rows
@@ -13,7 +14,7 @@ def lopsided(spark):
 
 def test_running_aggregates_equal_those_of_a_plain_window(lopsided, many_slices):
     ordered = Ordered.of(lopsided, ["key"], ["time", "id"])
-    found = ordered.running(sum_before={"total": "value"}, max_before={"high": "value"}, sum_all={"size": "1"})
+    found = ordered.running(sum_before={"total": "value"}, max_before={"high": "value"}, sum_all={"size": F.lit(1)})
     earlier = "OVER (PARTITION BY key ORDER BY time, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = lopsided.selectExpr(
         "*",

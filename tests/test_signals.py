@@ -8,11 +8,11 @@ import pytest
 from signalframe.jobs.signals import load_signals
 from signalframe.operators import blocks, signals
 from signalframe.operators.recordings import SignalSettings, undecodable_recordings
-from signalframe.plans import signals as plans
 from signalframe.plans import streams, working_store
+from signalframe.plans import signals as plans
 from signalframe.schemas import CATALOG_TABLES
 from signalframe.sources.delivery import RawTree
-from signalframe.sources.snapshot import Snapshot, read_tables
+from signalframe.sources.snapshot import Snapshot
 from tests import plain_signal
 from tests.support import at, file, packed, raw, rows, run_sql, sample, seizure, table, write_snapshot, write_tree
 
@@ -78,7 +78,8 @@ def test_resumed_ids_follow_the_stored_ones(result_of, odd):
 
 
 def test_undecodable_files_are_reported(spark, odd):
-    report = undecodable_recordings(*read_tables(spark, odd, "samples", "signal_files"))
+    snapshot = Snapshot(spark, odd)
+    report = undecodable_recordings(snapshot.read("samples"), snapshot.read("signal_files"))
     assert rows(report.groupBy("fault").count()) == [("frames", 3), ("missing", 1), ("width", 2)]
 
 

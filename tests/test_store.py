@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from signalframe.jobs import erasure, maintenance
 from signalframe.jobs.signals import verify_keys
 from signalframe.operators.rejects import as_rejects
+from signalframe.plans import working_store
 from signalframe.plans import maintenance as maintenance_plans
 from signalframe.plans import signals as signal_plans
-from signalframe.plans import working_store
 from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_TYPE, CHUNK_COLUMNS, STORE_TABLES
 from signalframe.sources import pruning
 from signalframe.sources.snapshot import Snapshot
@@ -169,7 +169,7 @@ def test_erasure_reaches_the_quarantines(spark, snapshot):
     maintenance.relayout_chunks(store, BY_TYPE)
     with store.change() as change:
         paths = spark.sql("SELECT explode(array('inv/pat_1/seizure_list', 'inv/pat_2')) AS path")
-        change.append("rejected_files", as_rejects(paths, "'misplaced'"))
+        change.append("rejected_files", as_rejects(paths, F.lit("misplaced")))
     erasure.erase_patients(store, [1])
     assert rows(store.read("rejected_chunks"), "patient_id") == [(2,), (None,)]
     assert rows(store.read("rejected_files"), "path") == [("inv/pat_2",)]
