@@ -13,9 +13,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalframe.llm.columns import pack, text_of, unpack
+from signalframe.session import tune
+
 # The split pattern that the 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -97,3 +100,22 @@ class ByteBpe:
             return pa.array([decode(flat[start:end].tolist()) for start, end in zip(ends, ends[1:])], pa.binary())
 
         return F.arrow_udf(decode_ids, "binary")(ids)
+
+
+def tokenized(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """Every row, with its `token_ids`, `n_tokens`, and digests of the decimal ids and of the bytes they decode to."""
+    ids = F.col("ids")
+    return unpack(
+        pack(docs, ids=tokenizer.encode(text_of("text"))),
+        token_ids=ids,
+        n_tokens=F.size(ids).cast("long"),
+        ids_sha256=F.sha2(F.array_join(ids.cast("array<string>"), " "), 256),
+        decoded_sha256=F.sha2(tokenizer.decode(ids), 256),
+    )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document encoded and decoded again, as digests."""
+    tune(spark)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return tokenized(docs, ByteBpe(spark)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

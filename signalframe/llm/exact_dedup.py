@@ -10,12 +10,12 @@ stitched together from their first rows, of which there are at most a few per ra
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import array_literal, bind, range_of
 from signalframe.llm.columns import named, pack, text_of, unpack, without_white_space
-from signalframe.session import task_slots
+from signalframe.session import task_slots, tune
 from signalframe.sources.filesystem import scratch_table
 
 _PREFIX_BYTES = 16
@@ -67,7 +67,7 @@ def drop_copies(
     """The rows that `mark_copies` keeps, with their own columns."""
     by_position = {name: f"c{position}" for position, name in enumerate(docs.columns)}
     marked = mark_copies(docs.toDF(*by_position.values()), by_position[text], by_position[id_column], prefer_longest)
-    return marked.where("kept").select(*by_position.values()).toDF(*docs.columns)
+    return marked.where(F.col("kept")).select(*by_position.values()).toDF(*docs.columns)
 
 
 def _normalised(text: Column) -> Column:
@@ -118,7 +118,7 @@ def _runs(rows: DataFrame, splitters: Column) -> DataFrame:
 
 def _stitch(runs: DataFrame) -> DataFrame:
     """Give the pieces of a cut group their common `size` and `best` row. There are at most two cuts per range."""
-    groups = runs.where("cut_content IS NOT NULL").groupBy("cut_content")
+    groups = runs.where(F.col("cut_content").isNotNull()).groupBy("cut_content")
     pieces = groups.agg(
         F.sum("size").alias("whole_size"),
         F.min("best").alias("whole_best"),
@@ -127,3 +127,24 @@ def _stitch(runs: DataFrame) -> DataFrame:
     best = F.coalesce("whole_best", "best")
     whole = {"leads": F.col("leads") & (F.col("best") == best), "size": F.coalesce("whole_size", "size"), "best": best}
     return runs.join(F.broadcast(pieces), ["range", "run"], "left").withColumns(whole)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts, of which the longest original stays."""
+    tune(spark)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return mark_copies(docs, prefer_longest=True, carry=["doc_id"])
+
+
+# What `exact_copies` returns, in DuckDB SQL.
+EXACT_COPIES_SQL = r"""
+WITH normalised AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_points,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER ranked AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
+    row_number() OVER ranked = 1 AS kept, sha256(content) AS text_sha256
+FROM normalised
+WINDOW ranked AS (PARTITION BY content ORDER BY n_points DESC, doc_id)
+"""

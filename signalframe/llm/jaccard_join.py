@@ -1,22 +1,368 @@
 """The self-join of a corpus on the Jaccard similarity of word shingles, reported per document.
 
 1. Documents with the same shingles fold into one *text* with a number of copies.
-2. An LSH forest connects the texts that may be similar into *neighbourhoods*.
+2. A MinHash LSH forest (Bawa et al., 2005) connects the texts that may be similar into *neighbourhoods*.
 3. Each neighbourhood is verified exactly, on the words themselves. A text is in only one, so it is fetched once.
 4. The verified links connect the texts into classes.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
 from signalframe.llm.columns import named, pack, text_of, unpack
-from signalframe.llm.components import connected_components
-from signalframe.llm.lsh_forest import Forest
-from signalframe.llm.verification import verify
-from signalframe.sources.filesystem import scratch_location, scratch_table, temporary_tables, write_table
+from signalframe.session import task_slots, tune
+from signalframe.sources.filesystem import scratch_location, scratch_table, temporary_tables
 from signalframe.sources.pruning import BloomFilter
 
+_SIGNATURE = {"shingle_set": pa.binary(), "n_shingles": pa.int64(), "labels": pa.binary(), "probe_step": pa.int32()}
+_DIGIT = np.dtype(">u2")
+_SHINGLES_PER_PASS = 1024
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+# A tile compares two blocks of a neighbourhood, each of about this size at most.
+TEXTS_PER_BLOCK = 512
+SHINGLES_PER_BLOCK = 250_000
+
+_WITNESSES = 15
+_SHINGLES_PER_PRODUCT = 4096
+
+
+def shingle_hashes(text: bytes, size: int) -> np.ndarray:
+    """The sorted, distinct 64-bit hashes of all runs of `size` words. A shorter text is one shingle."""
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
+    hashes = np.zeros(max(len(words) - size, 0) + 1, np.uint64)
+    for offset in range(min(size, len(words))):
+        hashes += words[offset : offset + len(hashes)]
+        hashes *= _MIXER
+    hashes.sort()
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+
+def _minima(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """The least value under each permutation of the 32-bit numbers, which is multiplication by an odd one."""
+    least, values = np.full(len(multipliers), np.iinfo(np.uint32).max, np.uint32), hashes.astype(np.uint32)
+    for start in range(0, len(values), _SHINGLES_PER_PASS):
+        np.minimum(least, (values[start : start + _SHINGLES_PER_PASS, None] * multipliers).min(axis=0), out=least)
+    return least
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Finds a pair of texts whose Jaccard similarity is `threshold` with a chance of at least `recall`.
+
+    More similar pairs are found more surely. More `trees` reach the recall with longer prefixes, and so with
+    fewer false candidates.
+
+    A text's signature is cut into one *label* for each tree. A tree is its labels in sorted order, in which every node
+    of the prefix trie is a run of neighbours. Texts are candidates if they share a node deep enough in any tree.
+
+    How deep is found from the data. While it is signed, every text is also compared with a *probe*: a part of itself
+    that is just similar enough to count. Starting from whole labels, the matched prefix is shortened, one tree at a
+    time, until the target share of the probes is found and the theory promises as much.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    recall: float = 0.9999
+    trees: int = 32
+    depth: int = 8
+    seed: int = 0
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.trees, self.depth) < 1:
+            raise ValueError("the threshold must be in (0, 1], and the sizes at least 1")
+        if self.expected_recall([1] * self.trees) < self.recall:
+            raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at this threshold")
+
+    def expected_recall(self, depths: list[int]) -> float:
+        return 1 - math.prod(1 - self.threshold**depth for depth in depths)
+
+    def sign(self, text: Column) -> Column:
+        """A struct of the `shingle_set`'s digest, `n_shingles`, all trees' `labels`, and the `probe_step`.
+
+        That is the number of shortenings after which the text and its probe first share a prefix.
+        """
+        multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=self.trees * self.depth, dtype=np.uint32)
+        multipliers |= 1
+
+        def signature(text: bytes) -> tuple:
+            hashes = shingle_hashes(text, self.shingle_words)
+            n_shared = math.ceil(self.threshold * len(hashes))
+            probe = _minima(hashes[:n_shared], multipliers)
+            whole = np.minimum(probe, _minima(hashes[n_shared:], multipliers))
+            matched = (probe == whole).reshape(self.trees, self.depth).cumprod(axis=1).sum(axis=1)
+            step = max((self.depth - 1 - matched.max()) * self.trees + matched.argmax() + 1, 0)
+            return xxhash.xxh3_128_digest(hashes), len(hashes), whole.astype(_DIGIT).tobytes(), step
+
+        def sign_texts(texts: pa.Array) -> pa.Array:
+            return pa.array(map(signature, texts.to_pylist()), pa.struct(_SIGNATURE))
+
+        fields = "shingle_set binary, n_shingles bigint, labels binary, probe_step int"
+        return F.arrow_udf(sign_texts, fields)(text.cast("binary"))
+
+    def shorten(self, probes_by_step: Mapping[int, int]) -> list[int]:
+        """The prefix length to match in each tree, given how many probes each shortening finds."""
+        depths, found, n_probes = [self.depth] * self.trees, 0, sum(probes_by_step.values())
+        for step in range(self.trees * (self.depth - 1)):
+            found += probes_by_step.get(step, 0)
+            if found >= self.recall * n_probes and self.expected_recall(depths) >= self.recall:
+                break
+            depths[step % self.trees] -= 1
+        return depths
+
+    def candidates(self, signed: DataFrame, depths: list[int]) -> DataFrame:
+        """Edges that connect the rows (a binary `key` and `labels`) which share a node at the given depths.
+
+        A node of n rows gives a star around its smallest key, not n squared edges. The trees are sorted in ranges
+        and scanned in batches, so a crowded node is spread over tasks. Its pieces meet at a vertex named after it.
+        """
+        width = self.depth * _DIGIT.itemsize
+        labels = F.array(*(F.substring("labels", 1 + tree * width, width) for tree in range(self.trees)))
+        leaves = signed.select("key", F.posexplode(labels).alias("tree", "label"))
+        order = "tree", "label", "key"
+        trees = leaves.repartitionByRange(task_slots(signed.sparkSession), *order).sortWithinPartitions(*order)
+        by_run_and_key = [("run", "ascending"), ("key", "ascending")]
+        counted = np.arange(self.depth) < np.array(depths)[:, None]
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                tree = batch["tree"].to_numpy()
+                digits = np.frombuffer(b"".join(batch["label"].to_numpy(zero_copy_only=False)), _DIGIT)
+                nodes = np.column_stack([tree, digits.reshape(len(tree), -1) * counted[tree]])
+                opens = np.append(True, (nodes[1:] != nodes[:-1]).any(axis=1))
+                firsts = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+                keys = pa.record_batch({"run": firsts, "key": batch["key"]}).sort_by(by_run_and_key)["key"]
+                yield pa.record_batch({"a": keys.filter(~opens), "b": keys.take(firsts[~opens])})
+                # Longer than any key and above all of them, so that such a vertex is never a component's root.
+                names = pa.array([b"\xff" * 16 + node.tobytes() for node in nodes[[0, -1]]], keys.type)
+                yield pa.record_batch({"a": names, "b": keys.take(firsts[[0, -1]])})
+
+        return trees.mapInArrow(scan, "a binary, b binary")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For a table of two vertex columns: each `vertex` with the smallest vertex of its component, its `root`.
+
+    A root has no row of its own, and so neither has a vertex that is linked only to itself.
+
+    Large and small stars alternate (Kiveris et al., 2014). Every step is an aggregation and a join, so no
+    component, however large, is gathered in one task.
+    """
+    a, b = edges.columns
+    downward = edges.select(F.greatest(a, b).alias("vertex"), F.least(a, b).alias("root"))
+    edges = _small_star(scratch_table(downward.where(F.col("vertex") > F.col("root")).distinct()))
+    while True:
+        ends = edges.union(edges.select("root", "vertex")).groupBy("vertex")
+        around = scratch_table(ends.agg(F.min("root").alias("lowest"), F.count("*").alias("degree")))
+        if around.where((F.col("lowest") < F.col("vertex")) & (F.col("degree") > 1)).isEmpty():
+            return edges
+        edges = _small_star(_large_star(edges, around))
+
+
+def _large_star(edges: DataFrame, around: DataFrame) -> DataFrame:
+    """Hand each vertex's larger neighbours over to its smallest neighbour."""
+    lowest = around.where(F.col("lowest") < F.col("vertex")).select(F.col("vertex").alias("root"), "lowest")
+    moved = join_lookup(edges, lowest, "root", "left", spread_by="vertex")
+    return scratch_table(moved.select("vertex", F.coalesce("lowest", "root").alias("root")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("vertex").agg(F.min("root").alias("lowest"))
+    paired = join_lookup(edges, lowest, "vertex", spread_by="root")
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("vertex")).otherwise(F.col("root"))
+    return scratch_table(paired.select(moved.alias("vertex"), F.col("lowest").alias("root")).distinct())
+
+
+def verify(texts: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
+    """Links among `texts` (`key`, `neighbourhood`, `copies`, `n_shingles` and binary `text`).
+
+    A linked text gets one or more rows of its `key`, a `root` that it is connected to, and a number of
+    `partners`. With `count_links`, these add up to the copies of all other texts that it is linked with.
+
+    Most neighbourhoods are a handful of texts, which one task compares. A *crowd*, a neighbourhood too large for that,
+    usually has one of two causes, and each is settled in linear time by an exact bound:
+
+    - Many texts share a passage. A text whose other shingles occur nowhere else is too far from all, and is dropped.
+    - Many texts vary one template. Those close enough to it, the *core*, are all linked, and are only counted.
+      Where only classes are wanted, the core is all texts that a block connects to one anchor.
+
+    What remains of a crowd is compared with itself and with the core, in tiles of bounded size. That part grows with
+    the square of its size. Pairs are counted inside a tile and never become rows.
+    """
+    sizes = texts.groupBy("neighbourhood").agg(_n_blocks(F.lit(True)).alias("n_blocks"))
+    crowds = scratch_table(sizes.where(F.col("n_blocks") > 1))
+    small = join_lookup(texts, crowds, "neighbourhood", "anti", spread_by="key")
+    small = small.withColumns({"block": F.lit(0), "other": F.lit(0)})
+    if crowds.isEmpty():
+        return _compare(small, forest)
+    crowded = scratch_table(_without_loners(join_lookup(texts, crowds, "neighbourhood", spread_by="key"), forest))
+    crowded = scratch_table(_with_cores(crowded, _near_template if count_links else _reaching_anchor, forest))
+    return _compare(small.unionByName(_tiles(crowded).select(*small.columns)), forest).union(_core_links(crowded))
+
+
+def _n_blocks(which: Column) -> Column:
+    """An aggregate: how many blocks the texts that meet a condition need."""
+    n_texts, n_shingles = F.count_if(which), F.sum(F.when(which, F.col("n_shingles")).otherwise(0))
+    load = F.greatest(n_texts / TEXTS_PER_BLOCK, n_shingles / SHINGLES_PER_BLOCK)
+    return F.least(F.ceil(load), n_texts).cast("int")
+
+
+def _shingles(text: bytes, size: int) -> set[tuple]:
+    """The shingles as words, not as hashes."""
+    words = text.split()
+    return set(zip(*(words[offset:] for offset in range(size)))) or {tuple(words)}
+
+
+def _without_loners(texts: DataFrame, forest: Forest) -> DataFrame:
+    """No text is more similar to another than the share of its shingles that occur in any other.
+
+    That takes only counts, and a hash collision can only keep a text in.
+    """
+
+    def hash_shingles(texts: pa.Array) -> pa.Array:
+        hashes = [shingle_hashes(text, forest.shingle_words).view(np.int64) for text in texts.to_pylist()]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    shingles = texts.select("key", F.explode(F.arrow_udf(hash_shingles, "array<bigint>")("text")).alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("n_owners"))
+    own = owners.where(F.col("n_owners") == 1).groupBy("key").agg(F.count("*").alias("n_own"))
+    shared = (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))) / F.col("n_shingles")
+    return texts.join(own, "key", "left").where(shared >= forest.threshold).drop("n_own")
+
+
+# Tells from a crowd's witnesses which members of one block are in its core.
+_CoreRule = Callable[[list[bytes], list[bytes], Forest], Sequence[bool]]
+
+
+def _near_template(witnesses: list[bytes], members: list[bytes], forest: Forest) -> list[bool]:
+    """Which members are so close to the template T, the shingles that most witnesses have, that any two are linked.
+
+    Two texts that lack m and m' of T and add e and e' share at least |T| - m - m' of at most |T| + e + e' shingles.
+    That reaches a threshold t if each has m + t e <= (1 - t) |T| / 2.
+    """
+    size, threshold = forest.shingle_words, Fraction(forest.threshold)
+    counts = Counter(shingle for text in witnesses for shingle in _shingles(text, size))
+    template = {shingle for shingle, count in counts.items() if 2 * count > len(witnesses)}
+    allowance, sets = (1 - threshold) * len(template) / 2, (_shingles(text, size) for text in members)
+    return [len(template - own) + threshold * len(own - template) <= allowance for own in sets]
+
+
+def _reaching_anchor(witnesses: list[bytes], members: list[bytes], forest: Forest) -> np.ndarray:
+    """Which members are connected, through any of these texts, to the witness that has most links to the others."""
+    linked, n = _link_matrix(witnesses + members, forest), len(witnesses)
+    roots = _roots(linked)
+    return roots[n:] == roots[linked[:n, :n].sum(axis=1).argmax()]
+
+
+def _with_cores(texts: DataFrame, rule: _CoreRule, forest: Forest) -> DataFrame:
+    """Add `in_core`, block by block. Every block of a crowd sees the same few *witnesses*, in the same order."""
+
+    def mark(block: pa.Table) -> pa.Table:
+        is_witness = block["is_witness"].to_numpy()
+        witnesses, members = sorted(block["text"].filter(is_witness).to_pylist()), block.filter(~is_witness)
+        in_core = rule(witnesses, members["text"].to_pylist(), forest)
+        return members.append_column("in_core", pa.array(in_core, pa.bool_()))
+
+    most_copied_first = Window.partitionBy("neighbourhood").orderBy(F.desc("copies"), "key")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    witnesses = (
+        texts.withColumn("nth", F.row_number().over(most_copied_first))
+        .where(F.col("nth") <= _WITNESSES)
+        .select(*texts.columns, every_block.alias("block"), F.lit(True).alias("is_witness"))
+    )
+    members = texts.withColumns({"block": F.pmod(F.hash("key"), "n_blocks"), "is_witness": F.lit(False)})
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*members.dtypes, ("in_core", "boolean")])
+    return (
+        members.unionByName(witnesses)
+        # Blocks are small but slow, so they must not be merged into a few tasks by their size.
+        .repartition(task_slots(texts.sparkSession), "neighbourhood", "block")
+        .groupBy("neighbourhood", "block")
+        .applyInArrow(mark, schema)
+        .drop("block")
+    )
+
+
+def _core_links(texts: DataFrame) -> DataFrame:
+    core = texts.where(F.col("in_core")).select("neighbourhood", "key", "copies")
+    totals = core.groupBy("neighbourhood").agg(F.min("key").alias("root"), F.sum("copies").alias("total"))
+    partners = F.col("total") - F.col("copies")
+    return join_lookup(core, totals, "neighbourhood", spread_by="key").select("key", "root", partners.alias("partners"))
+
+
+def _tiles(texts: DataFrame) -> DataFrame:
+    """Each text with its `block`, once for every `other` block that it must meet. Blocks of the core are negative."""
+    in_core, n_core, n_rest = F.col("in_core"), F.col("n_core"), F.col("n_rest")
+    sizes = texts.groupBy("neighbourhood").agg(_n_blocks(in_core).alias("n_core"), _n_blocks(~in_core).alias("n_rest"))
+    block = F.when(in_core, -1 - F.pmod(F.hash("key"), n_core)).otherwise(F.pmod(F.hash("key"), n_rest))
+    other = F.explode(F.sequence(F.when(in_core, 0).otherwise(-n_core), n_rest - 1))
+    sized = join_lookup(texts, scratch_table(sizes.where(n_rest > 0)), "neighbourhood", spread_by="key")
+    return sized.select("*", block.alias("block"), other.alias("other"))
+
+
+def _compare(paired: DataFrame, forest: Forest) -> DataFrame:
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("key")
+        linked, blocks = _link_matrix(tile["text"].to_pylist(), forest), tile["block"].to_numpy()
+        if tile["low"][0] != tile["high"][0]:
+            linked &= blocks[:, None] != blocks
+        partners = linked @ tile["copies"].to_numpy()
+        found = pa.table({"key": tile["key"], "root": tile["key"].take(_roots(linked)), "partners": partners})
+        return found.filter(partners > 0)
+
+    return (
+        paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartition(task_slots(paired.sparkSession), "neighbourhood", "low", "high")
+        .groupBy("neighbourhood", "low", "high")
+        .applyInArrow(compare_tile, "key binary, root binary, partners bigint")
+    )
+
+
+def _link_matrix(texts: list[bytes], forest: Forest) -> np.ndarray:
+    shared = _shared_shingles(texts, forest.shingle_words)
+    sizes = shared.diagonal()
+    return (shared / (sizes[:, None] + sizes - shared) >= forest.threshold) & ~np.eye(len(texts), dtype=bool)
+
+
+def _shared_shingles(texts: list[bytes], size: int) -> np.ndarray:
+    """How many shingles each two texts have in common."""
+    numbers, sets = {}, (_shingles(text, size) for text in texts)
+    held = [np.array([numbers.setdefault(shingle, len(numbers)) for shingle in own]) for own in sets]
+    sizes = list(map(len, held))
+    owners, shingles = np.repeat(np.arange(len(texts)), sizes), np.concatenate(held)
+    is_common = np.bincount(shingles) > 1
+    owners, columns = owners[is_common[shingles]], (np.cumsum(is_common) - 1)[shingles[is_common[shingles]]]
+
+    shared = np.zeros((len(texts), len(texts)))
+    for start in range(0, is_common.sum(), _SHINGLES_PER_PRODUCT):
+        taken = (start <= columns) & (columns < start + _SHINGLES_PER_PRODUCT)
+        holds = np.zeros((len(texts), columns[taken].max() + 1 - start), np.float32)
+        holds[owners[taken], columns[taken] - start] = 1
+        shared += holds @ holds.T
+    np.fill_diagonal(shared, sizes)
+    return shared
+
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is connected to."""
+    roots = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        frontier = np.array([start] if roots[start] < 0 else [], int)
+        while frontier.size:
+            roots[frontier] = start
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
+    return roots
+
 
 def link_similar(
     docs: DataFrame, text: str = "text", id_column: str = "doc_id", forest: Forest = Forest()
@@ -41,9 +387,10 @@ def drop_similar(
 ) -> DataFrame:
     """One row of each class of `link_similar`, with its own columns: that with the smallest id, null last."""
     linked, alone = _split_by_links(_keyed(docs, text, id_column), forest, count_links=False)
-    firsts = linked.where("first IS NULL OR first.key = key")
+    firsts = linked.where(F.col("first").isNull() | (F.col("first.key") == F.col("key")))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string")))
-    return unpack(firsts.withColumn("repeat", repeat).where("repeat = 1").select("row").union(alone.select("row")))
+    unrepeated = firsts.withColumn("repeat", repeat).where(F.col("repeat") == 1)
+    return unpack(unrepeated.select("row").union(alone.select("row")))
 
 
 def _keyed(docs: DataFrame, text: str, id_column: str) -> DataFrame:
@@ -54,9 +401,11 @@ def _keyed(docs: DataFrame, text: str, id_column: str) -> DataFrame:
 
 def _split_by_links(rows: DataFrame, forest: Forest, count_links: bool) -> tuple[DataFrame, DataFrame]:
     """The rows that may have links, joined to `_links`, and all others, which are not shuffled."""
-    location = scratch_location(rows.sparkSession)
-    with temporary_tables(rows.sparkSession):
-        links = write_table(_links(rows.drop("row"), forest, count_links), location)
+    spark = rows.sparkSession
+    location = scratch_location(spark)
+    with temporary_tables(spark):
+        _links(rows.drop("row"), forest, count_links).write.parquet(location)
+    links = spark.read.parquet(location)
     rows, sieve = rows.drop("text"), BloomFilter(links.select("key"))
     return sieve.candidates(rows).join(links, "key", "left"), sieve.others(rows)
 
@@ -75,10 +424,13 @@ def _links(rows: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
     partners = verified.groupBy("key").agg(F.sum("partners").alias("partners"))
     classes = connected_components(verified.select("key", "root")).withColumnRenamed("vertex", "key")
     linked = texts.join(partners, "key", "left").join(classes, "key", "left")
-    linked = linked.selectExpr(
-        "shingle_set", "first", "coalesce(root, key) AS class", "copies - 1 + coalesce(partners, 0) AS n_links"
+    linked = linked.select(
+        "shingle_set",
+        "first",
+        F.coalesce("root", "key").alias("class"),
+        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
     )
-    linked = scratch_table(linked.where("n_links > 0"))
+    linked = scratch_table(linked.where(F.col("n_links") > 0))
     firsts = linked.groupBy("class").agg(F.min("first").alias("first"))
     classed = join_lookup(linked.drop("first"), firsts, "class", spread_by="shingle_set")
     members = signed.select("key", "shingle_set").distinct()
@@ -92,3 +444,38 @@ def _neighbourhoods(rows: DataFrame, texts: DataFrame, edges: DataFrame) -> Data
     wanted = texts.select("key", "copies", "n_shingles").join(members, "key")
     fetched = BloomFilter(members.select("key")).candidates(rows.select("key", F.col("text").cast("binary")))
     return scratch_table(fetched.dropDuplicates(["key"]).hint("merge").join(wanted, "key"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 over five-word shingles."""
+    tune(spark)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return link_similar(docs).select("doc_id", "class_id", "n_links")
+
+
+# What `similar_documents` returns, in DuckDB SQL. It compares all texts that share a shingle, so it suits small tables.
+SIMILAR_DOCUMENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+    UNION ALL SELECT doc_id, '', 0 FROM texts WHERE len(words) = 0
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = 5 OR place = 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS partner
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, partner FROM links
+    UNION SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = other
+)
+SELECT doc_id, class_id, n_links
+FROM (SELECT doc_id, min(other) AS class_id FROM reached GROUP BY doc_id)
+JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (doc_id)
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
 from signalframe.llm.columns import named, pack, text_of, unpack
+from signalframe.session import tune
 from signalframe.sources.filesystem import Folder, scratch_table, temporary_tables
 
 UNDETERMINED = "und"
@@ -83,7 +84,7 @@ def _gram_counts(word_counts: DataFrame, max_gram: int) -> DataFrame:
     starts = word_counts.select("lang", "count", F.explode(longest).alias("gram")).groupBy("lang", "gram").agg(total)
     # The shorter n-grams at a position are the beginnings of the longest one there.
     cut = starts.withColumn("n", F.explode(F.sequence(F.lit(1), F.length("gram"))))
-    return cut.groupBy("lang", "n", F.left("gram", "n").alias("feature")).agg(total).where("feature != ' '")
+    return cut.groupBy("lang", "n", F.left("gram", "n").alias("feature")).agg(total).where(F.col("feature") != " ")
 
 
 def train_language_model(
@@ -107,9 +108,9 @@ def train_language_model(
         counts = word_counts.unionByName(scratch_table(_gram_counts(word_counts, max_gram)))
         totals = scratch_table(counts.groupBy("lang", "n").agg(F.sum("count").alias("total")))
         shares = join_lookup(counts, totals, ["lang", "n"], spread_by="feature")
-        frequent = shares.selectExpr("lang", "n", "feature", "count / total AS frequency")
+        frequent = shares.select("lang", "n", "feature", (F.col("count") / F.col("total")).alias("frequency"))
         frequent = frequent.where(F.col("frequency") >= min_frequency)
-        n_cells = frequent.selectExpr("count(*) * count(DISTINCT lang)").first()[0]
+        n_cells = frequent.select(F.count("*") * F.count_distinct("lang")).first()[0]
         if n_cells > max_cells:
             raise ValueError(f"the model would have {n_cells} cells; raise min_frequency or max_cells")
         return LanguageModel(frequent.toArrow().to_pandas(), min_frequency)
@@ -158,3 +159,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     found = F.arrow_udf(identify, "lang string, score double")(_words(text_of(text)))
     return unpack(pack(docs, found=found), lang_pred=F.col("found.lang"), score=F.col("found.score"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter."""
+    tune(spark)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("held_out", held_out.eqNullSafe(2))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")

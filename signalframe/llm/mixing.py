@@ -10,11 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalframe.llm.columns import WORD, count_of, named, pack, text_of, unpack
-from signalframe.session import local_rows
+from signalframe.session import local_rows, tune
 from signalframe.sources.filesystem import scratch_table, temporary_tables
 
 _DRAW_BITS = 60
@@ -118,11 +118,11 @@ class Mixer:
     def _with_quotas(self, docs: DataFrame, quotas: Sequence[Quota]) -> DataFrame:
         schema = "source string, source_size bigint, target double, epochs int, threshold bigint"
         table = local_rows(docs.sparkSession, list(map(asdict, quotas)), schema).withColumnRenamed("source", "planned")
-        return self._drawn(docs).join(F.broadcast(table), F.expr("source <=> planned"), "left")
+        return self._drawn(docs).join(F.broadcast(table), F.col("source").eqNullSafe(F.col("planned")), "left")
 
 
 def _copies() -> Column:
-    return F.expr("coalesce(epochs + int(draw < threshold), 0)")
+    return F.coalesce(F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("int"), F.lit(0))
 
 
 def _thresholds(drawn: DataFrame, searches: list[tuple[Source, Fraction]]) -> dict[tuple[Source, Fraction], int]:
@@ -137,7 +137,8 @@ def _thresholds(drawn: DataFrame, searches: list[tuple[Source, Fraction]]) -> di
             for search, (parent, need) in narrowed.items()
         ]
         parents = local_rows(drawn.sparkSession, rows, "search int, wanted string, parent bigint, need bigint")
-        inside = drawn.join(F.broadcast(parents), F.expr(f"source <=> wanted AND shiftright(draw, {shift}) = parent"))
+        in_parent = F.col("source").eqNullSafe(F.col("wanted")) & (F.shiftright("draw", shift) == F.col("parent"))
+        inside = drawn.join(F.broadcast(parents), in_parent)
         shift -= _BITS_PER_LEVEL
         for bucket in _boundary_buckets(inside, shift).collect():
             need = narrowed.pop(bucket.search)[1] - bucket.before
@@ -154,4 +155,21 @@ def _boundary_buckets(inside: DataFrame, shift: int) -> DataFrame:
     totals = F.sum("size").alias("tokens"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
     running = F.sum("tokens").over(Window.partitionBy("search").orderBy("bucket"))
     histogram = buckets.agg(*totals).withColumn("before", running - F.col("tokens"))
-    return histogram.where("before <= need AND need < before + tokens")
+    return histogram.where((F.col("before") <= F.col("need")) & (F.col("need") < F.col("before") + F.col("tokens")))
+
+
+def rotating_weights(sources: list[Source]) -> Weights:
+    """The sources weigh 1, 2 and 3 in turn."""
+    return {source: position % 3 + 1 for position, source in enumerate(sources)}
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of the corpus's own size takes of each document."""
+    tune(spark)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    mixer = Mixer()
+    [quotas] = mixer.plan(docs, rotating_weights)
+    marked = mixer.mark(docs, quotas)
+    return marked.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+    )

@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from signalframe.functions.arrays import array_literal, bind
 from signalframe.llm.columns import bounded_sample, count_of, pack, text_of, unpack, words_of
-from signalframe.llm.measures import MEASURES, Measures
+from signalframe.llm.quality_rules import MEASURES, Measures
+from signalframe.session import tune
 from signalframe.sources.filesystem import Folder, scratch_table, temporary_tables
 from signalframe.training.model import logistic
 
@@ -226,7 +227,15 @@ def train_quality_classifier(
         if examples.isEmpty():
             return QualityClassifier(label_model)
         # A soft label is the same example in both classes, weighted by their chances.
-        both = f"inline(array(struct({GOOD} AS label, good AS weight), struct({BAD} AS label, 1 - good AS weight)))"
+        as_good = F.struct(F.lit(GOOD).alias("label"), F.col("good").alias("weight"))
+        as_bad = F.struct(F.lit(BAD).alias("label"), (1 - F.col("good")).alias("weight"))
         trainer = LogisticRegression(weightCol="weight", regParam=regularization, elasticNetParam=1.0, maxIter=30)
-        fitted = trainer.fit(examples.selectExpr("features", both))
+        fitted = trainer.fit(examples.select("features", F.inline(F.array(as_good, as_bad))))
     return QualityClassifier(label_model, fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score under a classifier that the corpus's own weak labels trained."""
+    tune(spark)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return train_quality_classifier(docs).score(docs).select("doc_id", "score", "kept")

@@ -3,24 +3,93 @@
 A document is rejected by the first rule that it fails, and later rules are not computed for it. The verdict is
 the same in any order, but the work is not. So each rule is timed on a sample, and the rule that rejects the most
 of the remaining documents per second goes next.
+
+The rules compare *measures*: counts over one whole text that take no more than `n log n` steps.
 """
 
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import bind
-from signalframe.llm.columns import bounded_sample, pack, text_of, unpack
-from signalframe.llm.measures import MEASURES, Measures
+from signalframe.llm.columns import WORD, bounded_sample, count_of, pack, text_of, unpack, without_white_space, words_of
+from signalframe.session import tune
 from signalframe.sources.filesystem import scratch_table, temporary_tables
 
+REPEAT_WINDOW = 5
+
 # Timings are noisy, so no rule counts as cheaper than this.
 _LEAST_SECONDS = 0.005
 
 
+def n_repeats(values: Column) -> Column:
+    """How many elements of an array equal an earlier one."""
+    return bind(values, lambda values: F.size(values) - F.size(F.array_distinct(values))).cast("long")
+
+
+def n_dup_lines(text: Column) -> Column:
+    """Lines that hold a word and equal an earlier line."""
+    return n_repeats(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+
+
+def word_windows(words: Column, size: int) -> Column:
+    """Every run of `size` words, joined by spaces."""
+
+    def windows(words: Column) -> Column:
+        firsts = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
+        return F.transform(firsts, lambda first, at: F.concat_ws(" ", first, *(words[at + k] for k in range(1, size))))
+
+    return bind(words, windows)
+
+
+def n_repeat_words(text: Column) -> Column:
+    """Words that lie in a five-word window which the text holds more than once, its first occurrence included."""
+
+    def starts_of_repeats(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (entry.window == F.get(ordered, at - 1).window) | (entry.window == F.get(ordered, at + 1).window)
+
+        return F.sort_array(F.filter(ordered, has_twin).start)
+
+    def words_covered(starts: Column) -> Column:
+        # Each window adds the words by which it reaches past the one before it. The first has none before it.
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+
+    def count(windows: Column) -> Column:
+        entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
+        covered = bind(bind(F.sort_array(entries), starts_of_repeats), words_covered)
+        return F.when(n_repeats(windows) > 0, covered).otherwise(0)
+
+    return bind(word_windows(words_of(text), REPEAT_WINDOW), count).cast("long")
+
+
+MEASURES: dict[str, Callable[[Column], Column]] = {
+    "n_words": lambda text: count_of(text, WORD),
+    "word_chars": lambda text: F.length(without_white_space(text)).cast("long"),
+    "n_symbols": lambda text: count_of(text, r"[#*$%&|<>]"),
+    "n_capitals": lambda text: count_of(text, r"\p{Lu}"),
+    "n_non_letters": lambda text: count_of(text, r"[^\p{L}\s\p{M}]"),
+    "n_lines": lambda text: count_of(text, r"\S[^\n]*"),
+    "n_dup_lines": n_dup_lines,
+    "n_repeat_words": n_repeat_words,
+}
+
+
+class Measures(dict):
+    """The `MEASURES` of a `text` by name: those given are at hand, and any other is computed where it is used."""
+
+    def __init__(self, text: Column, **at_hand: Column):
+        super().__init__(at_hand)
+        self.text = text
+
+    def __missing__(self, name: str) -> Column:
+        return MEASURES[name](self.text)
+
+
 @dataclass(frozen=True)
 class Rule:
     """Rejects the documents for which a condition on their measures is true."""
@@ -109,3 +178,46 @@ def drop_rejected(docs: DataFrame, rules: Sequence[Rule], text: str = "text") ->
     content = text_of(text)
     failure = bind(MEASURES["n_words"](content), lambda n: _first_failure(rules, Measures(content, n_words=n)))
     return docs.where(failure.isNull())
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, whether it fails one of the two basic rules, and whether it passes them all."""
+    tune(spark)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    cascade = order_rules(estimate_rules(docs))
+    judged = judge_documents(docs, cascade, report=names)
+    measures = Measures(text_of("text"), **{name: F.col(name) for name in names})
+    base_failed = TOO_SHORT.rejects(measures) | REPEATED_PASSAGES.rejects(measures)
+    return judged.select("doc_id", *names, base_failed.alias("base_failed"), "kept")
+
+
+# What `rule_verdicts` returns, in DuckDB SQL.
+RULE_VERDICTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS ls
+    FROM documents
+), windows AS (
+    SELECT doc_id, place, count(*) OVER five AS n, string_agg(word, ' ') OVER five AS passage
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE n = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT inside) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 5)) AS inside FROM repeated) GROUP BY doc_id
+), measured AS (
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(ls) - len(list_distinct(ls)) AS n_dup_lines,
+        coalesce(n, 0) AS n_repeat_words, len(ls) AS n_lines, len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
+        len(regexp_extract_all(body, '[^\p{L}\p{M}\x20\x09-\x0D]')) AS n_non_letters
+    FROM texts LEFT JOIN covered USING (doc_id)
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+    NOT base_failed AND 100 * n_dup_lines <= 50 * n_lines AND 100 * n_symbols <= 25 * n_words
+        AND 100 * n_capitals <= 40 * word_chars AND 100 * n_non_letters <= 50 * word_chars
+        AND word_chars BETWEEN 2 * n_words AND 20 * n_words AS kept
+FROM measured
+"""

@@ -11,13 +11,17 @@ rows are shuffled once, to meet them. No source is ever gathered in one task.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalframe.functions import div
 from signalframe.functions.arrays import array_literal
-from signalframe.llm.columns import named, pack, unpack
-from signalframe.session import task_slots
-from signalframe.sources.filesystem import scratch_table, temporary_tables, write_table
+from signalframe.llm.columns import named, pack, text_of, unpack
+from signalframe.session import scratch_folder, task_slots, tune
+from signalframe.sources.filesystem import scratch_table, temporary_tables
+
+N_SHARDS = 24
+ROW_OVERHEAD_BYTES = 8
 
 
 def assign_shards(
@@ -43,7 +47,7 @@ def assign_shards(
     in_turn = Window.partitionBy("band", "source", F.isnull("place")).orderBy("place", "draw", _content_hash())
     paired = together.withColumn("turn", F.row_number().over(in_turn))
     placed = paired.withColumn("found", F.max("place").over(Window.partitionBy("band", "source", "turn")))
-    return unpack(placed.where("place IS NULL"), shard=F.col("found.shard"), slot=F.col("found.slot"))
+    return unpack(placed.where(F.col("place").isNull()), shard=F.col("found.shard"), slot=F.col("found.slot"))
 
 
 def write_shards(
@@ -63,7 +67,8 @@ def write_shards(
     with temporary_tables(docs.sparkSession):
         assigned = assign_shards(docs, n_shards, seed, source, key)
         arranged = assigned.repartitionById(n_shards, "shard") if single_files else assigned
-        return write_table(arranged.sortWithinPartitions("shard", "slot"), location, ("shard",))
+        arranged.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
+    return docs.sparkSession.read.schema(assigned.schema).parquet(location).select(*map(named, assigned.columns))
 
 
 def _unit(hashed: Column) -> Column:
@@ -101,7 +106,27 @@ def _places(ranks: DataFrame, n_bands: int, n_shards: int) -> DataFrame:
     numbered = ranks.withColumn("position", F.get(array_literal(starts, "bigint"), "stretch") + in_stretch - 1)
 
     size, n_larger = divmod(starts[-1], n_shards)
-    in_larger = f"position < {n_larger * (size + 1)}"
-    shard = f"int(if({in_larger}, position DIV {size + 1}, (position - {n_larger}) DIV {max(size, 1)}))"
-    slot = f"position - {shard} * {size}L - least({shard}, {n_larger})"
-    return numbered.selectExpr("source", "band", f"struct({shard} AS shard, {slot} AS slot) AS place")
+    # The first `n_larger` shards hold one row more than the others.
+    position = F.col("position")
+    in_larger = position < n_larger * (size + 1)
+    shard = F.when(in_larger, div(position, size + 1)).otherwise(div(position - n_larger, max(size, 1)))
+    slot = position - shard * size - F.least(shard, F.lit(n_larger))
+    place = F.struct(shard.cast("int").alias("shard"), slot.alias("slot"))
+    return numbered.select("source", "band", place.alias("place"))
+
+
+def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to shards of equal row counts, and describe each from what is read back."""
+    tune(spark)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    shards = write_shards(docs, scratch_folder(spark, "shards"), N_SHARDS)
+    return shards.select(
+        "doc_id",
+        (F.octet_length(text_of("text")).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text_of("text").cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )

@@ -109,7 +109,7 @@ def train_url_model(
     address = F.col("url")
     terms = _features(host_of(address), path_of(address), gram_sizes)
     examples = scratch_table(bounded_sample(labelled, max_examples, address).select("label", terms.alias("terms")))
-    n_blocked, n_allowed = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    n_blocked, n_allowed = examples.select(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not (n_blocked and n_allowed):
         return UrlModel(intercept=log((n_blocked + 1) / (n_allowed + 1)))
     vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_buckets).transform(examples)

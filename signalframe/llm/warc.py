@@ -28,7 +28,8 @@ from pyspark.sql.types import StructType
 
 from signalframe.joins import join_lookup
 from signalframe.llm.columns import bounded_sample, named
-from signalframe.sources.filesystem import Folder, scratch_table, temporary_tables, write_table
+from signalframe.session import scratch_folder, tune
+from signalframe.sources.filesystem import Folder, scratch_table, temporary_tables
 from signalframe.sources.tree import Mounts
 
 # Values that the WARC 1.1 standard and its Zstandard extension fix.
@@ -122,7 +123,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     identity = F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", "url")
     hashed = pages.withColumn("sha256", F.unhex(F.sha2("payload", 256)))
     groups = hashed.where(F.length("payload") >= min_bytes).groupBy("sha256")
-    repeated = groups.agg(F.min(identity).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = groups.agg(F.min(identity).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
     joined = join_lookup(hashed, scratch_table(repeated), "sha256", "left", spread_by="page_id")
     return joined.withColumn("original", F.when(F.col("first") != identity, F.col("first"))).drop("first")
 
@@ -210,7 +211,8 @@ def write_archives(
 
     with temporary_tables(spark):
         records = _with_originals(pages, settings.min_revisit_bytes).sortWithinPartitions("page_id", "url", "sha256")
-        return write_table(records.mapInArrow(write, _INDEX), f"{folder.uri}/index")
+        records.mapInArrow(write, _INDEX).write.parquet(f"{folder.uri}/index")
+    return spark.read.schema(_INDEX).parquet(f"{folder.uri}/index")
 
 
 def _decompressed(file: BinaryIO) -> BinaryIO:
@@ -275,10 +277,39 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
     They stay null if the response is not among the records. `records` is read twice, so store it first.
     """
-    responses = records.drop("refers_to").where("record_type = 'response'")
+    responses = records.drop("refers_to").where(F.col("record_type") == "response")
     targets = responses.dropDuplicates(["record_id"]).select(
         F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns
     )
-    revisits = records.where("record_type = 'revisit'").drop("refers_to", *columns)
+    revisits = records.where(F.col("record_type") == "revisit").drop("refers_to", *columns)
     resolved = join_lookup(revisits, targets, "refers_to_record", "left", spread_by="record_id")
     return responses.unionByName(resolved, allowMissingColumns=True)
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and describe each from what is read back."""
+    tune(spark)
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    location = scratch_folder(spark, "warc")
+    write_archives(pages, location)
+    records = read_archives(spark, f"{location}/archives")
+    measured = records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload", "url")
+    resolved = resolve_revisits(scratch_table(measured), "payload_bytes", "payload_digest")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+# What `archive_round_trip` returns, in DuckDB SQL.
+ARCHIVE_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            (('0x' || substr(sha1(payload), i // 8 * 10 + 1, 10))::BIGINT >> (35 - i % 8 * 5) & 31) + 1
+        ] FOR i IN range(32)
+    ], '') AS payload_digest,
+    if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
+FROM payloads
+"""

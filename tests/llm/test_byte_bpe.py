@@ -7,8 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from signalframe.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks, segments
-from signalframe.llm.plans import tokenized
+from signalframe.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks, segments, tokenized
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import plan_of, rows
 

@@ -5,10 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from signalframe.llm import verification
-from signalframe.llm.components import connected_components
-from signalframe.llm.jaccard_join import drop_similar, link_similar
-from signalframe.llm.lsh_forest import Forest
+from signalframe.llm import jaccard_join
+from signalframe.llm.jaccard_join import Forest, connected_components, drop_similar, link_similar
 from signalframe.session import local_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support import rows
@@ -47,14 +45,14 @@ def brute_force() -> list[tuple]:
 
 
 def test_classes_and_link_counts_over_many_tiles_equal_brute_force(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(verification, "TEXTS_PER_BLOCK", 12)
-    monkeypatch.setattr(verification, "SHINGLES_PER_BLOCK", 50_000)
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 12)
+    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 50_000)
     found = rows(link_similar(documents(spark, ROWS)), "doc_id", "class_id", "n_links")
     assert sorted(found, key=repr) == sorted((row[:3] for row in brute_force()), key=repr)
 
 
 def test_one_row_of_each_class_stays(spark, monkeypatch):
-    monkeypatch.setattr(verification, "TEXTS_PER_BLOCK", 12)
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 12)
     expected = [row for row, (*_, is_first) in zip(ROWS, brute_force()) if is_first]
     assert sorted(rows(drop_similar(documents(spark, ROWS)), "doc_id", "text"), key=repr) == sorted(expected, key=repr)
 
@@ -62,13 +60,13 @@ def test_one_row_of_each_class_stays(spark, monkeypatch):
 @pytest.fixture
 def compared(monkeypatch) -> list[int]:
     """How many rows each join sends to its tiles."""
-    counts, compare = [], verification._compare
+    counts, compare = [], jaccard_join._compare
 
     def counting(paired, forest):
         counts.append(paired.count())
         return compare(paired, forest)
 
-    monkeypatch.setattr(verification, "_compare", counting)
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
     return counts
 
 

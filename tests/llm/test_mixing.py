@@ -5,8 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from signalframe.llm.mixing import Mixer, share_budget
-from signalframe.llm.plans import rotating_weights
+from signalframe.llm.mixing import Mixer, rotating_weights, share_budget
 from tests.llm.corpus import documents
 from tests.support import plan_of, rows
 

@@ -6,7 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from signalframe.llm import plans, plans_sql
+from signalframe.llm import (
+    byte_bpe,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    warc,
+)
 from signalframe.llm.exact_dedup import mark_copies
 from signalframe.llm.jaccard_join import link_similar
 from signalframe.llm.language_id import identify_languages, train_language_model
@@ -16,21 +26,28 @@ from signalframe.llm.quality_rules import DEFAULT_RULES, judge_documents
 from signalframe.llm.sharding import assign_shards
 from signalframe.llm.url_filter import UrlModel, judge_urls
 from signalframe.llm.warc import write_archives
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same, rows, run_sql
 
 PLANS = [
-    plans.exact_copies,
-    plans.token_round_trip,
-    plans.archive_round_trip,
-    plans.similar_documents,
-    plans.stratified_shards,
-    plans.rule_verdicts,
-    plans.source_mix,
-    plans.quality_scores,
-    plans.predicted_languages,
+    exact_dedup.exact_copies,
+    byte_bpe.token_round_trip,
+    warc.archive_round_trip,
+    jaccard_join.similar_documents,
+    sharding.stratified_shards,
+    quality_rules.rule_verdicts,
+    mixing.source_mix,
+    quality_classifier.quality_scores,
+    language_id.predicted_languages,
 ]
 
+SQL = {
+    exact_dedup.exact_copies: exact_dedup.EXACT_COPIES_SQL,
+    warc.archive_round_trip: warc.ARCHIVE_ROUND_TRIP_SQL,
+    jaccard_join.similar_documents: jaccard_join.SIMILAR_DOCUMENTS_SQL,
+    quality_rules.rule_verdicts: quality_rules.RULE_VERDICTS_SQL,
+}
+
 # Each operator by the columns that it adds.
 OPERATORS = {
     "keep_id group_size kept text_sha256": mark_copies,
@@ -44,12 +61,26 @@ OPERATORS = {
 }
 
 
-@pytest.mark.parametrize("plan", [plans.exact_copies, plans.archive_round_trip])
-def test_plans_equal_their_sql(result_of, small, plan):
-    assert_same(result_of(plan, small), run_sql(small, getattr(plans_sql, plan.__name__.upper())))
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory) -> str:
+    """Odd texts, copies, a chain of near copies and repeated lines, as documents and as pages."""
+    folder, base = tmp_path_factory.mktemp("corpus"), prose(1, 200)
+    chain = [f"{base} {' '.join(map(str, range(n_added)))}" for n_added in (0, 30, 70, 400)]
+    docs = documents(spark, [*ODD_TEXTS, *chain, base, base, "one line\n" * 12, prose(2).upper()])
+    pq.write_table(docs.toArrow(), folder / "documents.parquet")
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.col("source").alias("url"), F.col("text").alias("html"))
+    pq.write_table(pages.toArrow(), folder / "pages.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["small", "odd_corpus"])
+@pytest.mark.parametrize("plan", SQL)
+def test_plans_equal_their_sql(request, result_of, tables, plan):
+    folder = request.getfixturevalue(tables)
+    assert_same(result_of(plan, folder), run_sql(folder, SQL[plan]))
 
 
-@pytest.mark.parametrize("plan", [plans.rule_verdicts, plans.quality_scores])
+@pytest.mark.parametrize("plan", [quality_rules.rule_verdicts, quality_classifier.quality_scores])
 def test_filters_agree_with_hand_labels_that_they_never_saw(result_of, data_dir, plan):
     labels = pq.read_table(data_dir / "sf0.01/labels.parquet").to_pandas()
     kept = result_of(plan, str(data_dir / "sf0.01")).to_pandas().merge(labels).groupby("quality").kept.mean()
@@ -58,7 +89,7 @@ def test_filters_agree_with_hand_labels_that_they_never_saw(result_of, data_dir,
 
 def test_held_out_languages_are_found(result_of, small):
     docs = pq.read_table(f"{small}/documents.parquet").to_pandas()
-    held_out = result_of(plans.predicted_languages, small).to_pandas().merge(docs).query("held_out")
+    held_out = result_of(language_id.predicted_languages, small).to_pandas().merge(docs).query("held_out")
     assert len(held_out) > 20 and (held_out.lang == held_out.lang_pred).mean() > 0.95
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm import sharding
 from signalframe.llm.sharding import assign_shards, write_shards
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import data_files, rows
 
 SOURCE = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 10 = 1 THEN NULL WHEN id < 40 THEN string(id) ELSE 'web' END"
@@ -44,3 +44,10 @@ def test_odd_and_repeated_rows_each_get_a_shard(spark):
     assigned = assign_shards(docs, 24).toArrow()
     assert rows(assigned, *docs.columns) == rows(docs)
     assert rows(assigned, "shard", "slot") == [(shard, 0) for shard in range(12)]
+
+
+def test_written_shards_keep_columns_with_awkward_names(spark, tmp_path):
+    docs = with_clashing_columns(documents(spark, ["a", "b", None])).drop("shard")
+    shards = write_shards(docs, str(tmp_path / "out"), 2).toArrow()
+    assert shards.column_names == [*docs.columns, "shard", "slot"]
+    assert rows(shards, *docs.columns) == rows(docs)
