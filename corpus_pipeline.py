@@ -11,14 +11,13 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.llm.byte_bpe import ByteBpe
+from signalframe.llm.byte_bpe import ByteBpe, tokenized
 from signalframe.llm.exact_dedup import drop_copies
 from signalframe.llm.jaccard_join import drop_similar
-from signalframe.llm.mixing import Mixer
-from signalframe.llm.plans import read_table, rotating_weights, tokenized
+from signalframe.llm.mixing import Mixer, rotating_weights
 from signalframe.llm.quality_rules import drop_rejected, estimate_rules, order_rules
 from signalframe.session import build_session, scratch_folder, tune
-from signalframe.sources.filesystem import temporary_tables, write_table
+from signalframe.sources.filesystem import temporary_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in place of each text, with their number and the digests by which to check them."""
-    return tokenized(docs, ByteBpe(tune(spark))).drop("text")
+    tune(spark)
+    return tokenized(docs, ByteBpe(spark)).drop("text")
 
 
 STAGES = [
@@ -63,10 +63,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each writes a Parquet table under `output`, by default in scratch space."""
-    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_folder(spark, "corpus")
+    output = output or scratch_folder(spark, "corpus")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         with temporary_tables(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
