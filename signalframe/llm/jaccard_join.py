@@ -3,6 +3,7 @@
 1. Documents with the same shingles fold into one *text* with a number of copies.
 2. A MinHash LSH forest (Bawa et al., 2005) connects the texts that may be similar into *neighbourhoods*.
 3. Each neighbourhood is verified exactly, on the words themselves. A text is in only one, so it is fetched once.
+   Within a large one, exact filters first tell which texts can meet at all.
 4. The verified links connect the texts into classes.
 """
 
@@ -20,40 +21,16 @@ from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
 from signalframe.llm.columns import named, pack, text_of, unpack
+from signalframe.llm.components import connected_components, first_connected
+from signalframe.llm.crowds import Crowds, in_tiles, n_blocks
+from signalframe.llm.shingles import min_hashes, overlaps, shingle_hashes, shingles
 from signalframe.session import task_slots, tune
 from signalframe.sources.filesystem import scratch_location, scratch_table, temporary_tables
 from signalframe.sources.pruning import BloomFilter
 
 _SIGNATURE = {"shingle_set": pa.binary(), "n_shingles": pa.int64(), "labels": pa.binary(), "probe_step": pa.int32()}
 _DIGIT = np.dtype(">u2")
-_SHINGLES_PER_PASS = 1024
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
-# A tile compares two blocks of a neighbourhood, each of about this size at most.
-TEXTS_PER_BLOCK = 512
-SHINGLES_PER_BLOCK = 250_000
-
 _WITNESSES = 15
-_SHINGLES_PER_PRODUCT = 4096
-
-
-def shingle_hashes(text: bytes, size: int) -> np.ndarray:
-    """The sorted, distinct 64-bit hashes of all runs of `size` words. A shorter text is one shingle."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
-    hashes = np.zeros(max(len(words) - size, 0) + 1, np.uint64)
-    for offset in range(min(size, len(words))):
-        hashes += words[offset : offset + len(hashes)]
-        hashes *= _MIXER
-    hashes.sort()
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
-
-
-def _minima(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """The least value under each permutation of the 32-bit numbers, which is multiplication by an odd one."""
-    least, values = np.full(len(multipliers), np.iinfo(np.uint32).max, np.uint32), hashes.astype(np.uint32)
-    for start in range(0, len(values), _SHINGLES_PER_PASS):
-        np.minimum(least, (values[start : start + _SHINGLES_PER_PASS, None] * multipliers).min(axis=0), out=least)
-    return least
 
 
 @dataclass(frozen=True)
@@ -98,8 +75,8 @@ class Forest:
         def signature(text: bytes) -> tuple:
             hashes = shingle_hashes(text, self.shingle_words)
             n_shared = math.ceil(self.threshold * len(hashes))
-            probe = _minima(hashes[:n_shared], multipliers)
-            whole = np.minimum(probe, _minima(hashes[n_shared:], multipliers))
+            probe = min_hashes(hashes[:n_shared], multipliers)
+            whole = np.minimum(probe, min_hashes(hashes[n_shared:], multipliers))
             matched = (probe == whole).reshape(self.trees, self.depth).cumprod(axis=1).sum(axis=1)
             step = max((self.depth - 1 - matched.max()) * self.trees + matched.argmax() + 1, 0)
             return xxhash.xxh3_128_digest(hashes), len(hashes), whole.astype(_DIGIT).tobytes(), step
@@ -150,98 +127,39 @@ class Forest:
         return trees.mapInArrow(scan, "a binary, b binary")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For a table of two vertex columns: each `vertex` with the smallest vertex of its component, its `root`.
-
-    A root has no row of its own, and so neither has a vertex that is linked only to itself.
-
-    Large and small stars alternate (Kiveris et al., 2014). Every step is an aggregation and a join, so no
-    component, however large, is gathered in one task.
-    """
-    a, b = edges.columns
-    downward = edges.select(F.greatest(a, b).alias("vertex"), F.least(a, b).alias("root"))
-    edges = _small_star(scratch_table(downward.where(F.col("vertex") > F.col("root")).distinct()))
-    while True:
-        ends = edges.union(edges.select("root", "vertex")).groupBy("vertex")
-        around = scratch_table(ends.agg(F.min("root").alias("lowest"), F.count("*").alias("degree")))
-        if around.where((F.col("lowest") < F.col("vertex")) & (F.col("degree") > 1)).isEmpty():
-            return edges
-        edges = _small_star(_large_star(edges, around))
-
-
-def _large_star(edges: DataFrame, around: DataFrame) -> DataFrame:
-    """Hand each vertex's larger neighbours over to its smallest neighbour."""
-    lowest = around.where(F.col("lowest") < F.col("vertex")).select(F.col("vertex").alias("root"), "lowest")
-    moved = join_lookup(edges, lowest, "root", "left", spread_by="vertex")
-    return scratch_table(moved.select("vertex", F.coalesce("lowest", "root").alias("root")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each vertex and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("vertex").agg(F.min("root").alias("lowest"))
-    paired = join_lookup(edges, lowest, "vertex", spread_by="root")
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("vertex")).otherwise(F.col("root"))
-    return scratch_table(paired.select(moved.alias("vertex"), F.col("lowest").alias("root")).distinct())
-
-
 def verify(texts: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
     """Links among `texts` (`key`, `neighbourhood`, `copies`, `n_shingles` and binary `text`).
 
     A linked text gets one or more rows of its `key`, a `root` that it is connected to, and a number of
     `partners`. With `count_links`, these add up to the copies of all other texts that it is linked with.
 
-    Most neighbourhoods are a handful of texts, which one task compares. A *crowd*, a neighbourhood too large for that,
-    usually has one of two causes, and each is settled in linear time by an exact bound:
+    Most neighbourhoods are a handful of texts, which one task compares. A larger one is broken up by the exact filters
+    of `Crowds`, and a text is then compared only with the blocks in which it may have a partner.
 
-    - Many texts share a passage. A text whose other shingles occur nowhere else is too far from all, and is dropped.
-    - Many texts vary one template. Those close enough to it, the *core*, are all linked, and are only counted.
-      Where only classes are wanted, the core is all texts that a block connects to one anchor.
-
-    What remains of a crowd is compared with itself and with the core, in tiles of bounded size. That part grows with
-    the square of its size. Pairs are counted inside a tile and never become rows.
+    A group that is still large usually varies one template. The texts close enough to that, its *core*, are all linked,
+    and are only counted. Where only classes are wanted, the core is all texts that a block connects to one anchor.
+    What is left, a mass of loosely similar texts, has candidates by the square of its size, and takes as much work.
     """
-    sizes = texts.groupBy("neighbourhood").agg(_n_blocks(F.lit(True)).alias("n_blocks"))
-    crowds = scratch_table(sizes.where(F.col("n_blocks") > 1))
+    crowds = _too_large(texts, "neighbourhood")
     small = join_lookup(texts, crowds, "neighbourhood", "anti", spread_by="key")
-    small = small.withColumns({"block": F.lit(0), "other": F.lit(0)})
+    whole = F.xxhash64("neighbourhood")
+    small = small.select("key", "copies", "text", whole.alias("block"), whole.alias("other"))
     if crowds.isEmpty():
         return _compare(small, forest)
-    crowded = scratch_table(_without_loners(join_lookup(texts, crowds, "neighbourhood", spread_by="key"), forest))
-    crowded = scratch_table(_with_cores(crowded, _near_template if count_links else _reaching_anchor, forest))
-    return _compare(small.unionByName(_tiles(crowded).select(*small.columns)), forest).union(_core_links(crowded))
-
-
-def _n_blocks(which: Column) -> Column:
-    """An aggregate: how many blocks the texts that meet a condition need."""
-    n_texts, n_shingles = F.count_if(which), F.sum(F.when(which, F.col("n_shingles")).otherwise(0))
-    load = F.greatest(n_texts / TEXTS_PER_BLOCK, n_shingles / SHINGLES_PER_BLOCK)
-    return F.least(F.ceil(load), n_texts).cast("int")
-
+    crowded = join_lookup(texts, crowds, "neighbourhood", spread_by="key").withColumn("crowd", whole)
+    filters = Crowds(crowded, forest.shingle_words, forest.threshold)
+    grouped = scratch_table(texts.drop("neighbourhood").hint("merge").join(filters.groups(), "key"))
+    marked = scratch_table(_with_cores(grouped, _near_template if count_links else _reaching_anchor, forest))
+    tiled = filters.tiles(marked).join(grouped.hint("merge"), "key").select(*small.columns)
+    return _compare(small.union(tiled), forest).union(_core_links(marked))
 
-def _shingles(text: bytes, size: int) -> set[tuple]:
-    """The shingles as words, not as hashes."""
-    words = text.split()
-    return set(zip(*(words[offset:] for offset in range(size)))) or {tuple(words)}
-
-
-def _without_loners(texts: DataFrame, forest: Forest) -> DataFrame:
-    """No text is more similar to another than the share of its shingles that occur in any other.
-
-    That takes only counts, and a hash collision can only keep a text in.
-    """
 
-    def hash_shingles(texts: pa.Array) -> pa.Array:
-        hashes = [shingle_hashes(text, forest.shingle_words).view(np.int64) for text in texts.to_pylist()]
-        return pa.array(hashes, pa.list_(pa.int64()))
+def _too_large(texts: DataFrame, key: str) -> DataFrame:
+    """The values of a column whose texts do not fit in one block, with their `n_blocks`."""
+    return scratch_table(texts.groupBy(key).agg(n_blocks().alias("n_blocks")).where(F.col("n_blocks") > 1))
 
-    shingles = texts.select("key", F.explode(F.arrow_udf(hash_shingles, "array<bigint>")("text")).alias("shingle"))
-    owners = shingles.groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("n_owners"))
-    own = owners.where(F.col("n_owners") == 1).groupBy("key").agg(F.count("*").alias("n_own"))
-    shared = (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))) / F.col("n_shingles")
-    return texts.join(own, "key", "left").where(shared >= forest.threshold).drop("n_own")
 
-
-# Tells from a crowd's witnesses which members of one block are in its core.
+# Tells from a group's witnesses which members of one block are in its core.
 _CoreRule = Callable[[list[bytes], list[bytes], Forest], Sequence[bool]]
 
 
@@ -252,62 +170,52 @@ def _near_template(witnesses: list[bytes], members: list[bytes], forest: Forest)
     That reaches a threshold t if each has m + t e <= (1 - t) |T| / 2.
     """
     size, threshold = forest.shingle_words, Fraction(forest.threshold)
-    counts = Counter(shingle for text in witnesses for shingle in _shingles(text, size))
+    counts = Counter(shingle for text in witnesses for shingle in shingles(text, size))
     template = {shingle for shingle, count in counts.items() if 2 * count > len(witnesses)}
-    allowance, sets = (1 - threshold) * len(template) / 2, (_shingles(text, size) for text in members)
+    allowance, sets = (1 - threshold) * len(template) / 2, (shingles(text, size) for text in members)
     return [len(template - own) + threshold * len(own - template) <= allowance for own in sets]
 
 
 def _reaching_anchor(witnesses: list[bytes], members: list[bytes], forest: Forest) -> np.ndarray:
     """Which members are connected, through any of these texts, to the witness that has most links to the others."""
     linked, n = _link_matrix(witnesses + members, forest), len(witnesses)
-    roots = _roots(linked)
+    roots = first_connected(linked)
     return roots[n:] == roots[linked[:n, :n].sum(axis=1).argmax()]
 
 
 def _with_cores(texts: DataFrame, rule: _CoreRule, forest: Forest) -> DataFrame:
-    """Add `in_core`, block by block. Every block of a crowd sees the same few *witnesses*, in the same order."""
+    """The texts with `settled` in place of `text`: whether they are in the core of a large group.
+
+    That is decided block by block. Every block of a group sees the same few *witnesses*, in the same order.
+    """
+    columns = texts.drop("text").columns
 
     def mark(block: pa.Table) -> pa.Table:
         is_witness = block["is_witness"].to_numpy()
         witnesses, members = sorted(block["text"].filter(is_witness).to_pylist()), block.filter(~is_witness)
         in_core = rule(witnesses, members["text"].to_pylist(), forest)
-        return members.append_column("in_core", pa.array(in_core, pa.bool_()))
+        return members.select(columns).append_column("settled", pa.array(in_core, pa.bool_()))
 
-    most_copied_first = Window.partitionBy("neighbourhood").orderBy(F.desc("copies"), "key")
+    sizes = _too_large(texts, "group")
+    small = join_lookup(texts, sizes, "group", "anti", spread_by="key").select(*columns, F.lit(False).alias("settled"))
+    large = join_lookup(texts, sizes, "group", spread_by="key")
+    most_copied_first = Window.partitionBy("group").orderBy(F.desc("copies"), "key")
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     witnesses = (
-        texts.withColumn("nth", F.row_number().over(most_copied_first))
+        large.withColumn("nth", F.row_number().over(most_copied_first))
         .where(F.col("nth") <= _WITNESSES)
-        .select(*texts.columns, every_block.alias("block"), F.lit(True).alias("is_witness"))
-    )
-    members = texts.withColumns({"block": F.pmod(F.hash("key"), "n_blocks"), "is_witness": F.lit(False)})
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*members.dtypes, ("in_core", "boolean")])
-    return (
-        members.unionByName(witnesses)
-        # Blocks are small but slow, so they must not be merged into a few tasks by their size.
-        .repartition(task_slots(texts.sparkSession), "neighbourhood", "block")
-        .groupBy("neighbourhood", "block")
-        .applyInArrow(mark, schema)
-        .drop("block")
+        .select(*large.columns, every_block.alias("block"), F.lit(True).alias("is_witness"))
     )
+    members = large.withColumns({"block": F.pmod(F.hash("key"), "n_blocks"), "is_witness": F.lit(False)})
+    blocks = in_tiles(members.unionByName(witnesses).withColumn("other", F.col("block")), "group")
+    return blocks.applyInArrow(mark, ", ".join(f"`{name}` {kind}" for name, kind in small.dtypes)).union(small)
 
 
 def _core_links(texts: DataFrame) -> DataFrame:
-    core = texts.where(F.col("in_core")).select("neighbourhood", "key", "copies")
-    totals = core.groupBy("neighbourhood").agg(F.min("key").alias("root"), F.sum("copies").alias("total"))
+    core = texts.where(F.col("settled")).select("group", "key", "copies")
+    totals = core.groupBy("group").agg(F.min("key").alias("root"), F.sum("copies").alias("total"))
     partners = F.col("total") - F.col("copies")
-    return join_lookup(core, totals, "neighbourhood", spread_by="key").select("key", "root", partners.alias("partners"))
-
-
-def _tiles(texts: DataFrame) -> DataFrame:
-    """Each text with its `block`, once for every `other` block that it must meet. Blocks of the core are negative."""
-    in_core, n_core, n_rest = F.col("in_core"), F.col("n_core"), F.col("n_rest")
-    sizes = texts.groupBy("neighbourhood").agg(_n_blocks(in_core).alias("n_core"), _n_blocks(~in_core).alias("n_rest"))
-    block = F.when(in_core, -1 - F.pmod(F.hash("key"), n_core)).otherwise(F.pmod(F.hash("key"), n_rest))
-    other = F.explode(F.sequence(F.when(in_core, 0).otherwise(-n_core), n_rest - 1))
-    sized = join_lookup(texts, scratch_table(sizes.where(n_rest > 0)), "neighbourhood", spread_by="key")
-    return sized.select("*", block.alias("block"), other.alias("other"))
+    return join_lookup(core, totals, "group", spread_by="key").select("key", "root", partners.alias("partners"))
 
 
 def _compare(paired: DataFrame, forest: Forest) -> DataFrame:
@@ -317,51 +225,15 @@ def _compare(paired: DataFrame, forest: Forest) -> DataFrame:
         if tile["low"][0] != tile["high"][0]:
             linked &= blocks[:, None] != blocks
         partners = linked @ tile["copies"].to_numpy()
-        found = pa.table({"key": tile["key"], "root": tile["key"].take(_roots(linked)), "partners": partners})
+        found = pa.table({"key": tile["key"], "root": tile["key"].take(first_connected(linked)), "partners": partners})
         return found.filter(partners > 0)
 
-    return (
-        paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(task_slots(paired.sparkSession), "neighbourhood", "low", "high")
-        .groupBy("neighbourhood", "low", "high")
-        .applyInArrow(compare_tile, "key binary, root binary, partners bigint")
-    )
+    return in_tiles(paired).applyInArrow(compare_tile, "key binary, root binary, partners bigint")
 
 
 def _link_matrix(texts: list[bytes], forest: Forest) -> np.ndarray:
-    shared = _shared_shingles(texts, forest.shingle_words)
-    sizes = shared.diagonal()
-    return (shared / (sizes[:, None] + sizes - shared) >= forest.threshold) & ~np.eye(len(texts), dtype=bool)
-
-
-def _shared_shingles(texts: list[bytes], size: int) -> np.ndarray:
-    """How many shingles each two texts have in common."""
-    numbers, sets = {}, (_shingles(text, size) for text in texts)
-    held = [np.array([numbers.setdefault(shingle, len(numbers)) for shingle in own]) for own in sets]
-    sizes = list(map(len, held))
-    owners, shingles = np.repeat(np.arange(len(texts)), sizes), np.concatenate(held)
-    is_common = np.bincount(shingles) > 1
-    owners, columns = owners[is_common[shingles]], (np.cumsum(is_common) - 1)[shingles[is_common[shingles]]]
-
-    shared = np.zeros((len(texts), len(texts)))
-    for start in range(0, is_common.sum(), _SHINGLES_PER_PRODUCT):
-        taken = (start <= columns) & (columns < start + _SHINGLES_PER_PRODUCT)
-        holds = np.zeros((len(texts), columns[taken].max() + 1 - start), np.float32)
-        holds[owners[taken], columns[taken] - start] = 1
-        shared += holds @ holds.T
-    np.fill_diagonal(shared, sizes)
-    return shared
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that it is connected to."""
-    roots = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        frontier = np.array([start] if roots[start] < 0 else [], int)
-        while frontier.size:
-            roots[frontier] = start
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
+    shared, joint = overlaps(texts, forest.shingle_words)
+    return (shared / joint >= forest.threshold) & ~np.eye(len(texts), dtype=bool)
 
 
 def link_similar(

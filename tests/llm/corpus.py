@@ -44,6 +44,19 @@ def junk(seed: int) -> str:
     return " ".join([*spoilt, own[:1] * len(own)][seed % 4])
 
 
+def edited(text: str, seed: int, n_edits: int) -> str:
+    own = words(text)
+    for position in random.Random(seed).sample(range(len(own)), n_edits):
+        own[position] = f"edit{seed}"
+    return " ".join(own)
+
+
+def revised_pages(n_texts: int, template: str = prose(0, 140)) -> list[str]:
+    """One site crawled twice: pages of 200 words that begin with a template, each followed by a twin that ends anew."""
+    bodies = ([f"{number // 2}-{place}" for place in range(199 - len(words(template)))] for number in range(n_texts))
+    return [" ".join([template, *body, f"end{number}"]) for number, body in enumerate(bodies)]
+
+
 def documents(spark, rows):
     """A table of tuples in the order of `DOCUMENTS`, or of bare texts, which are numbered."""
     names = [column.split()[0] for column in DOCUMENTS.split(",")]
@@ -51,6 +64,13 @@ def documents(spark, rows):
     return local_rows(spark, [dict(zip(names, row)) for row in full], DOCUMENTS)
 
 
+def embeddings(spark, rows):
+    """A table of tuples of an id, a vector and perhaps a label."""
+    named = [dict(zip(["vec_id", "embedding", "label"], row)) for row in rows]
+    listed = [{**row, "embedding": None if row["embedding"] is None else list(row["embedding"])} for row in named]
+    return local_rows(spark, listed, "vec_id bigint, embedding array<float>, label int")
+
+
 def with_clashing_columns(docs):
     """Add columns named like the operators' results and working columns, and some that are awkward otherwise."""
     names = "row id key Kept size score copies shard range first draw words n_words features payload ids host a.b c`d"

@@ -5,20 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from signalframe.llm import jaccard_join
-from signalframe.llm.jaccard_join import Forest, connected_components, drop_similar, link_similar
+from signalframe.llm import crowds, jaccard_join
+from signalframe.llm.components import connected_components
+from signalframe.llm.jaccard_join import Forest, drop_similar, link_similar
 from signalframe.session import local_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, revised_pages, words
 from tests.support import rows
 
-
-def edited(text: str, seed: int, n_edits: int) -> str:
-    own = words(text)
-    for position in random.Random(seed).sample(range(len(own)), n_edits):
-        own[position] = f"edit{seed}"
-    return " ".join(own)
-
-
 STREAM, LONG = words(prose(1, 400)), prose(2, 60_000)
 TEXTS = [
     *ODD_TEXTS,
@@ -45,14 +38,14 @@ def brute_force() -> list[tuple]:
 
 
 def test_classes_and_link_counts_over_many_tiles_equal_brute_force(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 12)
-    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 50_000)
+    monkeypatch.setattr(crowds, "TEXTS_PER_BLOCK", 12)
+    monkeypatch.setattr(crowds, "SHINGLES_PER_BLOCK", 50_000)
     found = rows(link_similar(documents(spark, ROWS)), "doc_id", "class_id", "n_links")
     assert sorted(found, key=repr) == sorted((row[:3] for row in brute_force()), key=repr)
 
 
 def test_one_row_of_each_class_stays(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 12)
+    monkeypatch.setattr(crowds, "TEXTS_PER_BLOCK", 12)
     expected = [row for row, (*_, is_first) in zip(ROWS, brute_force()) if is_first]
     assert sorted(rows(drop_similar(documents(spark, ROWS)), "doc_id", "text"), key=repr) == sorted(expected, key=repr)
 
@@ -85,6 +78,29 @@ def test_variants_of_a_template_and_sharers_of_a_passage_need_no_tiles(spark, co
     assert rows(found, "doc_id", "class_id", "n_links") == expected and compared[0] < 600
 
 
+def test_the_work_on_revised_pages_of_one_template_follows_their_links(spark, compared):
+    for n_texts in (4000, 16_000):
+        found = rows(link_similar(documents(spark, revised_pages(n_texts)).checkpoint()), "doc_id", "class_id", "n_links")
+        assert found == [(number, number - number % 2, 1) for number in range(n_texts)]
+    assert compared == [4000, 16_000]
+
+
+def test_pages_that_all_resemble_their_bare_template_do_not_meet_each_other(spark, compared):
+    template = prose(0, 170)
+    found = link_similar(documents(spark, [template, *revised_pages(8000, template)]).checkpoint())
+    assert rows(found, "doc_id", "class_id", "n_links") == [(0, 0, 8000), *((number, 0, 2) for number in range(1, 8001))]
+    # Comparing all sixteen blocks with each other would send 128,000.
+    assert compared[0] < 25_000
+
+
+def test_a_long_chain_of_overlapping_texts_is_compared_link_by_link(spark, compared, monkeypatch):
+    monkeypatch.setattr(crowds, "TEXTS_PER_BLOCK", 20)
+    chain = [" ".join(map(str, range(start, start + 100))) for start in range(0, 16_000, 8)]
+    assert rows(drop_similar(documents(spark, chain).checkpoint()), "doc_id") == [(0,)]
+    # Comparing all hundred blocks with each other would send 200,000.
+    assert compared[0] < 12_000
+
+
 def test_prefixes_shorten_until_both_theory_and_probes_reach_the_recall():
     forest = Forest(recall=0.99, trees=16)
     by_theory = forest.shorten({0: 1000})
