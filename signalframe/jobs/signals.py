@@ -1,114 +1,28 @@
 """Loading binary recordings into the chunk table, and the whole set-up from a raw delivery."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+import operator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.functions import div
 from signalframe.jobs.catalog import add_new_patients, load_catalog
 from signalframe.jobs.maintenance import relabel_chunks
-from signalframe.jobs.settings import record_load, settings_for_load
-from signalframe.joins import join_lookup
-from signalframe.operators.blocks import failed_files
+from signalframe.jobs.settings import settings_for_load
+from signalframe.jobs.waves import Load, StoredRecordings
 from signalframe.operators.catalog import patient_datasets
 from signalframe.operators.integrity import broken_keys
-from signalframe.operators.ordering import Ordered
 from signalframe.operators.profiles import with_statistics
 from signalframe.operators.recordings import SignalSettings, apply_error_budget, check_recordings
 from signalframe.operators.selection import Patients, of_patients
-from signalframe.operators.signals import labelled_chunks, with_windows
 from signalframe.operators.summary import GROUP
-from signalframe.schemas import SIDE_TABLES
-from signalframe.session import local_rows, materialize
+from signalframe.session import materialize
 from signalframe.sources.filesystem import scratch_table, temporary_tables
 from signalframe.sources.snapshot import Tables
-from signalframe.sources.store import Change, Store
+from signalframe.sources.store import Store
 
-# Raw bytes that a load publishes at a time: enough to keep a large cluster busy, and all that a stop can lose.
-WAVE_BYTES = 1 << 40
-
-_INDEXED_VERSION, _EXTENSION = "loaded_samples_version", "unfinished_extension"
-
-
-@dataclass
-class Loader:
-    """Adds recordings to a store. Stored chunks stay, unless they share the column `replace_by` with one of them."""
-
-    store: Store
-    signal_files: DataFrame
-    seizures: DataFrame
-    settings: SignalSettings
-    replace_by: str | None = None
-    unreadable: set[str] = field(default_factory=set)
-
-    def add(self, change: Change, checked: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Add the chunks of the checked recordings to which `assess` gives the `status` `ok`.
-
-        A file that fails while it is read gets the fault `unreadable`. What was written is then set aside, and
-        the recordings are assessed and written again, so each is stored whole or not at all.
-
-        Returns the assessed recordings' rows of `load_report`.
-        """
-        loaded = self._loaded_samples(change)
-        while True:
-            recordings = materialize(self._with_actions(assess(self._with_read_faults(checked)), loaded))
-            pending, failures = recordings.where(F.col("action") == "loaded"), failed_files(self.store.spark)
-            last_id = self.store.max_id("data_chunks")
-            chunks = labelled_chunks(pending, self.signal_files, self.seizures, self.settings, last_id, failures)
-            if change.append_if("data_chunks", chunks, lambda: not failures.value, arranged=True):
-                break
-            self.unreadable |= failures.value
-        if self.replace_by:
-            change.delete("data_chunks", recordings.select(self.replace_by))
-        else:
-            change.append("loaded_samples", with_windows(pending, self.settings))
-            change.properties[_INDEXED_VERSION] = self.store.version + 1
-        change.upsert("load_report", recordings, ["sample_id"])
-        record_load(self.store, change, self.settings)
-        return recordings.select(*SIDE_TABLES["load_report"])
-
-    def _loaded_samples(self, change: Change) -> DataFrame | None:
-        """The recordings to keep. The chunk table is searched only if something other than a load has changed it."""
-        store = self.store
-        if self.replace_by:
-            return None
-        if store.properties.get(_INDEXED_VERSION, 0) >= store.changed_in("data_chunks"):
-            return store.read("loaded_samples") if store.has_files("loaded_samples") else None
-        found = scratch_table(store.read("data_chunks").select(*SIDE_TABLES["loaded_samples"]).distinct())
-        change.replace("loaded_samples", found)
-        return found
-
-    def _with_read_faults(self, checked: DataFrame) -> DataFrame:
-        if not self.unreadable:
-            return checked
-        rows = [{"data_file": path, "read_fault": "unreadable"} for path in self.unreadable]
-        faults = local_rows(self.store.spark, rows, "data_file string, read_fault string")
-        marked = checked.join(faults, "data_file", "left")
-        return marked.withColumn("fault", F.coalesce("fault", "read_fault")).drop("read_fault")
-
-    @staticmethod
-    def _with_actions(assessed: DataFrame, loaded: DataFrame | None) -> DataFrame:
-        action = F.when(F.col("status") == "ok", "loaded").otherwise(F.col("status"))
-        if loaded is None:
-            return assessed.select("*", action.alias("action"))
-        marked = assessed.join(loaded.select("sample_id", F.lit(True).alias("done")).distinct(), "sample_id", "left")
-        return marked.select("*", F.when(F.col("done"), "kept").otherwise(action).alias("action"))
-
-
-def _in_waves(checked: DataFrame, wave_bytes: int, whole_patients: bool) -> tuple[DataFrame, list[int]]:
-    """Give recordings a `wave`, by patient and in time, so that a fault is known before those that it affects."""
-    checked = scratch_table(checked)
-    if checked.select(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0] <= wave_bytes:
-        return checked.select("*", F.lit(0).alias("wave")), [0]
-    order = ["patient_id"] if whole_patients else ["patient_id", "start_ts", "sample_id"]
-    sizes = checked.groupBy(*order).agg(F.sum("n_bytes").alias("n_bytes"))
-    counted = Ordered.of(sizes, [], order).running(sum_before={"before": "n_bytes"}).rows
-    waves = scratch_table(counted.select(order[-1], div("before", wave_bytes).alias("wave")))
-    numbers = sorted(row.wave for row in waves.select("wave").distinct().collect())
-    return scratch_table(join_lookup(checked, waves, order[-1], spread_by="sample_id")), numbers
+_EXTENSION = "unfinished_extension"
 
 
 def load_signals(
@@ -118,14 +32,14 @@ def load_signals(
     replace: bool = False,
     patients: Patients | None = None,
     only_arrived: bool = False,
-    wave_bytes: int = WAVE_BYTES,
+    wave_bytes: int | None = None,
     catalog: Tables | None = None,
 ) -> DataFrame:
     """Turn the recordings of all delivered patients, or of those among `patients`, into labelled chunks.
 
-    They are published in waves of about `wave_bytes` of raw signal. Recordings that already have chunks are
-    kept, so a stopped load keeps its finished waves and is resumed by running it again. With `replace`, the
-    delivered patients lose all their old chunks instead, each within one wave. Other patients are not touched.
+    They are published in waves of a few minutes' work, or of about `wave_bytes` of raw signal. Recordings that already
+    have chunks are kept, so a stopped load keeps its finished waves and is resumed by running it again. With `replace`,
+    the delivered patients lose all their old chunks instead, each within one wave. Other patients are not touched.
 
     A catalogued file that the delivery lacks is a fault. For a delivery that holds only the latest files,
     `only_arrived` passes over the others, and leaves their chunks alone even with `replace`. `catalog` stands in
@@ -136,19 +50,13 @@ def load_signals(
     """
     settings = settings_for_load(store, settings)
     catalog, signal_files = catalog or store, delivery.read("signal_files")
-    replace_by = ("sample_id" if only_arrived else "patient_id") if replace else None
-    loader, reports = Loader(store, signal_files, catalog.read("seizures"), settings, replace_by), []
-
-    def assess(recordings: DataFrame, wave: int) -> DataFrame:
-        return apply_error_budget(recordings, settings.max_faults).where(F.col("wave") == wave)
-
+    assess = partial(apply_error_budget, max_faults=settings.max_faults)
     with temporary_tables(store.spark):
-        checked = of_patients(check_recordings(catalog, signal_files, settings, only_arrived), patients)
-        checked, waves = _in_waves(checked, wave_bytes, whole_patients=replace_by == "patient_id")
-        for wave in waves:
-            with store.change() as change:
-                reports.append(loader.add(change, checked, partial(assess, wave=wave)))
-    return reduce(DataFrame.union, reports)
+        earlier = ("sample_id" if only_arrived else "patient_id") if replace else StoredRecordings(store)
+        checked = scratch_table(of_patients(check_recordings(catalog, signal_files, settings, only_arrived), patients))
+        load = Load(store, checked, assess, signal_files, catalog.read("seizures"), settings, earlier)
+        load.run(wave_bytes)
+        return materialize(load.report)
 
 
 @dataclass(frozen=True)
@@ -159,8 +67,8 @@ class _AddedRows:
     id_ranges: dict[str, list[list[int]]]
 
     def read(self, name: str) -> DataFrame:
-        within = (f"id BETWEEN {first} AND {last}" for first, last in self.id_ranges.get(name, ()))
-        return self.store.read(name).where(" OR ".join(within) or "true")
+        within = [F.col("id").between(first, last) for first, last in self.id_ranges.get(name, ())]
+        return self.store.read(name).where(reduce(operator.or_, within or [F.lit(True)]))
 
 
 def extend_store(
@@ -169,7 +77,7 @@ def extend_store(
     location: str,
     settings: SignalSettings | None = None,
     exclude: Patients = (),
-    wave_bytes: int = WAVE_BYTES,
+    wave_bytes: int | None = None,
 ) -> DataFrame:
     """Add the patients whom an existing store lacks, with their catalog rows and chunks. No stored row changes.
 
@@ -203,6 +111,7 @@ def build_store(
     location: str,
     settings: SignalSettings | None = None,
     reset: bool = False,
+    wave_bytes: int | None = None,
 ) -> DataFrame:
     """Load a delivery's catalog and then its signals, verify the result and summarize it.
 
@@ -216,7 +125,7 @@ def build_store(
     load_catalog(store, delivery)
     if store.has_files("data_chunks"):
         relabel_chunks(store)
-    load_signals(store, delivery, settings)
+    load_signals(store, delivery, settings, wave_bytes=wave_bytes)
     verify_keys(store)
     measures = [
         F.count("*").alias("n_chunks"),

@@ -3,9 +3,14 @@
 An hour of signal is some 700 MB, and four times that as doubles. Spark cuts each file into byte ranges of
 bounded size and spreads them over the cluster, so no task holds a whole recording and a long one keeps many
 tasks busy.
+
+Signal comes in three forms: files at a `location`, whole files as `content`, and *pieces*, which hold the `content` of
+one `sample_id` from the frame `piece_frame` on. A block of pieces has a row for each piece that it overlaps.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from types import SimpleNamespace
 from typing import Any
 
@@ -18,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signalframe.functions import div
-from signalframe.joins import join_payloads
+from signalframe.joins import join_lookup, join_payloads
 from signalframe.operators.recordings import READING_BYTES
 from signalframe.schemas import Columns, ddl
 from signalframe.session import task_slots
@@ -41,11 +46,23 @@ def frames_in_file() -> Column:
 
 
 def with_files(recordings: DataFrame, signal_files: DataFrame) -> DataFrame:
-    """Join recordings to their files, which adds `n_bytes` and either `content` or `location`."""
+    """Join recordings to their signal. Files add their `n_bytes`; for pieces, the recordings must have it."""
+    if "piece_frame" in signal_files.columns:
+        return join_lookup(as_pieces(signal_files).hint("merge"), recordings, "sample_id", spread_by="piece_frame")
     files = with_size(signal_files).withColumnRenamed("path", "data_file")
     return join_payloads(recordings.drop("n_bytes"), files, "data_file", spread_by="sample_id")
 
 
+def _piece_frame(rows: DataFrame) -> Column:
+    """A whole file is a recording's only piece."""
+    return F.col("piece_frame") if "piece_frame" in rows.columns else F.lit(0).cast("long")
+
+
+def as_pieces(signal: DataFrame, *keep: str) -> DataFrame:
+    """The pieces of recordings that have been joined to their `content`."""
+    return signal.select("sample_id", _piece_frame(signal).alias("piece_frame"), "content", *keep)
+
+
 def cut_blocks(
     recordings: DataFrame, keep: Sequence[Column | str], unit: Column | int = 1, margin: Column | int = 0
 ) -> DataFrame:
@@ -56,15 +73,21 @@ def cut_blocks(
     """
     unit, margin, first_frame = F.lit(unit), F.lit(margin), F.col("first_frame")
     units = div(F.greatest(div(F.lit(BLOCK_READINGS), "num_channels"), 4 * margin.cast("long")), unit)
+    frame_bytes, step = F.col("num_channels").cast("long") * READING_BYTES, F.col("step")
+    held_from, first_owned, last_owned = _piece_frame(recordings), F.lit(0).cast("long"), F.col("n_frames") - 1
+    if "piece_frame" in recordings.columns:
+        first_owned = div(F.greatest(held_from - margin, first_owned), step) * step
+        last_owned = F.least(held_from + div(F.length("content"), frame_bytes) + margin - 1, last_owned)
+        keep = [*keep, "piece_frame"]
     blocks = (
         recordings.withColumns({"n_frames": frames_in_file(), "step": F.greatest(units, F.lit(1)) * unit})
         .where(F.col("n_frames") > 0)
-        .withColumn("first_frame", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_frames") - 1, "step")))
+        .withColumn("first_frame", F.explode(F.sequence(first_owned, last_owned, step)))
     )
     lead, frames_left = F.least(margin, first_frame), F.col("n_frames") - first_frame
-    frame_bytes = F.col("num_channels").cast("long") * READING_BYTES
-    start = (first_frame - lead) * frame_bytes
-    count = (lead + F.least(F.col("step") + margin, frames_left)) * frame_bytes
+    read_from = F.greatest(first_frame - lead, held_from)
+    start = (read_from - held_from) * frame_bytes
+    count = (first_frame + F.least(step + margin, frames_left) - read_from) * frame_bytes
     if "content" in recordings.columns:
         source = [F.substring("content", start + 1, count).alias("content")]
     else:
@@ -75,6 +98,8 @@ def cut_blocks(
 
 def spread(blocks: DataFrame) -> DataFrame:
     """Deal blocks out evenly over tasks of bounded size."""
+    if "piece_frame" in blocks.columns:
+        return blocks.repartition("sample_id", "first_frame")
     if "content" in blocks.columns:
         return blocks.hint("rebalance", "sample_id", "first_frame")
     n_bytes = blocks.select(F.coalesce(F.sum("byte_count"), F.lit(0))).first()[0]
@@ -100,8 +125,8 @@ class _Union(AccumulatorParam):
         return first | second
 
 
-def failed_files(spark: SparkSession) -> Accumulator:
-    """A set in which tasks note the paths that they could not read."""
+def failed_recordings(spark: SparkSession) -> Accumulator:
+    """A set in which tasks note the `sample_id` of a block that they could not read."""
     return spark.sparkContext.accumulator(frozenset(), _Union())
 
 
@@ -112,7 +137,7 @@ def _read_or_note(block: SimpleNamespace, mounts: Mounts, failures: Accumulator
         except OSError:
             if failures is None:
                 raise
-    failures.add(frozenset([block.data_file]))
+    failures.add(frozenset([block.sample_id]))
     return None
 
 
@@ -122,12 +147,18 @@ def _as_batch(output: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def _coalesced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joined_up(pieces: Iterable[dict]) -> Iterator[dict]:
+    for _, (first, *others) in groupby(pieces, itemgetter("sample_id", "first_frame")):
+        yield {**first, "content": b"".join(piece["content"] for piece in (first, *others))}
+
+
+def coalesced(batches: Iterable[pa.RecordBatch], min_bytes: int = _OUTPUT_BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Small batches joined into fewer, larger ones."""
     pending, n_bytes = [], 0
     for batch in batches:
         pending.append(batch)
         n_bytes += batch.get_total_buffer_size()
-        if n_bytes >= _OUTPUT_BATCH_BYTES:
+        if n_bytes >= min_bytes:
             yield pa.concat_batches(pending)
             pending, n_bytes = [], 0
     if pending:
@@ -139,18 +170,18 @@ def map_blocks(
 ) -> DataFrame:
     """Decode each block's little-endian 16-bit readings and turn them into rows with `kernel`.
 
-    A block that cannot be read fails the job. With `failures`, it gives no rows and its file is noted there.
+    A block that cannot be read fails the job. With `failures`, it gives no rows and its recording is noted there.
     """
     schema = StructType.fromDDL(ddl(columns))
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, in_pieces = to_arrow_schema(schema), "piece_frame" in blocks.columns
 
     def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mounts = Mounts()
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = SimpleNamespace(**row)
-                if (content := _read_or_note(block, mounts, failures)) is not None:
-                    readings = np.frombuffer(content, "<i2" if signed else "<u2")
-                    yield _as_batch(kernel(block, readings.reshape(-1, block.num_channels).T), arrow_schema)
-
-    return blocks.mapInArrow(lambda batches: _coalesced(outputs(batches)), schema)
+        mounts, rows = Mounts(), (row for batch in batches for row in batch.to_pylist())
+        for row in _joined_up(rows) if in_pieces else rows:
+            block = SimpleNamespace(**row)
+            if (content := _read_or_note(block, mounts, failures)) is not None:
+                readings = np.frombuffer(content, "<i2" if signed else "<u2")
+                yield _as_batch(kernel(block, readings.reshape(-1, block.num_channels).T), arrow_schema)
+
+    ordered = blocks.sortWithinPartitions("sample_id", "first_frame", "piece_frame") if in_pieces else blocks
+    return ordered.mapInArrow(lambda batches: coalesced(outputs(batches)), schema)

@@ -115,6 +115,11 @@ def apply_error_budget(checked: DataFrame, max_faults: int) -> DataFrame:
     return join_lookup(checked, budgets, "patient_id", spread_by="sample_id").select(*checked.columns, status)
 
 
+def without_budget(checked: DataFrame) -> DataFrame:
+    """Give each recording the `status` `failed` or `ok` by its own fault alone."""
+    return checked.select("*", F.when(F.col("fault").isNull(), "ok").otherwise("failed").alias("status"))
+
+
 def undecodable_recordings(samples: DataFrame, signal_files: DataFrame) -> DataFrame:
     """Recordings whose file arrived but does not hold whole 16-bit frames, with the `fault`."""
     arrived = as_recordings(join_lookup(samples, file_sizes(signal_files), "data_file"))

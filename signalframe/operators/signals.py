@@ -18,7 +18,6 @@ from signalframe.operators.labels import state_runs
 from signalframe.operators.ordering import Ordered
 from signalframe.operators.recordings import SignalSettings, as_recordings, decoding_fault, filtering_fault
 from signalframe.schemas import CHUNK_COLUMNS, NONE
-from signalframe.session import in_parallel, task_slots
 from signalframe.sources.filesystem import scratch_table
 
 _FRAME_KEYS = {"sample_id": "bigint", "frame_index": "bigint", "channel_index": "int"}
@@ -180,49 +179,52 @@ def _chunk_kernel(settings: SignalSettings, after_id: int) -> Kernel:
     return kernel
 
 
-def _with_labels(recordings: Ordered, seizures: DataFrame, settings: SignalSettings) -> DataFrame:
-    """Add the `runs` of seizure states, the `types` of the channels, `start_us` and the `chunks_before`."""
-    runs = state_runs(recordings.rows, seizures, settings.horizon_sec, settings.window_sec)
+def plan_chunks(recordings: DataFrame, seizures: DataFrame, settings: SignalSettings, is_wanted: Column) -> DataFrame:
+    """A scratch table of checked recordings with all that their chunks need but the signal.
+
+    That is the decimation `factor`, the `runs` of seizure states, the `types` of the channels and `start_us`. A wanted
+    recording yields `n_chunks` from `load_bytes`, and any other none. `chunks_before` and `bytes_before` add those up
+    by patient and in time.
+    """
+    n_windows = div(div(frames_in_file() + F.col("factor") - 1, "factor"), settings.window_frames)
+    windowed = _with_factor(recordings, settings).withColumn("n_windows", F.when(is_wanted, n_windows).otherwise(0))
+    has_windows = F.col("n_windows") > 0
+    sizes = {"n_chunks": F.col("n_windows") * F.col("num_channels"), "load_bytes": F.col("n_bytes")}
+    sized = windowed.withColumns({name: F.when(has_windows, size).otherwise(0) for name, size in sizes.items()})
+    ordered = Ordered.of(sized, [], ["patient_id", "start_ts", "sample_id"])
+
+    runs = state_runs(ordered.rows.where(has_windows), seizures, settings.horizon_sec, settings.window_sec)
     # A recording's runs do not overlap, so it has no more of them than windows.
     runs = runs.groupBy("sample_id").agg(F.collect_list(F.array("first_window", "stop_window", "state")).alias("runs"))
     types = F.transform(parse_electrodes("elec_names"), lambda electrode: signal_type(electrode, "dataset"))
-    numbered = recordings.running(sum_before={"chunks_before": F.col("n_windows") * F.col("num_channels")}).rows
-    return numbered.join(runs, "sample_id", "left").withColumns({"start_us": to_micros("start_ts"), "types": types})
+    numbered = ordered.running(sum_before={"chunks_before": "n_chunks", "bytes_before": "load_bytes"}).rows
+    labelled = numbered.join(runs, "sample_id", "left")
+    return scratch_table(labelled.withColumns({"start_us": to_micros("start_ts"), "types": types}))
 
 
-def with_windows(recordings: DataFrame, settings: SignalSettings) -> DataFrame:
-    """The checked recordings that are long enough for a chunk, with their decimation `factor` and `n_windows`."""
-    n_windows = div(div(frames_in_file() + F.col("factor") - 1, "factor"), settings.window_frames)
-    return _with_factor(recordings, settings).withColumn("n_windows", n_windows).where(F.col("n_windows") > 0)
-
-
-def labelled_chunks(
-    recordings: DataFrame,
+def decode_chunks(
+    planned: DataFrame,
     signal_files: DataFrame,
-    seizures: DataFrame,
     settings: SignalSettings,
+    numbers: range,
     after_id: int = 0,
     failures: Accumulator | None = None,
 ) -> DataFrame:
-    """Rows for the chunk table from checked, faultless recordings: downsampled, normalized, cut and labelled.
+    """Rows for the chunk table from rows of `plan_chunks`: downsampled, normalized, cut and labelled.
 
-    Ids, states and types are worked out on the catalog rows and travel with the blocks, so decoded values
-    are never shuffled. Ids follow `after_id` by patient, recording, window and channel. Each task gets an
-    even range of them, and so writes to few partitions of the store. `failures` is as in `map_blocks`.
+    Ids, states and types travel with the blocks, so decoded values are never shuffled. Ids follow `after_id` by
+    patient, recording, window and channel. Each task gets an even range of the chunks' `numbers`, counted from 0 in
+    that order, and so writes to few partitions of the store. `failures` is as in `map_blocks`.
     """
-    ordered = Ordered.of(with_windows(recordings, settings), [], ["patient_id", "start_ts", "sample_id"])
-    n_chunks, labelled = in_parallel(
-        recordings.sparkSession,
-        lambda: ordered.rows.select(F.coalesce(F.sum(F.col("n_windows") * F.col("num_channels")), F.lit(0))).first()[0],
-        lambda: scratch_table(_with_labels(ordered, seizures, settings)),
-    )
     window = F.col("factor") * settings.window_frames
     first_window = div("first_frame", window).alias("first_window")
     keep = ["patient_id", "factor", "chunks_before", "start_us", "types", "runs", first_window]
-    blocks = cut_blocks(with_files(labelled, signal_files), keep, unit=window, margin=_settling_frames())
+    recordings = with_files(planned.where(F.col("n_chunks") > 0), signal_files)
+    blocks = cut_blocks(recordings, keep, unit=window, margin=_settling_frames())
 
-    n_tasks = max(task_slots(recordings.sparkSession), n_chunks * settings.window_frames * VALUE_BYTES // TASK_BYTES)
+    n_cores = planned.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, len(numbers) * settings.window_frames * VALUE_BYTES // TASK_BYTES)
     first_chunk = F.col("chunks_before") + F.col("first_window") * F.col("num_channels")
-    task = div(first_chunk, n_chunks // n_tasks + 1).cast("int")
+    task = div(first_chunk - numbers.start, len(numbers) // n_tasks + 1).cast("int")
     arranged = blocks.repartitionById(n_tasks, task)
     return map_blocks(arranged, _chunk_kernel(settings, after_id), CHUNK_COLUMNS, settings.signed, failures)

@@ -118,12 +118,17 @@ SIDE_TABLES: dict[str, Columns] = {
         "patient_id": "bigint",
         "chunk_start_ts": "timestamp_ntz",
         "state": "int",
-        "patient_day": "string",
+        "day_group": "int",
     },
 }
 
+ALL_TABLES = {**STORE_TABLES, **SIDE_TABLES}
+
 # Partition columns of the tables that streams rewrite, so that a micro-batch touches only what it is about.
-SIDE_LAYOUTS = {"waiting_files": ("folder_group",), "chunk_counts": ("patient_id",), "chunk_labels": ("patient_day",)}
+SIDE_LAYOUTS = {"waiting_files": ("folder_group",), "chunk_counts": ("patient_id",), "chunk_labels": ("day_group",)}
+
+# The order of rows within a partition, where it is not just that of their ids.
+SORT_ORDERS = {"chunk_labels": ("patient_id", "chunk_start_ts")}
 
 TEXT_FILE_COLUMNS: Columns = {"path": "string", "modified_ts": "timestamp_ntz", "content": "string"}
 

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 import weakref
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
@@ -103,10 +103,15 @@ def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
+def submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable, *arguments: Any) -> Future:
+    """Start a Spark action in another thread, with this one's job properties and scratch folder."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once. Returns their results, or raises, after all have ended."""
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [submit(pool, spark, action) for action in actions]
     return [future.result() for future in futures]

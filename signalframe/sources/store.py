@@ -23,7 +23,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.schemas import BY_PATIENT_STATE_TYPE, SIDE_LAYOUTS, SIDE_TABLES, STORE_TABLES, Columns, ddl
+from signalframe.schemas import ALL_TABLES, BY_PATIENT_STATE_TYPE, SIDE_LAYOUTS, SORT_ORDERS, STORE_TABLES, Columns, ddl
 from signalframe.session import in_parallel, local_rows, tune
 from signalframe.sources.filesystem import Folder
 from signalframe.sources.pruning import Keys
@@ -91,6 +91,9 @@ class Written:
     highest_id: int | None = None
     replaces: Sequence = ()
 
+    def as_table(self, like: Table) -> Table:
+        return replace(like, partitions=dict.fromkeys(self.partitions, [self.part]))
+
 
 class Store:
     """The five tables at one location, with the reports and the few `properties` that jobs keep beside them."""
@@ -134,8 +137,7 @@ class Store:
         store = cls(spark, location)
         if reset or not store.version:
             layouts = {**SIDE_LAYOUTS, "data_chunks": chunk_layout}
-            declared = {**STORE_TABLES, **SIDE_TABLES}
-            tables = {name: Table(name, columns, list(layouts.get(name, ()))) for name, columns in declared.items()}
+            tables = {name: Table(name, columns, list(layouts.get(name, ()))) for name, columns in ALL_TABLES.items()}
             store._publish(tables, {"generation": uuid.uuid4().hex[:12]})
         return store
 
@@ -228,6 +230,19 @@ class Store:
         self._publish(tables, change.properties)
         self._remove_own_obsolete(before)
 
+    @contextmanager
+    def staged(self, name: str, rows: DataFrame, highest_id: int) -> Iterator[Written]:
+        """Write arranged rows for a later change to `adopt`. They are removed if none has when the block ends."""
+        part = self._new_part(name)
+        try:
+            yield replace(self._write(self._tables[name], rows, arranged=True, part=part), highest_id=highest_id)
+        finally:
+            if part not in self._own_parts:
+                self._folder.remove(part)
+
+    def _new_part(self, name: str) -> str:
+        return f"{name}/part=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
     def _scan(self, table: Table) -> DataFrame:
         """A scan keeps its listing of files, so there is one for as long as a table has the same folders."""
         if (key := (table.name, *table.folders)) not in self._scans:
@@ -248,14 +263,14 @@ class Store:
         self.version, self._last_removal, self._tables, self.properties = version, last_removal, tables, properties
         self._own_versions.add(version)
 
-    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> Written:
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False, part: str = "") -> Written:
         rows = rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in table.columns.items()))
         if table.partition_by:
             # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
-            order = [*table.partition_by, *table.columns.keys() & {"id"}]
+            order = [*table.partition_by, *SORT_ORDERS.get(table.name, ()), *table.columns.keys() & {"id"}]
             rows = (rows if arranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
-        part = f"{table.name}/part=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        self._own_parts.add(part)
+        if not part:
+            self._own_parts.add(part := self._new_part(table.name))
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.location}/{part}")
         partitions = [name for name in self._folder.children(part) if "=" in name] if table.partition_by else [""]
         return Written(part, partitions)
@@ -265,7 +280,7 @@ class Store:
         written = self._write(table, rows, arranged)
         if table.name not in STORE_TABLES:
             return written
-        added = self._scan(replace(table, partitions=dict.fromkeys(written.partitions, [written.part])))
+        added = self._scan(written.as_table(table))
         n_rows, highest = added.select(F.count("*"), F.max("id")).first()
         return replace(written, highest_id=highest) if n_rows else Written()
 
@@ -298,18 +313,27 @@ class Change:
         """Add rows."""
         self._writes.append((name, partial(self._store._write_new, self._tables[name], rows, arranged)))
 
-    def append_if(self, name: str, rows: DataFrame, is_sound: Callable[[], bool], arranged: bool = False) -> bool:
-        """Write rows at once, and add them only if `is_sound` says so afterwards. Returns its answer."""
-        written = self._store._write_new(self._tables[name], rows, arranged)
-        if sound := is_sound():
-            self._writes.append((name, lambda: written))
-        return sound
+    def adopt(self, name: str, staged: Written, without: DataFrame | None = None) -> None:
+        """Add staged rows, but for those that equal a row of `without`. Only partitions that hold one are copied."""
+        store, table = self._store, staged.as_table(self._tables[name])
+        store._own_parts.add(staged.part)
+        if without is not None:
+            unwanted = Keys(without)
+            spoilt = table.only(store.partitions_of(name, unwanted.keep(store._scan(table))))
+            if spoilt.partitions:
+                sound = store._write(table, unwanted.drop(store._scan(spoilt)), arranged=True)
+                self._writes.append((name, lambda: replace(sound, highest_id=staged.highest_id)))
+            for folder in spoilt.folders:
+                store._folder.remove(folder)
+            staged = replace(staged, partitions=sorted(table.partitions.keys() - spoilt.partitions.keys()))
+        self._writes.append((name, lambda: staged))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None) -> None:
         """Make `rows` the whole table, in its present layout or a new one."""
         table = self._claim(name)
-        layout = table.partition_by if partition_by is None else list(partition_by)
-        self._tables[name] = replace(table, partition_by=layout, partitions={}, version=self._store.version + 1)
+        if partition_by is not None:
+            table = replace(table, columns=ALL_TABLES[name], partition_by=list(partition_by))
+        self._tables[name] = replace(table, partitions={}, version=self._store.version + 1)
         self.append(name, rows)
 
     def overwrite(self, name: str, partitions: Sequence, rows: DataFrame, arranged: bool = False) -> None:

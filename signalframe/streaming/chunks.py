@@ -2,23 +2,27 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from signalframe.functions import div
 from signalframe.functions.times import SECOND_US, to_micros
 from signalframe.jobs.settings import settings_for_load, stored_settings
-from signalframe.jobs.signals import Loader
+from signalframe.jobs.waves import Load, StoredRecordings
 from signalframe.operators.labels import is_timed, label_chunks
-from signalframe.operators.recordings import SignalSettings, check_recordings
+from signalframe.operators.recordings import SignalSettings, check_recordings, without_budget
 from signalframe.operators.rejects import as_rejects
-from signalframe.schemas import ICTAL, NONE
+from signalframe.schemas import ICTAL, NONE, SIDE_LAYOUTS
 from signalframe.session import in_parallel
 from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.pruning import Keys
 from signalframe.sources.store import Change, Store
 from signalframe.streaming.sink import into_store
 
+# The days of all patients are dealt to this many partitions of `chunk_labels`.
+N_DAY_GROUPS = 32
+
 _DAY_US = 86_400 * SECOND_US
 
 
@@ -30,12 +34,10 @@ def ingest_arrivals(signal_files: DataFrame, store: Store, settings: SignalSetti
     """
     settings = settings_for_load(store, settings)
 
-    def assess(recordings: DataFrame) -> DataFrame:
-        return recordings.select("*", F.when(F.col("fault").isNull(), "ok").otherwise("failed").alias("status"))
-
     def apply(files: DataFrame, change: Change) -> None:
         recordings = scratch_table(check_recordings(store, files, settings, only_arrived=True))
-        Loader(store, files, store.read("seizures"), settings).add(change, recordings, assess)
+        stored = StoredRecordings(store)
+        Load(store, recordings, without_budget, files, store.read("seizures"), settings, stored).add_to(change)
         strays = files.select("path").join(recordings.select(F.col("data_file").alias("path")), "path", "anti")
         change.append("rejected_files", as_rejects(strays, F.lit("uncatalogued")))
 
@@ -60,26 +62,38 @@ def count_chunks(chunks: DataFrame, store: Store) -> DataStreamWriter:
     return into_store(chunks.withColumn("hour_ts", hour).select(*key, "id"), store, "counts", apply)
 
 
-def _days_in_reach(store: Store, seizures: DataFrame, settings: SignalSettings) -> list[str]:
-    """The partitions of `chunk_labels` in which a chunk may start between a seizure's run-up and its offset."""
-    days = store.partitions("chunk_labels").select(
-        "patient_day",
-        F.split_part("patient_day", F.lit("_"), F.lit(1)).cast("long").alias("pat_id"),
-        (F.split_part("patient_day", F.lit("_"), F.lit(2)).cast("long") * _DAY_US).alias("day_us"),
-    )
-    onset, offset, day = to_micros("onset_ts"), to_micros("offset_ts"), F.col("day_us")
-    run_up = (settings.horizon_sec + settings.window_sec) * SECOND_US
-    reached = (onset - run_up < day + _DAY_US) & (F.greatest(onset, offset) >= day)
-    return store.partitions_of("chunk_labels", days.join(seizures, "pat_id").where(reached))
+def _day(micros: Column) -> Column:
+    return div(micros - F.pmod(micros, _DAY_US), _DAY_US)
+
+
+def _day_group(patient: str, day: Column) -> Column:
+    """A patient's days go round all groups in turn, from a start of the patient's own."""
+    return F.pmod(F.hash(patient) + day, N_DAY_GROUPS).cast("int").alias("day_group")
+
+
+def _with_day_group(chunks: DataFrame) -> DataFrame:
+    return chunks.select("*", _day_group("patient_id", _day(to_micros("chunk_start_ts"))))
+
+
+def _groups_in_reach(seizures: DataFrame, settings: SignalSettings) -> DataFrame:
+    """The `day_group` of each day on which a chunk may start between a seizure's run-up and its offset."""
+    first = _day(to_micros("onset_ts") - (settings.horizon_sec + settings.window_sec) * SECOND_US)
+    last = F.least(_day(to_micros(F.greatest("onset_ts", "offset_ts"))), first + N_DAY_GROUPS - 1)
+    return seizures.withColumn("day", F.explode(F.sequence(first, last))).select(_day_group("pat_id", F.col("day")))
 
 
 def label_arrivals(chunks: DataFrame, seizures: DataFrame, store: Store) -> DataStreamWriter:
     """Keep a `state` per chunk in `chunk_labels`, however late its seizures are annotated.
 
     A new chunk is labelled against all seizures so far. A new seizure is stored under its id and tried
-    against the earlier labels, which it can only raise: from none to preictal, or to ictal. Labels are
-    partitioned by patient and day, and only the days that a new seizure can reach are read and rewritten.
+    against the earlier labels, which it can only raise: from none to preictal, or to ictal.
+
+    Labels lie in a fixed number of groups of patients' days, sorted by patient and time. A new seizure is tried
+    against its patient's rows in the groups that it can reach, and only a group in which a label rises is rewritten.
     """
+    if store.layout("chunk_labels") != SIDE_LAYOUTS["chunk_labels"]:
+        with store.change() as change:
+            change.replace("chunk_labels", _with_day_group(store.read("chunk_labels")), SIDE_LAYOUTS["chunk_labels"])
     windows = chunks.where(is_timed()).select(F.struct("id", "patient_id", "chunk_start_ts").alias("chunk"))
     arrivals = windows.unionByName(seizures.select(F.struct("*").alias("seizure")), allowMissingColumns=True)
     settings = stored_settings(store)
@@ -92,21 +106,20 @@ def label_arrivals(chunks: DataFrame, seizures: DataFrame, store: Store) -> Data
 
         def label_new_chunks() -> None:
             stored = Keys(new_chunks.select(F.col("patient_id").alias("pat_id"))).keep(store.read("seizures"))
-            day = (
-                F.concat("patient_id", F.lit("_"), F.unix_date(F.col("chunk_start_ts").cast("date")))
-                .alias("patient_day")
-            )
-            change.append("chunk_labels", label(new_chunks.select("*", day), stored.unionByName(new_seizures)))
+            change.append("chunk_labels", label(_with_day_group(new_chunks), stored.unionByName(new_seizures)))
+
+        def raised(labels: DataFrame) -> DataFrame:
+            old, new = F.col("old_state"), F.col("state")
+            tried = label(labels.withColumnRenamed("state", "old_state"), new_seizures)
+            return tried.withColumn("state", F.when((old == ICTAL) | (new == NONE), old).otherwise(new))
 
         def raise_earlier_labels() -> None:
             if store.has_files("chunk_labels"):
-                days = _days_in_reach(store, new_seizures, settings)
-                tried = label(store.read("chunk_labels", days).withColumnRenamed("state", "old_state"), new_seizures)
-                raised = (
-                    F.when((F.col("old_state") == ICTAL) | (F.col("state") == NONE), F.col("old_state"))
-                    .otherwise(F.col("state"))
-                )
-                change.overwrite("chunk_labels", days, tried.withColumn("state", raised))
+                reached = store.partitions_of("chunk_labels", _groups_in_reach(new_seizures, settings))
+                patients = Keys(new_seizures.select(F.col("pat_id").alias("patient_id")))
+                tried = raised(patients.keep(store.read("chunk_labels", reached)))
+                touched = store.partitions_of("chunk_labels", tried.where(F.col("state") != F.col("old_state")))
+                change.overwrite("chunk_labels", touched, raised(store.read("chunk_labels", touched)))
 
         in_parallel(store.spark, label_new_chunks, raise_earlier_labels)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from signalframe.schemas import INPUT_TABLES, STORE_TABLES, ddl
+from signalframe.sources.store import Store
 
 SCHEMAS = {**STORE_TABLES, **INPUT_TABLES}
 
@@ -144,6 +145,18 @@ def purge(locations: list[str]) -> None:
         shutil.rmtree(path) if path.is_dir() else path.unlink()
 
 
+def stop_after(monkeypatch, n_changes: int) -> None:
+    """Let so many more changes of any store be published, and then stop as at a keyboard interrupt."""
+    publish, allowed = Store._publish, iter(range(n_changes))
+
+    def stopping(store: Store, *manifest) -> None:
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        publish(store, *manifest)
+
+    monkeypatch.setattr(Store, "_publish", stopping)
+
+
 def payload_exchanges(frame) -> int:
     """How many shuffles of the physical plan carry the column `data`."""
 

@@ -24,7 +24,20 @@ from signalframe.session import local_rows
 from signalframe.sources.delivery import RawTree
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
-from tests.support import at, data_files, file, header, raw, rows, sample, seizure, table, write_snapshot, write_tree
+from tests.support import (
+    at,
+    data_files,
+    file,
+    header,
+    raw,
+    rows,
+    sample,
+    seizure,
+    stop_after,
+    table,
+    write_snapshot,
+    write_tree,
+)
 
 LEVELS = np.array([1, 2, 3, 4, 5])
 SHORT_HORIZON = SignalSettings(horizon_sec=60)
@@ -170,17 +183,6 @@ def recordings(patient: int, count: int) -> dict:
     return signals | {f"{stem}.head": header(start) for stem, start in stems.items()}
 
 
-def stop_after(monkeypatch, n_changes: int) -> None:
-    publish, allowed = Store._publish, iter(range(n_changes))
-
-    def stopping(store: Store, *manifest) -> None:
-        if next(allowed, None) is None:
-            raise KeyboardInterrupt
-        publish(store, *manifest)
-
-    monkeypatch.setattr(Store, "_publish", stopping)
-
-
 def test_a_file_that_fails_while_it_is_read_counts_against_the_budget(spark, tmp_path):
     tree = RawTree.under(spark, write_tree(tmp_path / "raw", recordings(1, 3) | recordings(2, 1)))
     store, measured = Store.create(spark, str(tmp_path / "store")), tree.read("signal_files")
@@ -190,7 +192,7 @@ def test_a_file_that_fails_while_it_is_read_counts_against_the_budget(spark, tmp
     report = load_signals(store, delivery, SignalSettings(max_faults=0), wave_bytes=4096)
     expected = [(1, None, "loaded"), (2, "unreadable", "failed"), (3, None, "skipped"), (4, None, "loaded")]
     assert rows(report, "sample_id", "fault", "action") == expected
-    assert rows(store.read("data_chunks"), "id", "sample_id") == list(enumerate([1] * 4 + [4] * 4, 1))
+    assert rows(store.read("data_chunks"), "id", "sample_id") == [*enumerate([1] * 4, 1), *enumerate([4] * 4, 13)]
 
 
 def test_a_stopped_extension_keeps_whole_recordings_and_reuses_no_id(spark, tmp_path, monkeypatch):
@@ -211,7 +213,7 @@ def test_a_stopped_extension_keeps_whole_recordings_and_reuses_no_id(spark, tmp_
     expected = [(70, 9, None), *((81 + number, 10 + number // 4, 0) for number in range(8))]
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         stop_after(patch, 2)
-        extend_store(spark, tree, store.location, exclude=[2], wave_bytes=2048)
+        extend_store(spark, tree, store.location, exclude=[2])
     assert chunks() == expected[:5]
     report = extend_store(spark, tree, store.location, exclude=[2])
     assert rows(report, "sample_id", "action") == [(10, "kept"), (11, "loaded")] and chunks() == expected

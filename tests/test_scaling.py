@@ -12,7 +12,7 @@ from signalframe.operators import batching
 from signalframe.operators.labels import match_ictal, restate_chunks
 from signalframe.operators.recordings import SignalSettings, check_recordings
 from signalframe.operators.selection import Selection, select_chunks
-from signalframe.operators.signals import labelled_chunks
+from signalframe.operators.signals import decode_chunks, plan_chunks
 from signalframe.operators.windows import superseded_chunks
 from signalframe.plans import catalog, exports, signals, summaries, timeline, working_store
 from signalframe.session import scratch_folder
@@ -58,8 +58,8 @@ def test_a_selection_reads_only_its_partitions(spark, odd):
 def test_decoded_signal_is_never_shuffled(spark, odd):
     snapshot, defaults = Snapshot(spark, odd), SignalSettings()
     files = snapshot.read("signal_files")
-    recordings = check_recordings(snapshot, files, defaults).where("fault IS NULL")
-    text = plan_of(labelled_chunks(recordings, files, snapshot.read("seizures"), defaults))
+    planned = plan_chunks(check_recordings(snapshot, files, defaults), snapshot.read("seizures"), defaults, F.isnull("fault"))
+    text = plan_of(decode_chunks(planned, files, defaults, range(1000)))
     assert "Exchange" not in text[: text.index("MapInArrow")]
 
 
