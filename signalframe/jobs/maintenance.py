@@ -12,7 +12,8 @@ from signalframe.jobs.settings import record_import, record_settings, stored_set
 from signalframe.joins import join_lookup
 from signalframe.operators import legacy
 from signalframe.operators.labels import label_chunks, restate_chunks
-from signalframe.operators.windows import payload_width, superseded_chunks
+from signalframe.operators.widths import payload_width
+from signalframe.operators.windows import superseded_chunks
 from signalframe.schemas import SIGNAL_TYPES, STATES, STORE_TABLES
 from signalframe.session import in_parallel
 from signalframe.sources.filesystem import scratch_table, temporary_tables
@@ -20,16 +21,14 @@ from signalframe.sources.pruning import Keys
 from signalframe.sources.snapshot import Tables
 from signalframe.sources.store import Store
 
-# What a chunk must satisfy to have a place under each partition column. Stated as ranges, the rules let the
-# search for misfits skip the row groups that have none.
-
 
 def import_tables(
     store: Store, source: Tables, names: Iterable[str] = tuple(STORE_TABLES), n_values: int | None = None
 ) -> None:
     """Copy tables into the store in place of its own, every row unchanged.
 
-    The store records how many values the payloads hold. Unless `n_values` says so, that is measured.
+    The store records how many values the payloads hold. Unless `n_values` says so, that is measured, and is left
+    open if the sound payloads differ.
     """
     with store.change() as change:
         for name in names:
@@ -44,6 +43,7 @@ def relayout_chunks(store: Store, layout: Sequence[str], source: Tables | None =
     Chunks with an unknown patient or code in such a column move to `rejected_chunks` unchanged. With a `source`,
     its chunks and patients are read instead, which migrates exported tables in one step.
     """
+    # Stated as ranges, these rules let the search for misfits skip the row groups that have none.
     is_known = {
         "patient_id": F.col("catalogued").isNotNull(),
         "seizure_state": F.col("seizure_state").between(min(STATES), max(STATES)),

@@ -10,23 +10,6 @@ from signalframe.schemas import ICTAL, STATES
 
 POSITION = ["sample_id", "chunk_index", "channel_index"]
 
-# A few damaged payloads do not make a table one of mixed widths.
-_USUAL_SHARE = 0.9
-
-
-def payload_width(chunks: DataFrame) -> int | None:
-    """How many values at least nine in ten of the non-empty payloads hold, or None if they do not agree so well."""
-    sizes = chunks.select(F.length("data").alias("n_bytes")).where(F.col("n_bytes") > 0).groupBy("n_bytes").count()
-    n_bytes, share = sizes.select(F.max_by("n_bytes", "count"), F.max("count") / F.sum("count")).first()
-    return n_bytes // VALUE_BYTES if n_bytes and share >= _USUAL_SHARE and n_bytes % VALUE_BYTES == 0 else None
-
-
-def require_width(chunks: DataFrame) -> int:
-    """The `payload_width`. Raises where choosing one would leave out much of the data."""
-    if n_values := payload_width(chunks):
-        return n_values
-    raise ValueError("the chunks have no common payload width; say how many values the wanted ones hold")
-
 
 def superseded_chunks(chunks: DataFrame) -> DataFrame:
     """Chunks whose window a later load stored again, each with the `kept_id` of the latest copy."""
@@ -44,20 +27,20 @@ def superseded_chunks(chunks: DataFrame) -> DataFrame:
 def rewindow_chunks(chunks: DataFrame, n_seconds: int, payload_bytes: int | None = None) -> DataFrame:
     """Join one-second chunks into windows of `n_seconds`, dropping those with a second missing.
 
-    Only payloads of `payload_bytes` count, by default those of the table's measured width, and of a second's
-    copies only the latest. A window is ictal if any second is, and otherwise has its last second's state. With
+    Only payloads of one width are joined: that of `payload_bytes`, or by default any that is whole values. So a table
+    of several widths loses none of them, and a window that is stored whole in two has a row for each. Of a second's
+    copies only the latest counts. A window is ictal if any second is, and otherwise has its last second's state. With
     one aggregate per second, payloads are shuffled once and any number of copies folds before the shuffle.
     """
     if n_seconds < 1:
         raise ValueError(f"a window needs at least one second, not {n_seconds}")
-    if payload_bytes is None:
-        payload_bytes = require_width(chunks) * VALUE_BYTES
+    width = F.length("data")
     usable = chunks.where(
         F.col("sample_id").isNotNull()
         & F.col("channel_index").isNotNull()
         & (F.col("chunk_index") >= 0)
         & F.col("seizure_state").isin(*STATES)
-        & (F.length("data") == payload_bytes)
+        & ((width > 0) & (width % VALUE_BYTES == 0) if payload_bytes is None else width == payload_bytes)
     )
     seconds = [f"second_{slot}" for slot in range(n_seconds)]
     chunk = F.struct("patient_id", "data_type", "chunk_start_ts", "seizure_state", "data")
@@ -66,7 +49,7 @@ def rewindow_chunks(chunks: DataFrame, n_seconds: int, payload_bytes: int | None
         for slot, name in enumerate(seconds)
     ]
     window_index = div("chunk_index", n_seconds).cast("int").alias("window_index")
-    whole = usable.groupBy("sample_id", "channel_index", window_index).agg(*latest_copies).dropna(subset=seconds)
+    whole = usable.groupBy("sample_id", "channel_index", window_index, width).agg(*latest_copies).dropna(subset=seconds)
     states = [F.col(name)["seizure_state"] for name in seconds]
     return whole.select(
         "sample_id",

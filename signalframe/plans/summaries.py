@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.operators import integrity, profiles, summary
+from signalframe.operators import integrity, profiles, summary, widths
 from signalframe.schemas import SCHEMAS
 from signalframe.session import tune
 from signalframe.sources.snapshot import Snapshot
@@ -83,3 +83,10 @@ def reconcile_chunks(spark: SparkSession, folder: str) -> DataFrame:
     samples = spark.read.schema(SCHEMAS["samples"]).parquet(f"{folder}/samples.parquet")
     chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
     return integrity.reconcile_chunks(samples, chunks)
+
+
+def payload_widths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every length that stored payloads have, and whether it is a sound width or damage."""
+    tune(spark)
+    chunks = spark.read.schema(SCHEMAS["data_chunks"]).parquet(f"{folder}/data_chunks.parquet")
+    return widths.payload_widths(chunks)

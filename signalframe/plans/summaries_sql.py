@@ -85,3 +85,13 @@ SELECT *, n_expected - n_present AS n_missing, n_stored - n_present AS n_surplus
        CASE WHEN n_stored = 0 THEN 'not_loaded' WHEN n_missing > 0 THEN 'incomplete'
             WHEN n_surplus > 0 THEN 'surplus' ELSE 'complete' END AS status
 FROM counts"""
+
+PAYLOAD_WIDTHS = """
+WITH counted AS (SELECT sample_id, octet_length(data)::INT AS n_bytes, count(*) AS n FROM data_chunks GROUP BY ALL)
+SELECT n_bytes, if(n_bytes % 8 = 0, n_bytes // 8, NULL) AS n_values, sum(n)::BIGINT AS n_chunks,
+       count(sample_id) AS n_samples,
+       CASE WHEN n_bytes IS NULL THEN 'missing' WHEN n_bytes = 0 THEN 'empty' WHEN n_values IS NULL THEN 'ragged'
+            WHEN n_values NOT IN (64, 256) AND bool_and(EXISTS (
+                FROM counted o WHERE o.sample_id = c.sample_id AND o.n_bytes > c.n_bytes AND o.n_bytes % 8 = 0 AND o.n > c.n
+            )) THEN 'cut' ELSE 'sound' END AS verdict
+FROM counted c GROUP BY n_bytes"""
