@@ -87,18 +87,23 @@ def encode_payload(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
-def _ingested(spark: SparkSession, folder: str, settings: SignalSettings) -> DataFrame:
-    snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot)
-    jobs.load_signals(store, snapshot, settings, catalog=snapshot)
-    described = with_statistics(store.read("data_chunks"), "first_value", "value_sum", "ramp_sum")
+def described_chunks(chunks: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each chunk's place, electrode and labels, with a few measures in place of its payload."""
+    described = with_statistics(chunks, "first_value", "value_sum", "ramp_sum")
     place = "sample_id", "chunk_index", "channel_index", "id", "patient_id", "electrode", "chunk_start_ts"
     mean_value = (F.col("value_sum") / F.col("n_values")).alias("mean_value")
-    return attach_electrodes(described, snapshot.read("samples")).select(
+    return attach_electrodes(described, samples).select(
         *place, "seizure_state", "data_type", "n_values", "first_value", mean_value, "ramp_sum"
     )
 
 
+def _ingested(spark: SparkSession, folder: str, settings: SignalSettings) -> DataFrame:
+    snapshot = Snapshot(spark, folder)
+    store = working_store(snapshot)
+    jobs.load_signals(store, snapshot, settings, catalog=snapshot)
+    return described_chunks(store.read("data_chunks"), snapshot.read("samples"))
+
+
 def ingest_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered recordings into an empty chunk table and describe each stored chunk."""
     return _ingested(spark, folder, SignalSettings()).drop("n_values")

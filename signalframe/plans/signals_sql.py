@@ -51,8 +51,10 @@ SLOW_WINDOW_KEYS = f"""
 WITH {NAMED_PATIENTS}, {_load("samples", "named_patients", "seizures", rate=64, seconds=2, horizon=1800)}
 SELECT *, 128 AS n_values FROM new_chunks"""
 
+UNBUDGETED_LOAD = f"{NAMED_PATIENTS}, {_load('samples', 'named_patients', 'seizures', loaded='fault IS NULL')}"
+
 ARRIVED_RECORDING_COUNTS = f"""
-WITH {NAMED_PATIENTS}, {_load("samples", "named_patients", "seizures", loaded="fault IS NULL")}
+WITH {UNBUDGETED_LOAD}
 SELECT sample_id, budget.patient_id, fault, count(*) FILTER (seizure_state = 0) AS n_none,
        count(*) FILTER (seizure_state = 1) AS n_ictal, count(*) FILTER (seizure_state = 2) AS n_preictal
 FROM budget LEFT JOIN new_chunks USING (sample_id) WHERE arrived GROUP BY ALL"""
