@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from signalframe.plans import (
+    admissions,
+    admissions_sql,
     catalog,
     catalog_sql,
     exports,
@@ -25,6 +27,7 @@ from tests.support import assert_same, run_sql
 SIDE_BY_SIDE = 6
 
 _MODULES = {
+    admissions: admissions_sql,
     catalog: catalog_sql,
     signals: signals_sql,
     timeline: timeline_sql,
