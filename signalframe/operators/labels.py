@@ -43,10 +43,12 @@ def _timeline(seizures: DataFrame, rules: Mapping[str, Rule], wanted: DataFrame)
     return Timeline(spans, list(rules), wanted)
 
 
-def _on_timeline(chunks: DataFrame, seizures: DataFrame, rules: Mapping[str, Rule], how: str) -> DataFrame:
+def _on_timeline(
+    chunks: DataFrame, seizures: DataFrame, rules: Mapping[str, Rule], how: str, row_key: str = "id"
+) -> DataFrame:
     points = chunks.withColumn("at_us", to_micros("chunk_start_ts"))
     wanted = points.select("patient_id", F.col("at_us").alias("start_us"), (F.col("at_us") + 1).alias("stop_us"))
-    return _timeline(seizures, rules, wanted).locate(points, how)
+    return _timeline(seizures, rules, wanted).locate(points, how, row_key)
 
 
 def _state_rules(window_sec: int, horizon_sec: int) -> dict[str, Rule]:
@@ -90,8 +92,20 @@ def match_preictal(
 ) -> DataFrame:
     """Chunks that end within the horizon before an onset, with the next seizure and the time left to it."""
     located = _on_timeline(chunks, seizures, {"ahead": _precedes(window_sec, horizon_sec)}, "inner")
-    lead = (F.col("first.opened_us") + (horizon_sec * SECOND_US) - F.col("at_us")).alias("lead_us")
-    return located.select("id", "patient_id", F.col("first.id").alias("seizure_id"), lead)
+    return located.select("id", "patient_id", F.col("first.id").alias("seizure_id"), _lead(horizon_sec))
+
+
+def _lead(horizon_sec: int) -> Column:
+    return (F.col("first.opened_us") + (horizon_sec * SECOND_US) - F.col("at_us")).alias("lead_us")
+
+
+def onsets_ahead(
+    windows: DataFrame, seizures: DataFrame, horizon_sec: int = HORIZON_SEC, window_sec: int = 1
+) -> DataFrame:
+    """All windows, with how many distinct onsets lie within the horizon of their end, and the time to the first."""
+    onsets = seizures.groupBy("pat_id", "onset_ts").agg(F.min("id").alias("id"), F.max("offset_ts").alias("offset_ts"))
+    located = _on_timeline(windows, onsets, {"ahead": _precedes(window_sec, horizon_sec)}, "left", "chunk_start_ts")
+    return located.select(*windows.columns, F.coalesce("ahead", F.lit(0)).alias("n_onsets"), _lead(horizon_sec))
 
 
 def mixed_windows(

@@ -1,7 +1,7 @@
 """The pre-seizure classifier over all patients: a logistic regression on waveform features."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -129,16 +129,21 @@ def _assign_folds(examples: DataFrame, n_folds: int) -> DataFrame:
 
 
 def validate_across_patients(
-    chunks: DataFrame, output: str, task: Task = Task(), n_folds: int = 5, epochs: int = EPOCHS
+    chunks: DataFrame,
+    output: str,
+    task: Task = Task(),
+    n_folds: int = 5,
+    epochs: int = EPOCHS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Score every example with a classifier that has seen none of its fold's patients.
 
     Patients are dealt to the folds in id order. `output/metrics` gets each scored fold's loss, accuracy and
-    ROC area. Returns `id`, `patient_id`, `fold`, `label` and `probability`, which is null where the other
-    folds lack a label.
+    ROC area. Returns `id`, `patient_id`, the columns in `keep`, `fold`, `label` and `probability`, which is
+    null where the other folds lack a label.
     """
     spark, task = chunks.sparkSession, task.sized_for(chunks)
-    labelled = task.labelled(chunks.where(F.col("patient_id").isNotNull()), "id", "patient_id")
+    labelled = task.labelled(chunks.where(F.col("patient_id").isNotNull()), "id", "patient_id", *keep)
     featured = materialize(with_features(labelled, task.n_values))
     folds = _assign_folds(featured, n_folds)
     examples, present = in_parallel(
@@ -156,7 +161,7 @@ def validate_across_patients(
     models = local_rows(spark, fitted, "fold int, intercept double, coefficients array<double>")
     # One row per fold.
     predictions = examples.join(F.broadcast(models), "fold", "left").select(
-        "id", "patient_id", "fold", "label", positive_probability().alias("probability")
+        "id", "patient_id", *keep, "fold", "label", positive_probability().alias("probability")
     )
     evaluate(predictions, "fold").write.parquet(f"{output}/metrics")
     return predictions
