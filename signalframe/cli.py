@@ -8,23 +8,24 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.jobs import catalog, erasure, exports, maintenance, signals
+from signalframe.jobs import catalog, erasure, exports, maintenance, readings, signals
 from signalframe.jobs.raw_trees import deliver_annotations
 from signalframe.jobs.settings import stored_settings, stored_width
-from signalframe.operators import integrity, summary
+from signalframe.operators import integrity, summary, widths
 from signalframe.operators.batching import PAGE_SIZE, PATIENT_BATCH_SIZE, TOKEN_BATCH_SIZE
 from signalframe.operators.recordings import SignalSettings
 from signalframe.operators.selection import Selection, patients_outside_cohort
-from signalframe.schemas import BY_PATIENT_STATE_TYPE, PREICTAL, SIDE_TABLES, STORE_TABLES, TRAINING_STATES
+from signalframe.schemas import ALL_TABLES, BY_PATIENT_STATE_TYPE, PREICTAL, TRAINING_STATES
 from signalframe.session import build_session
 from signalframe.sources.delivery import RawTree
 from signalframe.sources.filesystem import Folder
 from signalframe.sources.snapshot import Snapshot, Tables
 from signalframe.sources.store import Store
+from signalframe.sources.views import query_store
 from signalframe.streaming.catalog import catalog_headers, collect_seizures, follow_delivery, pair_files, track_sessions
 from signalframe.streaming.chunks import count_chunks, ingest_arrivals, label_arrivals
 from signalframe.streaming.inbox import catch_up_with_tree, read_inbox
-from signalframe.training import baselines, classifier, per_patient, sequence
+from signalframe.training import alarms, baselines, classifier, per_patient, sequence
 from signalframe.training.features import Task, sized
 from signalframe.training.model import LinearModel
 
@@ -65,11 +66,18 @@ SIGNAL = (
     argument("--max-faults", "faulty files allowed per patient", type=int),
     argument("--signed", "read the files as signed integers", action=BooleanOptionalAction),
     argument("--allow-rate-drift", "accept rates that are no multiple of the target", action=BooleanOptionalAction),
+    argument("--wave-bytes", "raw bytes to publish at a time; by default a few minutes' worth", type=int),
 )
 SELECTION = (
     argument("--states", "seizure states to select", type=int, nargs="*", default=TRAINING_STATES),
     argument("--types", "signal types to select; all by default", type=int, nargs="*"),
 )
+TASK = (
+    *SELECTION,
+    argument("--epochs", "passes, for the models that have them", type=int, default=classifier.EPOCHS),
+    argument("--positive-state", "the state to predict", type=int, default=PREICTAL),
+    argument("--values", "values per payload; needed only if the selected chunks have several widths", type=int),
+)
 
 REPORTS = {
     "summary": (summary.chunk_summary, "data_chunks", "patients", "datasets"),
@@ -77,6 +85,7 @@ REPORTS = {
     "catalog": (summary.catalog_summary, "patients", "datasets", "samples", "seizures"),
     "seizures": (summary.seizure_counts, "patients", "seizures"),
     "balance": (summary.class_balance, "data_chunks"),
+    "widths": (widths.payload_widths, "data_chunks"),
     "completeness": (integrity.reconcile_chunks, "samples", "data_chunks"),
 }
 STREAMS = {
@@ -130,7 +139,7 @@ def _chunks(spark: SparkSession, args: Namespace) -> DataFrame:
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a delivery's catalog and signals, and summarize the store."""
     settings = _settings(args, None if args.reset else Store(spark, args.store))
-    return signals.build_store(spark, _delivery(spark, args), args.store, settings, args.reset)
+    return signals.build_store(spark, _delivery(spark, args), args.store, settings, args.reset, args.wave_bytes)
 
 
 @command(STORE, *DELIVERY)
@@ -147,7 +156,6 @@ def load_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     SOME_PATIENTS,
     argument("--replace", "drop the delivered patients' old chunks", action="store_true"),
     argument("--only-arrived", "do not count files that the delivery lacks as faults", action="store_true"),
-    argument("--wave-bytes", "raw bytes to publish at a time", type=int, default=signals.WAVE_BYTES),
 )
 def load_signals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the chunks of the delivered patients' recordings that have none yet."""
@@ -156,11 +164,24 @@ def load_signals(spark: SparkSession, args: Namespace) -> DataFrame:
     return signals.load_signals(store, delivery, _settings(args, store), *options)
 
 
+@command(
+    STORE,
+    argument("readings", "Parquet table of sample_id, frame_index, channel_index and reading"),
+    argument("--catalog", "folder with samples.parquet and the other catalog tables; the store's own by default"),
+    *SIGNAL,
+)
+def load_readings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the chunks of recordings that come as one row per reading."""
+    rows, settings = spark.read.parquet(_existing(spark, args.readings)), _settings(args, Store(spark, args.store))
+    tables = Snapshot(spark, _existing(spark, args.catalog)) if args.catalog else None
+    return readings.load_readings(rows, tables, args.store, settings, args.wave_bytes)
+
+
 @command(STORE, *DELIVERY, *SIGNAL, argument("--exclude", "patients to leave out", type=int, nargs="*", default=()))
 def extend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a delivery's new patients, catalog and signals, and change no stored row."""
     settings = _settings(args, Store.open(spark, args.store))
-    return signals.extend_store(spark, _delivery(spark, args), args.store, settings, args.exclude)
+    return signals.extend_store(spark, _delivery(spark, args), args.store, settings, args.exclude, args.wave_bytes)
 
 
 @command(STORE, *DELIVERY, argument("--patient-id", "one patient", type=int), argument("--list-file", "their list"))
@@ -193,12 +214,18 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return operator(*map(store.read, tables), *settings)
 
 
-@command(STORE, argument("table", "which table", choices=[*STORE_TABLES, *SIDE_TABLES]))
+@command(STORE, argument("table", "which table", choices=ALL_TABLES))
 def scan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read one table or quarantine of the store."""
     return Store.open(spark, args.store).read(args.table)
 
 
+@command(STORE, argument("query", "Spark SQL on the store's tables by name, or - to read it from standard input"))
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a query on the store."""
+    return query_store(spark, args.store, sys.stdin.read() if args.query == "-" else args.query)
+
+
 @command(STORE)
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the schemas, and list orphans, null keys, repeats and codes out of range."""
@@ -244,7 +271,7 @@ def repartition(spark: SparkSession, args: Namespace) -> None:
     maintenance.relayout_chunks(Store.open(spark, args.store), args.columns)
 
 
-@command(STORE, argument("table", "which table", choices=[*STORE_TABLES, *SIDE_TABLES]))
+@command(STORE, argument("table", "which table", choices=ALL_TABLES))
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that lies in many small files."""
     maintenance.compact(Store.open(spark, args.store), args.table)
@@ -305,31 +332,59 @@ def export_tokens(spark: SparkSession, args: Namespace) -> None:
     exports.export_token_batches(_chunks(spark, args), args.output, Selection(args.states, args.types), args.batch_size)
 
 
+def _task(args: Namespace) -> Task:
+    return Task(Selection(args.states, args.types), args.positive_state)
+
+
+def _sized_task(args: Namespace, store: Store) -> Task:
+    """The task at the given width, or else at the only one that the store or the selected chunks have."""
+    chunks = store.read("data_chunks")
+    task = replace(_task(args), n_values=args.values or stored_width(store)).sized_for(chunks)
+    if sized(task.labelled(chunks), task.n_values).isEmpty():
+        raise ValueError(f"no selected chunk has {task.n_values} values")
+    return task
+
+
 @command(
     STORE,
     OUTPUT,
-    *SELECTION,
+    *TASK,
     argument("--model", "what to train", choices=MODELS, default="classifier"),
-    argument("--epochs", "passes, for the models that have them", type=int, default=classifier.EPOCHS),
-    argument("--positive-state", "the state to predict", type=int, default=PREICTAL),
-    argument("--values", "values per payload; needed only if the store has several widths", type=int),
-    argument("--shards", "tasks that train the sequence model", type=int, default=sequence.Schedule.shards),
+    argument("--shards", "shards that train the sequence model side by side; by default more for more data", type=int),
     argument("--average-every", "batches between their averages", type=int, default=sequence.Schedule.average_every),
+    argument("--batch-size", "examples in each of those batches", type=int, default=sequence.Schedule.batch_size),
 )
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save a classifier of seizure states."""
-    store = Store.open(spark, args.store)
-    chunks, task = store.read("data_chunks"), Task(Selection(args.states, args.types), args.positive_state)
-    options = {"epochs": args.epochs} if args.model in EPOCH_MODELS else {}
+    store, options = Store.open(spark, args.store), {"epochs": args.epochs} if args.model in EPOCH_MODELS else {}
     if args.model == "sequence":
-        options["schedule"] = sequence.Schedule(args.shards, args.average_every)
+        task, options["schedule"] = _task(args), sequence.Schedule(args.shards, args.average_every, args.batch_size)
+    else:
+        task = _sized_task(args, store)
+    return MODELS[args.model](store.read("data_chunks"), args.output, task, **options)
+
+
+@command(
+    STORE,
+    OUTPUT,
+    *TASK,
+    argument("--threshold", "risk above which an alarm is raised", type=float, default=alarms.AlarmRule.threshold),
+    argument("--quiet-sec", "silence after an alarm; the store's horizon by default", type=int),
+    argument("--risks", "Parquet table of patient_id, chunk_start_ts and risk, in place of training a classifier"),
+)
+def evaluate_alarms(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Raise alarms for unseen patients, and show each one's share of seizures warned of and false alarms per hour."""
+    store = Store.open(spark, args.store)
+    settings, seizures = stored_settings(store), store.read("seizures")
+    quiet_sec = settings.horizon_sec if args.quiet_sec is None else args.quiet_sec
+    rule = alarms.AlarmRule(args.threshold, quiet_sec, settings.horizon_sec, settings.window_sec)
+    if args.risks:
+        risks = spark.read.parquet(_existing(spark, args.risks)).select("patient_id", "chunk_start_ts", "risk")
+        alarms.evaluate_alarms(risks, seizures, args.output, rule)
     else:
-        task = replace(task, n_values=args.values or stored_width(store))
-        if not task.n_values:
-            raise ValueError("the store's payloads have no single width; choose one with --values")
-        if sized(task.labelled(chunks), task.n_values).isEmpty():
-            raise ValueError(f"no selected chunk has {task.n_values} values")
-    return MODELS[args.model](chunks, args.output, task, **options)
+        task = _sized_task(args, store)
+        alarms.evaluate_seizure_alarms(store.read("data_chunks"), seizures, args.output, task, rule, args.epochs)
+    return spark.read.parquet(f"{args.output}/patients")
 
 
 @command(STORE, argument("model", "folder of a saved sequence model"), OUTPUT)

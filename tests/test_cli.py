@@ -49,7 +49,8 @@ def test_from_a_raw_tree_to_an_erased_patient(spark, tmp_path, capsys):
     chunks = Store.open(spark, store).read("data_chunks")
     assert train_state_classifier(chunks, f"{here}/from python", epochs=1).count() == 40
     assert rows(rewindow_chunks(chunks, 5).selectExpr("length(data) AS n_bytes")) == [(5 * 256 * 8,)] * 8
-    run("train", store, f"{here}/network", "--model", "sequence", "--epochs", 1, "--shards", 2)
+    run("train", store, f"{here}/network", "--model", "sequence", "--epochs", 1, "--shards", 2, "--batch-size", 9)
+    assert "batch_size=9" in (tmp_path / "network/run.json").read_text()
     run("score-sequences", store, f"{here}/network", f"{here}/scores")
     assert saved("scores", "n_tokens") == [(2048,)] * 40
 
@@ -67,17 +68,19 @@ def test_from_a_raw_tree_to_an_erased_patient(spark, tmp_path, capsys):
     assert set(rows(Store.open(spark, store).read("data_chunks"), "patient_id")) == {(203,)}
 
 
-def test_training_takes_the_width_of_imported_chunks_and_refuses_to_guess(spark, tmp_path):
+def test_training_refuses_to_guess_the_width_of_imported_and_added_chunks(spark, tmp_path):
     values, store = np.random.default_rng(0).random((40, 256)), str(tmp_path / "store")
     payloads = map(packed, [*values[:2], *values[2:, :64]])
     chunks = [{"id": i, "seizure_state": i % 2 * 2, "data": data} for i, data in enumerate(payloads)]
     main(["import-tables", store, write_snapshot(tmp_path / "tables", {"data_chunks": chunks})])
-    main(["train", store, str(tmp_path / "model"), "--epochs", "1"])
+    with pytest.raises(SystemExit, match="38 with 64 values, 2 with 256 values"):
+        main(["train", store, str(tmp_path / "model"), "--epochs", "1"])
+    main(["train", store, str(tmp_path / "model"), "--epochs", "1", "--values", "64"])
     report = json.loads((tmp_path / "model/report.json").read_text())
     assert (report["n_examples"], report["n_unusable"]) == (38, 2)
 
     files = {"inv/pat_1/adm_1/rec_1/1.head": header(), "inv/pat_1/adm_1/rec_1/1.data": raw(np.ones((512, 2)))}
-    main(["extend", store, "--raw", write_tree(tmp_path / "raw", files)])
+    main(["extend", store, "--raw", write_tree(tmp_path / "raw", files), "--wave-bytes", "4096"])
     with pytest.raises(SystemExit, match="--values"):
         main(["train", store, str(tmp_path / "other")])
 
@@ -96,7 +99,7 @@ def test_streams_follow_a_raw_tree_and_load_nothing_twice(spark, tmp_path):
         return write_tree(tmp_path / "raw data", files)
 
     store = str(tmp_path / "store")
-    main(["build", store, "--raw", deliver(1), "--window-sec", "2"])
+    main(["build", store, "--raw", deliver(1), "--window-sec", "2", "--wave-bytes", "4096"])
     tree = deliver(2)
     for job in ("catalog", "signals"):
         main(["stream", store, job, tree, "--tree", "--once"])
