@@ -54,6 +54,14 @@ class BloomFilter:
         return self._join(rows, "anti")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a row of `keys` in its columns, and the rest, without a shuffle."""
+    if fits_broadcast(keys):
+        return tuple(rows.join(F.broadcast(keys), keys.columns, how).select(*rows.columns) for how in ("semi", "anti"))
+    sieve = BloomFilter(keys)
+    return sieve.candidates(rows), sieve.others(rows)
+
+
 class Keys:
     """A set of values of some columns, to keep or drop a table's rows by.
 
@@ -82,7 +90,4 @@ class Keys:
 
     def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and the rest. Neither is shuffled, however many the keys are."""
-        if self._filter is not None or fits_broadcast(self._keys):
-            return self.keep(rows), self.drop(rows)
-        sieve = BloomFilter(self._keys)
-        return sieve.candidates(rows), sieve.others(rows)
+        return sift(rows, self._keys) if self._filter is None else (self.keep(rows), self.drop(rows))
