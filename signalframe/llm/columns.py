@@ -19,6 +19,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(named(name), F.lit(""))
 
 
+def digest_of(text: Column) -> Column:
+    """Sixteen bytes that stand for a text in joins."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 

@@ -1,12 +1,19 @@
 """Language identification by words first, backing off to character n-grams (after Jauhiainen et al., 2016).
 
-A word that the model knows is scored by its log frequency in each language. Any other word is scored by the mean
-over its known n-grams of the greatest length at which it has any. A text's language is the one with the best mean
-over all its words.
+A word that training has seen, even once, is scored by its log frequency in each language. Any other word is scored by
+the mean over its seen n-grams of the greatest length at which it has any. A text's language is the one with the best
+mean over all its words.
+
+Where a language lacks a word or n-gram that another has, it gets the same floor as every other: a quarter of the lowest
+frequency that any language could have shown. So the model needs to store only each language's *gain* over that floor.
+
+The vocabulary grows with the corpus, so the model is a pair of tables. The most frequent words, which are nearly all of
+any text, are broadcast and scored in the scan. The others are joined.
 """
 
-from collections.abc import Sequence
+import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -15,49 +22,44 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalframe.functions.arrays import array_literal, bind
 from signalframe.joins import join_lookup
-from signalframe.llm.columns import named, pack, text_of, unpack
-from signalframe.session import tune
-from signalframe.sources.filesystem import Folder, scratch_table, temporary_tables
+from signalframe.llm.columns import digest_of, named, pack, text_of, unpack
+from signalframe.session import in_parallel, local_rows, tune
+from signalframe.sources.filesystem import Folder, scratch_location, scratch_table, temporary_tables
 
 UNDETERMINED = "und"
 
+# At most this many gains of words, and as many of n-grams, are broadcast. That changes the plan and no result.
+MAX_BROADCAST_GAINS = 1_000_000
+
 # Whole words are counted beside the n-grams, under this length.
 _WORDS = 0
-_GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
-
-# The known words or n-gram keys of one length, and their log frequencies with a column for each language.
-_Table = tuple[pd.Index, np.ndarray]
+_FLOOR_SHARE = 0.25
+_FEATURES = "feature string, count bigint, gains array<struct<lang: int, gain: double>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `frequency` of each `feature` that a `lang` knows: an n-gram of `n` letters, or a word if `n` is 0."""
-
-    known: pd.DataFrame
-    min_frequency: float
-
-    @property
-    def languages(self) -> list[str]:
-        return sorted(set(self.known["lang"]))
+    """Every seen word and n-gram as a `feature`, with its `count` and its `gains` by the number of a language."""
 
-    def table(self, n: int) -> _Table:
-        """What one language knows and another does not counts there as a little rarer than anything known."""
-        known, languages = self.known[self.known["n"] == n], pd.Index(self.languages)
-        features = known["feature"].tolist()
-        rows, keys = pd.factorize(np.array(features, object) if n == _WORDS else _gram_keys(features, n)[1])
-        logs = np.full((len(keys), len(languages)), np.log(self.min_frequency / 4), np.float32)
-        logs[rows, languages.get_indexer(known["lang"])] = np.log(known["frequency"])
-        return pd.Index(keys), logs
+    languages: list[str]
+    max_gram: int
+    words: DataFrame
+    grams: DataFrame
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        stored = {"known": self.known.to_dict("list"), "min_frequency": self.min_frequency}
-        Folder(spark, folder).write_json("language_model.json", stored)
+        in_parallel(
+            spark,
+            lambda: self.words.write.parquet(f"{folder}/words"),
+            lambda: self.grams.write.parquet(f"{folder}/grams"),
+        )
+        Folder(spark, folder).write_json("languages.json", {"languages": self.languages, "max_gram": self.max_gram})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
-        stored = Folder(spark, folder).read_json("language_model.json")
-        return cls(pd.DataFrame(stored["known"]), stored["min_frequency"])
+        tables = {name: spark.read.schema(_FEATURES).parquet(f"{folder}/{name}") for name in ("words", "grams")}
+        return cls(**Folder(spark, folder).read_json("languages.json"), **tables)
 
 
 def _words(text: Column) -> Column:
@@ -65,78 +67,154 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
 
 
-def _gram_keys(strings: Sequence[str], n: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every n-gram of every string: the number of that string, and a 64-bit key of the n-gram."""
-    points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(strings)), np.fromiter(map(len, strings), int))
-    n_starts = max(len(points) - n + 1, 0)
-    keys = np.zeros(n_starts, np.uint64)
-    for offset in range(n):
-        keys = keys * _GRAM_BASE + points[offset : offset + n_starts]
-    within_one = owners[:n_starts] == owners[n - 1 : n - 1 + n_starts]
-    return owners[:n_starts][within_one], keys[within_one]
+def _longest_grams(word: str, max_gram: int) -> Column:
+    """The longest n-gram at each place of a word with a space at both ends. The shorter ones there begin it."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), word, F.lit(" ")), F.lit(f"(?=(.{{1,{max_gram}}}))."), 1)
+
+
+def _with_every_length(grams: DataFrame) -> DataFrame:
+    """Each beginning of a `gram` as a `feature` of `n` characters."""
+    cut = grams.withColumn("n", F.explode(F.sequence(F.lit(1), F.length("gram"))))
+    return cut.withColumn("feature", F.left("gram", "n")).where(F.col("feature") != " ")
 
 
 def _gram_counts(word_counts: DataFrame, max_gram: int) -> DataFrame:
-    """Count the n-grams of each distinct word, with a space at both ends, weighted by how often it occurs."""
-    longest = F.regexp_extract_all(F.concat(F.lit(" "), "feature", F.lit(" ")), F.lit(f"(?=(.{{1,{max_gram}}}))."), 1)
-    total = F.sum("count").alias("count")
-    starts = word_counts.select("lang", "count", F.explode(longest).alias("gram")).groupBy("lang", "gram").agg(total)
-    # The shorter n-grams at a position are the beginnings of the longest one there.
-    cut = starts.withColumn("n", F.explode(F.sequence(F.lit(1), F.length("gram"))))
-    return cut.groupBy("lang", "n", F.left("gram", "n").alias("feature")).agg(total).where(F.col("feature") != " ")
-
-
-def train_language_model(
-    docs: DataFrame,
-    text: str = "text",
-    lang: str = "lang",
-    max_gram: int = 4,
-    min_frequency: float = 5e-6,
-    max_cells: int = 20_000_000,
-) -> LanguageModel:
-    """Count the words and n-grams of all documents that have a language. Repeated rows count each.
-
-    A language knows the words and n-grams that make up at least `min_frequency` of its own, which bounds the
-    model at any corpus size; rarer words are scored through their n-grams. A model of more than `max_cells`
-    entries times languages is refused before it is collected.
+    """Count the n-grams of each distinct word, weighted by how often it occurs."""
+    total, gram = F.sum("count").alias("count"), F.explode(_longest_grams("feature", max_gram)).alias("gram")
+    longest = word_counts.select("lang", "count", gram).groupBy("lang", "gram").agg(total)
+    return _with_every_length(longest).groupBy("lang", "n", "feature").agg(total)
+
+
+def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", max_gram: int = 4) -> LanguageModel:
+    """Count all words and n-grams of all documents that have a language. Repeated rows count each.
+
+    A language without a single word is not learned. The model's tables lie in scratch space until it is saved; only
+    the languages' names and totals are collected.
     """
+    spark = docs.sparkSession
     labelled = docs.select(named(lang).cast("string").alias("lang"), text_of(text).alias("text")).dropna()
     words = labelled.select("lang", F.explode(_words(F.col("text"))).alias("feature"))
-    with temporary_tables(docs.sparkSession):
+    location = scratch_location(spark)
+    with temporary_tables(spark):
         word_counts = scratch_table(words.groupBy("lang", "feature").count()).withColumn("n", F.lit(_WORDS))
-        counts = word_counts.unionByName(scratch_table(_gram_counts(word_counts, max_gram)))
-        totals = scratch_table(counts.groupBy("lang", "n").agg(F.sum("count").alias("total")))
-        shares = join_lookup(counts, totals, ["lang", "n"], spread_by="feature")
-        frequent = shares.select("lang", "n", "feature", (F.col("count") / F.col("total")).alias("frequency"))
-        frequent = frequent.where(F.col("frequency") >= min_frequency)
-        n_cells = frequent.select(F.count("*") * F.count_distinct("lang")).first()[0]
-        if n_cells > max_cells:
-            raise ValueError(f"the model would have {n_cells} cells; raise min_frequency or max_cells")
-        return LanguageModel(frequent.toArrow().to_pandas(), min_frequency)
-
-
-def _means(owners: np.ndarray, values: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean row of `values` for each owner, zero for one that has none, and whether it has any."""
-    counts = np.bincount(owners, minlength=n_owners)
-    sums = np.stack([np.bincount(owners, column, n_owners) for column in values.T], axis=1)
-    return sums / np.maximum(counts, 1)[:, None], counts > 0
-
-
-def _word_scores(words: np.ndarray, tables: list[_Table]) -> np.ndarray:
-    """A row of log frequencies for each word. One without a single known letter favours no language."""
-    scores, unseen = np.zeros((len(words), tables[_WORDS][1].shape[1])), np.arange(len(words))
-    for n in (_WORDS, *range(len(tables) - 1, 0, -1)):
-        index, logs = tables[n]
-        owners, keys = (unseen, words) if n == _WORDS else _gram_keys([f" {word} " for word in words[unseen]], n)
-        rows = index.get_indexer(keys)
-        scores[unseen], is_scored = _means(owners[rows >= 0], logs[rows[rows >= 0]], len(unseen))
-        unseen = unseen[~is_scored]
-    return scores
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Every row, with `lang_pred` and a `score` from 0 to 1. Only the text is looked at.
+        gram_counts = scratch_table(_gram_counts(word_counts, max_gram))
+        totals = word_counts.unionByName(gram_counts).groupBy("lang", "n").sum("count").collect()
+        numbers = {name: number for number, name in enumerate(sorted({row.lang for row in totals}))}
+        largest = dict(sorted((n, total) for _, n, total in totals))
+        singles = [
+            {"lang": name, "n": n, "number": numbers[name], "gain_of_one": math.log(largest[n] / total / _FLOOR_SHARE)}
+            for name, n, total in totals
+        ]
+        singles = local_rows(spark, singles, "lang string, n int, number int, gain_of_one double")
+        gain = F.struct(F.col("number").alias("lang"), (F.col("gain_of_one") + F.ln("count")).alias("gain"))
+
+        def by_feature(counts: DataFrame) -> DataFrame:
+            features = join_lookup(counts, singles, ["lang", "n"], spread_by="feature").groupBy("feature")
+            return features.agg(F.sum("count").alias("count"), F.collect_list(gain).alias("gains"))
+
+        LanguageModel(list(numbers), max_gram, by_feature(word_counts), by_feature(gram_counts)).save(spark, location)
+    return LanguageModel.load(spark, location)
+
+
+def _frequent_words(model: LanguageModel) -> Column:
+    """A condition on the model's words that as many of the most frequent meet as may be broadcast."""
+    grade = F.floor(4 * F.log2("count"))
+    grades = sorted(model.words.groupBy(grade).agg(F.sum(F.size("gains"))).collect(), reverse=True)
+    n_fitting = sum(total <= MAX_BROADCAST_GAINS for total in accumulate(n_gains for _, n_gains in grades))
+    return grade >= grades[n_fitting - 1][0] if n_fitting else F.lit(False)
+
+
+def _first_pass(text: Column, frequent: DataFrame, n_languages: int) -> Column:
+    """A struct of a text's `n_words`, each language's `sums` of gains over the frequent ones, and the `rare` ones."""
+    table = frequent.toArrow()
+    shipped = frequent.sparkSession.sparkContext.broadcast(
+        (pd.Index(table["feature"].to_numpy(), object), table["gains"].combine_chunks())
+    )
+
+    def score(texts: pa.Array) -> pa.Array:
+        (index, gains), words = shipped.value, texts.flatten().dictionary_encode()
+        n_distinct = max(len(words.dictionary), 1)
+        mentions = pc.list_parent_indices(texts).to_numpy() * n_distinct + words.indices.to_numpy()
+        mentions, counts = np.unique(mentions, return_counts=True)
+        owners, numbers = np.divmod(mentions, n_distinct)
+        places = index.get_indexer(pd.Index(words.dictionary.to_numpy(zero_copy_only=False), object))[numbers]
+        is_rare = places < 0
+
+        known = gains.take(places[~is_rare])
+        of_mention = np.flatnonzero(~is_rare)[pc.list_parent_indices(known).to_numpy()]
+        langs, values = (field.to_numpy() for field in known.flatten().flatten())
+        cells = owners[of_mention] * n_languages + langs
+        sums = np.bincount(cells, values * counts[of_mention], len(texts) * n_languages).astype(float)
+        rare = pa.StructArray.from_arrays([words.dictionary.take(numbers[is_rare]), counts[is_rare]], ["word", "times"])
+        bounds = np.arange(len(texts) + 1)
+        fields = {
+            "n_words": pc.list_value_length(texts),
+            "sums": pa.ListArray.from_arrays(bounds * n_languages, sums),
+            "rare": pa.ListArray.from_arrays(owners[is_rare].searchsorted(bounds), rare),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    result = "n_words int, sums array<double>, rare array<struct<word: string, times: bigint>>"
+    return F.arrow_udf(score, result)(_words(text))
+
+
+def _backed_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The `gains` of each distinct unseen `word`, by its `digest`. One without a single seen letter has no row."""
+    longest = words.select("digest", F.explode(_longest_grams("word", model.max_gram)).alias("gram"))
+    asked, grams = _with_every_length(longest), model.grams.select("feature", "gains")
+    if grams.select(F.sum(F.size("gains"))).first()[0] <= MAX_BROADCAST_GAINS:
+        seen = asked.join(F.broadcast(grams), "feature")
+    else:
+        seen = join_lookup(asked, grams, "feature", spread_by="digest")
+    entries = seen.select("digest", "n", F.posexplode("gains")).groupBy("digest", "n", "col.lang")
+    totals = entries.agg(F.sum("col.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("n_grams"))
+    lengths = totals.groupBy("digest", "n").agg(
+        F.collect_list(F.struct("lang", "gain")).alias("totals"), F.sum("n_grams").alias("n_grams")
+    )
+    means = F.transform("totals", lambda total: total.withField("gain", total.gain / F.col("n_grams")))
+    return lengths.groupBy("digest").agg(F.max_by(means, "n").alias("gains"))
+
+
+def _rare_sums(scanned: DataFrame, rare_words: DataFrame, model: LanguageModel) -> DataFrame:
+    """For a scanned text's `number`, a map of each language to what its `rare` words have `added`."""
+    mentions, known = scanned.select("number", F.inline("rare")), rare_words.select("feature", "gains")
+    looked_up = join_lookup(mentions, known.toDF("word", "gains"), "word", "left", spread_by="number")
+    looked_up = scratch_table(looked_up.withColumn("word", F.when(F.isnull("gains"), F.col("word"))))
+    # A word may be as long as a text, so only its digest goes with each of its n-grams.
+    unseen = looked_up.where(F.col("word").isNotNull()).drop("gains").withColumn("digest", digest_of(F.col("word")))
+    guesses = scratch_table(_backed_off(unseen.select("digest", "word").dropDuplicates(["digest"]), model))
+    guessed = join_lookup(unseen, guesses, "digest", spread_by="number")
+    scored = looked_up.unionByName(guessed.drop("digest"))
+    entries = scored.select("number", "times", F.inline("gains")).repartition("number")
+    totals = entries.groupBy("number", "lang").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
+    return totals.groupBy("number").agg(F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("added"))
+
+
+def _verdicts(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """A `verdict` of score and language for the `digest` of each text that has words."""
+    is_frequent = _frequent_words(model)
+    first_pass = _first_pass(F.col("text"), model.words.where(is_frequent), len(model.languages)).alias("found")
+    scanned = texts.select("digest", first_pass).select(F.monotonically_increasing_id().alias("number"), "*")
+    scanned = scratch_table(scanned.select("number", "digest", "found.*")).where(F.col("n_words") > 0)
+    summed = scanned.drop("rare").join(_rare_sums(scanned, model.words.where(~is_frequent), model), "number", "left")
+
+    def mean(total: Column, lang: Column) -> Column:
+        # Rounded, so that the order of summing decides no tie.
+        return F.round((total + F.coalesce(F.try_element_at("added", lang), F.lit(0))) / F.col("n_words"), 10)
+
+    def verdict(means: Column) -> Column:
+        best = F.array_max(means)
+        odds = bind(best, lambda best: F.aggregate(means, F.lit(0.0), lambda total, own: total + F.exp(own - best)))
+        name = F.get(array_literal(model.languages, "string"), F.array_position(means, best) - 1)
+        return F.struct((1 / odds).alias("score"), name.alias("lang"))
+
+    return summed.groupBy("digest").agg(F.max(bind(F.transform("sums", mean), verdict)).alias("verdict"))
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text: str = "text", id_column: str = "doc_id"
+) -> DataFrame:
+    """Every row, with `lang_pred` and a `score` from 0 to 1. The id only spreads a very frequent text over tasks.
 
     The score is the winner's share among the languages' geometric mean word frequencies. A tie goes to the
     first language. A null text, a text without a letter, and any text if the model knows no language, is `und`
@@ -145,20 +223,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """
     if not model.languages:
         return unpack(pack(docs), lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
-    tables = docs.sparkSession.sparkContext.broadcast([model.table(n) for n in range(model.known["n"].max() + 1)])
-    languages = np.array(model.languages)
-
-    def identify(texts: pa.Array) -> pa.Array:
-        words = texts.flatten().dictionary_encode()
-        scores = _word_scores(words.dictionary.to_numpy(zero_copy_only=False), tables.value)
-        owners = pc.list_parent_indices(texts).to_numpy()
-        means, has_words = _means(owners, scores[words.indices.to_numpy()], len(texts))
-        share = 1 / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(has_words, languages[means.argmax(axis=1)], UNDETERMINED)
-        return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(share * has_words)], ["lang", "score"])
-
-    found = F.arrow_udf(identify, "lang string, score double")(_words(text_of(text)))
-    return unpack(pack(docs, found=found), lang_pred=F.col("found.lang"), score=F.col("found.score"))
+    spark, content = docs.sparkSession, text_of(text)
+    rows, location = pack(docs, id=named(id_column), text=content, digest=digest_of(content)), scratch_location(spark)
+    with temporary_tables(spark):
+        _verdicts(rows, model).write.parquet(location)
+    judged = join_lookup(rows.drop("text"), spark.read.parquet(location), "digest", "left")
+    language, score = F.coalesce("verdict.lang", F.lit(UNDETERMINED)), F.coalesce("verdict.score", F.lit(0.0))
+    return unpack(judged, lang_pred=language, score=score)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

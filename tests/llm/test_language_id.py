@@ -1,17 +1,20 @@
 """Language identification against a plain version with dictionaries, and on held-out texts."""
 
-import math
+import functools
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 
+from signalframe.llm import language_id
 from signalframe.llm.language_id import LanguageModel, identify_languages, train_language_model
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 from tests.support import rows
 
-LANGUAGES, CUTOFF = sorted(SYLLABLES), 2e-3
+LANGUAGES = sorted(SYLLABLES)
 TRAINING = [
     *((seed, prose(seed, 100, lang), lang) for lang in LANGUAGES for seed in [*range(10), 0]),
     *[(None, "unlabelled " * 50, None), (1, None, "dd"), (2, "123", "ee"), (3, "𐐀𐐨 " * 9, "bb")],
@@ -29,38 +32,74 @@ def features(word: str, n: int) -> list[str]:
     return [gram for at in range(len(padded) - n + 1) if (gram := padded[at : at + n]) != " "] if n else [word]
 
 
-def plain_model() -> dict:
-    counts, known = defaultdict(Counter), defaultdict(lambda: [math.log(CUTOFF / 4)] * len(LANGUAGES))
-    for _, text, lang in TRAINING:
-        for word in letter_runs(text) if lang else ():
-            for n in range(5):
-                counts[lang, n].update(features(word, n))
-    for (lang, n), own in counts.items():
-        total = own.total()
-        for feature in (feature for feature in own if own[feature] / total >= CUTOFF):
-            known[n, feature][LANGUAGES.index(lang)] = math.log(own[feature] / total)
-    return known
+class PlainModel:
+    """Dictionaries of everything that the training rows hold."""
 
+    def __init__(self, training):
+        self.counts, vocabularies = defaultdict(Counter), defaultdict(Counter)
+        for _, text, lang, *_ in training:
+            vocabularies[lang].update(letter_runs(text) if lang else ())
+        for lang, vocabulary in vocabularies.items():
+            for word, count in vocabulary.items():
+                for n in range(5):
+                    for feature in features(word, n):
+                        self.counts[lang, n][feature] += count
+        self.languages = sorted({lang for lang, _ in self.counts})
+        self.totals = [np.array([self.counts[lang, n].total() for lang in self.languages]) for n in range(5)]
+        self.word_scores = functools.cache(self.word_scores)
 
-def plain_prediction(text: str | None, known: dict) -> tuple:
-    def score(word: str) -> np.ndarray:
-        found = ([known[n, gram] for gram in features(word, n) if (n, gram) in known] for n in (0, 4, 3, 2, 1))
-        return np.mean(next(filter(None, found), [[0] * len(LANGUAGES)]), axis=0)
+    def word_scores(self, word: str) -> np.ndarray:
+        for n in (0, 4, 3, 2, 1):
+            counts = [[self.counts[lang, n][feature] for lang in self.languages] for feature in features(word, n)]
+            if seen := list(filter(any, counts)):
+                frequencies = np.array(seen) / np.maximum(self.totals[n], 1)
+                return np.log(np.where(frequencies > 0, frequencies, 0.25 / self.totals[n].max())).mean(axis=0)
+        return np.zeros(len(self.languages))
 
-    if not letter_runs(text):
-        return "und", 0
-    means = np.exp(np.mean(list(map(score, letter_runs(text))), axis=0))
-    return LANGUAGES[means.argmax()], pytest.approx(means.max() / means.sum(), abs=1e-5)
+    def predict(self, text: str | None) -> tuple:
+        if not letter_runs(text):
+            return "und", 0
+        means = np.exp(np.mean(list(map(self.word_scores, letter_runs(text))), axis=0))
+        return self.languages[means.argmax()], pytest.approx(means.max() / means.sum(), abs=1e-8)
+
+
+def predictions(spark, model: LanguageModel, texts) -> list[tuple]:
+    found = identify_languages(documents(spark, texts).coalesce(2), model)
+    return [row[1:] for row in rows(found, "doc_id", "lang_pred", "score")]
 
 
 def test_predictions_equal_brute_force_and_are_right_on_held_out_texts(spark, tmp_path):
-    train_language_model(documents(spark, TRAINING), min_frequency=CUTOFF).save(spark, str(tmp_path))
-    model, known = LanguageModel.load(spark, str(tmp_path)), plain_model()
-    found = rows(identify_languages(documents(spark, TEXTS).coalesce(2), model), "doc_id", "lang_pred", "score")
-    assert model.languages == LANGUAGES
-    assert [row[1:] for row in found] == [plain_prediction(text, known) for text in TEXTS]
-    assert all(row[1] == lang for row, (_, lang) in zip(found, HELD_OUT))
-    assert rows(identify_languages(documents(spark, [None]), model), "lang_pred", "score") == [("und", 0)]
+    train_language_model(documents(spark, TRAINING)).save(spark, str(tmp_path))
+    model = LanguageModel.load(spark, str(tmp_path))
+    found = predictions(spark, model, TEXTS)
+    assert model.languages == LANGUAGES and found == list(map(PlainModel(TRAINING).predict, TEXTS))
+    assert all(row[0] == lang for row, (_, lang) in zip(found, HELD_OUT))
+    assert predictions(spark, model, [None]) == [("und", 0)]
+
+
+def test_a_word_seen_once_in_a_large_corpus_is_known_without_being_broadcast(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(language_id, "MAX_BROADCAST_GAINS", 100)
+    # A word that looks like the first language, and that only the second has ever used.
+    loan = "thonthonthonthon"
+    training = [*((0, prose(seed, 2500, lang), lang) for lang in ("aa", "bb") for seed in range(100)), (0, loan, "bb")]
+    plain, texts = PlainModel(training), [loan, f"{loan}th", *TEXTS]
+    model = train_language_model(documents(spark, training))
+    found = predictions(spark, model, texts)
+    assert min(plain.totals[0]) > 200_000 and model.words.count() == len(plain.counts["aa", 0] | plain.counts["bb", 0])
+    assert found == list(map(plain.predict, texts)) and [lang for lang, _ in found[:2]] == ["bb", "aa"]
+
+
+def test_fifty_languages_and_a_tie(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_BROADCAST_GAINS", 0)
+
+    def in_own_script(number: int, seed: int) -> str:
+        return prose(seed, 200).lower().translate({point: 0x4E00 + 5 * number + point for point in range(97, 123)})
+
+    names = [f"l{number:02d}" for number in range(50)]
+    training = [*((0, in_own_script(number, 1), name) for number, name in enumerate(names)), (0, in_own_script(0, 1), "z")]
+    texts = [in_own_script(number, 2) for number in range(50)]
+    found = predictions(spark, train_language_model(documents(spark, training)), texts)
+    assert found == list(map(PlainModel(training).predict, texts)) and [lang for lang, _ in found] == names
 
 
 def test_a_model_without_languages_decides_nothing(spark):
@@ -68,6 +107,9 @@ def test_a_model_without_languages_decides_nothing(spark):
     assert rows(identify_languages(docs, train_language_model(docs)), "lang_pred", "score") == [("und", 0)]
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="cells"):
-        train_language_model(documents(spark, TRAINING), max_cells=100)
+def test_the_whole_job_learns_from_all_but_the_held_out_quarter(result_of, small):
+    docs = rows(pq.read_table(f"{small}/documents.parquet"), "doc_id", "text", "lang")
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id, _, _ in docs}
+    plain = PlainModel(doc for doc in docs if not held_out[doc[0]])
+    expected = [(doc_id, held_out[doc_id], *plain.predict(text)) for doc_id, text, _ in docs]
+    assert rows(result_of(language_id.predicted_languages, small)) == expected
