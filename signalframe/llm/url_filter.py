@@ -1,7 +1,8 @@
 """Allowing and blocking URLs: hand-written rules first, and a logistic regression for the URLs they leave open.
 
 The model reads hashed character n-grams of the host and of the path. It is fitted on a small labelled table and
-applied as one SQL expression, so judging a crawl is a single scan with no shuffle and no Python.
+applied as one SQL expression, so judging a crawl is a single scan with no shuffle and no Python. Where nobody has
+labelled any URL, the rules can label a sample of the crawl, and the model then extends them to the rest.
 """
 
 import string
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import array_literal
 from signalframe.llm.columns import bounded_sample, named, pack, text_of, unpack
+from signalframe.session import tune
 from signalframe.sources.filesystem import Folder, scratch_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -41,6 +43,17 @@ class UrlRule:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
 
+# The rules of `url_verdicts`, and how many of the URLs that they decide it learns from.
+CRAWL_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+CRAWL_EXAMPLES = 5000
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """A weight for every bucket of hashed n-grams. The default knows nothing and gives every URL one half."""
@@ -91,6 +104,20 @@ def _features(host: Column, path: Column, gram_sizes: Sequence[int]) -> Column:
     return F.array_distinct(F.concat(*(grams(part, parts[part], size) for part in parts for size in gram_sizes)))
 
 
+def _deciding_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
+    """The name and the verdict of the longest rule that fits, or null. Among equally long ones, a block wins."""
+    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
+    fitting = [F.when(rule.fits(host, path), F.array(F.lit(rule.name), F.lit(rule.verdict))) for rule in ranked]
+    return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+
+
+def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") -> DataFrame:
+    """A table to train on: each distinct `url` that a rule decides, and whether it is `blocked`."""
+    address = text_of(url)
+    verdict = _deciding_rule(rules, host_of(address), path_of(address))[1]
+    return pages.select(address.alias("url"), (verdict == "block").alias("blocked")).dropna().distinct()
+
+
 def train_url_model(
     labelled: DataFrame,
     url: str = "url",
@@ -129,9 +156,7 @@ def judge_urls(
     for a short list of overrides.
     """
     host, path = F.col("host"), F.col("path")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
-    fitting = [F.when(rule.fits(host, path), F.array(F.lit(rule.name), F.lit(rule.verdict))) for rule in ranked]
-    winner = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+    winner = _deciding_rule(rules, host, path)
     parsed = pack(pages, host=host_of(text_of(url)), path=path_of(text_of(url)))
     scored = parsed.withColumns({"winner": winner, "probability": model.block_probability(host, path)})
     learned = F.when(F.col("probability") > threshold, "block").otherwise("allow")
@@ -143,3 +168,12 @@ def judge_urls(
         verdict=F.coalesce(F.col("winner")[1], learned),
         block_probability=F.col("probability"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL, judged by the rules and, where none fits, by a model that their verdicts have trained."""
+    tune(spark)
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    model = train_url_model(label_by_rules(pages, CRAWL_RULES), max_examples=CRAWL_EXAMPLES)
+    judged = judge_urls(pages, model, CRAWL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")

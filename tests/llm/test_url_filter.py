@@ -1,12 +1,17 @@
 """URL rules against stated cases, and the model on URLs that it has not seen. All URLs are made up."""
 
+import math
 import random
+import re
+import struct
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from signalframe.llm.url_filter import UrlModel, UrlRule, judge_urls, train_url_model
+from signalframe.llm import url_filter
+from signalframe.llm.url_filter import CRAWL_RULES, UrlModel, UrlRule, judge_urls, label_by_rules, train_url_model
 from signalframe.session import local_rows
 from tests.llm.corpus import prose, words
 from tests.support import plan_of, rows
@@ -66,3 +71,58 @@ def test_without_both_labels_the_model_is_their_share(spark, labels, probability
     table = local_rows(spark, [{"url": None, "blocked": label} for label in labels], "url string, blocked boolean")
     judged = judge_urls(spark.sql("SELECT 'http://a.test/' AS url"), train_url_model(table))
     assert judged.first().block_probability == pytest.approx(probability)
+
+
+def plain_rule(url: str | None) -> tuple:
+    """Host, path, and the name and verdict of the longest fitting rule."""
+    host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.encode().lower().decode(), slash + rest
+    fitting = [rule for rule in CRAWL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+    return host, path, rule and rule.name, rule and rule.verdict
+
+
+def murmur(data: bytes, seed: int = 42) -> int:
+    """32-bit MurmurHash3 as Spark has it, where each byte after the last whole word is a word of its own."""
+
+    def rotated(value: int, bits: int) -> int:
+        return (value % 2**32 << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    for word in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+        seed = (rotated(seed ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64) % 2**32
+    seed ^= len(data)
+    for shift, factor in [(16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)]:
+        seed = (seed ^ seed >> shift) * factor % 2**32
+    return seed
+
+
+def plain_probability(host: str, path: str, model: UrlModel) -> float:
+    marked = {part: f"^{re.sub('[0-9]', '0', value.lower())}$" for part, value in [(b"host", host), (b"path", path)]}
+    features = {
+        murmur(value[at : at + size].encode(), murmur(part))
+        for part, value in marked.items()
+        for size in model.gram_sizes
+        for at in range(len(value) - size + 1)
+    }
+    weights = [model.weights[murmur(struct.pack("<I", feature)) % len(model.weights)] for feature in features]
+    return 1 / (1 + math.exp(-model.intercept - sum(weights)))
+
+
+def test_every_column_of_the_whole_job_equals_plain_string_handling(spark, data_dir, monkeypatch):
+    models = []
+    monkeypatch.setattr(url_filter, "judge_urls", lambda *given: models.append(given[1]) or judge_urls(*given))
+    found, expected = rows(url_filter.url_verdicts(spark, str(data_dir / "sf0.01"))), []
+    for page_id, url in rows(pq.read_table(data_dir / "sf0.01/pages.parquet"), "page_id", "url"):
+        host, path, rule, verdict = plain_rule(url)
+        chance = plain_probability(host, path, *models)
+        expected.append((page_id, host, path, rule, verdict or ["allow", "block"][chance > 0.5], pytest.approx(chance)))
+    assert found == expected and {(row[3] is None, row[4]) for row in found} >= {(True, "allow"), (False, "block")}
+
+
+def test_rule_labels_carry_over_to_the_pages_of_held_out_hosts(spark, data_dir):
+    pages = spark.read.parquet(str(data_dir / "sf0.1/pages.parquet"))
+    is_held_out = F.pmod(F.hash(url_filter.host_of(F.col("url"))), 4) == 0
+    model = train_url_model(label_by_rules(pages.where(~is_held_out), CRAWL_RULES))
+    judged = rows(judge_urls(pages.where(is_held_out), model), "url", "verdict")
+    agreements = [verdict == plain_rule(url)[3] for url, verdict in judged if plain_rule(url)[3]]
+    assert len(agreements) > 100 and sum(agreements) > 0.95 * len(agreements)
