@@ -122,22 +122,31 @@ class Estimate:
 
 
 def estimate_rules(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: str = "text", sample_rows: int = 1000
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    text: str = "text",
+    sample_rows: int = 1000,
+    report: Sequence[str] = (),
 ) -> list[Estimate]:
-    """Run each rule alone on at most `sample_rows` documents. The time of a run without any rule is deducted."""
-    content = F.col("text")
+    """Run each rule alone on at most `sample_rows` documents, and time only what it adds.
+
+    That leaves out planning and compiling, the time of a run without any rule, and the measures that `judge_documents`
+    computes anyway: `n_words` and those in `report`.
+    """
+    content, at_hand = F.col("text"), {name: F.col(name) for name in ("n_words", *report)}
     drawn = bounded_sample(docs.select(text_of(text).alias("text")), sample_rows, content)
-    columns = {"number": F.monotonically_increasing_id(), "n_words": MEASURES["n_words"](content)}
+    columns = {"number": F.monotonically_increasing_id(), **{name: MEASURES[name](content) for name in at_hand}}
     with temporary_tables(docs.sparkSession):
         sample = scratch_table(drawn.withColumns(columns))
 
         def timed(condition: Column) -> tuple[float, frozenset[int]]:
-            query, began = sample.where(condition).select("number"), time.perf_counter()
-            rejected = frozenset(row.number for row in query.collect())
+            query = sample.where(condition).select("number")
+            rejected, began = frozenset(row.number for row in query.collect()), time.perf_counter()
+            query.collect()
             return time.perf_counter() - began, rejected
 
-        overhead = min(timed(F.octet_length(content) < 0)[0] for _ in range(2))
-        runs = [timed(rule.rejects(Measures(content, n_words=F.col("n_words")))) for rule in rules]
+        overhead, _ = timed(F.octet_length(content) < 0)
+        runs = [timed(rule.rejects(Measures(content, **at_hand))) for rule in rules]
     return [Estimate(rule, max(took - overhead, _LEAST_SECONDS), rows) for rule, (took, rows) in zip(rules, runs)]
 
 
@@ -185,7 +194,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    cascade = order_rules(estimate_rules(docs))
+    cascade = order_rules(estimate_rules(docs, report=names))
     judged = judge_documents(docs, cascade, report=names)
     measures = Measures(text_of("text"), **{name: F.col(name) for name in names})
     base_failed = TOO_SHORT.rejects(measures) | REPEATED_PASSAGES.rejects(measures)
