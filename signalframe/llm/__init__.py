@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training language models: filtering, deduplication, mixing, tokens and archives.
+"""Preparing a corpus for language models: filters, deduplication, mixing, tokens, archives, embeddings.
 
 The operators take DataFrames and the names of their columns. They agree on a few things:
 

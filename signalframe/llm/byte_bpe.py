@@ -103,7 +103,11 @@ class ByteBpe:
 
 
 def tokenized(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Every row, with its `token_ids`, `n_tokens`, and digests of the decimal ids and of the bytes they decode to."""
+    """Every row, with its `token_ids`, `n_tokens`, and digests of the decimal ids and of the bytes they decode to.
+
+    A null or empty text has no ids, and a long one is encoded whole. Each row is encoded on its own, repeats too. A
+    column named like one of the four results is replaced, and an empty table gives an empty result.
+    """
     ids = F.col("ids")
     return unpack(
         pack(docs, ids=tokenizer.encode(text_of("text"))),

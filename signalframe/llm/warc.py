@@ -258,7 +258,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits in the `.warc.zst` files directly under `folder`.
 
     Columns: `page_id`, `url`, `record_id`, `record_type`, `refers_to_record`, `payload_digest` (base32 SHA-1)
-    and `payload`, which is null for a revisit. A payload that does not match its digest fails the job.
+    and `payload`, which is null for a revisit. A payload that does not match its digest fails the job. A record that
+    is stored twice gives two rows, and a folder without archives none.
     """
     uri, schema = Folder(spark, folder).uri, to_arrow_schema(StructType.fromDDL(_RECORDS))
 
@@ -275,7 +276,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Fill `columns` of each revisit from its response, and add that one's page id as `refers_to`.
 
-    They stay null if the response is not among the records. `records` is read twice, so store it first.
+    They stay null if the response is not among the records, and a repeated response counts once. Other columns pass
+    through under any name, but an earlier `refers_to` is replaced. No records give no rows. `records` is read twice,
+    so store it first.
     """
     responses = records.drop("refers_to").where(F.col("record_type") == "response")
     targets = responses.dropDuplicates(["record_id"]).select(

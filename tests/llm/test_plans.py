@@ -12,10 +12,13 @@ from signalframe.llm import (
     jaccard_join,
     language_id,
     mixing,
+    near_dedup,
     quality_classifier,
     quality_rules,
     sharding,
+    url_filter,
     warc,
+    whitening,
 )
 from signalframe.llm.exact_dedup import mark_copies
 from signalframe.llm.jaccard_join import link_similar
@@ -26,7 +29,7 @@ from signalframe.llm.quality_rules import DEFAULT_RULES, judge_documents
 from signalframe.llm.sharding import assign_shards
 from signalframe.llm.url_filter import UrlModel, judge_urls
 from signalframe.llm.warc import write_archives
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, embeddings, prose, with_clashing_columns
 from tests.support import assert_same, rows, run_sql
 
 PLANS = [
@@ -39,6 +42,9 @@ PLANS = [
     mixing.source_mix,
     quality_classifier.quality_scores,
     language_id.predicted_languages,
+    near_dedup.near_duplicates,
+    url_filter.url_verdicts,
+    whitening.leading_components,
 ]
 
 SQL = {
@@ -46,6 +52,7 @@ SQL = {
     warc.archive_round_trip: warc.ARCHIVE_ROUND_TRIP_SQL,
     jaccard_join.similar_documents: jaccard_join.SIMILAR_DOCUMENTS_SQL,
     quality_rules.rule_verdicts: quality_rules.RULE_VERDICTS_SQL,
+    near_dedup.near_duplicates: near_dedup.NEAR_DUPLICATES_SQL,
 }
 
 # Each operator by the columns that it adds.
@@ -53,6 +60,7 @@ OPERATORS = {
     "keep_id group_size kept text_sha256": mark_copies,
     "host path rule verdict block_probability": lambda docs: judge_urls(docs, UrlModel(), url="text"),
     "class_id n_links": link_similar,
+    "n_shingles component_id kept": near_dedup.mark_near_duplicates,
     "shard slot": lambda docs: assign_shards(docs, 2),
     "n_words rejected_by kept": lambda docs: judge_documents(docs, DEFAULT_RULES),
     "size source_size target copies": lambda docs: Mixer().mark(docs, *Mixer().plan(docs, {None: 1}, [0.5])),
@@ -61,18 +69,6 @@ OPERATORS = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_corpus(spark, tmp_path_factory) -> str:
-    """Odd texts, copies, a chain of near copies and repeated lines, as documents and as pages."""
-    folder, base = tmp_path_factory.mktemp("corpus"), prose(1, 200)
-    chain = [f"{base} {' '.join(map(str, range(n_added)))}" for n_added in (0, 30, 70, 400)]
-    docs = documents(spark, [*ODD_TEXTS, *chain, base, base, "one line\n" * 12, prose(2).upper()])
-    pq.write_table(docs.toArrow(), folder / "documents.parquet")
-    pages = docs.select(F.col("doc_id").alias("page_id"), F.col("source").alias("url"), F.col("text").alias("html"))
-    pq.write_table(pages.toArrow(), folder / "pages.parquet")
-    return str(folder)
-
-
 @pytest.mark.parametrize("tables", ["small", "odd_corpus"])
 @pytest.mark.parametrize("plan", SQL)
 def test_plans_equal_their_sql(request, result_of, tables, plan):
@@ -95,6 +91,7 @@ def test_held_out_languages_are_found(result_of, small):
 
 def test_tables_without_rows(spark, tmp_path, rank_file):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    embeddings(spark, []).write.parquet(str(tmp_path / "embeddings.parquet"))
     pages = spark.sql("SELECT 1L AS page_id, '' AS url, '' AS html WHERE false")
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     with ThreadPoolExecutor(4) as pool:
@@ -118,3 +115,15 @@ def test_archives_take_no_notice_of_other_columns(spark, tmp_path):
     pages = with_clashing_columns(documents(spark, ["a", "a"])).withColumn("page_id", F.lit("not the id"))
     index = write_archives(pages, str(tmp_path / "out"), id_column="doc_id", url="source", content="text")
     assert rows(index, "page_id", "record_type") == [(0, "response"), (1, "revisit")]
+
+
+def test_token_columns_and_a_revisits_target_replace_their_namesakes(spark, tmp_path, rank_file):
+    docs = with_clashing_columns(documents(spark, ["a", "a"])).selectExpr("*", "'x' AS N_Tokens", "'y' AS token_ids")
+    encoded = byte_bpe.tokenized(docs, byte_bpe.ByteBpe(spark, rank_file))
+    assert encoded.columns == [*docs.columns[:-2], "token_ids", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert rows(encoded, "ids", "n_tokens") == [("ids", 1)] * 2
+
+    write_archives(docs, str(tmp_path / "out"), id_column="doc_id", url="source", content="text")
+    records = warc.read_archives(spark, str(tmp_path / "out/archives")).selectExpr("*", "7 AS refers_to", "1 AS `a.b`")
+    resolved = rows(warc.resolve_revisits(records, "payload"), "page_id", "refers_to", "payload", "a.b")
+    assert resolved == [(0, None, b"a", 1), (1, 0, b"a", 1)] and warc.resolve_revisits(records.limit(0)).isEmpty()

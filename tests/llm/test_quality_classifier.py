@@ -1,9 +1,26 @@
-"""The label model on votes of known accuracy, and the scorer on documents that it has not seen."""
+"""The label model on votes of known accuracy, the scorer on unseen documents, and every step against plain loops."""
+
+import itertools
+import math
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
+import regex
+import xxhash
 
-from signalframe.llm.quality_classifier import ABSTAIN, QualityClassifier, fit_label_model, train_quality_classifier
-from tests.llm.corpus import ODD_TEXTS, documents, junk, prose
+from signalframe.llm import quality_classifier
+from signalframe.llm.quality_classifier import (
+    ABSTAIN,
+    BAD,
+    DEFAULT_LABELLERS,
+    GOOD,
+    QualityClassifier,
+    fit_label_model,
+    train_quality_classifier,
+)
+from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, words
 from tests.support import rows
 
 
@@ -32,3 +49,85 @@ def test_the_scorer_carries_over_to_unseen_documents(spark, tmp_path):
 def test_without_any_text_nothing_is_learned(spark):
     classifier = train_quality_classifier(documents(spark, [None, " "]))
     assert rows(classifier.score(documents(spark, [None, "word"])), "score") == [(0.0,), (0.5,)]
+
+
+def plain_votes(text: str) -> list[int]:
+    own = words(text)
+
+    def count(pattern: str) -> int:
+        return len(regex.findall(pattern.replace("BLANK", r" \t-\r"), text))
+
+    ratios = {
+        "sentences": count(r"(?<=\p{Ll})[.?!](?:[BLANK]+\p{Lu}|[BLANK]*$)") / len(own),
+        "short_words": count(r" \p{Ll}{1,3}(?= )") / len(own),
+        "non_letters": count(r"[^\p{L}\p{M}BLANK]") / len("".join(own)),
+        "capitals": count(r"\p{Lu}") / len("".join(own)),
+        "symbols": sum(map(text.count, "#*$%&|<>")) / len(own),
+        "variety": math.log(len(set(own))) / math.log(len(own)) if len(own) > 1 else None,
+        "stutter": sum(a == b for a, b in itertools.pairwise(own)) / len(own),
+    }
+    votes = []
+    for labeller in DEFAULT_LABELLERS:
+        ratio, (low, high), good = ratios[labeller.name], labeller.tolerable, labeller.good
+        is_good, is_bad = good and good[0] <= ratio <= good[1], ratio is not None and not low <= ratio <= high
+        votes.append(GOOD if is_good else BAD if is_bad else ABSTAIN)
+    return votes
+
+
+def plain_posteriors(votes: list[list[int]]) -> list[float]:
+    """Expectation-maximisation document by document, from the majority vote and with the same imagined votes."""
+    beliefs = [(own.count(GOOD) + 0.5) / (own.count(GOOD) + own.count(BAD) + 1) for own in votes]
+    for _ in range(200):
+        tallies, masses = Counter(), {GOOD: sum(beliefs), BAD: len(beliefs) - sum(beliefs)}
+        for own, belief in zip(votes, beliefs):
+            for labeller, vote in enumerate(own):
+                tallies[labeller, GOOD, vote] += belief
+                tallies[labeller, BAD, vote] += 1 - belief
+        joint = [
+            [
+                (masses[kind] + 1)
+                * math.prod((tallies[at, kind, vote] + 1 + (vote == kind)) / (masses[kind] + 4) for at, vote in enumerate(own))
+                for kind in (BAD, GOOD)
+            ]
+            for own in votes
+        ]
+        beliefs = [good / (bad + good) for bad, good in joint]
+    return beliefs
+
+
+def plain_score(text: str | None, classifier: QualityClassifier) -> float:
+    if not words(text):
+        return 0.0
+    drawn = regex.sub(r"[\U00010000-\U0010FFFF]", "?", text)
+    for pattern, shape in [(r"[^\P{L}\p{Lu}]", "a"), (r"\p{Lu}", "A"), (r"\d", "0"), (r"[^\x00-\x7F]", "?")]:
+        drawn = regex.sub(pattern, shape, drawn)
+    shapes = words("".join(character for character, _ in itertools.groupby(drawn)))
+    pairs = list(itertools.pairwise(words(text)))
+    terms = [
+        *(xxhash.xxh3_64_intdigest(word.encode()) for word in words(text)),
+        *(2**64 - 1 - xxhash.xxh3_64_intdigest(shape.encode()) for shape in shapes),
+        *[0] * (len(pairs) - len(set(pairs))),
+    ]
+    mean = sum(classifier.weights[term % len(classifier.weights)] for term in terms) / len(terms)
+    return (1 + math.tanh((classifier.intercept + mean) / 2)) / 2
+
+
+def test_votes_posteriors_and_the_whole_jobs_scores_equal_plain_loops(spark, small, tmp_path, monkeypatch):
+    texts = [*pq.read_table(f"{small}/documents.parquet")["text"].to_pylist(), *map(junk, range(8)), *ODD_TEXTS]
+    docs, trained = documents(spark, texts), []
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+
+    def remembering(given) -> QualityClassifier:
+        trained.append(train_quality_classifier(given))
+        return trained[0]
+
+    monkeypatch.setattr(quality_classifier, "train_quality_classifier", remembering)
+    found = rows(quality_classifier.quality_scores(spark, str(tmp_path)))
+    scores = [plain_score(text, *trained) for text in texts]
+    assert found == [(number, pytest.approx(score, abs=1e-9), score >= 0.5) for number, score in enumerate(scores)]
+
+    voted = quality_classifier._voted(docs.where(docs.text.rlike(r"\S")), DEFAULT_LABELLERS)
+    posterior = trained[0].label_model.posterior_column(voted.votes)
+    worded, votes, posteriors = zip(*voted.select("text", "votes", posterior).collect())
+    assert list(votes) == list(map(plain_votes, worded))
+    assert posteriors == pytest.approx(plain_posteriors(votes), abs=1e-6)
