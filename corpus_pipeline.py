@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, drop exact and near copies, mix the sources, and encode.
 
 Every stage is a function of the session, its predecessor's documents and the folder of input tables. A null text
-counts as empty, so the first stage rejects it. Other columns pass through whatever their names, and a table
-without rows stays without rows. The operators in `signalframe.llm` say how they settle ties and repeated rows.
+counts as empty, so the first stage rejects it. Other columns pass through whatever their names, but for those that the
+last stage replaces with its results: `token_ids`, `n_tokens`, `ids_sha256` and `decoded_sha256`. A table without rows
+stays without rows. The operators in `signalframe.llm` say how they settle ties and repeated rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
