@@ -1,7 +1,7 @@
 """Connected components: of a table of edges across the cluster, and of one tile's links inside a task."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
@@ -13,33 +13,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A root has no row of its own, and so neither has a vertex that is linked only to itself.
 
-    Large and small stars alternate (Kiveris et al., 2014). Every step is an aggregation and a join, so no
-    component, however large, is gathered in one task.
+    In each round a vertex's edge to its smallest neighbour jumps to that neighbour's own, and every other edge moves to
+    the smallest neighbours of its ends (after Liu and Tarjan, 2019), so a path's length about halves. A round is one
+    aggregation and two lookups, and no component, however large, is gathered in one task. `edges` is read more than
+    once, so store it first.
     """
     a, b = edges.columns
-    downward = edges.select(F.greatest(a, b).alias("vertex"), F.least(a, b).alias("root"))
-    edges = _small_star(scratch_table(downward.where(F.col("vertex") > F.col("root")).distinct()))
+    edges, has_moved = _downward(edges, F.col(a), F.col(b)), True
     while True:
-        ends = edges.union(edges.select("root", "vertex")).groupBy("vertex")
-        around = scratch_table(ends.agg(F.min("root").alias("lowest"), F.count("*").alias("degree")))
-        if around.where((F.col("lowest") < F.col("vertex")) & (F.col("degree") > 1)).isEmpty():
-            return edges
-        edges = _small_star(_large_star(edges, around))
-
-
-def _large_star(edges: DataFrame, around: DataFrame) -> DataFrame:
-    """Hand each vertex's larger neighbours over to its smallest neighbour."""
-    lowest = around.where(F.col("lowest") < F.col("vertex")).select(F.col("vertex").alias("root"), "lowest")
-    moved = join_lookup(edges, lowest, "root", "left", spread_by="vertex")
-    return scratch_table(moved.select("vertex", F.coalesce("lowest", "root").alias("root")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each vertex and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("vertex").agg(F.min("root").alias("lowest"))
-    paired = join_lookup(edges, lowest, "vertex", spread_by="root")
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("vertex")).otherwise(F.col("root"))
-    return scratch_table(paired.select(moved.alias("vertex"), F.col("lowest").alias("root")).distinct())
+        lowest = edges.groupBy("vertex").agg(F.min("root").alias("root"))
+        if not has_moved:
+            return lowest
+        ends = join_lookup(edges, lowest.toDF("vertex", "of_vertex"), "vertex", "left", spread_by="root")
+        ends = join_lookup(ends, lowest.toDF("root", "of_root"), "root", "left", spread_by="vertex")
+        is_lowest = F.col("root") == F.col("of_vertex")
+        upper, lower = F.when(is_lowest, F.col("vertex")).otherwise(F.col("of_vertex")), F.coalesce("of_root", "root")
+        moved = scratch_table(_downward(ends, upper, lower, (is_lowest & F.isnull("of_root")).alias("stays")))
+        edges, has_moved = moved.drop("stays"), not moved.where(~F.col("stays")).isEmpty()
+
+
+def _downward(edges: DataFrame, a: Column, b: Column, *keep: Column) -> DataFrame:
+    """Edges from the greater end, `vertex`, to the smaller, `root`, without loops."""
+    return edges.where(a != b).select(F.greatest(a, b).alias("vertex"), F.least(a, b).alias("root"), *keep)
 
 
 def first_connected(linked: np.ndarray) -> np.ndarray:

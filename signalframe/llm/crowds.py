@@ -8,13 +8,14 @@ The texts that still meet are gathered in *groups*, and groups are cut into *blo
 a block only if it may meet a text there, so the work follows the candidates, and no pair of texts becomes a row.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
-from signalframe.llm.shingles import shingle_hashes
 from signalframe.session import task_slots
 from signalframe.sources.filesystem import scratch_table
 
@@ -25,6 +26,9 @@ SHINGLES_PER_BLOCK = 250_000
 # Bounds are loosened by this much, so that rounding can only let a text through.
 _ROUNDING = 1e-6
 
+# Gives the distinct 64-bit hashes of a text's shingles.
+Shingler = Callable[[bytes], np.ndarray]
+
 
 def n_blocks(per_block: float = 1.0) -> Column:
     """An aggregate: how many blocks, filled to the share `per_block`, some texts of `n_shingles` need."""
@@ -39,13 +43,13 @@ def in_tiles(paired: DataFrame, *keys: str) -> GroupedData:
     return tiles.repartition(task_slots(paired.sparkSession), *keys, "low", "high").groupBy(*keys, "low", "high")
 
 
-def _held_shingles(block: pa.Table, size: int) -> list[np.ndarray]:
+def _held_shingles(block: pa.Table, shingler: Shingler) -> list[np.ndarray]:
     """Each text's shingles, under numbers that no other crowd uses."""
     crowd = block["crowd"][0].as_py()
-    return [shingle_hashes(text, size).view(np.int64) ^ crowd for text in block["text"].to_pylist()]
+    return [shingler(text).view(np.int64) ^ crowd for text in block["text"].to_pylist()]
 
 
-def _prefixes(texts: DataFrame, size: int, threshold: float) -> DataFrame:
+def _prefixes(texts: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
     """The shingles of each text's prefix that another text has too: `key`, `n_shingles`, `shingle` and `reach`.
 
     That is the size of the largest text with which this can be the first shared shingle. Blocks ask for the frequencies
@@ -53,11 +57,11 @@ def _prefixes(texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """
 
     def tally(block: pa.Table) -> pa.Table:
-        distinct, counts = np.unique(np.concatenate(_held_shingles(block, size)), return_counts=True)
+        distinct, counts = np.unique(np.concatenate(_held_shingles(block, shingler)), return_counts=True)
         return pa.table({"block": pa.repeat(block["block"][0], len(distinct)), "shingle": distinct, "count": counts})
 
     def cut(block: pa.Table, shared: pa.Table) -> pa.Table:
-        held, shared = _held_shingles(block, size), shared.sort_by("shingle")
+        held, shared = _held_shingles(block, shingler), shared.sort_by("shingle")
         known, frequencies = shared["shingle"].to_numpy(), shared["frequency"].to_numpy()
         sizes, numbers = np.array(list(map(len, held))), np.concatenate(held)
         owners, numbers = np.stack([np.repeat(np.arange(len(held)), sizes), numbers])[:, np.isin(numbers, known)]
@@ -89,8 +93,8 @@ def _within_reach() -> Column:
 class Crowds:
     """Texts with a `key`, binary `text`, and their `crowd`, a long, with the `n_blocks` that it needs."""
 
-    def __init__(self, texts: DataFrame, shingle_words: int, threshold: float):
-        prefixes = _prefixes(texts, shingle_words, threshold)
+    def __init__(self, texts: DataFrame, shingler: Shingler, threshold: float):
+        prefixes = _prefixes(texts, shingler, threshold)
         holders = prefixes.groupBy("shingle").agg(F.count("*").alias("n_holders"), *_extremes())
         met = join_lookup(prefixes, holders.where(F.col("n_holders") > 1), "shingle", spread_by="key")
         busiest = F.max(F.struct("n_holders", "shingle", "reach")).over(Window.partitionBy("key"))
@@ -113,8 +117,8 @@ class Crowds:
     def tiles(self, texts: DataFrame) -> DataFrame:
         """Each text's `key` with its `block`, once for every `other` block that it must be compared with.
 
-        `texts` have `n_shingles`, the columns of `groups`, and `settled`. A caller may regroup them at will. The settled
-        texts of one group are those that the caller need not compare with each other.
+        `texts` have `n_shingles`, the columns of `groups`, and `settled`. A caller may regroup them at will. The
+        settled texts of one group are those that the caller need not compare with each other.
         """
         settled = F.col("settled")
         kind = F.when(settled, "settled").when(F.col("meets_equals"), "equals").otherwise("shorter")

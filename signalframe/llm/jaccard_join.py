@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
-from signalframe.llm.columns import named, pack, text_of, unpack
+from signalframe.llm.columns import digest_of, named, pack, text_of, unpack
 from signalframe.llm.components import connected_components, first_connected
 from signalframe.llm.crowds import Crowds, in_tiles, n_blocks
 from signalframe.llm.shingles import min_hashes, overlaps, shingle_hashes, shingles
 from signalframe.session import task_slots, tune
 from signalframe.sources.filesystem import scratch_location, scratch_table, temporary_tables
-from signalframe.sources.pruning import BloomFilter
+from signalframe.sources.pruning import sift
 
 _SIGNATURE = {"shingle_set": pa.binary(), "n_shingles": pa.int64(), "labels": pa.binary(), "probe_step": pa.int32()}
 _DIGIT = np.dtype(">u2")
@@ -147,7 +148,7 @@ def verify(texts: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
     if crowds.isEmpty():
         return _compare(small, forest)
     crowded = join_lookup(texts, crowds, "neighbourhood", spread_by="key").withColumn("crowd", whole)
-    filters = Crowds(crowded, forest.shingle_words, forest.threshold)
+    filters = Crowds(crowded, partial(shingle_hashes, size=forest.shingle_words), forest.threshold)
     grouped = scratch_table(texts.drop("neighbourhood").hint("merge").join(filters.groups(), "key"))
     marked = scratch_table(_with_cores(grouped, _near_template if count_links else _reaching_anchor, forest))
     tiled = filters.tiles(marked).join(grouped.hint("merge"), "key").select(*small.columns)
@@ -268,7 +269,7 @@ def drop_similar(
 def _keyed(docs: DataFrame, text: str, id_column: str) -> DataFrame:
     """Name each row by a digest of its id and text, which holds even where ids are null or repeated."""
     identity = F.concat(F.to_json(F.array(named(id_column))), text_of(text))
-    return pack(docs, id=named(id_column), text=text_of(text), key=F.unhex(F.substring(F.sha2(identity, 256), 1, 32)))
+    return pack(docs, id=named(id_column), text=text_of(text), key=digest_of(identity))
 
 
 def _split_by_links(rows: DataFrame, forest: Forest, count_links: bool) -> tuple[DataFrame, DataFrame]:
@@ -278,8 +279,8 @@ def _split_by_links(rows: DataFrame, forest: Forest, count_links: bool) -> tuple
     with temporary_tables(spark):
         _links(rows.drop("row"), forest, count_links).write.parquet(location)
     links = spark.read.parquet(location)
-    rows, sieve = rows.drop("text"), BloomFilter(links.select("key"))
-    return sieve.candidates(rows).join(links, "key", "left"), sieve.others(rows)
+    candidates, others = sift(rows.drop("text"), links.select("key"))
+    return candidates.join(links, "key", "left"), others
 
 
 def _links(rows: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
@@ -311,10 +312,11 @@ def _links(rows: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
 
 def _neighbourhoods(rows: DataFrame, texts: DataFrame, edges: DataFrame) -> DataFrame:
     """The texts that have a candidate, with their `neighbourhood` and their `text` itself."""
-    stars = connected_components(edges)
-    members = scratch_table(stars.union(stars.select("root", "root").distinct()).toDF("key", "neighbourhood"))
+    stars = connected_components(scratch_table(edges.distinct()))
+    members = stars.select(F.explode(F.array("vertex", "root")), "root").toDF("key", "neighbourhood")
+    members = scratch_table(members.distinct())
     wanted = texts.select("key", "copies", "n_shingles").join(members, "key")
-    fetched = BloomFilter(members.select("key")).candidates(rows.select("key", F.col("text").cast("binary")))
+    fetched, _ = sift(rows.select("key", F.col("text").cast("binary")), members.select("key"))
     return scratch_table(fetched.dropDuplicates(["key"]).hint("merge").join(wanted, "key"))
 
 

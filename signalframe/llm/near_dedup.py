@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.joins import join_lookup
-from signalframe.llm.columns import WORD, named, pack, text_of, unpack
+from signalframe.llm.columns import WORD, digest_of, named, pack, text_of, unpack
 from signalframe.llm.components import connected_components, first_connected
 from signalframe.llm.crowds import Crowds, in_tiles, n_blocks
 from signalframe.llm.shingles import min_hashes, overlaps, shingle_hashes
 from signalframe.llm.vectors import as_matrix
 from signalframe.session import tune
 from signalframe.sources.filesystem import scratch_location, scratch_table, temporary_tables
-from signalframe.sources.pruning import BloomFilter
+from signalframe.sources.pruning import sift
 
 _WORD_BITS = 64
 
@@ -91,8 +91,11 @@ class Sketching:
         """The population count of the XOR of two sketches."""
         return sum(F.bit_count(first[word].bitwiseXOR(second[word])) for word in range(self.sketch_bits // _WORD_BITS))
 
+    def hashes(self, text: bytes) -> np.ndarray:
+        return shingle_hashes(text.lower(), self.shingle_words)
+
     def sign(self, text: Column) -> Column:
-        """A struct of the `shingle_set`'s digest, `n_shingles`, one of the `buckets` for each band, and the `sketch`."""
+        """A struct of the `shingle_set`'s digest, `n_shingles`, the `buckets` of all bands, and the `sketch`."""
         draw = np.random.default_rng(self.seed)
         permutations = draw.integers(1 << 32, size=self.n_samples, dtype=np.uint32) | 1
         factors, offsets = draw.integers(1 << 64, size=(2, self.n_samples), dtype=np.uint64) | 1
@@ -101,7 +104,7 @@ class Sketching:
             return pa.array(list(matrix.view(np.int64)), pa.list_(pa.int64()))
 
         def sign_texts(texts: pa.Array) -> pa.Array:
-            sets = [shingle_hashes(text.lower(), self.shingle_words) for text in texts.to_pylist()]
+            sets = list(map(self.hashes, texts.to_pylist()))
             # A sample is its permutation together with its least value, hashed to 64 bits.
             samples = np.array([min_hashes(hashes, permutations) for hashes in sets]) * factors + offsets
             bands = samples[:, : self.n_bands * self.band_rows].reshape(len(sets), self.n_bands, -1)
@@ -130,7 +133,8 @@ def _confirm(paired: DataFrame, sketching: Sketching) -> DataFrame:
         tried = np.flatnonzero(passes.any(axis=1))
         components, linked = components[tried], passes[np.ix_(tried, tried)]
         if tried.size:
-            shared, joint = overlaps(tile["text"].take(tried).to_pylist(), sketching.shingle_words)
+            lowered = [text.lower() for text in tile["text"].take(tried).to_pylist()]
+            shared, joint = overlaps(lowered, sketching.shingle_words)
             linked &= 100 * shared >= sketching.min_percent * joint
         roots = components[first_connected(linked)]
         return pa.table({"component": components, "root": roots}).filter(components != roots)
@@ -143,7 +147,7 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     entries = texts.select("key", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("key").alias("hub"), F.count("*").alias("n_texts"))
     shared = scratch_table(buckets.where(F.col("n_texts") > 1))
-    members = join_lookup(BloomFilter(shared.select("bucket")).candidates(entries), shared, "bucket", spread_by="key")
+    members = join_lookup(sift(entries, shared.select("bucket"))[0], shared, "bucket", spread_by="key")
     return scratch_table(members.where(F.col("key") != F.col("hub")))
 
 
@@ -165,14 +169,9 @@ def _stars(spokes: DataFrame) -> DataFrame:
 
 
 def _fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted texts with their `text` itself, in lower case. Hardly any other is shuffled."""
-
-    def lower(texts: pa.Array) -> pa.Array:
-        return pa.array(map(bytes.lower, texts.to_pylist()), pa.binary())
-
-    found = BloomFilter(wanted.select("digest")).candidates(rows.select("digest", F.col("text").cast("binary")))
-    joined = found.dropDuplicates(["digest"]).hint("merge").join(wanted, "digest")
-    return scratch_table(joined.drop("digest").withColumn("text", F.arrow_udf(lower, "binary")("text")))
+    """The wanted texts with their `text` itself. Hardly any other is shuffled."""
+    found, _ = sift(rows.select("digest", F.col("text").cast("binary")), wanted.select("digest"))
+    return scratch_table(found.dropDuplicates(["digest"]).hint("merge").join(wanted, "digest").drop("digest"))
 
 
 def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -185,13 +184,13 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """The `key` and `component` of the texts in open buckets. Their hubs have been tried against all of them."""
     spans = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_open"))
     inside = join_lookup(members, spans.where(F.col("is_open")), "bucket", "semi", spread_by="key")
-    return scratch_table(inside.select("key", "component").distinct())
+    return inside.groupBy("key").agg(F.min("component").alias("component"))
 
 
 def _remaining_tiles(texts: DataFrame, sketching: Sketching) -> DataFrame:
     """Tiles in which all duplicates among `texts` meet, unless they are in the same large component already."""
     whole = {"crowd": F.lit(0).cast("long"), "n_blocks": F.lit(texts.select(n_blocks()).first()[0])}
-    filters = Crowds(texts.withColumns(whole), sketching.shingle_words, sketching.min_percent / 100)
+    filters = Crowds(texts.withColumns(whole), sketching.hashes, sketching.min_percent / 100)
     sizes = texts.groupBy("component").agg((n_blocks(_LARGE_COMPONENT) > 1).alias("settled"))
     grouped = texts.select("key", "n_shingles", "component").join(filters.groups(), "key")
     marked = join_lookup(scratch_table(grouped), sizes, "component", spread_by="key")
@@ -211,10 +210,10 @@ def _components(rows: DataFrame, texts: DataFrame, sketching: Sketching) -> Data
     roots = connected_components(_confirm(stars.select("*", alone), sketching))
     texts = _relabelled(texts.select("key", "shingle_set", "id", alone), roots)
     unsettled = _unsettled(_relabelled(crowded.select("key", "bucket", alone), roots))
-    if unsettled.isEmpty():
+    rest = scratch_table(fetched.hint("merge").join(unsettled, "key"))
+    if rest.isEmpty():
         return texts
 
-    rest = scratch_table(fetched.hint("merge").join(unsettled, "key"))
     bridges = _confirm(_remaining_tiles(rest, sketching).join(rest.hint("merge"), "key"), sketching)
     return texts if bridges.isEmpty() else _relabelled(texts, connected_components(bridges))
 
@@ -246,7 +245,7 @@ def mark_near_duplicates(
     like a result is replaced, and an empty table gives an empty result.
     """
     spark, content = docs.sparkSession, text_of(text)
-    rows = pack(docs, id=named(id_column), text=content, digest=F.unhex(F.substring(F.sha2(content, 256), 1, 32)))
+    rows = pack(docs, id=named(id_column), text=content, digest=digest_of(content))
     location = scratch_location(spark)
     with temporary_tables(spark):
         _verdicts(rows.drop("row").where(F.col("text").rlike(WORD)), sketching).write.parquet(location)

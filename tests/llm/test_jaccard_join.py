@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from signalframe.llm import crowds, jaccard_join
+from signalframe.llm import components, crowds, jaccard_join
 from signalframe.llm.components import connected_components
 from signalframe.llm.jaccard_join import Forest, drop_similar, link_similar
 from signalframe.session import local_rows
@@ -80,7 +80,8 @@ def test_variants_of_a_template_and_sharers_of_a_passage_need_no_tiles(spark, co
 
 def test_the_work_on_revised_pages_of_one_template_follows_their_links(spark, compared):
     for n_texts in (4000, 16_000):
-        found = rows(link_similar(documents(spark, revised_pages(n_texts)).checkpoint()), "doc_id", "class_id", "n_links")
+        docs = documents(spark, revised_pages(n_texts)).checkpoint()
+        found = rows(link_similar(docs), "doc_id", "class_id", "n_links")
         assert found == [(number, number - number % 2, 1) for number in range(n_texts)]
     assert compared == [4000, 16_000]
 
@@ -88,7 +89,7 @@ def test_the_work_on_revised_pages_of_one_template_follows_their_links(spark, co
 def test_pages_that_all_resemble_their_bare_template_do_not_meet_each_other(spark, compared):
     template = prose(0, 170)
     found = link_similar(documents(spark, [template, *revised_pages(8000, template)]).checkpoint())
-    assert rows(found, "doc_id", "class_id", "n_links") == [(0, 0, 8000), *((number, 0, 2) for number in range(1, 8001))]
+    assert rows(found, "doc_id", "class_id", "n_links") == [(0, 0, 8000), *((page, 0, 2) for page in range(1, 8001))]
     # Comparing all sixteen blocks with each other would send 128,000.
     assert compared[0] < 25_000
 
@@ -117,8 +118,19 @@ def test_probes_are_found_as_often_as_the_theory_says(spark):
     assert found / 2000 == pytest.approx(forest.expected_recall([forest.depth] * 8), abs=0.04)
 
 
-def test_components_of_long_paths(spark):
+def test_components_of_long_paths(spark, monkeypatch):
+    rounds, store = [], components.scratch_table
+    monkeypatch.setattr(components, "scratch_table", lambda edges: rounds.append(1) or store(edges))
     paths = [list(range(64)), random.Random(0).sample(range(100, 164), 64), [200, 200]]
     edges = local_rows(spark, [{"a": a, "b": b} for path in paths for a, b in zip(path, path[1:])], "a int, b int")
     expected = sorted((vertex, min(path)) for path in paths for vertex in path if vertex != min(path))
-    assert rows(connected_components(edges)) == expected
+    assert rows(connected_components(edges)) == expected and len(rounds) <= 10
+
+
+def test_components_of_a_random_graph_with_loops_and_repeated_edges(spark):
+    draw, firsts = random.Random(1), list(range(400))
+    pairs = [(draw.randrange(400), draw.randrange(400)) for _ in range(260)] * 2 + [(5, 5)]
+    for a, b in pairs:
+        firsts = [min(firsts[a], firsts[b]) if first in (firsts[a], firsts[b]) else first for first in firsts]
+    edges = local_rows(spark, [{"a": a, "b": b} for a, b in pairs], "a int, b int")
+    assert rows(connected_components(edges)) == [pair for pair in enumerate(firsts) if pair[0] != pair[1]]

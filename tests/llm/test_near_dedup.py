@@ -64,7 +64,8 @@ def test_hot_groups_and_shared_templates_take_linear_work(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_confirm", lambda paired, how: sent.append(paired.count()) or confirm(paired, how))
     monkeypatch.setattr(crowds, "TEXTS_PER_BLOCK", 100)
     template = prose(1, 200)
-    texts = [*revised_pages(4000, prose(0, 170)), *(edited(template, seed, 2) for seed in range(4000)), *[prose(2)] * 4000]
+    variants = [edited(template, seed, 2) for seed in range(4000)]
+    texts = [*revised_pages(4000, prose(0, 170)), *variants, *[prose(2)] * 4000]
     found = rows(mark_near_duplicates(documents(spark, texts).checkpoint()), "doc_id", "component_id")
     assert found == [(number, number - number % (2 if number < 4000 else 4000)) for number in range(12_000)]
     # Comparing all blocks of both crowds with each other would send 320,000 texts.
@@ -77,7 +78,8 @@ def test_sketches_estimate_high_similarities(spark, n_shared, passing):
     pairs = documents(spark, [(start, numbers(start, 202), numbers(start, n_shared + 2)) for start in starts])
     first, second = (sketching.sign(F.col(column)) for column in ("text", "lang"))
     compared = pairs.coalesce(1).select(first.alias("a"), second.alias("b")).checkpoint()
-    distance, is_banded = sketching.distance(compared.a.sketch, compared.b.sketch), F.arrays_overlap("a.buckets", "b.buckets")
+    distance = sketching.distance(compared.a.sketch, compared.b.sketch)
+    is_banded = F.arrays_overlap("a.buckets", "b.buckets")
     distances, banded = np.array(compared.select(distance, is_banded).collect()).T
     estimates = list(map(sketching.similarity, distances))
     assert np.mean(estimates) == pytest.approx(n_shared / 200, abs=0.01)
