@@ -54,9 +54,8 @@ def test_triplets_over_many_tiles_equal_brute_force(spark, monkeypatch, as_if_la
 
 def test_other_settings_and_column_names(spark):
     mining = Mining(n_positives=2, n_negatives=7, min_percent=0, max_percent=40, scale=10)
-    table = embeddings(spark, CLUSTERED).select(
-        F.format_string("%04d", "vec_id").alias("the.id"), F.col("embedding").alias("label"), F.hex("label").alias("vector")
-    )
+    columns = F.format_string("%04d", "vec_id"), "embedding", F.hex("label")
+    table = embeddings(spark, CLUSTERED).select(*columns).toDF("the.id", "label", "vector")
     is_anchor = F.col("`the.id`").endswith("0")
     found = mine_hard_negatives(with_clashing_columns(table), is_anchor, "the.id", "label", "vector", mining)
     assert [tuple(map(int, row)) for row in rows(found)] == brute_force(CLUSTERED, mining)
@@ -82,15 +81,11 @@ def test_windows_fill_with_the_best_rows_at_any_magnitude(seed, largest, n_best)
     scores, tags = queries @ vectors.T, (draw.integers(3, size=5), draw.integers(3, size=60))
     # Bounds that some row meets exactly.
     windows = np.sort(np.take_along_axis(scores, draw.integers(60, size=(5, 6)), axis=1).reshape(5, 3, 2))
-    expected = [
-        (query, slot, row, scores[query, row])
-        for query, slot in np.ndindex(5, 3)
-        for row in [
-            row
-            for row in np.argsort(-scores[query], kind="stable")
-            if windows[query, slot, 0] <= scores[query, row] <= windows[query, slot, 1] and tags[0][query] != tags[1][row]
-        ][:n_best]
-    ]
+    expected = []
+    for query, slot in np.ndindex(5, 3):
+        (low, high), own = windows[query, slot], scores[query]
+        others = [row for row in np.argsort(-own, kind="stable") if tags[0][query] != tags[1][row]]
+        expected += [(query, slot, row, own[row]) for row in others if low <= own[row] <= high][:n_best]
     found = [tuple(hit) for hits in fill_windows(queries, windows, n_best, vectors, tags) for hit in hits.T]
     assert sorted(found) == sorted(expected)
 

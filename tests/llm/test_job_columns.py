@@ -101,8 +101,8 @@ def test_source_mix(result_of, folder, docs):
         targets = {source: full.get(source, unit * weights[source]) for source in sizes}
 
     found = rows(result_of(mixing.source_mix, folder), "doc_id", "size", "source_size", "target", "taken")
-    expected = [(doc_id, len(words(text)), sizes[source], pytest.approx(targets[source])) for doc_id, text, source in docs]
-    assert [row[:4] for row in found] == expected
+    assert [row[:3] for row in found] == [(doc_id, len(words(text)), sizes[source]) for doc_id, text, source in docs]
+    assert [row[3] for row in found] == pytest.approx([targets[source] for *_, source in docs])
     assert all(taken in (0, size, 2 * size, 3 * size) for _, size, *_, taken in found)
     for source, target in targets.items():
         own = [row for row, doc in zip(found, docs) if doc[2] == source]

@@ -96,7 +96,7 @@ def test_fifty_languages_and_a_tie(spark, monkeypatch):
         return prose(seed, 200).lower().translate({point: 0x4E00 + 5 * number + point for point in range(97, 123)})
 
     names = [f"l{number:02d}" for number in range(50)]
-    training = [*((0, in_own_script(number, 1), name) for number, name in enumerate(names)), (0, in_own_script(0, 1), "z")]
+    training = [(0, in_own_script(number, 1), name) for number, name in [*enumerate(names), (0, "z")]]
     texts = [in_own_script(number, 2) for number in range(50)]
     found = predictions(spark, train_language_model(documents(spark, training)), texts)
     assert found == list(map(PlainModel(training).predict, texts)) and [lang for lang, _ in found] == names

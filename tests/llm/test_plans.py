@@ -29,7 +29,7 @@ from signalframe.llm.quality_rules import DEFAULT_RULES, judge_documents
 from signalframe.llm.sharding import assign_shards
 from signalframe.llm.url_filter import UrlModel, judge_urls
 from signalframe.llm.warc import write_archives
-from tests.llm.corpus import ODD_TEXTS, documents, embeddings, prose, with_clashing_columns
+from tests.llm.corpus import documents, embeddings, prose, with_clashing_columns
 from tests.support import assert_same, rows, run_sql
 
 PLANS = [

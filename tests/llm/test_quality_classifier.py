@@ -83,15 +83,15 @@ def plain_posteriors(votes: list[list[int]]) -> list[float]:
             for labeller, vote in enumerate(own):
                 tallies[labeller, GOOD, vote] += belief
                 tallies[labeller, BAD, vote] += 1 - belief
+        chances = {
+            (labeller, kind, vote): (mass + 1 + (vote == kind)) / (masses[kind] + 4)
+            for (labeller, kind, vote), mass in tallies.items()
+        }
         joint = [
-            [
-                (masses[kind] + 1)
-                * math.prod((tallies[at, kind, vote] + 1 + (vote == kind)) / (masses[kind] + 4) for at, vote in enumerate(own))
-                for kind in (BAD, GOOD)
-            ]
+            [(masses[kind] + 1) * math.prod(chances[at, kind, vote] for at, vote in enumerate(own)) for kind in masses]
             for own in votes
         ]
-        beliefs = [good / (bad + good) for bad, good in joint]
+        beliefs = [good / (bad + good) for good, bad in joint]
     return beliefs
 
 
