@@ -13,7 +13,6 @@ any text, are broadcast and scored in the scan. The others are joined.
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,12 +24,14 @@ from pyspark.sql import functions as F
 from signalframe.functions.arrays import array_literal, bind
 from signalframe.joins import join_lookup
 from signalframe.llm.columns import digest_of, named, pack, text_of, unpack
-from signalframe.session import in_parallel, local_rows, tune
+from signalframe.session import in_parallel, local_rows, task_slots, tune
 from signalframe.sources.filesystem import Folder, scratch_location, scratch_table, temporary_tables
 
 UNDETERMINED = "und"
 
-# At most this many gains of words, and as many of n-grams, are broadcast. That changes the plan and no result.
+# The most frequent words are broadcast until they make up this share of the training text, or have this many gains.
+# The n-grams are if they have no more. That changes the plan and no result.
+BROADCAST_SHARE = 0.95
 MAX_BROADCAST_GAINS = 1_000_000
 
 # Whole words are counted beside the n-grams, under this length.
@@ -117,11 +118,12 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
 
 
 def _frequent_words(model: LanguageModel) -> Column:
-    """A condition on the model's words that as many of the most frequent meet as may be broadcast."""
+    """Which of the model's words to broadcast, from a histogram of their counts."""
     grade = F.floor(4 * F.log2("count"))
-    grades = sorted(model.words.groupBy(grade).agg(F.sum(F.size("gains"))).collect(), reverse=True)
-    n_fitting = sum(total <= MAX_BROADCAST_GAINS for total in accumulate(n_gains for _, n_gains in grades))
-    return grade >= grades[n_fitting - 1][0] if n_fitting else F.lit(False)
+    histogram = sorted(model.words.groupBy(grade).agg(F.sum("count"), F.sum(F.size("gains"))).collect(), reverse=True)
+    grades, counts, n_gains = np.array(histogram).T
+    chosen = (counts.cumsum() <= BROADCAST_SHARE * counts.sum()) & (n_gains.cumsum() <= MAX_BROADCAST_GAINS)
+    return grade >= int(grades.min(where=chosen, initial=grades[0] + 1))
 
 
 def _first_pass(text: Column, frequent: DataFrame, n_languages: int) -> Column:
@@ -160,7 +162,9 @@ def _first_pass(text: Column, frequent: DataFrame, n_languages: int) -> Column:
 
 def _backed_off(words: DataFrame, model: LanguageModel) -> DataFrame:
     """The `gains` of each distinct unseen `word`, by its `digest`. One without a single seen letter has no row."""
-    longest = words.select("digest", F.explode(_longest_grams("word", model.max_gram)).alias("gram"))
+    # Words are small but slow, so they must not be merged into a few tasks by their size.
+    spread = words.dropDuplicates(["digest"]).repartition(task_slots(words.sparkSession), "digest")
+    longest = spread.select("digest", F.explode(_longest_grams("word", model.max_gram)).alias("gram"))
     asked, grams = _with_every_length(longest), model.grams.select("feature", "gains")
     if grams.select(F.sum(F.size("gains"))).first()[0] <= MAX_BROADCAST_GAINS:
         seen = asked.join(F.broadcast(grams), "feature")
@@ -182,7 +186,7 @@ def _rare_sums(scanned: DataFrame, rare_words: DataFrame, model: LanguageModel)
     looked_up = scratch_table(looked_up.withColumn("word", F.when(F.isnull("gains"), F.col("word"))))
     # A word may be as long as a text, so only its digest goes with each of its n-grams.
     unseen = looked_up.where(F.col("word").isNotNull()).drop("gains").withColumn("digest", digest_of(F.col("word")))
-    guesses = scratch_table(_backed_off(unseen.select("digest", "word").dropDuplicates(["digest"]), model))
+    guesses = scratch_table(_backed_off(unseen.select("digest", "word"), model))
     guessed = join_lookup(unseen, guesses, "digest", spread_by="number")
     scored = looked_up.unionByName(guessed.drop("digest"))
     entries = scored.select("number", "times", F.inline("gains")).repartition("number")
