@@ -38,7 +38,7 @@ _INDEXED_VERSION = "loaded_samples_version"
 
 @dataclass(frozen=True)
 class Wave:
-    """The slices from `first` to `last`, which have `n_bytes` of signal to decode into the `chunks` of these numbers."""
+    """The slices from `first` to `last`, whose `n_bytes` of signal become the `chunks` of these numbers."""
 
     first: int
     last: int
@@ -55,13 +55,13 @@ class Wave:
 class Pace:
     """How many raw bytes the next wave may take: `wave_bytes` if given, and else what the last wave's speed suggests.
 
-    That is never less than a task for each core, unless it would leave the load with fewer than `MIN_WAVES`.
+    That is never less than a task for each core, unless it would leave the load with fewer than `min_waves`.
     """
 
-    def __init__(self, total_bytes: int, n_cores: int, wave_bytes: int | None = None):
+    def __init__(self, total_bytes: int, n_cores: int, wave_bytes: int | None = None, min_waves: int = MIN_WAVES):
         if wave_bytes is not None and wave_bytes < 1:
             raise ValueError(f"a wave needs at least one byte, not {wave_bytes}")
-        self._most = wave_bytes or max(math.ceil(total_bytes / MIN_WAVES), 1)
+        self._most = wave_bytes or max(math.ceil(total_bytes / min_waves), 1)
         self.allowance = self._least = wave_bytes or min(n_cores * TASK_BYTES, self._most)
         self.slice_bytes = max(wave_bytes or min(TASK_BYTES, self._most), total_bytes // _MAX_SLICES)
 
@@ -124,32 +124,23 @@ class Load:
         """The load's rows of `load_report`."""
         return self._recordings.select(*SIDE_TABLES["load_report"])
 
-    def add_to(self, change: Change) -> None:
-        """Make the whole load a part of one change."""
-        for wave in self._slice(F.lit(0)):
-            with self._decoded(wave) as (written, failed):
-                self._add(change, wave, written, failed)
-
-    def run(self, wave_bytes: int | None = None) -> None:
+    def run(self, wave_bytes: int | None = None, min_waves: int = MIN_WAVES) -> None:
         """Publish the load in waves."""
         spark = self._store.spark
         total_bytes = self._recordings.select(F.coalesce(F.sum("load_bytes"), F.lit(0))).first()[0]
-        pace = Pace(total_bytes, spark.sparkContext.defaultParallelism, wave_bytes)
-        slices = self._slice(div("bytes_before", pace.slice_bytes))
+        pace = Pace(total_bytes, spark.sparkContext.defaultParallelism, wave_bytes, min_waves)
+        slices = self._slice(pace.slice_bytes)
         if "content" in self._files.columns and total_bytes > MIN_WAVES * pace.allowance:
             # Signal in a table cannot be fetched by path. Laid out by slice, it is not scanned again for every wave.
             pieces = as_pieces(with_files(self._recordings.where(F.col("n_chunks") > 0), self._files), "slice")
             self._files = scratch_table(pieces.hint("rebalance", "slice"), ("slice",))
 
         with ThreadPoolExecutor(2) as pool:
-            previous = None
+            current = submit(pool, spark, self._publish, pace.take(slices), None)
             while slices:
-                current = submit(pool, spark, self._publish, pace.take(slices), previous)
-                if previous:
-                    pace.note(*previous.result())
-                previous = current
-            if previous:
-                previous.result()
+                previous, current = current, submit(pool, spark, self._publish, pace.take(slices), current)
+                pace.note(*previous.result())
+            current.result()
 
     def _with_actions(self, checked: DataFrame) -> DataFrame:
         assessed, action = self._assess(checked), F.when(F.col("status") == "ok", "loaded").otherwise(F.col("status"))
@@ -158,15 +149,16 @@ class Load:
             action = F.when(F.col("is_stored"), "kept").otherwise(action)
         return assessed.select(*checked.columns, action.alias("action"))
 
-    def _slice(self, number: Column) -> deque[Wave]:
+    def _slice(self, slice_bytes: int) -> deque[Wave]:
         """Give each recording its `slice`, and list the slices. A patient who is being replaced lies in only one."""
-        self._recordings = self._recordings.withColumn("slice", number)
+        self._recordings = self._recordings.withColumn("slice", div("bytes_before", slice_bytes))
         if self._replace_by == "patient_id":
             firsts = self._recordings.groupBy("patient_id").agg(F.min("slice").alias("slice"))
             together = join_lookup(self._recordings.drop("slice"), firsts, "patient_id", spread_by="sample_id")
             self._recordings = scratch_table(together)
         extents = self._recordings.groupBy("slice").agg(F.sum("load_bytes"), F.min("chunks_before"), F.sum("n_chunks"))
-        return deque(Wave(n, n, size, range(first, first + count)) for n, size, first, count in sorted(extents.collect()))
+        listed = sorted(extents.collect()) or [(0, 0, 0, 0)]
+        return deque(Wave(number, number, size, range(first, first + count)) for number, size, first, count in listed)
 
     def _publish(self, wave: Wave, previous: Future | None) -> tuple[Wave, float]:
         """Decode a wave, and publish it once the one before is. Returns it with the seconds that this took."""
@@ -209,8 +201,9 @@ class Load:
     def _note_unreadable(self, failed: frozenset[int]) -> None:
         rows = [{"sample_id": sample_id, "read_fault": "unreadable"} for sample_id in failed]
         faults = local_rows(self._store.spark, rows, "sample_id bigint, read_fault string")
-        marked = self._recordings.join(faults, "sample_id", "left").withColumn("fault", F.coalesce("fault", "read_fault"))
-        self._recordings = scratch_table(self._with_actions(marked.drop("read_fault", "action")))
+        marked = self._recordings.join(faults, "sample_id", "left")
+        checked = marked.withColumn("fault", F.coalesce("fault", "read_fault")).drop("read_fault", "action")
+        self._recordings = scratch_table(self._with_actions(checked))
         self._any_unreadable = True
 
 

@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 from signalframe.operators.blocks import coalesced
 from signalframe.operators.recordings import READING_BYTES, SignalSettings
 from signalframe.operators.signals import decimate_signal, window_signal
-from signalframe.session import task_slots
 from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.pruning import Keys
 
@@ -32,8 +31,9 @@ FLAWS = ("uncatalogued", "null_reading", "out_of_range", "repeated_reading", "mi
 _NULL, _OUT_OF_RANGE, _REPEATED = 1, 2, 4
 
 _PACKED = ("frame", "channel", "reading")
-_FRAGMENTS = "sample_id bigint, piece_frame bigint, flaws int, frame binary, channel binary, reading binary"
-_PIECES = "sample_id bigint, piece_frame bigint, flaws int, n_frames int, n_channels int, n_readings int, content binary"
+_HEAD = "sample_id bigint, piece_frame bigint, flaws int"
+_FRAGMENTS = f"{_HEAD}, frame binary, channel binary, reading binary"
+_PIECES = f"{_HEAD}, n_frames int, n_channels int, n_readings int, content binary"
 _PACKING_BYTES = 32 << 20
 
 
@@ -85,7 +85,7 @@ def pack_readings(readings: DataFrame, signed: bool = False, leave_out: Keys | N
 
     The fragments of the recordings to `leave_out` are dropped before the shuffle.
     """
-    frame, channel, reading = (F.col(name).cast("long") for name in ("frame_index", "channel_index", "reading"))
+    frame, channel, reading = (F.col(name).try_cast("long") for name in ("frame_index", "channel_index", "reading"))
     lowest = -(1 << 15) if signed else 0
     is_whole = (frame == F.col("frame_index")) & (channel == F.col("channel_index")) & (reading == F.col("reading"))
     fits = is_whole & (frame >= 0) & channel.between(0, 0xFFFF) & reading.between(lowest, lowest + 0xFFFF)
@@ -105,7 +105,7 @@ def pack_readings(readings: DataFrame, signed: bool = False, leave_out: Keys | N
         return coalesced(pa.RecordBatch.from_pylist([piece], schema) for piece in pieces)
 
     fragments, key = rows.mapInArrow(pack, _FRAGMENTS), ("sample_id", "piece_frame")
-    dealt = (leave_out.drop(fragments) if leave_out else fragments).repartition(task_slots(rows.sparkSession), *key)
+    dealt = (leave_out.drop(fragments) if leave_out else fragments).repartition(*key)
     return scratch_table(dealt.sortWithinPartitions(*key).mapInArrow(assemble, _PIECES))
 
 

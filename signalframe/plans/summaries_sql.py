@@ -92,6 +92,7 @@ SELECT n_bytes, if(n_bytes % 8 = 0, n_bytes // 8, NULL) AS n_values, sum(n)::BIG
        count(sample_id) AS n_samples,
        CASE WHEN n_bytes IS NULL THEN 'missing' WHEN n_bytes = 0 THEN 'empty' WHEN n_values IS NULL THEN 'ragged'
             WHEN n_values NOT IN (64, 256) AND bool_and(EXISTS (
-                FROM counted o WHERE o.sample_id = c.sample_id AND o.n_bytes > c.n_bytes AND o.n_bytes % 8 = 0 AND o.n > c.n
+                FROM counted o
+                WHERE o.sample_id = c.sample_id AND o.n_bytes > c.n_bytes AND o.n_bytes % 8 = 0 AND o.n > c.n
             )) THEN 'cut' ELSE 'sound' END AS verdict
 FROM counted c GROUP BY n_bytes"""

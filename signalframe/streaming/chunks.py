@@ -26,22 +26,26 @@ N_DAY_GROUPS = 32
 _DAY_US = 86_400 * SECOND_US
 
 
-def ingest_arrivals(signal_files: DataFrame, store: Store, settings: SignalSettings | None = None) -> DataStreamWriter:
+def ingest_arrivals(
+    signal_files: DataFrame, store: Store, settings: SignalSettings | None = None, wave_bytes: int | None = None
+) -> DataStreamWriter:
     """Store the chunks of each arriving file, for every recording at its path that has none yet.
 
     Each recording gets a row in `load_report`, and uncatalogued files are quarantined. There is no error
-    budget, since files arrive in any order.
+    budget, since files arrive in any order. A backlog of more than a few minutes' work is published in waves.
     """
     settings = settings_for_load(store, settings)
 
-    def apply(files: DataFrame, change: Change) -> None:
+    def load(files: DataFrame) -> DataFrame:
         recordings = scratch_table(check_recordings(store, files, settings, only_arrived=True))
-        stored = StoredRecordings(store)
-        Load(store, recordings, without_budget, files, store.read("seizures"), settings, stored).add_to(change)
-        strays = files.select("path").join(recordings.select(F.col("data_file").alias("path")), "path", "anti")
+        seizures, stored = store.read("seizures"), StoredRecordings(store)
+        Load(store, recordings, without_budget, files, seizures, settings, stored).run(wave_bytes, min_waves=1)
+        return files.select("path").join(recordings.select(F.col("data_file").alias("path")), "path", "anti")
+
+    def quarantine(strays: DataFrame, change: Change) -> None:
         change.append("rejected_files", as_rejects(strays, F.lit("uncatalogued")))
 
-    return into_store(signal_files, store, "signals", apply)
+    return into_store(signal_files, store, "signals", quarantine, prepare=load)
 
 
 def count_chunks(chunks: DataFrame, store: Store) -> DataStreamWriter:

@@ -10,19 +10,27 @@ from signalframe.sources.store import Change, Store
 
 
 def into_store(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Change], object]
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame, Change], object],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
     """Make one store change of each micro-batch, and release the scratch tables that it wrote.
 
     The batch's number is published with the change, so a batch that Spark replays after a stop is skipped.
     Spark's checkpoint lies in the store, and a reset of the store starts it afresh.
+
+    `prepare` runs first, and `apply` gets its result. It may publish changes of its own that are harmless to repeat.
     """
     last_batch = f"last_batch.{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.properties.get(last_batch, -1):
-            with temporary_tables(store.spark), store.change() as change:
-                apply(batch, change)
-                change.properties[last_batch] = batch_id
+            with temporary_tables(store.spark):
+                prepared = prepare(batch)
+                with store.change() as change:
+                    apply(prepared, change)
+                    change.properties[last_batch] = batch_id
 
     return stream.writeStream.option("checkpointLocation", store.stream_folder(name)).foreachBatch(commit)

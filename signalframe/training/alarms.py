@@ -74,16 +74,20 @@ def _inherited_silences(risky: DataFrame, quiet_us: int) -> DataFrame:
                 patient, quiet_until = row["patient_id"], row["last_alarms"][first] + quiet_us
 
     ordered = risky.select("_slice", "patient_id", "_at").sortWithinPartitions("patient_id", "_at")
-    reports = ordered.mapInArrow(report, "patient_id long, _slice int, first_alarms array<long>, last_alarms array<long>")
+    reported = "patient_id long, _slice int, first_alarms array<long>, last_alarms array<long>"
+    reports = ordered.mapInArrow(report, reported)
     in_turn = reports.repartition("patient_id").sortWithinPartitions("patient_id", "_slice")
     return F.broadcast(in_turn.mapInArrow(chain, "patient_id long, _slice long, _quiet long"))
 
 
 def raise_alarms(risks: DataFrame, rule: AlarmRule = AlarmRule()) -> DataFrame:
-    """The rows that have a `patient_id` and a `chunk_start_ts`, with whether their `risk` raises an `alarm`."""
-    quiet_us = rule.quiet_sec * SECOND_US
+    """The rows that have a `patient_id` and a `chunk_start_ts`, with whether their `risk` raises an `alarm`.
+
+    A null or NaN risk raises none.
+    """
+    quiet_us, is_risky = rule.quiet_sec * SECOND_US, (F.col("risk") > rule.threshold) & ~F.isnan("risk")
     keys = {"patient_id": F.col("patient_id").cast("long"), "_at": to_micros("chunk_start_ts")}
-    timed = risks.where(is_timed()).withColumns({**keys, "alarm": (F.col("risk") > rule.threshold).eqNullSafe(True)})
+    timed = risks.where(is_timed()).withColumns({**keys, "alarm": is_risky.eqNullSafe(True)})
     ordered = Ordered.of(timed, ["patient_id"], ["_at"])
     rows = ordered.sliced
     if ordered.n_slices > 1:
@@ -106,7 +110,7 @@ def raise_alarms(risks: DataFrame, rule: AlarmRule = AlarmRule()) -> DataFrame:
 
 
 def judge_alarms(alarms: DataFrame, seizures: DataFrame, rule: AlarmRule = AlarmRule()) -> DataFrame:
-    """Add the `n_onsets` within each window's horizon, the `lead_us` to the first, and whether it is a `false_alarm`."""
+    """Add the `n_onsets` in each window's horizon, the `lead_us` to the first, and whether it is a `false_alarm`."""
     ahead = onsets_ahead(alarms, seizures, rule.horizon_sec, rule.window_sec)
     return ahead.withColumn("false_alarm", F.col("alarm") & (F.col("n_onsets") == 0))
 
@@ -121,7 +125,8 @@ def onset_outcomes(alarms: DataFrame, seizures: DataFrame, rule: AlarmRule = Ala
     end, onset = to_micros("chunk_start_ts") + rule.window_sec * SECOND_US, to_micros("onset_ts")
     cell, own_cell = (div(moment - F.pmod(moment, horizon_us + 1), horizon_us + 1) for moment in (end, onset))
     windows = alarms.select("patient_id", cell.alias("cell"), end.alias("end_us"), "chunk_start_ts", "alarm")
-    edges = windows.groupBy("patient_id", "cell").agg(F.explode(F.array(F.min("end_us"), F.max("end_us"))).alias("end_us"))
+    first_and_last = F.explode(F.array(F.min("end_us"), F.max("end_us"))).alias("end_us")
+    edges = windows.groupBy("patient_id", "cell").agg(first_and_last)
     lookouts = windows.where(F.col("alarm")).unionByName(edges, allowMissingColumns=True)
 
     onsets = seizures.select(F.col("pat_id").alias("patient_id"), "onset_ts").distinct()

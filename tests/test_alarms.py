@@ -1,5 +1,6 @@
 """Alarms and their reports against plain loops over each patient's windows."""
 
+import math
 import random
 from datetime import timedelta
 
@@ -49,7 +50,8 @@ def test_alarms_onsets_and_rates_equal_plain_loops(spark, tmp_path, as_if_large,
         return draw.choice([0, -(10**10)]) + 600 * draw.randrange(200) + draw.choice([0, 0, 1, 2, 1e-6, -1e-6, 77])
 
     windows = {(draw.choice([1] * 12 + [2, 3, 4]), at(moment())) for _ in range(1500)}
-    risks = [(*key, None if key[0] == 4 else draw.choice([None, 0.1, 0.5, 0.6, 0.9])) for key in sorted(windows)]
+    levels = [None, math.nan, 0.1, 0.5, 0.6, 0.9]
+    risks = [(*key, None if key[0] == 4 else draw.choice(levels)) for key in sorted(windows)]
     seizures = [seizure(n, draw.choice([1, 2, 4, 9]), moment(), 0) for n in range(150)]
     seizures += [{**row, "id": row["id"] + 1000} for row in seizures[:50]]
     given = risk_table(spark, [*risks, (None, at(0), 0.9), (1, None, 0.9)])

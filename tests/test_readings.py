@@ -31,8 +31,11 @@ LONG_SAMPLE = sample(1, 1, sample_freq=768, num_channels=3, elec_names="GA1,ECG,
 
 
 def as_rows(spark, recordings: dict[int, np.ndarray]):
-    cells = np.hstack([[np.full(own.size, n), *np.indices(own.shape).reshape(2, -1), own.ravel()] for n, own in recordings.items()])
-    return spark.createDataFrame(pa.table(dict(zip(COLUMNS, cells))))
+    columns = [
+        [np.full(frames.size, number), *np.indices(frames.shape).reshape(2, -1), frames.ravel()]
+        for number, frames in recordings.items()
+    ]
+    return spark.createDataFrame(pa.table(dict(zip(COLUMNS, np.hstack(columns)))))
 
 
 def scattered(frame):
@@ -62,7 +65,8 @@ def test_stored_chunks_equal_those_of_the_binary_files_to_the_bit(spark, tmp_pat
     recordings = {1: LONG, 2: LONG[:700, :2], 3: LONG[:100, :2]}
     samples = [LONG_SAMPLE, sample(2, 1, 60), sample(3, 1, 70)]
     files = [file(row["data_file"], raw(recordings[row["id"]])) for row in samples]
-    tables = Snapshot(spark, write_snapshot(tmp_path / "tables", {**CATALOG, "samples": samples, "signal_files": files}))
+    folder = write_snapshot(tmp_path / "tables", {**CATALOG, "samples": samples, "signal_files": files})
+    tables = Snapshot(spark, folder)
     from_files = working_store(tables, copy=CATALOG_TABLES)
     expected = rows(load_signals(from_files, tables, settings))
 
@@ -75,12 +79,14 @@ def test_stored_chunks_equal_those_of_the_binary_files_to_the_bit(spark, tmp_pat
 def test_each_flaw_and_fault_quarantines_only_its_own_recording(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(readings, "PIECE_FRAMES", 64)
     sound = [(frame, channel, 7 * frame + channel) for frame in range(256) for channel in range(2)]
+    strays = [(0, 0, -1), (0, 0, 65536), (-1, 0, 1), (0, 2, 1), (0, -1, 1)]
+    repeats = [[*sound, sound[5]], [*sound[1:], sound[1]], sound + sound[:1] * 9000]
     cases = [
         (None, sound, {}),
         (None, sound, {"sample_bytes": 4, "data_file": sample(0, 1)["data_file"]}),
         *(("null_reading", [*sound[1:], row], {}) for row in [(0, 0, None), (0, None, 1), (None, 0, 1)]),
-        *(("out_of_range", [*sound[1:], row], {}) for row in [(0, 0, -1), (0, 0, 65536), (-1, 0, 1), (0, 2, 1), (0, -1, 1)]),
-        *(("repeated_reading", given, {}) for given in [[*sound, sound[5]], [*sound[1:], sound[1]], sound + sound[:1] * 9000]),
+        *(("out_of_range", [*sound[1:], row], {}) for row in strays),
+        *(("repeated_reading", given, {}) for given in repeats),
         *(("missing_reading", given, {}) for given in [sound[1:], sound[:-1], sound[::2], sound[:128] + sound[256:]]),
         ("missing_reading", [*sound, (2**63 - 1, 0, 1)], {}),
         ("rate", sound, {"sample_freq": 1000}),
@@ -97,7 +103,8 @@ def test_each_flaw_and_fault_quarantines_only_its_own_recording(spark, tmp_path,
 
     faults = [*enumerate(fault for fault, _, _ in cases), (777, "uncatalogued"), (None, "uncatalogued")]
     store = Store.open(spark, str(tmp_path / "store"))
-    assert rows(report, "sample_id", "fault", "action") == [(n, why, "failed" if why else "loaded") for n, why in faults]
+    expected = [(n, why, "failed" if why else "loaded") for n, why in faults]
+    assert rows(report, "sample_id", "fault", "action") == expected
     assert rows(store.read("data_chunks").groupBy("sample_id").count()) == [(n, 2) for n, why in faults if not why]
     assert rows(store.read("load_report")) == rows(report)
 
@@ -119,7 +126,12 @@ def test_a_stopped_load_keeps_its_first_half_and_a_rerun_assembles_only_the_rest
     assert stored() == expected[:16]
 
     assembled, measure = [], jobs.with_readings
-    monkeypatch.setattr(jobs, "with_readings", lambda known, own: assembled.extend(rows(own, "sample_id")) or measure(known, own))
+
+    def noting(samples, pieces):
+        assembled.extend(rows(pieces, "sample_id"))
+        return measure(samples, pieces)
+
+    monkeypatch.setattr(jobs, "with_readings", noting)
     main([*command, "--save", str(tmp_path / "report")])
     assert stored() == expected and assembled == [(5,), (6,), (7,), (8,)]
     report = rows(spark.read.parquet(str(tmp_path / "report")), "sample_id", "fault", "action")

@@ -58,7 +58,8 @@ def test_a_selection_reads_only_its_partitions(spark, odd):
 def test_decoded_signal_is_never_shuffled(spark, odd):
     snapshot, defaults = Snapshot(spark, odd), SignalSettings()
     files = snapshot.read("signal_files")
-    planned = plan_chunks(check_recordings(snapshot, files, defaults), snapshot.read("seizures"), defaults, F.isnull("fault"))
+    recordings = check_recordings(snapshot, files, defaults)
+    planned = plan_chunks(recordings, snapshot.read("seizures"), defaults, F.isnull("fault"))
     text = plan_of(decode_chunks(planned, files, defaults, range(1000)))
     assert "Exchange" not in text[: text.index("MapInArrow")]
 

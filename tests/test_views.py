@@ -15,7 +15,8 @@ from signalframe.sources.views import NamedStore, query_store
 from tests.support import at, data_files, plan_of, rows, sample, seizure, stop_after, table, write_snapshot
 
 CHUNKS = [
-    {"id": n, "patient_id": 1 + n % 3, "seizure_state": 0, "data_type": n % 2, "chunk_start_ts": at(n)} for n in range(12)
+    {"id": n, "patient_id": 1 + n % 3, "seizure_state": 0, "data_type": n % 2, "chunk_start_ts": at(n)}
+    for n in range(12)
 ]
 
 
@@ -34,7 +35,8 @@ def test_each_name_gives_its_whole_table_and_follows_the_changes(spark, store):
     session = spark.newSession()
     named = NamedStore.open(session, store.location)
     for name, columns in STORE_TABLES.items():
-        assert session.table(name).dtypes == list(columns.items()) and rows(session.table(name)) == rows(store.read(name))
+        assert session.table(name).dtypes == list(columns.items())
+        assert rows(session.table(name)) == rows(store.read(name))
     erase_patients(named, [1, 3])
     assert rows(session.sql("SELECT DISTINCT patient_id FROM data_chunks UNION SELECT pat_id FROM samples")) == [(2,)]
     for statement in ("INSERT INTO patients VALUES (9, 9)", "INSERT OVERWRITE data_chunks TABLE data_chunks"):
@@ -59,10 +61,11 @@ def test_sql_sees_no_erased_replaced_or_half_written_row(spark, store, monkeypat
 
 
 def test_a_query_reads_only_the_files_of_its_partitions(spark, store):
-    for condition, folders in [("patient_id = :n", ["patient_id=1"]), ("seizure_state < 1 AND data_type = :n", ["data_type=1"])]:
+    folders = {"patient_id = :n": "patient_id=1", "seizure_state < 1 AND data_type = :n": "data_type=1"}
+    for condition, folder in folders.items():
         query = query_store(spark, store.location, f"SELECT id FROM data_chunks WHERE {condition}", {"n": 1})
         assert query.collect()
-        wanted = [path for path in data_files(store.location, "data_chunks") if set(folders) <= set(path.parts)]
+        wanted = [path for path in data_files(store.location, "data_chunks") if folder in path.parts]
         scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numFiles").value() == len(wanted) < len(data_files(store.location, "data_chunks"))
     report = plan_of(query_store(spark, store.location, ADMISSION_REPORT))
@@ -73,8 +76,8 @@ def test_a_query_keeps_the_callers_settings_and_leaves_its_views_alone(spark, st
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     session.range(5).createTempView("patients")
-    assert rows(query_store(session, store.location, "SELECT count(*), current_timezone() FROM patients")) == [(3, "Asia/Tokyo")]
-    assert session.table("patients").count() == 5
+    answer = query_store(session, store.location, "SELECT count(*), current_timezone() FROM patients")
+    assert rows(answer) == [(3, "Asia/Tokyo")] and session.table("patients").count() == 5
     main(["sql", store.location, "SELECT max(id) AS id FROM data_chunks", "--save", str(tmp_path / "answer")])
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(11,)]
     with pytest.raises(FileNotFoundError):

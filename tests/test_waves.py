@@ -102,7 +102,8 @@ def test_a_load_with_default_settings_keeps_its_first_half_and_a_rerun_decodes_o
         load_signals(store, tree)
     assert whole_recordings(store) == [1, 2, 3, 4, 5, 6]
 
-    reads, finished = count_reads(), {path: path.stat().st_mtime_ns for path in data_files(store.location, "data_chunks")}
+    reads = count_reads()
+    finished = {path: path.stat().st_mtime_ns for path in data_files(store.location, "data_chunks")}
     report = load_signals(Store.open(spark, store.location), tree)
     assert reads() == once_each(range(7, 13)) and whole_recordings(store) == list(FRAMES)
     assert rows(report, "sample_id", "action") == [(number, "kept" if number <= 6 else "loaded") for number in FRAMES]
@@ -134,7 +135,8 @@ def test_files_that_fail_midway_cost_no_other_its_work_and_count_against_the_bud
 
     reads = count_reads()
     load_signals(store, tree)
-    assert reads() == once_each([2, 5, 6, 7, 8, 10]) and store.read("data_chunks").select("id").distinct().count() == 288
+    assert reads() == once_each([2, 5, 6, 7, 8, 10])
+    assert store.read("data_chunks").select("id").distinct().count() == 288
 
 
 def test_a_patient_is_replaced_within_one_wave(tables, tmp_path, monkeypatch):

@@ -90,7 +90,8 @@ def test_the_sequence_model_uses_a_mix_whole(spark, tmp_path):
 def test_the_commands_refuse_a_mix_until_a_width_is_chosen_and_pass_over_damage(spark, tmp_path):
     def train(chunks: list[dict] | None, model: str, *options: str) -> tuple[int, int]:
         if chunks:
-            main(["import-tables", str(tmp_path / "store"), write_snapshot(tmp_path / "tables", {"data_chunks": chunks})])
+            tables = write_snapshot(tmp_path / "tables", {"data_chunks": chunks})
+            main(["import-tables", str(tmp_path / "store"), tables])
         main(["train", str(tmp_path / "store"), str(tmp_path / model), "--epochs", "1", *options])
         report = json.loads((tmp_path / model / "report.json").read_text())
         return report["n_examples"], report["n_unusable"]
