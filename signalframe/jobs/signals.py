@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalframe.jobs.catalog import add_new_patients, load_catalog
 from signalframe.jobs.maintenance import relabel_chunks
 from signalframe.jobs.settings import settings_for_load
-from signalframe.jobs.waves import Load, StoredRecordings
+from signalframe.jobs.waves import Load, Reload, StoredRecordings
 from signalframe.operators.catalog import patient_datasets
 from signalframe.operators.integrity import broken_keys
 from signalframe.operators.profiles import with_statistics
@@ -40,6 +40,7 @@ def load_signals(
     They are published in waves of a few minutes' work, or of about `wave_bytes` of raw signal. Recordings that already
     have chunks are kept, so a stopped load keeps its finished waves and is resumed by running it again. With `replace`,
     the delivered patients lose all their old chunks instead, each within one wave. Other patients are not touched.
+    That too is resumed, with a report of only the rest, unless the store or a file's size or time has changed since.
 
     A catalogued file that the delivery lacks is a fault. For a delivery that holds only the latest files,
     `only_arrived` passes over the others, and leaves their chunks alone even with `replace`. `catalog` stands in
@@ -50,11 +51,16 @@ def load_signals(
     """
     settings = settings_for_load(store, settings)
     catalog, signal_files = catalog or store, delivery.read("signal_files")
-    assess = partial(apply_error_budget, max_faults=settings.max_faults)
+    seizures, assess = catalog.read("seizures"), partial(apply_error_budget, max_faults=settings.max_faults)
     with temporary_tables(store.spark):
-        earlier = ("sample_id" if only_arrived else "patient_id") if replace else StoredRecordings(store)
         checked = scratch_table(of_patients(check_recordings(catalog, signal_files, settings, only_arrived), patients))
-        load = Load(store, checked, assess, signal_files, catalog.read("seizures"), settings, earlier)
+        if replace:
+            inputs = checked, seizures, signal_files.select("path", "modified_ts")
+            earlier = Reload(store, "sample_id" if only_arrived else "patient_id", settings, inputs)
+            checked = earlier.remaining(checked)
+        else:
+            earlier = StoredRecordings(store)
+        load = Load(store, checked, assess, signal_files, seizures, settings, earlier)
         load.run(wave_bytes)
         return materialize(load.report)
 

@@ -8,10 +8,10 @@ published, the next is already running, which keeps the cluster busy.
 import math
 import time
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from signalframe.operators.blocks import TASK_BYTES, as_pieces, failed_recording
 from signalframe.operators.recordings import SignalSettings
 from signalframe.operators.signals import decode_chunks, plan_chunks
 from signalframe.schemas import SIDE_TABLES
-from signalframe.session import local_rows, submit
+from signalframe.session import in_parallel, local_rows, submit
 from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.store import Change, Store, Written
 
@@ -33,7 +33,7 @@ MIN_WAVES = 4
 
 # Waves are put together from slices of whole recordings. The driver lists no more of those than this.
 _MAX_SLICES = 10_000
-_INDEXED_VERSION = "loaded_samples_version"
+_INDEXED_VERSION, _RELOAD = "loaded_samples_version", "unfinished_reload"
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,7 @@ class Wave:
     last: int
     n_bytes: int
     chunks: range
+    is_last: bool = False
 
     def __add__(self, later: "Wave") -> "Wave":
         return Wave(self.first, later.last, self.n_bytes + later.n_bytes, range(self.chunks.start, later.chunks.stop))
@@ -72,32 +73,59 @@ class Pace:
         wave = slices.popleft()
         while slices and wave.n_bytes + slices[0].n_bytes <= max(self.allowance, wave.n_bytes):
             wave += slices.popleft()
-        return wave
+        return replace(wave, is_last=not slices)
 
 
 class StoredRecordings:
     """The recordings that have chunks. The chunk table is searched only if something other than a load changed it."""
 
+    key = "sample_id"
+
     def __init__(self, store: Store):
         self._store = store
         self._is_stale = store.properties.get(_INDEXED_VERSION, 0) < store.changed_in("data_chunks")
         self._index = store.read("loaded_samples")
         if self._is_stale:
             self._index = scratch_table(store.read("data_chunks").select(*self._index.columns).distinct())
-        self.ids = self._index.select("sample_id").distinct()
+        self.ids = self._index.select(self.key).distinct()
 
-    def add(self, change: Change, recordings: DataFrame) -> None:
+    def record(self, change: Change, recordings: DataFrame) -> None:
         if self._is_stale:
             change.replace("loaded_samples", self._index)
-        change.append("loaded_samples", recordings)
+        change.append("loaded_samples", recordings.where(_is_loaded() & (F.col("n_chunks") > 0)))
         change.properties[_INDEXED_VERSION], self._is_stale = self._store.version + 1, False
 
 
+class Reload:
+    """Old chunks give way to the recordings with which they share the column `key`, in the wave that brings those.
+
+    A stopped reload goes on where it was if neither the store, the settings nor a row of its `inputs` has changed.
+    Otherwise it starts again, because what it has already replaced may be out of date.
+    """
+
+    def __init__(self, store: Store, key: str, settings: SignalSettings, inputs: Sequence[DataFrame]):
+        self.key, self._store = key, store
+        sums = (rows.select(F.sum(F.xxhash64("*").cast("decimal(38)"))).first for rows in inputs)
+        self._fingerprint = repr([key, settings, *(row[0] for row in in_parallel(store.spark, *sums))])
+        *stopped, after_id = store.properties.get(_RELOAD, [None])
+        self._goes_on = stopped == [self._fingerprint, store.version]
+        self._after_id = after_id if self._goes_on else store.max_id("data_chunks")
+
+    def remaining(self, checked: DataFrame) -> DataFrame:
+        if not self._goes_on:
+            return checked
+        done = self._store.read("data_chunks").where(F.col("id") > self._after_id).select(self.key).distinct()
+        return scratch_table(join_lookup(checked, done, self.key, "anti", spread_by="sample_id"))
+
+    def record(self, change: Change, recordings: DataFrame) -> None:
+        change.delete("data_chunks", recordings.select(self.key))
+        change.properties[_RELOAD] = [self._fingerprint, self._store.version + 1, self._after_id]
+
+
 class Load:
     """The `checked` recordings to which `assess` gives the `status` `ok`, on their way into a store.
 
-    `earlier` is the `StoredRecordings`, which are kept as they are, or else the column by which old chunks give way
-    to the load's recordings.
+    What was there `earlier` is either the `StoredRecordings`, which are kept as they are, or gives way in a `Reload`.
 
     A recording that fails while it is read gets the fault `unreadable`, and all are assessed again. What has been
     written of those that are then no longer `ok` is left out of the wave. Nothing is decoded twice.
@@ -111,12 +139,11 @@ class Load:
         signal_files: DataFrame,
         seizures: DataFrame,
         settings: SignalSettings,
-        earlier: StoredRecordings | str,
+        earlier: StoredRecordings | Reload,
     ):
         self._store, self._assess, self._files, self._settings = store, assess, signal_files, settings
-        self._replace_by, self._stored = (earlier, None) if isinstance(earlier, str) else (None, earlier)
         self._last_id, self._had_report = store.max_id("data_chunks"), store.has_files("load_report")
-        self._any_unreadable = False
+        self._earlier, self._any_unreadable = earlier, False
         self._recordings = plan_chunks(self._with_actions(checked), seizures, settings, _is_loaded())
 
     @property
@@ -144,15 +171,15 @@ class Load:
 
     def _with_actions(self, checked: DataFrame) -> DataFrame:
         assessed, action = self._assess(checked), F.when(F.col("status") == "ok", "loaded").otherwise(F.col("status"))
-        if self._stored:
-            assessed = assessed.join(self._stored.ids.withColumn("is_stored", F.lit(True)), "sample_id", "left")
+        if isinstance(self._earlier, StoredRecordings):
+            assessed = assessed.join(self._earlier.ids.withColumn("is_stored", F.lit(True)), "sample_id", "left")
             action = F.when(F.col("is_stored"), "kept").otherwise(action)
         return assessed.select(*checked.columns, action.alias("action"))
 
     def _slice(self, slice_bytes: int) -> deque[Wave]:
         """Give each recording its `slice`, and list the slices. A patient who is being replaced lies in only one."""
         self._recordings = self._recordings.withColumn("slice", div("bytes_before", slice_bytes))
-        if self._replace_by == "patient_id":
+        if self._earlier.key == "patient_id":
             firsts = self._recordings.groupBy("patient_id").agg(F.min("slice").alias("slice"))
             together = join_lookup(self._recordings.drop("slice"), firsts, "patient_id", spread_by="sample_id")
             self._recordings = scratch_table(together)
@@ -185,14 +212,13 @@ class Load:
     def _add(self, change: Change, wave: Wave, written: Written | None, failed: frozenset[int]) -> None:
         if failed:
             self._note_unreadable(failed)
-        recordings, has_chunks = self._recordings.where(wave.holds()), F.col("n_chunks") > 0
+        recordings = self._recordings.where(wave.holds())
         if written:
-            lost = recordings.where(has_chunks & ~_is_loaded()).select("sample_id")
+            lost = recordings.where((F.col("n_chunks") > 0) & ~_is_loaded()).select("sample_id")
             change.adopt("data_chunks", written, without=lost if self._any_unreadable else None)
-        if self._stored:
-            self._stored.add(change, recordings.where(has_chunks & _is_loaded()))
-        else:
-            change.delete("data_chunks", recordings.select(self._replace_by))
+        self._earlier.record(change, recordings)
+        if wave.is_last:
+            change.properties.pop(_RELOAD, None)
         if self._had_report:
             change.delete("load_report", recordings.select("sample_id"))
         change.append("load_report", recordings)

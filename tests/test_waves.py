@@ -6,7 +6,9 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from signalframe.functions.times import plus_seconds
 from signalframe.jobs import waves
 from signalframe.jobs.maintenance import import_tables
 from signalframe.jobs.signals import load_signals
@@ -139,12 +141,24 @@ def test_files_that_fail_midway_cost_no_other_its_work_and_count_against_the_bud
     assert store.read("data_chunks").select("id").distinct().count() == 288
 
 
-def test_a_patient_is_replaced_within_one_wave(tables, tmp_path, monkeypatch):
+@pytest.mark.parametrize("is_sent_again", [False, True])
+def test_a_stopped_reload_has_replaced_whole_patients_and_goes_on_unless_the_files_changed(
+    tables, tmp_path, monkeypatch, count_reads, is_sent_again
+):
     store = new_store(tables, tmp_path)
-    with pytest.raises(KeyboardInterrupt):
-        stop_after(monkeypatch, 2)
-        load_signals(store, tables, replace=True, wave_bytes=1)
-    assert whole_recordings(store) == [1, 2, 3, 4, 5, 6, 7, 8]
+    load_signals(store, tables, wave_bytes=GIB)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_after(patch, 1)
+        load_signals(store, tables, replace=True)
+    reloaded = store.read("data_chunks").selectExpr("patient_id", "id > 288 AS is_new").distinct()
+    assert rows(reloaded) == [(1, True), (2, True), (3, False)]
+
+    files = tables.read("signal_files")
+    files = files.withColumn("modified_ts", plus_seconds("modified_ts", F.lit(int(is_sent_again))))
+    reads = count_reads()
+    load_signals(store, SimpleNamespace(read=lambda name: files), replace=True)
+    assert reads() == once_each(FRAMES if is_sent_again else [9, 10, 11, 12])
+    assert whole_recordings(store) == list(FRAMES) and store.read("data_chunks").where("id <= 288").isEmpty()
 
 
 def test_many_waves_read_only_their_own_part_of_a_file_table(tables, tmp_path, monkeypatch):
