@@ -14,7 +14,9 @@ SCALE = 256
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector is not null, and none of its entries is null, NaN or infinite."""
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf).eqNullSafe(True)
+    # With a null entry, an overlap cannot be ruled out. Unlike a lambda over the entries, this test is compiled.
+    non_finite = F.array(*map(F.lit, [math.nan, math.inf, -math.inf]))
+    return F.arrays_overlap(vector.cast("array<double>"), non_finite).eqNullSafe(False)
 
 
 def quantized(vector: Column, scale: float = SCALE) -> Column:

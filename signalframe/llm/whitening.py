@@ -131,19 +131,20 @@ def whiten_embeddings(
     if n_components is not None and n_components < 1:
         raise ValueError(f"whitening needs at least one component, not {n_components}")
     spark, given = embeddings.sparkSession, named(vector)
-    # Adding zero turns -0.0 into 0.0, so that equal vectors are also spelt alike.
-    entries = F.when(is_usable(given), F.transform(given, lambda entry: entry.cast("double") + 0.0))
+    entries = F.when(is_usable(given), given.cast("array<double>"))
     rows = pack(embeddings, id=named(id_column), vector=entries)
-    digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256)).alias("digest")
+    # 128 bits stand for a vector in the join. Like the grouping, they take -0.0 for 0.0.
+    hashes = F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "vector")) for seed in range(2)))
+    digest = F.when(F.col("vector").isNotNull(), hashes).alias("digest")
     weight = (F.col("count") if count_copies else F.lit(1)).alias("weight")
 
     location = scratch_location(spark)
     with temporary_tables(spark):
-        groups = pack(embeddings.where(is_usable(given)), vector=entries).groupBy("vector").count()
-        distinct = scratch_table(groups.select("vector", weight))
+        groups = rows.groupBy("vector").count()
+        distinct = scratch_table(groups.select("vector", weight)).dropna()
         model = model or _fit(distinct, n_components)
         distinct.select(digest, "weight", model.apply(F.col("vector")).alias("vector")).write.parquet(location)
-    whitened = spark.read.schema("digest binary, weight bigint, vector array<double>").parquet(location)
+    whitened = spark.read.schema("digest string, weight bigint, vector array<double>").parquet(location)
     _, _, covariance = _moments(whitened)
 
     joined = join_lookup(rows.select("row", "id", digest), whitened.drop("weight"), "digest", "left")
