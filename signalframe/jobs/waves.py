@@ -3,6 +3,9 @@
 A load is planned once, on catalog rows. Its recordings are then decoded and published wave by wave, by patient and in
 time, so that a fault is known before the recordings that it bars are published. While one wave finishes and is
 published, the next is already running, which keeps the cluster busy.
+
+A reload replaces each patient as a whole, though one may fill many waves. Those waves are *held*: they outlast a stop,
+but no reader sees them until the patient's last wave puts them all in the place of the old chunks.
 """
 
 import math
@@ -11,7 +14,9 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,29 +30,35 @@ from signalframe.operators.signals import decode_chunks, plan_chunks
 from signalframe.schemas import SIDE_TABLES
 from signalframe.session import in_parallel, local_rows, submit
 from signalframe.sources.filesystem import scratch_table
-from signalframe.sources.store import Change, Store, Written
+from signalframe.sources.pruning import one_of
+from signalframe.sources.store import HELD, Change, Store, Written
 
 # A wave is sized to be published this long after it began, and a load of any size has at least this many.
 WAVE_SEC = 180
 MIN_WAVES = 4
 
-# Waves are put together from slices of whole recordings. The driver lists no more of those than this.
+# Waves are put together from slices of whole recordings. The driver lists no more than twice this many.
 _MAX_SLICES = 10_000
 _INDEXED_VERSION, _RELOAD = "loaded_samples_version", "unfinished_reload"
 
 
 @dataclass(frozen=True)
 class Wave:
-    """The slices from `first` to `last`, whose `n_bytes` of signal become the `chunks` of these numbers."""
+    """The slices from `first` to `last`, whose `n_bytes` of signal become the `chunks` of these numbers.
+
+    It `is_open` if it ends within a patient who is being replaced.
+    """
 
     first: int
     last: int
     n_bytes: int
     chunks: range
+    is_open: bool = False
     is_last: bool = False
 
     def __add__(self, later: "Wave") -> "Wave":
-        return Wave(self.first, later.last, self.n_bytes + later.n_bytes, range(self.chunks.start, later.chunks.stop))
+        chunks = range(self.chunks.start, later.chunks.stop)
+        return replace(later, first=self.first, n_bytes=self.n_bytes + later.n_bytes, chunks=chunks)
 
     def holds(self) -> Column:
         return F.col("slice").between(self.first, self.last)
@@ -70,16 +81,30 @@ class Pace:
         self.allowance = min(max(wave.n_bytes * WAVE_SEC / seconds, self._least), self._most)
 
     def take(self, slices: deque[Wave]) -> Wave:
-        wave = slices.popleft()
-        while slices and wave.n_bytes + slices[0].n_bytes <= max(self.allowance, wave.n_bytes):
-            wave += slices.popleft()
+        """Take the next wave off the slices. It ends between two patients wherever the allowance reaches that far."""
+        fitting = [slices[0]]
+        for following in islice(slices, 1, None):
+            if fitting[-1].n_bytes + following.n_bytes > max(self.allowance, fitting[-1].n_bytes):
+                break
+            fitting.append(fitting[-1] + following)
+        wave = next((wave for wave in reversed(fitting) if not wave.is_open), fitting[-1])
+        while slices and slices[0].last <= wave.last:
+            slices.popleft()
         return replace(wave, is_last=not slices)
 
 
+@dataclass(frozen=True)
+class Decoded:
+    """A wave's chunks, `written` but not published, and the recordings that `failed` to be read to their end."""
+
+    written: Written
+    failed: list[int]
+
+
 class StoredRecordings:
     """The recordings that have chunks. The chunk table is searched only if something other than a load changed it."""
 
-    key = "sample_id"
+    key, held = "sample_id", ()
 
     def __init__(self, store: Store):
         self._store = store
@@ -100,7 +125,7 @@ class Reload:
     """Old chunks give way to the recordings with which they share the column `key`, in the wave that brings those.
 
     A stopped reload goes on where it was if neither the store, the settings nor a row of its `inputs` has changed.
-    Otherwise it starts again, because what it has already replaced may be out of date.
+    Otherwise it starts again, because what it has already replaced, or has `held` of a patient, may be out of date.
     """
 
     def __init__(self, store: Store, key: str, settings: SignalSettings, inputs: Sequence[DataFrame]):
@@ -110,17 +135,38 @@ class Reload:
         *stopped, after_id = store.properties.get(_RELOAD, [None])
         self._goes_on = stopped == [self._fingerprint, store.version]
         self._after_id = after_id if self._goes_on else store.max_id("data_chunks")
+        held = store.properties.get(HELD, {}).values() if self._goes_on else ()
+        self.held = [Decoded(Written(**wave["written"]), wave["failed"]) for wave in held]
+        self._held_patient = next((wave["patient_id"] for wave in held), None)
 
     def remaining(self, checked: DataFrame) -> DataFrame:
+        """The recordings that are still to be published. One that a held wave has whole `is_held`."""
         if not self._goes_on:
             return checked
+        if self.held:
+            whole = scratch_table(reduce(DataFrame.union, map(self._whole_recordings, self.held)).distinct())
+            rest = checked.where(F.col("patient_id") >= self._held_patient)
+            return scratch_table(rest.join(whole.withColumn("is_held", F.lit(True)), "sample_id", "left"))
         done = self._store.read("data_chunks").where(F.col("id") > self._after_id).select(self.key).distinct()
         return scratch_table(join_lookup(checked, done, self.key, "anti", spread_by="sample_id"))
 
     def record(self, change: Change, recordings: DataFrame) -> None:
         change.delete("data_chunks", recordings.select(self.key))
+        self._note_progress(change)
+
+    def hold(self, change: Change, recordings: DataFrame, decoded: Sequence[Decoded]) -> None:
+        """Keep what has been decoded so far of the one patient of these recordings, and change no table."""
+        patient = recordings.select("patient_id").first().asDict()
+        change.properties[HELD] = {wave.written.part: asdict(wave) | patient for wave in decoded}
+        self._note_progress(change)
+
+    def _note_progress(self, change: Change) -> None:
         change.properties[_RELOAD] = [self._fingerprint, self._store.version + 1, self._after_id]
 
+    def _whole_recordings(self, wave: Decoded) -> DataFrame:
+        chunks = self._store.read_staged("data_chunks", wave.written)
+        return chunks.select("sample_id").where(~one_of("sample_id", wave.failed))
+
 
 class Load:
     """The `checked` recordings to which `assess` gives the `status` `ok`, on their way into a store.
@@ -142,9 +188,11 @@ class Load:
         earlier: StoredRecordings | Reload,
     ):
         self._store, self._assess, self._files, self._settings = store, assess, signal_files, settings
-        self._last_id, self._had_report = store.max_id("data_chunks"), store.has_files("load_report")
-        self._earlier, self._any_unreadable = earlier, False
-        self._recordings = plan_chunks(self._with_actions(checked), seizures, settings, _is_loaded())
+        self._last_id = max([store.max_id("data_chunks"), *(wave.written.highest_id for wave in earlier.held)])
+        self._earlier, self._any_unreadable, self._had_report = earlier, False, store.has_files("load_report")
+        self._unpublished, self._next_slice = list(earlier.held), 0
+        is_wanted = _is_loaded() & F.isnull("is_held") if earlier.held else _is_loaded()
+        self._recordings = plan_chunks(self._with_actions(checked), seizures, settings, is_wanted)
 
     @property
     def report(self) -> DataFrame:
@@ -177,45 +225,56 @@ class Load:
         return assessed.select(*checked.columns, action.alias("action"))
 
     def _slice(self, slice_bytes: int) -> deque[Wave]:
-        """Give each recording its `slice`, and list the slices. A patient who is being replaced lies in only one."""
-        self._recordings = self._recordings.withColumn("slice", div("bytes_before", slice_bytes))
+        """Give each recording its `slice`, and list the slices.
+
+        Slices have even numbers. A patient who is being replaced, and goes on beyond one, gets the odd one after it.
+        """
+        self._recordings = self._recordings.withColumn("slice", 2 * div("bytes_before", slice_bytes))
         if self._earlier.key == "patient_id":
-            firsts = self._recordings.groupBy("patient_id").agg(F.min("slice").alias("slice"))
-            together = join_lookup(self._recordings.drop("slice"), firsts, "patient_id", spread_by="sample_id")
-            self._recordings = scratch_table(together)
+            ends = self._recordings.groupBy("patient_id").agg(F.max("slice").alias("end"))
+            joined = join_lookup(self._recordings, ends, "patient_id", spread_by="sample_id")
+            goes_on = (F.col("slice") < F.col("end")).cast("int")
+            self._recordings = scratch_table(joined.withColumn("slice", F.col("slice") + goes_on).drop("end"))
         extents = self._recordings.groupBy("slice").agg(F.sum("load_bytes"), F.min("chunks_before"), F.sum("n_chunks"))
         listed = sorted(extents.collect()) or [(0, 0, 0, 0)]
-        return deque(Wave(number, number, size, range(first, first + count)) for number, size, first, count in listed)
+        return deque(Wave(n, n, size, range(first, first + count), n % 2 == 1) for n, size, first, count in listed)
 
     def _publish(self, wave: Wave, previous: Future | None) -> tuple[Wave, float]:
         """Decode a wave, and publish it once the one before is. Returns it with the seconds that this took."""
         began = time.monotonic()
-        with self._decoded(wave) as (written, failed):
+        with self._decoded(wave) as decoded:
             if previous:
                 previous.result()
+            if decoded:
+                self._unpublished.append(decoded)
+                self._note_unreadable(decoded.failed)
+            recordings = self._recordings.where(F.col("slice").between(self._next_slice, wave.last))
             with self._store.change() as change:
-                self._add(change, wave, written, failed)
+                if wave.is_open:
+                    self._earlier.hold(change, recordings, self._unpublished)
+                else:
+                    self._add(change, wave, recordings)
         return wave, time.monotonic() - began
 
     @contextmanager
-    def _decoded(self, wave: Wave) -> Iterator[tuple[Written | None, frozenset[int]]]:
-        """A wave's chunks, written but not published, and the recordings that could not be read."""
+    def _decoded(self, wave: Wave) -> Iterator[Decoded | None]:
         if not wave.chunks:
-            yield None, frozenset()
+            yield None
             return
         files = self._files.where(wave.holds()).drop("slice") if "slice" in self._files.columns else self._files
         pending, failures = self._recordings.where(wave.holds() & _is_loaded()), failed_recordings(self._store.spark)
         chunks = decode_chunks(pending, files, self._settings, wave.chunks, self._last_id, failures)
         with self._store.staged("data_chunks", chunks, self._last_id + wave.chunks.stop) as written:
-            yield written, failures.value
-
-    def _add(self, change: Change, wave: Wave, written: Written | None, failed: frozenset[int]) -> None:
-        if failed:
-            self._note_unreadable(failed)
-        recordings = self._recordings.where(wave.holds())
-        if written:
-            lost = recordings.where((F.col("n_chunks") > 0) & ~_is_loaded()).select("sample_id")
-            change.adopt("data_chunks", written, without=lost if self._any_unreadable else None)
+            yield Decoded(written, sorted(failures.value))
+
+    def _add(self, change: Change, wave: Wave, recordings: DataFrame) -> None:
+        """Publish the `recordings` of a wave and of those held before it."""
+        lost = recordings.where(F.col("action").isin("failed", "skipped")).select("sample_id")
+        for decoded in self._unpublished:
+            # What an earlier run could read only in part goes too, even if a later wave has it whole.
+            is_spoilt = self._any_unreadable or decoded.failed
+            change.adopt("data_chunks", decoded.written, lost.union(self._ids(decoded.failed)) if is_spoilt else None)
+        self._unpublished, self._next_slice = [], wave.last + 1
         self._earlier.record(change, recordings)
         if wave.is_last:
             change.properties.pop(_RELOAD, None)
@@ -224,9 +283,13 @@ class Load:
         change.append("load_report", recordings)
         record_load(self._store, change, self._settings)
 
-    def _note_unreadable(self, failed: frozenset[int]) -> None:
-        rows = [{"sample_id": sample_id, "read_fault": "unreadable"} for sample_id in failed]
-        faults = local_rows(self._store.spark, rows, "sample_id bigint, read_fault string")
+    def _ids(self, sample_ids: Sequence[int]) -> DataFrame:
+        return local_rows(self._store.spark, [{"sample_id": sample_id} for sample_id in sample_ids], "sample_id bigint")
+
+    def _note_unreadable(self, failed: Sequence[int]) -> None:
+        if not failed:
+            return
+        faults = self._ids(failed).withColumn("read_fault", F.lit("unreadable"))
         marked = self._recordings.join(faults, "sample_id", "left")
         checked = marked.withColumn("fault", F.coalesce("fault", "read_fault")).drop("read_fault", "action")
         self._recordings = scratch_table(self._with_actions(checked))

@@ -35,6 +35,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A stream marks a folder of its own with this name once it has no more use for it.
 SPENT = "_spent"
 
+# The property that lists staged parts which a stopped job may still adopt. It lapses with the next change.
+HELD = "held_parts"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -112,6 +115,7 @@ class Store:
         self._tables = {table["name"]: Table(**table) for table in manifest.get("tables", [])}
         self._scans: dict[tuple[str, ...], DataFrame] = {}
         self._own_parts: set[str] = set()
+        self._staged_parts: set[str] = set()
         self._own_versions: set[int] = set()
 
     @classmethod
@@ -201,7 +205,7 @@ class Store:
 
         Ask while no job is writing, since its unpublished parts would be among them.
         """
-        live = _folders_of(self._tables)
+        live = self._live_folders()
         live_parts, obsolete = set(map(_part_of, live)), []
         for part in (part for part in self._folder.matching("*/part=*") if part.partition("/")[0] in self._tables):
             if part not in live_parts:
@@ -228,18 +232,22 @@ class Store:
             self._remove_own_obsolete(before)
             raise
         self._publish(tables, change.properties)
-        self._remove_own_obsolete(before)
+        self._remove_own_obsolete(before | change._spoilt)
 
     @contextmanager
     def staged(self, name: str, rows: DataFrame, highest_id: int) -> Iterator[Written]:
-        """Write arranged rows for a later change to `adopt`. They are removed if none has when the block ends."""
-        part = self._new_part(name)
+        """Write arranged rows for a change to `adopt`. Unless adopted or `HELD`, they are removed with the block."""
+        self._staged_parts.add(part := self._new_part(name))
         try:
             yield replace(self._write(self._tables[name], rows, arranged=True, part=part), highest_id=highest_id)
         finally:
-            if part not in self._own_parts:
+            if part not in self._own_parts and part not in self.properties.get(HELD, ()):
                 self._folder.remove(part)
 
+    def read_staged(self, name: str, staged: Written) -> DataFrame:
+        """The rows of a part that has not been adopted yet."""
+        return self._scan(staged.as_table(self._tables[name]))
+
     def _new_part(self, name: str) -> str:
         return f"{name}/part=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
@@ -284,8 +292,11 @@ class Store:
         n_rows, highest = added.select(F.count("*"), F.max("id")).first()
         return replace(written, highest_id=highest) if n_rows else Written()
 
+    def _live_folders(self) -> set[str]:
+        return _folders_of(self._tables).union(self.properties.get(HELD, ()))
+
     def _remove_own_obsolete(self, before: set[str]) -> None:
-        live = _folders_of(self._tables)
+        live = self._live_folders()
         unused = self._own_parts - set(map(_part_of, live))
         self._own_parts -= unused
         # The manifest before the last stays for a reader who has just found it, unless it names what is gone.
@@ -304,10 +315,11 @@ class Change:
 
     def __init__(self, store: Store):
         self._store = store
-        self.properties = dict(store.properties)
+        self.properties = {key: value for key, value in store.properties.items() if key != HELD}
         self._tables = dict(store._tables)
         self._writes: list[tuple[str, Callable[[], Written]]] = []
         self._rewritten: set[str] = set()
+        self._spoilt: set[str] = set()
 
     def append(self, name: str, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows."""
@@ -316,15 +328,15 @@ class Change:
     def adopt(self, name: str, staged: Written, without: DataFrame | None = None) -> None:
         """Add staged rows, but for those that equal a row of `without`. Only partitions that hold one are copied."""
         store, table = self._store, staged.as_table(self._tables[name])
-        store._own_parts.add(staged.part)
+        if staged.part in store._staged_parts:
+            store._own_parts.add(staged.part)
         if without is not None:
             unwanted = Keys(without)
             spoilt = table.only(store.partitions_of(name, unwanted.keep(store._scan(table))))
             if spoilt.partitions:
                 sound = store._write(table, unwanted.drop(store._scan(spoilt)), arranged=True)
                 self._writes.append((name, lambda: replace(sound, highest_id=staged.highest_id)))
-            for folder in spoilt.folders:
-                store._folder.remove(folder)
+            self._spoilt.update(spoilt.folders)
             staged = replace(staged, partitions=sorted(table.partitions.keys() - spoilt.partitions.keys()))
         self._writes.append((name, lambda: staged))
 

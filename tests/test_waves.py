@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.times import plus_seconds
 from signalframe.jobs import waves
+from signalframe.jobs.erasure import erase_patients
 from signalframe.jobs.maintenance import import_tables
 from signalframe.jobs.signals import load_signals
 from signalframe.jobs.waves import MIN_WAVES, WAVE_SEC, Pace, Wave
@@ -20,7 +21,7 @@ from signalframe.sources.delivery import RawTree
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
 from tests import plain_signal
-from tests.support import data_files, file, raw, rows, sample, stop_after, write_snapshot, write_tree
+from tests.support import data_files, file, purge, raw, rows, sample, stop_after, write_snapshot, write_tree
 
 # Twelve recordings, of patients 1, 2 and 3. Each is three blocks, and 24 chunks.
 FRAMES = {number: np.random.default_rng(number).integers(0, 65536, (12 * 1024, 2)) for number in range(1, 13)}
@@ -80,13 +81,14 @@ def once_each(numbers) -> Counter:
     return Counter((number, first) for number in numbers for first in BLOCKS)
 
 
-def whole_recordings(store: Store) -> list[int]:
+def whole_recordings(store: Store, loaded_last=()) -> list[int]:
     """The stored recordings, after checking that each is whole and right, and that the store has no other file."""
     store = Store.open(store.spark, store.location)
     chunks = rows(store.read("data_chunks"), "sample_id", "chunk_index", "channel_index", "id", "data")
     numbers = sorted({chunk[0] for chunk in chunks})
     assert [chunk[:3] for chunk in chunks] == [(number, *place) for number in numbers for place in np.ndindex(12, 2)]
-    assert [chunk[3] for chunk in chunks] == sorted({chunk[3] for chunk in chunks})
+    ids = [chunk[3] for chunk in sorted(chunks, key=lambda chunk: chunk[0] in loaded_last)]
+    assert ids == sorted(set(ids))
     assert rows(store.read("loaded_samples"), "sample_id") in ([], [(number,) for number in numbers])
     for number in numbers:
         stored = np.array([np.frombuffer(chunk[4]) for chunk in chunks if chunk[0] == number]).reshape(12, 2, 256)
@@ -148,7 +150,8 @@ def test_a_stopped_reload_has_replaced_whole_patients_and_goes_on_unless_the_fil
     store = new_store(tables, tmp_path)
     load_signals(store, tables, wave_bytes=GIB)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        stop_after(patch, 1)
+        # One wave for the first patient, and three for the second.
+        stop_after(patch, 4)
         load_signals(store, tables, replace=True)
     reloaded = store.read("data_chunks").selectExpr("patient_id", "id > 288 AS is_new").distinct()
     assert rows(reloaded) == [(1, True), (2, True), (3, False)]
@@ -161,6 +164,66 @@ def test_a_stopped_reload_has_replaced_whole_patients_and_goes_on_unless_the_fil
     assert whole_recordings(store) == list(FRAMES) and store.read("data_chunks").where("id <= 288").isEmpty()
 
 
+def stop_within_second_patient(store: Store, tree, monkeypatch, settings=None) -> Store:
+    """Reload until recordings 2 to 6 of the seven of patient 2 are held, and open the store as a new run would."""
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_after(patch, 3)
+        load_signals(store, tree, settings, replace=True)
+    return Store.open(store.spark, store.location)
+
+
+@pytest.mark.parametrize("layout", [BY_PATIENT_STATE_TYPE, ()])
+def test_a_reload_stopped_within_a_patient_shows_their_old_chunks_and_decodes_only_their_rest(
+    tables, tree, tmp_path, monkeypatch, count_reads, layout
+):
+    store = new_store(tables, tmp_path, layout)
+    load_signals(store, tree, wave_bytes=GIB)
+    count_reads((3, 4096))
+    store = stop_within_second_patient(store, tree, monkeypatch)
+    ages = store.read("data_chunks").groupBy("patient_id", (F.col("id") > 288).alias("is_new")).count()
+    assert rows(ages) == [(1, True, 24), (2, False, 168), (3, False, 96)]
+    assert store.read("load_report").where(F.col("action") != "loaded").isEmpty()
+
+    purge(store.obsolete_paths())
+    reads, earlier_files = count_reads(), data_files(store.location)
+    report = load_signals(store, tree, replace=True)
+    assert reads() == once_each([3, *range(7, 13)]) and data_files(store.location) >= earlier_files
+    assert rows(report, "sample_id", "action") == [(number, "loaded") for number in range(2, 13)]
+    purge(store.obsolete_paths())
+    assert whole_recordings(store, loaded_last=[3, *range(7, 13)]) == list(FRAMES)
+    assert store.read("data_chunks").where(F.col("id") <= 288).isEmpty()
+
+
+def test_held_recordings_are_left_out_if_faults_before_them_use_up_the_budget(
+    tables, tree, tmp_path, monkeypatch, count_reads
+):
+    settings = SignalSettings(max_faults=1)
+    count_reads((4, 4096), (5, 8192))
+    store = stop_within_second_patient(new_store(tables, tmp_path), tree, monkeypatch, settings)
+    report = load_signals(store, tree, settings, replace=True).where(F.col("action") != "loaded")
+    assert rows(report, "sample_id", "action") == [(n, "failed" if n < 6 else "skipped") for n in range(4, 9)]
+    assert whole_recordings(store) == [1, 2, 3, 9, 10, 11, 12]
+
+
+def test_an_erasure_lists_what_was_held_of_the_patient(tables, tree, tmp_path, monkeypatch):
+    def files_of_patient() -> list[Path]:
+        return [path for path in data_files(store.location, "data_chunks") if "patient_id=2" in path.parts]
+
+    store = stop_within_second_patient(new_store(tables, tmp_path), tree, monkeypatch)
+    assert files_of_patient()
+    erase_patients(store, [2])
+    purge(store.obsolete_paths())
+    load_signals(store, tree, replace=True, wave_bytes=GIB)
+    assert whole_recordings(store) == [1, 9, 10, 11, 12] and not files_of_patient()
+
+
+def test_a_wave_ends_within_a_patient_only_if_that_patient_fills_it():
+    slices = deque(Wave(n, n, 10, range(n, n + 1), n % 2 == 1) for n in (0, 1, 3, 5, 7, 8, 9, 10))
+    taken = [Pace(80, 1, wave_bytes=30).take(slices) for _ in range(4)]
+    assert [(wave.first, wave.last) for wave in taken] == [(0, 0), (1, 5), (7, 8), (9, 10)] and not slices
+    assert [(wave.is_open, wave.is_last) for wave in taken] == [(0, 0), (1, 0), (0, 0), (0, 1)]
+
+
 def test_many_waves_read_only_their_own_part_of_a_file_table(tables, tmp_path, monkeypatch):
     offered, decode = [], waves.decode_chunks
 
