@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.jobs import catalog, erasure, exports, maintenance, readings, signals
 from signalframe.jobs.raw_trees import deliver_annotations
 from signalframe.jobs.settings import stored_settings, stored_width
+from signalframe.jobs.waves import MIN_WAVES
 from signalframe.operators import integrity, summary, widths
 from signalframe.operators.batching import PAGE_SIZE, PATIENT_BATCH_SIZE, TOKEN_BATCH_SIZE
 from signalframe.operators.recordings import SignalSettings
@@ -168,13 +169,14 @@ def load_signals(spark: SparkSession, args: Namespace) -> DataFrame:
     STORE,
     argument("readings", "Parquet table of sample_id, frame_index, channel_index and reading"),
     argument("--catalog", "folder with samples.parquet and the other catalog tables; the store's own by default"),
+    argument("--passes", "ranges of recordings to sort and publish in turn", type=int, default=MIN_WAVES),
     *SIGNAL,
 )
 def load_readings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the chunks of recordings that come as one row per reading."""
     rows, settings = spark.read.parquet(_existing(spark, args.readings)), _settings(args, Store(spark, args.store))
     tables = Snapshot(spark, _existing(spark, args.catalog)) if args.catalog else None
-    return readings.load_readings(rows, tables, args.store, settings, args.wave_bytes)
+    return readings.load_readings(rows, tables, args.store, settings, args.wave_bytes, args.passes)
 
 
 @command(STORE, *DELIVERY, *SIGNAL, argument("--exclude", "patients to leave out", type=int, nargs="*", default=()))

@@ -1,12 +1,16 @@
 """Loading a dataset that comes as one row per reading straight into the chunk table."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.functions import div
 from signalframe.jobs.maintenance import import_tables
 from signalframe.jobs.settings import settings_for_load
-from signalframe.jobs.waves import Load, StoredRecordings
+from signalframe.jobs.waves import MIN_WAVES, Load, StoredRecordings
 from signalframe.operators.catalog import attach_dataset
+from signalframe.operators.ordering import Ordered
 from signalframe.operators.readings import pack_readings, with_readings
 from signalframe.operators.recordings import SignalSettings, as_recordings, loading_fault, without_budget
 from signalframe.schemas import CATALOG_TABLES
@@ -27,12 +31,33 @@ def _adopt_catalog(store: Store, catalog: Tables) -> None:
             raise ValueError(f"the store at {store.location} has a catalog of its own, which lacks some given {name}")
 
 
+def _sample_id() -> Column:
+    return F.col("sample_id").cast("long")
+
+
+def _passes(sizes: DataFrame, n_passes: int) -> list[Column]:
+    """Filters for up to `n_passes` ranges of `sample_id` with about the same `count` of readings; at least one."""
+    totals = Ordered.of(sizes, [], ["sample_id"]).running(sum_before={"before": "count"}, sum_all={"total": "count"})
+    shares = totals.rows.groupBy(div(F.col("before") * n_passes, "total").alias("share"))
+    ranges = sorted(shares.agg(F.min("sample_id"), F.max("sample_id"), F.bool_or(F.isnull("sample_id"))).collect())
+    filters = [_sample_id().between(low, high) | (_sample_id().isNull() & nulls) for _, low, high, nulls in ranges]
+    return filters or [F.lit(False)]
+
+
+def _checked(store: Store, delivered: DataFrame, settings: SignalSettings) -> DataFrame:
+    """Samples with their `flaw` and `n_bytes` as recordings with a `fault`. One without either is stored already."""
+    named = attach_dataset(as_recordings(delivered), store.read("patients"), store.read("datasets"), "sample_id")
+    fault = F.coalesce("flaw", F.when(F.col("n_bytes").isNotNull(), loading_fault(settings)))
+    return scratch_table(named.withColumn("fault", fault))
+
+
 def load_readings(
     readings: DataFrame,
     catalog: Tables | None,
     location: str,
     settings: SignalSettings | None = None,
     wave_bytes: int | None = None,
+    n_passes: int = MIN_WAVES,
 ) -> DataFrame:
     """Turn `sample_id`, `frame_index`, `channel_index` and `reading` rows, in any order, into labelled chunks.
 
@@ -43,8 +68,14 @@ def load_readings(
     error budget. Recordings are published in waves, as in `load_signals`. Those that have chunks already are kept, and
     their readings are never shuffled, so a stopped load is resumed by running it again.
 
+    Most of the work is putting the readings in order. So that is done in `n_passes`, each for a range of `sample_id`
+    that is published before the next begins: a stop costs one pass at most, and scratch space holds only one. The range
+    reaches the scan, so a table that is sorted or partitioned by recording can afford many passes.
+
     Returns this load's rows of `load_report`: each recording's `fault`, and its `action`: `loaded`, `kept` or `failed`.
     """
+    if n_passes < 1:
+        raise ValueError(f"a load needs at least one pass, not {n_passes}")
     spark = readings.sparkSession
     store = Store.create(spark, location) if catalog else Store.open(spark, location)
     settings = settings_for_load(store, settings)
@@ -52,13 +83,17 @@ def load_readings(
         _adopt_catalog(store, catalog)
     with temporary_tables(spark):
         stored, samples = StoredRecordings(store), store.read("samples")
-        done = scratch_table(readings.select("sample_id").distinct().join(stored.ids, "sample_id", "semi"))
-        pieces = pack_readings(readings, settings.signed, leave_out=Keys(done))
-        kept = samples.join(done.toDF("id"), "id", "semi")
-        delivered = as_recordings(with_readings(samples, pieces).unionByName(kept, allowMissingColumns=True))
-        named = attach_dataset(delivered, store.read("patients"), store.read("datasets"), "sample_id")
-        fault = F.coalesce("flaw", F.when(F.col("n_bytes").isNotNull(), loading_fault(settings)))
-        checked = scratch_table(named.withColumn("fault", fault))
-        load = Load(store, checked, without_budget, pieces, store.read("seizures"), settings, stored)
-        load.run(wave_bytes)
-        return materialize(load.report)
+        sizes = scratch_table(readings.groupBy(_sample_id().alias("sample_id")).count())
+        done = scratch_table(sizes.select("sample_id").join(stored.ids, "sample_id", "semi"))
+        kept, leave_out, reports = samples.join(done.toDF("id"), "id", "semi"), Keys(done), []
+        for within in _passes(sizes.join(done, "sample_id", "anti"), n_passes):
+            with temporary_tables(spark):
+                pieces = pack_readings(readings.where(within), settings.signed, leave_out)
+                delivered = with_readings(samples, pieces)
+                if not reports:
+                    delivered = delivered.unionByName(kept, allowMissingColumns=True)
+                checked = _checked(store, delivered, settings)
+                load = Load(store, checked, without_budget, pieces, store.read("seizures"), settings, stored)
+                load.run(wave_bytes, min_waves=1)
+                reports.append(materialize(load.report))
+    return reduce(DataFrame.union, reports)

@@ -17,7 +17,7 @@ from signalframe.session import local_rows
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
 from tests import plain_signal
-from tests.support import file, raw, rows, sample, seizure, stop_after, table, write_snapshot
+from tests.support import file, plan_of, raw, rows, sample, seizure, stop_after, table, write_snapshot
 
 COLUMNS = ["sample_id", "frame_index", "channel_index", "reading"]
 SCHEMA = "sample_id bigint, frame_index bigint, channel_index int, reading int"
@@ -138,9 +138,31 @@ def test_a_stopped_load_keeps_its_first_half_and_a_rerun_assembles_only_the_rest
     assert report == [(n, None, "kept" if n <= 4 else "loaded") for n in numbers]
 
 
+def test_a_load_stopped_while_it_sorts_readings_keeps_the_passes_before(spark, tmp_path, monkeypatch):
+    numbers, location = range(1, 9), str(tmp_path / "store")
+    catalog = write_snapshot(tmp_path / "tables", {**CATALOG, "samples": [sample(n, 1, 10 * n) for n in numbers]})
+    scattered(as_rows(spark, {n: LONG[n : n + 512, :2] for n in numbers})).write.parquet(str(tmp_path / "readings"))
+    scans, pack = [], jobs.pack_readings
+
+    def stopping(given, *options):
+        scans.append(plan_of(given))
+        if len(scans) == 3:
+            raise KeyboardInterrupt
+        return pack(given, *options)
+
+    monkeypatch.setattr(jobs, "pack_readings", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        load_readings(spark.read.parquet(str(tmp_path / "readings")), Snapshot(spark, catalog), location)
+    chunks = Store.open(spark, location).read("data_chunks")
+    assert rows(chunks.groupBy("sample_id").count()) == [(n, 4) for n in (1, 2, 3, 4)]
+    assert "GreaterThanOrEqual(sample_id,3), LessThanOrEqual(sample_id,4)" in scans[1]
+
+
 def test_no_readings_load_nothing_and_another_catalog_is_refused(spark, tmp_path):
     first, second = (write_snapshot(tmp_path / str(n), {**CATALOG, "samples": [sample(1, 1, n)]}) for n in (1, 2))
     nothing, location = local_rows(spark, [], SCHEMA), str(tmp_path / "store")
     assert load_readings(nothing, Snapshot(spark, first), location).isEmpty()
+    with pytest.raises(ValueError, match="at least one pass"):
+        load_readings(nothing, None, location, n_passes=0)
     with pytest.raises(ValueError, match="catalog of its own"):
         load_readings(nothing, Snapshot(spark, second), location)
