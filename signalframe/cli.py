@@ -26,7 +26,7 @@ from signalframe.sources.views import query_store
 from signalframe.streaming.catalog import catalog_headers, collect_seizures, follow_delivery, pair_files, track_sessions
 from signalframe.streaming.chunks import count_chunks, ingest_arrivals, label_arrivals
 from signalframe.streaming.inbox import catch_up_with_tree, read_inbox
-from signalframe.training import alarms, baselines, classifier, per_patient, sequence
+from signalframe.training import alarms, baselines, classifier, per_patient, per_width, sequence
 from signalframe.training.features import Task, sized
 from signalframe.training.model import LinearModel
 
@@ -101,6 +101,7 @@ STREAMS = {
 }
 EPOCH_MODELS = {
     "classifier": classifier.train_state_classifier,
+    "per-width": per_width.train_width_classifiers,
     "across-patients": classifier.validate_across_patients,
     "focal": baselines.fit_focal_epochs,
     "sequence": sequence.train_token_sequence_model,
@@ -362,7 +363,7 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.model == "sequence":
         task, options["schedule"] = _task(args), sequence.Schedule(args.shards, args.average_every, args.batch_size)
     else:
-        task = _sized_task(args, store)
+        task = _task(args) if args.model == "per-width" else _sized_task(args, store)
     return MODELS[args.model](store.read("data_chunks"), args.output, task, **options)
 
 
@@ -395,9 +396,12 @@ def score_sequences(spark: SparkSession, args: Namespace) -> DataFrame:
     return sequence.write_sequence_scores(_chunks(spark, args), args.model, args.output)
 
 
-@command(STORE, argument("model", "folder of a saved classifier"))
+@command(STORE, argument("model", "folder of a saved classifier, or of one for each width"))
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give every recorded second a pre-seizure risk."""
+    if Folder(spark, args.model).exists(per_width.WIDTHS_REPORT):
+        models = per_width.load_width_classifiers(spark, args.model)
+        return per_width.score_windows_by_width(_chunks(spark, args), models)
     return classifier.score_windows(_chunks(spark, args), LinearModel.load(spark, args.model))
 
 

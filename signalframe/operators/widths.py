@@ -64,4 +64,5 @@ def require_width(chunks: DataFrame) -> int:
     if len(widths) == 1:
         return min(widths)
     found = ", ".join(f"{n_chunks} with {n_values} values" for n_values, n_chunks in widths.items()) or "none is sound"
-    raise ValueError(f"the chunks have no common payload width ({found}); choose one by n_values or --values")
+    advice = "choose one by n_values or --values, or train a classifier for each by --model per-width"
+    raise ValueError(f"the chunks have no common payload width ({found}); {advice}")

@@ -31,7 +31,8 @@ def _fit(examples: DataFrame, task: Task, epochs: int) -> tuple[LinearModel, lis
     return model, list(fitted.summary.objectiveHistory)
 
 
-def _fit_and_save(examples: DataFrame, output: str, task: Task, epochs: int) -> list[float]:
+def fit_and_save(examples: DataFrame, output: str, task: Task, epochs: int) -> list[float]:
+    """`fit_classifier` for examples that have their `label` and `features` already."""
     low, high = examples.select(F.min("label"), F.max("label")).first()
     if low == high:
         model, losses = LinearModel(math.inf if high else -math.inf, [0.0] * N_FEATURES, task.n_values, True), []
@@ -56,7 +57,7 @@ def fit_classifier(chunks: DataFrame, output: str, task: Task = Task(), epochs:
     """
     task = task.sized_for(chunks)
     with _cached(with_features(task.labelled(chunks), task.n_values)) as examples:
-        return _fit_and_save(examples, output, task, epochs)
+        return fit_and_save(examples, output, task, epochs)
 
 
 def train_state_classifier(chunks: DataFrame, output: str, task: Task = Task(), epochs: int = EPOCHS) -> DataFrame:
@@ -68,7 +69,7 @@ def train_state_classifier(chunks: DataFrame, output: str, task: Task = Task(),
     spark, task = chunks.sparkSession, task.sized_for(chunks)
     labelled = task.labelled(chunks, "id")
     with _cached(with_features(labelled, task.n_values)) as examples:
-        losses, n_selected = in_parallel(spark, lambda: _fit_and_save(examples, output, task, epochs), labelled.count)
+        losses, n_selected = in_parallel(spark, lambda: fit_and_save(examples, output, task, epochs), labelled.count)
         model = LinearModel.load(spark, output)
         weights = {"intercept": F.lit(model.intercept), "coefficients": F.lit(model.coefficients)}
         scored = examples.withColumns(weights).select("id", "label", positive_probability().alias("probability"))
@@ -94,6 +95,11 @@ def score_windows(chunks: DataFrame, model: LinearModel) -> DataFrame:
     scored = model.score(chunks.where(is_timed()).select("patient_id", "chunk_start_ts", "seizure_state", "data"))
     if math.isinf(model.intercept):
         scored = scored.withColumn("probability", F.lit(None).cast("double"))
+    return window_risks(scored)
+
+
+def window_risks(scored: DataFrame) -> DataFrame:
+    """Each patient's recorded second with its counts of chunks, and their mean and highest `probability`."""
     return scored.groupBy("patient_id", "chunk_start_ts").agg(
         F.count("*").alias("n_chunks"),
         F.count_if(F.col("seizure_state") == PREICTAL).alias("n_preictal"),
