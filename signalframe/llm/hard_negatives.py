@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalframe.joins import join_lookup
 from signalframe.llm.columns import named
 from signalframe.llm.vectors import SCALE, as_matrix, is_usable, quantized
 from signalframe.session import task_slots
@@ -31,6 +32,7 @@ _STRIPE = 16
 _TASKS_PER_SLOT = 16
 _SCORES_PER_PASS = 1 << 18
 _MAX_SCORE = 2**63 - 1
+_GRID = ("n_row_blocks", "n_anchor_blocks")
 
 
 @dataclass(frozen=True)
@@ -135,6 +137,13 @@ def _codes(anchors: pa.ChunkedArray, rows: pa.ChunkedArray) -> tuple[np.ndarray,
     return pc.index_in(anchors, values).fill_null(-1).to_numpy(), pc.index_in(rows, values).to_numpy()
 
 
+def _positions(codes: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+    """For each wanted code, the ascending positions at which `codes` has it."""
+    order = np.argsort(codes, kind="stable")
+    starts, stops = (codes[order].searchsorted(wanted, side) for side in ("left", "right"))
+    return [order[start:stop] for start, stop in zip(starts, stops)]
+
+
 def _search_tile(tile: pa.Table, n_dims: int, n_best: int, same_label: bool) -> pa.Table:
     """The anchors of a tile are its rows that have `windows`."""
     anchors, rows = tile.filter(tile["windows"].is_valid()), tile.filter(tile["windows"].is_null()).sort_by("id")
@@ -145,7 +154,7 @@ def _search_tile(tile: pa.Table, n_dims: int, n_best: int, same_label: bool) ->
     bounds = pc.list_flatten(anchors["windows"]).to_numpy()
     if same_label:
         tags = _codes(anchors["id"], rows["id"])
-        searches = ([np.flatnonzero(own == label) for own in labels] for label in np.intersect1d(*labels))
+        searches = zip(*(_positions(own, np.intersect1d(*labels)) for own in labels))
     else:
         tags, searches = labels, [(np.arange(len(anchors)), np.arange(len(rows)))] if anchors and rows else []
 
@@ -159,7 +168,12 @@ def _search_tile(tile: pa.Table, n_dims: int, n_best: int, same_label: bool) ->
 
 
 class _Tiles:
-    """All rows (`id`, `label`, integer `vector`, `is_anchor`), to be searched block by block."""
+    """All rows (`id`, `label`, integer `vector`, `is_anchor`), to be searched block by block.
+
+    Negatives are sought in one *grid* of all blocks of rows by all blocks of anchors. A positive has its anchor's
+    label, so labels are hashed into *buckets* of about a block, and each bucket has a grid of its own size. Rows then
+    meet only the anchors of their bucket, and a label that holds a third of the table is still cut into blocks.
+    """
 
     def __init__(self, rows: DataFrame):
         square = F.aggregate("vector", F.lit(0.0), lambda total, entry: total + F.pow(entry, 2))
@@ -170,25 +184,40 @@ class _Tiles:
         self._rows, self._n_dims = rows.drop("is_anchor"), max(math.ceil(n_dims / _STRIPE), 1) * _STRIPE
         for_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_BLOCK_ROWS)
         of_rows, of_anchors = (count * self._n_dims // ENTRIES_PER_BLOCK + 1 for count in (n_rows, n_anchors))
-        self._n_blocks = max(of_rows, for_cores), of_anchors
+        self._n_blocks = n_across, n_down = max(of_rows, for_cores), of_anchors
+
+        self._bucket = F.pmod(F.hash("label"), n_across).alias("bucket")
+        shares = F.count("*") / max(n_rows, 1) * n_across, F.count_if("is_anchor") / max(n_anchors, 1) * n_down
+        grids = rows.groupBy(self._bucket).agg(*(F.ceil(share).cast("int") for share in shares)).toDF("bucket", *_GRID)
+        self._grids = scratch_table(grids.where(F.col("n_anchor_blocks") > 0))
+
+    def _in_grid(self, rows: DataFrame, same_label: bool) -> DataFrame:
+        if same_label:
+            return join_lookup(rows.select("*", self._bucket), self._grids, "bucket")
+        return rows.withColumns({"bucket": F.lit(0), **dict(zip(_GRID, map(F.lit, self._n_blocks)))})
+
+    def deal(self, anchors: DataFrame, same_label: bool) -> DataFrame:
+        """Anchors and rows, once for each of their tiles: its `task`, `bucket`, `row_block` and `anchor_block`."""
+        own = [F.pmod(F.hash("id"), count) for count in _GRID]
+        every = [F.explode(F.sequence(F.lit(0), F.col(count) - 1)) for count in _GRID]
+        asking, offered = (self._in_grid(side, same_label) for side in (anchors, self._rows))
+        asking = asking.select("*", every[0].alias("row_block"), own[1].alias("anchor_block"))
+        offered = offered.select("*", own[0].alias("row_block"), every[1].alias("anchor_block"))
+        # Tiles are few and slow, so they are dealt out in turn and not by a hash, and are never merged by their size.
+        n_tasks = min(math.prod(self._n_blocks), _TASKS_PER_SLOT * task_slots(anchors.sparkSession))
+        in_bucket = F.col("row_block").cast("long") * F.col("n_anchor_blocks") + F.col("anchor_block")
+        task = ((F.col("bucket").cast("long") * self._n_blocks[1] + in_bucket) % n_tasks).cast("int")
+        dealt = asking.unionByName(offered, allowMissingColumns=True).withColumn("task", task)
+        return dealt.drop(*_GRID).repartitionById(n_tasks, "task")
 
     def best(self, anchors: DataFrame, n_best: int, same_label: bool) -> DataFrame:
         """For anchors whose `windows` list pairs of bounds: `anchor_id`, the window's `slot`, `id`, `score`, `rank`."""
-        (n_across, n_down), n_dims = self._n_blocks, self._n_dims
-        own = [F.pmod(F.hash("id"), count) for count in self._n_blocks]
-        every = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in self._n_blocks]
-        asking = anchors.select("*", every[0].alias("row_block"), own[1].alias("anchor_block"))
-        offered = self._rows.select("*", own[0].alias("row_block"), every[1].alias("anchor_block"))
-        # Tiles are few and slow, so they are dealt out in turn and not by a hash, and are never merged by their size.
-        n_tasks = min(n_across * n_down, _TASKS_PER_SLOT * task_slots(anchors.sparkSession))
-        task = ((F.col("row_block").cast("long") * n_down + F.col("anchor_block")) % n_tasks).cast("int")
-        dealt = asking.unionByName(offered, allowMissingColumns=True).withColumn("task", task)
+        key, n_dims = dict(anchors.dtypes)["id"], self._n_dims
 
         def search(tile: pa.Table) -> pa.Table:
             return _search_tile(tile, n_dims, n_best, same_label)
 
-        key = dict(anchors.dtypes)["id"]
-        tiles = dealt.repartitionById(n_tasks, "task").groupBy("task", "row_block", "anchor_block")
+        tiles = self.deal(anchors, same_label).groupBy("task", "bucket", "row_block", "anchor_block")
         found = tiles.applyInArrow(search, f"anchor_id {key}, slot bigint, id {key}, score bigint")
         rank = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= n_best)

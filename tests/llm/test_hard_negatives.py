@@ -52,6 +52,26 @@ def test_triplets_over_many_tiles_equal_brute_force(spark, monkeypatch, as_if_la
     assert not any(node in plan_of(found) for node in ("Cartesian", "NestedLoop", "Broadcast", "SinglePartition"))
 
 
+def test_many_small_labels_beside_a_hot_one_equal_brute_force(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(hard_negatives, "ENTRIES_PER_BLOCK", 900)
+    table = [(i, vector, -1 if i % 3 == 0 else i // 8) for i, vector, _ in CLUSTERED]
+    found = mine_hard_negatives(embeddings(spark, table), F.col("vec_id") % 10 == 0)
+    assert rows(found) == brute_force(table, Mining())
+
+
+def test_the_search_for_positives_grows_with_the_table_where_labels_are_small(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "ENTRIES_PER_BLOCK", 1600)
+
+    def dealt(n_rows: int, label: str):
+        table = spark.range(n_rows).selectExpr("id", f"{label} label", "array(id) vector", "id % 10 = 0 is_anchor")
+        return hard_negatives._Tiles(table).deal(table.where("is_anchor").drop("is_anchor"), same_label=True)
+
+    assert dealt(4000, "id div 8").count() < 3 * 4000 and dealt(32_000, "id div 8").count() < 3 * 32_000
+    tiles = dealt(8000, "if(id % 3 = 0, -1, id div 8)").groupBy("bucket", "row_block", "anchor_block").count()
+    # Two blocks of about a hundred rows, even for the label that has a third of all.
+    assert tiles.select(F.max("count")).first()[0] < 300
+
+
 def test_other_settings_and_column_names(spark):
     mining = Mining(n_positives=2, n_negatives=7, min_percent=0, max_percent=40, scale=10)
     columns = F.format_string("%04d", "vec_id"), "embedding", F.hex("label")
