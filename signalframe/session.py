@@ -26,6 +26,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These tables are some ten times larger in memory than on disk, which matters for what is broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # For the same reason few bytes on disk outweigh the opening of a file, so a task takes many patients' small files.
+    "spark.sql.files.openCostInBytes": "512k",
     # Batches that stay in the processor's cache, which also bounds a Python worker's memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
@@ -43,7 +45,9 @@ def tune(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the jobs rely on, keeping any that the session already has."""
     if spark not in _tuned:
         for_this_master = _local_settings(spark) if _is_local(spark) else {}
-        for key, value in {**RUNTIME_SETTINGS, **for_this_master}.items():
+        # Spark would otherwise list a table with a task for each folder, and a store has folders for every patient.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+        for key, value in {**RUNTIME_SETTINGS, **listing, **for_this_master}.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         _tuned.add(spark)
@@ -59,9 +63,7 @@ def _local_settings(spark: SparkSession) -> dict[str, str]:
     checkpoints = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     return {
         "spark.sql.shuffle.partitions": str(task_slots(spark)),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
-        # A local disk opens files cheaply, renames atomically and keeps checksums of its own.
-        "spark.sql.files.openCostInBytes": "512k",
+        # A local disk renames atomically and keeps checksums of its own.
         "spark.sql.streaming.checkpointFileManagerClass": checkpoints,
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }

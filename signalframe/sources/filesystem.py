@@ -19,7 +19,7 @@ class Folder:
     """A folder on a Hadoop file system. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._new_path = spark._jvm, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(path).toString().rstrip("/")
@@ -27,6 +27,14 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
+    def _listed(self, statuses, depth: int) -> list[str]:
+        """The last `depth` names of each path of a listing, which is fetched in one call however long it is."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
@@ -37,13 +45,12 @@ class Folder:
         """Sorted names directly under `name`; none if it does not exist."""
         if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
+        return self._listed(self._fs.listStatus(self._path(name)), 1)
 
     def matching(self, pattern: str) -> list[str]:
         """Sorted relative paths that fit a glob pattern."""
         literal, depth = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri), pattern.count("/") + 1
-        found = self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or ()
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return self._listed(self._fs.globStatus(self._new_path(f"{literal}/{pattern}")), depth)
 
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(name))

@@ -15,16 +15,18 @@ read again but stays on disk; `obsolete_paths` lists it for the operator to purg
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.schemas import ALL_TABLES, BY_PATIENT_STATE_TYPE, SIDE_LAYOUTS, SORT_ORDERS, STORE_TABLES, Columns, ddl
-from signalframe.session import in_parallel, local_rows, tune
+from signalframe.session import in_parallel, local_rows, submit, tune
 from signalframe.sources.filesystem import Folder
 from signalframe.sources.pruning import Keys
 
@@ -32,6 +34,11 @@ _MANIFESTS, _STREAMS = "_manifests", "_streams"
 _FORMAT = 2
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The time in which Spark derives a scan's partition values grows with the square of its folders. So a wide table is
+# the union of scans of this many, a few of which are listed at a time.
+MAX_SCAN_FOLDERS = 2000
+_LISTINGS_AT_ONCE = 4
+
 # A stream marks a folder of its own with this name once it has no more use for it.
 SPENT = "_spent"
 
@@ -69,8 +76,16 @@ class Table:
         if not self.partitions:
             nulls = (F.lit(None).cast(kind).alias(column) for column, kind in self.columns.items())
             return spark.range(0).select(*nulls).limit(0)
-        reader = spark.read.schema(ddl(self.columns)).option("basePath", f"{location}/{self.name}")
-        return reader.parquet(*(f"{location}/{folder}" for folder in self.folders)).select(*self.columns)
+
+        def read(folders: Sequence[str]) -> DataFrame:
+            reader = spark.read.schema(ddl(self.columns)).option("basePath", f"{location}/{self.name}")
+            return reader.parquet(*(f"{location}/{folder}" for folder in folders)).select(*self.columns)
+
+        if len(folders := self.folders) <= MAX_SCAN_FOLDERS:
+            return read(folders)
+        with ThreadPoolExecutor(_LISTINGS_AT_ONCE) as pool:
+            scans = [submit(pool, spark, read, some) for some in batched(folders, MAX_SCAN_FOLDERS)]
+        return reduce(DataFrame.union, (scan.result() for scan in scans))
 
 
 def _part_of(folder: str) -> str:

@@ -9,6 +9,7 @@ from signalframe.jobs.maintenance import relabel_chunks
 from signalframe.plans import working_store
 from signalframe.plans.admissions import ADMISSION_REPORT
 from signalframe.schemas import STORE_TABLES
+from signalframe.session import task_slots, tune
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
 from signalframe.sources.views import NamedStore, query_store
@@ -72,6 +73,26 @@ def test_a_query_reads_only_the_files_of_its_partitions(spark, store):
     assert not any(node in report for node in ("data:binary", "Cartesian", "NestedLoop"))
 
 
+def test_a_wide_table_is_read_in_bounded_scans_that_still_skip_partitions(spark, store, monkeypatch):
+    whole = store.read("data_chunks")
+    monkeypatch.setattr("signalframe.sources.store.MAX_SCAN_FOLDERS", 2)
+    everything = query_store(spark, store.location, "TABLE data_chunks")
+    assert everything.dtypes == whole.dtypes and rows(everything) == rows(whole)
+    query = query_store(spark, store.location, "SELECT id FROM data_chunks WHERE patient_id = 3")
+    assert sorted(row.id for row in query.collect()) == [2, 5, 8, 11]
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    wanted = [path for path in data_files(store.location, "data_chunks") if "patient_id=3" in path.parts]
+    assert [scan.relation().location().rootPaths().size() for scan in scans] == [2, 1]
+    assert [scan.metrics().apply("numFiles").value() for scan in scans] == [0, len(wanted)]
+
+
+def test_a_cluster_lists_folders_with_a_task_per_slot(spark, monkeypatch):
+    monkeypatch.setattr("signalframe.session._is_local", lambda spark: False)
+    session = tune(spark.newSession())
+    assert session.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == str(task_slots(session))
+
+
 def test_a_query_keeps_the_callers_settings_and_leaves_its_views_alone(spark, store, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
