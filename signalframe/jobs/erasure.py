@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.parsing import patient_id_from_path
 from signalframe.operators.selection import Patients, of_patients, patient_frame, patients_outside_cohort
+from signalframe.schemas import BY_PATIENT
 from signalframe.sources.filesystem import scratch_table
 from signalframe.sources.store import Change, Store
 
@@ -38,7 +39,10 @@ def delete_patient_chunks(store: Store, patients: Patients) -> list[str]:
 
 def prune_to_cohort(store: Store, cohort: Patients) -> tuple[DataFrame, list[str]]:
     """Delete the chunks of every catalogued patient outside `cohort`. Returns those patients, and the paths."""
-    outside = scratch_table(patients_outside_cohort(store.read("patients"), store.read("data_chunks"), cohort))
+    # No partition is empty, so a store that is partitioned by patient knows who has chunks without opening a file.
+    by_patient = store.layout("data_chunks")[:1] == BY_PATIENT
+    loaded = store.partitions("data_chunks") if by_patient else store.read("data_chunks")
+    outside = scratch_table(patients_outside_cohort(store.read("patients"), loaded, cohort))
     return outside, delete_patient_chunks(store, outside)
 
 

@@ -17,7 +17,7 @@ from signalframe.plans import signals as signal_plans
 from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_TYPE, CHUNK_COLUMNS, STORE_TABLES
 from signalframe.sources import pruning
 from signalframe.sources.snapshot import Snapshot
-from signalframe.sources.store import Store
+from signalframe.sources.store import Store, Table
 from tests.odd_tables import odd_tables
 from tests.support import at, data_files, local_path, purge, rows, sample, seizure, table, write_snapshot
 
@@ -143,6 +143,23 @@ def test_other_patients_files_are_not_rewritten(snapshot):
     assert not list(local_path(store.location).rglob("patient_id=1"))
 
 
+@pytest.fixture
+def scanned(monkeypatch) -> list[str]:
+    """The name of every stored table whose files are listed."""
+    names, scan = [], Table.scan
+    monkeypatch.setattr(Table, "scan", lambda stored, *where: names.append(stored.name) or scan(stored, *where))
+    return names
+
+
+@pytest.mark.parametrize("layout", [BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_TYPE])
+def test_pruning_opens_no_chunk_file_of_a_store_by_patient(spark, snapshot, scanned, layout):
+    store = Store.open(spark, working_store(snapshot, copy=["data_chunks", "patients"], layout=layout).location)
+    scanned.clear()
+    assert [rows(erasure.prune_to_cohort(store, [2])[0]) for _ in range(2)] == [[(1, 1)], []]
+    assert ("data_chunks" in scanned) == (layout == BY_TYPE)
+    assert rows(store.read("data_chunks")) == rows(snapshot.read("data_chunks").where("NOT patient_id <=> 1"))
+
+
 def test_files_of_earlier_runs_are_listed_and_not_removed(spark, snapshot):
     store = Store.open(spark, working_store(snapshot, copy=["data_chunks"], layout=BY_PATIENT).location)
     before = data_files(store.location)
