@@ -256,3 +256,18 @@ def test_even_a_fast_load_has_several_waves():
     assert pace.allowance == pace.slice_bytes == 1000 / MIN_WAVES
     with pytest.raises(ValueError):
         Pace(1000, 8, wave_bytes=0)
+
+
+@pytest.mark.parametrize("replace", [False, True])
+def test_a_wave_shuffles_no_signal_of_other_waves(tables, tmp_path, monkeypatch, as_if_large, replace):
+    joined, decode = [], waves.decode_chunks
+
+    def noting(planned, files, *arguments):
+        joined.extend(rows(files, "path"))
+        return decode(planned, files, *arguments)
+
+    monkeypatch.setattr(waves, "decode_chunks", noting)
+    store = new_store(tables, tmp_path)
+    load_signals(store, tables, replace=replace)
+    assert sorted(joined) == sorted((path,) for path in FILES)
+    assert whole_recordings(store) == list(FRAMES)
