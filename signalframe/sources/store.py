@@ -303,8 +303,9 @@ class Store:
         written = self._write(table, rows, arranged)
         if table.name not in STORE_TABLES:
             return written
-        added = self._scan(written.as_table(table))
-        n_rows, highest = added.select(F.count("*"), F.max("id")).first()
+        # Reading partitions back would list and open files for every patient, only to find one number.
+        added = rows if table.partition_by else self._scan(written.as_table(table))
+        n_rows, highest = added.select(F.count("*"), F.max(F.col("id").cast(table.columns["id"]))).first()
         return replace(written, highest_id=highest) if n_rows else Written()
 
     def _live_folders(self) -> set[str]:
@@ -337,7 +338,7 @@ class Change:
         self._spoilt: set[str] = set()
 
     def append(self, name: str, rows: DataFrame, arranged: bool = False) -> None:
-        """Add rows."""
+        """Add rows. Those of a partitioned table are computed more than once, and must be the same each time."""
         self._writes.append((name, partial(self._store._write_new, self._tables[name], rows, arranged)))
 
     def adopt(self, name: str, staged: Written, without: DataFrame | None = None) -> None:

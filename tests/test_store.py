@@ -160,6 +160,11 @@ def test_pruning_opens_no_chunk_file_of_a_store_by_patient(spark, snapshot, scan
     assert rows(store.read("data_chunks")) == rows(snapshot.read("data_chunks").where("NOT patient_id <=> 1"))
 
 
+def test_an_import_knows_its_highest_id_without_opening_each_patients_files(snapshot, scanned):
+    store = working_store(snapshot, copy=["data_chunks"], layout=BY_PATIENT)
+    assert store.max_id("data_chunks") == 11 and scanned == []
+
+
 def test_files_of_earlier_runs_are_listed_and_not_removed(spark, snapshot):
     store = Store.open(spark, working_store(snapshot, copy=["data_chunks"], layout=BY_PATIENT).location)
     before = data_files(store.location)
