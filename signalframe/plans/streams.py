@@ -67,7 +67,7 @@ def stream_chunk_counts(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = working_store(snapshot)
     replay(count_chunks, store, data_chunks=snapshot.read("data_chunks").drop("data"))
-    return store.read("chunk_counts")
+    return store.read("chunk_counts").drop("patient_group")
 
 
 def stream_late_annotations(spark: SparkSession, folder: str) -> DataFrame:

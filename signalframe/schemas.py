@@ -112,6 +112,7 @@ SIDE_TABLES: dict[str, Columns] = {
         "seizure_state": "int",
         "n_chunks": "bigint",
         "max_id": "bigint",
+        "patient_group": "int",
     },
     "chunk_labels": {
         "id": "bigint",
@@ -125,10 +126,10 @@ SIDE_TABLES: dict[str, Columns] = {
 ALL_TABLES = {**STORE_TABLES, **SIDE_TABLES}
 
 # Partition columns of the tables that streams rewrite, so that a micro-batch touches only what it is about.
-SIDE_LAYOUTS = {"waiting_files": ("folder_group",), "chunk_counts": ("patient_id",), "chunk_labels": ("day_group",)}
+SIDE_LAYOUTS = {"waiting_files": ("folder_group",), "chunk_counts": ("patient_group",), "chunk_labels": ("day_group",)}
 
 # The order of rows within a partition, where it is not just that of their ids.
-SORT_ORDERS = {"chunk_labels": ("patient_id", "chunk_start_ts")}
+SORT_ORDERS = {"chunk_counts": ("patient_id", "hour_ts"), "chunk_labels": ("patient_id", "chunk_start_ts")}
 
 TEXT_FILE_COLUMNS: Columns = {"path": "string", "modified_ts": "timestamp_ntz", "content": "string"}
 

@@ -23,6 +23,9 @@ from signalframe.streaming.sink import into_store
 # The days of all patients are dealt to this many partitions of `chunk_labels`.
 N_DAY_GROUPS = 32
 
+# Patients are dealt to this many partitions of `chunk_counts`. It is a prime, since their ids often end alike.
+N_PATIENT_GROUPS = 31
+
 _DAY_US = 86_400 * SECOND_US
 
 
@@ -48,8 +51,18 @@ def ingest_arrivals(
     return into_store(signal_files, store, "signals", quarantine, prepare=load)
 
 
+def _with_patient_group(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("patient_group", F.pmod("patient_id", N_PATIENT_GROUPS).cast("int"))
+
+
 def count_chunks(chunks: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep `chunk_counts` current per patient, recorded hour, type and state. A batch adds to its own patients."""
+    """Keep `chunk_counts` current per patient, recorded hour, type and state.
+
+    Counts lie in a fixed number of groups of patients, and a batch rewrites only the groups of its own patients.
+    """
+    if store.layout("chunk_counts") != (layout := SIDE_LAYOUTS["chunk_counts"]):
+        with store.change() as change:
+            change.replace("chunk_counts", _with_patient_group(store.read("chunk_counts")), layout)
     key = ["patient_id", "hour_ts", "data_type", "seizure_state"]
     hour = (
         F.col("chunk_start_ts").cast("date").cast("timestamp_ntz")
@@ -58,10 +71,10 @@ def count_chunks(chunks: DataFrame, store: Store) -> DataStreamWriter:
 
     def apply(batch: DataFrame, change: Change) -> None:
         arrived = scratch_table(batch.groupBy(*key).agg(F.count("*").alias("n_chunks"), F.max("id").alias("max_id")))
-        patients = store.partitions_of("chunk_counts", arrived)
-        counts = store.read("chunk_counts", patients).unionByName(arrived).groupBy(*key)
+        groups = store.partitions_of("chunk_counts", _with_patient_group(arrived))
+        counts = store.read("chunk_counts", groups).drop("patient_group").unionByName(arrived).groupBy(*key)
         totals = [F.sum("n_chunks").alias("n_chunks"), F.max("max_id").alias("max_id")]
-        change.overwrite("chunk_counts", patients, counts.agg(*totals))
+        change.overwrite("chunk_counts", groups, _with_patient_group(counts.agg(*totals)))
 
     return into_store(chunks.withColumn("hour_ts", hour).select(*key, "id"), store, "counts", apply)
 
