@@ -58,7 +58,8 @@ def relayout_chunks(store: Store, layout: Sequence[str], source: Tables | None =
         chunks = join_lookup(chunks, catalogued, "patient_id", "left")
     fits = reduce(operator.and_, (F.col(column).isNotNull() & is_known[column] for column in layout), F.lit(True))
     with store.change() as change:
-        change.replace("data_chunks", chunks.where(fits), partition_by=layout)
+        # States and types make a dozen partitions at most, so each task can write its own rows to all of them.
+        change.replace("data_chunks", chunks.where(fits), partition_by=layout, arranged="patient_id" not in layout)
         change.append("rejected_chunks", chunks.where(~fits).hint("rebalance"))
         if source:
             record_import(change, None)

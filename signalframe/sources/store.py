@@ -356,13 +356,15 @@ class Change:
             staged = replace(staged, partitions=sorted(table.partitions.keys() - spoilt.partitions.keys()))
         self._writes.append((name, lambda: staged))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None) -> None:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None, arranged: bool = False
+    ) -> None:
         """Make `rows` the whole table, in its present layout or a new one."""
         table = self._claim(name)
         if partition_by is not None:
             table = replace(table, columns=ALL_TABLES[name], partition_by=list(partition_by))
         self._tables[name] = replace(table, partitions={}, version=self._store.version + 1)
-        self.append(name, rows)
+        self.append(name, rows, arranged)
 
     def overwrite(self, name: str, partitions: Sequence, rows: DataFrame, arranged: bool = False) -> None:
         """Put `rows` in the place of some partitions. With no partitions, nothing is written."""

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from signalframe.jobs import erasure, maintenance
@@ -14,12 +15,23 @@ from signalframe.operators.rejects import as_rejects
 from signalframe.plans import working_store
 from signalframe.plans import maintenance as maintenance_plans
 from signalframe.plans import signals as signal_plans
-from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_TYPE, CHUNK_COLUMNS, STORE_TABLES
+from signalframe.schemas import BY_PATIENT, BY_PATIENT_STATE_TYPE, BY_STATE_TYPE, BY_TYPE, CHUNK_COLUMNS, STORE_TABLES
 from signalframe.sources import pruning
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store, Table
 from tests.odd_tables import odd_tables
-from tests.support import at, data_files, local_path, purge, rows, sample, seizure, table, write_snapshot
+from tests.support import (
+    at,
+    data_files,
+    local_path,
+    payload_exchanges,
+    purge,
+    rows,
+    sample,
+    seizure,
+    table,
+    write_snapshot,
+)
 
 CHUNKS = [
     {
@@ -232,6 +244,27 @@ def test_a_stopped_migration_leaves_the_old_table_and_a_rerun_loses_no_chunk(spa
     assert rows(restarted.read("data_chunks").union(restarted.read("rejected_chunks"))) == original
 
 
+@pytest.fixture
+def payload_shuffles(monkeypatch) -> dict[str, int]:
+    """How often the last write to each table shuffled the payloads."""
+    counts, write = {}, DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, location: str) -> None:
+        counts[local_path(location).parent.name] = payload_exchanges(writer._df)
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return counts
+
+
+@pytest.mark.parametrize("layout", [BY_TYPE, BY_STATE_TYPE])
+def test_a_migration_to_few_partitions_shuffles_no_fitting_payload(snapshot, payload_shuffles, layout):
+    store = working_store(snapshot)
+    maintenance.relayout_chunks(store, layout, snapshot)
+    assert payload_shuffles["data_chunks"] == 0
+    assert rows(store.read("data_chunks")) == rows(snapshot.read("data_chunks").where("data_type < 9"))
+
+
 def test_relabelled_chunks_move_to_their_new_partition(snapshot):
     store = working_store(snapshot, copy=["data_chunks", "seizures"])
     assert rows(maintenance.relabel_chunks(store)) == [(0, 1, 0, 2), (3, 1, 0, 1)]
