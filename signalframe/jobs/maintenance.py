@@ -45,19 +45,21 @@ def relayout_chunks(store: Store, layout: Sequence[str], source: Tables | None =
     """
     # Stated as ranges, these rules let the search for misfits skip the row groups that have none.
     is_known = {
-        "patient_id": F.col("catalogued").isNotNull(),
+        "patient_id": F.col("uncatalogued").isNull(),
         "seizure_state": F.col("seizure_state").between(min(STATES), max(STATES)),
         "data_type": F.col("data_type").between(min(SIGNAL_TYPES), max(SIGNAL_TYPES)),
     }
     if not set(layout) <= set(is_known):
         raise ValueError(f"chunks can be partitioned by {list(is_known)}, not by {layout}")
     chunks = (source or store).read("data_chunks")
-    if "patient_id" in layout:
-        patients = (source or store).read("patients")
-        catalogued = patients.select(F.col("id").alias("patient_id"), F.lit(True).alias("catalogued"))
-        chunks = join_lookup(chunks, catalogued, "patient_id", "left")
     fits = reduce(operator.and_, (F.col(column).isNotNull() & is_known[column] for column in layout), F.lit(True))
-    with store.change() as change:
+    with temporary_tables(store.spark), store.change() as change:
+        if "patient_id" in layout:
+            # The patients whom the catalog lacks can still be broadcast when the catalog itself has grown too large.
+            patients = (source or store).read("patients").select(F.col("id").alias("patient_id"))
+            unknown = chunks.select("patient_id").distinct().join(patients, "patient_id", "anti")
+            marked = scratch_table(unknown.hint("rebalance")).withColumn("uncatalogued", F.lit(True))
+            chunks = join_lookup(chunks, marked, "patient_id", "left")
         # States and types make a dozen partitions at most, so each task can write its own rows to all of them.
         change.replace("data_chunks", chunks.where(fits), partition_by=layout, arranged="patient_id" not in layout)
         change.append("rejected_chunks", chunks.where(~fits).hint("rebalance"))

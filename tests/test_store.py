@@ -29,6 +29,7 @@ from tests.support import (
     rows,
     sample,
     seizure,
+    settings,
     table,
     write_snapshot,
 )
@@ -265,6 +266,17 @@ def test_a_migration_to_few_partitions_shuffles_no_fitting_payload(snapshot, pay
     assert rows(store.read("data_chunks")) == rows(snapshot.read("data_chunks").where("data_type < 9"))
 
 
+def test_a_catalog_too_large_to_broadcast_costs_a_migration_no_further_shuffle(spark, tmp_path, payload_shuffles):
+    tables = {"patients": [{"id": patient} for patient in range(2, 20_000)], "data_chunks": CHUNKS}
+    source = Snapshot(spark, write_snapshot(tmp_path, tables))
+    store = working_store(source)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        maintenance.relayout_chunks(store, BY_PATIENT_STATE_TYPE, source)
+    assert payload_shuffles["data_chunks"] == 1
+    assert rows(store.read("data_chunks"), "id") == [(1,), (4,), (10,)]
+    assert rows(store.read("data_chunks").union(store.read("rejected_chunks"))) == rows(source.read("data_chunks"))
+
+
 def test_relabelled_chunks_move_to_their_new_partition(snapshot):
     store = working_store(snapshot, copy=["data_chunks", "seizures"])
     assert rows(maintenance.relabel_chunks(store)) == [(0, 1, 0, 2), (3, 1, 0, 1)]
