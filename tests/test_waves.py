@@ -12,10 +12,12 @@ from signalframe.functions.times import plus_seconds
 from signalframe.jobs import waves
 from signalframe.jobs.erasure import erase_patients
 from signalframe.jobs.maintenance import import_tables
+from signalframe.jobs.readings import load_readings
 from signalframe.jobs.signals import load_signals
 from signalframe.jobs.waves import MIN_WAVES, WAVE_SEC, Pace, Wave
 from signalframe.operators import blocks
 from signalframe.operators.recordings import SignalSettings
+from signalframe.operators.signals import read_signal
 from signalframe.schemas import BY_PATIENT_STATE_TYPE, CATALOG_TABLES
 from signalframe.sources.delivery import RawTree
 from signalframe.sources.snapshot import Snapshot
@@ -271,3 +273,17 @@ def test_a_wave_shuffles_no_signal_of_other_waves(tables, tmp_path, monkeypatch,
     load_signals(store, tables, replace=replace)
     assert sorted(joined) == sorted((path,) for path in FILES)
     assert whole_recordings(store) == list(FRAMES)
+
+
+def test_a_wave_shuffles_no_readings_of_other_waves(tables, tmp_path, monkeypatch, as_if_large):
+    joined, decode = [], waves.decode_chunks
+
+    def noting(planned, pieces, *arguments):
+        joined.extend(rows(pieces, "sample_id", "piece_frame"))
+        return decode(planned, pieces, *arguments)
+
+    monkeypatch.setattr(waves, "decode_chunks", noting)
+    store, readings = new_store(tables, tmp_path), read_signal(tables.read("samples"), tables.read("signal_files"))
+    load_readings(readings, None, store.location, wave_bytes=4 * len(raw(FRAMES[1])), n_passes=1)
+    assert sorted(joined) == [(number, frame) for number in FRAMES for frame in BLOCKS]
+    assert whole_recordings(store) == list(FRAMES)
