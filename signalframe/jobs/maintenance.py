@@ -14,12 +14,27 @@ from signalframe.operators import legacy
 from signalframe.operators.labels import label_chunks, restate_chunks
 from signalframe.operators.widths import payload_width
 from signalframe.operators.windows import superseded_chunks
-from signalframe.schemas import SIGNAL_TYPES, STATES, STORE_TABLES
+from signalframe.schemas import BY_PATIENT_STATE_TYPE, BY_STATE_TYPE, SIGNAL_TYPES, STATES, STORE_TABLES
 from signalframe.session import in_parallel
 from signalframe.sources.filesystem import scratch_table, temporary_tables
 from signalframe.sources.pruning import Keys
 from signalframe.sources.snapshot import Tables
-from signalframe.sources.store import Store
+from signalframe.sources.store import MAX_SCAN_FOLDERS, Store
+
+# A folder with fewer chunks than this takes longer to make, list and open than its rows take to write and read.
+MIN_FOLDER_CHUNKS = 2000
+
+
+def selective_layout(chunks: DataFrame) -> tuple[str, ...]:
+    """A layout for these chunks in which a query for some patients, states or types skips all others.
+
+    That is a folder for each patient, state and type, unless those would be both many and small. Then the folders are
+    by state and type, and a patient is a run of pages within them, so the files grow with the data and not with the
+    number of patients. The price is that erasing a patient rewrites the states in which they have chunks.
+    """
+    sizes = chunks.groupBy(*BY_PATIENT_STATE_TYPE).count()
+    n_folders, mean_chunks = sizes.select(F.count("*"), F.avg("count")).first()
+    return BY_STATE_TYPE if n_folders > MAX_SCAN_FOLDERS and mean_chunks < MIN_FOLDER_CHUNKS else BY_PATIENT_STATE_TYPE
 
 
 def import_tables(

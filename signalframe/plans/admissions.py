@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.jobs.erasure import erase_patients
+from signalframe.jobs.maintenance import selective_layout
 from signalframe.operators.selection import listed_patients
 from signalframe.plans import working_store
 from signalframe.schemas import STORE_TABLES
@@ -43,6 +44,6 @@ FROM stays LEFT JOIN patients ON patients.id = patient_id LEFT JOIN datasets ON
 def query_store_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Erase the patients on the list `remove`, open the store again, and count by SQL what remains of each stay."""
     snapshot = Snapshot(spark, folder)
-    store = working_store(snapshot, copy=STORE_TABLES)
+    store = working_store(snapshot, copy=STORE_TABLES, layout=selective_layout(snapshot.read("data_chunks")))
     erase_patients(store, listed_patients(snapshot.read("patient_lists"), "remove"))
     return query_store(spark, store.location, ADMISSION_REPORT)

@@ -129,7 +129,11 @@ ALL_TABLES = {**STORE_TABLES, **SIDE_TABLES}
 SIDE_LAYOUTS = {"waiting_files": ("folder_group",), "chunk_counts": ("patient_group",), "chunk_labels": ("day_group",)}
 
 # The order of rows within a partition, where it is not just that of their ids.
-SORT_ORDERS = {"chunk_counts": ("patient_id", "hour_ts"), "chunk_labels": ("patient_id", "chunk_start_ts")}
+SORT_ORDERS = {
+    "data_chunks": ("patient_id",),
+    "chunk_counts": ("patient_id", "hour_ts"),
+    "chunk_labels": ("patient_id", "chunk_start_ts"),
+}
 
 TEXT_FILE_COLUMNS: Columns = {"path": "string", "modified_ts": "timestamp_ntz", "content": "string"}
 

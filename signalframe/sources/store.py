@@ -39,6 +39,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_SCAN_FOLDERS = 2000
 _LISTINGS_AT_ONCE = 4
 
+# Where patients share a partition, a reader skips the others' rows by Parquet's index of pages of this many rows.
+PAGE_ROWS = 1000
+
 # A stream marks a folder of its own with this name once it has no more use for it.
 SPENT = "_spent"
 
@@ -288,13 +291,16 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, arranged: bool = False, part: str = "") -> Written:
         rows = rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in table.columns.items()))
+        options = {}
         if table.partition_by:
+            within = [column for column in SORT_ORDERS.get(table.name, ()) if column not in table.partition_by]
+            options = {"parquet.page.row.count.limit": PAGE_ROWS} if within else {}
             # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
-            order = [*table.partition_by, *SORT_ORDERS.get(table.name, ()), *table.columns.keys() & {"id"}]
+            order = [*table.partition_by, *within, *table.columns.keys() & {"id"}]
             rows = (rows if arranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
         if not part:
             self._own_parts.add(part := self._new_part(table.name))
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.location}/{part}")
+        rows.write.options(**options).partitionBy(*table.partition_by).parquet(f"{self.location}/{part}")
         partitions = [name for name in self._folder.children(part) if "=" in name] if table.partition_by else [""]
         return Written(part, partitions)
 

@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from signalframe.cli import main
+from signalframe.jobs import maintenance
 from signalframe.jobs.erasure import erase_patients
-from signalframe.jobs.maintenance import relabel_chunks
-from signalframe.plans import working_store
+from signalframe.jobs.maintenance import relabel_chunks, selective_layout
+from signalframe.plans import admissions, working_store
 from signalframe.plans.admissions import ADMISSION_REPORT
-from signalframe.schemas import STORE_TABLES
+from signalframe.schemas import BY_PATIENT_STATE_TYPE, BY_STATE_TYPE, STORE_TABLES
 from signalframe.session import task_slots, tune
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
@@ -87,6 +88,36 @@ def test_a_wide_table_is_read_in_bounded_scans_that_still_skip_partitions(spark,
     assert [scan.metrics().apply("numFiles").value() for scan in scans] == [0, len(wanted)]
 
 
+@pytest.mark.parametrize(
+    "n_patients, n_each, layout",
+    [
+        (0, 1, BY_PATIENT_STATE_TYPE),
+        (2000, 1, BY_PATIENT_STATE_TYPE),
+        (2001, 2000, BY_PATIENT_STATE_TYPE),
+        (2001, 1999, BY_STATE_TYPE),
+    ],
+)
+def test_patients_share_folders_only_if_they_are_many_and_small(spark, n_patients, n_each, layout):
+    columns = f"id div {n_each} AS patient_id", "0 AS seizure_state", "0 AS data_type"
+    assert selective_layout(spark.range(n_patients * n_each).selectExpr(*columns)) == layout
+
+
+def test_many_small_patients_take_few_files_and_a_query_still_skips_the_others(spark, tmp_path, monkeypatch):
+    chunks = [{"id": n, "patient_id": n % 100, "seizure_state": 0, "data_type": n // 20_000} for n in range(40_000)]
+    tables = {"data_chunks": [*chunks, {"id": -1}], "patient_lists": [{"list_name": "remove", "patient_id": 0}]}
+    erased = []
+    monkeypatch.setattr(maintenance, "MAX_SCAN_FOLDERS", 50)
+    monkeypatch.setattr(admissions, "erase_patients", lambda *given: erased.append(given[0]) or erase_patients(*given))
+    report = admissions.query_store_sql(spark, write_snapshot(tmp_path, tables))
+    assert rows(report, "patient_id", "n_chunks") == [*((patient, 400) for patient in range(1, 100)), (None, 1)]
+    assert len(data_files(erased[0].location, "data_chunks")) < 12
+
+    query = query_store(spark, erased[0].location, "SELECT id FROM data_chunks WHERE patient_id = 7 AND data_type = 0")
+    assert sorted(row.id for row in query.collect()) == list(range(7, 20_000, 100))
+    scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
+
+
 def test_a_cluster_lists_folders_with_a_task_per_slot(spark, monkeypatch):
     monkeypatch.setattr("signalframe.session._is_local", lambda spark: False)
     session = tune(spark.newSession())
