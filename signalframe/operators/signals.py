@@ -22,6 +22,9 @@ from signalframe.sources.filesystem import scratch_table
 
 _FRAME_KEYS = {"sample_id": "bigint", "frame_index": "bigint", "channel_index": "int"}
 
+# A recording costs about as much as this many chunks besides its own, mostly for the files that it opens in a store.
+_RECORDING_COST = 64
+
 
 def _settling_frames() -> Column:
     """Frames after which the filter has forgotten a block's edge to a double's precision: a multiple of `factor`."""
@@ -184,7 +187,7 @@ def plan_chunks(recordings: DataFrame, seizures: DataFrame, settings: SignalSett
 
     That is the decimation `factor`, the `runs` of seizure states, the `types` of the channels and `start_us`. A wanted
     recording yields `n_chunks` from `load_bytes`, and any other none. `chunks_before` and `bytes_before` add those up
-    by patient and in time.
+    by patient and in time, and `work_before` the chunks together with a fixed cost for each recording that has any.
     """
     n_windows = div(div(frames_in_file() + F.col("factor") - 1, "factor"), settings.window_frames)
     windowed = _with_factor(recordings, settings).withColumn("n_windows", F.when(is_wanted, n_windows).otherwise(0))
@@ -197,8 +200,9 @@ def plan_chunks(recordings: DataFrame, seizures: DataFrame, settings: SignalSett
     # A recording's runs do not overlap, so it has no more of them than windows.
     runs = runs.groupBy("sample_id").agg(F.collect_list(F.array("first_window", "stop_window", "state")).alias("runs"))
     types = F.transform(parse_electrodes("elec_names"), lambda electrode: signal_type(electrode, "dataset"))
-    numbered = ordered.running(sum_before={"chunks_before": "n_chunks", "bytes_before": "load_bytes"}).rows
-    labelled = numbered.join(runs, "sample_id", "left")
+    work = F.when(has_windows, F.col("n_chunks") + _RECORDING_COST)
+    sums = {"chunks_before": "n_chunks", "bytes_before": "load_bytes", "work_before": work}
+    labelled = ordered.running(sum_before=sums).rows.join(runs, "sample_id", "left")
     return scratch_table(labelled.withColumns({"start_us": to_micros("start_ts"), "types": types}))
 
 
@@ -213,18 +217,21 @@ def decode_chunks(
     """Rows for the chunk table from rows of `plan_chunks`: downsampled, normalized, cut and labelled.
 
     Ids, states and types travel with the blocks, so decoded values are never shuffled. Ids follow `after_id` by
-    patient, recording, window and channel. Each task gets an even range of the chunks' `numbers`, counted from 0 in
-    that order, and so writes to few partitions of the store. `failures` is as in `map_blocks`.
+    patient, recording, window and channel. Each task gets a range of the chunks' `numbers`, counted from 0 in that
+    order, and so writes to few partitions of the store. The ranges are even in work, so many short recordings are
+    spread over the tasks as a long one is. `failures` is as in `map_blocks`.
     """
     window = F.col("factor") * settings.window_frames
     first_window = div("first_frame", window).alias("first_window")
     keep = ["patient_id", "factor", "chunks_before", "start_us", "types", "runs", first_window]
-    recordings = with_files(planned.where(F.col("n_chunks") > 0), signal_files)
-    blocks = cut_blocks(recordings, keep, unit=window, margin=_settling_frames())
+    wanted = planned.where(F.col("n_chunks") > 0)
+    blocks = cut_blocks(with_files(wanted, signal_files), keep, unit=window, margin=_settling_frames())
 
     n_cores = planned.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, len(numbers) * settings.window_frames * VALUE_BYTES // TASK_BYTES)
-    first_chunk = F.col("chunks_before") + F.col("first_window") * F.col("num_channels")
-    task = div(first_chunk - numbers.start, len(numbers) // n_tasks + 1).cast("int")
+    n_recordings, first_work = wanted.select(F.count("*"), F.coalesce(F.min("work_before"), F.lit(0))).first()
+    work = len(numbers) + n_recordings * _RECORDING_COST
+    n_tasks = n_cores * (work * settings.window_frames * VALUE_BYTES // (n_cores * TASK_BYTES) + 1)
+    work_before = F.col("work_before") + F.col("first_window") * F.col("num_channels")
+    task = div(work_before - first_work, work // n_tasks + 1).cast("int")
     arranged = blocks.repartitionById(n_tasks, task)
     return map_blocks(arranged, _chunk_kernel(settings, after_id), CHUNK_COLUMNS, settings.signed, failures)

@@ -42,6 +42,11 @@ _LISTINGS_AT_ONCE = 4
 # Where patients share a partition, a reader skips the others' rows by Parquet's index of pages of this many rows.
 PAGE_ROWS = 1000
 
+# Hadoop gives every local file a second one for its checksum, at a cost that dwarfs a small patient's rows. Parquet has
+# a checksum in every page, so tables are written without those files, and readers verify the pages instead.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": True}
+
 # A stream marks a folder of its own with this name once it has no more use for it.
 SPENT = "_spent"
 
@@ -81,7 +86,7 @@ class Table:
             return spark.range(0).select(*nulls).limit(0)
 
         def read(folders: Sequence[str]) -> DataFrame:
-            reader = spark.read.schema(ddl(self.columns)).option("basePath", f"{location}/{self.name}")
+            reader = spark.read.schema(ddl(self.columns)).options(basePath=f"{location}/{self.name}", **_VERIFY_PAGES)
             return reader.parquet(*(f"{location}/{folder}" for folder in folders)).select(*self.columns)
 
         if len(folders := self.folders) <= MAX_SCAN_FOLDERS:
@@ -291,10 +296,10 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, arranged: bool = False, part: str = "") -> Written:
         rows = rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in table.columns.items()))
-        options = {}
+        options = dict(_NO_CHECKSUM_FILES)
         if table.partition_by:
             within = [column for column in SORT_ORDERS.get(table.name, ()) if column not in table.partition_by]
-            options = {"parquet.page.row.count.limit": PAGE_ROWS} if within else {}
+            options |= {"parquet.page.row.count.limit": PAGE_ROWS} if within else {}
             # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
             order = [*table.partition_by, *within, *table.columns.keys() & {"id"}]
             rows = (rows if arranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)

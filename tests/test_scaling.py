@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they hold up on a cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -18,7 +19,7 @@ from signalframe.plans import catalog, exports, signals, summaries, timeline, wo
 from signalframe.session import scratch_folder
 from signalframe.sources import pruning
 from signalframe.sources.snapshot import Snapshot
-from tests.support import at, payload_exchanges, plan_of, rows, settings
+from tests.support import at, file, payload_exchanges, plan_of, rows, sample, settings, write_snapshot
 
 
 @pytest.fixture(autouse=True)
@@ -64,6 +65,20 @@ def test_decoded_signal_is_never_shuffled(spark, odd):
     assert "Exchange" not in text[: text.index("MapInArrow")]
 
 
+def test_short_recordings_beside_a_long_one_are_spread_over_the_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    samples = [sample(n, n) for n in range(41)]
+    delivered = [file(row["data_file"], bytes(1024 * (1 if row["id"] else 200))) for row in samples]
+    known = {"datasets": [{"id": 1, "name": "inv"}], "patients": [{"id": n, "dataset_id": 1} for n in range(41)]}
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, {**known, "samples": samples, "signal_files": delivered}))
+    files, defaults = snapshot.read("signal_files"), SignalSettings()
+    planned = plan_chunks(check_recordings(snapshot, files, defaults), snapshot.read("seizures"), defaults, F.lit(True))
+    placed = decode_chunks(planned, files, defaults, range(480)).select("id", "patient_id", F.spark_partition_id())
+    ids, patients, tasks = zip(*rows(placed))
+    assert ids == tuple(range(1, 481)) and list(tasks) == sorted(tasks)
+    assert max(Counter(dict(zip(patients, tasks)).values()).values()) <= 12
+
+
 def test_payloads_move_once_at_most(spark, odd, as_if_large):
     chunks, seizures = map(Snapshot(spark, odd).read, ["data_chunks", "seizures"])
     frames = {

@@ -85,6 +85,18 @@ def test_reopening_gives_every_row_and_type_back(spark, snapshot, tmp_path):
     assert all(rows(store.read(name)) == rows(snapshot.read(name)) for name in STORE_TABLES)
 
 
+def test_a_patient_costs_one_file_and_damage_to_it_is_noticed(spark, tmp_path):
+    # The payload and the damage are made up. No byte recurs in it, so compression leaves it as it is.
+    payload, store = bytes(range(200)), Store.create(spark, str(tmp_path), BY_PATIENT)
+    with store.change() as change:
+        change.append("data_chunks", table(spark, "data_chunks", [{**CHUNKS[0], "data": payload}]))
+    [path] = data_files(store.location)
+    assert list(path.parent.iterdir()) == [path] and rows(store.read("data_chunks"), "data") == [(payload,)]
+    path.write_bytes(path.read_bytes().replace(payload[90:110], bytes(20), 1))
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        store.read("data_chunks").collect()
+
+
 def test_files_of_another_schema_are_noticed(snapshot):
     store = working_store(snapshot, copy=["patients"])
     [path] = data_files(store.location)
