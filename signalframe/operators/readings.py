@@ -13,10 +13,10 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from signalframe.operators.blocks import coalesced
 from signalframe.operators.recordings import READING_BYTES, SignalSettings
@@ -37,22 +37,26 @@ _PIECES = f"{_HEAD}, n_frames int, n_channels int, n_readings int, content binar
 _PACKING_BYTES = 32 << 20
 
 
-def _fragments(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for each piece of which the batch holds readings, with their places and values as 16-bit numbers."""
+def _fragments(batch: pa.RecordBatch, piece_frames: int) -> pa.RecordBatch:
+    """One row for each piece of which the batch holds readings, with their places and values as 16-bit numbers.
+
+    A row's `cell` is its channel and its reading, in 16 bits each. A negative `frame` stands for a flaw.
+    """
     samples = batch["sample_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
-    pieces = batch["piece_frame"].to_numpy()
+    frames = batch["frame"].to_numpy()
+    pieces = np.maximum(frames, 0) // piece_frames * piece_frames
     order = np.lexsort((pieces, samples))
-    opens = np.append(True, (np.diff(samples[order]) != 0) | (np.diff(pieces[order]) != 0))
-    starts = np.flatnonzero(opens)
+    frames, pieces, cells = frames[order], pieces[order], np.where(frames < 0, 0, batch["cell"].to_numpy())[order]
+    starts = np.flatnonzero(np.append(True, (np.diff(samples[order]) != 0) | (np.diff(pieces) != 0)))
     offsets = pa.py_buffer((np.append(starts, len(order)) * READING_BYTES).astype(np.int32))
 
-    def packed(name: str) -> pa.Array:
-        values = pa.py_buffer(batch[name].to_numpy().astype("<u2")[order])
-        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, values])
+    def packed(numbers: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(numbers.astype("<u2"))])
 
-    keys = {name: batch[name].take(order[starts]) for name in ("sample_id", "piece_frame")}
-    flaws = np.bitwise_or.reduceat(batch["flaws"].to_numpy()[order], starts)
-    return pa.record_batch({**keys, "flaws": flaws, **{name: packed(name) for name in _PACKED}})
+    keys = {"sample_id": batch["sample_id"].take(order[starts]), "piece_frame": pieces[starts]}
+    flaws = np.bitwise_or.reduceat(-np.minimum(frames, 0).astype(np.int32), starts)
+    columns = map(packed, [np.maximum(frames, 0) - pieces, cells >> 16, cells])
+    return pa.record_batch({**keys, "flaws": flaws, **dict(zip(_PACKED, columns))})
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int, np.ndarray]]:
@@ -80,24 +84,30 @@ def _assemble(runs: Iterator[tuple[tuple, int, np.ndarray]]) -> dict:
     return {"flaws": _REPEATED * (len(cells) < n_readings), **shape, "content": readings[places].tobytes()}
 
 
+def _as_long(readings: DataFrame, name: str) -> Column:
+    """A column's whole numbers. Those of an integer type need no attempt that might fail, which is slow."""
+    [field] = readings.select(name).schema
+    return F.col(name).cast("long") if isinstance(field.dataType, IntegralType) else F.col(name).try_cast("long")
+
+
 def pack_readings(readings: DataFrame, signed: bool = False, leave_out: Keys | None = None) -> DataFrame:
     """A scratch table of pieces, each with its `sample_id`, first `piece_frame` and `content`.
 
     The fragments of the recordings to `leave_out` are dropped before the shuffle.
     """
-    frame, channel, reading = (F.col(name).try_cast("long") for name in ("frame_index", "channel_index", "reading"))
+    frame, channel, reading = (_as_long(readings, name) for name in ("frame_index", "channel_index", "reading"))
     lowest = -(1 << 15) if signed else 0
     is_whole = (frame == F.col("frame_index")) & (channel == F.col("channel_index")) & (reading == F.col("reading"))
     fits = is_whole & (frame >= 0) & channel.between(0, 0xFFFF) & reading.between(lowest, lowest + 0xFFFF)
-    flaws = F.when(frame.isNull() | channel.isNull() | reading.isNull(), _NULL).when(fits, 0).otherwise(_OUT_OF_RANGE)
-    frame, channel, reading = (F.when(fits, value).otherwise(0) for value in (frame, channel, reading))
-    numbers = (value.cast("int").alias(name) for name, value in zip(_PACKED, [frame % PIECE_FRAMES, channel, reading]))
-    piece = (frame - frame % PIECE_FRAMES).alias("piece_frame")
-    rows = readings.select(F.col("sample_id").cast("long"), piece, flaws.alias("flaws"), *numbers)
+    is_null = frame.isNull() | channel.isNull() | reading.isNull()
+    # Every column and every test is paid for with each reading, so a row is checked once and leaves as three numbers.
+    checked = F.when(fits, frame).when(is_null, -_NULL).otherwise(-_OUT_OF_RANGE).alias("frame")
+    cell = F.shiftleft(channel, 16).bitwiseOR(reading.bitwiseAND(0xFFFF))
+    rows = readings.select(F.col("sample_id").cast("long"), checked, F.coalesce(cell, F.lit(0)).alias("cell"))
     schema = to_arrow_schema(StructType.fromDDL(_PIECES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_fragments, coalesced(batches, _PACKING_BYTES))
+        return (_fragments(batch, PIECE_FRAMES) for batch in coalesced(batches, _PACKING_BYTES))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_piece = groupby((run for batch in batches for run in _runs(batch)), itemgetter(0))

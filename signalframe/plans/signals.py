@@ -89,7 +89,8 @@ def encode_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def described_chunks(chunks: DataFrame, samples: DataFrame) -> DataFrame:
     """Each chunk's place, electrode and labels, with a few measures in place of its payload."""
-    described = with_statistics(chunks, "first_value", "value_sum", "ramp_sum")
+    # The search for hot keys before a large join would otherwise open every patient's files a second time.
+    described = scratch_table(with_statistics(chunks, "first_value", "value_sum", "ramp_sum"))
     place = "sample_id", "chunk_index", "channel_index", "id", "patient_id", "electrode", "chunk_start_ts"
     mean_value = (F.col("value_sum") / F.col("n_values")).alias("mean_value")
     return attach_electrodes(described, samples).select(

@@ -76,6 +76,21 @@ def test_stored_chunks_equal_those_of_the_binary_files_to_the_bit(spark, tmp_pat
     assert stored == rows(from_files.read("data_chunks")) and {row[2] for row in stored} == {0, 1, 2}
 
 
+@pytest.mark.parametrize("kind", ["int", "double", "decimal(9, 1)", "string"])
+def test_a_reading_of_any_type_reaches_python_as_three_numbers(spark, monkeypatch, kind):
+    frames = np.array([[-32768, 32767], [-1, 0]])
+    given = as_rows(spark, {1: frames}).select(*(F.col(name).cast(kind) for name in COLUMNS))
+    widths, map_in_arrow = [], type(given).mapInArrow
+
+    def noting(frame, *arguments):
+        widths.append(len(frame.columns))
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(given), "mapInArrow", noting)
+    assert rows(readings.pack_readings(given, signed=True)) == [(1, 0, 0, 2, 2, 4, raw(frames))]
+    assert widths[0] == 3
+
+
 def test_each_flaw_and_fault_quarantines_only_its_own_recording(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(readings, "PIECE_FRAMES", 64)
     sound = [(frame, channel, 7 * frame + channel) for frame in range(256) for channel in range(2)]
