@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.jobs.settings import record_import, record_settings, stored_settings
-from signalframe.joins import join_lookup
+from signalframe.joins import join_lookup, sorting_width
 from signalframe.operators import legacy
 from signalframe.operators.labels import label_chunks, restate_chunks
 from signalframe.operators.widths import payload_width
@@ -47,9 +47,10 @@ def import_tables(
     """
     with store.change() as change:
         for name in names:
-            change.replace(name, source.read(name))
+            rows = source.read(name)
+            change.replace(name, rows, width=sorting_width(rows))
             if name == "data_chunks":
-                record_import(change, n_values or payload_width(source.read(name)))
+                record_import(change, n_values or payload_width(rows))
 
 
 def relayout_chunks(store: Store, layout: Sequence[str], source: Tables | None = None) -> None:

@@ -16,6 +16,10 @@ from signalframe.session import task_slots
 _MAX_HOT_KEYS = 100
 _SKETCH_ITEMS = 512
 
+# What one task should sort, and by how much an estimate of size, which may be far too high, can widen a shuffle.
+SORT_BYTES = 128 << 20
+_MAX_WIDENING = 64
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -35,6 +39,13 @@ def _fits_task(rows: DataFrame) -> bool:
     return _fits(rows, "spark.sql.files.maxPartitionBytes")
 
 
+def sorting_width(table: DataFrame) -> int | None:
+    """How many tasks can sort a table in memory, if that is more than the session's shuffle width."""
+    width = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = _estimated_bytes(table) // SORT_BYTES + 1
+    return min(needed, _MAX_WIDENING * width) if needed > width else None
+
+
 def _salts_by_hash(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many pieces each frequent key must be cut, so that a piece is well under a task's share."""
     sketch = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_ITEMS))

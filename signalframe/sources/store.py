@@ -294,7 +294,9 @@ class Store:
         self.version, self._last_removal, self._tables, self.properties = version, last_removal, tables, properties
         self._own_versions.add(version)
 
-    def _write(self, table: Table, rows: DataFrame, arranged: bool = False, part: str = "") -> Written:
+    def _write(
+        self, table: Table, rows: DataFrame, arranged: bool = False, part: str = "", width: int | None = None
+    ) -> Written:
         rows = rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in table.columns.items()))
         options = dict(_NO_CHECKSUM_FILES)
         if table.partition_by:
@@ -302,16 +304,18 @@ class Store:
             options |= {"parquet.page.row.count.limit": PAGE_ROWS} if within else {}
             # Ranges of ids split a large partition over tasks, and let readers skip row groups by id.
             order = [*table.partition_by, *within, *table.columns.keys() & {"id"}]
-            rows = (rows if arranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
+            if not arranged:
+                rows = rows.repartitionByRange(width, *order) if width else rows.repartitionByRange(*order)
+            rows = rows.sortWithinPartitions(*order)
         if not part:
             self._own_parts.add(part := self._new_part(table.name))
         rows.write.options(**options).partitionBy(*table.partition_by).parquet(f"{self.location}/{part}")
         partitions = [name for name in self._folder.children(part) if "=" in name] if table.partition_by else [""]
         return Written(part, partitions)
 
-    def _write_new(self, table: Table, rows: DataFrame, arranged: bool = False) -> Written:
+    def _write_new(self, table: Table, rows: DataFrame, arranged: bool = False, width: int | None = None) -> Written:
         """Like `_write`, for rows whose ids the table may not have had yet."""
-        written = self._write(table, rows, arranged)
+        written = self._write(table, rows, arranged, width=width)
         if table.name not in STORE_TABLES:
             return written
         # Reading partitions back would list and open files for every patient, only to find one number.
@@ -338,6 +342,7 @@ class Change:
     """Writes that `Store.change` publishes together. Of the given rows, each takes the table's columns.
 
     Rows that are `arranged` already lie in tasks that each have few partitions, and are written without a shuffle.
+    Others are sorted into their partitions by `width` tasks, or by as many as the session's shuffles have.
     """
 
     def __init__(self, store: Store):
@@ -348,9 +353,9 @@ class Change:
         self._rewritten: set[str] = set()
         self._spoilt: set[str] = set()
 
-    def append(self, name: str, rows: DataFrame, arranged: bool = False) -> None:
+    def append(self, name: str, rows: DataFrame, arranged: bool = False, width: int | None = None) -> None:
         """Add rows. Those of a partitioned table are computed more than once, and must be the same each time."""
-        self._writes.append((name, partial(self._store._write_new, self._tables[name], rows, arranged)))
+        self._writes.append((name, partial(self._store._write_new, self._tables[name], rows, arranged, width)))
 
     def adopt(self, name: str, staged: Written, without: DataFrame | None = None) -> None:
         """Add staged rows, but for those that equal a row of `without`. Only partitions that hold one are copied."""
@@ -368,14 +373,19 @@ class Change:
         self._writes.append((name, lambda: staged))
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None, arranged: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] | None = None,
+        arranged: bool = False,
+        width: int | None = None,
     ) -> None:
         """Make `rows` the whole table, in its present layout or a new one."""
         table = self._claim(name)
         if partition_by is not None:
             table = replace(table, columns=ALL_TABLES[name], partition_by=list(partition_by))
         self._tables[name] = replace(table, partitions={}, version=self._store.version + 1)
-        self.append(name, rows, arranged)
+        self.append(name, rows, arranged, width)
 
     def overwrite(self, name: str, partitions: Sequence, rows: DataFrame, arranged: bool = False) -> None:
         """Put `rows` in the place of some partitions. With no partitions, nothing is written."""

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from signalframe import joins
 from signalframe.jobs import erasure, maintenance
 from signalframe.jobs.signals import verify_keys
 from signalframe.operators.rejects import as_rejects
@@ -190,6 +191,18 @@ def test_an_import_knows_its_highest_id_without_opening_each_patients_files(snap
     assert store.max_id("data_chunks") == 11 and scanned == []
 
 
+def test_an_import_too_large_for_the_sessions_shuffle_is_sorted_by_more_tasks(spark, snapshot, monkeypatch):
+    def files_after_import() -> int:
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            store = working_store(snapshot, copy=["data_chunks"], layout=BY_PATIENT)
+        assert rows(store.read("data_chunks")) == rows(snapshot.read("data_chunks"))
+        return len(data_files(store.location))
+
+    assert files_after_import() == 3
+    monkeypatch.setattr(joins, "_estimated_bytes", lambda rows: 1 << 30)
+    assert files_after_import() >= 8
+
+
 def test_files_of_earlier_runs_are_listed_and_not_removed(spark, snapshot):
     store = Store.open(spark, working_store(snapshot, copy=["data_chunks"], layout=BY_PATIENT).location)
     before = data_files(store.location)
