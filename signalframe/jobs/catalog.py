@@ -165,10 +165,17 @@ def merge_delivery(store: Store, change: Change, header_files: DataFrame, seizur
 
 
 def add_new_patients(
-    store: Store, change: Change, header_files: DataFrame, seizure_lists: DataFrame, exclude: Patients = ()
+    store: Store,
+    change: Change,
+    header_files: DataFrame,
+    seizure_lists: DataFrame,
+    exclude: Patients = (),
+    loaded: DataFrame | None = None,
 ) -> dict[str, list[int]]:
     """Append the patients whom the catalog lacks, except those in `exclude`, with their recordings and seizures.
 
+    A caller who has the `sample_id` of every `loaded` recording spares a search of the chunks by giving them.
+
     Returns the first and the last id of the new `samples` and of the new `seizures`.
     """
     parsed = _ParsedDelivery(store, header_files, seizure_lists)
@@ -176,7 +183,8 @@ def add_new_patients(
     headers, seizures = parsed.headers_in(new), parsed.seizures_in(new)
     _register(store, change, new)
     # A new recording must not inherit orphaned chunks that happen to bear its id.
-    last_named = store.read("data_chunks").select(F.coalesce(F.max("sample_id"), F.lit(0))).first()[0]
+    named = store.read("data_chunks") if loaded is None else loaded
+    last_named = named.select(F.coalesce(F.max("sample_id"), F.lit(0))).first()[0]
     last_sample = max(store.max_id("samples"), last_named)
     change.append("samples", assign_ids(headers, ["path"], after=last_sample).withColumnRenamed("patient_id", "pat_id"))
     last_seizure = add_seizures(store, change, seizures)

@@ -95,7 +95,9 @@ def extend_store(
     store = Store.open(spark, location)
     settings, unfinished = settings_for_load(store, settings), store.properties.get(_EXTENSION, {})
     with temporary_tables(spark), store.change() as change:
-        added = add_new_patients(store, change, delivery.read("header_files"), delivery.read("seizure_lists"), exclude)
+        stored, files = StoredRecordings(store), map(delivery.read, ["header_files", "seizure_lists"])
+        added = add_new_patients(store, change, *files, exclude, stored.ids)
+        stored.save(change)
         change.properties[_EXTENSION] = {name: [*unfinished.get(name, []), ids] for name, ids in added.items()}
     catalog = _AddedRows(store, store.properties[_EXTENSION])
     report = load_signals(store, delivery, settings, wave_bytes=wave_bytes, catalog=catalog)

@@ -114,12 +114,16 @@ class StoredRecordings:
             self._index = scratch_table(store.read("data_chunks").select(*self._index.columns).distinct())
         self.ids = self._index.select(self.key).distinct()
 
-    def record(self, change: Change, recordings: DataFrame) -> None:
+    def save(self, change: Change) -> None:
+        """Publish what a search of the chunks found, so that the next load needs none."""
         if self._is_stale:
             change.replace("loaded_samples", self._index)
-        change.append("loaded_samples", recordings.where(_is_loaded() & (F.col("n_chunks") > 0)))
         change.properties[_INDEXED_VERSION], self._is_stale = self._store.version + 1, False
 
+    def record(self, change: Change, recordings: DataFrame) -> None:
+        self.save(change)
+        change.append("loaded_samples", recordings.where(_is_loaded() & (F.col("n_chunks") > 0)))
+
 
 class Reload:
     """Old chunks give way to the recordings with which they share the column `key`, in the wave that brings those.

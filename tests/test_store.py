@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalframe import joins
 from signalframe.jobs import erasure, maintenance
-from signalframe.jobs.signals import verify_keys
+from signalframe.jobs.signals import extend_store, verify_keys
 from signalframe.operators.rejects import as_rejects
 from signalframe.plans import working_store
 from signalframe.plans import maintenance as maintenance_plans
@@ -24,6 +24,8 @@ from tests.odd_tables import odd_tables
 from tests.support import (
     at,
     data_files,
+    file,
+    header,
     local_path,
     payload_exchanges,
     purge,
@@ -203,6 +205,19 @@ def test_an_import_too_large_for_the_sessions_shuffle_is_sorted_by_more_tasks(sp
     assert files_after_import() >= 8
 
 
+def test_extensions_search_the_old_chunks_once_and_reuse_no_id_that_those_name(spark, tmp_path, monkeypatch):
+    old = {**TABLES, "data_chunks": [*CHUNKS, {**CHUNKS[0], "id": 50, "sample_id": 70}]}
+    store = working_store(Snapshot(spark, write_snapshot(tmp_path / "old", old)), copy=STORE_TABLES, layout=BY_PATIENT)
+    names, read = [], Store.read
+    monkeypatch.setattr(Store, "read", lambda own, name, *some: names.append(name) or read(own, name, *some))
+    for patient, sample_id in (3, 71), (4, 72):
+        stem = f"inv/pat_{patient}/adm_1/rec_1/1"
+        files = {"header_files": [file(f"{stem}.head", header())], "signal_files": [file(f"{stem}.data", bytes(2048))]}
+        report = extend_store(spark, Snapshot(spark, write_snapshot(tmp_path / str(patient), files)), store.location)
+        assert rows(report, "sample_id", "action") == [(sample_id, "loaded")]
+    assert names.count("data_chunks") == 1
+
+
 def test_files_of_earlier_runs_are_listed_and_not_removed(spark, snapshot):
     store = Store.open(spark, working_store(snapshot, copy=["data_chunks"], layout=BY_PATIENT).location)
     before = data_files(store.location)
