@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import div
 from signalframe.jobs.settings import record_load
-from signalframe.joins import fits_broadcast, join_lookup
+from signalframe.joins import join_lookup
 from signalframe.operators.blocks import TASK_BYTES, as_pieces, failed_recordings, with_files
 from signalframe.operators.recordings import SignalSettings
-from signalframe.operators.signals import decode_chunks, plan_chunks
+from signalframe.operators.signals import can_broadcast, decode_chunks, plan_chunks
 from signalframe.schemas import SIDE_TABLES
 from signalframe.session import in_parallel, local_rows, submit
 from signalframe.sources.filesystem import scratch_table
@@ -266,16 +266,18 @@ class Load:
             yield None
             return
         pending, failures = self._recordings.where(wave.holds() & _is_loaded()), failed_recordings(self._store.spark)
-        files = self._signal_of(wave, pending)
-        chunks = decode_chunks(pending, files, self._settings, wave.chunks, self._last_id, failures)
+        # With its recordings broadcast, signal from a table is shuffled only once: to the tasks that decode it.
+        broadcast = "content" in self._files.columns and can_broadcast(pending)
+        files = self._signal_of(wave, pending, broadcast)
+        chunks = decode_chunks(pending, files, self._settings, wave.chunks, self._last_id, failures, broadcast)
         with self._store.staged("data_chunks", chunks, self._last_id + wave.chunks.stop) as written:
             yield Decoded(written, sorted(failures.value))
 
-    def _signal_of(self, wave: Wave, pending: DataFrame) -> DataFrame:
+    def _signal_of(self, wave: Wave, pending: DataFrame, broadcast: bool) -> DataFrame:
         """The signal to join to a wave's recordings. If that join shuffles, other waves' signal stays out of it."""
         if "slice" in self._files.columns:
             return self._files.where(wave.holds()).drop("slice")
-        if "content" not in self._files.columns or fits_broadcast(pending):
+        if "content" not in self._files.columns or broadcast:
             return self._files
         key = F.col("sample_id") if "piece_frame" in self._files.columns else F.col("data_file").alias("path")
         wanted, _ = sift(self._files, pending.where(F.col("n_chunks") > 0).select(key))

@@ -20,19 +20,37 @@ _SKETCH_ITEMS = 512
 SORT_BYTES = 128 << 20
 _MAX_WIDENING = 64
 
+# Rows that have been measured, and not only estimated, can be broadcast up to this size in memory.
+MAX_MEASURED_BYTES = 64 << 20
+_BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _fits(rows: DataFrame, size_setting: str) -> bool:
+def _limit(rows: DataFrame, size_setting: str) -> int:
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", rows.sparkSession.conf.get(size_setting).lower()).groups()
-    return _estimated_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit)
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
+def _fits(rows: DataFrame, size_setting: str) -> bool:
+    return _estimated_bytes(rows) <= _limit(rows, size_setting)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner puts these rows within the session's threshold for a broadcast."""
-    return _fits(rows, "spark.sql.autoBroadcastJoinThreshold")
+    return _fits(rows, _BROADCAST_THRESHOLD)
+
+
+def proves_small(rows: DataFrame, row_bytes: Column) -> bool:
+    """Like `fits_broadcast`, but where the planner says no, the sum of `row_bytes` decides.
+
+    The planner takes a filtered table for the whole. A session that has turned broadcasts off gets none.
+    """
+    if _limit(rows, _BROADCAST_THRESHOLD) < 0:
+        return False
+    return fits_broadcast(rows) or (rows.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_MEASURED_BYTES
 
 
 def _fits_task(rows: DataFrame) -> bool:

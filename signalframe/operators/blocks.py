@@ -45,11 +45,18 @@ def frames_in_file() -> Column:
     return div("n_bytes", F.greatest("num_channels", F.lit(1)).cast("long") * READING_BYTES)
 
 
-def with_files(recordings: DataFrame, signal_files: DataFrame) -> DataFrame:
-    """Join recordings to their signal. Files add their `n_bytes`; for pieces, the recordings must have it."""
+def with_files(recordings: DataFrame, signal_files: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Join recordings to their signal. Files add their `n_bytes`; for pieces, the recordings must have it.
+
+    A caller who knows the recordings to be few can have them `broadcast`, whatever the planner's estimate.
+    """
     if "piece_frame" in signal_files.columns:
+        if broadcast:
+            return as_pieces(signal_files).join(F.broadcast(recordings), "sample_id")
         return join_lookup(as_pieces(signal_files).hint("merge"), recordings, "sample_id", spread_by="piece_frame")
     files = with_size(signal_files).withColumnRenamed("path", "data_file")
+    if broadcast:
+        return F.broadcast(recordings.drop("n_bytes")).join(files, "data_file")
     return join_payloads(recordings.drop("n_bytes"), files, "data_file", spread_by="sample_id")
 
 

@@ -13,6 +13,7 @@ from signalframe.functions.lowpass import Decimator
 from signalframe.functions.parsing import parse_electrodes, signal_type
 from signalframe.functions.payloads import VALUE_BYTES, pack_rows
 from signalframe.functions.times import SECOND_US, chunk_bounds, to_micros
+from signalframe.joins import proves_small
 from signalframe.operators.blocks import TASK_BYTES, Kernel, cut_blocks, frames_in_file, map_blocks, spread, with_files
 from signalframe.operators.labels import state_runs
 from signalframe.operators.ordering import Ordered
@@ -206,6 +207,14 @@ def plan_chunks(recordings: DataFrame, seizures: DataFrame, settings: SignalSett
     return scratch_table(labelled.withColumns({"start_us": to_micros("start_ts"), "types": types}))
 
 
+def can_broadcast(planned: DataFrame) -> bool:
+    """Whether what `decode_chunks` needs of these rows of `plan_chunks` is small enough to send to every task."""
+    # A broadcast row has a fixed part, its path as both key and value, and its two arrays.
+    n_types, n_runs = (F.coalesce(F.array_size(column), F.lit(0)) for column in ("types", "runs"))
+    row_bytes = 160 + 2 * F.octet_length("data_file") + 4 * n_types + 48 * n_runs
+    return proves_small(planned.where(F.col("n_chunks") > 0), row_bytes)
+
+
 def decode_chunks(
     planned: DataFrame,
     signal_files: DataFrame,
@@ -213,19 +222,20 @@ def decode_chunks(
     numbers: range,
     after_id: int = 0,
     failures: Accumulator | None = None,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Rows for the chunk table from rows of `plan_chunks`: downsampled, normalized, cut and labelled.
 
     Ids, states and types travel with the blocks, so decoded values are never shuffled. Ids follow `after_id` by
     patient, recording, window and channel. Each task gets a range of the chunks' `numbers`, counted from 0 in that
     order, and so writes to few partitions of the store. The ranges are even in work, so many short recordings are
-    spread over the tasks as a long one is. `failures` is as in `map_blocks`.
+    spread over the tasks as a long one is. `failures` is as in `map_blocks`, and `broadcast` as in `with_files`.
     """
     window = F.col("factor") * settings.window_frames
     first_window = div("first_frame", window).alias("first_window")
     keep = ["patient_id", "factor", "chunks_before", "start_us", "types", "runs", first_window]
     wanted = planned.where(F.col("n_chunks") > 0)
-    blocks = cut_blocks(with_files(wanted, signal_files), keep, unit=window, margin=_settling_frames())
+    blocks = cut_blocks(with_files(wanted, signal_files, broadcast), keep, unit=window, margin=_settling_frames())
 
     n_cores = planned.sparkSession.sparkContext.defaultParallelism
     n_recordings, first_work = wanted.select(F.count("*"), F.coalesce(F.min("work_before"), F.lit(0))).first()

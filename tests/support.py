@@ -157,12 +157,12 @@ def stop_after(monkeypatch, n_changes: int) -> None:
     monkeypatch.setattr(Store, "_publish", stopping)
 
 
-def payload_exchanges(frame) -> int:
-    """How many shuffles of the physical plan carry the column `data`."""
+def payload_exchanges(frame, column: str = "data") -> int:
+    """How many shuffles of the physical plan carry the column."""
 
     def count(node) -> int:
         children = [node.children().apply(index) for index in range(node.children().size())]
-        return (node.nodeName() == "Exchange" and "data" in node.schema().fieldNames()) + sum(map(count, children))
+        return (node.nodeName() == "Exchange" and column in node.schema().fieldNames()) + sum(map(count, children))
 
     plan = frame._jdf.queryExecution().executedPlan()
     return count(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from signalframe import joins
 from signalframe.functions.times import plus_seconds
 from signalframe.jobs import waves
 from signalframe.jobs.erasure import erase_patients
@@ -22,7 +23,7 @@ from signalframe.schemas import BY_PATIENT_STATE_TYPE, CATALOG_TABLES
 from signalframe.sources.delivery import RawTree
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store
-from tests import plain_signal
+from tests import plain_signal, support
 from tests.support import data_files, file, purge, raw, rows, sample, stop_after, write_snapshot, write_tree
 
 # Twelve recordings, of patients 1, 2 and 3. Each is three blocks, and 24 chunks.
@@ -287,3 +288,33 @@ def test_a_wave_shuffles_no_readings_of_other_waves(tables, tmp_path, monkeypatc
     load_readings(readings, None, store.location, wave_bytes=4 * len(raw(FRAMES[1])), n_passes=1)
     assert sorted(joined) == [(number, frame) for number in FRAMES for frame in BLOCKS]
     assert whole_recordings(store) == list(FRAMES)
+
+
+@pytest.fixture
+def signal_shuffles(spark, monkeypatch):
+    """How often each wave shuffles its signal, when the planner takes the load's recordings for a large table."""
+    counts, decode = [], waves.decode_chunks
+
+    def counting(*arguments):
+        chunks = decode(*arguments)
+        counts.append(support.payload_exchanges(chunks, "content"))
+        return chunks
+
+    monkeypatch.setattr(waves, "decode_chunks", counting)
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield counts
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_small_wave_of_a_large_load_shuffles_its_files_once(tables, tmp_path, monkeypatch, signal_shuffles, is_small):
+    if not is_small:
+        monkeypatch.setattr(joins, "MAX_MEASURED_BYTES", 100)
+    store = new_store(tables, tmp_path)
+    load_signals(store, tables)
+    assert signal_shuffles == [1 if is_small else 2] * MIN_WAVES and whole_recordings(store) == list(FRAMES)
+
+
+def test_a_small_wave_of_a_large_load_shuffles_its_pieces_once(tables, tmp_path, signal_shuffles):
+    store, readings = new_store(tables, tmp_path), read_signal(tables.read("samples"), tables.read("signal_files"))
+    load_readings(readings, None, store.location, wave_bytes=6 * len(raw(FRAMES[1])), n_passes=1)
+    assert signal_shuffles == [1, 1] and whole_recordings(store) == list(FRAMES)
