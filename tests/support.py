@@ -168,6 +168,18 @@ def payload_exchanges(frame, column: str = "data") -> int:
     return count(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
 
 
+def shuffled_rows(frame) -> int:
+    """How many rows the shuffles of a DataFrame wrote when it was collected."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return written + sum(count(node.children().apply(index)) for index in range(node.children().size()))
+
+    return count(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def plan_of(frame) -> str:
     """The physical plan: the final one if the DataFrame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

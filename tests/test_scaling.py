@@ -11,7 +11,7 @@ from signalframe.jobs.maintenance import without_chunks
 from signalframe.joins import join_lookup
 from signalframe.operators import batching
 from signalframe.operators.labels import match_ictal, restate_chunks
-from signalframe.operators.recordings import SignalSettings, check_recordings
+from signalframe.operators.recordings import SignalSettings, apply_error_budget, check_recordings
 from signalframe.operators.selection import Selection, select_chunks
 from signalframe.operators.signals import decode_chunks, plan_chunks
 from signalframe.operators.windows import superseded_chunks
@@ -19,7 +19,7 @@ from signalframe.plans import catalog, exports, signals, summaries, timeline, wo
 from signalframe.session import scratch_folder
 from signalframe.sources import pruning
 from signalframe.sources.snapshot import Snapshot
-from tests.support import at, file, payload_exchanges, plan_of, rows, sample, settings, write_snapshot
+from tests.support import at, file, payload_exchanges, plan_of, rows, sample, settings, shuffled_rows, write_snapshot
 
 
 @pytest.fixture(autouse=True)
@@ -112,6 +112,15 @@ def test_the_error_budget_cuts_faults_down_before_its_shuffle(spark, odd):
     assert re.search("WindowGroupLimit.*Partial", plan_of(signals.error_budget(spark, odd)))
 
 
+def test_the_error_budget_leaves_undelivered_patients_out_of_its_shuffles(spark, as_if_large):
+    columns = "id AS sample_id", "id div 10 AS patient_id", "timestamp_seconds(id) AS start_ts"
+    catalogued = spark.range(20_000).selectExpr(*columns, "if(id < 400 AND id % 10 = 0, true, null) AS arrived")
+    checked = catalogued.withColumn("fault", F.when(F.isnull("arrived"), "missing"))
+    budgeted, statuses = apply_error_budget(checked, 5), ["ok", *["failed"] * 6, *["skipped"] * 3]
+    assert rows(budgeted, "sample_id", "status") == list(enumerate(statuses * 40))
+    assert 400 <= shuffled_rows(budgeted) < 2000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     facts = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id % 100) END AS key")
